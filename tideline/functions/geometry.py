@@ -102,14 +102,14 @@ def repair(shape: Col) -> Column:
     return call("geom_repair", shape)
 
 
-def simplify(shape: Col, tolerance: float, corners: int = 4) -> Column:
+def simplify(shape: Col, tolerance: float) -> Column:
     """Drop vertices within ``tolerance``. No ring vanishes, and valid shapes stay valid.
 
-    A ring smaller than the tolerance keeps at most ``corners`` corners if its neighbours allow it.
+    A ring smaller than the tolerance becomes a triangle if its neighbours allow it.
     """
-    if tolerance < 0 or corners < 3:
-        raise ValueError("tolerance must not be negative, and a ring needs three corners")
-    return call("geom_simplify", shape, F.lit(float(tolerance)), F.lit(corners))
+    if tolerance < 0:
+        raise ValueError("the tolerance must not be negative")
+    return call("geom_simplify", shape, F.lit(float(tolerance)))
 
 
 def subdivide(shape: Col, max_coords: int) -> Column:

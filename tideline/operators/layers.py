@@ -33,21 +33,15 @@ def explode_polygons(layer: DataFrame) -> DataFrame:
     return layer.select(*other_columns(layer, "geometry"), polygons)
 
 
-def simplify(layer: DataFrame, tolerance: float, max_coords: int | None = None) -> DataFrame:
-    """Simplify every shape, or only those with more than ``max_coords`` outer-ring coordinates.
+def simplify(layer: DataFrame, tolerance: float, max_coords: int = 0) -> DataFrame:
+    """Simplify the shapes with more than ``max_coords`` outer-ring coordinates, and leave the others as they are.
 
-    Adds ``coords_before``, ``simplified`` and ``coords_after``. Small rings keep four corners, and go
-    down to three only where the shape would otherwise stay above the limit.
+    Adds ``coords_before``, ``simplified`` and ``coords_after``.
     """
-    shape = F.col("geometry")
-    flagged = with_costly(layer, coords_before=geo.outer_coords(shape)).withColumn(
-        "simplified", F.col("coords_before") > (max_coords or 0)
-    )
-    thinned = with_costly(flagged, _thin=F.when(F.col("simplified"), geo.simplify(shape, tolerance)))
-    result = F.coalesce("_thin", shape)
-    if max_coords is not None:
-        result = F.when(geo.outer_coords("_thin") > max_coords, geo.simplify(shape, tolerance, 3)).otherwise(result)
-    return with_costly(thinned, geometry=result).drop("_thin").withColumn("coords_after", geo.outer_coords(shape))
+    shape, oversized = F.col("geometry"), F.col("coords_before") > max_coords
+    counted = with_costly(layer, coords_before=geo.outer_coords(shape))
+    thinned = with_costly(counted, geometry=F.when(oversized, geo.simplify(shape, tolerance)).otherwise(shape))
+    return thinned.withColumns({"simplified": oversized, "coords_after": geo.outer_coords(shape)})
 
 
 def shape_key() -> Column:

@@ -12,7 +12,7 @@ from tideline.paths import is_complete
 from tideline.plans import products
 from tideline.plans.archive import listed_tsm_files
 from tideline.plans.products import FORECAST, HINDCAST, LOADED, TSM
-from tideline.runtime import broadcast_if_small, checkpoint, together
+from tideline.runtime import broadcast_if_small, checkpoint
 from tideline.sinks.collection import RasterCollection
 from tideline.sinks.tables import load, save, stage, upsert
 
@@ -26,17 +26,14 @@ def load_files(
 ) -> DataFrame:
     """Decode product files once, store their pixels and asset records, and report on every file and variable.
 
-    Returns the report, whose ``status`` says why a raster was left out.
+    Returns the report, whose ``status`` says why a raster was left out. It is saved last, so a
+    complete report proves a complete load.
     """
     strips = stage(products.read_rasters(files).withColumn("delivery", delivery))
     outcomes = products.outcomes(strips)
     assets = outcomes.where(F.col("status") == LOADED).withColumns({"crs": F.lit(products.CRS), **products.asset_columns()})
-    _, report = together(
-        files.sparkSession,
-        lambda: collection.write(products.surface_pixels(strips), assets, overview_levels),
-        lambda: save(outcomes.select("file_path", "variable", "month_start", "status", "format"), report_path),
-    )
-    return report
+    collection.write(products.surface_pixels(strips), assets, overview_levels)
+    return save(outcomes.select("file_path", "variable", "month_start", "status", "format"), report_path)
 
 
 def ingest_tsm(manifest_files: DataFrame, archive: DataFrame, collection: RasterCollection) -> DataFrame:
