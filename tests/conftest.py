@@ -2,10 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.support.dataset import Dataset
 from tests.support.plane import Plane
+from tideline.runtime import session_builder
 
 
 def pytest_addoption(parser):
@@ -15,12 +15,12 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone far from UTC shows any result that depends on the session's clock.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -48,3 +48,18 @@ def data(data_dir, plane):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    changed = set()
+
+    def configure(settings):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.add(name)
+
+    yield configure
+    for name in changed:
+        spark.conf.unset(name)

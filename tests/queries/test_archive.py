@@ -31,7 +31,9 @@ def path_of(name):
 def surface(content, month, name, n_bands):
     """A raster's status and its (lon, lat, value) cells."""
     variables = read_netcdf(content)
-    checks = {"bad_name": month, "missing": content, "unreadable": variables, "no_variable": (variables or {}).get(name)}
+    checks = {
+        "bad_name": month, "missing": content, "unreadable": variables, "no_variable": (variables or {}).get(name)
+    }
     if failed := [status for status, needed in checks.items() if needed is None]:
         return failed[0], []
     columns = grouped(cells(variables, name), lambda cell: cell[3:5])
@@ -56,7 +58,11 @@ def rasters(files):
             status, pixels = surface(file.content, month, *(("TSM_mean", 1) if product == "tsm" else (variable, 5)))
             valid = [pixel for pixel in pixels if pixel[2] is not None]
             facts = {"n_pixels": len(pixels), "valid": valid, "values": [pixel[2] for pixel in valid]}
-            found.append(SimpleNamespace(**vars(file), **facts, name=name, source=source, month=month, variable=variable, status=status))
+            found.append(
+                SimpleNamespace(
+                    **vars(file), **facts, name=name, source=source, month=month, variable=variable, status=status
+                )
+            )
     return found
 
 
@@ -68,14 +74,26 @@ def loaded(rasters):
 @pytest.fixture(scope="module")
 def listed(data):
     manifests = [file for file in data["source_files"] if file.file_path.startswith("/manifests/tsm/")]
-    return Counter(row[0] for file in manifests for row in csv.reader(io.StringIO(file.content.decode(), newline="")) if any(row[:1]))
+    return Counter(
+        row[0]
+        for file in manifests
+        for row in csv.reader(io.StringIO(file.content.decode(), newline=""))
+        if any(row[:1])
+    )
+
+
+def test_tsm_manifest_names(spark, data_dir, listed):
+    expected = [(name, n, path_of(name), month_of(name[4:10])) for name, n in listed.items()]
+    assert_rows(archive.tsm_manifest_names(spark, data_dir), expected)
 
 
 def test_tsm_download_lands_each_file_once(spark, data_dir, data, listed, output):
     contents = {file.file_path: file.content for file in data["raster_files"]}
     landed = {name: content for name in listed if (content := contents.get(path_of(name))) is not None}
     digests = {name: (len(content), hashlib.sha256(content).hexdigest()) for name, content in landed.items()}
-    expected = [(name, n, path_of(name), name in landed, *digests.get(name, (None, None))) for name, n in listed.items()]
+    expected = [
+        (name, n, path_of(name), name in landed, *digests.get(name, (None, None))) for name, n in listed.items()
+    ]
     for _ in range(2):
         assert_rows(archive.tsm_download(spark, data_dir, output), expected)
     assert_rows(spark.read.parquet(f"{output}/landed").select("file_name", "content"), landed.items())
@@ -94,7 +112,10 @@ def test_tsm_ingest_can_be_repeated(spark, data_dir, rasters, listed, output):
     for _ in range(2):
         assert_rows(archive.tsm_ingest(spark, data_dir, output), expected)
     collection, stored = RasterCollection(spark, output), [row for row in expected if row[2] == "loaded"]
-    assert_rows(collection.assets().select("asset", "crs", "bands.tileset_id"), [(row[3], "EPSG:4326", [row[3]]) for row in stored])
+    assert_rows(
+        collection.assets().select("asset", "crs", "bands.tileset_id"),
+        [(row[3], "EPSG:4326", [row[3]]) for row in stored],
+    )
     n_valid = sum(row[5] for row in stored)
     assert_rows(collection.overviews().groupBy("level").sum("n_valid"), [(level, n_valid) for level in (1, 2, 3, 4)])
 
@@ -110,18 +131,28 @@ def test_nutrient_ingest(spark, data_dir, rasters):
 
 def test_tsm_batch_resume(spark, data_dir, rasters):
     expected = [
-        (raster.file_path, 1 if number < 24 else 2, raster.status == "loaded", len(raster.values), float(sum(raster.values)))
+        (
+            raster.file_path,
+            1 if number < 24 else 2,
+            raster.status == "loaded",
+            len(raster.values),
+            float(sum(raster.values)),
+        )
         for number, raster in enumerate(raster for raster in rasters if raster.variable == "tsm")
     ]
     assert_rows(archive.tsm_batch_resume(spark, data_dir), expected)
 
 
 def test_collection_month_replace(spark, data_dir, data, loaded):
-    before = dict(rows_of(data.select("SELECT month_start, list(tsm) FROM tsm_readings JOIN grids USING (grid_id) GROUP BY ALL")))
+    before = dict(
+        rows_of(data.select("SELECT month_start, list(tsm) FROM tsm_readings JOIN grids USING (grid_id) GROUP BY ALL"))
+    )
     delivered = grouped([raster for raster in loaded if raster.variable == "tsm"], lambda raster: raster.month)
     expected = []
     for month in before.keys() | delivered.keys():
-        after = [value for raster in delivered[month] for value in raster.values] if month in delivered else before[month]
+        after = (
+            [value for raster in delivered[month] for value in raster.values] if month in delivered else before[month]
+        )
         action = "kept" if month not in delivered else "replaced" if month in before else "added"
         if after or month in before:
             expected.append((month, action, len(before.get(month, [])), len(after), mean(after)))
@@ -134,7 +165,9 @@ def test_hindcast_forecast_merge(spark, data_dir, loaded):
         for lon, lat, value in raster.valid if raster.source in ("hindcast", "forecast") else ():
             values[raster.variable, raster.month, lon, lat][raster.source] = value
     expected = [
-        (*cell, by["hindcast"], "hindcast", by.get("forecast")) if "hindcast" in by else (*cell, by["forecast"], "forecast", None)
+        (
+            *cell, by["hindcast"], "hindcast", by.get("forecast")
+        ) if "hindcast" in by else (*cell, by["forecast"], "forecast", None)
         for cell, by in values.items()
     ]
     assert_rows(archive.hindcast_forecast_merge(spark, data_dir), expected)
@@ -150,7 +183,9 @@ def test_netcdf_pixel_scan(spark, data_dir, files, output):
         if cell[0] <= 5
     ]
     assert_rows(archive.netcdf_pixel_scan(spark, data_dir, output), expected)
-    refused = [(file.file_path, (file.content or b"")[1:4] == b"HDF") for file in files if opened[file.file_path] is None]
+    refused = [
+        (file.file_path, (file.content or b"")[1:4] == b"HDF") for file in files if opened[file.file_path] is None
+    ]
     assert_rows(spark.read.parquet(f"{output}/refused_files").selectExpr("file_path", "reason LIKE '%HDF5%'"), refused)
 
 
@@ -203,7 +238,9 @@ def test_stream_raster_file_ingest(spark, data_dir, loaded):
 
 def test_zonal_series_from_files(spark, data_dir, data, loaded):
     centres = {pixel[:2] for raster in loaded for pixel in raster.valid}
-    holders = {centre: [zone.zone_id for zone in data["seagrass_zones"] if zone.shape.holds(*centre)] for centre in centres}
+    holders = {
+        centre: [zone.zone_id for zone in data["seagrass_zones"] if zone.shape.holds(*centre)] for centre in centres
+    }
     values = defaultdict(list)
     for raster in loaded:
         for lon, lat, value in raster.valid:

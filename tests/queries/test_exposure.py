@@ -33,7 +33,9 @@ def weighted(data, plane):
     def measure(shape):
         found = defaultdict(list)
         for grid in data["grids"] if shape.area else ():
-            columns, lines = span(*shape.box[::2], grid.x0, grid.dx, grid.width), span(*shape.box[1::2], grid.y0, grid.dy, grid.height)
+            columns, lines = span(*shape.box[::2], grid.x0, grid.dx, grid.width), span(
+                *shape.box[1::2], grid.y0, grid.dy, grid.height
+            )
             for px, py in (pixel for pixel in product(columns, lines) if (grid.grid_id, *pixel) in by_pixel):
                 x, y = grid.x0 + px * grid.dx, grid.y0 + py * grid.dy
                 if weight := (shape & plane.rectangle(x, y, x + grid.dx, y + grid.dy)).area:
@@ -70,9 +72,13 @@ def test_bed_tsm_exposure(spark, data_dir, data, weighted):
 
 def test_pollution_exposure_saves_series_trends_and_unmeasured_zones(spark, data_dir, data, output):
     exposure.pollution_exposure(spark, data_dir, output)
-    values = rows_of(data.select("SELECT zone_id, month_start, variable, value FROM zone_values WHERE variable IN ('tsm', 'no3')"))
+    values = rows_of(
+        data.select("SELECT zone_id, month_start, variable, value FROM zone_values WHERE variable IN ('tsm', 'no3')")
+    )
     assert_rows(spark.read.parquet(f"{output}/monthly_series"), values)
-    assert_rows(spark.read.parquet(f"{output}/trends").select("zone_id", "variable"), {(row[0], row[2]) for row in values})
+    assert_rows(
+        spark.read.parquet(f"{output}/trends").select("zone_id", "variable"), {(row[0], row[2]) for row in values}
+    )
     unmeasured = {(zone.zone_id,) for zone in data["seagrass_zones"]} - {row[:1] for row in values}
     assert_rows(spark.read.parquet(f"{output}/zones_without_pixels").select("zone_id"), unmeasured)
 
@@ -94,7 +100,9 @@ def least_cost_found(points, k, restarts=200):
         centres = random.choice(points, k, replace=False)
         for _ in range(25):
             gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([points[gaps.argmin(axis=1) == cluster].mean(axis=0) for cluster in set(gaps.argmin(axis=1))])
+            centres = np.array(
+                [points[gaps.argmin(axis=1) == cluster].mean(axis=0) for cluster in set(gaps.argmin(axis=1))]
+            )
         costs.append(gaps.min(axis=1).sum())
     return min(costs)
 
@@ -125,6 +133,10 @@ def test_zonal_tsm_forecast_beats_the_baseline_on_the_held_out_year(spark, data_
     rows = rows_of(exposure.zonal_tsm_forecast(spark, data_dir))
     assert_rows([row[:5] for row in rows], expected)
     assert all(math.isfinite(row[5]) for row in rows)
-    errors = [(abs(baseline - actual), abs(forecast - actual)) for *_, actual, baseline, forecast in rows if actual is not None]
+    errors = [
+        (abs(baseline - actual), abs(forecast - actual))
+        for *_, actual, baseline, forecast in rows
+        if actual is not None
+    ]
     baseline_error, forecast_error = map(mean, zip(*errors))
     assert forecast_error < 0.9 * baseline_error

@@ -11,11 +11,14 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.dataset import grouped
 from tests.support.shapes import rings_of
 from tests.support.thinning import assert_faithful
+from tideline.functions import geometry as geo
 from tideline.queries import layers
 
 
 def state_of(row):
-    return "null" if row.geometry is None else "empty" if row.stored.box is None else "valid" if row.stored.valid else "invalid"
+    if row.stored.box is None:
+        return "null" if row.geometry is None else "empty"
+    return "valid" if row.stored.valid else "invalid"
 
 
 def test_layer_quality_report(spark, data_dir, data):
@@ -56,6 +59,14 @@ def test_ebsa_dissolve(spark, data_dir, data, plane, output):
         assert [polygon.area for polygon in plane.read(wkb).polygons] == [pytest.approx(area)]
 
 
+def test_ebsa_by_region(spark, data_dir, data):
+    regions = grouped(
+        [site for site in data["ebsa"] if None not in (site.workshop, site.geometry)], lambda site: site.workshop
+    )
+    result = layers.ebsa_by_region(spark, data_dir).select("workshop", geo.area("geometry"))
+    assert_rows(result, [(name, data.union(sites).area) for name, sites in regions.items()])
+
+
 def test_mpa_overlap_pairs(spark, data_dir, data):
     expected = []
     for a, b in combinations([area for area in data["mpa"] if area.shape.area], 2):
@@ -135,7 +146,10 @@ def shapefile_measures(shp):
         starts = struct.unpack_from(f"<{n_rings}i", record, 44)
         points = list(struct.iter_unpack("<dd", record[44 + 4 * n_rings :]))
         rings = [points[start:end] for start, end in zip(starts, [*starts[1:], n_points])]
-        areas = [sum((x1 - x0) * (y1 + y0 - 2 * ring[0][1]) for (x0, y0), (x1, y1) in zip(ring, ring[1:])) / 2 for ring in rings]
+        areas = [
+            sum((x1 - x0) * (y1 + y0 - 2 * ring[0][1]) for (x0, y0), (x1, y1) in zip(ring, ring[1:])) / 2
+            for ring in rings
+        ]
         yield sum(area > 0 for area in areas), sum(area < 0 for area in areas), sum(areas)
 
 
@@ -186,5 +200,7 @@ def test_shapefile_export_keeps_what_fits(spark, data_dir, data):
     expected = []
     for site in data["ebsa"]:
         texts = [text or "" for text in (site.name, site.workshop, site.notes)]
-        expected.append((site.fid, *map(fitted, texts), any(len(text.encode()) > 254 for text in texts), site.shape.area or None))
+        expected.append(
+            (site.fid, *map(fitted, texts), any(len(text.encode()) > 254 for text in texts), site.shape.area or None)
+        )
     assert_rows(layers.shapefile_export(spark, data_dir), expected)

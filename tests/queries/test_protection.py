@@ -63,7 +63,9 @@ def test_protected_fraction(spark, data_dir, data, plane, zones, matched):
 
 def test_protection_overlay_publishes_and_exports(spark, data_dir, data, waters, zones, matched, output):
     covers = {("partial", "full")[key - 1]: data.union(areas) for key, areas in grouped(matched, class_of).items()}
-    areas = [(code, kind, (zone & cover).area) for (code, zone), (kind, cover) in product(zones.items(), covers.items())]
+    areas = [
+        (code, kind, (zone & cover).area) for (code, zone), (kind, cover) in product(zones.items(), covers.items())
+    ]
     expected = [row for row in areas if row[2]]
     assert_rows(protection.protection_overlay(spark, data_dir, output), expected)
     layers = {
@@ -82,12 +84,16 @@ def test_mpa_zone_match(spark, data_dir, data, zones):
     expected = []
     for area in data["mpa"]:
         met = {code for code, zone in zones.items() if area.shape.meets(zone)}
-        expected.append((area.fid, area.iso3, class_of(area), area.iso3 in zones, area.iso3 in met, len(met - {area.iso3})))
+        expected.append(
+            (area.fid, area.iso3, class_of(area), area.iso3 in zones, area.iso3 in met, len(met - {area.iso3}))
+        )
     assert_rows(protection.mpa_zone_match(spark, data_dir), expected)
 
 
 def test_protection_class_masks(spark, data_dir, data, matched):
-    groups = grouped(matched, lambda area: (area.iso3, class_of(area))) | grouped(matched, lambda area: ("TOTAL", class_of(area)))
+    groups = grouped(
+        matched, lambda area: (area.iso3, class_of(area))
+    ) | grouped(matched, lambda area: ("TOTAL", class_of(area)))
     expected = [(*key, len(areas), data.union(areas).area) for key, areas in groups.items()]
     assert_rows(protection.protection_class_masks(spark, data_dir), expected)
 
@@ -130,6 +136,20 @@ def test_eez_ebsa_clip(spark, data_dir, data):
     assert_rows(protection.eez_ebsa_clip(spark, data_dir), expected)
 
 
+def test_exclusion_list_audit(spark, data_dir, data, masks):
+    named = grouped([row for row in data["eez"] if row.pol_type == "200NM"], lambda row: row.geoname)
+    expected = []
+    for name in (named.keys() | data.listed("exclude").keys()) - {None}:
+        shape = data.union(named[name])
+        area = (shape & masks.ebsa).area
+        verdict = "loses_area" if area else "justified" if shape.meets(masks.ebsa) else "needless"
+        if name in data.listed("exclude"):
+            expected.append((name, area, verdict))
+        elif verdict == "justified":
+            expected.append((name, area, "unlisted"))
+    assert_rows(protection.exclusion_list_audit(spark, data_dir), expected)
+
+
 def test_ebsa_site_protection(spark, data_dir, data, masks):
     national = data.union(row for row in data["eez"] if row.pol_type == "200NM")
     expected = []
@@ -177,7 +197,9 @@ def test_unprotected_gap_layer(spark, data_dir, data, masks):
     coded = [row for row in data["eez"] if row.pol_type == "200NM" and row.iso_ter1 is not None]
     expected = []
     for site in data["ebsa"]:
-        for code, rows in grouped([row for row in coded if row.shape.meets(site.shape)], lambda row: row.iso_ter1).items():
+        for code, rows in grouped(
+            [row for row in coded if row.shape.meets(site.shape)], lambda row: row.iso_ter1
+        ).items():
             shared = data.union(rows) & site.shape
             if gap := (shared - masks.any).area:
                 expected.append((code, site.fid, shared.area, gap, gap / shared.area))

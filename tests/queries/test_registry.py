@@ -7,7 +7,7 @@ from html.parser import HTMLParser
 
 import pytest
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.dataset import grouped
 from tests.support.shapes import multi, polygon
 from tideline.queries import registry
@@ -31,7 +31,9 @@ def bodies(attempts):
 @pytest.fixture(scope="module")
 def listed(data):
     manifests = [file for file in data["source_files"] if file.file_path.startswith("/manifests/records/")]
-    rows = [row for file in manifests for row in csv.DictReader(io.StringIO(file.content.decode("latin-1"), newline=""))]
+    rows = [
+        row for file in manifests for row in csv.DictReader(io.StringIO(file.content.decode("latin-1"), newline=""))
+    ]
     return [(url, row["Title"] or None) for row in rows if (url := (row["CHM Url"] or "").strip(" "))]
 
 
@@ -63,7 +65,9 @@ def judge(body):
 
 
 def positions(nested):
-    return [point for part in nested for point in positions(part)] if not nested or isinstance(nested[0], list) else [nested[:2]]
+    return [
+        point for part in nested for point in positions(part)
+    ] if not nested or isinstance(nested[0], list) else [nested[:2]]
 
 
 def merged_properties(feature):
@@ -74,6 +78,26 @@ def merged_properties(feature):
     return merged
 
 
+def test_record_manifest_rows(spark, data_dir, listed):
+    assert [row[2:] for row in sorted(rows_of(registry.record_manifest_rows(spark, data_dir)))] == listed
+
+
+def test_geojson_features(spark, data_dir, plane, bodies):
+    features = {
+        (url, n): item
+        for url, body in bodies.items()
+        if url.endswith("geojson")
+        for n, item in enumerate(judge(body)[1])
+    }
+    rows = rows_of(registry.geojson_features(spark, data_dir))
+    assert sorted(row[:2] for row in rows) == sorted(features)
+    for url, number, kind, wkb, properties in rows:
+        shape = features[url, number].get("geometry") or {"type": None, "coordinates": []}
+        assert (kind, plane.read(wkb).n_coords) == (shape["type"], len(positions(shape["coordinates"])))
+        filled = {name for name, value in merged_properties(features[url, number]).items() if value is not None}
+        assert json.loads(properties or "{}").keys() == filled
+
+
 def test_record_page_fetch(spark, data_dir, listed, attempts, bodies):
     expected = []
     for url, rows in grouped(listed, lambda row: row[0]).items():
@@ -108,7 +132,12 @@ def test_geojson_document_validation(spark, data_dir, attempts, bodies, output):
 
 
 def test_geojson_property_union(spark, data_dir, bodies, output):
-    features = {(url, n): item for url, body in bodies.items() if url.endswith("geojson") for n, item in enumerate(judge(body)[1])}
+    features = {
+        (url, n): item
+        for url, body in bodies.items()
+        if url.endswith("geojson")
+        for n, item in enumerate(judge(body)[1])
+    }
     keys = sorted({key for feature in features.values() for key in feature.get("properties") or {}})
     merged = {origin: merged_properties(feature) for origin, feature in features.items()}
     expected = []
@@ -139,12 +168,18 @@ def test_area_catalog_ingest(spark, data_dir, plane, listed, bodies, output):
     for file_name, (url, _, features) in landed.items():
         for number, feature in enumerate(features):
             shape = feature.get("geometry") or {"type": None}
-            parts = {"Polygon": [shape.get("coordinates")], "MultiPolygon": shape.get("coordinates")}.get(shape["type"], [])
+            parts = (
+                {"Polygon": [shape.get("coordinates")], "MultiPolygon": shape.get("coordinates")}.get(shape["type"], [])
+            )
             area = plane.read(multi(*[polygon(*map(positions, rings)) for rings in parts])).repaired.area
             expected.append((file_name, number, url, merged_properties(feature).get("name"), shape["type"], area))
     assert_rows(registry.area_catalog_ingest(spark, data_dir, output), expected)
-    assert_rows(spark.table("significant_areas").select("file_name", "feature_no", "url", "name"), [row[:4] for row in expected])
+    assert_rows(
+        spark.table("significant_areas").select("file_name", "feature_no", "url", "name"), [row[:4] for row in expected]
+    )
     assert_rows(spark.read.parquet(f"{output}/failures"), failures)
-    assert_rows(spark.read.parquet(f"{output}/documents"), [(name, url, bodies[url]) for name, (url, *_) in landed.items()])
+    assert_rows(
+        spark.read.parquet(f"{output}/documents"), [(name, url, bodies[url]) for name, (url, *_) in landed.items()]
+    )
     written = read_shapefiles(exported_files(spark, f"{output}/shapefiles")).where("problem IS NULL")
     assert written.count() == sum(row[4] in POLYGONAL for row in expected)

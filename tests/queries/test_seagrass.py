@@ -37,7 +37,11 @@ def polygons(data):
 
 def kept_beds(data, code):
     """A country's first row per reported area, the most repeated first."""
-    beds = [bed for bed in data["seagrass"] if bed.iso3 == code and bed.gis_area_k is not None and not math.isnan(bed.gis_area_k)]
+    beds = [
+        bed
+        for bed in data["seagrass"]
+        if bed.iso3 == code and bed.gis_area_k is not None and not math.isnan(bed.gis_area_k)
+    ]
     return [copies[0] for copies in sorted(grouped(beds, lambda bed: bed.gis_area_k).values(), key=len, reverse=True)]
 
 
@@ -49,13 +53,39 @@ def test_bed_territory_check(spark, data_dir, data):
     waters = [zone for zone in data["eez"] if zone.pol_type == "200NM" and zone.iso_ter1 is not None]
     expected = []
     for bed in (bed for bed in data["seagrass"] if bed.shape.area):
-        shares = [((bed.shape & zone.shape).area / bed.shape.area, zone) for zone in waters if not bed.shape.box_gap(zone.shape)]
-        share, zone = max((pair for pair in shares if pair[0]), key=lambda pair: round(pair[0], 6), default=(None, None))
+        shares = [
+            ((bed.shape & zone.shape).area / bed.shape.area, zone)
+            for zone in waters
+            if not bed.shape.box_gap(zone.shape)
+        ]
+        share, zone = max(
+            (pair for pair in shares if pair[0]), key=lambda pair: round(pair[0], 6), default=(None, None)
+        )
         verdict = "outside" if zone is None else "agrees" if zone.iso_ter1 == bed.iso3 else "differs"
         expected.append((bed.fid, bed.iso3, zone and zone.fid, zone and zone.iso_ter1, share, verdict))
     assert_rows(seagrass.bed_territory_check(spark, data_dir), expected)
 
 
+def test_seagrass_polygons(spark, data_dir, data):
+    expected = [
+        (bed.fid, number, bed.iso3, polygon.n_outer_coords, polygon.wkb)
+        for bed in data["seagrass"]
+        for number, polygon in enumerate(bed.stored.polygons)
+    ]
+    assert_rows(seagrass.seagrass_polygons(spark, data_dir), expected)
+
+
+def test_beds_in_significant_areas(spark, data_dir, data):
+    met = [(bed.fid,) for bed in data["seagrass"] if any(bed.shape.meets(site.shape) for site in data["ebsa"])]
+    assert_rows(seagrass.beds_in_significant_areas(spark, data_dir).select("fid"), met)
+
+
+def test_beds_in_national_reserves(spark, data_dir, data):
+    reserves = grouped([area for area in data["mpa"] if area.iso3 is not None], lambda area: area.iso3)
+    met = [(bed.fid,) for bed in data["seagrass"] if any(bed.shape.meets(area.shape) for area in reserves[bed.iso3])]
+    assert_rows(seagrass.beds_in_national_reserves(spark, data_dir).select("fid"), met)
+
+
 def test_seagrass_country_export(spark, data_dir, data, output):
     expected = []
     for code in data.listed("panel"):
@@ -66,7 +96,9 @@ def test_seagrass_country_export(spark, data_dir, data, output):
         ]
     assert_rows(seagrass.seagrass_country_export(spark, data_dir, output), expected)
     folder = F.regexp_extract("file_path", r"iso3=(\w+)/", 1)
-    written = exported(spark, output).select(folder, F.map_values("attributes"), "record_no", geo.outer_coords("geometry"))
+    written = exported(spark, output).select(
+        folder, F.map_values("attributes"), "record_no", geo.outer_coords("geometry")
+    )
     assert_rows(written, [(code, [code], row_no, n_coords) for code, _, _, row_no, n_coords, _ in expected])
     without = [(code,) for code in data.listed("panel").keys() - {row[0] for row in expected}]
     assert_rows(spark.read.parquet(f"{output}/countries_without_polygons"), without)
@@ -74,7 +106,11 @@ def test_seagrass_country_export(spark, data_dir, data, output):
 
 def test_seagrass_zone_layer(spark, data_dir, data, plane, polygons, output):
     zones = [(zone.source_file, zone.iso3, zone.stored) for zone in data["seagrass_zones"]]
-    zones += [(f"raw:{part.bed.iso3}", part.bed.iso3, part.stored) for part in polygons if part.bed.iso3 in data.listed("as_is")]
+    zones += [
+        (f"raw:{part.bed.iso3}", part.bed.iso3, part.stored)
+        for part in polygons
+        if part.bed.iso3 in data.listed("as_is")
+    ]
     sources = grouped(zones, lambda zone: zone[0])
     rows = rows_of(seagrass.seagrass_zone_layer(spark, data_dir, output))
     assert len({row[:2] for row in rows}) == len(rows) == len(zones)
@@ -86,18 +122,24 @@ def test_seagrass_zone_layer(spark, data_dir, data, plane, polygons, output):
             assert_faithful(before, after, 1)
         else:
             assert after.wkb == before.wkb
-    written = exported(spark, output).select(*typed_attributes({"source": "string", "zone_index": "long", "iso3": "string"}))
+    written = exported(spark, output).select(
+        *typed_attributes({"source": "string", "zone_index": "long", "iso3": "string"})
+    )
     assert_rows(written, [(source, index, iso3 and iso3.rstrip()) for source, index, iso3, *_ in rows])
     assert not {"layer", "path"} & set(spark.table("seagrass_zone_layer").columns)
 
 
 def test_large_country_zone_export(spark, data_dir, data, plane, output):
-    zones = grouped([zone for zone in data["seagrass_zones"] if zone.iso3 in data.listed("large")], lambda zone: zone.iso3)
+    zones = grouped(
+        [zone for zone in data["seagrass_zones"] if zone.iso3 in data.listed("large")], lambda zone: zone.iso3
+    )
     rows = rows_of(seagrass.large_country_zone_export(spark, data_dir, output))
     assert len({row[:2] for row in rows}) == len(rows) == sum(map(len, zones.values()))
     for iso3, index, zone_id, coords_before, coords_after, wkb in rows:
         zone, after = zones[iso3][index], plane.read(wkb)
-        assert (zone_id, coords_before, wkb is None) == (zone.zone_id, zone.stored.n_outer_coords, zone.geometry is None)
+        assert (zone_id, coords_before, wkb is None) == (
+            zone.zone_id, zone.stored.n_outer_coords, zone.geometry is None
+        )
         assert coords_after == after.n_outer_coords <= coords_before
         assert_faithful(zone.stored, after, 1)
         if len(after.polygons) == 1 and after.n_coords == coords_after and zone.stored.valid:
@@ -138,7 +180,9 @@ def test_seagrass_region_clusters(spark, data_dir, data):
     taken = [bed for bed in data["seagrass"] if bed.iso3 is not None and bed.shape.area]
     for code, beds in grouped(taken, lambda bed: bed.iso3).items():
         near = [(a, b) for a, b in combinations(beds, 2) if a.shape.box_gap(b.shape) <= 0.01]
-        region = least_connected([bed.fid for bed in beds], [(a.fid, b.fid) for a, b in near if a.shape.distance(b.shape) <= 0.01])
+        region = least_connected(
+            [bed.fid for bed in beds], [(a.fid, b.fid) for a, b in near if a.shape.distance(b.shape) <= 0.01]
+        )
         sizes = Counter(region.values())
         expected += [(fid, code, first, sizes[first], sorted(sizes).index(first)) for fid, first in region.items()]
     assert_rows(seagrass.seagrass_region_clusters(spark, data_dir), expected)
@@ -165,7 +209,9 @@ def test_analyst_style_regions_agree_with_held_out_drawings(spark, data_dir, pla
         for zone, members in zip(zones, regions):
             outline = plane.read(zone.geometry)
             assert outline.valid and all(outline.java.covers(part.shape.java) for _, part in members if part.shape.area)
-        pairs = [((code, region[square]), part.zone_id) for square, part in zip(squares, parts) if part.zone_id is not None]
+        pairs = [
+            ((code, region[square]), part.zone_id) for square, part in zip(squares, parts) if part.zone_id is not None
+        ]
         assert zones[0].agreement == (pytest.approx(b_cubed(*zip(*pairs))) if pairs else None)
         judged += pairs
     assert b_cubed(*zip(*judged)) > 0.75

@@ -13,7 +13,9 @@ def rows_of(table):
 
 def assert_rows(actual, expected, tolerance=1e-11):
     """Assert equal rows in any order. Floats may differ by one part in 10^8, or by ``tolerance``."""
-    actual, expected = (sorted(rows_of(rows) if hasattr(rows, "schema") else rows, key=_order) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows_of(rows) if hasattr(rows, "schema") else rows, key=_order) for rows in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), f"{got} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -21,7 +23,7 @@ def assert_rows(actual, expected, tolerance=1e-11):
 
 def _close(a, b, tolerance):
     if isinstance(a, float) and isinstance(b, float | int):
-        return math.isclose(a, b, rel_tol=1e-8, abs_tol=tolerance)
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
     return a == b
 
 

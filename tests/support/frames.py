@@ -11,7 +11,9 @@ from tideline.sources.tables import SCHEMAS
 def arrow_table(schema, rows):
     """Rows are tuples, or dicts whose missing columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark, schema, rows):

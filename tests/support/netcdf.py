@@ -82,7 +82,8 @@ def cells(variables, name):
     raster = variables[name]
     lats, lons = (variables[axis].values for axis in raster.axes[-2:])
     (fill,), (scale,), (offset,) = (
-        raster.attributes.get(*lookup) for lookup in (("_FillValue", [None]), ("scale_factor", [1.0]), ("add_offset", [0.0]))
+        raster.attributes.get(*lookup)
+        for lookup in (("_FillValue", [None]), ("scale_factor", [1.0]), ("add_offset", [0.0]))
     )
     for position, stored in enumerate(raster.values):
         rest, px = divmod(position, len(lons))

@@ -9,7 +9,10 @@ def patches(cells):
     values = {cell[:3]: cell[3] for cell in cells}
     links = [((m, x, y), other) for m, x, y in values for other in ((m, x + 1, y), (m, x, y + 1)) if other in values]
     members = grouped(values, least_connected(values, links).get)
-    return [(*first, len(group), mean(map(values.get, group)), max(map(values.get, group))) for first, group in members.items()]
+    return [
+        (*first, len(group), mean(map(values.get, group)), max(map(values.get, group)))
+        for first, group in members.items()
+    ]
 
 
 def filled_gaps(readings, steps):
@@ -20,7 +23,10 @@ def filled_gaps(readings, steps):
         for month, present in grouped(rows, lambda row: row[1]).items():
             known = {row[2:4]: row[4] for row in present}
             for step in range(1, steps + 1):
-                around = {(x, y): {(x - 1, y), (x + 1, y), (x, y - 1), (x, y + 1)} & known.keys() for x, y in sea - known.keys()}
+                around = {
+                    (x, y): {(x - 1, y), (x + 1, y), (x, y - 1), (x, y + 1)} & known.keys()
+                    for x, y in sea - known.keys()
+                }
                 filled = {gap: mean(map(known.get, neighbours)) for gap, neighbours in around.items() if neighbours}
                 result += [(grid_id, month, *gap, step, value) for gap, value in filled.items()]
                 known |= filled

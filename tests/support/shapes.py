@@ -10,7 +10,9 @@ def ring(x0, y0, x1, y1):
 
 def polygon(*rings):
     closed = [[*points, points[0]] for points in rings]
-    packed = [struct.pack("<I", len(points)) + b"".join(struct.pack("<dd", *point) for point in points) for points in closed]
+    packed = [
+        struct.pack("<I", len(points)) + b"".join(struct.pack("<dd", *point) for point in points) for points in closed
+    ]
     return struct.pack("<BII", 1, 3, len(rings)) + b"".join(packed)
 
 

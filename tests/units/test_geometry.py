@@ -57,7 +57,9 @@ def test_repair(spark):
         "empty": (EMPTY, "empty", 0, 0.0),
         "null": (None, "null", None, None),
     }
-    repaired = layers.repair(frame(spark, "name string, geometry binary", [(name, case[0]) for name, case in cases.items()]))
+    repaired = layers.repair(
+        frame(spark, "name string, geometry binary", [(name, case[0]) for name, case in cases.items()])
+    )
     stable = geo.repair("geometry").eqNullSafe(F.col("geometry"))
     result = repaired.select("name", "state", geo.measure("geometry").n_polygons, geo.area("geometry"), stable)
     assert_rows(result, [(name, *case[1:], True) for name, case in cases.items()])
@@ -92,7 +94,10 @@ def test_rings_are_nested_again_even_with_an_island_in_a_lake(spark):
 def test_simplify_keeps_every_ring_valid_and_close(spark, plane, tolerance):
     random = Random(1)
     shapes = [
-        multi(polygon(rings_of(blob(random, 0, 0, 1, 80))[0][0][:-1], ring(-0.3, -0.3, 0.3, 0.3)), blob(random, 1.2, 0, 0.15, 20))
+        multi(
+            polygon(rings_of(blob(random, 0, 0, 1, 80))[0][0][:-1], ring(-0.3, -0.3, 0.3, 0.3)),
+            blob(random, 1.2, 0, 0.15, 20),
+        )
         for _ in range(40)
     ]
     for fid, wkb in rows_of(layer(spark, shapes).select("fid", geo.simplify("geometry", tolerance))):
@@ -102,13 +107,19 @@ def test_simplify_keeps_every_ring_valid_and_close(spark, plane, tolerance):
 def test_only_shapes_above_the_limit_are_simplified_and_their_small_rings_become_triangles(spark):
     random = Random(2)
     shapes = [multi(*[blob(random, i, 0, 0.1) for i in range(count)]) for count in (5, 20, 24)] + [EMPTY, None]
-    result = layers.simplify(layer(spark, shapes), 1, max_coords=100).select("fid", "coords_before", "simplified", "coords_after")
-    assert_rows(result, [(0, 50, False, 50), (1, 200, True, 80), (2, 240, True, 96), (3, 0, False, 0), (4, 0, False, 0)])
+    result = layers.simplify(layer(spark, shapes), 1, max_coords=100).select(
+        "fid", "coords_before", "simplified", "coords_after"
+    )
+    assert_rows(
+        result, [(0, 50, False, 50), (1, 200, True, 80), (2, 240, True, 96), (3, 0, False, 0), (4, 0, False, 0)]
+    )
 
 
 def test_subdivide_tiles_a_jagged_shape(spark, plane):
     shape = blob(Random(3), 0, 0, 1, 3000)
-    pieces = [plane.read(wkb) for (wkb,) in rows_of(layer(spark, [shape]).select(F.explode(geo.subdivide("geometry", 500))))]
+    pieces = [
+        plane.read(wkb) for (wkb,) in rows_of(layer(spark, [shape]).select(F.explode(geo.subdivide("geometry", 500))))
+    ]
     assert all(piece.valid and piece.n_coords <= 500 for piece in pieces)
     assert sum(piece.area for piece in pieces) == pytest.approx(plane.read(shape).area)
 

@@ -35,7 +35,8 @@ def test_geopackages_keep_every_value_and_follow_the_standard(spark, output):
     with closing(sqlite3.connect(path)) as database:
         assert database.execute("PRAGMA application_id").fetchall() == [(int.from_bytes(b"GPKG"),)]
         assert database.execute("PRAGMA foreign_key_check").fetchall() == []
-        extent = "SELECT organization, organization_coordsys_id, min_x, max_y FROM gpkg_contents JOIN gpkg_spatial_ref_sys USING (srs_id)"
+        extent = """SELECT organization, organization_coordsys_id, min_x, max_y
+                    FROM gpkg_contents JOIN gpkg_spatial_ref_sys USING (srs_id)"""
         assert database.execute(extent).fetchall() == [("EPSG", 4326, 0, 2)]
     for size in (0, 50, 4096, path.stat().st_size - 1):
         with pytest.raises(ValueError, match="GeoPackage|shorter"):
@@ -44,13 +45,17 @@ def test_geopackages_keep_every_value_and_follow_the_standard(spark, output):
 
 def test_shapefiles_keep_values_and_cut_text_between_characters(spark, output):
     rows = [*ROWS, (2, "x" + "é" * 200, *[None] * 5)]
-    read_back = exchange.export_shapefiles(frame(spark, SCHEMA, rows), output).withColumn("geometry", geo.area("geometry"))
+    read_back = (
+        exchange.export_shapefiles(frame(spark, SCHEMA, rows), output).withColumn("geometry", geo.area("geometry"))
+    )
     expected = [(*row[:-1], False, area) for row, area in zip(ROWS, [15.0, 2.0, None, None])]
     assert_rows(read_back, [*expected, (2, "x" + "é" * 126, *[None] * 4, True, None)])
 
 
 def test_shapefile_sets_are_complete_with_clockwise_outer_rings_and_distinct_names(spark, output):
-    write_shapefiles(frame(spark, "long_name_one int, long_name_two int, geometry binary", [(1, 2, box(0, 0, 2, 1))]), output)
+    write_shapefiles(
+        frame(spark, "long_name_one int, long_name_two int, geometry binary", [(1, 2, box(0, 0, 2, 1))]), output
+    )
     written = {path.suffix: path.read_bytes() for path in Path(output).glob("version-*/part-*")}
     assert written.keys() == {".shp", ".shx", ".dbf", ".prj", ".cpg"}
     assert list(struct.iter_unpack("<2d", written[".shp"][-80:])) == [(0, 0), (0, 1), (2, 1), (2, 0), (0, 0)]
@@ -88,7 +93,10 @@ def upsert(spark, path, rows):
 def test_upsert_keeps_the_newest_and_rewrites_only_touched_partitions(spark, output):
     upsert(spark, output, [(1, 5, 0), (2, 5, 0), (3, 5, 1)])
     untouched = sorted(Path(output).glob("part=1/*"))
-    assert_rows(upsert(spark, output, [(1, 4, 0), (2, 6, 0), (2, 6, 0), (4, 1, 2)]), [(1, 5, 0), (2, 6, 0), (3, 5, 1), (4, 1, 2)])
+    assert_rows(
+        upsert(spark, output, [(1, 4, 0), (2, 6, 0), (2, 6, 0), (4, 1, 2)]),
+        [(1, 5, 0), (2, 6, 0), (3, 5, 1), (4, 1, 2)],
+    )
     assert sorted(Path(output).glob("part=1/*")) == untouched
     assert upsert(spark, output, []).count() == 4
 

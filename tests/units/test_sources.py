@@ -15,6 +15,7 @@ from tests.support.frames import frame
 from tests.support.netcdf import netcdf_bytes, tsm_file
 from tideline.functions import geometry as geo
 from tideline.functions import names
+from tideline.operators import rasters
 from tideline.plans import products, registry
 from tideline.sources import files, geojson, manifests, netcdf, vector, web
 
@@ -24,7 +25,11 @@ def file_table(spark, contents):
 
 
 def documents(spark, texts):
-    return frame(spark, "url string, body binary", [(url, text.encode() if isinstance(text, str) else text) for url, text in texts.items()])
+    return frame(
+        spark,
+        "url string, body binary",
+        [(url, text.encode() if isinstance(text, str) else text) for url, text in texts.items()],
+    )
 
 
 def test_folders_become_file_tables(spark, tmp_path):
@@ -71,12 +76,18 @@ def test_links_are_found_in_anchors_only(spark):
 
 def test_download_reports_failures_and_hides_logins(spark, tmp_path):
     (tmp_path / "here").write_bytes(b"body")
-    urls = [f"file://{tmp_path}/here"] * 2 + [f"file://{tmp_path}/gone", "nosuchscheme://someone:made-up@host.example/a"]
+    urls = [f"file://{tmp_path}/here"] * 2 + [
+        f"file://{tmp_path}/gone", "nosuchscheme://someone:made-up@host.example/a"
+    ]
     responses = web.download(frame(spark, "url string", [(url,) for url in urls]), connections=2, attempts=1)
     (tmp_path / "here").write_bytes(b"fetched a second time")
     assert_rows(
         responses.select("url", "status", "body", "error"),
-        [(urls[0], 200, b"body", None), (urls[2], 404, None, "URLError"), ("nosuchscheme://host.example/a", None, None, "URLError")],
+        [
+            (urls[0], 200, b"body", None),
+            (urls[2], 404, None, "URLError"),
+            ("nosuchscheme://host.example/a", None, None, "URLError"),
+        ],
     )
 
 
@@ -92,31 +103,51 @@ def test_crawl_and_ingest_a_site_on_disk(spark, tmp_path, output):
 
 def test_document_verdicts(spark):
     cases = {
-        "ok": ['{"type": "Feature"}', ' {"features": [], "type": "FeatureCollection"}\n', '\N{BYTE ORDER MARK}{"type": "Feature"}'],
-        "bad_json": ["", " ", '{"type": "Feature"} x', '{"type": "Feature"}{}', "{'type': 'Feature'}", "[1,]", '"open', b'"\xff"'],
-        "not_geojson": ["5", "null", '[{"type": "Feature"}]', '{"type": "FeatureCollection", "features": {}}', '{"type": "Point"}'],
+        "ok": [
+            '{"type": "Feature"}',
+            ' {"features": [], "type": "FeatureCollection"}\n',
+            '\N{BYTE ORDER MARK}{"type": "Feature"}',
+        ],
+        "bad_json": [
+            "", " ", '{"type": "Feature"} x', '{"type": "Feature"}{}', "{'type': 'Feature'}", "[1,]", '"open', b'"\xff"'
+        ],
+        "not_geojson": [
+            "5", "null", '[{"type": "Feature"}]', '{"type": "FeatureCollection", "features": {}}', '{"type": "Point"}'
+        ],
         "not_fetched": [None],
     }
     texts = {f"{verdict} {number}": text for verdict, texts in cases.items() for number, text in enumerate(texts)}
-    assert_rows(geojson.parse_documents(documents(spark, texts)).select("url", "verdict"), [(url, url.split()[0]) for url in texts])
+    assert_rows(
+        geojson.parse_documents(documents(spark, texts)).select("url", "verdict"),
+        [(url, url.split()[0]) for url in texts],
+    )
 
 
 def test_properties_merge_by_name_and_type(spark):
     text = """{"type": "FeatureCollection", "features": [
-        {"properties": {"Site No": null, "SITE NO": 1.5, "site_no": "loses", "Ok": true, "URL": "u", "Élan": null}},
+        {"properties": {"Site No": null, "SITE NO": 1.5, "site_no": "loses", "Ok": true,
+                        "URL": "u", "Élan": [1], "gap": null}},
         {"properties": {"site no": 2, "ok": "yes"}}, {"properties": []}, null]}"""
-    features = geojson.explode_features(geojson.parse_documents(documents(spark, {"d": text}))).select("url", "feature_no", "properties")
+    features = geojson.explode_features(
+        geojson.parse_documents(documents(spark, {"d": text}))
+    ).select("url", "feature_no", "properties")
     described = geojson.describe_properties(features)
     assert_rows(
         described,
-        [("site_no", "SITE NO|Site No|site no|site_no", 2, "double"), ("ok", "Ok|ok", 2, "string"), ("url", "URL", 1, "string"), ("élan", "Élan", 0, "string")],
+        [
+            ("site_no", "SITE NO|Site No|site no|site_no", 2, "double"),
+            ("ok", "Ok|ok", 2, "string"),
+            ("url", "URL", 1, "string"),
+            ("élan", "Élan", 1, "string"),
+            ("gap", "gap", 0, "string"),
+        ],
     )
     spread = geojson.spread_properties(features, described, max_columns=3).where("feature_no < 2")
     assert spread.columns == ["url", "feature_no", "ok", "site_no", "property_url", "other_properties"]
-    assert_rows(spread, [("d", 0, "true", 1.5, "u", [("élan", None)]), ("d", 1, "yes", 2.0, None, [])])
+    assert_rows(spread, [("d", 0, "true", 1.5, "u", [("élan", "[1]")]), ("d", 1, "yes", 2.0, None, [])])
 
 
-def test_netcdf_packing_records_and_strips(spark):
+def test_netcdf_packing_records_and_band_means(spark):
     packing = {"_FillValue": -32768, "scale_factor": 0.5, "add_offset": 10.0}
     variables = {
         "lat": (["lat"], "d", [5.0, 4.0, 3.0], {}),
@@ -126,36 +157,58 @@ def test_netcdf_packing_records_and_strips(spark):
     }
     table = file_table(spark, {"f": netcdf_bytes({"time": 1, "depth": 3, "lat": 3, "lon": 1}, variables, version=2)})
     assert_rows(netcdf.describe_files(table), [("f", "cdf2", ["v"], 1, 3, 3, None, 5.5, None, -1.0)])
-    strips = netcdf.read_strips(table, F.lit(["v", "absent"]), max_bands=2, strip_pixels=2)
+    strips = netcdf.read_strips(table, F.lit(["v", "absent"]), max_bands=2)
     assert_rows(strips.where(netcdf.is_first_strip()).select("variable", "n_bands"), [("v", 3), ("absent", None)])
-    means = netcdf.mean_pixels(strips, 2).select("px", "py", "lon", "lat", "value")
+    means = netcdf.pixels(netcdf.band_mean(strips)).select("px", "py", "lon", "lat", "value")
     assert_rows(means, [(0, 0, 7.0, 5.0, 11.5), (0, 1, 7.0, 4.0, None), (0, 2, 7.0, 3.0, 12.5)])
 
 
+def test_overviews_of_strips_equal_the_pyramid_of_their_pixels(spark):
+    values = [-999 if n % 7 == 0 or n < 100 else n for n in range(37 * 53)]
+    table = file_table(spark, {"large": tsm_file(values, range(37), range(53)), "small": tsm_file([1, 2])})
+    strips = netcdf.band_mean(netcdf.read_strips(table.coalesce(1), F.lit(["TSM_mean"]), 5, strip_pixels=100))
+    pixels = netcdf.pixels(strips)
+    assert strips.count() == 5
+    assert pixels.where("value = lat * 37 + lon AND px = lon AND py = lat").count() == len(values) - values.count(-999)
+    pyramid = rasters.mean_pyramid(pixels, ["file_path"], "value", 4)
+    assert_rows(netcdf.overviews(strips).select(*pyramid.columns), pyramid)
+
+
 def test_no_cut_or_corruption_of_a_netcdf_file_stops_the_scan(spark):
     whole = tsm_file([1.0, math.inf])
     cuts = {f"cut {size}": whole[:size] for size in range(len(whole))}
     flips = {f"flip {at}": whole[:at] + b"\xff" + whole[at + 1 :] for at in range(len(whole))}
     strips = netcdf.read_strips(file_table(spark, {**cuts, **flips, "whole": whole}), F.lit(["TSM_mean"]), 5)
     assert_rows(strips.where("file_path LIKE 'cut%'").select("format"), [("damaged",)] * len(cuts))
-    assert netcdf.band_pixels(strips).where("value = 1").count() > 1
-    assert_rows(netcdf.band_pixels(strips).where("file_path = 'whole'").select("px", "value"), [(0, 1.0), (1, None)])
+    assert netcdf.pixels(netcdf.each_band(strips)).where("value = 1").count() > 1
+    assert_rows(
+        netcdf.pixels(netcdf.each_band(strips)).where("file_path = 'whole'").select("px", "value"),
+        [(0, 1.0), (1, None)],
+    )
 
 
 def test_a_shapefile_laid_out_by_hand(spark):
     outer, hole = [(0, 0), (0, 4), (4, 4), (4, 0), (0, 0)], [(1, 1), (2, 1), (2, 2), (1, 1)]
-    shape = struct.pack("<i4d4i", 5, 0, 0, 4, 4, 2, 9, 0, 4) + b"".join(struct.pack("<2d", *point) for point in hole + outer)
+    shape = struct.pack("<i4d4i", 5, 0, 0, 4, 4, 2, 9, 0, 4) + b"".join(
+        struct.pack("<2d", *point) for point in hole + outer
+    )
     shp = shx = b""
     for number, record in enumerate([shape, shape, struct.pack("<i", 0)], start=1):
         shx += struct.pack(">2i", 50 + len(shp) // 2, len(record) // 2)
         shp += struct.pack(">2i", number, len(record) // 2) + record
-    shp, shx = (struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<2i64x", 1000, 5) + body for body in (shp, shx))
+    shp, shx = (
+        struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<2i64x", 1000, 5) + body for body in (shp, shx)
+    )
     dbf = struct.pack("<4xIHH20x11sc4xB15x", 3, 65, 5, b"NAME", b"C", 4) + b"\r" + b"  \x80a " + b"*gone" + b"     "
     whole = {"shp": shp, "shx": shx, "dbf": dbf, "cpg": b"1252"}
     sets = {"v1.0": whole, "no_table": {"shp": shp, "shx": shx}}
     sets |= {f"short_{member}": whole | {member: whole[member][:-1]} for member in ("shp", "shx", "dbf")}
-    table = file_table(spark, {f"{name}.{member}": content for name, members in sets.items() for member, content in members.items()})
-    records = vector.read_shapefiles(table).select("file_path", "record_no", F.col("attributes")["name"], geo.area("geometry"))
+    table = file_table(
+        spark, {f"{name}.{member}": content for name, members in sets.items() for member, content in members.items()}
+    )
+    records = vector.read_shapefiles(table).select(
+        "file_path", "record_no", F.col("attributes")["name"], geo.area("geometry")
+    )
     unreadable = [(f"{name}.shp", None, None, None) for name in list(sets)[1:]]
     assert_rows(records, [("v1.0.shp", 0, " €a", 15.5), ("v1.0.shp", 2, None, None), *unreadable])
 
@@ -169,4 +222,7 @@ def test_months_and_stems_from_file_names(spark):
         "/tsm/a.nc": None,
     }
     listing = products.product_files(file_table(spark, dict.fromkeys([*cases, "/other/200204.nc"])))
-    assert_rows(listing.select(names.without_extension("file_path"), "month_start"), [(path[:-3], month) for path, month in cases.items()])
+    assert_rows(
+        listing.select(names.without_extension("file_path"), "month_start"),
+        [(path[:-3], month) for path, month in cases.items()],
+    )

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of
+from tests.support.dataset import grouped
 from tests.support.frames import frame, layer
 from tests.support.graphs import least_connected
 from tests.support.shapes import BOW_TIE, EMPTY, blob, box, multi, polygon, ring
@@ -35,7 +36,9 @@ ODD_SHAPES = [
 @pytest.fixture(scope="module")
 def shapes():
     random = Random(5)
-    return ODD_SHAPES + [blob(random, random.gauss(0, 1), random.gauss(0, 1), random.choice([0.02, 0.1, 0.6])) for _ in range(60)]
+    return ODD_SHAPES + [
+        blob(random, random.gauss(0, 1), random.gauss(0, 1), random.choice([0.02, 0.1, 0.6])) for _ in range(60)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +61,9 @@ def sides(spark, shapes, grid):
 @pytest.mark.parametrize("distance", [0, 0.3])
 def test_near_pairs(spark, shapes, repaired, grid, distance):
     expected = [(a, b) for a, b in product(repaired, repeat=2) if repaired[a].distance(repaired[b]) <= distance]
-    assert_rows(near_pairs(*sides(spark, shapes, grid), grid, distance=distance).select("fid", "other_fid").distinct(), expected)
+    assert_rows(
+        near_pairs(*sides(spark, shapes, grid), grid, distance=distance).select("fid", "other_fid").distinct(), expected
+    )
 
 
 def test_shared_areas(spark, shapes, repaired, grid):
@@ -70,7 +75,9 @@ def test_shared_areas(spark, shapes, repaired, grid):
 def test_points_on_boundaries_and_cell_borders(spark, shapes, repaired, grid):
     spots = [(x / 2, y / 2) for x, y in product(range(-7, 8), repeat=2)]
     expected = [(*spot, fid) for spot in spots for fid, shape in repaired.items() if shape.holds(*spot)]
-    assert_rows(points_in(frame(spark, "x double, y double", spots), grid.cut(layer(spark, shapes)), grid).distinct(), expected)
+    assert_rows(
+        points_in(frame(spark, "x double, y double", spots), grid.cut(layer(spark, shapes)), grid).distinct(), expected
+    )
 
 
 def test_dissolved_pieces_assemble_without_seams(spark, plane, shapes, repaired, grid):
@@ -84,14 +91,44 @@ def test_dissolved_pieces_assemble_without_seams(spark, plane, shapes, repaired,
     assert_rows(in_cells.agg(F.count("*"), F.sum(geo.area("geometry"))), [(pieces.count(), united.area)])
 
 
+@pytest.mark.parametrize("max_task_bytes", [10**6, 5000])
+def test_dissolve_by_key_in_one_task_or_cell_by_cell(spark, plane, shapes, repaired, max_task_bytes):
+    dissolved = layers.dissolve(
+        layer(spark, shapes).withColumn("key", F.when(F.col("fid") < 5, "few")), ["key"], max_task_bytes
+    )
+    groups = grouped(repaired, lambda fid: "few" if fid < 5 else None)
+    expected = [(key, plane.union(map(repaired.get, fids)).area) for key, fids in groups.items()]
+    assert_rows(layers.feature_areas(dissolved, ["key"]), expected)
+
+
+def test_cutting_keeps_area_and_validity_of_jagged_shapes_and_of_vertices_on_borders(spark):
+    random = Random(4)
+
+    def scribble(step):
+        return [
+            (random.randrange(-20, 20) * step, random.randrange(-20, 20) * step) for _ in range(random.randrange(3, 12))
+        ]
+
+    shapes = [polygon(scribble(step), scribble(step)) for step in (1 / 8, 0.1037) for _ in range(300)]
+    shapes += [blob(random, random.random(), random.random(), 2, 200) for _ in range(50)]
+    whole = layers.repaired_with_area(layer(spark, shapes))
+    pieces = CellGrid().cut(whole).groupBy("fid").agg(F.sum("area"), F.min(geo.state("geometry")))
+    assert_rows(pieces, whole.select("fid", "area", F.lit("valid")))
+
+
 def test_pieces_know_their_base_cell_and_the_grid_can_be_saved(spark, shapes, grid):
     corner = [F.floor(F.col(f"box.{axis}min") / grid.size) for axis in "xy"]
-    assert all(row[:2] == row[2:] for row in rows_of(grid.cut(layer(spark, shapes)).select(*base_position(F.col("cell")), *corner)))
+    assert all(
+        row[:2] == row[2:]
+        for row in rows_of(grid.cut(layer(spark, shapes)).select(*base_position(F.col("cell")), *corner))
+    )
     assert CellGrid.from_table(grid.to_table(spark)) == grid
 
 
 def test_a_crowd_of_small_shapes_is_spread_over_cells(spark):
-    crowd = layer(spark, [box(x / 1e4, y / 1e4, (x + 0.5) / 1e4, (y + 0.5) / 1e4) for x, y in product(range(1, 61), repeat=2)])
+    crowd = layer(
+        spark, [box(x / 1e4, y / 1e4, (x + 0.5) / 1e4, (y + 0.5) / 1e4) for x, y in product(range(1, 61), repeat=2)]
+    )
     fullest = CellGrid.fit(crowd, max_coords=1000).cut(crowd).groupBy("cell").count().agg(F.max("count")).first()[0]
     assert fullest <= 250
 
@@ -108,11 +145,18 @@ RECTANGLES = st.lists(st.tuples(*[st.integers(-6, 6)] * 2, *[st.integers(1, 5)]
 @given(RECTANGLES, RECTANGLES, st.sampled_from([0.5, 4.0]))
 def test_clip_and_erase_count_the_unit_squares_of_rectangles(spark, first, second, size):
     def dissolved(rectangles):
-        return overlay.dissolve(CellGrid(size).cut(layer(spark, [box(x, y, x + w, y + h) for x, y, w, h in rectangles])))
+        return overlay.dissolve(
+            CellGrid(size).cut(layer(spark, [box(x, y, x + w, y + h) for x, y, w, h in rectangles]))
+        )
 
-    a, b = ({square for x, y, w, h in side for square in product(range(x, x + w), range(y, y + h))} for side in (first, second))
+    a, b = (
+        {square for x, y, w, h in side for square in product(range(x, x + w), range(y, y + h))}
+        for side in (first, second)
+    )
     for operator, squares in ((overlay.clip, a & b), (overlay.erase, a - b)):
-        assert sum(area for (area,) in rows_of(operator(dissolved(first), dissolved(second)).select("area"))) == len(squares)
+        assert sum(
+            area for (area,) in rows_of(operator(dissolved(first), dissolved(second)).select("area"))
+        ) == len(squares)
 
 
 def test_spatial_semi_join_keeps_whole_rows_with_equal_keys(spark):
@@ -150,7 +194,11 @@ def test_a_chain_across_many_cells_is_one_polygon_but_corners_do_not_join(spark,
     shapes = [multi(box(30, 1, 31, 2), box(-5, 0.5, -4.5, 1)), *chain, chain[0], None]
     assert_rows(
         upkeep.dissolve_to_polygons(layer(spark, shapes), output),
-        [(0, 0, 1, 0.25, -5.0, 0.5, -4.5, 1.0), (0, 1, 1, 1.0, 30.0, 1.0, 31.0, 2.0), (1, 0, 11, 30.0, 0.0, 0.0, 30.0, 1.0)],
+        [
+            (0, 0, 1, 0.25, -5.0, 0.5, -4.5, 1.0),
+            (0, 1, 1, 1.0, 30.0, 1.0, 31.0, 2.0),
+            (1, 0, 11, 30.0, 0.0, 0.0, 30.0, 1.0),
+        ],
     )
 
 

@@ -6,6 +6,7 @@ from tests.support.compare import assert_rows
 from tests.support.frames import frame
 from tests.support.shapes import box
 from tideline.plans.protection import ProtectionLedger, ProtectionStudy, protection_overlay
+from tideline.plans.territories import audit_exclusions
 from tideline.sources.tables import StudySettings
 
 SETTINGS = StudySettings(exclude=("Left out",), patches={"Isles": "CCC", "West": "NEVER"})
@@ -14,7 +15,14 @@ SETTINGS = StudySettings(exclude=("Left out",), patches={"Isles": "CCC", "West":
 @pytest.fixture(scope="module")
 def sea(spark):
     """Zones four degrees wide in a row, all crossed by one significant band that is one degree high."""
-    zones = [("West", "AAA", "200NM"), (None, "BBB", "200NM"), ("Isles", None, "200NM"), ("Left out", "DDD", "200NM"), ("Rock", None, "200NM"), ("Near", "EEE", "200nm")]
+    zones = [
+        ("West", "AAA", "200NM"),
+        (None, "BBB", "200NM"),
+        ("Isles", None, "200NM"),
+        ("Left out", "DDD", "200NM"),
+        ("Rock", None, "200NM"),
+        ("Near", "EEE", "200nm"),
+    ]
     eez = [
         {"fid": fid, "geoname": name, "iso_ter1": code, "pol_type": kind, "geometry": box(4 * fid, 0, 4 * fid + 4, 4)}
         for fid, (name, code, kind) in enumerate(zones)
@@ -28,7 +36,9 @@ def sea(spark):
         ("aaa", "All", box(0, 0, 1, 4)),
         (None, "All", None),
     ]
-    mpa = [{"fid": fid, "iso3": code, "no_take": rule, "geometry": shape} for fid, (code, rule, shape) in enumerate(areas)]
+    mpa = [
+        {"fid": fid, "iso3": code, "no_take": rule, "geometry": shape} for fid, (code, rule, shape) in enumerate(areas)
+    ]
     ebsa = [{"fid": fid, "geometry": box(-1, 1, 30, 2)} for fid in (1, 2)]
     return frame(spark, "eez", eez), frame(spark, "ebsa", ebsa), frame(spark, "mpa", mpa)
 
@@ -38,16 +48,34 @@ def test_matched_areas_count_for_neighbours_and_unmatched_ones_for_nobody(sea):
     assert_rows(study.matched().select("fid").distinct(), [(0,), (2,), (3,), (4,)])
     assert_rows(
         study.fractions(),
-        [("AAA", 4.0, 1.0, 1.5, 2.0, 0.5), ("BBB", 4.0, 1.5, 0.0, 1.5, 0.375), ("CCC", 4.0, 1.0, 0.5, 1.0, 0.25), ("TOTAL", 12.0, 3.5, 2.0, 4.5, 0.375)],
+        [
+            ("AAA", 4.0, 1.0, 1.5, 2.0, 0.5),
+            ("BBB", 4.0, 1.5, 0.0, 1.5, 0.375),
+            ("CCC", 4.0, 1.0, 0.5, 1.0, 0.25),
+            ("TOTAL", 12.0, 3.5, 2.0, 4.5, 0.375),
+        ],
     )
 
 
 def test_overlay_without_patched_waters_and_resumed_from_saved_layers(spark, sea, output):
     expected = [("AAA", "full", 1.0), ("AAA", "partial", 1.5), ("BBB", "full", 1.5)]
-    assert_rows(protection_overlay(*sea, SETTINGS, output, publish_patched=False), expected)
+    assert_rows(protection_overlay(*sea, SETTINGS, output, hide_patched=True), expected)
     assert_rows(spark.read.parquet(f"{output}/uncoded_zones"), [(4, "Rock")])
     eez, ebsa, mpa = sea
-    assert_rows(protection_overlay(eez, ebsa, mpa.limit(0), SETTINGS, output, resume=True, publish_patched=False), expected)
+    assert_rows(protection_overlay(eez, ebsa, mpa.limit(0), SETTINGS, output, resume=True, hide_patched=True), expected)
+
+
+def test_every_verdict_of_the_exclusion_audit(spark, sea):
+    ebsa = frame(spark, "ebsa", [{"fid": 1, "geometry": box(4, 1, 8, 2)}, {"fid": 2, "geometry": box(13, 1, 14, 2)}])
+    assert_rows(
+        audit_exclusions(sea[0], ebsa, ["West", "Left out", "Rock"]),
+        [
+            ("West", 0.0, "justified"),
+            ("Left out", 1.0, "loses_area"),
+            ("Rock", 0.0, "needless"),
+            ("Isles", 0.0, "unlisted"),
+        ],
+    )
 
 
 def test_the_ledger_ignores_areas_that_it_has_seen(sea, output):

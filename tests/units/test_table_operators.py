@@ -14,19 +14,14 @@ from tideline.operators.components import with_component
 from tideline.operators.ranking import index_within, top_k, with_position
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keeps Spark from merging the small partitions of a test into one."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-def test_numbering_a_hot_key_across_partitions(spark, many_partitions):
+def test_numbering_a_hot_key_across_partitions(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     random = Random(1)
     rows = [(random.choice(["hot", "hot", "hot", None, "a", "z"]), fid) for fid in random.sample(range(10**12), 2000)]
     df, descending = frame(spark, "key string, fid long", rows), sorted(rows, key=lambda row: -row[1])
-    expected = [(*row, n) for group in grouped(descending, lambda row: row[0]).values() for n, row in enumerate(group, start=1)]
+    expected = [
+        (*row, n) for group in grouped(descending, lambda row: row[0]).values() for n, row in enumerate(group, start=1)
+    ]
     assert_rows(index_within(df, ["key"], [F.desc("fid")], "n", start=1), expected)
     assert_rows(top_k(df, ["key"], [F.desc("fid")], 3, "n"), [row for row in expected if row[2] <= 3])
     assert_rows(with_position(df, [F.desc("fid")], "n"), [(*row, n) for n, row in enumerate(descending)])

@@ -7,9 +7,10 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tideline.queries import archive, exposure, layers, pixels, protection, registry, seagrass, streams
+from tideline.runtime import session_builder
 
 _MODULES = (protection, layers, seagrass, registry, archive, pixels, exposure, streams)
 
@@ -28,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     options = vars(_parser().parse_args(arguments))
     name, result_path = options.pop("job"), options.pop("result")
-    spark = SparkSession.builder.appName(f"tideline {name}").getOrCreate()
+    spark = session_builder().appName(f"tideline {name}").getOrCreate()
     result = jobs()[name](spark, **options)
     if result_path:
         result.write.parquet(result_path)
@@ -54,7 +55,11 @@ def _option(default: object) -> dict:
         return {"action": "store_true"}
     if default is None:
         return {}
-    return {"default": default, "help": f"default: {default}", "type": _moment if isinstance(default, datetime) else type(default)}
+    return {
+        "default": default,
+        "help": f"default: {default}",
+        "type": _moment if isinstance(default, datetime) else type(default),
+    }
 
 
 def _moment(text: str) -> datetime:

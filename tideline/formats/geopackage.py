@@ -7,9 +7,10 @@ import struct
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 
-from tideline.formats.shapefile import WGS84
+from tideline.formats.common import WGS84, enclosing_box
 
 _SRS_ID = 4326
+_LITTLE_ENDIAN_FLAG = 0b00001
 _EMPTY_FLAG = 0b10000
 
 # Bytes that follow a geometry's 8-byte header, by the envelope code in its flags.
@@ -65,8 +66,8 @@ def _features(database: sqlite3.Connection, table: str, shape_column: str) -> It
         fields = dict(zip(names, values))
         fields.pop(key_column, None)
         blob = fields.pop(shape_column.lower())
-        attributes = {name: _as_text(value) for name, value in fields.items()}
-        yield table, key, position, attributes, blob and blob[8 + _ENVELOPE_BYTES[blob[3] >> 1 & 7] :] or None
+        wkb = blob[8 + _ENVELOPE_BYTES[blob[3] >> 1 & 7] :] if blob else None
+        yield table, key, position, {name: _as_text(value) for name, value in fields.items()}, wkb
 
 
 def _as_text(value: object) -> str | None:
@@ -83,8 +84,7 @@ def write_file(table: str, columns: Mapping[str, str], rows: Sequence[tuple]) ->
     declared = [f"{_quoted(name)} {kind}" for name, kind in columns.items()]
     if not any(kind.endswith("PRIMARY KEY") for kind in columns.values()):
         declared.insert(0, "gpkg_id INTEGER PRIMARY KEY")
-    sides = list(zip(*[row[-1].values() for row in rows if row[-1]]))
-    extent = [pick(side) for pick, side in zip((min, min, max, max), sides)] or [None] * 4
+    extent = enclosing_box([row[-1] for row in rows]) or [None] * 4
     names = ", ".join([*map(_quoted, columns), "geom"])
     with closing(sqlite3.connect(":memory:")) as database:
         database.executescript(_METADATA)
@@ -106,7 +106,8 @@ def _insert(database: sqlite3.Connection, target: str, rows: list[tuple]) -> Non
 
 
 def _blob(wkb: bytes | None, box: dict | None) -> bytes | None:
-    return wkb and struct.pack("<2sBBi", b"GP", 0, 1 if box else 1 | _EMPTY_FLAG, _SRS_ID) + wkb
+    flags = _LITTLE_ENDIAN_FLAG | (0 if box else _EMPTY_FLAG)
+    return None if wkb is None else struct.pack("<2sBBi", b"GP", 0, flags, _SRS_ID) + wkb
 
 
 def _quoted(name: str) -> str:

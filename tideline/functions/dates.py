@@ -25,6 +25,11 @@ class Period:
     def __len__(self) -> int:
         return (self.last.year - self.first.year) * 12 + self.last.month - self.first.month + 1
 
+    @property
+    def first_number(self) -> int:
+        """The :func:`month_number` of the first month."""
+        return self.first.year * 12 + self.first.month - 1
+
     def holds(self, month: str = "month_start") -> Column:
         """Whether a month lies in the period."""
         return F.col(month).between(self.first, self.last)
@@ -35,7 +40,7 @@ class Period:
 
     def elapsed(self, month: str = "month_start") -> Column:
         """Months since the period's first one."""
-        return month_number(month) - (self.first.year * 12 + self.first.month - 1)
+        return month_number(month) - self.first_number
 
 
 def month_number(day: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tideline.runtime import checkpoint
 
-MAX_TASK_LINKS = 1_000_000
+MAX_TASK_LINKS = 4_000_000
 
 
 def with_component(
@@ -55,12 +55,11 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Label each node with whichever of itself and its neighbours has the least hash."""
     hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    return (
-        links.withColumn("node", F.explode(F.array("a", "b")))
-        .groupBy("node")
-        .agg(F.min_by(F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")), F.least(hash_a, hash_b)).alias("label"))
-    )
+    winner = F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b"))
+    ends = links.withColumn("node", F.explode(F.array("a", "b")))
+    return ends.groupBy("node").agg(F.min_by(winner, F.least(hash_a, hash_b)).alias("label"))
 
 
 def _relabel(df: DataFrame, name: str, mapping: DataFrame) -> DataFrame:

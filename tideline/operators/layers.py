@@ -11,8 +11,11 @@ from tideline.functions import geometry as geo
 from tideline.operators import overlay
 from tideline.operators.cells import CellGrid
 from tideline.operators.spatial_join import near_pairs
+from tideline.operators.tables import join_null_safe
 from tideline.runtime import checkpoint, other_columns, with_costly
 
+MAX_TASK_BYTES = 2 << 20
+
 
 def repair(layer: DataFrame) -> DataFrame:
     """Repair the invalid shapes and leave the others byte for byte. ``state`` says what each was."""
@@ -62,10 +65,20 @@ def distinct_shapes(layer: DataFrame, id_column: str, by: Sequence[str] = ()) ->
     )
 
 
-def dissolve(layer: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Unite the repaired shapes of each key into a feature; see :func:`overlay.assemble` for huge ones."""
+def dissolve(layer: DataFrame, by: Sequence[str], max_task_bytes: int = MAX_TASK_BYTES) -> DataFrame:
+    """Unite the repaired shapes of each key into a feature, which is null if they all are.
+
+    A key with more than ``max_task_bytes`` of shapes is united cell by cell, across many tasks, and
+    may end up in several rows; see :func:`overlay.assemble`.
+    """
     shapes = layer.select(*by, "geometry")
-    return overlay.assemble(checkpoint(overlay.dissolve(CellGrid.fit(shapes).cut(shapes), *by)), by)
+    heavy = checkpoint(overlay.oversized_keys(shapes, by, max_task_bytes))
+    united = geo.union_agg(geo.repair("geometry")).alias("geometry")
+    if heavy.isEmpty():
+        return shapes.groupBy(*by).agg(united)
+    large, small = (join_null_safe(shapes, heavy, by, how) for how in ("left_semi", "left_anti"))
+    pieces = checkpoint(overlay.dissolve(CellGrid.fit(large).cut(large), *by))
+    return small.groupBy(*by).agg(united).unionByName(overlay.assemble(pieces, by))
 
 
 def feature_areas(layer: DataFrame, by: Sequence[str], name: str = "area") -> DataFrame:
@@ -76,6 +89,6 @@ def feature_areas(layer: DataFrame, by: Sequence[str], name: str = "area") -> Da
 def spatial_semi_join(layer: DataFrame, id_column: str, others: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """The rows, whole and unchanged, that overlap or touch a row of ``others`` with equal ``on`` keys."""
     grid = CellGrid.fit(layer, others)
-    mask = overlay.dissolve(grid.cut(others.select(*on, "geometry")), *on)
+    mask = checkpoint(overlay.dissolve(grid.cut(others.select(*on, "geometry")), *on))
     met = near_pairs(grid.cut(layer.select(id_column, *on, "geometry")), mask, grid, on)
     return layer.join(met.select(id_column), id_column, "left_semi")

@@ -18,16 +18,17 @@ _LEAST_GAIN = 1e-3
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """Fit least squares in one pass and return the prediction. Constant and collinear features are harmless."""
     terms, n = [*features, label], len(features)
-    moments = examples.agg(
-        F.array(*map(F.avg, terms)), F.array(*[F.covar_pop(a, b) for a, b in product(features, terms)])
-    ).first()
-    if moments[0][0] is None:
+    covariances = [F.covar_pop(a, b) for a, b in product(features, terms)]
+    means, moments = examples.agg(F.array(*map(F.avg, terms)), F.array(*covariances)).first()
+    if means[n] is None:
         return F.lit(None).cast("double")
-    means, covariance = moments[0], np.reshape(moments[1], (n, n + 1))
+    covariance = np.reshape(moments, (n, n + 1))
     scale = np.sqrt(np.diag(covariance))
     scale[scale < 1e-12] = 1.0
-    weights = np.linalg.lstsq(covariance[:, :n] / np.outer(scale, scale), covariance[:, n] / scale, rcond=1e-9)[0] / scale
-    return sum(((feature - mean) * float(weight) for feature, mean, weight in zip(features, means, weights)), F.lit(means[n]))
+    correlation = covariance[:, :n] / np.outer(scale, scale)
+    weights = np.linalg.lstsq(correlation, covariance[:, n] / scale, rcond=1e-9)[0] / scale
+    effects = [(feature - mean) * float(weight) for feature, mean, weight in zip(features, means, weights)]
+    return sum(effects, F.lit(means[n]))
 
 
 def k_means(points: DataFrame, id_column: str, vector: str, dimensions: int, k: int) -> DataFrame:
@@ -38,25 +39,18 @@ def k_means(points: DataFrame, id_column: str, vector: str, dimensions: int, k:
     the ids, so unlike with MLlib's k-means, the result does not depend on the partitioning.
     """
     axes = [F.col(vector)[axis] for axis in range(dimensions)]
-    n, mean, spread = points.agg(F.count("*"), F.array(*map(F.avg, axes)), sum(map(F.var_pop, axes))).first()
-    if n == 0:
+    size_mean_variance = F.count("*"), F.array(*map(F.avg, axes)), sum(map(F.var_pop, axes))
+    size, mean, variance = points.agg(*size_mean_variance).first()
+    if size == 0:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    importance = 1 + _squared_distance(vector, F.lit(mean)) / max(spread, 1e-300)
-    luck = (F.pmod(F.xxhash64(id_column), F.lit(1 << 52)) + 1) / 2.0**52
-    drawn = points.select(vector, importance.alias("importance"), (importance / luck).alias("priority"))
-    coreset = drawn.orderBy(F.desc("priority")).limit(_CORESET_SIZE).collect()
-    # Priority sampling: a point was kept with the chance importance / (least priority kept), at most 1.
-    threshold = coreset[-1].priority if n > _CORESET_SIZE else 0.0
-    weights = np.array([max(1.0, threshold / row.importance) for row in coreset])
-    centres = _best_centres(np.array([row[0] for row in coreset]).round(9), weights, k).tolist()
+    centres = _best_centres(*_coreset(points, id_column, vector, mean, variance), k).tolist()
     for _ in range(_MAX_PASSES):
         gaps = F.array(*[_squared_distance(vector, F.lit(centre)) for centre in centres])
         assigned = points.withColumn("cluster", (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int"))
-        clusters = assigned.groupBy("cluster").agg(F.count("*"), F.array(*map(F.avg, axes)), sum(map(F.var_pop, axes)))
         gain = cost = 0.0
-        for cluster, size, mean, spread in clusters.collect():
+        for cluster, size, mean, variance in assigned.groupBy("cluster").agg(*size_mean_variance).collect():
             gain += size * np.sum(np.subtract(mean, centres[cluster]) ** 2)
-            cost += size * spread
+            cost += size * variance
             centres[cluster] = mean
         if gain <= _LEAST_GAIN * cost:
             break
@@ -64,6 +58,19 @@ def k_means(points: DataFrame, id_column: str, vector: str, dimensions: int, k:
     return assigned.withColumn("distance", F.sqrt(_squared_distance(vector, own_centre)))
 
 
+def _coreset(
+    points: DataFrame, id_column: str, vector: str, mean: list[float], variance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """A priority sample that favours points far from the mean, and the number that each stands for."""
+    importance = 1 + _squared_distance(vector, F.lit(mean)) / (variance or 1.0)
+    luck = (F.pmod(F.xxhash64(id_column), F.lit(1 << 52)) + 1) / 2.0**52
+    drawn = points.select(vector, importance.alias("importance"), (importance / luck).alias("priority"))
+    kept = drawn.orderBy(F.desc("priority")).limit(_CORESET_SIZE).collect()
+    threshold = kept[-1].priority if len(kept) == _CORESET_SIZE else 0.0
+    weights = [max(1.0, threshold / row.importance) for row in kept]
+    return np.array([row[vector] for row in kept]).round(9), np.array(weights)
+
+
 def _squared_distance(vector: str, centre: Column) -> Column:
     return F.aggregate(F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
 

@@ -31,17 +31,19 @@ def fill_gaps(readings: DataFrame, value: str, steps: int, tile_size: int = 96)
     """
 
     def tiles_reached(position: Column) -> Column:
-        return F.explode(F.sequence(F.floor((position - steps) / tile_size), F.floor((position + steps) / tile_size)))
+        # Tiles start one margin before pixel 0, so that a grid's first rows and columns need only one.
+        ends = [F.floor((position + margin) / tile_size).cast("int") for margin in (0, 2 * steps)]
+        return F.explode(F.sequence(*ends))
 
     tile = ["grid_id", "tile_x", "tile_y"]
     tiled = (
-        readings.select("grid_id", "month_start", "px", "py", F.col(value).alias("value"))
+        readings.where(F.col("grid_id").isNotNull())
+        .select("grid_id", "month_start", "px", "py", F.col(value).alias("value"))
         .withColumn("tile_x", tiles_reached(F.col("px")))
         .withColumn("tile_y", tiles_reached(F.col("py")))
     )
-    seen = tiled.select(*tile, "month_start").distinct()
-    months = seen.select(*tile).distinct().join(seen.select("grid_id", "month_start").distinct(), "grid_id")
-    months = months.toDF(*months.columns)
+    grid_months = tiled.select("grid_id", "month_start").distinct()
+    months = tiled.select(*tile).distinct().join(grid_months, "grid_id").toDF(*tile, "month_start")
 
     def fill(key: tuple, pixels: pa.Table, calendar: pa.Table) -> pa.Table:
         return _fill_tile([part.as_py() for part in key], pixels, calendar, steps, tile_size)
@@ -78,7 +80,7 @@ def _fill_tile(key: list[int], pixels: pa.Table, calendar: pa.Table, steps: int,
             "value": pa.array(values[gaps], mask=still_open),
         }
     )
-    return result.filter(((x + west) // tile_size == tile_x) & ((y + south) // tile_size == tile_y))
+    return result.filter(((x + west + steps) // tile_size == tile_x) & ((y + south + steps) // tile_size == tile_y))
 
 
 def _neighbour_sum(stack: np.ndarray) -> np.ndarray:

@@ -25,16 +25,21 @@ def masks(pieces: DataFrame, **members: Column) -> DataFrame:
     return pieces.groupBy("cell").agg(*unions)
 
 
+def with_masks(pieces: DataFrame, cell_masks: DataFrame, how: str = "left", on: Sequence[str] = ()) -> DataFrame:
+    """Join pieces to the masks of their cell, in a way that lets Spark split a pile of pieces in one cell."""
+    return join_null_safe(pieces, cell_masks, [*on, "cell"], how)
+
+
 def clip(pieces: DataFrame, mask: DataFrame) -> DataFrame:
     """The parts of pieces inside a dissolved mask, with the mask's keys. Pieces outside it drop out."""
     inside = mask.drop("box", "area").withColumnRenamed("geometry", "_mask")
-    return reshape(pieces.join(inside, "cell"), geo.intersection("geometry", "_mask")).drop("_mask")
+    return reshape(with_masks(pieces, inside, "inner"), geo.intersection("geometry", "_mask")).drop("_mask")
 
 
 def erase(pieces: DataFrame, mask: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """The parts of pieces outside a mask that is dissolved by the keys ``on``."""
     outside = mask.select(*on, "cell", F.col("geometry").alias("_mask"))
-    return reshape(pieces.join(outside, [*on, "cell"], "left"), geo.difference("geometry", "_mask")).drop("_mask")
+    return reshape(with_masks(pieces, outside, on=on), geo.difference("geometry", "_mask")).drop("_mask")
 
 
 def reshape(pieces: DataFrame, shape: Column) -> DataFrame:
@@ -55,7 +60,7 @@ def covered_areas(
     shape = F.col("geometry")
     parts = {"area": shape} | {name: geo.intersection(shape, name) for name in cell_masks.columns if name != "cell"}
     return (
-        pieces.join(cell_masks, "cell", "left")
+        with_masks(pieces, cell_masks)
         .select(*keys, *[measure(part).alias(name) for name, part in parts.items()])
         .groupBy(*keys)
         .agg(*[geo.area_or_zero(F.sum(name)).alias(name) for name in parts])
@@ -67,17 +72,19 @@ def assemble(pieces: DataFrame, keys: Sequence[str], max_bytes: int = MAX_FEATUR
 
     A feature larger than ``max_bytes`` would not be safe in one row, so it stays one row per cell.
     """
-    oversized = (
-        pieces.groupBy(*keys).agg(F.sum(F.length("geometry")).alias("_bytes")).where(F.col("_bytes") > max_bytes)
-    )
     return (
-        join_null_safe(pieces, oversized, keys, "left")
+        join_null_safe(pieces, oversized_keys(pieces, keys, max_bytes), keys, "left")
         .groupBy(*keys, F.when(F.col("_bytes").isNotNull(), F.col("cell")).alias("_part"))
         .agg(geo.union_agg("geometry").alias("geometry"))
         .drop("_part")
     )
 
 
+def oversized_keys(shapes: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
+    """The keys whose shapes take more than ``max_bytes`` together, with that size as ``_bytes``."""
+    return shapes.groupBy(*keys).agg(F.sum(F.length("geometry")).alias("_bytes")).where(F.col("_bytes") > max_bytes)
+
+
 def measured(shapes: DataFrame) -> DataFrame:
     """Set ``box`` and ``area`` from the geometry. Catalyst skips whichever no later step reads."""
     return shapes.withColumns({"box": geo.measure("geometry").box, "area": geo.area("geometry")})

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.dates import Period, month_number
+from tideline.runtime import with_costly
 
+_CHUNK_PAIRS = 100_000
 _NOISE = 1e-13
 _LEAST_CHANGE = 1e-9
 
@@ -46,30 +50,50 @@ def seasonal_anomalies(series: DataFrame, keys: Sequence[str], value: str) -> Da
     )
 
 
+def as_arrays(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per series, with its ``readings`` as a list that :func:`to_matrix` can unpack."""
+    reading = F.struct(month_number("month_start").alias("month"), F.col(value).alias("value"))
+    return with_costly(series, reading=reading).groupBy(*keys).agg(F.collect_list("reading").alias("readings"))
+
+
+def to_matrix(readings: pa.Array, first_month: int, n_months: int) -> np.ndarray:
+    """A batch of ``readings`` with a row per series and a column per month. Gaps are NaN."""
+    flat, matrix = readings.flatten(), np.full((len(readings), n_months), np.nan)
+    place = readings.value_parent_indices().to_numpy(), flat.field("month").to_numpy() - first_month
+    matrix[place] = flat.field("value").to_numpy()
+    return matrix
+
+
 def seasonal_kendall(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The seasonal Kendall test and Sen slope (Hirsch, Slack and Smith, 1982).
 
-    A month is compared only with the same month of earlier years, at most once per year on record.
+    A month is compared with the same month of other years inside one row, so pairs are never rows.
     """
-    before = Window.partitionBy(*keys, F.month("month_start")).orderBy("month_start")
-    reading = F.struct(F.year("month_start").alias("year"), F.col(value).alias("value"))
-    earlier = F.collect_list(reading).over(before.rowsBetween(Window.unboundedPreceding, -1))
-    change = F.col(value) - F.col("earlier.value")
-    change = F.when(F.abs(change) >= _LEAST_CHANGE, change).otherwise(0.0)
+    statistics = F.arrow_udf(_kendall, "n_pairs long, kendall_s long, sen_slope double")("readings")
     return (
-        series.repartition(*keys)
-        .withColumn("earlier", earlier)
-        .withColumn("earlier", F.explode("earlier"))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.sum(F.signum(change).cast("long")).alias("kendall_s"),
-            F.avg(F.signum(change)).alias("tau"),
-            F.median(change / (F.year("month_start") - F.col("earlier.year"))).alias("sen_slope"),
-        )
+        with_costly(as_arrays(series, keys, value), statistics=statistics)
+        .select(*keys, "statistics.*")
+        .where(F.col("n_pairs") > 0)
+        .select(*keys, "n_pairs", "kendall_s", F.try_divide("kendall_s", "n_pairs").alias("tau"), "sen_slope")
     )
 
 
+def _kendall(readings: pa.Array) -> pa.Array:
+    years = readings.flatten().field("month").to_numpy() // 12
+    n_years = max(2, np.ptp(years) + 1)
+    earlier, later = np.triu_indices(n_years, 1)
+    values = to_matrix(readings, 12 * years.min(), 12 * n_years).reshape(-1, n_years, 12)
+    results = []
+    for chunk in np.array_split(values, 1 + len(values) * len(later) // _CHUNK_PAIRS):
+        changes = chunk[:, later] - chunk[:, earlier]
+        changes[np.abs(changes) < _LEAST_CHANGE] = 0.0
+        slopes = np.sort((changes / (later - earlier)[:, None]).reshape(len(chunk), 12 * len(later)))
+        n_pairs = np.isfinite(slopes).sum(axis=1)
+        middle = np.take_along_axis(slopes, np.column_stack([(n_pairs - 1) // 2, n_pairs // 2]), axis=1)
+        results.append((n_pairs, (slopes > 0).sum(axis=1) - (slopes < 0).sum(axis=1), middle.mean(axis=1)))
+    return pa.StructArray.from_arrays(list(map(np.concatenate, zip(*results))), ["n_pairs", "kendall_s", "sen_slope"])
+
+
 def with_run(months: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``run``, which is equal for the rows of a series that lie in consecutive months."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("month_start"))
@@ -93,6 +117,7 @@ def lagged_correlation(
         causes.withColumn("lag_months", F.explode(F.lit(list(range(max_lag + 1)))))
         .withColumn("month_start", F.add_months("month_start", "lag_months"))
         .join(effects, [*keys, "month_start"])
+        .where(F.col(cause).isNotNull() & F.col(effect).isNotNull())
         .groupBy(*keys, "lag_months")
         .agg(
             F.count("*").cast("int").alias("n_pairs"),

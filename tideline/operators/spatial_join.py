@@ -37,6 +37,12 @@ def near_pairs(
     return candidate_pairs(left, right, grid, on, distance).where(geo.within("geometry", "other_geometry", distance))
 
 
+def total_overlap() -> Column:
+    """Aggregate over such pairs: the area that they share, which is 0 if they only touch."""
+    same_cell = F.col("cell") == F.col("other_cell")
+    return geo.area_or_zero(F.sum(F.when(same_cell, geo.shared_area("geometry", "other_geometry"))))
+
+
 def shared_areas(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``shared_area`` per combination of ``keys`` from both sides. Shapes that only touch give no row."""
     return (

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
 from tideline.functions import names
 from tideline.runtime import column
@@ -23,7 +24,11 @@ def from_values(spark: SparkSession, name: str, values: Collection[str]) -> Data
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null is a key like any other."""
+    """An equi-join in which null is a key like any other.
+
+    It is also the join for a hot key against an aggregate. A plain one would reuse the aggregate's
+    partitioning, and Spark splits skewed partitions only if it has shuffled both sides for the join.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
@@ -92,6 +97,6 @@ def union_layers(*layers: DataFrame) -> DataFrame:
     return reduce(lambda stack, layer: stack.unionByName(layer, allowMissingColumns=True), aligned)
 
 
-def _common_type(types):
+def _common_type(types: Iterable[DataType]) -> DataType:
     distinct = set(types)
-    return distinct.pop() if len(distinct) == 1 else "string"
+    return distinct.pop() if len(distinct) == 1 else StringType()

@@ -12,23 +12,23 @@ from pyspark.sql import functions as F
 from tideline.functions import boxes
 from tideline.functions import geometry as geo
 from tideline.functions.jvm import call
-from tideline.operators.cells import CellGrid, base_position
+from tideline.operators.cells import CellGrid
 from tideline.operators.rasters import GRID_FIELDS, PIXEL, grids_by_block
 from tideline.runtime import MAX_BROADCAST_ROWS, checkpoint
 
-_CELLS_PER_BLOCK = 4
+_BLOCKS = CellGrid(4.0)
 
 
-def pixels_inside(zones: DataFrame, grids: DataFrame, cells: CellGrid = CellGrid()) -> DataFrame:
+def pixels_inside(zones: DataFrame, grids: DataFrame, cells: CellGrid = _BLOCKS) -> DataFrame:
     """The zones' attributes with each pixel whose centre is in or on the repaired shape.
 
     Zones with equal attributes share their pixels. One piece of a zone is rasterised at a time, so
-    rasters with more than about a thousand pixels per degree call for smaller ``cells``.
+    rasters with more than a few hundred pixels per degree call for smaller ``cells``.
     """
     return _rasterize(zones, grids, cells, "geom_pixel_centres").distinct()
 
 
-def pixel_weights(zones: DataFrame, grids: DataFrame, cells: CellGrid = CellGrid()) -> DataFrame:
+def pixel_weights(zones: DataFrame, grids: DataFrame, cells: CellGrid = _BLOCKS) -> DataFrame:
     """The zones' attributes with each pixel that shares area with the shape, and that area as ``weight``."""
     shares = _rasterize(zones, grids, cells, "geom_pixel_shares")
     weights = shares.groupBy(*shares.drop("area").columns).agg(F.sum("area").alias("weight"))
@@ -36,14 +36,15 @@ def pixel_weights(zones: DataFrame, grids: DataFrame, cells: CellGrid = CellGrid
 
 
 def _rasterize(zones: DataFrame, grids: DataFrame, cells: CellGrid, function: str) -> DataFrame:
-    x, y = base_position(F.col("cell"))
-    located = grids_by_block(grids.select("grid_id", *GRID_FIELDS), cells.size * _CELLS_PER_BLOCK)
+    box, block = F.col("box"), max(cells.size, _BLOCKS.size)
+    x, y = boxes.centre(box)
+    pixels = F.inline(call(function, "geometry", F.struct(*GRID_FIELDS)))
     return (
         cells.cut(zones)
-        .withColumns({"block_x": F.floor(x / _CELLS_PER_BLOCK), "block_y": F.floor(y / _CELLS_PER_BLOCK)})
-        .join(located, ["block_x", "block_y"])
-        .where(boxes.near(F.col("box"), F.col("extent")))
-        .select(*zones.drop("geometry").columns, "grid_id", F.inline(call(function, "geometry", F.struct(*GRID_FIELDS))))
+        .withColumns({"block_x": F.floor(x / block), "block_y": F.floor(y / block)})
+        .join(grids_by_block(grids.select("grid_id", *GRID_FIELDS), block), ["block_x", "block_y"])
+        .where(boxes.near(box, F.col("extent")))
+        .select(*zones.drop("geometry").columns, "grid_id", pixels)
     )
 
 

@@ -9,17 +9,29 @@ from tideline.functions import names
 from tideline.functions.dates import Period
 from tideline.operators import series
 from tideline.operators.rasters import SURFACE_BANDS
+from tideline.operators.tables import keep_latest
 from tideline.plans import products
-from tideline.runtime import broadcast_if_small, checkpoint, together
+from tideline.runtime import broadcast_if_small, checkpoint
 from tideline.sinks.tables import load, save, stage
-from tideline.sources import manifests, netcdf
+from tideline.sources import manifests, netcdf, web
 
 
 def listed_tsm_files(manifest_files: DataFrame) -> DataFrame:
-    """Each ``file_name`` in the suspended-matter manifests, with ``n_listed`` and its ``file_path`` in the archive."""
-    lines = manifests.read_first_fields(manifest_files, "file_name")
-    counted = lines.groupBy("file_name").agg(F.count("*").cast("int").alias("n_listed"))
-    return counted.withColumn("file_path", products.tsm_path(F.col("file_name")))
+    """Each ``file_name`` in the manifests, with ``n_listed``, its archive ``file_path`` and its ``month_start``."""
+    name, lines = F.col("file_name"), manifests.read_first_fields(manifest_files, "file_name")
+    counted = lines.groupBy(name).agg(F.count("*").cast("int").alias("n_listed"))
+    return counted.withColumns({"file_path": products.tsm_path(name), "month_start": products.tsm_month(name)})
+
+
+def fetch_archive(paths: DataFrame, base_url: str, connections: int = 8) -> DataFrame:
+    """Download each ``file_path`` from a remote archive into a file table. A failed transfer has null content."""
+    responses = web.download(paths.select(F.concat(F.lit(base_url), "file_path").alias("url")), connections)
+    prefix = F.length(names.without_credentials(F.lit(base_url)))
+    return keep_latest(responses, ["url"], web.ATTEMPT_ORDER).select(
+        F.substr("url", prefix + 1).alias("file_path"),
+        F.col("fetched_at").alias("modified_at"),
+        F.col("body").alias("content"),
+    )
 
 
 def download_tsm(manifest_files: DataFrame, archive: DataFrame, output: str) -> DataFrame:
@@ -38,7 +50,11 @@ def download_tsm(manifest_files: DataFrame, archive: DataFrame, output: str) ->
     digests = {"n_bytes": F.length("content").cast("long"), "sha256": F.sha2("content", 256)}
     arrivals.select("file_name", "content").withColumns(digests).write.mode("append").parquet(f"{output}/landed")
     report = listed.join(landed(), "file_name", "left").select(
-        "file_name", "n_listed", F.col("file_path").alias("remote_path"), F.col("sha256").isNotNull().alias("ok"), *digests
+        "file_name",
+        "n_listed",
+        F.col("file_path").alias("remote_path"),
+        F.col("sha256").isNotNull().alias("ok"),
+        *digests,
     )
     save(report.where(~F.col("ok")).select("file_name", "remote_path"), f"{output}/failed_downloads")
     return report
@@ -51,12 +67,16 @@ def scan_pixels(archive: DataFrame, output: str) -> DataFrame:
     strips = stage(netcdf.read_strips(files, variables, len(SURFACE_BANDS)))
     refused = strips.where(~netcdf.is_readable()).select("file_path", "format", netcdf.refusal().alias("reason"))
     save(refused.distinct(), f"{output}/refused_files")
-    return netcdf.band_pixels(strips).select("file_path", "variable", "band", "px", "py", "lon", "lat", "value")
+    return netcdf.pixels(netcdf.each_band(strips)).select(
+        "file_path", "variable", "band", "px", "py", "lon", "lat", "value"
+    )
 
 
 def grid_catalog(archive: DataFrame) -> DataFrame:
     """The size, format, variables and grid of every NetCDF file."""
-    sized = archive.where(products.is_netcdf_file()).select("file_path", F.length("content").cast("long").alias("n_bytes"), "content")
+    sized = archive.where(products.is_netcdf_file()).select(
+        "file_path", F.length("content").cast("long").alias("n_bytes"), "content"
+    )
     return netcdf.describe_files(sized).withColumn("variables", F.array_join("variables", ","))
 
 

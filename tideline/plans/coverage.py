@@ -32,7 +32,11 @@ def site_protection(ebsa: DataFrame, eez: DataFrame, mpa: DataFrame) -> DataFram
     reserves = layers.distinct_shapes(mpa.withColumnRenamed("fid", "reserve"), "reserve", ["no_take"])
     sites, reserves = checkpoint_all(grid.cut(ebsa.select("fid", "name", "geometry")), grid.cut(reserves))
     cover = overlay.masks(grid.cut(waters), national_area=F.lit(True)).join(_protection_masks(reserves), "cell", "full")
-    counts = shared_areas(sites, reserves, ["fid", "reserve", "n_copies"]).groupBy("fid").agg(F.sum("n_copies").alias("n_mpa"))
+    counts = (
+        shared_areas(sites, reserves, ["fid", "reserve", "n_copies"])
+        .groupBy("fid")
+        .agg(F.sum("n_copies").alias("n_mpa"))
+    )
     return (
         overlay.covered_areas(sites, cover, ["fid", "name"])
         .join(counts, "fid", "left")
@@ -90,9 +94,11 @@ def unprotected_gaps(eez: DataFrame, ebsa: DataFrame, mpa: DataFrame, output: st
     grid = CellGrid.fit(waters, ebsa, mpa)
     sites = grid.cut(ebsa.select(F.col("fid").alias("ebsa_fid"), "geometry"))
     shared = overlay.clip(sites, overlay.dissolve(grid.cut(waters), "iso_ter1"))
-    covered = shared.join(overlay.masks(grid.cut(mpa), protected=F.lit(True)), "cell", "left")
+    covered = overlay.with_masks(shared, overlay.masks(grid.cut(mpa), protected=F.lit(True)))
     remainders = with_costly(covered, gap=geo.difference("geometry", "protected"))
-    pieces = checkpoint(remainders.select(*keys, "cell", "area", F.col("gap").alias("geometry"), geo.area("gap").alias("gap_area")))
+    pieces = checkpoint(
+        remainders.select(*keys, "cell", "area", F.col("gap").alias("geometry"), geo.area("gap").alias("gap_area"))
+    )
     areas = (
         pieces.groupBy(*keys)
         .agg(F.sum("area").alias("shared_area"), F.sum("gap_area").alias("gap_area"))
@@ -110,7 +116,9 @@ def growth_by_year(mpa: DataFrame, ebsa: DataFrame) -> DataFrame:
     waters that are designated again count once and no year is overlaid from scratch.
     """
     keys = ["iso3", "status_yr"]
-    dated = mpa.where(F.col("iso3").isNotNull()).select("iso3", F.greatest("status_yr", F.lit(0)).alias("status_yr"), "geometry")
+    dated = mpa.where(F.col("iso3").isNotNull()).select(
+        "iso3", F.greatest("status_yr", F.lit(0)).alias("status_yr"), "geometry"
+    )
     grid = CellGrid.fit(dated, ebsa)
     significant = overlay.dissolve(grid.cut(ebsa.select("geometry")))
     in_cell = Window.partitionBy("iso3", "cell").orderBy("status_yr")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tideline.formats.shapefile import MAX_TEXT_BYTES
 from tideline.functions import geometry as geo
-from tideline.runtime import checkpoint, together, with_costly
-from tideline.sinks.tables import save
+from tideline.runtime import checkpoint, with_costly
+from tideline.sinks.tables import save_all
 from tideline.sinks.vector import exported_files, write_geopackages, write_shapefiles
 from tideline.sources.files import typed_attributes
 from tideline.sources.vector import read_geopackages, read_shapefiles
@@ -29,11 +29,8 @@ def ingest_shapefiles(files: DataFrame, output: str) -> DataFrame:
 
 def _ingest(decoded: DataFrame, output: str) -> DataFrame:
     decoded, failed = checkpoint(decoded), F.col("problem").isNotNull()
-    features, _ = together(
-        decoded.sparkSession,
-        lambda: save(decoded.where(~failed).drop("problem"), f"{output}/features"),
-        lambda: save(decoded.where(failed).select("file_path", "problem"), f"{output}/unreadable_files"),
-    )
+    unreadable = decoded.where(failed).select("file_path", "problem")
+    features, _ = save_all(output, features=decoded.where(~failed).drop("problem"), unreadable_files=unreadable)
     return features
 
 

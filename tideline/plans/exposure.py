@@ -24,7 +24,7 @@ from tideline.plans import products
 from tideline.plans.coverage import zone_shares
 from tideline.plans.products import NUTRIENTS, TSM
 from tideline.runtime import broadcast_if_small, checkpoint, together
-from tideline.sinks.tables import save, stage
+from tideline.sinks.tables import save, save_all, stage
 from tideline.sources.tables import Tables
 
 STUDY_PERIOD = Period(date(2012, 1, 1), date(2021, 12, 1))
@@ -48,19 +48,23 @@ class Measurements:
 
 def monthly_series(zones: DataFrame, key: str, measurements: Measurements, variables: Sequence[str]) -> DataFrame:
     """The ``value`` per ``key``, ``variable`` and ``month_start``. Zones with one key count a shared pixel once."""
-    index = ZoneIndex(pixels_inside(zones.select(key, "geometry"), measurements.grids))
-    nutrients = [variable for variable in variables if variable != TSM]
+    tables = _product_means(zones, key, measurements, variables)
+    long = [table.unpivot([key, "month_start"], None, "variable", "value") for table in tables]
+    return reduce(DataFrame.unionByName, long).where(F.col("value").isNotNull())
 
-    def means(readings: DataFrame, names: list[str]) -> DataFrame:
-        wide = index.attach(readings).groupBy(key, "month_start").agg(*[F.avg(name).alias(name) for name in names])
-        return wide.unpivot([key, "month_start"], names, "variable", "value").where(F.col("value").isNotNull())
 
-    parts = []
+def _product_means(zones: DataFrame, key: str, measurements: Measurements, variables: Sequence[str]) -> list[DataFrame]:
+    """For each product that is needed, a table of monthly means with a column per variable."""
+    index = ZoneIndex(pixels_inside(zones.select(key, "geometry"), measurements.grids))
+    readings = {}
     if TSM in variables:
-        parts.append(means(rasters.valid_readings(index.narrow(measurements.tsm), TSM), [TSM]))
-    if nutrients:
-        parts.append(means(rasters.band_means(index.narrow(measurements.nutrients), nutrients), nutrients))
-    return reduce(DataFrame.unionByName, parts)
+        readings[(TSM,)] = rasters.valid_readings(index.narrow(measurements.tsm), TSM)
+    if nutrients := tuple(variable for variable in variables if variable != TSM):
+        readings[nutrients] = rasters.band_means(index.narrow(measurements.nutrients), nutrients)
+    return [
+        index.attach(pixels).groupBy(key, "month_start").agg(*[F.avg(name).alias(name) for name in names])
+        for names, pixels in readings.items()
+    ]
 
 
 def tsm_statistics(zones: DataFrame, measurements: Measurements) -> DataFrame:
@@ -93,6 +97,14 @@ def zone_trends(zones: DataFrame, measurements: Measurements, period: Period = S
     return series.linear_trend(values, ["zone_id", "variable"], "value", period)
 
 
+def scatter_points(zones: DataFrame, measurements: Measurements, period: Period = STUDY_PERIOD) -> DataFrame:
+    """Every monthly value of every variable and zone, beside the ``fitted`` value of its trend line."""
+    values = monthly_series(zones, "zone_id", measurements, [TSM, *NUTRIENTS]).where(period.holds())
+    month, whole_series = period.elapsed(), Window.partitionBy("zone_id", "variable")
+    intercept, slope = (fit("value", month).over(whole_series) for fit in (F.regr_intercept, F.regr_slope))
+    return values.withColumn("fitted", intercept + slope * month)
+
+
 def pollution_priorities(
     zones: DataFrame,
     measurements: Measurements,
@@ -105,16 +117,14 @@ def pollution_priorities(
 
     Saves the ``monthly_series``, the ``trends`` of all zones, and the ``zones_without_pixels``.
     """
-    values = save(monthly_series(zones, "zone_id", measurements, variables).where(period.holds()), f"{output}/monthly_series")
     codes = zones.select("zone_id", "iso3")
+    values = monthly_series(zones, "zone_id", measurements, variables).where(period.holds())
+    values = save(values, f"{output}/monthly_series")
+    fitted = series.linear_trend(values, ["zone_id", "variable"], "value", period).join(codes, "zone_id")
     unmeasured = codes.join(values.select("zone_id").distinct(), "zone_id", "left_anti")
-    trends, _ = together(
-        zones.sparkSession,
-        lambda: save(series.linear_trend(values, ["zone_id", "variable"], "value", period).join(codes, "zone_id"), f"{output}/trends"),
-        lambda: save(unmeasured, f"{output}/zones_without_pixels"),
-    )
-    ranked = top_k(trends.where(_slope() > 0), ["variable", "iso3"], [_slope().desc(), "zone_id"], list_length, "priority")
-    return ranked.select("variable", "zone_id", "iso3", "priority", "slope", "n_months", F.col("mean").alias("mean_level"))
+    trends, _ = save_all(output, trends=fitted.withColumnRenamed("mean", "mean_level"), zones_without_pixels=unmeasured)
+    ranked = top_k(trends.where(_slope() > 0), ["variable", "iso3"], _steepest_first(), list_length, "priority")
+    return ranked.select("variable", "zone_id", "iso3", "priority", "slope", "n_months", "mean_level")
 
 
 def unprotected_rising_zones(
@@ -136,7 +146,7 @@ def unprotected_rising_zones(
         .join(shares.where(F.round("protected_frac", _RANKING_DECIMALS) < max_protected), "zone_id")
         .select("zone_id", "iso3", "slope", "protected_frac", "ebsa_frac")
     )
-    ranked = index_within(at_risk, ["iso3"], [_slope().desc(), "zone_id"], "priority", start=1)
+    ranked = index_within(at_risk, ["iso3"], _steepest_first(), "priority", start=1)
     return ranked.withColumn("priority", F.col("priority").cast("int"))
 
 
@@ -145,6 +155,10 @@ def _slope() -> Column:
     return F.round("slope", _RANKING_DECIMALS)
 
 
+def _steepest_first() -> list[Column]:
+    return [_slope().desc(), F.col("zone_id")]
+
+
 def country_years(zones: DataFrame, measurements: Measurements) -> DataFrame:
     """Per country, variable and year, the mean of its monthly values and the ``change`` from the year before."""
     values = monthly_series(zones.where(F.col("iso3").isNotNull()), "iso3", measurements, [TSM, *NUTRIENTS])
@@ -184,10 +198,10 @@ def bed_exposure(beds: DataFrame, measurements: Measurements, period: Period = S
     index = ZoneIndex(pixel_weights(shapes.select("shape_id", "geometry"), measurements.grids))
     readings = index.attach(rasters.valid_readings(index.narrow(measurements.tsm), TSM))
     values = readings.groupBy("shape_id", "month_start").agg(_weighted_mean(TSM).alias("value"))
-    trends = series.linear_trend(values, ["shape_id"], "value", period).join(shapes.select("shape_id", "shape_key"), "shape_id")
+    trends = series.linear_trend(values, ["shape_id"], "value", period)
     return (
         beds.select("fid", "iso3", layers.shape_key())
-        .join(trends, "shape_key", "left")
+        .join(shapes.join(trends, "shape_id"), "shape_key", "left")
         .select("fid", "iso3", "n_months", F.col("mean").alias("mean_tsm"), "slope")
         .fillna({"n_months": 0})
     )
@@ -210,10 +224,10 @@ def series_from_files(zones: DataFrame, archive: DataFrame) -> DataFrame:
     axes = strips.select("lons", "lats").distinct()
     centres = axes.select(F.explode("lons").alias("lon"), "lats").select("lon", F.explode("lats").alias("lat"))
     grid = CellGrid.fit(zones)
-    held = checkpoint(points_in(centres, grid.cut(zones.select("zone_id", "geometry")), grid, x="lon", y="lat").distinct())
+    pieces = grid.cut(zones.select("zone_id", "geometry"))
+    held = checkpoint(points_in(centres, pieces, grid, x="lon", y="lat").distinct())
     return (
-        products.surface_pixels(strips)
-        .where(F.col("value").isNotNull())
+        products.surface_values(strips)
         .join(broadcast_if_small(held), ["lon", "lat"])
         .groupBy("zone_id", "source", "variable", "month_start")
         .agg(F.count("*").alias("n_pixels"), F.avg("value").alias("mean_value"))
@@ -238,8 +252,5 @@ def turbid_spells(tsm: DataFrame, threshold: float = 5.0, min_months: int = 3) -
 
 def tsm_after_nitrate(zones: DataFrame, measurements: Measurements, max_lag: int = 3) -> DataFrame:
     """Per zone and lag, how closely suspended matter follows nitrate."""
-    values = monthly_series(zones, "zone_id", measurements, [TSM, "no3"])
-    nitrate, tsm = (
-        values.where(F.col("variable") == name).select("zone_id", "month_start", F.col("value").alias(name)) for name in ("no3", TSM)
-    )
+    tsm, nitrate = _product_means(zones, "zone_id", measurements, [TSM, "no3"])
     return series.lagged_correlation(nitrate, "no3", tsm, TSM, ["zone_id"], max_lag)

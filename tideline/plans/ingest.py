@@ -14,15 +14,14 @@ from tideline.plans.archive import listed_tsm_files
 from tideline.plans.products import FORECAST, HINDCAST, LOADED, TSM
 from tideline.runtime import broadcast_if_small, checkpoint
 from tideline.sinks.collection import RasterCollection
-from tideline.sinks.tables import load, save, stage, upsert
+from tideline.sinks.tables import in_partitions_of, load, save, stage, upsert
 
-OVERVIEW_LEVELS = 4
 WHOLE_MONTHS = "month"
 """The delivery of the jobs that load a month of suspended matter whole, and so replace each other's work."""
 
 
 def load_files(
-    files: DataFrame, collection: RasterCollection, delivery: Column, report_path: str, overview_levels: int = 0
+    files: DataFrame, collection: RasterCollection, delivery: Column, report_path: str, overviews: bool = False
 ) -> DataFrame:
     """Decode product files once, store their pixels and asset records, and report on every file and variable.
 
@@ -31,20 +30,20 @@ def load_files(
     """
     strips = stage(products.read_rasters(files).withColumn("delivery", delivery))
     outcomes = products.outcomes(strips)
-    assets = outcomes.where(F.col("status") == LOADED).withColumns({"crs": F.lit(products.CRS), **products.asset_columns()})
-    collection.write(products.surface_pixels(strips), assets, overview_levels)
+    assets = outcomes.where(F.col("status") == LOADED).withColumns(
+        {"crs": F.lit(products.CRS), **products.asset_columns()}
+    )
+    collection.write(products.surface_strips(strips), assets, overviews)
     return save(outcomes.select("file_path", "variable", "month_start", "status", "format"), report_path)
 
 
 def ingest_tsm(manifest_files: DataFrame, archive: DataFrame, collection: RasterCollection) -> DataFrame:
     """Load the suspended-matter files that the manifests name, with overviews, and account for every name."""
-    listed = checkpoint(listed_tsm_files(manifest_files).withColumn("month_start", products.tsm_month(F.col("file_name"))))
+    listed = checkpoint(listed_tsm_files(manifest_files))
     files = archive.join(broadcast_if_small(listed), "file_path").select("file_path", "month_start", "content")
-    report = load_files(files, collection, F.lit(WHOLE_MONTHS), f"{collection.folder}/tsm_files", OVERVIEW_LEVELS)
-    valid = F.col("value").isNotNull()
-    centre = [F.avg(F.when(valid, F.col(axis))).alias(f"mean_{axis}") for axis in ("lon", "lat")]
+    report = load_files(files, collection, F.lit(WHOLE_MONTHS), f"{collection.folder}/tsm_files", overviews=True)
     unfound = F.when(F.col("month_start").isNull(), "bad_name").otherwise("missing")
-    accounted = listed.join(_with_figures(report, collection, centre).drop("month_start"), "file_path", "left").select(
+    accounted = listed.join(_with_figures(report, collection).drop("month_start"), "file_path", "left").select(
         "file_name",
         "month_start",
         F.coalesce("status", unfound).alias("status"),
@@ -74,19 +73,28 @@ def ingest_nutrients(
         files = files.where(F.col("source").isin(list(sources)))
     if years is not None:
         files = files.where(F.split_part("file_path", F.lit("/"), F.lit(4)).isin([str(year) for year in years]))
-    report = load_files(files, collection, F.col("source"), f"{collection.folder}/nutrient_files", OVERVIEW_LEVELS)
-    return _with_figures(report, collection, [])
+    report = load_files(files, collection, F.col("source"), f"{collection.folder}/nutrient_files", overviews=True)
+    return _with_figures(report, collection).drop("mean_lon", "mean_lat")
 
 
-def _with_figures(report: DataFrame, collection: RasterCollection, more: list[Column]) -> DataFrame:
-    """Add to each loaded raster its asset name and figures from the pixels as they were stored."""
-    raster = ["file_path", "variable"]
-    figures = collection.pixels().groupBy(*raster).agg(
-        F.count("*").alias("n_pixels"), F.count("value").alias("n_valid"), F.avg("value").alias("mean_value"), *more
+def _with_figures(report: DataFrame, collection: RasterCollection) -> DataFrame:
+    """Add to each loaded raster its asset name and figures from its stored pixels, reading only its months."""
+    raster, loaded = ["file_path", "variable"], F.col("status") == LOADED
+    valid = F.col("value").isNotNull()
+    figures = (
+        collection.pixels()
+        .where(in_partitions_of(report, ["variable", "month_start"]))
+        .groupBy(*raster)
+        .agg(
+            F.count("*").alias("n_pixels"),
+            F.count("value").alias("n_valid"),
+            F.avg("value").alias("mean_value"),
+            *[F.avg(F.when(valid, F.col(axis))).alias(f"mean_{axis}") for axis in ("lon", "lat")],
+        )
     )
-    asset = F.when(F.col("status") == LOADED, products.asset_columns()["asset"])
+    asset = F.when(loaded, products.asset_columns()["asset"]).alias("asset")
     joined = report.join(figures.withColumn("status", F.lit(LOADED)), [*raster, "status"], "left")
-    return joined.select(*raster, "month_start", "status", asset.alias("asset"), *figures.drop(*raster).columns)
+    return joined.select(*raster, "month_start", "status", asset, *figures.drop(*raster).columns)
 
 
 class BatchLoader:
@@ -112,7 +120,9 @@ class BatchLoader:
             waiting = files.select("file_path").join(self._handled(), "file_path", "left_anti")
             if waiting.isEmpty():
                 return 0
-            claim = save(waiting if max_files is None else waiting.orderBy("file_path").limit(max_files), self._path("claims", run_no))
+            if max_files is not None:
+                waiting = waiting.orderBy("file_path").limit(max_files)
+            claim = save(waiting, self._path("claims", run_no))
         claimed = files.join(broadcast_if_small(claim), "file_path", "left_semi")
         return load_files(claimed, self._collection, F.lit(f"run-{run_no}"), self._path("handled", run_no)).count()
 
@@ -133,8 +143,9 @@ class BatchLoader:
 def seed_from_readings(deliveries: DataFrame, grids: DataFrame, collection: RasterCollection) -> None:
     """Start a collection from the valid readings of a table of suspended-matter pixels."""
     placed = rasters.georeference(rasters.valid_readings(deliveries, TSM), grids, "inner")
-    labels = {"variable": F.lit(TSM), "delivery": F.lit(WHOLE_MONTHS), "file_path": F.format_string("grid:%d", "grid_id")}
-    collection.write(placed.withColumnRenamed(TSM, "value").withColumns(labels))
+    origin = F.format_string("grid:%d", "grid_id")
+    labels = {"variable": F.lit(TSM), "delivery": F.lit(WHOLE_MONTHS), "file_path": origin}
+    collection.write_pixels(placed.withColumnRenamed(TSM, "value").withColumns(labels))
 
 
 def replace_tsm_months(archive: DataFrame, collection: RasterCollection) -> DataFrame:
@@ -173,7 +184,7 @@ class NutrientSeries:
     def load(self, archive: DataFrame, source: str) -> None:
         """Upsert one source's values. Within a source, the newest file that has a value for a cell wins."""
         files = products.product_files(archive.where(F.col("file_path").startswith(f"/nutrients/{source}/")))
-        values = products.surface_pixels(stage(products.read_rasters(files))).where(F.col("value").isNotNull())
+        values = products.surface_values(stage(products.read_rasters(files)))
         newest = ["modified_at", "file_path"]
         rows = values.select(*self._CELL, "source", *newest, "value")
         upsert(rows, self._path, [*self._CELL, "source"], newest, ["source", "month_start"])
@@ -181,7 +192,8 @@ class NutrientSeries:
     def merged(self) -> DataFrame:
         """Per cell the hindcast's value, else the forecast's, and the forecast value that was ``superseded``."""
         stored = load(self._spark, self._path, self._SCHEMA)
-        hindcast, forecast = (F.max(F.when(F.col("source") == source, F.col("value"))) for source in (HINDCAST, FORECAST))
+        hindcast = F.max(F.when(F.col("source") == HINDCAST, F.col("value")))
+        forecast = F.max(F.when(F.col("source") == FORECAST, F.col("value")))
         return stored.groupBy(*self._CELL).agg(
             F.coalesce(hindcast, forecast).alias("value"),
             F.when(hindcast.isNotNull(), HINDCAST).otherwise(FORECAST).alias("source"),

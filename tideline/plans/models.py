@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.dates import Period
-from tideline.operators import rasters
+from tideline.operators import rasters, series
 from tideline.operators.learning import fit_linear, k_means
 from tideline.plans.products import NUTRIENTS
 from tideline.runtime import checkpoint
@@ -27,9 +27,8 @@ def season_clusters(tsm: DataFrame, k: int = 4) -> DataFrame:
     A zone's profile is its twelve calendar-month means relative to their average. Zones that lack a
     month, or whose average is not positive, have none.
     """
-    normals = tsm.groupBy("zone_id").agg(
-        F.array(*[F.avg(F.when(F.month("month_start") == month, F.col("mean_tsm"))) for month in range(1, 13)]).alias("normals")
-    )
+    by_month = [F.avg(F.when(F.month("month_start") == month, F.col("mean_tsm"))) for month in range(1, 13)]
+    normals = tsm.groupBy("zone_id").agg(F.array(*by_month).alias("normals"))
     profiles = (
         normals.withColumn("level", sum(F.col("normals")[month] for month in range(12)) / 12)
         .where(F.col("level") > 0)
@@ -49,48 +48,44 @@ def forecast_next_year(tsm: DataFrame, training: Period = TRAINING_PERIOD, min_m
     the values, which like a logarithm makes effects proportional and tames storms, but allows zero.
     ``baseline`` is the training mean of the calendar month, and ``actual`` the value that followed.
     """
-    history = F.struct(training.elapsed().alias("month"), F.col("mean_tsm").alias("value"))
-    ahead = list(range(len(training), len(training) + 12))
-    zones = (
-        tsm.groupBy("zone_id")
-        .agg(
-            F.array_sort(F.collect_list(F.when(training.holds(), history))).alias("known"),
-            F.map_from_entries(F.collect_list(F.when(training.elapsed().isin(ahead), history))).alias("followed"),
-        )
-        .where(F.size("known") >= min_months)
-    )
-
-    def extend(known: pa.Array) -> pa.Array:
-        return _extend_series(known, np.array(ahead))
-
-    def mean(readings):
-        return F.try_divide(F.aggregate(readings, F.lit(0.0), lambda total, reading: total + reading.value), F.size(readings))
-
-    month = F.col("step") + ahead[0]
-    same_season = F.filter("known", lambda reading: (month - reading.month) % 12 == 0)
-    return zones.select("*", F.posexplode(F.arrow_udf(extend, "array<double>")("known")).alias("step", "forecast")).select(
-        "zone_id",
-        F.add_months(F.lit(training.first), month).alias("month_start"),
-        F.size("known").alias("n_train"),
-        F.try_element_at("followed", month).alias("actual"),
-        F.coalesce(mean(same_season), mean("known")).alias("baseline"),
-        "forecast",
+    first, n_months = training.first_number, len(training)
+
+    def forecast(readings: pa.Array) -> pa.Array:
+        values = series.to_matrix(readings, first, n_months + 12)
+        return _forecast_year(values[:, :n_months], values[:, n_months:])
+
+    zones = series.as_arrays(tsm.where(training.elapsed().between(0, n_months + 11)), ["zone_id"], "mean_tsm")
+    schema = "array<struct<month:int,n_train:int,actual:double,baseline:double,forecast:double>>"
+    month_start = F.add_months(F.lit(training.first), "month").alias("month_start")
+    return (
+        zones.select("zone_id", F.inline(F.arrow_udf(forecast, schema)("readings")))
+        .where(F.col("n_train") >= min_months)
+        .select("zone_id", month_start, "n_train", "actual", "baseline", "forecast")
     )
 
 
-def _extend_series(known: pa.ListArray, ahead: np.ndarray) -> pa.Array:
-    """Solve the ridge regressions of a whole batch of zones at once."""
-    months = np.arange(ahead[-1] + 1)
+def _forecast_year(known: np.ndarray, actual: np.ndarray) -> pa.Array:
+    """Solve the ridge regressions of a whole batch of zones at once. Both inputs have a row per zone."""
+    n_zones, n_months = known.shape
+    months = np.arange(n_months + 12, dtype=np.int32)
     waves = [wave(2 * np.pi * harmonic * months / 12) for harmonic in _HARMONICS for wave in (np.sin, np.cos)]
-    design = np.column_stack([np.ones(len(months)), 2 * months / len(months) - 1, *waves])
-    readings = known.flatten()
-    place = known.value_parent_indices().to_numpy(), readings.field("month").to_numpy()
-    observed, values = np.zeros((2, len(known), len(months)))
-    observed[place], values[place] = 1, np.arcsinh(readings.field("value").to_numpy())
-    penalty = np.diag([1e-9] + [_RIDGE] * (design.shape[1] - 1))
-    gram = np.einsum("zm,mi,mj->zij", observed, design, design, optimize=True) + penalty
-    weights = np.linalg.solve(gram, (values @ design)[..., None])[..., 0]
-    return pa.array(list(np.sinh(weights @ design[ahead].T)), pa.list_(pa.float64()))
+    past, future = np.split(np.column_stack([np.ones(len(months)), 2 * months / n_months - 1, *waves]), [n_months])
+    observed, values = np.isfinite(known).astype(float), np.nan_to_num(known)
+    penalty = np.diag([1e-9] + [_RIDGE] * (past.shape[1] - 1))
+    gram = np.einsum("zm,mi,mj->zij", observed, past, past, optimize=True) + penalty
+    weights = np.linalg.solve(gram, (np.arcsinh(values) @ past)[..., None])[..., 0]
+    same_season = (months[:n_months, None] - months[n_months:]) % 12 == 0
+    n_train, n_season = observed.sum(axis=1), observed @ same_season
+    overall = values.sum(axis=1) / np.maximum(n_train, 1)
+    columns = {
+        "month": np.tile(months[n_months:], n_zones),
+        "n_train": np.repeat(n_train, 12).astype(np.int32),
+        "actual": pa.array(actual.ravel(), from_pandas=True),
+        "baseline": np.where(n_season > 0, values @ same_season / np.maximum(n_season, 1), overall[:, None]).ravel(),
+        "forecast": np.sinh(weights @ future.T).ravel(),
+    }
+    rows = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return pa.ListArray.from_arrays(12 * np.arange(n_zones + 1, dtype=np.int32), rows)
 
 
 def oxygen_shortfall(deliveries: DataFrame, grids: DataFrame, first_test_month: date = date(2020, 1, 1)) -> DataFrame:
@@ -100,7 +95,12 @@ def oxygen_shortfall(deliveries: DataFrame, grids: DataFrame, first_test_month:
     """
     examples = rasters.georeference(rasters.band_means(deliveries, NUTRIENTS), grids, "inner").dropna(subset=NUTRIENTS)
     later = F.col("month_start") >= first_test_month
-    predicted = fit_linear(examples.where(~later), [F.col("no3"), F.col("po4"), F.col("lat"), F.abs("lat")], F.col("o2"))
+    features = [F.col("no3"), F.col("po4"), F.col("lat"), F.abs("lat")]
+    predicted = fit_linear(examples.where(~later), features, F.col("o2"))
     return examples.where(later).select(
-        *rasters.PIXEL, "month_start", "o2", predicted.alias("predicted_o2"), (predicted - F.col("o2")).alias("shortfall")
+        *rasters.PIXEL,
+        "month_start",
+        "o2",
+        predicted.alias("predicted_o2"),
+        (predicted - F.col("o2")).alias("shortfall"),
     )

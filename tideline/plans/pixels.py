@@ -41,29 +41,37 @@ def tsm_pyramid(deliveries: DataFrame, levels: int = 4) -> DataFrame:
 
 
 def delivery_audit(deliveries: DataFrame, grids: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
-    """Per suspended-matter grid and month: repeated, superseded, no-data and valid rows, and the days of delay."""
-    valid = rasters.mask_no_data(TSM).isNotNull()
-    pixels = (
+    """Per suspended-matter grid and month: repeated, superseded, no-data and valid rows, and the days of delay.
+
+    While it is scanned, each delivery shrinks to two 64-bit masks per block of 8 by 8 pixels: those
+    that it holds and those that are valid. Only these are shuffled, and counting is counting bits.
+    """
+    block = ["grid_id", "month_start", "block_x", "block_y"]
+    place = F.pmod("py", F.lit(8)) * 8 + F.pmod("px", F.lit(8))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    later = Window.partitionBy(*block).orderBy(F.desc("delivered_at")).rowsBetween(Window.unboundedPreceding, -1)
+    masks = (
         deliveries.where(period.holds())
-        .groupBy(*PIXEL_MONTH, "delivered_at")
-        .agg(F.count("*").alias("rows"), F.bool_or(valid).alias("valid"))
-        .groupBy(*PIXEL_MONTH)
+        .withColumns({"block_x": F.shiftright("px", 3), "block_y": F.shiftright("py", 3)})
+        .groupBy(*block, "delivered_at")
         .agg(
-            F.sum("rows").alias("rows"),
-            F.count("*").alias("versions"),
-            F.max_by("valid", "delivered_at").alias("valid"),
-            F.min("delivered_at").alias("first_at"),
+            F.count("*").alias("rows"),
+            F.bit_or(bit).alias("held"),
+            F.bit_or(F.when(rasters.mask_no_data(TSM).isNotNull(), bit).otherwise(0)).alias("valid"),
         )
+        .withColumn("revised", F.coalesce(F.bit_or("held").over(later), F.lit(0)))
     )
+    held = F.col("held")
+    latest = held.bitwiseAND(F.bitwise_not("revised"))
     counts = {
         "n_rows": F.sum("rows"),
-        "n_repeats": F.sum(F.col("rows") - F.col("versions")),
-        "n_superseded": F.sum(F.col("versions") - 1),
-        "n_nodata": F.count_if(~F.col("valid")),
-        "n_valid": F.count_if("valid"),
+        "n_repeats": F.sum(F.col("rows") - F.bit_count(held)),
+        "n_superseded": F.sum(F.bit_count(held.bitwiseAND(F.col("revised")))),
+        "n_nodata": F.sum(F.bit_count(latest.bitwiseAND(F.bitwise_not("valid")))),
+        "n_valid": F.sum(F.bit_count(latest.bitwiseAND(F.col("valid")))),
     }
-    delay = F.datediff(utc_date(F.min("first_at")), F.add_months("month_start", 1)).alias("delay_days")
-    months = pixels.groupBy("grid_id", "month_start").agg(*[count.alias(name) for name, count in counts.items()], delay)
+    delay = F.datediff(utc_date(F.min("delivered_at")), F.add_months("month_start", 1)).alias("delay_days")
+    months = masks.groupBy("grid_id", "month_start").agg(*[count.alias(name) for name, count in counts.items()], delay)
     expected = grids.where(F.col("product") == "tsm").select("grid_id", F.explode(period.months()).alias("month_start"))
     return expected.join(months, ["grid_id", "month_start"], "left").fillna(0, list(counts))
 
@@ -71,7 +79,9 @@ def delivery_audit(deliveries: DataFrame, grids: DataFrame, period: Period = STU
 def trend_map(deliveries: DataFrame, grids: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
     """The mean and the linear trend of suspended matter for every observed pixel."""
     trends = linear_trend(rasters.valid_readings(deliveries, TSM), PIXEL, TSM, period)
-    return rasters.georeference(trends, grids).select(*PIXEL, "lon", "lat", "n_months", F.col("mean").alias("mean_tsm"), "slope")
+    return rasters.georeference(trends, grids).select(
+        *PIXEL, "lon", "lat", "n_months", F.col("mean").alias("mean_tsm"), "slope"
+    )
 
 
 def tsm_on_nutrient_grids(measurements: Measurements) -> DataFrame:
@@ -115,10 +125,14 @@ def tsm_by_protection(deliveries: DataFrame, grids: DataFrame, mpa: DataFrame) -
     )
 
 
-def turbidity_plumes(deliveries: DataFrame, grids: DataFrame, threshold: float = TURBID, cells_per_degree: int = 32) -> DataFrame:
+def turbidity_plumes(
+    deliveries: DataFrame, grids: DataFrame, threshold: float = TURBID, cells_per_degree: int = 32
+) -> DataFrame:
     """Each month's connected patches of turbid water, on a world raster that joins all grids."""
     turbid = rasters.georeference(rasters.valid_readings(deliveries, TSM).where(F.col(TSM) > threshold), grids, "inner")
-    position = [F.floor(F.col(axis) * cells_per_degree).alias(name) for axis, name in (("lon", "cell_x"), ("lat", "cell_y"))]
+    position = [
+        F.floor(F.col(axis) * cells_per_degree).alias(name) for axis, name in (("lon", "cell_x"), ("lat", "cell_y"))
+    ]
     cells = turbid.groupBy("month_start", *position).agg(F.max(TSM).alias(TSM))
     return neighbourhood.connected_patches(cells, TSM).withColumnsRenamed({"mean": "mean_tsm", "peak": "peak_tsm"})
 
@@ -129,7 +143,9 @@ def fill_cloud_gaps(deliveries: DataFrame, steps: int = 5) -> DataFrame:
     return filled.withColumnsRenamed({"step": "fill_round", "value": "filled_tsm"})
 
 
-def tsm_quantiles(deliveries: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001) -> DataFrame:
+def tsm_quantiles(
+    deliveries: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
+) -> DataFrame:
     """Per grid and year, percentiles of suspended matter from mergeable sketches of bounded size."""
     estimates = F.percentile_approx(TSM, [percent / 100 for percent in percents], round(1 / rank_error))
     return (

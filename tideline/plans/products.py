@@ -24,7 +24,7 @@ CRS = "EPSG:4326"
 
 def is_tsm_file() -> Column:
     """Whether a ``file_path`` is that of a suspended-matter raster."""
-    return F.col("file_path").startswith("/tsm/") & is_netcdf_file()
+    return _is_tsm() & is_netcdf_file()
 
 
 def is_nutrient_file() -> Column:
@@ -50,7 +50,7 @@ def tsm_path(file_name: Column) -> Column:
 def product_files(archive: DataFrame) -> DataFrame:
     """The rasters of both products, with their ``source`` folder and their ``month_start``, which may be null."""
     path = F.col("file_path")
-    month = F.when(is_tsm_file(), tsm_month(names.base_name(path))).otherwise(month_from_digits(path.substr(-9, 6)))
+    month = F.when(_is_tsm(), tsm_month(names.base_name(path))).otherwise(month_from_digits(path.substr(-9, 6)))
     return archive.where(is_tsm_file() | is_nutrient_file()).withColumns(
         {"source": F.split_part(path, F.lit("/"), F.lit(3)), "month_start": month}
     )
@@ -58,7 +58,7 @@ def product_files(archive: DataFrame) -> DataFrame:
 
 def variables_of_file(tsm_name: str = TSM) -> Column:
     """An array of the variables that a product file should hold."""
-    return F.when(is_tsm_file(), F.lit([tsm_name])).otherwise(F.lit(list(NUTRIENTS)))
+    return F.when(_is_tsm(), F.lit([tsm_name])).otherwise(F.lit(list(NUTRIENTS)))
 
 
 def read_rasters(files: DataFrame) -> DataFrame:
@@ -72,11 +72,11 @@ def read_rasters(files: DataFrame) -> DataFrame:
         .when(F.col("format") == "missing", "missing")
         .when(~netcdf.is_readable(), "unreadable")
         .when(F.col("width").isNull(), "no_variable")
-        .when(is_nutrient_file() & (F.col("n_bands") < len(SURFACE_BANDS)), "few_bands")
+        .when(~_is_tsm() & (F.col("n_bands") < len(SURFACE_BANDS)), "few_bands")
         .otherwise(LOADED)
     )
     strips = netcdf.read_strips(files, variables_of_file(TSM_IN_FILES), len(SURFACE_BANDS))
-    return strips.withColumns({"status": status, "variable": F.when(is_tsm_file(), TSM).otherwise(F.col("variable"))})
+    return strips.withColumns({"status": status, "variable": F.when(_is_tsm(), TSM).otherwise(F.col("variable"))})
 
 
 def outcomes(strips: DataFrame) -> DataFrame:
@@ -84,15 +84,20 @@ def outcomes(strips: DataFrame) -> DataFrame:
     return strips.where(netcdf.is_first_strip()).drop(*netcdf.STRIP_COLUMNS)
 
 
-def surface_pixels(strips: DataFrame) -> DataFrame:
-    """The pixels of the loaded rasters. A nutrient's ``value`` is its mean over the surface bands."""
-    return netcdf.mean_pixels(strips.where(F.col("status") == LOADED), len(SURFACE_BANDS))
+def surface_strips(strips: DataFrame) -> DataFrame:
+    """The loaded rasters as single-band strips. A nutrient's values are its mean over the surface bands."""
+    return netcdf.band_mean(strips.where(F.col("status") == LOADED))
+
+
+def surface_values(strips: DataFrame) -> DataFrame:
+    """The valid pixels of :func:`surface_strips`."""
+    return netcdf.pixels(surface_strips(strips)).where(F.col("value").isNotNull())
 
 
 def asset_columns() -> dict[str, Column]:
     """For a ``file_path`` and ``variable``: the ``collection``, ``asset`` name and ``bands`` of a raster catalog."""
     file_name, variable = names.base_name("file_path"), F.col("variable")
-    asset = F.when(is_tsm_file(), F.concat(F.lit("TSM_"), file_name.substr(5, 8))).otherwise(
+    asset = F.when(_is_tsm(), F.concat(F.lit("TSM_"), file_name.substr(5, 8))).otherwise(
         F.format_string("%s_%s_edit", names.without_extension(file_name), variable)
     )
     band = F.struct(
@@ -101,5 +106,9 @@ def asset_columns() -> dict[str, Column]:
         asset.alias("tileset_id"),
         F.lit("MEAN").alias("pyramiding_policy"),
     )
-    collection = F.when(is_tsm_file(), "tsm_month").otherwise(F.concat(variable, F.lit("_concentration")))
+    collection = F.when(_is_tsm(), "tsm_month").otherwise(F.concat(variable, F.lit("_concentration")))
     return {"collection": collection, "asset": asset, "bands": F.array(band)}
+
+
+def _is_tsm() -> Column:
+    return F.col("file_path").startswith("/tsm/")

@@ -82,7 +82,10 @@ class ProtectionStudy:
         met = (
             near_pairs(self.areas, self.zones, self.grid)
             .groupBy("fid")
-            .agg(F.bool_or(own).alias("matched"), F.count_distinct(F.when(~own, F.col("iso_ter1"))).cast("int").alias("n_other"))
+            .agg(
+                F.bool_or(own).alias("matched"),
+                F.count_distinct(F.when(~own, F.col("iso_ter1"))).cast("int").alias("n_other"),
+            )
         )
         codes = self.zones.select(F.col("iso_ter1").alias("iso3"), F.lit(True).alias("has_zone")).distinct()
         return (
@@ -109,7 +112,11 @@ class ProtectionStudy:
         national = overlay.dissolve(matched, *keys)
         worldwide = overlay.dissolve(national, "protection_class").withColumn("iso3", F.lit(TOTAL))
         shapes = overlay.assemble(checkpoint(national.unionByName(worldwide)), keys)
-        counts = with_total(matched.select("fid", *keys).distinct(), "iso3").groupBy(*keys).agg(F.count("*").alias("n_areas"))
+        counts = (
+            with_total(matched.select("fid", *keys).distinct(), "iso3")
+            .groupBy(*keys)
+            .agg(F.count("*").alias("n_areas"))
+        )
         return layers.feature_areas(save(counts.join(shapes, keys), f"{output}/class_masks"), counts.columns)
 
 
@@ -120,12 +127,12 @@ def protection_overlay(
     settings: StudySettings,
     output: str,
     resume: bool = False,
-    publish_patched: bool = True,
+    hide_patched: bool = False,
 ) -> DataFrame:
     """Publish the zones and their fully and partly protected parts, as tables and as GeoPackages.
 
     Returns the area per territory and protection. The repaired protected areas and the zones are
-    saved on the way, and ``resume`` continues from them after a stop. Without ``publish_patched``,
+    saved on the way, and ``resume`` continues from them after a stop. With ``hide_patched``,
     waters whose code was patched still match protected areas, but are left out of the results.
     """
     spark = eez.sparkSession
@@ -134,7 +141,7 @@ def protection_overlay(
     valid = steps.run("valid_protected_areas", lambda: layers.repair(mpa))
     grid = CellGrid.from_table(steps.run("grid", lambda: CellGrid.fit(waters, ebsa, valid).to_table(spark)))
     zones = steps.run("zone_pieces", lambda: zone_pieces(waters, ebsa, grid))
-    shown = zones if publish_patched else checkpoint(zone_pieces(waters.where(~F.col("patched")), ebsa, grid))
+    shown = checkpoint(zone_pieces(waters.where(~F.col("patched")), ebsa, grid)) if hide_patched else zones
 
     def protected_pieces() -> DataFrame:
         matched = ProtectionStudy(grid, zones, checkpoint(area_pieces(valid, grid))).matched()
@@ -192,7 +199,8 @@ class ProtectionLedger:
         if is_complete(self._spark, matches_path):
             return
         unseen = mpa.join(self._read("matches", self._MATCHES).where(F.col("batch") != batch), "fid", "left_anti")
-        matched = checkpoint(ProtectionStudy(self._grid, self._zones, checkpoint(area_pieces(unseen, self._grid))).matched())
+        study = ProtectionStudy(self._grid, self._zones, checkpoint(area_pieces(unseen, self._grid)))
+        matched = checkpoint(study.matched())
         earlier = self._read("gains", self._GAINS).where(F.col("batch") != batch).join(matched, "cell", "left_semi")
         covered = overlay.clip(self._zones, overlay.dissolve(matched))
         gained = overlay.erase(covered, overlay.dissolve(earlier, "iso_ter1"), ["iso_ter1"])
@@ -206,7 +214,10 @@ class ProtectionLedger:
             self._read("gains", self._GAINS)
             .unionByName(self._zones.select("iso_ter1"), allowMissingColumns=True)
             .groupBy("iso_ter1")
-            .agg(geo.area_or_zero(F.sum(earlier)).alias("area_before"), geo.area_or_zero(F.sum("area")).alias("area_after"))
+            .agg(
+                geo.area_or_zero(F.sum(earlier)).alias("area_before"),
+                geo.area_or_zero(F.sum("area")).alias("area_after"),
+            )
         )
         new = self._read("matches", self._MATCHES).where(F.col("batch") == batch)
         counts = new.groupBy(F.col("iso3").alias("iso_ter1")).agg(F.count("*").alias("n_new"))

@@ -33,7 +33,7 @@ def propose_regions(beds: DataFrame, drawn: DataFrame, reaches: Sequence[float]
     proposal against the country's own drawn zones; it is null where there are none.
     """
     polygons = polygons_with_centres(beds.where(F.col("iso3").isNotNull()).select("fid", "iso3", "geometry"))
-    polygons = checkpoint(assign_to_drawn_zones(polygons.withColumn("box", geo.measure("geometry").box).drop("geometry"), drawn))
+    polygons = checkpoint(assign_to_drawn_zones(polygons.drop("geometry"), drawn))
     trials = _in_squares(polygons.withColumn("reach", F.explode(F.lit([float(reach) for reach in reaches]))))
     tallies = checkpoint(trials.groupBy(*_SQUARE, "zone_id").agg(F.count("*").alias("n")))
     squares = checkpoint(_connect(tallies.select(*_SQUARE).distinct()))
@@ -42,7 +42,11 @@ def propose_regions(beds: DataFrame, drawn: DataFrame, reaches: Sequence[float]
         _in_squares(polygons.join(choices, "iso3"))
         .join(squares, _SQUARE)
         .groupBy("iso3", "reach", "agreement", "region")
-        .agg(F.count("*").alias("n_polygons"), F.min(F.struct("fid", "polygon_no")).alias("first"), _outline().alias("geometry"))
+        .agg(
+            F.count("*").alias("n_polygons"),
+            F.min(F.struct("fid", "polygon_no")).alias("first"),
+            _outline().alias("geometry"),
+        )
     )
     indexed = index_within(regions, ["iso3"], ["first"], "zone_index")
     return indexed.select("iso3", "zone_index", "n_polygons", "reach", "agreement", "geometry")
@@ -83,7 +87,9 @@ def _choose_reach(tallies: DataFrame, fallback: float) -> DataFrame:
     )
     own = [F.col(name) for name in ("precision", "recall", "n")]
     others = [F.sum(total).over(Window.partitionBy("reach")) - F.coalesce(total, F.lit(0.0)) for total in own]
-    merit = F.struct(F.round(_f_score(*others), 9), -F.abs(F.col("reach") - fallback), "reach", _f_score(*own).alias("agreement"))
+    merit = F.struct(
+        F.round(_f_score(*others), 9), -F.abs(F.col("reach") - fallback), "reach", _f_score(*own).alias("agreement")
+    )
     best = totals.select("iso3", merit.alias("merit")).groupBy("iso3").agg(F.max("merit").alias("best"))
     return best.select("iso3", "best.reach", "best.agreement")
 

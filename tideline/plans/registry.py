@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions import boxes, names
 from tideline.functions import geometry as geo
-from tideline.operators.tables import keep_latest
+from tideline.operators.tables import join_null_safe, keep_latest
 from tideline.runtime import checkpoint, together, with_costly
 from tideline.sinks.tables import load, publish, save, upsert
 from tideline.sinks.vector import write_shapefiles
@@ -71,27 +71,22 @@ def ingest_catalog(manifest_files: DataFrame, responses: DataFrame, host: str, o
     the last listed wins. What fails is saved in ``failures`` and stops nothing. Returns the features
     with their list of properties.
     """
-    spark = responses.sparkSession
-    listed = listed_pages(manifest_files).groupBy("url").agg(F.max("position").alias("position"))
-    pages = checkpoint(listed.join(web.latest_bodies(responses.join(listed, "url", "left_semi")), "url", "left"))
-    links = document_links(pages, host).groupBy("url", "file_name").agg(F.max(F.struct("position", "link_no")).alias("position"))
-    fetched = links.join(web.latest_bodies(_document_responses(responses)), "url", "left")
-    fetched = checkpoint(fetched.withColumn("is_json", geojson.is_json()))
-    landed = keep_latest(fetched.where("is_json"), ["file_name"], ["position"]).select("file_name", "url", "body")
-    parsed = geojson.parse_documents(save(landed, f"{output}/documents"))
-    rows = checkpoint(geojson.explode_features(parsed, keep_empty=True))
+    pages = checkpoint(_fetched_pages(manifest_files, responses))
+    linked = checkpoint(_linked_documents(pages, responses, host))
+    landed = keep_latest(linked.where(F.col("problem").isNull()), ["file_name"], ["position"])
+    documents = save(landed.select("file_name", "url", "body"), f"{output}/documents")
+    rows = checkpoint(geojson.explode_features(geojson.parse_documents(documents), keep_empty=True))
     features = rows.where(F.col("feature_no").isNotNull()).drop("verdict")
-    unfetched = F.col("body").isNull()
     failures = (
-        pages.where(unfetched)
-        .select("url", F.lit("not_fetched").alias("problem"))
-        .union(fetched.where(unfetched | ~F.col("is_json")).select("url", F.when(unfetched, "not_fetched").otherwise("bad_json")))
-        .union(rows.where(F.col("verdict") != "ok").select("url", "verdict"))
+        pages.select("url", F.when(F.col("body").isNull(), "not_fetched").alias("problem"))
+        .union(linked.select("url", "problem"))
+        .union(rows.select("url", F.nullif("verdict", F.lit("ok"))))
+        .where(F.col("problem").isNotNull())
     )
     merged = geojson.spread_properties(features, geojson.describe_properties(features))
     polygons = merged.where(_is_polygonal()).withColumn("geometry", geo.repair("geometry"))
     together(
-        spark,
+        responses.sparkSession,
         lambda: publish(merged, "significant_areas", output),
         lambda: write_shapefiles(polygons, f"{output}/shapefiles", order=["file_name", "feature_no"]),
         lambda: save(failures, f"{output}/failures"),
@@ -99,13 +94,28 @@ def ingest_catalog(manifest_files: DataFrame, responses: DataFrame, host: str, o
     return features
 
 
+def _fetched_pages(manifest_files: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each listed page with its last ``position`` in the manifests, and its ``body`` if it was fetched."""
+    listed = listed_pages(manifest_files).groupBy("url").agg(F.max("position").alias("position"))
+    answers = join_null_safe(responses, listed, ["url"], "left_semi")
+    return listed.join(web.latest_bodies(answers), "url", "left")
+
+
+def _linked_documents(pages: DataFrame, responses: DataFrame, host: str) -> DataFrame:
+    """Each linked document with the ``position`` of its last link, its ``body``, and any ``problem``."""
+    last_link = F.max(F.struct("position", "link_no")).alias("position")
+    links = document_links(pages, host).groupBy("url", "file_name").agg(last_link)
+    problem = F.when(F.col("body").isNull(), "not_fetched").when(~geojson.is_json(), "bad_json")
+    return links.join(web.latest_bodies(_document_responses(responses)), "url", "left").withColumn("problem", problem)
+
+
 def summarize_features(features: DataFrame) -> DataFrame:
     """Each catalog feature's origin, ``name``, ``geometry_type`` and the ``area`` of its repaired polygons."""
     return features.select(
         "file_name",
         "feature_no",
         "url",
-        geojson.property_value(F.lit("name")).alias("name"),
+        F.try_element_at(geojson.property_values(), F.lit("name")).alias("name"),
         "geometry_type",
         geo.area_or_zero(F.when(_is_polygonal(), geo.repaired_area("geometry"))).alias("area"),
     )
@@ -114,7 +124,8 @@ def summarize_features(features: DataFrame) -> DataFrame:
 def validate_documents(responses: DataFrame, output: str) -> DataFrame:
     """A verdict per document, and the counts and bounds of the good ones. The others go to ``quarantine``."""
     documents = _document_responses(responses)
-    parsed = geojson.parse_documents(documents.select("url").distinct().join(web.latest_bodies(documents), "url", "left"))
+    bodies = documents.select("url").distinct().join(web.latest_bodies(documents), "url", "left")
+    parsed = geojson.parse_documents(bodies)
     good = F.col("verdict") == "ok"
     judged = checkpoint(parsed.withColumn("body", F.when(~good, F.col("body"))))
     save(judged.where(~good).drop("features"), f"{output}/quarantine")
@@ -134,13 +145,20 @@ def validate_documents(responses: DataFrame, output: str) -> DataFrame:
     )
 
 
+def fetched_features(responses: DataFrame) -> DataFrame:
+    """The features of the latest body of every document, whether or not a page links to it."""
+    parsed = geojson.parse_documents(web.latest_bodies(_document_responses(responses)))
+    return geojson.explode_features(parsed.drop("verdict"))
+
+
 def stack_documents(responses: DataFrame, output: str) -> DataFrame:
     """Save the features of all documents, with the union of their properties, as ``features``; describe its columns."""
-    parsed = geojson.parse_documents(web.latest_bodies(_document_responses(responses)))
-    features = checkpoint(geojson.explode_features(parsed.drop("verdict")))
+    features = checkpoint(fetched_features(responses))
     described = checkpoint(geojson.describe_properties(features))
     n_features = save(geojson.spread_properties(features, described), f"{output}/features").count()
-    return described.select("column_name", "spellings", "n_filled", (n_features - F.col("n_filled")).alias("n_null"), "merged_type")
+    return described.select(
+        "column_name", "spellings", "n_filled", (n_features - F.col("n_filled")).alias("n_null"), "merged_type"
+    )
 
 
 def apply_crawl(responses: DataFrame, path: str, n_buckets: int = DOCUMENT_BUCKETS) -> None:
@@ -177,7 +195,12 @@ def refresh_documents(responses: DataFrame, path: str, n_buckets: int = DOCUMENT
     before = checkpoint(held().select("url", F.col("sha256").alias("old_sha256")))
     apply_crawl(responses, path, n_buckets)
     old, new = F.col("old_sha256"), F.col("sha256")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "changed").otherwise("unchanged")
+    change = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
+        .when(old != new, "changed")
+        .otherwise("unchanged")
+    )
     return before.join(held(), "url", "full").select("url", change.alias("change"), "response_id", "n_bytes")
 
 

@@ -65,14 +65,16 @@ def export_country_polygons(beds: DataFrame, countries: Collection[str], output:
 
     def export() -> DataFrame:
         kept = apply_area_rule(of_countries(beds, countries).select("fid", *_AREA_KEY, "geometry"))
-        numbered = index_within(layers.explode_polygons(kept), ["iso3"], [F.desc("n_copies"), "fid", "polygon_no"], "row_no")
+        order = [F.desc("n_copies"), "fid", "polygon_no"]
+        numbered = index_within(layers.explode_polygons(kept), ["iso3"], order, "row_no")
         saved = save(numbered.select("iso3", "fid", "polygon_no", "row_no", "geometry"), f"{output}/polygons")
         write_shapefiles(saved, f"{output}/shapefiles", by="iso3", order=["row_no"], attributes=["iso3"])
         return saved
 
     def report() -> None:
         # The area rule keeps one row per distinct area, so the two counts are the same.
-        counts = save(stage_counts(beds, countries).withColumn("n_distinct_areas", F.col("n_kept")), f"{output}/stage_counts")
+        counts = stage_counts(beds, countries).withColumn("n_distinct_areas", F.col("n_kept"))
+        counts = save(counts, f"{output}/stage_counts")
         save(counts.where(F.col("n_polygons") == 0).select("iso3"), f"{output}/countries_without_polygons")
 
     polygons, _ = together(beds.sparkSession, export, report)
@@ -84,7 +86,9 @@ def audit_area_rule(beds: DataFrame) -> DataFrame:
 
     Shapes are the same if they have the same set of coordinates.
     """
-    rows = beds.where(F.col("iso3").isNotNull()).select("fid", *_AREA_KEY, geo.vertex_fingerprint("geometry").alias("shape"))
+    rows = beds.where(F.col("iso3").isNotNull()).select(
+        "fid", *_AREA_KEY, geo.vertex_fingerprint("geometry").alias("shape")
+    )
     firsts = apply_area_rule(rows.drop("shape")).select("fid", F.lit(True).alias("kept"))
     has_shape = F.col("shape").isNotNull()
     return (

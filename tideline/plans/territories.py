@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions import geometry as geo
 from tideline.operators import layers, overlay
 from tideline.operators.cells import CellGrid
-from tideline.operators.spatial_join import near_pairs, shared_areas
-from tideline.operators.tables import exclude, fill_from_lookup, first_non_null
-from tideline.runtime import checkpoint, checkpoint_all, together
-from tideline.sinks.tables import save
+from tideline.operators.spatial_join import near_pairs, shared_areas, total_overlap
+from tideline.operators.tables import exclude, fill_from_lookup, first_non_null, from_values, join_null_safe
+from tideline.runtime import checkpoint_all
+from tideline.sinks.tables import save, save_all
 from tideline.sources.tables import StudySettings
 
 EXCLUSIVE_ZONE = "200NM"
@@ -50,11 +52,8 @@ def dissolve_territories(eez: DataFrame, settings: StudySettings, output: str) -
         F.count_if("patched").alias("n_patched"),
         *[first_non_null(name, "fid") for name in eez.drop("fid", "iso_ter1", "geometry").columns],
     )
-    territories, _ = together(
-        eez.sparkSession,
-        lambda: save(attributes.join(layers.dissolve(waters, ["iso_ter1"]), "iso_ter1", "left"), f"{output}/territories"),
-        lambda: save(uncoded_waters(eez, settings), f"{output}/uncoded_zones"),
-    )
+    dissolved = join_null_safe(attributes, layers.dissolve(waters, ["iso_ter1"]), ["iso_ter1"])
+    territories, _ = save_all(output, territories=dissolved, uncoded_zones=uncoded_waters(eez, settings))
     return layers.feature_areas(territories, attributes.columns)
 
 
@@ -79,24 +78,52 @@ def clip_to_significant_areas(eez: DataFrame, ebsa: DataFrame, output: str) -> D
         .join(overlay.assemble(inside, ["fid"]), "fid", "left")
         .withColumn("geometry", F.coalesce("geometry", geo.from_wkt(F.lit("MULTIPOLYGON EMPTY"))))
     )
-    areas = layers.feature_areas(save(clipped, f"{output}/clipped_zones"), clipped.drop("geometry").columns, "clipped_area")
+    saved = save(clipped, f"{output}/clipped_zones")
+    areas = layers.feature_areas(saved, saved.drop("geometry").columns, "clipped_area")
     return areas.withColumn("border_only", F.col("clipped_area") == 0)
 
 
+def audit_exclusions(eez: DataFrame, ebsa: DataFrame, excluded: Collection[str]) -> DataFrame:
+    """Check the hand-kept list of 200-mile zones that are left out for only bordering a significant area.
+
+    Per listed or border-only name, the ``verdict`` is ``justified``, ``loses_area`` if the zone does
+    hold significant waters, ``needless`` if it meets none, or ``unlisted``.
+    """
+    zones = exclusive_zones(eez).where(F.col("geoname").isNotNull()).select("geoname", "geometry")
+    grid = CellGrid.fit(zones, ebsa)
+    significant = overlay.dissolve(grid.cut(ebsa.select("geometry")))
+    met = (
+        near_pairs(overlay.dissolve(grid.cut(zones), "geoname"), significant, grid)
+        .groupBy("geoname")
+        .agg(total_overlap().alias("ebsa_area"))
+    )
+    area, listed = F.col("ebsa_area"), F.col("geoname").isin(list(excluded))
+    verdict = F.when(~listed, "unlisted").when(area > 0, "loses_area").when(area == 0, "justified")
+    return (
+        met.join(from_values(eez.sparkSession, "geoname", excluded), "geoname", "full")
+        .where(listed | (area == 0))
+        .withColumn("verdict", verdict.otherwise("needless"))
+        .fillna(0.0)
+    )
+
+
 def check_territory_codes(beds: DataFrame, eez: DataFrame) -> DataFrame:
     """For each bed with area, the coded 200-mile zone that covers most of it, and whether the codes agree.
 
     Shares tie at six decimals, and then the zone that comes first in its layer wins.
     """
-    waters = territory_waters(eez).select(F.col("fid").alias("eez_fid"), F.col("iso_ter1").alias("located_in"), "geometry")
+    waters = territory_waters(eez).withColumnsRenamed({"fid": "eez_fid", "iso_ter1": "located_in"})
     grid = CellGrid.fit(beds, waters)
     pieces, zones = checkpoint_all(
-        grid.cut(beds.select("fid", "iso3", "geometry")), grid.cut(layers.distinct_shapes(waters, "eez_fid", ["located_in"]))
+        grid.cut(beds.select("fid", "iso3", "geometry")),
+        grid.cut(layers.distinct_shapes(waters, "eez_fid", ["located_in"])),
     )
     share = F.col("shared_area") / F.col("area")
     candidate = F.struct(-F.round(share, 6), "eez_fid", "located_in", share.alias("share"))
     verdict = (
-        F.when(F.col("eez_fid").isNull(), "outside").when(F.col("iso3") == F.col("located_in"), "agrees").otherwise("differs")
+        F.when(F.col("eez_fid").isNull(), "outside")
+        .when(F.col("iso3") == F.col("located_in"), "agrees")
+        .otherwise("differs")
     )
     return (
         pieces.groupBy("fid", "iso3")

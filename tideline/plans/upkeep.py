@@ -13,7 +13,7 @@ from tideline.functions import geometry as geo
 from tideline.operators import layers, overlay
 from tideline.operators.cells import CellGrid
 from tideline.operators.components import with_component
-from tideline.operators.spatial_join import candidate_pairs, points_in
+from tideline.operators.spatial_join import candidate_pairs, points_in, total_overlap
 from tideline.operators.tables import from_values
 from tideline.plans.protection import is_full
 from tideline.runtime import checkpoint, checkpoint_all, with_costly
@@ -31,7 +31,8 @@ def quality_report(named_layers: Mapping[str, DataFrame]) -> DataFrame:
     Each distinct shape is checked once, however often it is repeated.
     """
     stacked = reduce(
-        DataFrame.union, [layer.select(F.lit(name).alias("layer_name"), "geometry") for name, layer in named_layers.items()]
+        DataFrame.union,
+        [layer.select(F.lit(name).alias("layer_name"), "geometry") for name, layer in named_layers.items()],
     )
     shapes = stacked.groupBy("layer_name", "geometry").agg(F.count("*").alias("copies"))
     state, size, copies = F.col("state"), F.col("size"), F.col("copies")
@@ -64,19 +65,9 @@ def dissolve_to_polygons(layer: DataFrame, output: str) -> DataFrame:
     """
     grid = CellGrid.fit(layer)
     pieces = checkpoint(grid.cut(layers.distinct_shapes(layer, "fid").drop("shape_key")))
-    patches = checkpoint(
-        overlay.measured(layers.explode_polygons(overlay.dissolve(pieces))).select(
-            F.monotonically_increasing_id().alias("patch"), "cell", "geometry", "box", "area"
-        )
-    )
-    seams = candidate_pairs(patches, patches.withColumnRenamed("patch", "other_patch"), grid).where(
-        (F.col("cell") < F.col("other_cell")) & geo.share_edge("geometry", "other_geometry")
-    )
-    parts = layers.explode_polygons(pieces).where(geo.area("geometry") >= geo.MIN_AREA)
-    markers = with_costly(parts, marker=geo.inner_point("geometry")).select("fid", "n_copies", "marker.*")
-    patches, members = checkpoint_all(
-        with_component(patches, "patch", seams.select("patch", "other_patch"), "polygon"), points_in(markers, patches, grid)
-    )
+    patches = overlay.measured(layers.explode_polygons(overlay.dissolve(pieces))).drop("polygon_no")
+    patches = checkpoint(patches.withColumn("patch", F.monotonically_increasing_id()))
+    patches, members = checkpoint_all(_join_at_seams(patches, grid), _members(pieces, patches, grid))
     sources = (
         members.join(patches.select("patch", "polygon"), "patch")
         .select("polygon", "fid", "n_copies")
@@ -93,6 +84,20 @@ def dissolve_to_polygons(layer: DataFrame, output: str) -> DataFrame:
     return saved.drop("geometry").distinct()
 
 
+def _join_at_seams(patches: DataFrame, grid: CellGrid) -> DataFrame:
+    """Add the ``polygon`` that each patch is part of."""
+    neighbours = candidate_pairs(patches, patches.withColumnRenamed("patch", "other_patch"), grid)
+    seams = neighbours.where((F.col("cell") < F.col("other_cell")) & geo.share_edge("geometry", "other_geometry"))
+    return with_component(patches, "patch", seams.select("patch", "other_patch"), "polygon")
+
+
+def _members(pieces: DataFrame, patches: DataFrame, grid: CellGrid) -> DataFrame:
+    """The patches that each shape went into. A polygon lies wholly in one, so a single point finds it."""
+    parts = layers.explode_polygons(pieces).where(geo.area("geometry") >= geo.MIN_AREA)
+    markers = with_costly(parts, marker=geo.inner_point("geometry")).select("fid", "n_copies", "marker.*")
+    return points_in(markers, patches, grid)
+
+
 def simplify_for_maps(layer: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Repair and thin every shape with area, keeping it valid and all its polygons and holes."""
     repaired = layers.repaired_with_area(layer.select("fid", "geometry"), "area_before")
@@ -128,35 +133,40 @@ def overlapping_protected_areas(mpa: DataFrame) -> DataFrame:
     grid = CellGrid.fit(mpa)
     pieces = checkpoint(grid.cut(layers.distinct_shapes(mpa, "fid").drop("fid")))
     shapes = pieces.groupBy("shape_key").agg(F.sum("area").alias("area"), F.max("n_copies").alias("n_copies"))
-    contacts = candidate_pairs(
-        pieces.drop("n_copies").withColumnRenamed("shape_key", "shape_a"),
-        pieces.withColumnRenamed("shape_key", "shape_b"),
-        grid,
+    within_piles = shapes.where(F.col("n_copies") > 1).select("shape_key", "shape_key", "n_copies", "area")
+    shape_pairs = _touching_shapes(pieces, grid).union(within_piles)
+    rows = mpa.select(layers.shape_key(), "fid", "iso3", is_full().alias("full")).join(shapes, "shape_key")
+    a, b = F.col("a"), F.col("b")
+    return _row_pairs(shape_pairs, rows, ["fid", "iso3", "full", "area"]).select(
+        F.least(a.fid, b.fid).alias("fid_a"),
+        F.greatest(a.fid, b.fid).alias("fid_b"),
+        "shared_area",
+        (F.col("shared_area") / F.least(a.area, b.area)).alias("share_of_smaller"),
+        F.coalesce(a.iso3 == b.iso3, F.lit(False)).alias("same_code"),
+        (a.full != b.full).alias("mixed_class"),
     )
-    overlap = F.when(F.col("cell") == F.col("other_cell"), geo.shared_area("geometry", "other_geometry"))
-    shape_pairs = (
-        contacts.where((F.col("shape_a") < F.col("shape_b")) & geo.within("geometry", "other_geometry"))
+
+
+def _touching_shapes(pieces: DataFrame, grid: CellGrid) -> DataFrame:
+    """Each pair ``shape_a``, ``shape_b`` that meets, with the ``n_copies`` of the second and the ``shared_area``."""
+    firsts = pieces.drop("n_copies").withColumnRenamed("shape_key", "shape_a")
+    return (
+        candidate_pairs(firsts, pieces.withColumnRenamed("shape_key", "shape_b"), grid)
+        .where((F.col("shape_a") < F.col("shape_b")) & geo.within("geometry", "other_geometry"))
         .groupBy("shape_a", "shape_b", "n_copies")
-        .agg(geo.area_or_zero(F.sum(overlap)).alias("shared_area"))
-        .union(shapes.where(F.col("n_copies") > 1).select("shape_key", "shape_key", "n_copies", "area"))
+        .agg(total_overlap().alias("shared_area"))
     )
-    rows = mpa.select(layers.shape_key(), "fid", "iso3", is_full().alias("full")).join(shapes, "shape_key")
-    row = F.struct("fid", "iso3", "full", "area")
+
+
+def _row_pairs(shape_pairs: DataFrame, rows: DataFrame, fields: list[str]) -> DataFrame:
+    """Spell pairs of shapes out as pairs of rows ``a`` and ``b``, each pair once."""
     n_salts = F.ceil(F.col("n_copies") / _PAIRS_PER_SALT)
-    firsts = rows.select(F.col("shape_key").alias("shape_a"), row.alias("a"))
-    seconds = rows.select(F.col("shape_key").alias("shape_b"), F.pmod(F.xxhash64("fid"), n_salts).alias("salt"), row.alias("b"))
-    a, b = F.col("a"), F.col("b")
+    salt = F.pmod(F.xxhash64("fid"), n_salts).alias("salt")
+    firsts = rows.select(F.col("shape_key").alias("shape_a"), F.struct(*fields).alias("a"))
+    seconds = rows.select(F.col("shape_key").alias("shape_b"), salt, F.struct(*fields).alias("b"))
     return (
         shape_pairs.join(firsts, "shape_a")
         .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         .join(seconds, ["shape_b", "salt"])
-        .where((F.col("shape_a") != F.col("shape_b")) | (a.fid < b.fid))
-        .select(
-            F.least(a.fid, b.fid).alias("fid_a"),
-            F.greatest(a.fid, b.fid).alias("fid_b"),
-            "shared_area",
-            (F.col("shared_area") / F.least(a.area, b.area)).alias("share_of_smaller"),
-            F.coalesce(a.iso3 == b.iso3, F.lit(False)).alias("same_code"),
-            (a.full != b.full).alias("mixed_class"),
-        )
+        .where((F.col("shape_a") != F.col("shape_b")) | (F.col("a.fid") < F.col("b.fid")))
     )

@@ -14,11 +14,11 @@ from tideline.operators.cells import CellGrid
 from tideline.operators.proximity import link_clusters
 from tideline.operators.ranking import index_within, with_position
 from tideline.operators.spatial_join import points_in
-from tideline.operators.tables import from_values
+from tideline.operators.tables import from_values, join_null_safe
 from tideline.plans.seagrass import apply_area_rule, of_countries
 from tideline.plans.upkeep import MAX_COORDS
 from tideline.runtime import checkpoint, together, with_costly
-from tideline.sinks.tables import Steps, publish, save
+from tideline.sinks.tables import Steps, publish, save, save_all
 from tideline.sinks.vector import write_shapefiles
 
 _EDITOR_LEFTOVERS = ("layer", "path")
@@ -51,11 +51,13 @@ def publish_zone_layer(
     return layer
 
 
-def export_large_countries(drawn: DataFrame, countries: Collection[str], output: str, tolerance: float = 1.0) -> DataFrame:
+def export_large_countries(
+    drawn: DataFrame, countries: Collection[str], output: str, tolerance: float = 1.0
+) -> DataFrame:
     """Give each country a Shapefile layer of its own, indexed, with every shape simplified; saves ``zones``."""
-    thinned = layers.simplify(of_countries(drawn, countries).drop(*_EDITOR_LEFTOVERS), tolerance)
-    indexes = index_within(thinned.select("iso3", "zone_id"), ["iso3"], ["zone_id"], "zone_index")
-    zones = save(thinned.join(indexes.drop("iso3"), "zone_id"), f"{output}/zones")
+    chosen = of_countries(drawn, countries).drop(*_EDITOR_LEFTOVERS)
+    indexed = index_within(chosen, ["iso3"], ["zone_id"], "zone_index")
+    zones = save(layers.simplify(indexed, tolerance), f"{output}/zones")
     write_shapefiles(zones, f"{output}/shapefiles", by="iso3", order=["zone_index"], attributes=["zone_index", "iso3"])
     return zones
 
@@ -68,7 +70,7 @@ def vertex_census(drawn: DataFrame, max_coords: int = MAX_COORDS) -> DataFrame:
     )
     numbered = with_position(measured.fillna(0), ["source_file", "zone_id"], "row_no")
     starts = numbered.groupBy("source_file").agg(F.min("row_no").alias("file_start"))
-    return numbered.join(starts, "source_file").select(
+    return join_null_safe(numbered, starts, ["source_file"]).select(
         "zone_id",
         "source_file",
         "row_no",
@@ -101,7 +103,9 @@ def zones_from_beds(
     )
     sizes = polygons.groupBy(*zone).agg(F.count("*").alias("n_polygons"))
     indexed, shapes = together(
-        spark, lambda: index_within(sizes, ["iso3"], ["major", "minor"], "zone_index"), lambda: layers.dissolve(polygons, zone)
+        spark,
+        lambda: index_within(sizes, ["iso3"], ["major", "minor"], "zone_index"),
+        lambda: layers.dissolve(polygons, zone),
     )
     described = ["iso3", "zone_index", "n_polygons"]
     zones = publish(indexed.join(shapes, zone).select(*described, "geometry"), "habitat_zones", output)
@@ -111,10 +115,10 @@ def zones_from_beds(
 
 
 def polygons_with_centres(beds: DataFrame) -> DataFrame:
-    """One row per stored polygon, with the centre of its box as ``x`` and ``y``."""
+    """One row per stored polygon, with its ``box`` and the centre of that as ``x`` and ``y``."""
     x, y = boxes.centre(F.col("box"))
     polygons = with_costly(layers.explode_polygons(beds), box=geo.measure("geometry").box)
-    return polygons.withColumns({"x": x, "y": y}).drop("box")
+    return polygons.withColumns({"x": x, "y": y})
 
 
 def assign_to_drawn_zones(polygons: DataFrame, drawn: DataFrame) -> DataFrame:
@@ -130,11 +134,9 @@ def dissolve_beds_by_zone(beds: DataFrame, drawn: DataFrame, output: str) -> Dat
     """Per drawn zone, its polygons, beds and real cover. Saves ``dissolved_beds`` and ``unassigned_polygons``."""
     polygons = checkpoint(assign_to_drawn_zones(polygons_with_centres(beds.select("fid", "iso3", "geometry")), drawn))
     assigned = polygons.where(F.col("zone_id").isNotNull())
-    dissolved, _ = together(
-        beds.sparkSession,
-        lambda: save(layers.dissolve(assigned, ["zone_id"]), f"{output}/dissolved_beds"),
-        lambda: save(polygons.where(F.col("zone_id").isNull()).drop("zone_id"), f"{output}/unassigned_polygons"),
-    )
+    unassigned = polygons.where(F.col("zone_id").isNull()).select("fid", "polygon_no", "iso3", "geometry")
+    united = layers.dissolve(assigned, ["zone_id"])
+    dissolved, _ = save_all(output, dissolved_beds=united, unassigned_polygons=unassigned)
     counts = assigned.groupBy("zone_id").agg(F.count("*").alias("n_polygons"), F.count_distinct("fid").alias("n_beds"))
     cover = layers.feature_areas(dissolved, ["zone_id"], "bed_area")
     return drawn.select("zone_id", "iso3").join(counts, "zone_id", "left").join(cover, "zone_id", "left").fillna(0)

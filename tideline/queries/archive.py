@@ -12,6 +12,11 @@ from tideline.sinks.collection import RasterCollection
 from tideline.sources.tables import Tables
 
 
+def tsm_manifest_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name in the suspended-matter manifests, with the archive path and the month that it stands for."""
+    return archive.listed_tsm_files(_manifests(Tables(spark, data_dir)))
+
+
 def tsm_download(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land every file that the manifests name, surviving failures and restarts."""
     tables = Tables(spark, data_dir)

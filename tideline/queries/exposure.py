@@ -40,6 +40,11 @@ def zonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.zone_trends(*_inputs(spark, data_dir)).drop("mean")
 
 
+def zonal_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly mean of every variable in every zone with its trend line, as data for scatter plots."""
+    return exposure.scatter_points(*_inputs(spark, data_dir))
+
+
 def zonal_series_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly zone means straight from the NetCDF archive, without loading a collection first."""
     tables = Tables(spark, data_dir)

@@ -6,17 +6,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions import geometry as geo
+from tideline.operators.layers import dissolve
+from tideline.operators.tables import union_layers
 from tideline.plans import exchange, upkeep
 from tideline.plans.protection import protection
 from tideline.runtime import new_folder
 from tideline.sources.files import typed_attributes
-from tideline.sources.tables import Tables
+from tideline.sources.tables import LAYERS, Tables
 
 
 def layer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing, invalid, repeated and globe-spanning shapes of all polygon layers."""
     tables = Tables(spark, data_dir)
-    return upkeep.quality_report({name: tables[name] for name in ("eez", "ebsa", "mpa", "seagrass", "seagrass_zones")})
+    return upkeep.quality_report({name: tables[name] for name in LAYERS})
+
+
+def stacked_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All polygon layers as one table with the union of their columns, each row tagged with its ``layer_name``."""
+    tables = Tables(spark, data_dir)
+    return union_layers(*[tables[name].select(F.lit(name).alias("layer_name"), "*") for name in LAYERS])
+
+
+def ebsa_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dissolve the significant areas into one shape per sea region, with its size in square kilometres."""
+    regions = dissolve(Tables(spark, data_dir)["ebsa"].dropna(subset=["workshop", "geometry"]), ["workshop"])
+    return regions.select("workshop", geo.area_km2("geometry").alias("area_km2"), "geometry")
 
 
 def mpa_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -76,7 +90,8 @@ def geopackage_export(spark: SparkSession, data_dir: str, output: str | None = N
     classified = Tables(spark, data_dir)["mpa"].withColumn("protection", protection())
     read_back = exchange.export_geopackages(classified, output or new_folder(spark), "protected_areas", by="protection")
     attributes = ["fid", "protection", "name", "desig", "iso3", "status_yr", "listed_at"]
-    return read_back.select(*attributes, *_measures("n_polygons", "n_coords", "box")).select("*", "box.xmin", "box.ymax").drop("box")
+    measured = read_back.select(*attributes, *_measures("n_polygons", "n_coords", "box"))
+    return measured.select(*attributes, "n_polygons", "n_coords", "box.xmin", "box.ymax")
 
 
 def shapefile_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.operators import rasters
 from tideline.plans import models, pixels
 from tideline.plans.exposure import Measurements
 from tideline.sources.tables import Tables
 
 
+def georeferenced_tsm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid suspended-matter readings, each with the longitude and latitude of its pixel."""
+    tables = Tables(spark, data_dir)
+    return rasters.georeference(rasters.valid_readings(tables["tsm_pixels"], "tsm"), tables["grids"])
+
+
 def nutrient_band_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the surface bands of each nutrient into georeferenced pixels."""
     tables = Tables(spark, data_dir)

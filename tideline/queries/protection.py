@@ -20,10 +20,12 @@ def protected_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return _study(Tables(spark, data_dir)).fractions()
 
 
-def protection_overlay(spark: SparkSession, data_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+def protection_overlay(
+    spark: SparkSession, data_dir: str, output: str | None = None, resume: bool = False, hide_patched: bool = False
+) -> DataFrame:
     """Publish the fully and the partly protected significant waters of each territory."""
-    tables = Tables(spark, data_dir)
-    return protection.protection_overlay(*_layers(tables), tables.settings(), output or new_folder(spark), resume)
+    tables, output = Tables(spark, data_dir), output or new_folder(spark)
+    return protection.protection_overlay(*_layers(tables), tables.settings(), output, resume, hide_patched)
 
 
 def mpa_zone_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +52,26 @@ def protection_incremental_update(
     return ledger.effect_of(batch)
 
 
+def counted_waters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maritime zones that the study counts after its exclusions, with their own or their patched code."""
+    tables = Tables(spark, data_dir)
+    waters = territories.territory_waters(tables["eez"], tables.settings())
+    return waters.select("fid", "geoname", "iso_ter1", "patched")
+
+
+def exclusion_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the excluded maritime zones really only border significant areas, and which others do."""
+    tables = Tables(spark, data_dir)
+    return territories.audit_exclusions(tables.spread("eez"), tables.spread("ebsa"), tables.settings().exclude)
+
+
 def territory_dissolve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Dissolve the maritime zones into one shape per territory, after exclusions and code patches."""
     tables = Tables(spark, data_dir)
     dissolved = territories.dissolve_territories(tables.spread("eez"), tables.settings(), output or new_folder(spark))
-    return dissolved.select("iso_ter1", "n_rows", "n_patched", "geoname", "territory1", "sovereign1", "iso_ter2", "area")
+    return dissolved.select(
+        "iso_ter1", "n_rows", "n_patched", "geoname", "territory1", "sovereign1", "iso_ter2", "area"
+    )
 
 
 def eez_ebsa_clip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

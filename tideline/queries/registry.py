@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideline.plans import registry
 from tideline.runtime import new_folder
-from tideline.sources import web
+from tideline.sources import geojson, web
 from tideline.sources.tables import Tables
 
 HOST = "https://registry.example"
@@ -22,6 +22,11 @@ def area_catalog_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return registry.summarize_features(features)
 
 
+def record_manifest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URL and title of every row of the record manifests."""
+    return registry.listed_pages(_manifests(Tables(spark, data_dir))).select("position.*", "url", "title")
+
+
 def record_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every page in the manifests, whether it could be fetched."""
     tables = Tables(spark, data_dir)
@@ -39,6 +44,12 @@ def geojson_document_validation(spark: SparkSession, data_dir: str, output: str
     return registry.validate_documents(Tables(spark, data_dir)["web_responses"], output or new_folder(spark))
 
 
+def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of all readable GeoJSON documents, with their geometry as WKB and their properties as JSON."""
+    features = registry.fetched_features(Tables(spark, data_dir)["web_responses"])
+    return features.withColumn("properties", F.to_json(geojson.property_values()))
+
+
 def geojson_property_union(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stack documents whose properties differ in name, case and type, and describe the merged columns."""
     return registry.stack_documents(Tables(spark, data_dir)["web_responses"], output or new_folder(spark))

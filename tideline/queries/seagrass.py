@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.functions import geometry as geo
+from tideline.operators import layers
 from tideline.plans import regions, seagrass, territories, zones
 from tideline.runtime import new_folder
 from tideline.sources.tables import Tables
@@ -33,19 +34,43 @@ def bed_territory_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return territories.check_territory_codes(tables.spread("seagrass"), tables["eez"])
 
 
+def seagrass_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored polygon of every seagrass record, with its number of outer-ring coordinates."""
+    polygons = layers.explode_polygons(Tables(spark, data_dir)["seagrass"])
+    return polygons.select("fid", "polygon_no", "iso3", geo.outer_coords("geometry").alias("n_coords"), "geometry")
+
+
+def beds_in_significant_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seagrass records that overlap or touch a significant area."""
+    tables = Tables(spark, data_dir)
+    return layers.spatial_semi_join(tables["seagrass"], "fid", tables["ebsa"]).drop("notes", "geometry")
+
+
+def beds_in_national_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seagrass records that overlap or touch a protected area of their own country."""
+    tables = Tables(spark, data_dir)
+    return layers.spatial_semi_join(tables["seagrass"], "fid", tables["mpa"], ["iso3"]).drop("notes", "geometry")
+
+
 def seagrass_country_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the distinct single polygons of each panel country as a Shapefile layer."""
-    tables = Tables(spark, data_dir)
-    polygons = seagrass.export_country_polygons(tables["seagrass"], tables.settings().panel, output or new_folder(spark))
+    tables, output = Tables(spark, data_dir), output or new_folder(spark)
+    polygons = seagrass.export_country_polygons(tables["seagrass"], tables.settings().panel, output)
     measures = {"n_coords": geo.outer_coords("geometry"), "area": geo.area_or_zero(geo.repaired_area("geometry"))}
     return polygons.withColumns(measures).drop("geometry")
 
 
-def seagrass_zone_layer(spark: SparkSession, data_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+def seagrass_zone_layer(
+    spark: SparkSession, data_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Merge drawn zones and unmerged beds into one indexed layer, shrink oversized shapes, and publish it."""
     tables = Tables(spark, data_dir)
     layer = zones.publish_zone_layer(
-        tables["seagrass_zones"], tables["seagrass"], tables.settings().as_is, output or new_folder(spark), resume=resume
+        tables["seagrass_zones"],
+        tables["seagrass"],
+        tables.settings().as_is,
+        output or new_folder(spark),
+        resume=resume,
     )
     return layer.select("source", "zone_index", "iso3", "coords_before", "simplified", "coords_after", "geometry")
 

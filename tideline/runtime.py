@@ -15,6 +15,22 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+_TUNING = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A megabyte of geometry is a second of work, so even small shuffles deserve all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Jobs repeat the same stages for several layers and batches, and should not compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing a table of months does not need a task per month.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with settings that speed these jobs up. They give the same results in any session."""
+    return SparkSession.builder.config(map=_TUNING)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tideline.operators.rasters import mean_pyramid
 from tideline.runtime import together
-from tideline.sinks.tables import load, replace_partitions
+from tideline.sinks.tables import balance, load, replace_partitions
+from tideline.sources import netcdf
 
 PARTITIONS = ["variable", "month_start", "delivery"]
 
@@ -37,15 +37,21 @@ class RasterCollection:
         self.folder = folder
         self._spark = spark
 
-    def write(self, pixels: DataFrame, assets: DataFrame | None = None, overview_levels: int = 0) -> None:
-        """Store pixels, and optionally their asset records and overviews."""
-        tables = {"pixels": pixels}
-        if assets is not None:
-            tables["assets"] = assets
-        if overview_levels:
-            tables["overviews"] = mean_pyramid(pixels, [*PARTITIONS, "file_path"], "value", overview_levels)
+    def write(self, strips: DataFrame, assets: DataFrame, overviews: bool = False) -> None:
+        """Store single-band strips as pixels, with their asset records and perhaps their overviews.
+
+        Strips are brought to their writers first and exploded there, so no pixel row is shuffled.
+        """
+        placed = balance(strips, PARTITIONS).sortWithinPartitions(*PARTITIONS, "file_path", "first_row")
+        tables = {"pixels": netcdf.pixels(placed), "assets": balance(assets, PARTITIONS)}
+        if overviews:
+            tables["overviews"] = netcdf.overviews(placed)
         together(self._spark, *[partial(self._write, name, rows) for name, rows in tables.items()])
 
+    def write_pixels(self, pixels: DataFrame) -> None:
+        """Store pixel rows that come from no file."""
+        self._write("pixels", balance(pixels, PARTITIONS))
+
     def pixels(self) -> DataFrame:
         """One row per raster and pixel, with its centre and ``value``."""
         return self._read("pixels")

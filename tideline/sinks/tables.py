@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideline.functions import names
 from tideline.operators.tables import keep_latest
 from tideline.paths import completed_at, exists, is_complete, qualified, touch
-from tideline.runtime import collect_bounded, new_folder
+from tideline.runtime import collect_bounded, new_folder, together
 
 MAX_PARTITIONS = 1_000_000
 
@@ -22,6 +23,12 @@ def save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def save_all(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """Save independent tables side by side, each under its name in the folder."""
+    spark = next(iter(tables.values())).sparkSession
+    return together(spark, *[partial(save, df, f"{folder}/{name}") for name, df in tables.items()])
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Like a checkpoint, but as a table in the shared scratch space, whose readers can skip columns."""
     return save(df, new_folder(df.sparkSession))
@@ -43,19 +50,30 @@ def load(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(fields).parquet(path).select(*fields.names)
 
 
+def balance(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows for a partitioned write: a small partition goes to one task, a large one to many."""
+    return df.hint("rebalance", *partition_by)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace exactly the partitions that ``df`` has rows for. Large ones are written by many tasks."""
-    balanced = df.hint("rebalance", *partition_by)
-    balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    """Replace exactly the partitions that ``df`` has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def in_partitions_of(df: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A condition that prunes a partitioned table to the partitions that ``df`` has rows for."""
+    partition = F.concat_ws("/", *partition_by)
+    found = collect_bounded(df.select(*partition_by).distinct().select(partition), MAX_PARTITIONS, "partitions")
+    return partition.isin([name for (name,) in found])
 
 
 def upsert(
     changes: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str]
-) -> DataFrame:
+) -> Column:
     """Merge rows into a table that keeps, per key, the row with the greatest ``order``.
 
     Repeats and late rows are harmless. Only the partitions that the changes touch are read and
-    rewritten, and their new content is returned. A key must always fall in the same partition.
+    rewritten; the returned condition selects them. A key must always fall in the same partition.
 
     Swapping a partition is not atomic, so merged rows are first saved to a journal beside the table.
     If a stop interrupts the swap, the next call completes it from there.
@@ -63,20 +81,18 @@ def upsert(
     spark, journal = changes.sparkSession, f"{path}_journal"
 
     def apply_journal() -> None:
-        replace_partitions(spark.read.parquet(journal), path, partition_by)
+        replace_partitions(balance(spark.read.parquet(journal), partition_by), path, partition_by)
         touch(spark, f"{journal}/_APPLIED")
 
+    if not exists(spark, path):
+        replace_partitions(balance(keep_latest(changes, keys, order), partition_by), path, partition_by)
+        return F.lit(True)
     if is_complete(spark, journal) and not exists(spark, f"{journal}/_APPLIED"):
         apply_journal()
-    partition = F.concat_ws("/", *partition_by)
-    touched = partition.isin([row[0] for row in collect_bounded(changes.select(partition).distinct(), MAX_PARTITIONS, "partitions")])
-    stored = load(spark, path, changes.schema).where(touched)
-    if exists(spark, path) and not stored.isEmpty():
-        save(keep_latest(stored.unionByName(changes), keys, order), journal)
-        apply_journal()
-    else:
-        replace_partitions(keep_latest(changes, keys, order), path, partition_by)
-    return load(spark, path, changes.schema).where(touched)
+    touched = in_partitions_of(changes, partition_by)
+    save(keep_latest(load(spark, path, changes.schema).where(touched).unionByName(changes), keys, order), journal)
+    apply_journal()
+    return touched
 
 
 class Steps:
@@ -95,8 +111,10 @@ class Steps:
     def run(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The saved result of a step."""
         path = f"{self._folder}/{name}"
-        self._resume = self._resume and is_complete(self._spark, path) and completed_at(self._spark, path) >= self._previous
-        if not self._resume:
-            return save(compute(), path)
-        self._previous = completed_at(self._spark, path)
-        return self._spark.read.parquet(path)
+        if self._resume and is_complete(self._spark, path):
+            finished = completed_at(self._spark, path)
+            if finished >= self._previous:
+                self._previous = finished
+                return self._spark.read.parquet(path)
+        self._resume = False
+        return save(compute(), path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -22,10 +23,11 @@ from tideline.functions import geometry as geo
 from tideline.functions.jvm import call
 from tideline.paths import qualified
 from tideline.runtime import checkpoint, column, spread
-from tideline.sinks.tables import save
+from tideline.sinks.tables import balance, save
 
 MAX_FILE_BYTES = 64 << 20
 
+_ENCODED = "part string, name string, n_features long, content binary"
 _LISTING = "part string, file_path string, n_features long, n_bytes long"
 
 Encode = Callable[[list[tuple]], dict[str, bytes]]
@@ -96,20 +98,21 @@ def _export(
     order: Sequence[str],
     max_bytes: int,
 ) -> DataFrame:
-    version = f"version-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    part = F.col(by).cast("string") if by else F.lit(None).cast("string")
-    balanced = layer.hint("rebalance", by) if by else layer
+    part = (F.col(by) if by else F.lit(None)).cast("string")
     # A total order makes a retried task cut its rows into the same files.
-    rows = balanced.sortWithinPartitions(part, *order, F.xxhash64(*[column(name).cast("string") for name in layer.columns]))
-    values = [part, *values, geo.measure("geometry").box]
-    files = rows.select(*[value.alias(f"_{i}") for i, value in enumerate(values)]).mapInArrow(
-        lambda batches: _encode_files(batches, encode, max_bytes), "part string, name string, n_features long, content binary"
-    )
-    subfolder = F.concat(F.lit(f"{by}="), F.coalesce(F.url_encode("part"), F.lit("%00"))) if by else F.lit(None)
-    path = F.concat_ws("/", F.lit(f"{qualified(layer.sparkSession, folder)}/{version}"), subfolder, "name")
-    written = files.select("part", path.alias("file_path"), "n_features", call("file_write", path, "content").alias("n_bytes"))
+    tie_break = F.xxhash64(*[column(name).cast("string") for name in layer.columns])
+    ordered = (balance(layer, [by]) if by else layer).sortWithinPartitions(part, *order, tie_break)
+    fields = [part, *values, geo.measure("geometry").box]
+    rows = ordered.select(*[field.alias(f"_{position}") for position, field in enumerate(fields)])
+    files = rows.mapInArrow(partial(_encode_files, encode=encode, max_bytes=max_bytes), _ENCODED)
+
+    version = f"version-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    subfolder = F.concat(F.lit(f"{by}="), F.url_encode("part"))
+    path = F.concat_ws("/", F.lit(qualified(layer.sparkSession, folder)), F.lit(version), subfolder, "name")
+    size = call("file_write", path, "content")
     # The checkpoint writes all files before the old list is touched.
-    return save(checkpoint(written), f"{folder}/files")
+    written = checkpoint(files.select("part", path.alias("file_path"), "n_features", size.alias("n_bytes")))
+    return save(written, f"{folder}/files")
 
 
 def _encode_files(batches: Iterator[pa.RecordBatch], encode: Encode, max_bytes: int) -> Iterator[pa.RecordBatch]:

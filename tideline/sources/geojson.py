@@ -13,6 +13,9 @@ from tideline.runtime import other_columns, with_costly
 POLYGON_TYPES = ("Polygon", "MultiPolygon")
 MAX_PROPERTY_COLUMNS = 240
 
+# The column type for each type that Spark gives a JSON scalar; all else becomes text.
+_KINDS = {"BOOLEAN": "boolean", "BIGINT": "double", "DECIMAL": "double", "DOUBLE": "double"}
+
 
 def is_json(body: str = "body") -> Column:
     """Whether UTF-8 bytes are exactly one complete JSON value."""
@@ -25,8 +28,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     The other verdicts are ``not_fetched`` for a null body, ``bad_json`` and ``not_geojson``.
     """
     text, top = _text("body"), F.col("_top")
-    checked = with_costly(documents, _is_json=is_json())
-    parsed = with_costly(checked, _top=F.when(F.col("_is_json"), F.from_json(text, "type string, features array<string>")))
+    members = F.when(F.col("_is_json"), F.from_json(text, "type string, features array<string>"))
+    parsed = with_costly(with_costly(documents, _is_json=is_json()), _top=members)
     features = F.when(top.type == "Feature", F.array(text)).when(top.type == "FeatureCollection", top.features)
     verdict = (
         F.when(F.col("body").isNull(), "not_fetched")
@@ -40,9 +43,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 def explode_features(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per feature: ``feature_no``, ``geometry_type``, WKB ``geometry`` and ``properties``.
 
-    Properties are a list, in document order, of ``key``, ``value`` as text and ``kind``, which is
-    ``double``, ``boolean`` or ``string``. With ``keep_empty``, a document without features keeps one
-    row, in which all of these are null.
+    Properties are a list, in document order, of ``key``, its normalised ``name``, ``value`` as text
+    and ``kind``, which is ``double``, ``boolean`` or ``string``. Of keys with one name, only the first
+    that has a value keeps it. With ``keep_empty``, a document without features has one row of nulls.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     carried = other_columns(parsed, "body", "features")
@@ -55,30 +58,20 @@ def explode_features(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
         F.get_json_object("_feature.geometry", "$.type").alias("geometry_type"),
         geo.from_geojson("_feature.geometry").alias("geometry"),
         F.transform(entries, _property).alias("properties"),
-    )
+    ).withColumn("properties", F.transform("properties", _unless_shadowed))
 
 
-def property_value(name: Column) -> Column:
-    """A feature's first non-null property whose normalised key is ``name``, as text."""
-    return F.get(F.filter("properties", lambda p: (names.normalized(p.key) == name) & p.value.isNotNull()), 0).value
+def property_values() -> Column:
+    """A feature's non-null properties as a map from normalised name to text."""
+    filled = F.filter("properties", lambda entry: entry.value.isNotNull())
+    return F.map_from_entries(F.transform(filled, lambda entry: F.struct(entry["name"], entry.value)))
 
 
 def describe_properties(features: DataFrame) -> DataFrame:
     """Per normalised key, as ``column_name``: its ``spellings``, ``n_filled`` features and ``merged_type``."""
-    counted = F.transform(
-        "properties",
-        lambda p, place: p.withField(
-            "counts",
-            p.value.isNotNull()
-            & ~F.exists(
-                F.slice("properties", 1, place),
-                lambda earlier: (names.normalized(earlier.key) == names.normalized(p.key)) & earlier.value.isNotNull(),
-            ),
-        ),
-    )
-    kind = F.when(F.col("counts"), F.col("kind"))
-    spellings = features.select(F.inline(counted)).groupBy("key", kind.alias("kind")).count()
-    return spellings.groupBy(names.normalized("key").alias("column_name")).agg(
+    kind = F.when(F.col("value").isNotNull(), F.col("kind")).alias("kind")
+    spellings = features.select(F.inline("properties")).groupBy("name", "key", kind).count()
+    return spellings.groupBy(F.col("name").alias("column_name")).agg(
         F.array_join(F.array_sort(F.collect_set("key")), "|").alias("spellings"),
         F.sum(F.when(F.col("kind").isNotNull(), F.col("count")).otherwise(0)).alias("n_filled"),
         F.when(F.min("kind") == F.max("kind"), F.min("kind")).otherwise("string").alias("merged_type"),
@@ -100,11 +93,11 @@ def spread_properties(features: DataFrame, described: DataFrame, max_columns: in
         while label in taken or (label != name and label in types):
             label = f"property_{label}"
         taken.add(label)
-        columns.append(property_value(F.lit(name)).cast(merged_type).alias(label))
+        columns.append(F.try_element_at("_values", F.lit(name)).cast(merged_type).alias(label))
     if len(found) > max_columns:
-        rare = F.array_except(F.transform("properties", lambda p: names.normalized(p.key)), F.lit(list(types)))
-        columns.append(F.map_from_arrays(rare, F.transform(rare, property_value)).alias("other_properties"))
-    return features.select(*other_columns(features, "properties"), *columns)
+        rare = F.map_filter("_values", lambda name, _: ~name.isin(list(types)))
+        columns.append(rare.alias("other_properties"))
+    return with_costly(features, _values=property_values()).select(*other_columns(features, "properties"), *columns)
 
 
 def _text(body: str) -> Column:
@@ -112,10 +105,17 @@ def _text(body: str) -> Column:
 
 
 def _property(entry: Column) -> Column:
-    stored_as = F.schema_of_variant(entry.value)
-    kind = (
-        F.when(stored_as == "BOOLEAN", "boolean")
-        .when(stored_as.isin("BIGINT", "DOUBLE") | stored_as.startswith("DECIMAL"), "double")
-        .otherwise("string")
+    stored_as = F.substring_index(F.schema_of_variant(entry.value), "(", 1)
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return F.struct(
+        entry.key.alias("key"),
+        names.normalized(entry.key).alias("name"),
+        entry.value.cast("string").alias("value"),
+        F.coalesce(F.try_element_at(kinds, stored_as), F.lit("string")).alias("kind"),
     )
-    return F.struct(entry.key.alias("key"), entry.value.cast("string").alias("value"), kind.alias("kind"))
+
+
+def _unless_shadowed(entry: Column, place: Column) -> Column:
+    earlier = F.slice("properties", 1, place)
+    shadowed = F.exists(earlier, lambda other: (other["name"] == entry["name"]) & other.value.isNotNull())
+    return entry.withField("value", F.when(~shadowed, entry.value))

@@ -1,7 +1,8 @@
 """Classic NetCDF files as pixel rows.
 
-Python only finds the arrays in a file and hands them over in *strips* of whole pixel rows. Masking,
-unpacking, band means and georeferencing are Spark expressions on the exploded strips.
+Python only finds and unpacks the arrays in a file, and hands them over in *strips* of whole pixel
+rows, with NaN for no-data. Strips are compact to shuffle and to store. Band means and georeferencing
+are Spark expressions on them.
 """
 
 from __future__ import annotations
@@ -10,22 +11,23 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.formats.netcdf import HDF5_SIGNATURE, Variable, read_variables
-from tideline.runtime import other_columns
+from tideline.runtime import other_columns, with_costly
 from tideline.sources.files import expand_rows
 
 READABLE_FORMATS = ("cdf1", "cdf2")
 STRIP_PIXELS = 4096
-STRIP_COLUMNS = ("first_row", "lons", "lats", "stored", "fill", "scale", "offset")
+STRIP_COLUMNS = ("first_row", "lons", "lats", "by_band", "values")
+
+ALIGNED_LEVELS = 4
+"""Strips start at multiples of 2^4 rows, so no block of that many overview levels spans two of them."""
 
 _GRID = "width int, height int, n_bands int, x0 double, y0 double, dx double, dy double"
-_STRIP = (
-    "first_row int, lons array<double>, lats array<double>, stored array<array<double>>, "
-    "fill double, scale double, offset double"
-)
+_STRIP = "first_row int, lons array<double>, lats array<double>, by_band array<array<double>>"
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -66,36 +68,58 @@ def refusal() -> Column:
     )
 
 
-def band_pixels(strips: DataFrame) -> DataFrame:
-    """One row per ``band`` and pixel, with ``px``, ``py``, ``lon``, ``lat`` and ``value``, null for no-data."""
-    bands = strips.select("*", F.posexplode("stored").alias("band", "_numbers")).withColumn("band", F.col("band") + 1)
-    return _pixels(bands, F.col("_numbers"), _unpack(F.col("_number"))).drop("_numbers")
+def each_band(strips: DataFrame) -> DataFrame:
+    """One strip per ``band``, with that band as its ``values``."""
+    bands = strips.select(*other_columns(strips, "by_band"), F.posexplode("by_band").alias("band", "values"))
+    return bands.withColumn("band", F.col("band") + 1)
 
 
-def mean_pixels(strips: DataFrame, max_bands: int) -> DataFrame:
-    """One row per pixel, whose ``value`` is the mean of the strip's bands, or null if any is no-data."""
-    stored = F.col("stored")
-    total = sum(
-        F.when(F.size(stored) > band, _unpack(stored[band][F.col("_place")])).otherwise(0.0) for band in range(max_bands)
-    )
-    return _pixels(strips, F.get(stored, 0), total / F.size(stored))
+def band_mean(strips: DataFrame) -> DataFrame:
+    """Strips whose ``values`` are the mean of their bands, and no-data where any band is."""
+    first, count = F.get("by_band", 0), F.size("by_band")
+    total = F.aggregate(F.slice("by_band", 2, count), first, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    mean = F.when(count > 1, F.transform(total, lambda value: value / count)).otherwise(first)
+    return with_costly(strips, values=mean).drop("by_band")
 
 
-def _pixels(strips: DataFrame, numbers: Column, value: Column) -> DataFrame:
+def pixels(strips: DataFrame) -> DataFrame:
+    """One row per pixel of single-band strips: ``px``, ``py``, ``lon``, ``lat`` and ``value``, null for no-data."""
     px, row = F.col("_place") % F.col("width"), F.floor(F.col("_place") / F.col("width")).cast("int")
-    return strips.select("*", F.posexplode(numbers).alias("_place", "_number")).select(
+    return strips.select("*", F.posexplode("values").alias("_place", "_value")).select(
         *other_columns(strips, *STRIP_COLUMNS),
         px.alias("px"),
         (F.col("first_row") + row).alias("py"),
         F.col("lons")[px].alias("lon"),
         F.col("lats")[row].alias("lat"),
-        value.alias("value"),
+        F.when(~F.isnan("_value"), F.col("_value")).alias("value"),
     )
 
 
-def _unpack(stored: Column) -> Column:
-    value = stored * F.col("scale") + F.col("offset")
-    return F.when(~stored.eqNullSafe(F.col("fill")) & (F.abs(value) < float("inf")), value)
+def overviews(strips: DataFrame) -> DataFrame:
+    """For single-band strips, each ``level`` and block's ``n_valid`` and ``mean`` over base pixels. No shuffle."""
+    schema = "array<struct<level:int,block_x:int,block_y:int,n_valid:bigint,total:double>>"
+    blocks = F.inline(F.arrow_udf(_block_sums, schema)("width", "first_row", "values"))
+    summed = strips.select(*other_columns(strips, *STRIP_COLUMNS), blocks)
+    return summed.withColumn("mean", F.try_divide("total", "n_valid")).drop("total")
+
+
+def _block_sums(widths: pa.Array, first_rows: pa.Array, values: pa.Array) -> pa.Array:
+    """Number the blocks of a whole batch by strip, level, row and column, and add up the pixels of each."""
+    width, size = widths.to_numpy(), values.value_lengths().to_numpy()
+    strip, value = np.repeat(np.arange(len(size)), size), values.flatten().to_numpy()
+    row, column = np.divmod(np.arange(len(value)) - (np.cumsum(size) - size)[strip], width[strip])
+    levels = np.arange(1, ALIGNED_LEVELS + 1)
+    across, down = (((extent[:, None] - 1) >> levels) + 1 for extent in (width, size // width))
+    starts = np.concatenate([[0], np.cumsum(across * down)])
+    places, sums = np.zeros((3, starts[-1]), np.int32), np.zeros((2, starts[-1]))
+    for step, level in enumerate(levels):
+        x, y = column >> level, row >> level
+        block = starts[strip * len(levels) + step] + y * across[strip, step] + x
+        places[0, block], places[1, block], places[2, block] = level, x, y + (first_rows.to_numpy()[strip] >> level)
+        sums += [np.bincount(block, weights, starts[-1]) for weights in (~np.isnan(value), np.nan_to_num(value))]
+    names = ["level", "block_x", "block_y", "n_valid", "total"]
+    blocks = pa.StructArray.from_arrays([*places, sums[0].astype(np.int64), sums[1]], names)
+    return pa.ListArray.from_arrays(starts[:: len(levels)].astype(np.int32), blocks)
 
 
 def _open(content: bytes | None) -> tuple[str, dict[str, Variable]]:
@@ -131,11 +155,17 @@ def _strips(content: bytes | None, wanted: Sequence[str], max_bands: int, strip_
         raster = variables[name]
         bands, (lons, lats) = _bands(raster), _axes(raster, variables)
         grid = _grid(bands, lons, lats)
-        packing = _number(raster, "_FillValue"), _number(raster, "scale_factor", 1.0), _number(raster, "add_offset", 0.0)
-        n_rows = max(1, strip_pixels // len(lons))
+        n_rows = max(1, strip_pixels // len(lons) >> ALIGNED_LEVELS) << ALIGNED_LEVELS
         for first in range(0, len(lats), n_rows):
-            stored = [band.ravel() for band in bands[:max_bands, first : first + n_rows].astype(float)]
-            yield file_format, name, *grid, first, lons, lats[first : first + n_rows], stored, *packing
+            values = _unpack(bands[:max_bands, first : first + n_rows], raster)
+            yield file_format, name, *grid, first, lons, lats[first : first + n_rows], [band.ravel() for band in values]
+
+
+def _unpack(stored: np.ndarray, raster: Variable) -> np.ndarray:
+    with np.errstate(invalid="ignore", over="ignore"):
+        values = stored.astype(float) * _number(raster, "scale_factor", 1.0) + _number(raster, "add_offset", 0.0)
+        values[(stored == _number(raster, "_FillValue", np.nan)) | np.isinf(values)] = np.nan
+    return values
 
 
 def _is_raster(variable: Variable) -> bool:
@@ -164,6 +194,6 @@ def _grid(bands: np.ndarray, lons: np.ndarray, lats: np.ndarray) -> tuple:
     return len(lons), len(lats), len(bands), *origin, *steps
 
 
-def _number(raster: Variable, attribute: str, default: float | None = None) -> float | None:
+def _number(raster: Variable, attribute: str, default: float) -> float:
     values = raster.attributes.get(attribute)
     return default if values is None or values.size == 0 or values.dtype.kind == "S" else float(values[0])

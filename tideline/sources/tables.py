@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.functions.jvm import install
 from tideline.runtime import collect_bounded, spread
 
+LAYERS = ("eez", "ebsa", "mpa", "seagrass", "seagrass_zones")
 MAX_SETTINGS = 100_000
 
 _CLAIMANT = (
@@ -27,10 +28,14 @@ SCHEMAS = {
         "fid long, name string, desig string, iso3 string, no_take string, status_yr int, listed_at timestamp, "
         "geometry binary"
     ),
-    "seagrass": "fid long, iso3 string, gis_area_k double, species string, surveyed_on date, notes string, geometry binary",
+    "seagrass": (
+        "fid long, iso3 string, gis_area_k double, species string, surveyed_on date, notes string, geometry binary"
+    ),
     "seagrass_zones": "zone_id long, source_file string, iso3 string, layer string, path string, geometry binary",
     "study_lists": "list_name string, item string, patch_code string",
-    "grids": "grid_id long, product string, crs string, x0 double, y0 double, dx double, dy double, width int, height int",
+    "grids": (
+        "grid_id long, product string, crs string, x0 double, y0 double, dx double, dy double, width int, height int"
+    ),
     "tsm_pixels": "grid_id long, month_start date, px int, py int, tsm float, delivered_at timestamp",
     "nutrient_pixels": (
         "grid_id long, month_start date, band int, px int, py int, no3 float, po4 float, o2 float, "

@@ -24,7 +24,9 @@ _SET_MEMBERS = ("shp", "shx", "dbf", "cpg")
 def read_geopackages(files: DataFrame) -> DataFrame:
     """The features of all ``.gpkg`` files, with their ``table_name``, ``fid`` and ``position`` by fid."""
     packages = files.where(F.col("file_path").endswith(".gpkg"))
-    schema = "problem string, table_name string, fid long, position long, attributes map<string,string>, geometry binary"
+    schema = (
+        "problem string, table_name string, fid long, position long, attributes map<string,string>, geometry binary"
+    )
     return expand_rows(packages, ["content"], partial(_or_problem, _geopackage_features), schema)
 
 

@@ -41,6 +41,7 @@ _MARKUP = (
 )
 _OTHER_ATTRIBUTE = rf"(?!href(?![^\s/=]))[^\s/][^\s/=]*+(?:\s*+=\s*+{_VALUE})?+"
 _FIRST_HREF = rf"(?is)\A(?:[\s/]++|{_OTHER_ATTRIBUTE})*+href\s*+=\s*+({_VALUE})"
+_QUOTED = r"""(?s)\A(["'])(.*)\1\z"""
 
 
 def latest_bodies(responses: DataFrame) -> DataFrame:
@@ -52,13 +53,15 @@ def latest_bodies(responses: DataFrame) -> DataFrame:
 def extract_links(pages: DataFrame, suffix: str) -> DataFrame:
     """Replace each page's ``body`` by its anchors whose ``href`` ends in ``suffix``, numbered by ``link_no``."""
     anchors = F.array_remove(F.regexp_extract_all(F.col("body").cast("string"), F.lit(_MARKUP), 2), "")
-    hrefs = F.transform(
-        anchors, lambda anchor: F.regexp_replace(F.regexp_extract(anchor, _FIRST_HREF, 1), r"""(?s)\A(["'])(.*)\1\z""", "$2")
-    )
-    links = F.filter(F.arrow_udf(_decode_entities, "array<string>")(hrefs), lambda href: href.endswith(suffix))
+    hrefs = F.arrow_udf(_decode_entities, "array<string>")(F.transform(anchors, _href))
+    links = F.filter(hrefs, lambda href: href.endswith(suffix))
     return pages.select(*other_columns(pages, "body"), F.posexplode(links).alias("link_no", "href"))
 
 
+def _href(attributes: Column) -> Column:
+    return F.regexp_replace(F.regexp_extract(attributes, _FIRST_HREF, 1), _QUOTED, "$2")
+
+
 def _decode_entities(hrefs: pa.Array) -> pa.Array:
     return pa.array([page and [html.unescape(href) for href in page] for page in hrefs.to_pylist()], hrefs.type)
 

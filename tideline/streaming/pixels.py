@@ -7,41 +7,75 @@ only the months that it has rows for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tideline.operators import rasters
 from tideline.operators.rasters import PIXEL_MONTH, SURFACE_BANDS
 from tideline.operators.zonal import ZoneIndex, pixels_inside
 from tideline.plans.pixels import TURBID
 from tideline.plans.products import NUTRIENTS, TSM
-from tideline.sinks.tables import load, replace_partitions, upsert
+from tideline.sinks.tables import balance, load, replace_partitions, upsert
 from tideline.sources.tables import SCHEMAS
 from tideline.streaming.batches import start_batches
 
-_MONTH = ["month_start"]
-_NEWEST = ["delivered_at"]
+_TILE_BITS = 9
 
 
-class CurrentTsm:
-    """The table ``pixels``, with the latest delivery of every suspended-matter pixel and month."""
+class _DeliveryJob(ABC):
+    """A job that keeps tables under ``folder`` current, batch by batch.
+
+    With ``shards`` above 1, each month is divided by map tile, and a regional revision rewrites only
+    its shards. The number must stay the same for one folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, shards: int = 1) -> None:
         self._spark = spark
         self._folder = folder
+        self._shards = shards
+        self._partitions = ["month_start", "shard"] if shards > 1 else ["month_start"]
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume a stream of deliveries; see :func:`start_batches`."""
         return start_batches(deliveries, lambda batch, _: self.apply(batch), self._folder, interval)
 
+    @abstractmethod
+    def apply(self, deliveries: DataFrame) -> None:
+        """Take in one batch. Doing so twice changes nothing."""
+
+    def _upsert(self, table: str, deliveries: DataFrame, keys: list[str]) -> Column:
+        return upsert(self._sharded(deliveries), f"{self._folder}/{table}", keys, ["delivered_at"], self._partitions)
+
+    def _revise(self, table: str, deliveries: DataFrame, keys: list[str]) -> DataFrame:
+        """Upsert deliveries, and return all that the table now holds in the partitions that they touched."""
+        touched = self._upsert(table, deliveries, keys)
+        return self._read(table, self._sharded(deliveries).schema).where(touched)
+
+    def _replace(self, table: str, rows: DataFrame) -> None:
+        replace_partitions(balance(self._sharded(rows), self._partitions), f"{self._folder}/{table}", self._partitions)
+
+    def _read(self, table: str, schema: StructType | str) -> DataFrame:
+        return load(self._spark, f"{self._folder}/{table}", schema)
+
+    def _sharded(self, pixels: DataFrame) -> DataFrame:
+        tile = F.xxhash64("grid_id", F.shiftright("px", _TILE_BITS), F.shiftright("py", _TILE_BITS))
+        return pixels.withColumn("shard", F.pmod(tile, F.lit(self._shards))) if self._shards > 1 else pixels
+
+
+class CurrentTsm(_DeliveryJob):
+    """The table ``pixels``, with the latest delivery of every suspended-matter pixel and month."""
+
     def apply(self, deliveries: DataFrame) -> None:
         """Upsert one batch. No-data rows are kept, so that an older value cannot come back."""
-        upsert(deliveries, f"{self._folder}/pixels", PIXEL_MONTH, _NEWEST, _MONTH)
+        self._upsert("pixels", deliveries, PIXEL_MONTH)
 
     def pixels(self) -> DataFrame:
         """The current rows."""
-        return load(self._spark, f"{self._folder}/pixels", SCHEMAS["tsm_pixels"])
+        return self._read("pixels", SCHEMAS["tsm_pixels"])
 
     def monthly_summary(self) -> DataFrame:
         """Per grid and month, the pixels held, the valid ones, their mean and the last delivery."""
@@ -54,7 +88,7 @@ class CurrentTsm:
         )
 
 
-class SurfaceNutrients:
+class SurfaceNutrients(_DeliveryJob):
     """The table ``surface``, with the band means of every pixel whose surface bands have all arrived.
 
     The table ``bands`` holds the latest row of each band, for incomplete pixels and for revisions.
@@ -62,48 +96,37 @@ class SurfaceNutrients:
 
     _SCHEMA = "grid_id long, month_start date, px int, py int, no3 double, po4 double, o2 double, complete_at timestamp"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
-
-    def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Consume a stream of deliveries; see :func:`start_batches`."""
-        return start_batches(deliveries, lambda batch, _: self.apply(batch), self._folder, interval)
-
     def apply(self, deliveries: DataFrame) -> None:
         """Upsert one batch of bands, and recompute the surface values of its months."""
         wanted = deliveries.where(F.col("band").isin(*SURFACE_BANDS))
-        bands = upsert(wanted, f"{self._folder}/bands", [*PIXEL_MONTH, "band"], _NEWEST, _MONTH)
+        bands = self._revise("bands", wanted, [*PIXEL_MONTH, "band"])
         complete = rasters.band_means(bands, NUTRIENTS).where(F.col("n_arrived") == len(SURFACE_BANDS))
         surface = complete.select(*PIXEL_MONTH, *NUTRIENTS, F.col("delivered_at").alias("complete_at"))
-        replace_partitions(surface, f"{self._folder}/surface", _MONTH)
+        self._replace("surface", surface)
 
     def surface(self) -> DataFrame:
         """The complete pixels. A nutrient is null unless all its bands are valid."""
-        return load(self._spark, f"{self._folder}/surface", self._SCHEMA)
+        return self._read("surface", self._SCHEMA)
 
 
-class TurbidityAlerts:
+class TurbidityAlerts(_DeliveryJob):
     """The table ``zone_months``, in which ``alert`` marks each zone and month with a mean above a threshold."""
 
-    _SCHEMA = "zone_id long, month_start date, iso3 string, mean_tsm double, n_pixels long, peak_tsm double, alert boolean"
+    _SCHEMA = (
+        "zone_id long, month_start date, iso3 string, mean_tsm double, n_pixels long, peak_tsm double, alert boolean"
+    )
 
     def __init__(self, zones: DataFrame, grids: DataFrame, folder: str, threshold: float = TURBID) -> None:
-        self._spark = zones.sparkSession
+        super().__init__(zones.sparkSession, folder)
         self._index = ZoneIndex(pixels_inside(zones.select("zone_id", "iso3", "geometry"), grids))
-        self._folder = folder
         self._threshold = threshold
 
-    def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Consume a stream of suspended-matter deliveries; see :func:`start_batches`."""
-        return start_batches(deliveries, lambda batch, _: self.apply(batch), self._folder, interval)
-
     def apply(self, deliveries: DataFrame) -> None:
         """Upsert the pixels of one batch that lie in zones, and judge its months anew.
 
         Withdrawn pixels still give their zone a row, so a month whose last alert is lifted is rewritten too.
         """
-        pixels = upsert(self._index.narrow(deliveries), f"{self._folder}/pixels", PIXEL_MONTH, _NEWEST, _MONTH)
+        pixels = self._revise("pixels", self._index.narrow(deliveries), PIXEL_MONTH)
         value = rasters.mask_no_data(TSM)
         zone_months = self._index.attach(pixels).groupBy("zone_id", "month_start", "iso3").agg(
             F.avg(value).alias("mean_tsm"),
@@ -111,8 +134,8 @@ class TurbidityAlerts:
             F.max(value).alias("peak_tsm"),
             (F.avg(value) > self._threshold).eqNullSafe(True).alias("alert"),
         )
-        replace_partitions(zone_months, f"{self._folder}/zone_months", _MONTH)
+        self._replace("zone_months", zone_months)
 
     def alerts(self) -> DataFrame:
         """The alerts that stand now."""
-        return load(self._spark, f"{self._folder}/zone_months", self._SCHEMA).where("alert").drop("alert")
+        return self._read("zone_months", self._SCHEMA).where("alert").drop("alert")
