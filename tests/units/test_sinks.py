@@ -17,7 +17,7 @@ from tideline.functions import geometry as geo
 from tideline.plans import exchange
 from tideline.sinks import tables
 from tideline.sinks.vector import exported_files, write_geopackages, write_shapefiles
-from tideline.sources.vector import read_shapefiles
+from tideline.sources.vector import read_shapefiles, scan_geopackages
 
 SCHEMA = "fid long, name string, depth double, open boolean, day date, seen timestamp, geometry binary"
 MOMENT = datetime(2021, 4, 3, 13, 30, 0, 123000, UTC)
@@ -43,6 +43,20 @@ def test_geopackages_keep_every_value_and_follow_the_standard(spark, output):
             geopackage.read_features(path.read_bytes()[:size])
 
 
+def test_a_large_geopackage_is_read_by_many_tasks(spark, tmp_path, output):
+    rows = [(3 * number - 20, f"bed {number}", box(0, 0, number + 1, 1)) for number in range(25)]
+    write_geopackages(
+        frame(spark, "fid long, name string, geometry binary", rows).coalesce(1), output, "beds", key="fid"
+    )
+    (path,) = Path(output).glob("version-*/*.gpkg")
+    (cut := tmp_path / "cut.gpkg").write_bytes(path.read_bytes()[:5000])
+    paths = frame(spark, "file_path string", [(str(file),) for file in (path, cut, tmp_path / "absent.gpkg")])
+    features = scan_geopackages(paths, features_per_range=10)
+    expected = [(position, fid, [("name", name)], shape) for position, (fid, name, shape) in enumerate(rows)]
+    assert_rows(features.where("problem IS NULL").select("position", "fid", "attributes", "geometry"), expected)
+    assert features.where("problem IS NOT NULL").count() == 2 and not (tmp_path / "absent.gpkg").exists()
+
+
 def test_shapefiles_keep_values_and_cut_text_between_characters(spark, output):
     rows = [*ROWS, (2, "x" + "é" * 200, *[None] * 5)]
     read_back = (

@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -44,22 +46,22 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--result", help="a new folder for the result, as Parquet")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter.default))
+        for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
 
 
-def _option(default: object) -> dict:
-    """How to read an option, going by the default of its parameter."""
-    if default is False:
+def _option(parameter: inspect.Parameter) -> dict:
+    """How to read an option, going by the annotation of its parameter."""
+    kind = parameter.annotation
+    if kind is bool:
         return {"action": "store_true"}
-    if default is None:
-        return {}
-    return {
-        "default": default,
-        "help": f"default: {default}",
-        "type": _moment if isinstance(default, datetime) else type(default),
-    }
+    if isinstance(kind, UnionType):
+        kind = get_args(kind)[0]
+    if get_origin(kind) is Sequence:
+        return {"nargs": "+", "type": get_args(kind)[0]}
+    read = {date: date.fromisoformat, datetime: _moment}.get(kind, kind)
+    return {"type": read, "default": parameter.default, "help": "default: %(default)s"}
 
 
 def _moment(text: str) -> datetime:

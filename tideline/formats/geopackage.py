@@ -1,15 +1,17 @@
-"""The OGC GeoPackage layout. A file is opened as an in-memory SQLite image, so it never touches a disk."""
+"""The OGC GeoPackage layout, which is a SQLite file with a few tables that describe its layers."""
 
 from __future__ import annotations
 
 import sqlite3
 import struct
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
+from pathlib import Path
 
 from tideline.formats.common import WGS84, enclosing_box
 
 _SRS_ID = 4326
+_LEAST_KEY, _GREATEST_KEY = -(2**63), 2**63 - 1
 _LITTLE_ENDIAN_FLAG = 0b00001
 _EMPTY_FLAG = 0b10000
 
@@ -49,20 +51,60 @@ def read_features(content: bytes) -> list[tuple]:
     page_size, n_pages = struct.unpack_from(">H10xI", content, 16)
     if len(content) < (65536 if page_size == 1 else page_size) * n_pages:
         raise ValueError("shorter than its header declares")
-    try:
-        with closing(sqlite3.connect(":memory:")) as database:
-            # An image cannot be opened in write-ahead mode, which bytes 18 and 19 may ask for.
-            database.deserialize(content[:18] + b"\1\1" + content[20:])
-            tables = database.execute(_FEATURE_TABLES).fetchall()
-            return [feature for table, shape_column in tables for feature in _features(database, table, shape_column)]
-    except (sqlite3.Error, LookupError, TypeError) as error:
-        raise ValueError(f"damaged GeoPackage: {error}") from error
+    with _opened(":memory:") as database:
+        # An image cannot be opened in write-ahead mode, which bytes 18 and 19 may ask for.
+        database.deserialize(content[:18] + b"\1\1" + content[20:])
+        tables = database.execute(_FEATURE_TABLES).fetchall()
+        return [feature for table, shape_column in tables for feature in _features(database, table, shape_column)]
+
+
+def key_ranges(path: str, size: int) -> list[tuple]:
+    """Divide a file on disk into runs of ``size`` features: (table, geometry column, first key, last key, position)."""
+    ranges = []
+    with _opened(_read_only(path)) as database:
+        for table, shape_column in database.execute(_FEATURE_TABLES).fetchall():
+            runs = database.execute(
+                f"""SELECT min(key), max(key), min(position)
+                    FROM (SELECT _rowid_ AS key, row_number() OVER (ORDER BY _rowid_) - 1 AS position
+                          FROM {_quoted(table)})
+                    GROUP BY position / ?""",
+                [size],
+            )
+            ranges += [(table, shape_column, *run) for run in runs]
+    return ranges
+
+
+def read_range(path: str, *key_range: str | int) -> list[tuple]:
+    """The features of one of a file's :func:`key_ranges`, as :func:`read_features` gives them."""
+    with _opened(_read_only(path)) as database:
+        return list(_features(database, *key_range))
 
 
-def _features(database: sqlite3.Connection, table: str, shape_column: str) -> Iterator[tuple]:
-    rows = database.execute(f"SELECT _rowid_, * FROM {_quoted(table)} ORDER BY 1")
+def _read_only(path: str) -> str:
+    return f"{Path(path).absolute().as_uri()}?mode=ro&immutable=1"
+
+
+@contextmanager
+def _opened(location: str) -> Iterator[sqlite3.Connection]:
+    try:
+        with closing(sqlite3.connect(location, uri=True)) as database:
+            yield database
+    except (sqlite3.Error, LookupError, TypeError) as error:
+        raise ValueError(f"unreadable GeoPackage: {error}") from error
+
+
+def _features(
+    database: sqlite3.Connection,
+    table: str,
+    shape_column: str,
+    first_key: int = _LEAST_KEY,
+    last_key: int = _GREATEST_KEY,
+    first_position: int = 0,
+) -> Iterator[tuple]:
+    select = f"SELECT _rowid_, * FROM {_quoted(table)} WHERE _rowid_ BETWEEN ? AND ? ORDER BY 1"
+    rows = database.execute(select, [first_key, last_key])
     key_column, *names = [column[0].lower() for column in rows.description]
-    for position, (key, *values) in enumerate(rows):
+    for position, (key, *values) in enumerate(rows, first_position):
         fields = dict(zip(names, values))
         fields.pop(key_column, None)
         blob = fields.pop(shape_column.lower())

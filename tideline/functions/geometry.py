@@ -32,7 +32,7 @@ def to_wkt(shape: Col) -> Column:
 
 
 def from_geojson(text: Col) -> Column:
-    """Two-dimensional WKB from a GeoJSON geometry object, or null if that is malformed."""
+    """Two-dimensional WKB from a GeoJSON geometry or feature, or null if the geometry is absent or malformed."""
     return call("geom_from_geojson", text)
 
 

@@ -81,6 +81,11 @@ def dissolve(layer: DataFrame, by: Sequence[str], max_task_bytes: int = MAX_TASK
     return small.groupBy(*by).agg(united).unionByName(overlay.assemble(pieces, by))
 
 
+def dissolved_patches(pieces: DataFrame, *keys: str) -> DataFrame:
+    """The separate polygons of the union in each key and cell, as pieces with boxes of their own."""
+    return overlay.measured(explode_polygons(overlay.dissolve(pieces, *keys))).drop("polygon_no")
+
+
 def feature_areas(layer: DataFrame, by: Sequence[str], name: str = "area") -> DataFrame:
     """The planar area per key of a dissolved layer, whose features may take several rows."""
     return layer.groupBy(*by).agg(geo.area_or_zero(F.sum(geo.area("geometry"))).alias(name))
@@ -89,6 +94,6 @@ def feature_areas(layer: DataFrame, by: Sequence[str], name: str = "area") -> Da
 def spatial_semi_join(layer: DataFrame, id_column: str, others: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """The rows, whole and unchanged, that overlap or touch a row of ``others`` with equal ``on`` keys."""
     grid = CellGrid.fit(layer, others)
-    mask = checkpoint(overlay.dissolve(grid.cut(others.select(*on, "geometry")), *on))
-    met = near_pairs(grid.cut(layer.select(id_column, *on, "geometry")), mask, grid, on)
+    patches = checkpoint(dissolved_patches(grid.cut(others.select(*on, "geometry")), *on))
+    met = near_pairs(grid.cut(layer.select(id_column, *on, "geometry")), patches, grid, on)
     return layer.join(met.select(id_column), id_column, "left_semi")

@@ -27,7 +27,9 @@ def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -
     scale[scale < 1e-12] = 1.0
     correlation = covariance[:, :n] / np.outer(scale, scale)
     weights = np.linalg.lstsq(correlation, covariance[:, n] / scale, rcond=1e-9)[0] / scale
-    effects = [(feature - mean) * float(weight) for feature, mean, weight in zip(features, means, weights)]
+    # Single precision hides the order in which partitions were summed, so equal inputs give equal models.
+    means, weights = np.float32(means).tolist(), np.float32(weights).tolist()
+    effects = [(feature - mean) * weight for feature, mean, weight in zip(features, means, weights)]
     return sum(effects, F.lit(means[n]))
 
 

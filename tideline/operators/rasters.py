@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions import boxes
-from tideline.operators.tables import keep_latest
 
 PIXEL = ["grid_id", "px", "py"]
 PIXEL_MONTH = ["grid_id", "month_start", "px", "py"]
@@ -22,6 +21,8 @@ SURFACE_BANDS = (1, 2, 3, 4, 5)
 NO_DATA_CEILING = -999.0
 """Providers mark missing data with this value or a lower one, such as -9.97e36."""
 
+_BLOCK_WIDTH, _BLOCK_HEIGHT = 4, 2
+
 
 def mask_no_data(value: Column | str) -> Column:
     """The value as a double, or null if it is NaN, infinite or a no-data marker."""
@@ -31,9 +32,23 @@ def mask_no_data(value: Column | str) -> Column:
 
 
 def valid_readings(deliveries: DataFrame, variable: str) -> DataFrame:
-    """Per pixel and month, the latest delivered value, unless that is no-data."""
-    latest = keep_latest(deliveries.select(*PIXEL_MONTH, variable, "delivered_at"), PIXEL_MONTH, ["delivered_at"])
-    return latest.select(*PIXEL_MONTH, mask_no_data(variable).alias(variable)).where(F.col(variable).isNotNull())
+    """Per pixel and month, the latest delivered value, unless that is no-data.
+
+    The pixels of a small block are columns of one aggregate. That shuffles an eighth of the rows, and
+    neighbours stay together, so that the next aggregate can combine them before its own shuffle.
+    """
+    px, py, slot = F.col("px"), F.col("py"), F.col("slot")
+    east, down = px.bitwiseAND(_BLOCK_WIDTH - 1), py.bitwiseAND(_BLOCK_HEIGHT - 1)
+    latest = [F.max_by(variable, F.when(slot == n, F.col("delivered_at"))) for n in range(_BLOCK_WIDTH * _BLOCK_HEIGHT)]
+    return (
+        deliveries.withColumns({"slot": down * _BLOCK_WIDTH + east, "px": px - east, "py": py - down})
+        .groupBy(*PIXEL_MONTH)
+        .agg(F.array(*latest).alias("values"))
+        .select(*PIXEL_MONTH, F.posexplode("values").alias("slot", variable))
+        .withColumns({"px": px + slot % _BLOCK_WIDTH, "py": py + (slot / _BLOCK_WIDTH).cast("int")})
+        .select(*PIXEL_MONTH, mask_no_data(variable).alias(variable))
+        .where(F.col(variable).isNotNull())
+    )
 
 
 def band_means(deliveries: DataFrame, variables: Sequence[str], bands: Sequence[int] = SURFACE_BANDS) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Loading archive files into raster collections. Every job can be repeated without doubling a pixel."""
+"""Loading archive files into raster collections. Every job can be repeated without doubling a pixel.
+
+A collection is filled in one of three ways: by whole months, in resumable runs, or by the stream of
+arriving files. They do not know of each other's deliveries, so each needs a folder of its own.
+"""
 
 from __future__ import annotations
 

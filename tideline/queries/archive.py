@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,16 @@ def tsm_ingest(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return ingest.ingest_tsm(_manifests(tables), tables.spread("raster_files"), _collection(spark, output))
 
 
-def nutrient_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def nutrient_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sources: Sequence[str] | None = None,
+    years: Sequence[int] | None = None,
+) -> DataFrame:
     """Load nitrate, phosphate and oxygen, averaged over the surface bands, into a collection."""
-    return ingest.ingest_nutrients(Tables(spark, data_dir).spread("raster_files"), _collection(spark, output))
+    files = Tables(spark, data_dir).spread("raster_files")
+    return ingest.ingest_nutrients(files, _collection(spark, output), sources, years)
 
 
 def tsm_batch_resume(spark: SparkSession, data_dir: str, output: str | None = None, first_batch: int = 24) -> DataFrame:

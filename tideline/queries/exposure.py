@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.functions.dates import Period
 from tideline.operators import rasters, series
 from tideline.operators.zonal import pixels_inside
 from tideline.plans import exposure, models
-from tideline.plans.exposure import Measurements
+from tideline.plans.exposure import STUDY_PERIOD, Measurements
 from tideline.runtime import new_folder
 from tideline.sources.tables import Tables
 
 
-def pollution_exposure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def pollution_exposure(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_month: date = STUDY_PERIOD.first,
+    last_month: date = STUDY_PERIOD.last,
+    list_length: int = 10,
+) -> DataFrame:
     """The zones of each country where suspended matter and nitrate rose fastest over ten years."""
-    return exposure.pollution_priorities(*_inputs(spark, data_dir), output or new_folder(spark))
+    period, output = Period(first_month, last_month), output or new_folder(spark)
+    return exposure.pollution_priorities(*_inputs(spark, data_dir), output, period, list_length)
 
 
 def zone_pixel_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.functions import geometry as geo
 from tideline.operators import layers
 from tideline.plans import regions, seagrass, territories, zones
+from tideline.plans.upkeep import MAX_COORDS
 from tideline.runtime import new_folder
 from tideline.sources.tables import Tables
 
@@ -61,17 +62,17 @@ def seagrass_country_export(spark: SparkSession, data_dir: str, output: str | No
 
 
 def seagrass_zone_layer(
-    spark: SparkSession, data_dir: str, output: str | None = None, resume: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_coords: int = MAX_COORDS,
+    tolerance: float = 1.0,
+    resume: bool = False,
 ) -> DataFrame:
     """Merge drawn zones and unmerged beds into one indexed layer, shrink oversized shapes, and publish it."""
-    tables = Tables(spark, data_dir)
-    layer = zones.publish_zone_layer(
-        tables["seagrass_zones"],
-        tables["seagrass"],
-        tables.settings().as_is,
-        output or new_folder(spark),
-        resume=resume,
-    )
+    tables, output = Tables(spark, data_dir), output or new_folder(spark)
+    drawn, beds, as_is = tables["seagrass_zones"], tables["seagrass"], tables.settings().as_is
+    layer = zones.publish_zone_layer(drawn, beds, as_is, output, max_coords, tolerance, resume)
     return layer.select("source", "zone_index", "iso3", "coords_before", "simplified", "coords_after", "geometry")
 
 
@@ -87,11 +88,13 @@ def zone_vertex_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.vertex_census(Tables(spark, data_dir)["seagrass_zones"])
 
 
-def habitat_zones_from_beds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def habitat_zones_from_beds(
+    spark: SparkSession, data_dir: str, output: str | None = None, cell_size: float = 0.25
+) -> DataFrame:
     """Publish indexed zones straight from raw records, with map cells in place of regions picked by hand."""
-    tables = Tables(spark, data_dir)
+    tables, output = Tables(spark, data_dir), output or new_folder(spark)
     settings = tables.settings()
-    return zones.zones_from_beds(tables["seagrass"], settings.panel, settings.as_is, output or new_folder(spark))
+    return zones.zones_from_beds(tables["seagrass"], settings.panel, settings.as_is, output, cell_size)
 
 
 def beds_dissolved_by_zone(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

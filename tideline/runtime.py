@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 _TUNING = {
+    # Lets Spark remove a checkpoint once nothing reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A megabyte of geometry is a second of work, so even small shuffles deserve all cores.
+    # A megabyte of geometry or of packed pixels is a second of work, so small inputs deserve all cores too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "512k",
     # Jobs repeat the same stages for several layers and batches, and should not compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Listing a table of months does not need a task per month.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Recording call sites and loading ICU's case tables each cost seconds, and nothing here needs them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -86,10 +90,11 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to process.
 
-    A table that already has a split per core, as every large one does, is not shuffled.
+    Spark cuts a small table into about one split per core, but only those that begin a row group
+    get rows. A large table has many full splits, and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
 def with_costly(df: DataFrame, **columns: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tideline.paths import exists
 from tideline.runtime import together
 from tideline.sinks.tables import balance, load, replace_partitions
 from tideline.sources import netcdf
@@ -40,11 +41,12 @@ class RasterCollection:
     def write(self, strips: DataFrame, assets: DataFrame, overviews: bool = False) -> None:
         """Store single-band strips as pixels, with their asset records and perhaps their overviews.
 
-        Strips are brought to their writers first and exploded there, so no pixel row is shuffled.
+        A collection that has overviews always keeps them current. Strips are brought to their writers
+        first and exploded there, so no pixel row is shuffled.
         """
         placed = balance(strips, PARTITIONS).sortWithinPartitions(*PARTITIONS, "file_path", "first_row")
         tables = {"pixels": netcdf.pixels(placed), "assets": balance(assets, PARTITIONS)}
-        if overviews:
+        if overviews or exists(self._spark, f"{self.folder}/overviews"):
             tables["overviews"] = netcdf.overviews(placed)
         together(self._spark, *[partial(self._write, name, rows) for name, rows in tables.items()])
 

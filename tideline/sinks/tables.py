@@ -19,7 +19,8 @@ MAX_PARTITIONS = 1_000_000
 
 def save(df: DataFrame, path: str) -> DataFrame:
     """Write a table in place of any earlier one, and continue from the written copy."""
-    df.write.mode("overwrite").parquet(path)
+    # Restarts rely on the _SUCCESS marker, which a cluster may have switched off.
+    df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

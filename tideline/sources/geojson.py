@@ -49,14 +49,14 @@ def explode_features(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     carried = other_columns(parsed, "body", "features")
-    members = F.from_json("_text", "geometry string, properties string")
+    members = F.from_json("_text", "geometry struct<type:string>, properties string")
     features = with_costly(parsed.select(*carried, explode("features").alias("feature_no", "_text")), _feature=members)
     entries = F.map_entries(F.from_json("_feature.properties", "map<string,variant>"))
     return features.select(
         *carried,
         "feature_no",
-        F.get_json_object("_feature.geometry", "$.type").alias("geometry_type"),
-        geo.from_geojson("_feature.geometry").alias("geometry"),
+        F.col("_feature.geometry.type").alias("geometry_type"),
+        geo.from_geojson("_text").alias("geometry"),
         F.transform(entries, _property).alias("properties"),
     ).withColumn("properties", F.transform("properties", _unless_shadowed))
 

@@ -12,22 +12,37 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tideline.formats import geopackage, shapefile
 from tideline.functions import geometry as geo
 from tideline.functions import names
+from tideline.runtime import checkpoint
 from tideline.sources.files import expand_rows
 
+_FEATURE = "problem string, table_name string, fid long, position long, attributes map<string,string>, geometry binary"
+_KEY_RANGE = "table_name string, shape_column string, first_key long, last_key long, first_position long"
 _SET_MEMBERS = ("shp", "shx", "dbf", "cpg")
 
 
 def read_geopackages(files: DataFrame) -> DataFrame:
     """The features of all ``.gpkg`` files, with their ``table_name``, ``fid`` and ``position`` by fid."""
     packages = files.where(F.col("file_path").endswith(".gpkg"))
-    schema = (
-        "problem string, table_name string, fid long, position long, attributes map<string,string>, geometry binary"
-    )
-    return expand_rows(packages, ["content"], partial(_or_problem, _geopackage_features), schema)
+    return expand_rows(packages, ["content"], partial(_or_problem, _geopackage_features), _FEATURE)
+
+
+def scan_geopackages(paths: DataFrame, features_per_range: int = 5000) -> DataFrame:
+    """Like :func:`read_geopackages`, for files too large for a row, which many tasks then read by key range.
+
+    Each ``file_path`` must be on a volume that all executors have mounted, as SQLite needs a real file.
+    """
+    fields, path = StructType.fromDDL(_KEY_RANGE).names, {"_path": F.col("file_path")}
+    divide = partial(_or_problem, partial(geopackage.key_ranges, size=features_per_range))
+    ranges = checkpoint(expand_rows(paths.withColumns(path), ["_path"], divide, f"problem string, {_KEY_RANGE}"))
+    failed = F.col("problem").isNotNull()
+    work = ranges.where(~failed).drop("problem").repartition(max(1, ranges.count())).withColumns(path)
+    features = expand_rows(work, ["_path", *fields], partial(_or_problem, geopackage.read_range), _FEATURE)
+    return features.unionByName(ranges.where(failed).drop(*fields), allowMissingColumns=True)
 
 
 def read_shapefiles(files: DataFrame) -> DataFrame:
@@ -52,8 +67,8 @@ def _shapefile_records(*contents: bytes | None) -> list[tuple]:
     return shapefile.read_records(dict(zip(_SET_MEMBERS, contents)))
 
 
-def _or_problem(decode: Callable[..., list[tuple]], *contents: bytes | None) -> list[tuple]:
+def _or_problem(decode: Callable[..., list[tuple]], *arguments: object) -> list[tuple]:
     try:
-        return [(None, *feature) for feature in decode(*contents)]
+        return [(None, *row) for row in decode(*arguments)]
     except ValueError as error:
         return [(str(error),)]
