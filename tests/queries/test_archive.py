@@ -164,12 +164,10 @@ def test_hindcast_forecast_merge(spark, data_dir, loaded):
     for raster in sorted(loaded, key=lambda raster: (raster.modified_at, raster.file_path)):
         for lon, lat, value in raster.valid if raster.source in ("hindcast", "forecast") else ():
             values[raster.variable, raster.month, lon, lat][raster.source] = value
-    expected = [
-        (
-            *cell, by["hindcast"], "hindcast", by.get("forecast")
-        ) if "hindcast" in by else (*cell, by["forecast"], "forecast", None)
-        for cell, by in values.items()
-    ]
+    expected = []
+    for cell, by_source in values.items():
+        source = "hindcast" if "hindcast" in by_source else "forecast"
+        expected.append((*cell, by_source.pop(source), source, by_source.get("forecast")))
     assert_rows(archive.hindcast_forecast_merge(spark, data_dir), expected)
 
 

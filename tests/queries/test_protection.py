@@ -91,9 +91,8 @@ def test_mpa_zone_match(spark, data_dir, data, zones):
 
 
 def test_protection_class_masks(spark, data_dir, data, matched):
-    groups = grouped(
-        matched, lambda area: (area.iso3, class_of(area))
-    ) | grouped(matched, lambda area: ("TOTAL", class_of(area)))
+    groups = grouped(matched, lambda area: (area.iso3, class_of(area)))
+    groups |= grouped(matched, lambda area: ("TOTAL", class_of(area)))
     expected = [(*key, len(areas), data.union(areas).area) for key, areas in groups.items()]
     assert_rows(protection.protection_class_masks(spark, data_dir), expected)
 

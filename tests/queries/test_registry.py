@@ -65,9 +65,9 @@ def judge(body):
 
 
 def positions(nested):
-    return [
-        point for part in nested for point in positions(part)
-    ] if not nested or isinstance(nested[0], list) else [nested[:2]]
+    if nested and not isinstance(nested[0], list):
+        return [nested[:2]]
+    return [point for part in nested for point in positions(part)]
 
 
 def merged_properties(feature):

@@ -154,9 +154,8 @@ def test_clip_and_erase_count_the_unit_squares_of_rectangles(spark, first, secon
         for side in (first, second)
     )
     for operator, squares in ((overlay.clip, a & b), (overlay.erase, a - b)):
-        assert sum(
-            area for (area,) in rows_of(operator(dissolved(first), dissolved(second)).select("area"))
-        ) == len(squares)
+        areas = rows_of(operator(dissolved(first), dissolved(second)).select("area"))
+        assert sum(area for (area,) in areas) == len(squares)
 
 
 def test_spatial_semi_join_keeps_whole_rows_with_equal_keys(spark):

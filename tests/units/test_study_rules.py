@@ -4,7 +4,7 @@ import pytest
 
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
-from tests.support.shapes import box
+from tests.support.shapes import box, polygon
 from tideline.plans.protection import ProtectionLedger, ProtectionStudy, protection_overlay
 from tideline.plans.territories import audit_exclusions
 from tideline.sources.tables import StudySettings
@@ -57,6 +57,15 @@ def test_matched_areas_count_for_neighbours_and_unmatched_ones_for_nobody(sea):
     )
 
 
+def test_a_touch_on_a_slanted_edge_survives_the_rounding_of_clipped_corners(spark):
+    waters = polygon([(0, 0), (21, 7), (0, 7)])
+    touching = [polygon([(3 * y, y), (3 * y, y - 1), (3 * y + 1, y - 1)]) for y in (n / 8 for n in range(2, 52))]
+    eez = frame(spark, "eez", [{"fid": 1, "iso_ter1": "AAA", "pol_type": "200NM", "geometry": waters}])
+    ebsa = frame(spark, "ebsa", [{"fid": 1, "geometry": box(0.1, -1, 19.7, 9)}])
+    mpa = frame(spark, "mpa", [{"fid": fid, "iso3": "AAA", "geometry": shape} for fid, shape in enumerate(touching)])
+    assert ProtectionStudy.prepare(eez, ebsa, mpa, SETTINGS).matched().select("fid").distinct().count() == 50
+
+
 def test_overlay_without_patched_waters_and_resumed_from_saved_layers(spark, sea, output):
     expected = [("AAA", "full", 1.0), ("AAA", "partial", 1.5), ("BBB", "full", 1.5)]
     assert_rows(protection_overlay(*sea, SETTINGS, output, hide_patched=True), expected)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions import geometry as geo
+from tideline.operators.layers import explode_polygons
+from tideline.runtime import with_costly
 
 
 def sample_points(pieces: DataFrame, key: str, points: int) -> DataFrame:
@@ -31,8 +33,7 @@ def sample_points(pieces: DataFrame, key: str, points: int) -> DataFrame:
         return (F.col(f"square_{axis}") + offset) * F.col("spacing")
 
     return (
-        pieces.select(key, "geometry", "box")
-        .distinct()
+        with_costly(explode_polygons(pieces.select(key, "geometry").distinct()), box=geo.measure("geometry").box)
         .join(spacing, key)
         .withColumn("square_x", squares("x"))
         .withColumn("square_y", squares("y"))

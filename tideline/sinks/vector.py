@@ -86,7 +86,12 @@ def write_geopackages(
 def exported_files(spark: SparkSession, folder: str) -> DataFrame:
     """The current files of an export, as a file table for :mod:`tideline.sources.vector`."""
     listing = spread(spark.read.schema(_LISTING).parquet(f"{folder}/files"))
-    return listing.select("file_path", call("file_read", "file_path").alias("content"))
+    return listing.select("file_path", call("file_read", _location(spark, folder)).alias("content"))
+
+
+def _location(spark: SparkSession, folder: str) -> Column:
+    """Listed paths are relative to the export, so that it can be moved or copied."""
+    return F.concat(F.lit(f"{qualified(spark, folder)}/"), "file_path")
 
 
 def _export(
@@ -108,10 +113,10 @@ def _export(
 
     version = f"version-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     subfolder = F.concat(F.lit(f"{by}="), F.url_encode("part"))
-    path = F.concat_ws("/", F.lit(qualified(layer.sparkSession, folder)), F.lit(version), subfolder, "name")
-    size = call("file_write", path, "content")
+    named = files.withColumn("file_path", F.concat_ws("/", F.lit(version), subfolder, "name"))
+    size = call("file_write", _location(layer.sparkSession, folder), "content")
     # The checkpoint writes all files before the old list is touched.
-    written = checkpoint(files.select("part", path.alias("file_path"), "n_features", size.alias("n_bytes")))
+    written = checkpoint(named.select("part", "file_path", "n_features", size.alias("n_bytes")))
     return save(written, f"{folder}/files")
 
 
