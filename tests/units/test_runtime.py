@@ -21,9 +21,10 @@ def test_the_sessions_setting_is_the_scratch_space():
 
 
 def test_tables_beyond_their_bound_are_neither_broadcast_nor_collected(spark):
-    table = spark.range(10)
-    assert runtime.broadcast_if_small(table, 9) is table
-    assert runtime.broadcast_if_small(table, 10) is not table
+    table = spark.range(10).selectExpr("id", "if(id < 2, repeat('é', 100), NULL) AS text")
+    assert runtime.size_in_bytes(table) == 560
+    assert runtime.broadcast_if_small(table, 559) is table
+    assert runtime.broadcast_if_small(table, 560) is not table
     with pytest.raises(ValueError, match="at most 9 numbers"):
         runtime.collect_bounded(table, 9, "numbers")
 

@@ -173,10 +173,12 @@ def test_link_clusters_with_and_without_condensing(spark, shapes, repaired, max_
     assert_rows(result, least_connected(repaired, links).items())
 
 
-def test_nearest_at_any_distance(spark, plane, shapes, repaired):
+@pytest.mark.parametrize("crowd", [0, 150])
+def test_nearest_at_any_distance(spark, plane, shapes, repaired, crowd):
     random = Random(6)
     targets = [blob(random, random.uniform(-170, 170), random.uniform(-80, 80), 3) for _ in range(15)]
     targets += [None, box(0.4, 0.4, 0.5, 0.5), box(0.4, 0.4, 0.5, 0.5), box(-1.3, 1, -1.2, 1.1)]
+    targets += [blob(random, random.gauss(-0.3, 0.003), random.gauss(0.7, 0.003), 1e-4) for _ in range(crowd)]
     goals = {fid: plane.read(wkb) for fid, wkb in enumerate(targets) if wkb}
     best = {fid: min(goals, key=lambda goal: round(shape.distance(goals[goal]), 9)) for fid, shape in repaired.items()}
     result = nearest(layer(spark, shapes), "fid", layer(spark, targets).toDF("target", "geometry"), "target")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,12 +14,13 @@ from tideline.functions import geometry as geo
 from tideline.operators.cells import CellGrid
 from tideline.operators.components import with_component
 from tideline.operators.spatial_join import candidate_pairs
-from tideline.runtime import checkpoint, checkpoint_all, with_costly
+from tideline.runtime import broadcast_if_small, checkpoint, checkpoint_all, with_costly
 
 MAX_CELL_PIECES = 512
 
-# Sides, in degrees, of the nested blocks that the nearest-neighbour search descends through.
-_BLOCK_SIZES = (512.0, 64.0, 8.0, 1.0, 0.125)
+# Sides, in degrees, of the nested blocks that the nearest-neighbour search may descend through.
+_BLOCK_SIZES = tuple(512 / 8**level for level in range(9))
+_MAX_BLOCK_PIECES = 32
 _DISTANCE_DECIMALS = 9
 
 
@@ -36,10 +37,11 @@ def link_clusters(
         raise ValueError("the link distance must be positive")
     grid = CellGrid(max(2.0 ** math.ceil(math.log2(8 * distance)), 1 / 16))
     pieces = checkpoint(grid.cut(layer.select(*by, F.col(id_column).alias("node"), "geometry")))
-    crowded = pieces.groupBy(*by, "cell").count().where(F.col("count") > max_cell_pieces)
+    crowded = checkpoint(pieces.groupBy(*by, "cell").count().where(F.col("count") > max_cell_pieces))
     if crowded.isEmpty():
         links = _links(pieces, grid, by, distance)
     else:
+        crowded = broadcast_if_small(crowded)
         condensed, inner_links = _condense(pieces.join(crowded, [*by, "cell"], "left_semi"), by, distance)
         sparse = pieces.join(crowded, [*by, "cell"], "left_anti").drop("area")
         links = _links(sparse.unionByName(condensed), grid, by, distance).union(inner_links)
@@ -80,14 +82,15 @@ def nearest(sources: DataFrame, source_id: str, targets: DataFrame, target_id: s
     world = F.array(*[_block(F.lit(x), F.lit(y), _BLOCK_SIZES[0]) for x, y in product((-1.0, 1.0), repeat=2)])
     frontier = origins.select(source_id, "cell", "box", "anchor", F.explode(world).alias("block"))
     x, y = boxes.centre(F.col("other_box"))
-    for outer, inner in zip(_BLOCK_SIZES, _BLOCK_SIZES[1:]):
+    sizes = _useful_sizes(goals, x, y)
+    for outer, inner in pairwise(sizes):
         blocks = goals.groupBy(_block(x, y, outer).alias("block"), _block(x, y, inner).alias("child")).agg(
             boxes.enclosing(F.col("other_box")).alias("other_box"), F.min("other_anchor").alias("other_anchor")
         )
         # The globe has only 64,800 blocks of one degree, whatever the number of targets.
         reached = frontier.join(F.broadcast(blocks) if inner >= 1 else blocks, "block")
         frontier = _prune(reached, source_id).select(source_id, "cell", "box", "anchor", F.col("child").alias("block"))
-    finalists = _prune(frontier.join(goals.withColumn("block", _block(x, y, _BLOCK_SIZES[-1])), "block"), source_id)
+    finalists = _prune(frontier.join(goals.withColumn("block", _block(x, y, sizes[-1])), "block"), source_id)
     measured = with_costly(
         finalists.join(origins.select(source_id, "cell", "geometry"), [source_id, "cell"]),
         distance=geo.distance("geometry", "other_geometry"),
@@ -101,6 +104,14 @@ def _anchored(layer: DataFrame, id_column: str) -> DataFrame:
     return CellGrid().cut(layer.select(id_column, "geometry")).withColumn("anchor", geo.inner_point("geometry"))
 
 
+def _useful_sizes(goals: DataFrame, x: Column, y: Column) -> tuple[float, ...]:
+    """The block sizes down to the first whose fullest block is small, or no fuller than any finer one's."""
+    blocks = F.posexplode(F.array(*[_block(x, y, size) for size in _BLOCK_SIZES])).alias("level", "block")
+    fullest = dict(goals.select(blocks).groupBy("level", "block").count().groupBy("level").max("count").collect())
+    enough = max(_MAX_BLOCK_PIECES, min(fullest.values(), default=0))
+    return _BLOCK_SIZES[: 1 + min((level for level, count in fullest.items() if count <= enough), default=0)]
+
+
 def _block(x: Column, y: Column, size: float) -> Column:
     return F.shiftleft(F.floor(x / size), 32) + F.floor(y / size)
 

@@ -14,7 +14,7 @@ from tideline.functions import geometry as geo
 from tideline.functions.jvm import call
 from tideline.operators.cells import CellGrid
 from tideline.operators.rasters import GRID_FIELDS, PIXEL, grids_by_block
-from tideline.runtime import MAX_BROADCAST_ROWS, checkpoint
+from tideline.runtime import MAX_BROADCAST_BYTES, checkpoint, size_in_bytes
 
 _BLOCKS = CellGrid(4.0)
 
@@ -49,16 +49,17 @@ def _rasterize(zones: DataFrame, grids: DataFrame, cells: CellGrid, function: st
 
 
 class ZoneIndex:
-    """A stored assignment of pixels to zones, which is broadcast if it is counted to be small enough."""
+    """A stored assignment of pixels to zones, which is broadcast if it is measured to be small enough."""
 
-    def __init__(self, assignment: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> None:
+    def __init__(self, assignment: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         self._assignment = checkpoint(assignment)
-        self._max_rows = max_broadcast_rows
-        self._small = self._assignment.count() <= max_broadcast_rows
+        self._max_bytes = max_broadcast_bytes
+        self._small = size_in_bytes(self._assignment) <= max_broadcast_bytes
 
     def attach(self, pixels: DataFrame, how: str = "inner") -> DataFrame:
         """Each pixel row once per zone that holds it."""
-        return pixels.join(F.broadcast(self._assignment) if self._small else self._assignment, PIXEL, how)
+        # Spark would size the assignment by the shapes that it came from, which can be far smaller.
+        return pixels.join(self._assignment.hint("broadcast" if self._small else "merge"), PIXEL, how)
 
     def narrow(self, pixels: DataFrame) -> DataFrame:
         """Drop rows far from every zone while scanning, so that the open sea is never shuffled.
@@ -70,7 +71,7 @@ class ZoneIndex:
         for bits in (3, 6, 9):
             block = {"_x": F.shiftright("px", bits), "_y": F.shiftright("py", bits)}
             blocks = checkpoint(self._assignment.withColumns(block).select("grid_id", *block).distinct())
-            if blocks.count() <= self._max_rows:
+            if size_in_bytes(blocks) <= self._max_bytes:
                 near = pixels.withColumns(block).join(F.broadcast(blocks), blocks.columns, "left_semi")
                 return near.drop(*block)
         return pixels

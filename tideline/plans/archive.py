@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,22 +36,27 @@ def fetch_archive(paths: DataFrame, base_url: str, connections: int = 8) -> Data
     )
 
 
-def download_tsm(manifest_files: DataFrame, archive: DataFrame, output: str) -> DataFrame:
-    """Copy the listed files from the archive to the table ``landed``, and account for every name.
+def look_up_archive(paths: DataFrame, archive: DataFrame) -> DataFrame:
+    """Like :func:`fetch_archive`, from an archive that is held as a file table."""
+    return archive.join(broadcast_if_small(paths.select("file_path")), "file_path", "left_semi")
+
+
+def download_tsm(manifest_files: DataFrame, fetch: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
+    """Add the listed files to the table ``landed``, and account for every name.
 
-    A restart takes only what has not landed. What the archive cannot deliver is saved in
-    ``failed_downloads``. Rows hold archive paths only, never a URL or a login.
+    ``fetch`` turns archive paths into a file table, and is asked only for what has not landed yet. What
+    it cannot deliver is saved in ``failed_downloads``. Rows hold paths only, never a URL or a login.
     """
-    spark, listed = archive.sparkSession, checkpoint(listed_tsm_files(manifest_files))
+    spark, listed = manifest_files.sparkSession, checkpoint(listed_tsm_files(manifest_files))
 
     def landed() -> DataFrame:
-        return load(spark, f"{output}/landed", "file_name string, n_bytes long, sha256 string")
+        return load(spark, f"{output}/landed", "file_path string, n_bytes long, sha256 string")
 
-    wanted = broadcast_if_small(listed.join(landed(), "file_name", "left_anti"))
-    arrivals = archive.where(F.col("content").isNotNull()).join(wanted, "file_path")
+    fetched = fetch(listed.join(landed(), "file_path", "left_anti")).where(F.col("content").isNotNull())
+    arrivals = fetched.select(names.base_name("file_path").alias("file_name"), "file_path", "content")
     digests = {"n_bytes": F.length("content").cast("long"), "sha256": F.sha2("content", 256)}
-    arrivals.select("file_name", "content").withColumns(digests).write.mode("append").parquet(f"{output}/landed")
-    report = listed.join(landed(), "file_name", "left").select(
+    arrivals.withColumns(digests).write.mode("append").parquet(f"{output}/landed")
+    report = listed.join(landed(), "file_path", "left").select(
         "file_name",
         "n_listed",
         F.col("file_path").alias("remote_path"),

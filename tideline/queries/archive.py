@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,16 @@ def tsm_manifest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.listed_tsm_files(_manifests(Tables(spark, data_dir)))
 
 
-def tsm_download(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land every file that the manifests name, surviving failures and restarts."""
+def tsm_download(
+    spark: SparkSession, data_dir: str, output: str | None = None, base_url: str | None = None
+) -> DataFrame:
+    """Land every file that the manifests name, from a URL or the archive table, surviving failures and restarts."""
     tables = Tables(spark, data_dir)
-    return archive.download_tsm(_manifests(tables), tables["raster_files"], output or new_folder(spark))
+    if base_url:
+        fetch = partial(archive.fetch_archive, base_url=base_url)
+    else:
+        fetch = partial(archive.look_up_archive, archive=tables["raster_files"])
+    return archive.download_tsm(_manifests(tables), fetch, output or new_folder(spark))
 
 
 def tsm_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

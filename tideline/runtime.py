@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 _TUNING = {
     # Lets Spark remove a checkpoint once nothing reads it any more.
@@ -74,9 +74,16 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of narrow rows, and mark it for broadcast only if it is within the bound."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def size_in_bytes(df: DataFrame) -> int:
+    """Measure a stored table of flat rows: eight bytes per value, plus the length of all text and binary."""
+    lengths = [F.octet_length(column(name)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    n_rows, *totals = df.agg(F.count("*"), *map(F.sum, lengths)).first()
+    return 8 * len(df.columns) * n_rows + sum(total or 0 for total in totals)
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast only if its measured size is within the bound."""
+    return F.broadcast(df) if size_in_bytes(df) <= max_bytes else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tideline.plans import products
 from tideline.plans.ingest import load_files
+from tideline.runtime import spread
 from tideline.sinks.collection import RasterCollection
 from tideline.sinks.tables import load
 from tideline.streaming.batches import start_batches
@@ -27,7 +28,8 @@ class ArrivingRasters:
 
     def apply(self, files: DataFrame, batch_no: int) -> None:
         """Load one batch of product files."""
-        load_files(files, self.collection, F.lit(f"batch-{batch_no}"), f"{self._folder}/arrivals/batch_no={batch_no}")
+        report_path = f"{self._folder}/arrivals/batch_no={batch_no}"
+        load_files(spread(files), self.collection, F.lit(f"batch-{batch_no}"), report_path)
 
     def quarantine(self) -> DataFrame:
         """The files and variables that were skipped, with the reason as ``status``."""
