@@ -16,7 +16,7 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     session = (
         session_builder()
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

@@ -7,12 +7,13 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.frames import frame, layer
 from tests.support.shapes import BOW_TIE, EMPTY, box, polygon, ring
-from tideline.formats import geopackage
+from tideline.formats import geopackage, shapefile
 from tideline.functions import geometry as geo
 from tideline.plans import exchange
 from tideline.sinks import tables
@@ -85,6 +86,22 @@ def test_a_large_export_is_cut_into_files_and_a_rerun_replaces_it(spark, output)
     assert read_shapefiles(exported_files(spark, output)).count() == 2 and notes.exists()
 
 
+def test_a_task_that_dies_between_files_is_retried_without_leftovers(spark, output, monkeypatch):
+    write_set = shapefile.write_set
+
+    def die_halfway(fields, rows):
+        if TaskContext.get().attemptNumber() == 0 and int(rows[0][0]) > 50:
+            raise InterruptedError
+        return write_set(fields, rows)
+
+    monkeypatch.setattr(shapefile, "write_set", die_halfway)
+    listing = write_shapefiles(layer(spark, [box(0, 0, 1, 1)] * 100).coalesce(1), output, order=["fid"], max_bytes=2000)
+    on_disk = [(str(path.relative_to(output)),) for path in Path(output).glob("version-*/part-*")]
+    assert_rows(listing.select("file_path"), on_disk)
+    read_back = read_shapefiles(exported_files(spark, output)).select(F.col("attributes")["fid"])
+    assert_rows(read_back, [(str(fid),) for fid in range(100)])
+
+
 def test_a_failed_export_leaves_the_last_one_intact(spark, output):
     write_geopackages(layer(spark, [BOW_TIE]), output, "shapes")
     with pytest.raises(Exception, match="WKB"):

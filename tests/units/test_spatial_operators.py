@@ -49,7 +49,9 @@ def repaired(plane, shapes):
 @pytest.fixture(scope="module", params=["coarse", "fine", "quartered"])
 def grid(request, spark, shapes):
     if request.param == "quartered":
-        return CellGrid.fit(layer(spark, shapes), size=4, max_coords=1)
+        fitted = CellGrid.fit(layer(spark, shapes), size=4, max_coords=1)
+        assert fitted.quartered
+        return fitted
     return CellGrid(8 if request.param == "coarse" else 0.25)
 
 

@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from tideline.functions import boxes
 from tideline.functions import geometry as geo
 from tideline.functions.jvm import call
-from tideline.runtime import other_columns
+from tideline.runtime import estimated_bytes, other_columns
 
 MAX_DEPTH = 14
 MAX_QUARTERED_CELLS = 250_000
 
+_COORD_BYTES = 16
+_FEW_CELLS = 8
+
 # A cell id is 4 bits of level, then 29 bits each of offset column and row, as in Cells.java.
 _AXIS_BITS = 29
 _AXIS_OFFSET = 1 << (_AXIS_BITS - 1)
@@ -47,9 +50,12 @@ class CellGrid:
 
         A polygon weighs only on cells much larger than itself, because smaller ones would cut it up
         without parting it from its neighbours. The heaviest cells come first if there are too many
-        to list. The grid only balances the work; no result depends on it.
+        to list, and layers that would fill only a few cells in all are not even counted. The grid only
+        balances the work; no result depends on it.
         """
         shapes = reduce(DataFrame.union, [layer.select("geometry") for layer in layers])
+        if estimated_bytes(shapes) <= _FEW_CELLS * max_coords * _COORD_BYTES:
+            return cls(size)
         box = F.col("box")
         extent = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin, F.lit(size / 2 ** (MAX_DEPTH + 1)))
         x, y = boxes.centre(box)

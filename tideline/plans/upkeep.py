@@ -16,13 +16,13 @@ from tideline.operators.components import with_component
 from tideline.operators.spatial_join import candidate_pairs, points_in, total_overlap
 from tideline.operators.tables import from_values
 from tideline.plans.protection import is_full
-from tideline.runtime import checkpoint, checkpoint_all, with_costly
+from tideline.runtime import checkpoint, checkpoint_all, spread_by, with_costly
 from tideline.sinks.tables import save
 
 MAX_COORDS = 1000
 """The number of coordinates beyond which map and statistics services refuse a feature."""
 
-_PAIRS_PER_SALT = 512
+_PAIRS_PER_SALT = 128
 
 
 def quality_report(named_layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -163,9 +163,9 @@ def _row_pairs(shape_pairs: DataFrame, rows: DataFrame, fields: list[str]) -> Da
     salt = F.pmod(F.xxhash64("fid"), n_salts).alias("salt")
     firsts = rows.select(F.col("shape_key").alias("shape_a"), F.struct(*fields).alias("a"))
     seconds = rows.select(F.col("shape_key").alias("shape_b"), salt, F.struct(*fields).alias("b"))
+    salted = shape_pairs.join(firsts, "shape_a").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return (
-        shape_pairs.join(firsts, "shape_a")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        spread_by(salted, "shape_b", "salt")
         .join(seconds, ["shape_b", "salt"])
         .where((F.col("shape_a") != F.col("shape_b")) | (F.col("a.fid") < F.col("b.fid")))
     )

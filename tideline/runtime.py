@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+_LEAST_SHARE_BYTES = 64 << 10
+_ROW_GROUP_BYTES = 128 << 20
+
 _TUNING = {
     # Lets Spark remove a checkpoint once nothing reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -94,14 +97,24 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate from file sizes. It costs no job, and is fit to tune by but not to rely on."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly to process.
+    """Share a scan whose rows are costly to process among the cores.
 
-    Spark cuts a small table into about one split per core, but only those that begin a row group
-    get rows. A large table has many full splits, and is not shuffled.
+    A small table has too few row groups to occupy them. A large one has enough, and is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan)
+    shares = min(cores, size // _LEAST_SHARE_BYTES)
+    return scan.repartition(shares) if shares > 1 and size < cores * _ROW_GROUP_BYTES else scan
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition for a join whose output dwarfs its input, in a way that Spark does not merge again."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def with_costly(df: DataFrame, **columns: Column) -> DataFrame:

@@ -90,7 +90,7 @@ class Tables:
         return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
 
     def spread(self, name: str) -> DataFrame:
-        """A table whose rows are costly to process, in at least as many partitions as there are cores."""
+        """A table whose rows are costly to process, shared among the cores."""
         return spread(self[name])
 
     def stream(self, name: str, max_bytes_per_batch: int = 256 << 30) -> DataFrame:
