@@ -27,13 +27,13 @@ def test_numbering_a_hot_key_across_partitions(spark, configure):
     assert_rows(with_position(df, [F.desc("fid")], "n"), [(*row, n) for n, row in enumerate(descending)])
 
 
-@pytest.mark.parametrize("max_task_links", [10_000, 50])
-def test_components_of_chains_hubs_and_loners(spark, max_task_links):
+@pytest.mark.parametrize("links_per_task", [10_000, 50])
+def test_components_of_chains_hubs_and_loners(spark, links_per_task):
     nodes = Random(2).sample(range(-5000, 5000), 900)
     chain, hub = nodes[:500], nodes[500:800]
     links = [*zip(chain, chain[1:]), *[(hub[0], spoke) for spoke in hub], *zip(nodes[800:840], nodes[840:880])]
     table = frame(spark, "node long", [(node,) for node in nodes])
-    result = with_component(table, "node", frame(spark, "a long, b long", links * 2), max_task_links=max_task_links)
+    result = with_component(table, "node", frame(spark, "a long, b long", links * 2), links_per_task=links_per_task)
     assert_rows(result, least_connected(nodes, links).items())
 
 

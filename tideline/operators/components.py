@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,29 +13,28 @@ from pyspark.sql import functions as F
 
 from tideline.runtime import checkpoint
 
-MAX_TASK_LINKS = 4_000_000
+LINKS_PER_TASK = 500_000
 
 
 def with_component(
-    df: DataFrame, node: str, links: DataFrame, name: str = "component", max_task_links: int = MAX_TASK_LINKS
+    df: DataFrame, node: str, links: DataFrame, name: str = "component", links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
     """Add the least node that each row's ``node`` is connected to by ``links``, a table of two node ids.
 
-    Each pass merges every node into its neighbour with the least hash. That shrinks any graph by a
-    constant factor, however long its chains, and a hub costs only a partial aggregate. What remains
-    once at most ``max_task_links`` links are counted is finished in one task.
+    In each pass the links are dealt out to as many tasks as they fill. Every node merges into the one
+    with the least hash that any task finds connected to it, and the links are rewritten, until none
+    is left. A pass shrinks any graph by a constant factor at least, however long its chains, and a
+    hub costs only a partial aggregate.
     """
-    links = checkpoint(_distinct_links(links.toDF("a", "b")))
+    links = checkpoint(_proper_links(links.toDF("a", "b")))
     passes = []
-    while links.count() > max_task_links:
-        merged = checkpoint(_merge_into_neighbours(links, seed=len(passes)))
-        links = checkpoint(_distinct_links(_relabel(_relabel(links, "a", merged), "b", merged)))
-        passes.append(merged)
-    labels = links.coalesce(1).mapInArrow(_label_remainder, "node long, label long")
-    if passes:
-        for merged in reversed(passes):
-            labels = checkpoint(_relabel(merged, "label", labels))
-        labels = _relabel(labels, "label", labels.groupBy("label").agg(F.min("node")))
+    while n_links := links.count():
+        passes.append(checkpoint(_merge_in_tasks(links, math.ceil(n_links / links_per_task), seed=len(passes))))
+        links = checkpoint(_proper_links(_relabel(_relabel(links, "a", passes[-1]), "b", passes[-1])).distinct())
+    labels = passes.pop() if passes else links.toDF("node", "label")
+    for merged in reversed(passes):
+        labels = checkpoint(_relabel(merged, "label", labels))
+    labels = _relabel(labels, "label", labels.groupBy("label").agg(F.min("node")))
     return _relabel(df.withColumn(name, F.col(node)), name, labels)
 
 
@@ -49,28 +50,32 @@ def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
+def _proper_links(links: DataFrame) -> DataFrame:
     ends = F.least("a", "b").cast("long").alias("a"), F.greatest("a", "b").cast("long").alias("b")
-    return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    return links.where(F.col("a") != F.col("b")).select(*ends)
 
 
-def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Label each node with whichever of itself and its neighbours has the least hash."""
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    winner = F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b"))
-    ends = links.withColumn("node", F.explode(F.array("a", "b")))
-    return ends.groupBy("node").agg(F.min_by(winner, F.least(hash_a, hash_b)).alias("label"))
+def _merge_in_tasks(links: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """The ``label`` that each ``node`` merges into."""
+    rank = partial(F.xxhash64, F.lit(seed))
+    dealt = links.repartition(tasks).select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"))
+    found = dealt.mapInArrow(_label_task, "node long, label long")
+    return found.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))
 
 
 def _relabel(df: DataFrame, name: str, mapping: DataFrame) -> DataFrame:
     """Replace the values of a column by a two-column mapping. Values that it lacks stay."""
-    joined = df.join(mapping.toDF("_old", "_new"), F.col(name) == F.col("_old"), "left")
+    # A null-safe join shuffles both sides anew, which lets Spark split the partition of a hub.
+    joined = df.join(mapping.toDF("_old", "_new"), F.col(name).eqNullSafe(F.col("_old")), "left")
     return joined.withColumn(name, F.coalesce("_new", name)).drop("_old", "_new")
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if ends:
-        nodes, positions = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
+def _label_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = [np.column_stack([values.to_numpy() for values in batch.columns]) for batch in batches]
+    if parts:
+        ends, ranks = np.hsplit(np.concatenate(parts), 2)
+        # The hash of a long is one to one, so ranks tell nodes apart.
+        _, firsts, positions = np.unique(ranks.ravel(), return_index=True, return_inverse=True)
+        nodes = ends.ravel()[firsts]
         labels = least_connected(len(nodes), positions[0::2], positions[1::2])
         yield pa.record_batch({"node": nodes, "label": nodes[labels]})
