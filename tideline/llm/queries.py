@@ -57,7 +57,7 @@ def toxicity_severity(spark: SparkSession, data_dir: str, levels: int = 3) -> Da
     """Whether each document is toxic, and how severely from 0 to ``levels``, as learnt from the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     examples = toxicity.gather_examples(docs, read_table(spark, data_dir, "labels"), grade="toxic")
-    return toxicity.fit(examples.graded_by_density(levels)).score(docs).drop("text")
+    return toxicity.fit(toxicity.refine_grades(examples, levels)).score(docs).drop("text")
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ MAX_FEATURES = 2048
 _FEATURE_BITS = 24
 _PREFIX_BYTES = (4, 6)
 _LEAST_FLAGGED = 2
-_MARKER_PRECISION = 0.9
 _STEPS = 300
 _SCORES = "toxic boolean, toxic_probability double, expected_severity double, severity_grade int"
 
@@ -41,20 +40,6 @@ class Examples:
     n_words: np.ndarray
     grades: np.ndarray
 
-    def graded_by_density(self, levels: int) -> Examples:
-        """For labels that only flag texts: split the flagged ones into grades 1 to ``levels`` of equal size.
-
-        The grade rises with the density of markers, which are features that hardly any other text has.
-        """
-        flagged, size = self.grades > 0, len(self.features)
-        if not flagged.any():
-            return self
-        precision = np.bincount(self.columns, flagged[self.rows], size) / (np.bincount(self.columns, None, size) + 1)
-        hits = np.bincount(self.rows, self.counts * (precision >= _MARKER_PRECISION)[self.columns], len(flagged))
-        density = hits / np.maximum(self.n_words, 1)
-        cuts = np.quantile(density[flagged], np.arange(1, levels) / levels)
-        return replace(self, grades=flagged * (1 + np.searchsorted(cuts, density)))
-
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -155,6 +140,21 @@ def fit(examples: Examples, penalty: float = 0.3) -> SeverityModel:
     return SeverityModel(examples.features, *unpack(minimize(loss_and_gradient, np.zeros(size + top), _STEPS)))
 
 
+def refine_grades(examples: Examples, levels: int) -> Examples:
+    """For labels that only flag texts: split the flagged ones into grades 1 to ``levels`` of equal size.
+
+    The grade rises with the amount of abuse that a model of the flags alone finds in a text. Where
+    annotators have graded severity themselves, their grades are better.
+    """
+    flagged = examples.grades > 0
+    if not flagged.any():
+        return examples
+    amounts = fit(examples).weights[examples.columns] * _values(examples.counts, examples.n_words[examples.rows])
+    scores = np.bincount(examples.rows, amounts, len(flagged))
+    cuts = np.quantile(scores[flagged], np.arange(1, levels) / levels)
+    return replace(examples, grades=flagged * (1 + np.searchsorted(cuts, scores)))
+
+
 def _telling_features(texts: DataFrame, count: int) -> np.ndarray:
     """The features whose texts are flagged more often than chance allows, by the most standard deviations."""
 
