@@ -82,7 +82,7 @@ def fit(
     # In these units the loss curves about alike in all weights, whether a feature is rare or common.
     units = ((1 + uses / 20) ** -0.25 * (np.arange(len(uses)) > 0))[:, None]
     # Modest transitions leave few tokens open in decoding.
-    penalties = np.append(np.full(n_features, penalty), np.full(n_states, 200 * penalty))[:, None]
+    penalties = np.append(np.full(n_features, penalty), np.full(n_states, 20 * penalty))[:, None]
     weights, transitions = unpack(minimize(loss_and_gradient, np.zeros(len(uses) * n_states), steps))
     return ChainModel(weights.astype(np.float32), transitions.astype(np.float32))
 

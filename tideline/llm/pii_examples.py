@@ -71,7 +71,7 @@ _COMMON_WORDS = (
 ).split()
 
 
-def starter_table(spark: SparkSession, n_rows: int = 2000, seed: int = 0) -> DataFrame:
+def starter_table(spark: SparkSession, n_rows: int = 2500, seed: int = 0) -> DataFrame:
     """Rows of ``text`` and ``spans``, with seven kinds of personal data among harmless look-alikes."""
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     random = Random(seed)
@@ -82,8 +82,11 @@ def starter_table(spark: SparkSession, n_rows: int = 2000, seed: int = 0) -> Dat
 def example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
     """A line of filler with a harmless phrase in it and, mostly, one piece of personal data."""
     harmless = [_filler(random), _fill(random.choice(_HARMLESS.split("|")), random), _filler(random)]
-    if random.random() < 0.3:
-        return " ".join(filter(None, harmless)), []
+    if random.random() < 0.35:
+        # Headlines and lists show that capitals alone make no name.
+        harmless.append(_filler(random, most=14, capitalised=random.choice([0.05, 0.6, 1])))
+        line = " ".join(filter(None, harmless))
+        return line[0].upper() + line[1:], []
     kind = random.choices(list(_PHRASES), [3 + phrases.count("|") for phrases in _PHRASES.values()])[0]
     cue, _, tail = random.choice(_PHRASES[kind].split("|")).partition(f"{{{kind}}}")
     before, after = random.sample([harmless, [_filler(random)]], 2)
@@ -110,11 +113,11 @@ def _fill(form: str, random: Random) -> str:
     return re.sub(r"\{(\w+)\}|[#^~¤]", value, form)
 
 
-def _filler(random: Random) -> str:
+def _filler(random: Random, most: int = 5, capitalised: float = 0.05) -> str:
     words: list[str] = []
-    for _ in range(random.randint(0, 5)):
+    for _ in range(random.randint(0, most)):
         word = random.choice(_COMMON_WORDS) if random.random() < 0.35 else made_up_word(random)
-        if words and (words[-1].endswith(".") or random.random() < 0.05):
+        if words and (words[-1].endswith(".") or random.random() < capitalised):
             word = word.capitalize()
         words.append(word + random.choice(["", "", "", "", "", ",", "."]))
     return " ".join(words)
