@@ -24,7 +24,7 @@ def codec(request):
 def assert_like_the_library(codec, texts):
     library, encoder, decoder = codec
     expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
-    ids = encoder(pa.array(texts))
+    ids = pa.concat_arrays(encoder(pa.array(texts)))
     assert ids.to_pylist() == expected
     assert decoder(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
@@ -33,8 +33,8 @@ def test_odd_and_tricky_texts(codec):
     assert_like_the_library(codec, [*ODD_TEXTS[1:], *TRICKY, prose(Random(0), 3000), prose(Random(1), 999).replace(" ", "")])
 
 
-def test_every_latin_character_in_context(codec):
-    assert_like_the_library(codec, [f"{chr(code)} a{chr(code)}B 1{chr(code)}'s" for code in range(0x400)])
+def test_every_european_character_in_context(codec):
+    assert_like_the_library(codec, [f"{chr(code)} a{chr(code)}B 1{chr(code)}'s B{chr(code)}." for code in range(0x500)])
 
 
 def test_equal_ranks_merge_from_the_left_alone_and_in_step(codec):
@@ -48,10 +48,9 @@ def test_any_text(codec, texts):
     assert_like_the_library(codec, texts)
 
 
-def test_forgetting_words_changes_nothing(codec, monkeypatch):
-    monkeypatch.setattr(tokenizer, "_CACHE_BYTES", 0)
-    for seed in range(3):
-        assert_like_the_library(codec, [prose(Random(seed), 200)])
+def test_the_size_of_a_pool_changes_nothing(codec, monkeypatch):
+    monkeypatch.setattr(tokenizer, "POOL_BYTES", 3000)
+    assert_like_the_library(codec, [prose(Random(seed), 200) for seed in range(9)] + [""] * 30)
 
 
 def test_tables_with_nulls_repeats_and_clashing_columns(spark):

@@ -37,20 +37,20 @@ def with_computed(
     values: Column,
     compute: Callable[[pa.Array], Mapping[str, Any]],
     schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    cut: Callable[[pa.Array], Iterator[pa.Array]] | None = None,
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same name.
 
     ``compute`` gets a slice of ``values``, which are strings, binaries or lists and never null, and
-    returns each new column by name. It runs once per row, however often the columns are used.
+    returns each new column by name. It runs once per row, however often the columns are used. Another
+    way to ``cut`` a batch may also convert its values.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch, slice_bytes):
-                computed = compute(part)
+            for computed in map(compute, (cut or slices)(batch)):
                 arrays = [pa.array(computed[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 

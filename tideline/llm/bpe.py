@@ -7,8 +7,6 @@ A merge changes three leaves, each in logarithmic time, so a piece of n bytes co
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -33,8 +31,7 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     replaced. There is no shuffle.
     """
     encoder, _ = _codec(tokenizer_file)
-    schema = "ids array<int>"
-    return with_computed(docs, text_of("text"), lambda texts: {"ids": encoder(texts)}, schema, tokenizer.SLICE_BYTES)
+    return with_computed(docs, text_of("text"), lambda ids: {"ids": ids}, "ids array<int>", cut=encoder)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -51,12 +48,11 @@ def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``encode`` and ``decode`` in one pass. Adds ``packed_ids``, as little-endian 32-bit bytes, and ``decoded``."""
     encoder, decoder = _codec(tokenizer_file)
 
-    def compute(texts: pa.Array) -> dict:
-        ids = encoder(texts)
+    def compute(ids: pa.ListArray) -> dict:
         packed = binary_array(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy().astype(np.int64))
         return {"packed_ids": packed, "decoded": decoder(ids)}
 
-    return with_computed(docs, text_of("text"), compute, "packed_ids binary, decoded string", tokenizer.SLICE_BYTES)
+    return with_computed(docs, text_of("text"), compute, "packed_ids binary, decoded string", cut=encoder)
 
 
 class Merges:
@@ -73,8 +69,8 @@ class Merges:
         self._pair_index = pd.Index(list(self._rank_of), np.int64)
         self._ranks = np.array([*self._rank_of.values(), self._no_rank])
 
-    def __call__(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = bytes_of(pa.array(pieces, pa.large_binary()))
+    def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = bytes_of(pieces)
         lengths, symbols = np.diff(offsets), self._byte_ids[data]
         symbols[offsets[1:] - 1] = self._last_byte_ids[data[offsets[1:] - 1]]
         heights = np.ceil(np.log2(lengths + 2)).astype(int)

@@ -7,7 +7,8 @@ last, so a store that has it is complete.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from tokenizers.models import Model
 
 from tideline.llm import tokenizer
-from tideline.llm.batches import bytes_of, list_array, offsets_of, slices, text_of
+from tideline.llm.batches import bytes_of, list_array, offsets_of, text_of
+from tideline.llm.ordering import range_number, range_starts
 from tideline.runtime import broadcast_if_small
 
 _ROW = "doc_id long, offset long, n_tokens long, ids array<int>"
@@ -73,17 +75,21 @@ def write_tokens(
 
     A null or empty text is the end id alone. Rows with equal ids are all kept, in the order of their
     texts, and null ids come last. Other columns are ignored, and an empty table gives an empty store.
-    The texts are shuffled once, into ``shards`` files or as many as the session's settings give.
+    Shards are cut by the ids alone, so the texts are read and shuffled once. There are ``shards`` of
+    them, or as many as the session has shuffle partitions.
     """
     library, settings = tokenizer.load(tokenizer_file)
     encoder = tokenizer.Encoder(library, settings, partial(_merge_with, library.model))
-    by_id = F.asc_nulls_last("doc_id")
-    texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
-    ranged = texts.repartitionByRange(shards, by_id) if shards else texts.repartitionByRange(by_id)
-    rows = ranged.sortWithinPartitions(by_id, "text").mapInArrow(partial(_encode_shard, encoder, end_id), _ROW)
-    rows.withColumn("shard", F.spark_partition_id()).write.options(**layout.options()).parquet(f"{path}/tokens")
-
-    sizes = _tokens(docs.sparkSession, path).groupBy("shard")
+    spark, doc_id = docs.sparkSession, F.col("doc_id")
+    texts = docs.select(doc_id.cast("long"), text_of("text").alias("text"))
+    per_shard = math.ceil(texts.count() / (shards or int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    starts = range_starts(texts.withColumn("one", F.lit(1)), "doc_id", "one", max(per_shard, 1))
+    ranged = texts.withColumn("shard", range_number(doc_id, starts)).repartitionById(max(len(starts), 1), "shard")
+    ordered = ranged.sortWithinPartitions(doc_id.asc_nulls_last(), "text")
+    rows = ordered.mapInArrow(partial(_encode_shard, encoder, end_id), _ROW).withColumn("shard", F.spark_partition_id())
+    rows.write.options(**layout.options()).parquet(f"{path}/tokens")
+
+    sizes = _tokens(spark, path).groupBy("shard")
     index = sizes.agg(
         F.min("doc_id").alias("first_doc_id"),
         F.max("doc_id").alias("last_doc_id"),
@@ -139,19 +145,19 @@ def _encode_shard(
     written = 0
     for batch in batches:
         doc_ids = batch["doc_id"]
-        for texts in slices(batch["text"], tokenizer.SLICE_BYTES):
-            encoded = encoder(texts)
+        for encoded in encoder(batch["text"]):
             ends = encoded.offsets.to_numpy()
             ids, counts = np.insert(encoded.values.to_numpy(), ends[1:], end_id), np.diff(ends).astype(np.int64) + 1
-            columns = [doc_ids[: len(texts)], written + offsets_of(counts)[:-1], counts, list_array(ids, counts)]
+            columns = [doc_ids[: len(counts)], written + offsets_of(counts)[:-1], counts, list_array(ids, counts)]
             yield pa.record_batch(columns, names=["doc_id", "offset", "n_tokens", "ids"])
-            doc_ids, written = doc_ids[len(texts) :], written + len(ids)
+            doc_ids, written = doc_ids[len(counts) :], written + len(ids)
 
 
-def _merge_with(model: Model, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _merge_with(model: Model, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Merge by the tokenizers library's own model, which reads bytes as the letters that stand for them."""
-    data, offsets = bytes_of(pa.array(pieces, pa.large_binary()))
+    data, offsets = bytes_of(pieces)
     letters = np.frombuffer(tokenizer.byte_letters().encode("utf-16-le"), "<u2")[data].tobytes().decode("utf-16-le")
-    id_of, starts = attrgetter("id"), offsets.tolist()
-    ids = [tuple(map(id_of, model.tokenize(letters[start:end]))) for start, end in zip(starts, starts[1:])]
-    return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+    starts = offsets.tolist()
+    tokens = [model.tokenize(letters[start:end]) for start, end in zip(starts, starts[1:])]
+    ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32)
+    return ids, np.fromiter(map(len, tokens), np.int64, len(tokens))

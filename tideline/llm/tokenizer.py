@@ -5,25 +5,25 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Sequence
-from itertools import chain, pairwise
+import string
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tideline.llm.batches import bytes_of, list_array, offsets_of, ranges
+from tideline.llm.batches import binary_array, bytes_of, list_array, offsets_of, slices
 from tideline.llm.words import Words
 
 DEFAULT_FILE = "word_bpe_49k.json"
-SLICE_BYTES = 2 << 20
+# The text whose words are encoded together. More finds more repeats, and takes about four times its size.
+POOL_BYTES = 20 << 20
 
-# Turns pieces into their ids, end to end, and the number of ids of each.
-Merger = Callable[[Sequence[bytes]], tuple[np.ndarray, np.ndarray]]
-
-_CACHE_BYTES, _BYTES_PER_ENTRY = 128 << 20, 160
+# Turns an array of pieces into their ids, end to end, and the number of ids of each.
+Merger = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 # The steps of a tokenizer that drops white space, and so encodes a word alike wherever it stands.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -36,8 +36,8 @@ _WORDWISE_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _PIECE}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Latin characters that NFC leaves alone, and whose case and class every version of Unicode agrees on.
-_LATIN = r"[!-~¡-ɏ]"
+# Latin and Cyrillic letters that NFC leaves alone, and whose lower case is one letter in every version of Unicode.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x400, 0x460)]))).replace("İ", "")
 
 
 def default_file(name: str = DEFAULT_FILE) -> str:
@@ -68,72 +68,91 @@ def load(path: str | None = None) -> tuple[Tokenizer, dict]:
 
 
 class Encoder:
-    """Encodes slices of texts, with ``merge`` called once for each distinct piece.
+    """Encodes a pool of texts, with ``merge`` called once for each distinct piece in it.
 
-    Where the tokenizer allows it, a task also remembers the ids of the words that it has seen, up to a
-    fixed amount of memory. The result is the same with or without that.
+    Between the steps, the ids of a piece, a word or a text are one binary value, so that Arrow can
+    gather and join them.
     """
 
     def __init__(self, tokenizer: Tokenizer, settings: dict, merge: Merger):
         self._merge = merge
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        specials = "|".join(map(re.escape, sorted(self._special_ids, key=len, reverse=True))) or "(?!)"
-        self._specials, self._plain = re.compile(f"({specials})"), re.compile(f"(?:(?!{specials}){_LATIN})++")
-        self._piece = regex.compile(_PIECE)
+        specials = "|".join(map(re.escape, sorted(self._special_ids, key=len, reverse=True)))
+        self._specials = re.compile(f"({specials or '(?!)'})")
+        self._plain_marks = "".join(sorted(set(string.punctuation).difference(*self._special_ids)))
         self._byte_of_letter = {ord(letter): byte for byte, letter in enumerate(byte_letters())}
         self._wordwise = (
             (settings["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
             and settings["pre_tokenizer"].get("pretokenizers") == _WORDWISE_SPLITTERS
-            and all(token.split() == [token] for token in self._special_ids)
+            and all(token.split() == [token] and not token.isalpha() for token in self._special_ids)
         )
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of every text."""
-        if not self._wordwise:
-            return list_array(*self._encode(texts.to_pylist()))
-        words = Words.of(texts)
-        numbers, distinct = words.numbered()
-        packed, offsets = bytes_of(self._look_up(distinct.to_pylist()).take(numbers))
-        return list_array(packed.view(np.int32), np.diff(offsets[offsets_of(words.counts)]) // 4)
-
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        """The ids of each word, as bytes."""
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        ids, counts = self._encode([word.decode() for word in new])
-        packed = ids.tobytes()
-        known.update(zip(new, [packed[start:end] for start, end in pairwise((4 * offsets_of(counts)).tolist())]))
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + len(packed)
-        return pa.array(list(map(known.__getitem__, words)), pa.large_binary())
-
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        split = list(map(self._pieces, texts))
-        pieces = list(chain.from_iterable(split))
-        special_ids = list(self._special_ids.values())
-        places = {piece: place for place, piece in enumerate(dict.fromkeys(special_ids + pieces))}
-        ids, counts = self._merge([piece.encode() for piece in list(places)[len(special_ids) :]])
-        ids = np.concatenate([np.array(special_ids, np.int32), ids], dtype=np.int32)
-        counts = np.concatenate([np.ones(len(special_ids), np.int64), counts])
-        chosen = np.fromiter(map(places.__getitem__, pieces), np.int64, len(pieces))
-        first_pieces = offsets_of(np.fromiter(map(len, split), np.int64, len(split)))
-        chosen_ids = ids[ranges(offsets_of(counts)[chosen], counts[chosen])]
-        return chosen_ids, np.diff(offsets_of(counts[chosen])[first_pieces])
-
-    def _pieces(self, text: str) -> list[str | int]:
-        """The normalised pieces of a text, with its id in the place of each special token."""
-        if self._wordwise and self._plain.fullmatch(text):
-            return [text.lower()] if text.isascii() and text.isalpha() else self._piece.findall(text.lower())
+
+    def __call__(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of every text, in consecutive slices."""
+        for pool in slices(texts, POOL_BYTES):
+            for packed in self._by_words(pool) if self._wordwise else map(self._by_library_steps, slices(pool)):
+                data, offsets = bytes_of(packed)
+                yield list_array(data.view(np.int32), np.diff(offsets) // 4)
+
+    def _by_words(self, pool: pa.Array) -> Iterator[pa.Array]:
+        # Each slice is numbered on its own first, while its table of words still fits in a cache.
+        counts, numbered = zip(*[(w.counts, w.as_array().dictionary_encode()) for w in map(Words.of, slices(pool))])
+        distinct = pa.concat_arrays([part.dictionary for part in numbered]).dictionary_encode()
+        known = self._encode_words(distinct.dictionary.cast(pa.string())).take(distinct.indices)
+        for n_words, part in zip(counts, numbered):
+            yield _joined(known.take(part.indices), offsets_of(n_words))
+            known = known[len(part.dictionary) :]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Most words are plain letters and then perhaps punctuation: two pieces, which Arrow finds for all at once."""
+        letters, marks = pc.ascii_rtrim(words, self._plain_marks), pc.utf8_ltrim(words, _PLAIN_LETTERS)
+        is_plain = pc.equal(pc.binary_join_element_wise(letters, marks, ""), words)
+        pieces = pc.utf8_lower(letters.filter(is_plain)), marks.filter(is_plain)
+        plain = pc.binary_join_element_wise(*map(self._encode_pieces, pieces), pa.scalar(b"", pa.large_binary()))
+        return _interleaved(is_plain, plain, self._by_library_steps(words.filter(pc.invert(is_plain))))
+
+    def _by_library_steps(self, texts: pa.Array) -> pa.Array:
+        """Encode any texts, with the library's own normaliser and splitter."""
+        encoded = [pa.array([], pa.large_binary())]
+        for part in slices(texts):
+            split = list(map(self._pieces, part.to_pylist()))
+            pieces = list(chain.from_iterable(split))
+            is_special = pa.array([isinstance(piece, bytes) for piece in pieces], pa.bool_())
+            pieces = pa.array(pieces, pa.large_binary())
+            ordinary = self._encode_pieces(pieces.filter(pc.invert(is_special)))
+            packed = _interleaved(is_special, pieces.filter(is_special), ordinary)
+            encoded.append(_joined(packed, offsets_of(np.array(list(map(len, split))))))
+        return pa.concat_arrays(encoded)
+
+    def _pieces(self, text: str) -> list[str | bytes]:
+        """The normalised pieces of a text, with its packed id in the place of each special token."""
         pieces = []
         for place, part in enumerate(self._specials.split(text)):
             if place % 2:
-                pieces.append(self._special_ids[part])
+                pieces.append(np.int32(self._special_ids[part]).tobytes())
             elif part:
                 normalised = self._normalizer.normalize_str(part) if self._normalizer else part
                 for letters, _ in self._splitter.pre_tokenize_str(normalised):
                     pieces.append(letters.translate(self._byte_of_letter).encode("latin-1").decode())
         return pieces
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        # The empty piece, which has no ids, is put first so that it gets the number 0.
+        numbered = pa.concat_arrays([pa.array([""], pieces.type), pieces]).dictionary_encode()
+        nothing = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        ids, counts = zip(nothing, *map(self._merge, slices(numbered.dictionary[1:])))
+        packed = binary_array(np.concatenate(ids, dtype=np.int32), 4 * offsets_of(np.concatenate(counts)))
+        return packed.take(numbered.indices[1:])
+
+
+def _joined(values: pa.Array, firsts: np.ndarray) -> pa.Array:
+    """Join the binary values between consecutive positions."""
+    data, offsets = bytes_of(values)
+    return binary_array(data, offsets[firsts])
+
+
+def _interleaved(marked: pa.Array, chosen: pa.Array, others: pa.Array) -> pa.Array:
+    """Undo a split into the ``marked`` values and the others."""
+    half_filled = pc.replace_with_mask(pa.nulls(len(marked), chosen.type), marked, chosen)
+    return pc.replace_with_mask(half_filled, pc.invert(marked), others)

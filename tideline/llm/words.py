@@ -66,10 +66,14 @@ class Words:
         """A 64-bit hash of every word, the same in every slice."""
         return hash_spans(self.data, self.starts, self.ends)
 
+    def as_array(self) -> pa.Array:
+        """All words, as binary values."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        return binary_array(self.data, edges).take(np.arange(0, len(edges) - 1, 2)).cast(pa.binary())
+
     def numbered(self) -> tuple[np.ndarray, pa.Array]:
         """For every word its place among the distinct words of this slice, and those words."""
-        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
-        encoded = binary_array(self.data, edges).take(np.arange(0, len(edges) - 1, 2)).dictionary_encode()
+        encoded = self.as_array().dictionary_encode()
         return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
     def shingle_counts(self, size: int) -> np.ndarray:
