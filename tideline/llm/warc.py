@@ -31,7 +31,7 @@ from tideline import paths
 from tideline.llm.batches import text_of
 from tideline.llm.ordering import range_number, range_starts
 from tideline.operators.tables import join_null_safe
-from tideline.runtime import checkpoint
+from tideline.runtime import checkpoint, with_costly
 
 MANIFEST = "file string, n_records long, n_bytes long, sha256 string, first_page_id long, last_page_id long"
 RECORD = (
@@ -78,7 +78,8 @@ def write_warc(
 
     # Notes on the revisits travel with the pages, so that payloads are shuffled only once.
     noted = rows.unionByName(_revisits(keys, min_revisit_bytes), allowMissingColumns=True)
-    sharded = noted.withColumns({"shard": range_number(F.col("page_id"), starts), "no_id": F.isnull("page_id")})
+    # Catalyst fails on a higher-order function that it has pushed into a union, and a generator prevents that.
+    sharded = with_costly(noted, shard=range_number(F.col("page_id"), starts), no_id=F.isnull("page_id"))
     page = ["shard", "no_id", "page_id", "digest"]
     note_first = Window.partitionBy(*page).orderBy("url").rowsBetween(Window.unboundedPreceding, 0)
     records = (
