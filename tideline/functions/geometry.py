@@ -36,6 +36,11 @@ def from_geojson(text: Col) -> Column:
     return call("geom_from_geojson", text)
 
 
+def is_readable(shape: Col) -> Column:
+    """Whether the bytes are well-formed WKB. Every other function fails on those that are not."""
+    return call("geom_is_readable", shape)
+
+
 def state(shape: Col) -> Column:
     """``null``, ``empty``, ``valid`` or ``invalid`` by the simple-features rules; never null."""
     return F.coalesce(call("geom_state", shape), F.lit("null"))
@@ -49,9 +54,9 @@ def measure(shape: Col) -> Column:
     return call("geom_measure", shape)
 
 
-def measure_polygons(shape: Col) -> Column:
-    """An array with the :func:`measure` of each polygon."""
-    return call("geom_measure_polygons", shape)
+def polygon_sizes(shape: Col) -> Column:
+    """An array with the ``n_coords``, ``box`` and ``area`` of each polygon."""
+    return call("geom_polygon_sizes", shape)
 
 
 def outer_coords(shape: Col) -> Column:
@@ -105,7 +110,8 @@ def repair(shape: Col) -> Column:
 def simplify(shape: Col, tolerance: float) -> Column:
     """Drop vertices within ``tolerance``. No ring vanishes, and valid shapes stay valid.
 
-    A ring smaller than the tolerance becomes a triangle if its neighbours allow it.
+    A ring smaller than the tolerance becomes a triangle if its neighbours allow it. The result is null
+    for the rare shape that cannot be thinned on these terms.
     """
     if tolerance < 0:
         raise ValueError("the tolerance must not be negative")

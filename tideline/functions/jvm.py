@@ -26,14 +26,19 @@ def install(spark: SparkSession) -> None:
     """Make the ``geom_*`` SQL functions available in a running session. Repeats cost nothing."""
     if spark.conf.get(_INSTALLED, None):
         return
-    if not JAR.exists():
-        build_jar()
-    spark.sql(f'ADD JAR "{JAR}"')
+    add_jar(spark)
     session = spark._jsparkSession
     session.sharedState().jarClassLoader().loadClass("tideline.Functions").newInstance().install(session)
     spark.conf.set(_INSTALLED, "true")
 
 
+def add_jar(spark: SparkSession) -> None:
+    """Let the executors, and Spark in the calling thread, find the adapter's classes."""
+    if not JAR.exists():
+        build_jar()
+    spark.sql(f'ADD JAR "{JAR}"')
+
+
 def call(name: str, *arguments: Column | str) -> Column:
     """Call an adapter function, installing the adapter in the active session if need be."""
     install(SparkSession.active())

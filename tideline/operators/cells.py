@@ -9,24 +9,25 @@ A table of *pieces* has the layer's own columns plus ``cell``, ``geometry``, ``b
 
 from __future__ import annotations
 
+import json
+import logging
 import math
 import struct
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions import boxes
 from tideline.functions import geometry as geo
 from tideline.functions.jvm import call
-from tideline.runtime import estimated_bytes, other_columns
+from tideline.runtime import other_columns
 
 MAX_DEPTH = 14
-MAX_QUARTERED_CELLS = 250_000
+MAX_LISTED_CELLS = 4_000_000
 
-_COORD_BYTES = 16
-_FEW_CELLS = 8
+_MAX_CELLS_ALONG = 8
+_POLYGONS_PER_SHARE = 2048
 
 # A cell id is 4 bits of level, then 29 bits each of offset column and row, as in Cells.java.
 _AXIS_BITS = 29
@@ -35,10 +36,14 @@ _AXIS_OFFSET = 1 << (_AXIS_BITS - 1)
 
 @dataclass(frozen=True)
 class CellGrid:
-    """Square cells of ``size`` degrees, of which the ``quartered`` ones are split into four."""
+    """Square cells of ``size`` degrees, of which the ``quartered`` ones are split into four.
+
+    ``piles`` lists the cells that quartering cannot thin, by the number of tasks that share their joins.
+    """
 
     size: float = 1.0
     quartered: tuple[int, ...] = ()
+    piles: dict[int, list[int]] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
         if math.frexp(self.size)[0] != 0.5:
@@ -48,39 +53,55 @@ class CellGrid:
     def fit(cls, *layers: DataFrame, size: float = 1.0, max_coords: int = 16_000) -> CellGrid:
         """A grid whose cells are quartered wherever the layers crowd more than ``max_coords`` into one.
 
-        A polygon weighs only on cells much larger than itself, because smaller ones would cut it up
-        without parting it from its neighbours. The heaviest cells come first if there are too many
-        to list, and layers that would fill only a few cells in all are not even counted. The grid only
-        balances the work; no result depends on it.
+        A polygon, however wide, weighs on the cells that it fills little of and that do not cut it
+        into more than a few pieces. Smaller ones would cut it up without parting it from its
+        neighbours; where such polygons crowd, the cell is a pile. The grid only balances the work, and
+        no result depends on it.
         """
         shapes = reduce(DataFrame.union, [layer.select("geometry") for layer in layers])
-        if estimated_bytes(shapes) <= _FEW_CELLS * max_coords * _COORD_BYTES:
-            return cls(size)
-        box = F.col("box")
-        extent = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin, F.lit(size / 2 ** (MAX_DEPTH + 1)))
-        x, y = boxes.centre(box)
-        side = size / F.pow(2.0, "level")
-        crowded = (
-            shapes.select(F.inline(geo.measure_polygons("geometry")))
-            .where(extent <= size / 4)
-            .withColumn("level", F.explode(F.sequence(F.lit(0), F.floor(F.log2(size / 4 / extent)))))
-            .groupBy(_cell_id(F.col("level"), F.floor(x / side), F.floor(y / side)).alias("cell"))
-            .agg(F.sum(F.least("n_coords", F.lit(max(1, max_coords // 16)))).alias("load"))
-            .where(F.col("load") > max_coords)
-            .orderBy(F.desc("load"), "cell")
-            .limit(MAX_QUARTERED_CELLS)
+        polygons = shapes.select(F.inline(geo.polygon_sizes("geometry")))
+        box, level = F.col("box"), F.col("level")
+        extent = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin)
+        finest = F.greatest(4 * F.sqrt(F.abs("area")), extent / _MAX_CELLS_ALONG, F.lit(size / 2 ** (MAX_DEPTH - 1)))
+        depth, side = F.floor(F.log2(size / finest)), size / F.pow(2.0, level)
+
+        def along(axis: str) -> Column:
+            return F.explode(F.sequence(*[F.floor(box[f"{axis}{end}"] / side) for end in ("min", "max")]))
+
+        load = F.sum(F.when(level <= depth, F.least("n_coords", F.lit(max(1, max_coords // 16)))))
+        cells = (
+            polygons.withColumn("level", F.explode(F.sequence(F.lit(0), F.greatest(depth, F.lit(0)))))
+            .withColumn("x", along("x"))
+            .withColumn("y", along("y"))
+            .groupBy(_cell_id(level, F.col("x"), F.col("y")).alias("cell"))
+            .agg(F.zeroifnull(load / max_coords), F.count_if(level == 0) / _POLYGONS_PER_SHARE)
         )
-        return cls(size, tuple(sorted(row.cell for row in crowded.collect())))
+        crowded = _overloaded(cells.toDF("cell", "coords", "polygons"))
+        grid = cls(size, tuple(cell for cell, coords, _ in crowded if coords > 1))
+        if not any(n_polygons > 1 for *_, n_polygons in crowded):
+            return grid
+        final = polygons.select(F.explode(grid.cells_under(box)).alias("cell")).groupBy("cell")
+        piles: dict[int, list[int]] = {}
+        for cell, shares in _overloaded(final.agg((F.count("*") / _POLYGONS_PER_SHARE).alias("polygons"))):
+            piles.setdefault(2 ** math.ceil(math.log2(shares)), []).append(cell)
+        return replace(grid, piles=piles)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> CellGrid:
         """The reverse of :meth:`to_table`."""
-        size, packed = table.select("size", "quartered").first()
-        return cls(size, struct.unpack(f">{len(packed) // 8}q", packed))
+        row = table.first().asDict()
+        quartered = struct.unpack(f">{len(row['quartered']) // 8}q", row["quartered"])
+        return cls(row["size"], quartered, dict(json.loads(row.get("piles", "[]"))))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The grid as one row, to be saved beside the pieces that it cut."""
-        return spark.range(1, numPartitions=1).select(*self._arguments()).toDF("size", "quartered")
+        piles = F.lit(json.dumps(list(self.piles.items())))
+        return spark.range(1, numPartitions=1).select(*self._arguments(), piles).toDF("size", "quartered", "piles")
+
+    def shares(self, cell: str) -> Column:
+        """The number of tasks that should share the join of the cell in a column."""
+        found = [F.when(F.expr(f"{cell} IN ({str(cells)[1:-1]})"), count) for count, cells in self.piles.items()]
+        return F.coalesce(*found, F.lit(1))
 
     def cut(self, layer: DataFrame) -> DataFrame:
         """Repair every shape and cut it into pieces. Shapes without area give none."""
@@ -106,5 +127,20 @@ def base_position(cell: Column) -> tuple[Column, Column]:
     return unpack(F.shiftright(cell, _AXIS_BITS)), unpack(cell)
 
 
+def _overloaded(cells: DataFrame) -> list[tuple]:
+    """Every row of a cell and its loads, as multiples of their budgets, in which a load is above 1.
+
+    Every task carries the list. Should it be too long for that, the budgets of all cells are doubled
+    until it fits, so that still none is above its budget.
+    """
+    loads = cells.columns[1:]
+    while True:
+        found = cells.where(F.array_max(F.array(*loads)) > 1).limit(MAX_LISTED_CELLS + 1).toArrow()
+        if len(found) <= MAX_LISTED_CELLS:
+            return sorted(zip(*found.to_pydict().values()))
+        logging.getLogger(__name__).warning("over %d cells are crowded; doubling their budget", MAX_LISTED_CELLS)
+        cells = cells.withColumns({name: F.col(name) / 2 for name in loads})
+
+
 def _cell_id(level: Column, x: Column, y: Column) -> Column:
     return F.shiftleft(level, 2 * _AXIS_BITS) + F.shiftleft(x + _AXIS_OFFSET, _AXIS_BITS) + (y + _AXIS_OFFSET)

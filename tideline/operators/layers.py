@@ -39,12 +39,15 @@ def explode_polygons(layer: DataFrame) -> DataFrame:
 def simplify(layer: DataFrame, tolerance: float, max_coords: int = 0) -> DataFrame:
     """Simplify the shapes with more than ``max_coords`` outer-ring coordinates, and leave the others as they are.
 
-    Adds ``coords_before``, ``simplified`` and ``coords_after``.
+    Adds ``coords_before``, ``simplified``, ``coords_after`` and ``resisted``. The last marks a shape that
+    is over the limit but could not be simplified, and so is unchanged.
     """
-    shape, oversized = F.col("geometry"), F.col("coords_before") > max_coords
-    counted = with_costly(layer, coords_before=geo.outer_coords(shape))
-    thinned = with_costly(counted, geometry=F.when(oversized, geo.simplify(shape, tolerance)).otherwise(shape))
-    return thinned.withColumns({"simplified": oversized, "coords_after": geo.outer_coords(shape)})
+    oversized, simplified = F.col("coords_before") > max_coords, F.col("_thinned").isNotNull()
+    counted = with_costly(layer, coords_before=geo.outer_coords("geometry"))
+    tried = with_costly(counted, _thinned=F.when(oversized, geo.simplify("geometry", tolerance)))
+    shape = F.coalesce("_thinned", "geometry")
+    outcome = {"simplified": simplified, "coords_after": geo.outer_coords(shape), "resisted": oversized & ~simplified}
+    return tried.withColumns({"geometry": shape, **outcome}).drop("_thinned")
 
 
 def shape_key() -> Column:
@@ -68,17 +71,22 @@ def distinct_shapes(layer: DataFrame, id_column: str, by: Sequence[str] = ()) ->
 def dissolve(layer: DataFrame, by: Sequence[str], max_task_bytes: int = MAX_TASK_BYTES) -> DataFrame:
     """Unite the repaired shapes of each key into a feature, which is null if they all are.
 
-    A key with more than ``max_task_bytes`` of shapes is united cell by cell, across many tasks, and
-    may end up in several rows; see :func:`overlay.assemble`.
+    The layout is that of :func:`overlay.assemble`. A key with more than ``max_task_bytes`` of shapes
+    is united cell by cell, across many tasks.
     """
     shapes = layer.select(*by, "geometry")
-    heavy = checkpoint(overlay.oversized_keys(shapes, by, max_task_bytes))
-    united = geo.union_agg(geo.repair("geometry")).alias("geometry")
+    sizes = shapes.groupBy(*by).agg(F.sum(F.length("geometry")).alias("_bytes"))
+    heavy = checkpoint(sizes.where(F.col("_bytes") > max_task_bytes))
+
+    def in_one_part(light: DataFrame) -> DataFrame:
+        united = light.groupBy(*by).agg(geo.union_agg(geo.repair("geometry")).alias("geometry"))
+        return united.select(*by, F.lit(0).alias("part_no"), "geometry")
+
     if heavy.isEmpty():
-        return shapes.groupBy(*by).agg(united)
+        return in_one_part(shapes)
     large, small = (join_null_safe(shapes, heavy, by, how) for how in ("left_semi", "left_anti"))
     pieces = checkpoint(overlay.dissolve(CellGrid.fit(large).cut(large), *by))
-    return small.groupBy(*by).agg(united).unionByName(overlay.assemble(pieces, by))
+    return in_one_part(small).unionByName(overlay.assemble(pieces, by))
 
 
 def dissolved_patches(pieces: DataFrame, *keys: str) -> DataFrame:
@@ -87,7 +95,7 @@ def dissolved_patches(pieces: DataFrame, *keys: str) -> DataFrame:
 
 
 def feature_areas(layer: DataFrame, by: Sequence[str], name: str = "area") -> DataFrame:
-    """The planar area per key of a dissolved layer, whose features may take several rows."""
+    """The planar area per key of a dissolved layer, over all parts of each feature."""
     return layer.groupBy(*by).agg(geo.area_or_zero(F.sum(geo.area("geometry"))).alias(name))
 
 

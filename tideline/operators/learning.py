@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-_CORESET_SIZE = 4096
-_RESTARTS = 24
-_MAX_PASSES = 20
 _LEAST_GAIN = 1e-3
 
 
@@ -33,74 +31,75 @@ def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -
     return sum(effects, F.lit(means[n]))
 
 
-def k_means(points: DataFrame, id_column: str, vector: str, dimensions: int, k: int) -> DataFrame:
+def k_means(
+    points: DataFrame, id_column: str, vector: str, dimensions: int, k: int, trials: int = 8, max_passes: int = 200
+) -> DataFrame:
     """Add to stored points their ``cluster`` and their ``distance`` from its mean.
 
-    Starting centres are the best of many restarts on a weighted coreset of fixed size (Bachem, Lucic
-    and Krause, KDD 2018). Lloyd's passes then run over all points. The coreset is drawn by a hash of
-    the ids, so unlike with MLlib's k-means, the result does not depend on the partitioning.
+    There are ``k`` clusters unless there are fewer distinct points. Several trials run side by side, and
+    the best one counts. Each pass is one aggregate over all points. In it, a trial that is short of
+    clusters, at the start or because one ran empty, draws a centre as k-means++ does; any other takes
+    one of Lloyd's steps. Draws go by a hash of the ids, so unlike with MLlib's k-means, the result does
+    not depend on the partitioning. Not to settle within ``max_passes`` is an error.
     """
-    axes = [F.col(vector)[axis] for axis in range(dimensions)]
-    size_mean_variance = F.count("*"), F.array(*map(F.avg, axes)), sum(map(F.var_pop, axes))
-    size, mean, variance = points.agg(*size_mean_variance).first()
-    if size == 0:
+    if points.isEmpty():
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    centres = _best_centres(*_coreset(points, id_column, vector, mean, variance), k).tolist()
-    for _ in range(_MAX_PASSES):
-        gaps = F.array(*[_squared_distance(vector, F.lit(centre)) for centre in centres])
-        assigned = points.withColumn("cluster", (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int"))
-        gain = cost = 0.0
-        for cluster, size, mean, variance in assigned.groupBy("cluster").agg(*size_mean_variance).collect():
-            gain += size * np.sum(np.subtract(mean, centres[cluster]) ** 2)
-            cost += size * variance
-            centres[cluster] = mean
-        if gain <= _LEAST_GAIN * cost:
-            break
-    own_centre = F.array(*map(F.lit, centres))[F.col("cluster")]
-    return assigned.withColumn("distance", F.sqrt(_squared_distance(vector, own_centre)))
-
-
-def _coreset(
-    points: DataFrame, id_column: str, vector: str, mean: list[float], variance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample that favours points far from the mean, and the number that each stands for."""
-    importance = 1 + _squared_distance(vector, F.lit(mean)) / (variance or 1.0)
-    luck = (F.pmod(F.xxhash64(id_column), F.lit(1 << 52)) + 1) / 2.0**52
-    drawn = points.select(vector, importance.alias("importance"), (importance / luck).alias("priority"))
-    kept = drawn.orderBy(F.desc("priority")).limit(_CORESET_SIZE).collect()
-    threshold = kept[-1].priority if len(kept) == _CORESET_SIZE else 0.0
-    weights = [max(1.0, threshold / row.importance) for row in kept]
-    return np.array([row[vector] for row in kept]).round(9), np.array(weights)
-
-
-def _squared_distance(vector: str, centre: Column) -> Column:
-    return F.aggregate(F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
+    running, settled = [[] for _ in range(trials)], []
+    for number in range(max_passes):
+        surveyed, previous, running = _survey(points, id_column, vector, dimensions, running, number), running, []
+        for trial, centres in enumerate(previous):
+            clusters = sorted((row for row in surveyed if row.trial == trial), key=lambda row: row.mean)
+            occupied = [centres[row.cluster] for row in clusters if centres]
+            drawn = max(clusters, key=lambda row: row.priority)
+            if len(occupied) < k and drawn.priority > 0:
+                running.append([*occupied, drawn.point])
+                continue
+            means, cost = [row.mean for row in clusters], sum(row.n_points * row.variance for row in clusters)
+            if sum(row.gaps for row in clusters) <= (1 + _LEAST_GAIN) * cost or np.allclose(means, occupied, 1e-12, 0):
+                settled.append((cost, occupied, means))
+            else:
+                running.append(means)
+        if not running:
+            _, centres, means = min(settled)
+            assigned = points.withColumn("cluster", _nearest(vector, _constant(centres, 2)).cluster)
+            own_mean = _constant(means, 2)[F.col("cluster")]
+            return assigned.withColumn("distance", F.sqrt(_squared_distance(vector, own_mean)))
+    raise RuntimeError(f"k-means did not settle in {max_passes} passes")
+
+
+def _survey(points: DataFrame, id_column: str, vector: str, dimensions: int, trials: list, seed: int) -> list[Row]:
+    """Per trial and cluster: its moments, and a point drawn in proportion to its squared distance from the centre."""
+    placed = points.select(id_column, vector, F.posexplode(_constant(trials, 3)).alias("trial", "centres"))
+    placed = placed.select("*", F.inline_outer(F.array(_nearest(vector, F.col("centres")))))
+    luck = (F.pmod(F.xxhash64(_constant([seed], 1), "trial", id_column), F.lit(1 << 52)) + 0.5) / 2.0**52
+    placed = placed.withColumn("priority", F.coalesce("gap", F.lit(1.0)) / -F.log(luck))
+    axes = [F.col(vector)[axis] for axis in range(dimensions)]
+    # Rounding must not move the mean of equal points off them.
+    means = [F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis)) for axis in axes]
+    clusters = placed.groupBy("trial", "cluster").agg(
+        F.count("*").alias("n_points"),
+        F.array(*means).alias("mean"),
+        sum(map(F.var_pop, axes)).alias("variance"),
+        F.sum("gap").alias("gaps"),
+        F.max("priority").alias("priority"),
+        F.array(*[F.max_by(axis, "priority") for axis in axes]).alias("point"),
+    )
+    return clusters.collect()
 
 
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    trials = [_settle(points, weights, _seed(points, weights, k, random)) for _ in range(_RESTARTS)]
-    return np.unique(min(trials, key=lambda centres: weights @ _gaps(points, centres).min(axis=1)), axis=0)
+def _nearest(vector: str, centres: Column) -> Column:
+    """A struct of the squared ``gap`` to the nearest centre and its number as ``cluster``; null without centres."""
 
+    def measured(centre: Column, number: Column) -> Column:
+        return F.struct(_squared_distance(vector, centre).alias("gap"), number.alias("cluster"))
 
-def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding. It stops short of ``k`` if there are fewer distinct points."""
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.sum() > 0:
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _gaps(points, points[chosen]).min(axis=1)
-    return points[chosen]
+    return F.array_min(F.transform(centres, measured))
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_PASSES):
-        nearest, before = _gaps(points, centres).argmin(axis=1), centres.copy()
-        for cluster in np.unique(nearest):
-            centres[cluster] = np.average(points[nearest == cluster], axis=0, weights=weights[nearest == cluster])
-        if np.array_equal(centres, before):
-            break
-    return centres
+def _squared_distance(vector: str, centre: Column) -> Column:
+    return F.aggregate(F.zip_with(vector, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
 
 
-def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
+def _constant(numbers: list, depth: int) -> Column:
+    """Nested lists as one value, so that every pass reuses the same generated code."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<" * depth + "double" + ">" * depth)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions import geometry as geo
 from tideline.operators.tables import join_null_safe
 from tideline.runtime import with_costly
 
-MAX_FEATURE_BYTES = 8 << 20
+MAX_PART_BYTES = 8 << 20
 
 
 def dissolve(pieces: DataFrame, *keys: str) -> DataFrame:
@@ -67,22 +67,24 @@ def covered_areas(
     )
 
 
-def assemble(pieces: DataFrame, keys: Sequence[str], max_bytes: int = MAX_FEATURE_BYTES) -> DataFrame:
-    """Join stored pieces back into one feature per key, for people and tools that read layers.
+def assemble(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join stored pieces back into a layer for people and tools, with one row per ``keys`` and ``part_no``.
 
-    A feature larger than ``max_bytes`` would not be safe in one row, so it stays one row per cell.
+    A feature's parts count from 0 and do not overlap. Each takes whole cells until it holds
+    ``MAX_PART_BYTES``, so no row and no task grows with the feature. Figures about whole features
+    belong in a table of their own.
     """
-    return (
-        join_null_safe(pieces, oversized_keys(pieces, keys, max_bytes), keys, "left")
-        .groupBy(*keys, F.when(F.col("_bytes").isNotNull(), F.col("cell")).alias("_part"))
-        .agg(geo.union_agg("geometry").alias("geometry"))
-        .drop("_part")
+    of_feature = Window.partitionBy(*keys)
+    before = F.sum("_bytes").over(of_feature.orderBy("cell").rangeBetween(Window.unboundedPreceding, -1))
+    later_parts = (
+        pieces.select(*keys, "cell", F.length("geometry").alias("_bytes"))
+        .select(*keys, "cell", F.floor(before / MAX_PART_BYTES).alias("_filled"))
+        .where(F.col("_filled") > 0)
+        .select(*keys, "cell", F.dense_rank().over(of_feature.orderBy("_filled")).alias("part_no"))
+        .distinct()
     )
-
-
-def oversized_keys(shapes: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
-    """The keys whose shapes take more than ``max_bytes`` together, with that size as ``_bytes``."""
-    return shapes.groupBy(*keys).agg(F.sum(F.length("geometry")).alias("_bytes")).where(F.col("_bytes") > max_bytes)
+    numbered = join_null_safe(pieces, later_parts, [*keys, "cell"], "left").fillna({"part_no": 0})
+    return numbered.groupBy(*keys, "part_no").agg(geo.union_agg("geometry").alias("geometry"))
 
 
 def measured(shapes: DataFrame) -> DataFrame:

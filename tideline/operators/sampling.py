@@ -2,43 +2,82 @@
 
 from __future__ import annotations
 
+import struct
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions import geometry as geo
-from tideline.operators.layers import explode_polygons
-from tideline.runtime import with_costly
+from tideline.operators import overlay
+from tideline.operators.tables import join_null_safe
+from tideline.runtime import checkpoint
+from tideline.sources.files import expand_rows
+
+_GOLDEN_RATIO = (5**0.5 - 1) / 2
+_CROSSINGS_AT_ONCE = 1 << 21
 
 
 def sample_points(pieces: DataFrame, key: str, points: int) -> DataFrame:
-    """At least about ``points`` points ``x``, ``y`` per key, spread evenly over the union of its pieces.
+    """About ``points`` points ``x``, ``y`` per key, spread evenly over the union of its pieces.
 
-    Each key gets a square lattice with one point per square, placed in it by a hash. Overlapping
-    pieces share the lattice, so a point counts once without any union being computed.
+    Each cell gets its share by area, and its points are placed inside the shape directly. None is
+    drawn and then thrown away, so a thin or winding shape costs no more than a square.
     """
-    # No union is smaller than the sum of the largest piece in each cell.
-    spacing = (
-        pieces.groupBy(key, "cell")
-        .agg(F.max("area").alias("area"))
-        .groupBy(key)
-        .agg(F.sqrt(F.sum("area") / points).cast("float").cast("double").alias("spacing"))
-    )
-
-    def squares(axis: str) -> Column:
-        ends = [F.floor(F.col(f"box.{axis}{end}") / F.col("spacing")) for end in ("min", "max")]
-        return F.explode(F.sequence(*ends))
-
-    def position(axis: str) -> Column:
-        offset = F.xxhash64(F.lit(axis), "square_x", "square_y") / 2.0**64 + 0.5
-        return (F.col(f"square_{axis}") + offset) * F.col("spacing")
-
-    return (
-        with_costly(explode_polygons(pieces.select(key, "geometry").distinct()), box=geo.measure("geometry").box)
-        .join(spacing, key)
-        .withColumn("square_x", squares("x"))
-        .withColumn("square_y", squares("y"))
-        .withColumns({"x": position("x"), "y": position("y")})
-        .where(geo.holds("geometry", "x", "y"))
-        .select(key, "x", "y")
-        .distinct()
-    )
+    united = checkpoint(overlay.dissolve(pieces, key).where(F.col("area") > 0))
+    shared = join_null_safe(united, united.groupBy(key).agg(F.sum("area").alias("total")), [key])
+
+    def luck(purpose: str) -> Column:
+        return F.xxhash64(F.lit(purpose), key, "cell") / 2.0**64 + 0.5
+
+    count = F.floor(points * F.col("area") / F.col("total") + luck("count"))
+    orders = shared.where(count > 0).select(key, geo.flatten_rings("geometry"), count, luck("x"), luck("y"))
+    inputs = ["_rings", "_count", "_shift_x", "_shift_y"]
+    return expand_rows(orders.toDF(key, *inputs), inputs, _place, "x double, y double")
+
+
+def _place(rings: bytes, count: int, shift_x: float, shift_y: float) -> Iterator[tuple[float, float]]:
+    """Cut a shape into ``count`` upright slices of equal area, and put one point in each."""
+    edges, numbers = _edges(rings), np.arange(count)
+    stops = np.unique(edges[:, 0])
+    west, width = stops[:-1], np.diff(stops)
+    # Between two vertices the shape's height changes linearly, so two lines give it throughout.
+    first, second = (_cross(edges, west + part * width, np.zeros(len(west)))[0] for part in (0.25, 0.75))
+    areas = width * (first + second) / 2
+    wanted = (numbers + shift_x) / count * areas.sum()
+    slab = np.minimum(np.searchsorted(np.cumsum(areas), wanted, "right"), len(areas) - 1)
+    covered = (wanted - np.cumsum(areas)[slab] + areas[slab]) / width[slab]
+    at_start, rise = (1.5 * first - 0.5 * second)[slab], 2 * (second - first)[slab]
+    at_point = np.sqrt(np.maximum(at_start**2 + 2 * rise * covered, 0))
+    xs = west[slab] + width[slab] * np.clip(2 * covered / np.maximum(at_start + at_point, 1e-300), 0, 1)
+    return zip(xs.tolist(), _cross(edges, xs, (numbers * _GOLDEN_RATIO + shift_y) % 1)[1].tolist())
+
+
+def _cross(edges: np.ndarray, xs: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For upright lines: their length inside the shape, and the y that has a given share of that length below it."""
+    (x0, y0, x1, y1), heights, ys = edges.T, np.zeros(len(xs)), np.full(len(xs), edges[0, 1])
+    step = max(1, _CROSSINGS_AT_ONCE // len(edges))
+    for part in (slice(start, start + step) for start in range(0, len(xs), step)):
+        line, edge = np.nonzero((x0 <= xs[part, None]) != (x1 <= xs[part, None]))
+        if not len(line):
+            continue
+        y = y0[edge] + (xs[part][line] - x0[edge]) / (x1 - x0)[edge] * (y1 - y0)[edge]
+        y, line = y[np.lexsort((y, line))], line[0::2]
+        lengths = y[1::2] - y[0::2]
+        heights[part] = np.bincount(line, lengths, len(xs[part]))
+        wanted = np.cumsum(heights[part]) - (1 - shares[part]) * heights[part]
+        span = np.minimum(np.searchsorted(np.cumsum(lengths), wanted, "right"), len(lengths) - 1)
+        ys[part] = y[1::2][span] - (np.cumsum(lengths)[span] - wanted)
+    return heights, ys
+
+
+def _edges(rings: bytes) -> np.ndarray:
+    """The edges of :func:`geo.flatten_rings`, as rows of x0, y0, x1, y1."""
+    edges, position = [], 9
+    while position < len(rings):
+        (count,) = struct.unpack_from("<I", rings, position)
+        ring = np.frombuffer(rings, "<f8", 2 * count, position + 4).reshape(-1, 2)
+        edges.append(np.hstack([ring[:-1], ring[1:]]))
+        position += 4 + 16 * count
+    return np.concatenate(edges)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tideline.functions import boxes
 from tideline.functions import geometry as geo
 from tideline.operators.cells import CellGrid
+from tideline.runtime import column, spread_by
 
 
 def candidate_pairs(
@@ -26,7 +27,7 @@ def candidate_pairs(
     """
     reach = distance + geo.CONTACT
     probes = left.withColumn("other_cell", F.explode(grid.cells_under(boxes.grow(F.col("box"), reach))))
-    joined = probes.join(_as_other(right).withColumnRenamed("cell", "other_cell"), [*on, "other_cell"])
+    joined = _join_in_cells(probes, right.withColumnRenamed("cell", "other_cell"), grid, on, "other_cell")
     return joined.where(boxes.near(F.col("box"), F.col("other_box"), reach))
 
 
@@ -43,10 +44,10 @@ def total_overlap() -> Column:
     return geo.area_or_zero(F.sum(F.when(same_cell, geo.shared_area("geometry", "other_geometry"))))
 
 
-def shared_areas(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def shared_areas(left: DataFrame, right: DataFrame, grid: CellGrid, keys: Sequence[str]) -> DataFrame:
     """The ``shared_area`` per combination of ``keys`` from both sides. Shapes that only touch give no row."""
     return (
-        left.join(_as_other(right), "cell")
+        _join_in_cells(left, right, grid)
         .where(boxes.near(F.col("box"), F.col("other_box")))
         .groupBy(*keys)
         .agg(F.sum(geo.shared_area("geometry", "other_geometry")).alias("shared_area"))
@@ -59,13 +60,23 @@ def points_in(
 ) -> DataFrame:
     """Each point with the attributes of every piece that holds it, boundary included."""
     spot = boxes.of(F.col(x), F.col(y), F.col(x), F.col(y))
+    placed = points.withColumn("cell", F.explode(grid.cells_under(boxes.grow(spot, geo.CONTACT))))
     return (
-        points.withColumn("cell", F.explode(grid.cells_under(boxes.grow(spot, geo.CONTACT))))
-        .join(_as_other(pieces), [*on, "cell"])
+        _join_in_cells(placed, pieces, grid, on)
         .where(boxes.near(spot, F.col("other_box"), geo.CONTACT) & geo.holds("other_geometry", x, y))
         .drop("cell", "other_geometry", "other_box", "other_area")
     )
 
 
-def _as_other(pieces: DataFrame) -> DataFrame:
-    return pieces.withColumnsRenamed({name: f"other_{name}" for name in ("geometry", "box", "area")})
+def _join_in_cells(
+    left: DataFrame, right: DataFrame, grid: CellGrid, on: Sequence[str] = (), cell: str = "cell"
+) -> DataFrame:
+    """An equi-join in which the left rows of a pile are dealt to several tasks, and each gets all its right rows."""
+    others = right.withColumnsRenamed({name: f"other_{name}" for name in ("geometry", "box", "area")})
+    if not grid.piles:
+        return left.join(others, [*on, cell])
+    content = [column(name) for name, kind in left.dtypes if "map<" not in kind]
+    dealt = left.withColumn("_share", F.pmod(F.hash(*content), grid.shares(cell)))
+    copied = others.withColumn("_share", F.explode(F.sequence(F.lit(0), grid.shares(cell) - 1)))
+    keys = [*on, cell, "_share"]
+    return spread_by(dealt, *keys).join(copied, keys).drop("_share")

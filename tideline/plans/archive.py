@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tideline.functions import names
 from tideline.functions.dates import Period
 from tideline.operators import series
+from tideline.operators.ranking import with_position
 from tideline.operators.rasters import SURFACE_BANDS
 from tideline.operators.tables import keep_latest
 from tideline.plans import products
@@ -17,6 +18,10 @@ from tideline.runtime import broadcast_if_small, checkpoint
 from tideline.sinks.tables import load, save, stage
 from tideline.sources import manifests, netcdf, web
 
+CHUNK_FILES = 256
+
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 def listed_tsm_files(manifest_files: DataFrame) -> DataFrame:
     """Each ``file_name`` in the manifests, with ``n_listed``, its archive ``file_path`` and its ``month_start``."""
@@ -41,29 +46,64 @@ def look_up_archive(paths: DataFrame, archive: DataFrame) -> DataFrame:
     return archive.join(broadcast_if_small(paths.select("file_path")), "file_path", "left_semi")
 
 
-def download_tsm(manifest_files: DataFrame, fetch: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
-    """Add the listed files to the table ``landed``, and account for every name.
+def download_tsm(manifest_files: DataFrame, fetch: Fetch, output: str, chunk_files: int = CHUNK_FILES) -> DataFrame:
+    """Download the files that the manifests list, and account for every name; see :func:`land`."""
+    listed = listed_tsm_files(manifest_files).select("file_name", "n_listed", F.col("file_path").alias("remote_path"))
+    return land(listed, fetch, output, chunk_files)
+
 
-    ``fetch`` turns archive paths into a file table, and is asked only for what has not landed yet. What
-    it cannot deliver is saved in ``failed_downloads``. Rows hold paths only, never a URL or a login.
+def download_nutrients(
+    listing: DataFrame,
+    fetch: Fetch,
+    output: str,
+    sources: Collection[str] = (products.HINDCAST, products.FORECAST),
+    years: Collection[int] | None = None,
+    chunk_files: int = CHUNK_FILES,
+) -> DataFrame:
+    """Download all that a listing shows in the folders ``/nutrients/SOURCE/YYYY/``; see :func:`land`.
+
+    The archive serves a file from the year in its name, which is not always that of the listed folder.
     """
-    spark, listed = manifest_files.sparkSession, checkpoint(listed_tsm_files(manifest_files))
+    path, name, source = F.col("file_path"), F.col("file_name"), F.col("source")
+    steps = F.split(path, "/")
+    listed = listing.where(path.rlike(r"\A/nutrients/[^/]+/[0-9]{4}/[^/]+\z")).select(
+        path, F.get(steps, 2).alias("source"), F.get(steps, 3).try_cast("int").alias("year")
+    )
+    chosen = listed.where(source.isin(list(sources)) & (F.lit(years is None) | F.col("year").isin(list(years or ()))))
+    ending = F.right(name, F.lit(9))
+    remote_path = F.concat_ws("/", F.lit("/nutrients"), source, F.left(ending, F.length(ending) - 5), name)
+    wanted = chosen.withColumn("file_name", names.base_name(path)).withColumn("remote_path", remote_path)
+    return land(wanted, fetch, output, chunk_files)
+
+
+def land(wanted: DataFrame, fetch: Fetch, output: str, chunk_files: int = CHUNK_FILES) -> DataFrame:
+    """Add the file at each ``remote_path`` to the table ``landed``, and give each row ``ok``, ``n_bytes``, ``sha256``.
+
+    ``fetch`` turns archive paths into a file table, and is asked only for what has not landed yet. Files
+    are committed in chunks of ``chunk_files``, so a stop loses one chunk at most. What cannot be delivered
+    is saved in ``failed_downloads``. Rows hold paths only, never a URL or a login.
+    """
+    spark, wanted = wanted.sparkSession, checkpoint(wanted)
 
     def landed() -> DataFrame:
         return load(spark, f"{output}/landed", "file_path string, n_bytes long, sha256 string")
 
-    fetched = fetch(listed.join(landed(), "file_path", "left_anti")).where(F.col("content").isNotNull())
-    arrivals = fetched.select(names.base_name("file_path").alias("file_name"), "file_path", "content")
-    digests = {"n_bytes": F.length("content").cast("long"), "sha256": F.sha2("content", 256)}
-    arrivals.withColumns(digests).write.mode("append").parquet(f"{output}/landed")
-    report = listed.join(landed(), "file_path", "left").select(
-        "file_name",
-        "n_listed",
-        F.col("file_path").alias("remote_path"),
-        F.col("sha256").isNotNull().alias("ok"),
-        *digests,
-    )
-    save(report.where(~F.col("ok")).select("file_name", "remote_path"), f"{output}/failed_downloads")
+    paths = wanted.select(F.col("remote_path").alias("file_path")).distinct()
+    pending = with_position(paths.join(landed(), "file_path", "left_anti"), ["file_path"], "place")
+    for first in range(0, pending.count(), chunk_files):
+        chunk = pending.where(F.col("place").between(first, first + chunk_files - 1)).select("file_path")
+        arrivals = fetch(chunk).where(F.col("content").isNotNull()).select(
+            products.source().alias("source"),
+            names.base_name("file_path").alias("file_name"),
+            "file_path",
+            "content",
+            F.length("content").cast("long").alias("n_bytes"),
+            F.sha2("content", 256).alias("sha256"),
+        )
+        arrivals.write.mode("append").parquet(f"{output}/landed")
+    outcomes = wanted.join(landed().withColumnRenamed("file_path", "remote_path"), "remote_path", "left")
+    report = outcomes.select(*wanted.columns, F.col("sha256").isNotNull().alias("ok"), "n_bytes", "sha256")
+    save(report.where(~F.col("ok")).select("file_name", "remote_path").distinct(), f"{output}/failed_downloads")
     return report
 
 

@@ -20,7 +20,7 @@ from tideline.operators.tables import TOTAL, from_values, with_total
 from tideline.plans.protection import is_full
 from tideline.plans.territories import exclusive_zones, territory_waters
 from tideline.runtime import checkpoint, checkpoint_all, with_costly
-from tideline.sinks.tables import publish
+from tideline.sinks.tables import publish, save
 
 UNKNOWN_REGION = "UNKNOWN"
 
@@ -33,7 +33,7 @@ def site_protection(ebsa: DataFrame, eez: DataFrame, mpa: DataFrame) -> DataFram
     sites, reserves = checkpoint_all(grid.cut(ebsa.select("fid", "name", "geometry")), grid.cut(reserves))
     cover = overlay.masks(grid.cut(waters), national_area=F.lit(True)).join(_protection_masks(reserves), "cell", "full")
     counts = (
-        shared_areas(sites, reserves, ["fid", "reserve", "n_copies"])
+        shared_areas(sites, reserves, grid, ["fid", "reserve", "n_copies"])
         .groupBy("fid")
         .agg(F.sum("n_copies").alias("n_mpa"))
     )
@@ -68,7 +68,7 @@ def km2_by_region(ebsa: DataFrame, mpa: DataFrame) -> DataFrame:
 
 
 def estimate_by_region(ebsa: DataFrame, mpa: DataFrame, points: int = 12_000) -> DataFrame:
-    """Estimate the protected shares per sea region and in total from points, without any overlay.
+    """Estimate the protected shares per sea region and in total from points, without overlaying the layers.
 
     With the default number of points, Hoeffding's bound puts the chance of an error above 0.02 below
     1 in 7,000. In practice it is far lower, as only points near a boundary are uncertain.
@@ -88,7 +88,10 @@ def estimate_by_region(ebsa: DataFrame, mpa: DataFrame, points: int = 12_000) ->
 
 
 def unprotected_gaps(eez: DataFrame, ebsa: DataFrame, mpa: DataFrame, output: str) -> DataFrame:
-    """What no protected area covers of each significant area in each territory; publishes ``unprotected_gaps``."""
+    """What no protected area covers of each significant area in each territory.
+
+    Publishes the layer ``unprotected_gaps``, and returns ``unprotected_gap_totals``.
+    """
     keys = ["iso_ter1", "ebsa_fid"]
     waters = territory_waters(eez).select("iso_ter1", "geometry")
     grid = CellGrid.fit(waters, ebsa, mpa)
@@ -105,8 +108,10 @@ def unprotected_gaps(eez: DataFrame, ebsa: DataFrame, mpa: DataFrame, output: st
         .where(F.col("gap_area") >= geo.MIN_AREA)
         .withColumn("gap_frac", F.col("gap_area") / F.col("shared_area"))
     )
-    gaps = areas.join(overlay.assemble(pieces.where(F.col("gap_area") > 0), keys), keys)
-    return publish(gaps, "unprotected_gaps", output).drop("geometry").distinct()
+    totals = save(areas, f"{output}/unprotected_gap_totals")
+    gaps = overlay.assemble(pieces.where(F.col("gap_area") > 0), keys).join(totals, keys, "left_semi")
+    publish(gaps, "unprotected_gaps", output)
+    return totals
 
 
 def growth_by_year(mpa: DataFrame, ebsa: DataFrame) -> DataFrame:

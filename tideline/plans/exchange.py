@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.formats.shapefile import MAX_TEXT_BYTES
 from tideline.functions import geometry as geo
-from tideline.runtime import checkpoint, with_costly
-from tideline.sinks.tables import save_all
+from tideline.operators.ranking import with_position
+from tideline.runtime import broadcast_if_small, checkpoint, with_costly
+from tideline.sinks.tables import save
 from tideline.sinks.vector import exported_files, write_geopackages, write_shapefiles
-from tideline.sources.files import typed_attributes
-from tideline.sources.vector import read_geopackages, read_shapefiles
+from tideline.sources.files import as_file_table, list_files, typed_attributes
+from tideline.sources.vector import read_geopackages, read_shapefiles, scan_geopackages
 
 
 def ingest_geopackages(files: DataFrame, output: str) -> DataFrame:
@@ -27,11 +29,35 @@ def ingest_shapefiles(files: DataFrame, output: str) -> DataFrame:
     return _ingest(read_shapefiles(files), output)
 
 
+def ingest_large_geopackages(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Like :func:`ingest_geopackages`, for files of any size in a folder that all executors have mounted."""
+    paths = list_files(spark, folder, "*.gpkg").select(F.concat(F.lit(folder), "file_path").alias("file_path"))
+    return _ingest(scan_geopackages(paths), output)
+
+
+def open_layer(spark: SparkSession, source: DataFrame | str, output: str, attributes: Sequence[str] = ()) -> DataFrame:
+    """A layer from a folder or a file table of Shapefiles and GeoPackages. A layer table is taken as it is.
+
+    Features get an ``fid`` in the order of their files, and the named ``attributes`` as text. They are
+    saved under ``output`` with the ``unreadable_files``.
+    """
+    if isinstance(source, DataFrame) and "geometry" in source.columns:
+        return source
+    files = as_file_table(spark, source).select("file_path", "content")
+    records = read_shapefiles(files).withColumnRenamed("record_no", "position")
+    features = _ingest(read_geopackages(files).drop("fid").unionByName(records, allowMissingColumns=True), output)
+    numbered = with_position(features, ["file_path", "table_name", "position"], "fid")
+    return numbered.select("fid", *typed_attributes(dict.fromkeys(attributes, "string")), "geometry")
+
+
 def _ingest(decoded: DataFrame, output: str) -> DataFrame:
-    decoded, failed = checkpoint(decoded), F.col("problem").isNotNull()
-    unreadable = decoded.where(failed).select("file_path", "problem")
-    features, _ = save_all(output, features=decoded.where(~failed).drop("problem"), unreadable_files=unreadable)
-    return features
+    """A file with one broken shape is not to be trusted, so it is reported and gives no features at all."""
+    broken = F.when(~geo.is_readable("geometry"), "a geometry is not well-formed WKB")
+    decoded = checkpoint(decoded.withColumn("problem", F.coalesce("problem", broken)))
+    problems = decoded.where(F.col("problem").isNotNull()).groupBy("file_path").agg(F.min("problem").alias("problem"))
+    unreadable = save(problems, f"{output}/unreadable_files")
+    features = decoded.join(broadcast_if_small(unreadable), "file_path", "left_anti")
+    return save(features.drop("problem"), f"{output}/features")
 
 
 def export_geopackages(layer: DataFrame, folder: str, table: str, by: str | None = None) -> DataFrame:

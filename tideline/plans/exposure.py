@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.dates import Period
+from tideline.functions.dates import Period, month_number
 from tideline.operators import layers, rasters, series
 from tideline.operators.cells import CellGrid
 from tideline.operators.ranking import index_within, top_k
@@ -22,8 +22,9 @@ from tideline.operators.spatial_join import points_in
 from tideline.operators.zonal import ZoneIndex, pixel_weights, pixels_inside
 from tideline.plans import products
 from tideline.plans.coverage import zone_shares
-from tideline.plans.products import NUTRIENTS, TSM
+from tideline.plans.products import FORECAST, HINDCAST, NUTRIENTS, TSM
 from tideline.runtime import broadcast_if_small, checkpoint, together
+from tideline.sinks.collection import RasterCollection
 from tideline.sinks.tables import save, save_all, stage
 from tideline.sources.tables import Tables
 
@@ -223,17 +224,52 @@ def series_from_files(zones: DataFrame, archive: DataFrame) -> DataFrame:
     strips = stage(products.read_rasters(products.product_files(archive)).where(F.col("status") == products.LOADED))
     axes = strips.select("lons", "lats").distinct()
     centres = axes.select(F.explode("lons").alias("lon"), "lats").select("lon", F.explode("lats").alias("lat"))
-    grid = CellGrid.fit(zones)
-    pieces = grid.cut(zones.select("zone_id", "geometry"))
-    held = checkpoint(points_in(centres, pieces, grid, x="lon", y="lat").distinct())
     return (
         products.surface_values(strips)
-        .join(broadcast_if_small(held), ["lon", "lat"])
+        .join(_zones_of_centres(centres, zones), ["lon", "lat"])
         .groupBy("zone_id", "source", "variable", "month_start")
         .agg(F.count("*").alias("n_pixels"), F.avg("value").alias("mean_value"))
     )
 
 
+def series_from_collection(zones: DataFrame, collection: RasterCollection, period: Period | None = None) -> DataFrame:
+    """The monthly mean ``value`` and ``n_values`` per zone and variable, from a collection however it was filled.
+
+    Only the partitions of the period are read. A forecast value counts unless the hindcast has one for
+    the same variable, month and cell centre.
+    """
+    pixels = collection.pixels().where(F.col("value").isNotNull() & (period.holds() if period else F.lit(True)))
+    held = _zones_of_centres(pixels.select("lon", "lat").distinct(), zones)
+    inside, is_nutrient = pixels.join(held, ["lon", "lat"]), F.col("variable") != TSM
+    is_forecast, is_hindcast = (is_nutrient & (products.source() == name) for name in (FORECAST, HINDCAST))
+    month = ["zone_id", "variable", "month_start"]
+    forecasts = inside.where(is_forecast).join(inside.where(is_hindcast), [*month, "lon", "lat"], "left_anti")
+    counted = inside.where(~is_forecast).unionByName(forecasts)
+    return counted.groupBy(*month).agg(F.count("*").alias("n_values"), F.avg("value").alias("value"))
+
+
+def trends_from_collection(
+    zones: DataFrame, collection: RasterCollection, output: str, period: Period | None = None
+) -> DataFrame:
+    """The level and monthly ``slope`` of every variable in every zone with values. Saves the ``monthly_series``."""
+    values = save(series_from_collection(zones, collection, period), f"{output}/monthly_series")
+    figures = {
+        "n_months": F.count("*").cast("int"),
+        "n_values": F.sum("n_values"),
+        "mean_level": F.avg("value"),
+        "slope": F.regr_slope("value", month_number("month_start")),
+    }
+    trends = values.groupBy("zone_id", "variable").agg(*[figure.alias(name) for name, figure in figures.items()])
+    return trends.join(zones, "zone_id").select("zone_id", "variable", "iso3", *figures)
+
+
+def _zones_of_centres(centres: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each ``lon`` and ``lat`` with the ``zone_id`` of every zone that holds it, ready to be joined to pixels."""
+    grid = CellGrid.fit(zones)
+    pieces = grid.cut(zones.select("zone_id", "geometry"))
+    return broadcast_if_small(checkpoint(points_in(centres, pieces, grid, x="lon", y="lat").distinct()))
+
+
 def turbid_spells(tsm: DataFrame, threshold: float = 5.0, min_months: int = 3) -> DataFrame:
     """In a :func:`tsm_series`, the runs of at least ``min_months`` consecutive months above the threshold."""
     return (

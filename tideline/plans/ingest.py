@@ -18,7 +18,8 @@ from tideline.plans.archive import listed_tsm_files
 from tideline.plans.products import FORECAST, HINDCAST, LOADED, TSM
 from tideline.runtime import broadcast_if_small, checkpoint
 from tideline.sinks.collection import RasterCollection
-from tideline.sinks.tables import in_partitions_of, load, save, stage, upsert
+from tideline.sinks.tables import load, save, stage, upsert
+from tideline.sources import netcdf
 
 WHOLE_MONTHS = "month"
 """The delivery of the jobs that load a month of suspended matter whole, and so replace each other's work."""
@@ -32,13 +33,19 @@ def load_files(
     Returns the report, whose ``status`` says why a raster was left out. It is saved last, so a
     complete report proves a complete load.
     """
-    strips = stage(products.read_rasters(files).withColumn("delivery", delivery))
-    outcomes = products.outcomes(strips)
-    assets = outcomes.where(F.col("status") == LOADED).withColumns(
-        {"crs": F.lit(products.CRS), **products.asset_columns()}
-    )
-    collection.write(products.surface_strips(strips), assets, overviews)
-    return save(outcomes.select("file_path", "variable", "month_start", "status", "format"), report_path)
+    strips = collection.place(products.read_rasters(files).withColumn("delivery", delivery))
+    loaded = products.surface_strips(strips)
+    assets = loaded.where(netcdf.is_first_strip()).withColumns({"crs": F.lit(products.CRS), **products.asset_columns()})
+    collection.write(loaded, assets, overviews)
+    return save(products.outcomes(strips), report_path)
+
+
+def ingest_archive(archive: DataFrame, collection: RasterCollection) -> DataFrame:
+    """Load all suspended matter and both nutrient sources by the archive's listing, and report in ``archive_files``."""
+    is_nutrient = products.is_nutrient_file()
+    files = products.product_files(archive).where(~is_nutrient | F.col("source").isin(HINDCAST, FORECAST))
+    delivery = F.when(is_nutrient, F.col("source")).otherwise(WHOLE_MONTHS)
+    return load_files(files, collection, delivery, f"{collection.folder}/archive_files")
 
 
 def ingest_tsm(manifest_files: DataFrame, archive: DataFrame, collection: RasterCollection) -> DataFrame:
@@ -47,7 +54,7 @@ def ingest_tsm(manifest_files: DataFrame, archive: DataFrame, collection: Raster
     files = archive.join(broadcast_if_small(listed), "file_path").select("file_path", "month_start", "content")
     report = load_files(files, collection, F.lit(WHOLE_MONTHS), f"{collection.folder}/tsm_files", overviews=True)
     unfound = F.when(F.col("month_start").isNull(), "bad_name").otherwise("missing")
-    accounted = listed.join(_with_figures(report, collection).drop("month_start"), "file_path", "left").select(
+    accounted = listed.join(report.drop("month_start"), "file_path", "left").select(
         "file_name",
         "month_start",
         F.coalesce("status", unfound).alias("status"),
@@ -78,27 +85,7 @@ def ingest_nutrients(
     if years is not None:
         files = files.where(F.split_part("file_path", F.lit("/"), F.lit(4)).isin([str(year) for year in years]))
     report = load_files(files, collection, F.col("source"), f"{collection.folder}/nutrient_files", overviews=True)
-    return _with_figures(report, collection).drop("mean_lon", "mean_lat")
-
-
-def _with_figures(report: DataFrame, collection: RasterCollection) -> DataFrame:
-    """Add to each loaded raster its asset name and figures from its stored pixels, reading only its months."""
-    raster, loaded = ["file_path", "variable"], F.col("status") == LOADED
-    valid = F.col("value").isNotNull()
-    figures = (
-        collection.pixels()
-        .where(in_partitions_of(report, ["variable", "month_start"]))
-        .groupBy(*raster)
-        .agg(
-            F.count("*").alias("n_pixels"),
-            F.count("value").alias("n_valid"),
-            F.avg("value").alias("mean_value"),
-            *[F.avg(F.when(valid, F.col(axis))).alias(f"mean_{axis}") for axis in ("lon", "lat")],
-        )
-    )
-    asset = F.when(loaded, products.asset_columns()["asset"]).alias("asset")
-    joined = report.join(figures.withColumn("status", F.lit(LOADED)), [*raster, "status"], "left")
-    return joined.select(*raster, "month_start", "status", asset, *figures.drop(*raster).columns)
+    return report.drop("format", "mean_lon", "mean_lat")
 
 
 class BatchLoader:

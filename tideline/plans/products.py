@@ -47,13 +47,16 @@ def tsm_path(file_name: Column) -> Column:
     return F.format_string("/tsm/month/%s/%s/01/%s", file_name.substr(5, 4), file_name.substr(9, 2), file_name)
 
 
+def source() -> Column:
+    """The folder of a ``file_path`` that is just below its product's."""
+    return F.split_part("file_path", F.lit("/"), F.lit(3))
+
+
 def product_files(archive: DataFrame) -> DataFrame:
     """The rasters of both products, with their ``source`` folder and their ``month_start``, which may be null."""
     path = F.col("file_path")
     month = F.when(_is_tsm(), tsm_month(names.base_name(path))).otherwise(month_from_digits(path.substr(-9, 6)))
-    return archive.where(is_tsm_file() | is_nutrient_file()).withColumns(
-        {"source": F.split_part(path, F.lit("/"), F.lit(3)), "month_start": month}
-    )
+    return archive.where(is_tsm_file() | is_nutrient_file()).withColumns({"source": source(), "month_start": month})
 
 
 def variables_of_file(tsm_name: str = TSM) -> Column:
@@ -62,10 +65,10 @@ def variables_of_file(tsm_name: str = TSM) -> Column:
 
 
 def read_rasters(files: DataFrame) -> DataFrame:
-    """Decode :func:`product_files` into strips, each with the ``status`` of its file and variable.
+    """Decode :func:`product_files` into single-band strips. A nutrient's values are its mean over the surface bands.
 
-    That is the first that applies of ``bad_name``, ``missing``, ``unreadable``, ``no_variable``,
-    ``few_bands`` and ``loaded``.
+    The ``status`` of a file and variable is the first that applies of ``bad_name``, ``missing``,
+    ``unreadable``, ``no_variable``, ``few_bands`` and ``loaded``.
     """
     status = (
         F.when(F.col("month_start").isNull(), "bad_name")
@@ -75,18 +78,27 @@ def read_rasters(files: DataFrame) -> DataFrame:
         .when(~_is_tsm() & (F.col("n_bands") < len(SURFACE_BANDS)), "few_bands")
         .otherwise(LOADED)
     )
-    strips = netcdf.read_strips(files, variables_of_file(TSM_IN_FILES), len(SURFACE_BANDS))
+    strips = netcdf.read_mean_strips(files, variables_of_file(TSM_IN_FILES), len(SURFACE_BANDS))
     return strips.withColumns({"status": status, "variable": F.when(_is_tsm(), TSM).otherwise(F.col("variable"))})
 
 
 def outcomes(strips: DataFrame) -> DataFrame:
-    """One row per file and variable, with its status and grid."""
-    return strips.where(netcdf.is_first_strip()).drop(*netcdf.STRIP_COLUMNS)
+    """One row per file and variable, with its status and, if it is loaded, its asset name and figures."""
+    sums, loaded = F.col("sums"), F.col("status") == LOADED
+    n_valid = F.sum(sums.n_valid)
+    figures = {
+        "asset": asset_columns()["asset"],
+        "n_pixels": F.max(F.col("width").cast("long") * F.col("height")),
+        "n_valid": n_valid,
+        **{f"mean_{name}": F.try_divide(F.sum(sums[name]), n_valid) for name in ("value", "lon", "lat")},
+    }
+    rasters = strips.groupBy("file_path", "variable", "month_start", "status", "format")
+    return rasters.agg(*[F.when(loaded, figure).alias(name) for name, figure in figures.items()])
 
 
 def surface_strips(strips: DataFrame) -> DataFrame:
-    """The loaded rasters as single-band strips. A nutrient's values are its mean over the surface bands."""
-    return netcdf.band_mean(strips.where(F.col("status") == LOADED))
+    """The strips of the loaded rasters."""
+    return strips.where(F.col("status") == LOADED)
 
 
 def surface_values(strips: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tideline.functions import geometry as geo
 from tideline.operators import layers, overlay
 from tideline.operators.cells import CellGrid
 from tideline.operators.spatial_join import near_pairs
-from tideline.operators.tables import TOTAL, with_total
+from tideline.operators.tables import TOTAL, union_layers, with_total
 from tideline.paths import is_complete
 from tideline.plans.territories import territory_waters, uncoded_waters
 from tideline.runtime import checkpoint, checkpoint_all, together
@@ -106,7 +106,10 @@ class ProtectionStudy:
         )
 
     def class_masks(self, output: str) -> DataFrame:
-        """Dissolve the matched areas per territory and class, then per class as ``TOTAL``; save ``class_masks``."""
+        """Dissolve the matched areas per territory and class, then per class as ``TOTAL``.
+
+        Saves the layer ``class_masks``, and returns ``class_mask_totals``.
+        """
         keys = ["iso3", "protection_class"]
         matched = checkpoint(self.matched().withColumn("protection_class", protection_class()))
         national = overlay.dissolve(matched, *keys)
@@ -117,7 +120,8 @@ class ProtectionStudy:
             .groupBy(*keys)
             .agg(F.count("*").alias("n_areas"))
         )
-        return layers.feature_areas(save(counts.join(shapes, keys), f"{output}/class_masks"), counts.columns)
+        areas = layers.feature_areas(save(shapes, f"{output}/class_masks"), keys)
+        return save(counts.join(areas, keys), f"{output}/class_mask_totals")
 
 
 def protection_overlay(
@@ -164,6 +168,20 @@ def protection_overlay(
     return layers.feature_areas(both, ["iso_ter1", "protection"]).where(F.col("area") > 0)
 
 
+def published_shares(spark: SparkSession, output: str) -> DataFrame:
+    """From what :func:`protection_overlay` saved: each zone's area, and how much of it is protected and how."""
+    zones, protected = (spark.read.parquet(f"{output}/{name}_pieces") for name in ("zone", "protected"))
+    pieces = {
+        "zone_area": zones,
+        "full_area": protected.where(F.col("protection") == FULL),
+        "part_area": protected.where(F.col("protection") == PARTIAL),
+        "any_area": overlay.dissolve(protected, "iso_ter1"),
+    }
+    areas = [table.select("iso_ter1", F.col("area").alias(name)) for name, table in pieces.items()]
+    totals = union_layers(*areas).groupBy("iso_ter1").agg(*[geo.area_or_zero(F.sum(n)).alias(n) for n in pieces])
+    return totals.withColumn("any_frac", F.col("any_area") / F.col("zone_area"))
+
+
 class ProtectionLedger:
     """Protection figures that grow with the register of protected areas, without a full rerun.
 

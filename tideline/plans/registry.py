@@ -6,13 +6,13 @@ hold the areas. The jobs work on a table of responses, which :func:`crawl` or an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions import boxes, names
 from tideline.functions import geometry as geo
 from tideline.operators.tables import join_null_safe, keep_latest
-from tideline.runtime import checkpoint, together, with_costly
+from tideline.runtime import broadcast_if_small, checkpoint, checkpoint_all, together, with_costly
 from tideline.sinks.tables import load, publish, save, upsert
 from tideline.sinks.vector import write_shapefiles
 from tideline.sources import geojson, manifests, web
@@ -71,10 +71,10 @@ def ingest_catalog(manifest_files: DataFrame, responses: DataFrame, host: str, o
     the last listed wins. What fails is saved in ``failures`` and stops nothing. Returns the features
     with their list of properties.
     """
-    pages = checkpoint(_fetched_pages(manifest_files, responses))
-    linked = checkpoint(_linked_documents(pages, responses, host))
-    landed = keep_latest(linked.where(F.col("problem").isNull()), ["file_name"], ["position"])
-    documents = save(landed.select("file_name", "url", "body"), f"{output}/documents")
+    spark = responses.sparkSession
+    pages, answers = checkpoint_all(_fetched_pages(manifest_files, responses), _latest_answers(responses))
+    linked = checkpoint(_linked_documents(pages, answers, host))
+    documents = save(_winning_bodies(linked, responses), f"{output}/documents")
     rows = checkpoint(geojson.explode_features(geojson.parse_documents(documents), keep_empty=True))
     features = rows.where(F.col("feature_no").isNotNull()).drop("verdict")
     failures = (
@@ -86,7 +86,7 @@ def ingest_catalog(manifest_files: DataFrame, responses: DataFrame, host: str, o
     merged = geojson.spread_properties(features, geojson.describe_properties(features))
     polygons = merged.where(_is_polygonal()).withColumn("geometry", geo.repair("geometry"))
     together(
-        responses.sparkSession,
+        spark,
         lambda: publish(merged, "significant_areas", output),
         lambda: write_shapefiles(polygons, f"{output}/shapefiles", order=["file_name", "feature_no"]),
         lambda: save(failures, f"{output}/failures"),
@@ -101,12 +101,27 @@ def _fetched_pages(manifest_files: DataFrame, responses: DataFrame) -> DataFrame
     return listed.join(web.latest_bodies(answers), "url", "left")
 
 
-def _linked_documents(pages: DataFrame, responses: DataFrame, host: str) -> DataFrame:
-    """Each linked document with the ``position`` of its last link, its ``body``, and any ``problem``."""
+def _latest_answers(responses: DataFrame) -> DataFrame:
+    """Per document ``url``, the ``response_id`` of its last answer and whether that ``is_json``. No body moves."""
+    answers = _document_responses(responses).where(F.col("status") == web.OK)
+    judged = answers.select("url", *web.ATTEMPT_ORDER, geojson.is_json().eqNullSafe(True).alias("is_json"))
+    return keep_latest(judged, ["url"], web.ATTEMPT_ORDER)
+
+
+def _linked_documents(pages: DataFrame, answers: DataFrame, host: str) -> DataFrame:
+    """Each linked document with the ``position`` of its last link, its ``response_id``, and any ``problem``."""
     last_link = F.max(F.struct("position", "link_no")).alias("position")
     links = document_links(pages, host).groupBy("url", "file_name").agg(last_link)
-    problem = F.when(F.col("body").isNull(), "not_fetched").when(~geojson.is_json(), "bad_json")
-    return links.join(web.latest_bodies(_document_responses(responses)), "url", "left").withColumn("problem", problem)
+    problem = F.when(F.col("is_json").isNull(), "not_fetched").when(~F.col("is_json"), "bad_json")
+    return links.join(answers, "url", "left").withColumn("problem", problem)
+
+
+def _winning_bodies(linked: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ``url`` and ``body`` that land under each ``file_name``. The join and the dropping of repeats share a key."""
+    key, sound = ["url", "response_id"], linked.where(F.col("problem").isNull())
+    winners = checkpoint(keep_latest(sound, ["file_name"], ["position"]).select(*key, "file_name"))
+    bodies = _document_responses(responses).select(*key, "body").join(broadcast_if_small(winners), key)
+    return bodies.dropDuplicates(key).select("file_name", "url", "body")
 
 
 def summarize_features(features: DataFrame) -> DataFrame:
@@ -162,37 +177,41 @@ def stack_documents(responses: DataFrame, output: str) -> DataFrame:
 
 
 def apply_crawl(responses: DataFrame, path: str, n_buckets: int = DOCUMENT_BUCKETS) -> None:
-    """Bring the table of landed documents up to date with a crawl.
+    """Bring the landed documents up to date with a crawl.
 
     Status 200 inserts or updates a document, 404 and 410 remove it, and other failures change nothing.
-    A removed document keeps a row without a body, so that replaying an old crawl cannot revive it.
-    ``n_buckets`` sets how finely the table is rewritten, and must stay the same for one table.
+    A body is appended to the table ``bodies`` once, under its checksum, and is never rewritten. Only the
+    narrow table ``pointers`` is updated, in ``n_buckets`` parts; that number must stay the same for one
+    path. A removed document keeps a pointer to nothing, so that replaying an old crawl cannot revive it.
     """
-    status = F.col("status")
-    changes = (
-        _document_responses(responses)
-        .where(status.isin(web.OK, *web.GONE))
-        .withColumn("body", F.when(status == web.OK, F.coalesce("body", F.lit(b""))))
-        .select(
-            "url",
-            *web.ATTEMPT_ORDER,
-            "body",
-            F.length("body").cast("long").alias("n_bytes"),
-            F.sha2("body", 256).alias("sha256"),
-            F.pmod(F.xxhash64("url"), F.lit(n_buckets)).alias("bucket"),
-        )
-    )
-    upsert(changes, path, ["url"], web.ATTEMPT_ORDER, ["bucket"])
+    status, key = F.col("status"), ["url", "response_id"]
+    decisive = _document_responses(responses).where(status.isin(web.OK, *web.GONE))
+    decisive = decisive.withColumn("body", F.when(status == web.OK, F.coalesce("body", F.lit(b""))))
+    digests = [F.length("body").cast("long").alias("n_bytes"), F.sha2("body", 256).alias("sha256")]
+    changes = checkpoint(keep_latest(decisive.select("url", *web.ATTEMPT_ORDER, *digests), ["url"], web.ATTEMPT_ORDER))
+    unseen = changes.join(load(responses.sparkSession, f"{path}/bodies", "sha256 string"), "sha256", "left_anti")
+    wanted = checkpoint(unseen.where(F.col("sha256").isNotNull()).select(*key, "sha256").dropDuplicates(["sha256"]))
+    # Bodies come first, so that a stop never leaves a pointer without its body.
+    bodies = decisive.join(broadcast_if_small(wanted), key).dropDuplicates(key)
+    bodies.select("sha256", "body").write.mode("append").parquet(f"{path}/bodies")
+    bucketed = changes.withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(n_buckets)))
+    upsert(bucketed, f"{path}/pointers", ["url"], web.ATTEMPT_ORDER, ["bucket"])
 
 
-def refresh_documents(responses: DataFrame, path: str, n_buckets: int = DOCUMENT_BUCKETS) -> DataFrame:
-    """Like :func:`apply_crawl`, and tell per document whether it was added, removed, changed or unchanged."""
+def landed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The ``url``, ``response_id`` and ``body`` of every document that :func:`apply_crawl` now holds."""
+    bodies = load(spark, f"{path}/bodies", "sha256 string, body binary")
+    return _pointers(spark, path).join(bodies, "sha256").select("url", "response_id", "body")
+
 
-    def held() -> DataFrame:
-        documents = load(responses.sparkSession, path, "url string, response_id long, n_bytes long, sha256 string")
-        return documents.where(F.col("sha256").isNotNull())
+def _pointers(spark: SparkSession, path: str) -> DataFrame:
+    pointers = load(spark, f"{path}/pointers", "url string, response_id long, n_bytes long, sha256 string")
+    return pointers.where(F.col("sha256").isNotNull())
 
-    before = checkpoint(held().select("url", F.col("sha256").alias("old_sha256")))
+
+def refresh_documents(responses: DataFrame, path: str, n_buckets: int = DOCUMENT_BUCKETS) -> DataFrame:
+    """Like :func:`apply_crawl`, and tell per document whether it was added, removed, changed or unchanged."""
+    before = checkpoint(_pointers(responses.sparkSession, path).select("url", F.col("sha256").alias("old_sha256")))
     apply_crawl(responses, path, n_buckets)
     old, new = F.col("old_sha256"), F.col("sha256")
     change = (
@@ -201,7 +220,8 @@ def refresh_documents(responses: DataFrame, path: str, n_buckets: int = DOCUMENT
         .when(old != new, "changed")
         .otherwise("unchanged")
     )
-    return before.join(held(), "url", "full").select("url", change.alias("change"), "response_id", "n_bytes")
+    after = _pointers(responses.sparkSession, path)
+    return before.join(after, "url", "full").select("url", change.alias("change"), "response_id", "n_bytes")
 
 
 def _document_responses(responses: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ def _with_codes(eez: DataFrame, settings: StudySettings) -> DataFrame:
 def dissolve_territories(eez: DataFrame, settings: StudySettings, output: str) -> DataFrame:
     """One shape per territory, each attribute being its first non-null value in the layer's order.
 
-    Saves ``territories`` and ``uncoded_zones``, and returns the attributes with ``n_rows``,
-    ``n_patched`` and the planar ``area``.
+    Saves the layer ``territories`` and ``uncoded_zones``. Returns ``territory_totals``: the attributes
+    with ``n_rows``, ``n_patched`` and the planar ``area``.
     """
     waters = territory_waters(eez, settings)
     attributes = waters.groupBy("iso_ter1").agg(
@@ -52,16 +52,22 @@ def dissolve_territories(eez: DataFrame, settings: StudySettings, output: str) -
         F.count_if("patched").alias("n_patched"),
         *[first_non_null(name, "fid") for name in eez.drop("fid", "iso_ter1", "geometry").columns],
     )
-    dissolved = join_null_safe(attributes, layers.dissolve(waters, ["iso_ter1"]), ["iso_ter1"])
+    dissolved = join_null_safe(_labels(attributes), layers.dissolve(waters, ["iso_ter1"]), ["iso_ter1"])
     territories, _ = save_all(output, territories=dissolved, uncoded_zones=uncoded_waters(eez, settings))
-    return layers.feature_areas(territories, attributes.columns)
+    areas = layers.feature_areas(territories, ["iso_ter1"])
+    return save(attributes.join(areas, "iso_ter1"), f"{output}/territory_totals")
+
+
+def _labels(attributes: DataFrame) -> DataFrame:
+    """The attributes that are true of every part of a feature, without those that add up."""
+    return attributes.drop("n_rows", "n_patched", "n_ebsa", "area_km2")
 
 
 def clip_to_significant_areas(eez: DataFrame, ebsa: DataFrame, output: str) -> DataFrame:
     """The maritime zones that meet a significant area, clipped to those areas and saved as ``clipped_zones``.
 
-    Returns their attributes with ``n_ebsa`` and ``clipped_area``. Zones that are ``border_only`` just
-    touch one, and are the candidates for the study's exclusion list.
+    Returns ``clipped_zone_totals``: their attributes with ``n_ebsa`` and ``clipped_area``. Zones that are
+    ``border_only`` just touch one, and are the candidates for the study's exclusion list.
     """
     grid = CellGrid.fit(eez, ebsa)
     zones, sites = checkpoint_all(
@@ -72,15 +78,16 @@ def clip_to_significant_areas(eez: DataFrame, ebsa: DataFrame, output: str) -> D
     counts, inside = checkpoint_all(
         met.groupBy("fid").agg(F.sum("n_copies").alias("n_ebsa")), overlay.clip(zones, overlay.dissolve(sites))
     )
+    selected = eez.drop("geometry").join(counts, "fid")
     clipped = (
-        eez.drop("geometry")
-        .join(counts, "fid")
+        _labels(selected)
         .join(overlay.assemble(inside, ["fid"]), "fid", "left")
         .withColumn("geometry", F.coalesce("geometry", geo.from_wkt(F.lit("MULTIPOLYGON EMPTY"))))
+        .fillna({"part_no": 0})
     )
-    saved = save(clipped, f"{output}/clipped_zones")
-    areas = layers.feature_areas(saved, saved.drop("geometry").columns, "clipped_area")
-    return areas.withColumn("border_only", F.col("clipped_area") == 0)
+    areas = layers.feature_areas(save(clipped, f"{output}/clipped_zones"), ["fid"], "clipped_area")
+    totals = selected.join(areas, "fid").withColumn("border_only", F.col("clipped_area") == 0)
+    return save(totals, f"{output}/clipped_zone_totals")
 
 
 def audit_exclusions(eez: DataFrame, ebsa: DataFrame, excluded: Collection[str]) -> DataFrame:
@@ -128,7 +135,7 @@ def check_territory_codes(beds: DataFrame, eez: DataFrame) -> DataFrame:
     return (
         pieces.groupBy("fid", "iso3")
         .agg(F.sum("area").alias("area"))
-        .join(shared_areas(pieces, zones, ["fid", "eez_fid", "located_in"]), "fid", "left")
+        .join(shared_areas(pieces, zones, grid, ["fid", "eez_fid", "located_in"]), "fid", "left")
         .groupBy("fid", "iso3")
         .agg(F.min(candidate).alias("best"))
         .select("fid", "iso3", "best.eez_fid", "best.located_in", "best.share")

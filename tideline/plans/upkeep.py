@@ -17,7 +17,7 @@ from tideline.operators.spatial_join import candidate_pairs, points_in, total_ov
 from tideline.operators.tables import from_values
 from tideline.plans.protection import is_full
 from tideline.runtime import checkpoint, checkpoint_all, spread_by, with_costly
-from tideline.sinks.tables import save
+from tideline.sinks.tables import save, save_all
 
 MAX_COORDS = 1000
 """The number of coordinates beyond which map and statistics services refuse a feature."""
@@ -56,8 +56,14 @@ def repair_layer(layer: DataFrame, output: str) -> DataFrame:
     return save(layers.repair(layer), f"{output}/repaired")
 
 
+def dissolve_regions(layer: DataFrame, key: str, output: str) -> DataFrame:
+    """Dissolve the shapes of each non-null key into the layer ``regions``; give its ``n_parts`` and ``area_km2``."""
+    regions = save(layers.dissolve(layer.dropna(subset=[key, "geometry"]), [key]), f"{output}/regions")
+    return regions.groupBy(key).agg(F.count("*").alias("n_parts"), F.sum(geo.area_km2("geometry")).alias("area_km2"))
+
+
 def dissolve_to_polygons(layer: DataFrame, output: str) -> DataFrame:
-    """Unite a whole layer, save it as ``mask`` and describe each separate polygon of the union.
+    """Unite a whole layer, save it as ``mask`` and describe each separate polygon of it in ``mask_totals``.
 
     The union is formed per cell. Its patches are then joined wherever they share a stretch of cell
     border, so a polygon may span the globe without ever being in one task. A polygon is named by
@@ -77,10 +83,10 @@ def dissolve_to_polygons(layer: DataFrame, output: str) -> DataFrame:
     sizes = patches.groupBy("polygon").agg(F.sum("area").alias("area"), boxes.enclosing(F.col("box")).alias("box"))
     # A row is first in no more polygons than it has itself, so this window is small.
     polygon_no = F.row_number().over(Window.partitionBy("first_fid").orderBy("box.xmin", "box.ymin", "area")) - 1
-    described = sizes.join(sources, "polygon").withColumn("polygon_no", polygon_no)
+    described = checkpoint(sizes.join(sources, "polygon").withColumn("polygon_no", polygon_no))
     mask = described.join(overlay.assemble(patches, ["polygon"]), "polygon")
-    saved = save(mask.select("first_fid", "polygon_no", "n_sources", "area", "box.*", "geometry"), f"{output}/mask")
-    return saved.drop("geometry").distinct()
+    totals = described.select("first_fid", "polygon_no", "n_sources", "area", "box.*")
+    return save_all(output, mask=mask.select("first_fid", "polygon_no", "part_no", "geometry"), mask_totals=totals)[1]
 
 
 def _join_at_seams(patches: DataFrame, grid: CellGrid) -> DataFrame:
@@ -98,9 +104,12 @@ def _members(pieces: DataFrame, patches: DataFrame, grid: CellGrid) -> DataFrame
 
 
 def simplify_for_maps(layer: DataFrame, tolerance: float = 0.001) -> DataFrame:
-    """Repair and thin every shape with area, keeping it valid and all its polygons and holes."""
+    """Repair and thin every shape with area, keeping it valid and all its polygons and holes.
+
+    A shape that cannot be thinned on those terms keeps all its coordinates.
+    """
     repaired = layers.repaired_with_area(layer.select("fid", "geometry"), "area_before")
-    return with_costly(repaired, geometry=geo.simplify("geometry", tolerance)).select(
+    return with_costly(repaired, geometry=F.coalesce(geo.simplify("geometry", tolerance), "geometry")).select(
         "fid",
         "area_before",
         geo.area("geometry").alias("area_after"),

@@ -44,22 +44,33 @@ def publish_zone_layer(
     """Merge the zones, simplify those above ``max_coords``, and publish and export ``seagrass_zone_layer``.
 
     The merged layer is saved first. With ``resume``, another limit or tolerance can be tried on it.
+    Zones that could not be simplified are listed in ``unsimplified_zones``.
     """
     merged = Steps(drawn.sparkSession, output, resume).run("merged_zones", lambda: merge_zone_layer(drawn, beds, as_is))
     layer = publish(layers.simplify(merged, tolerance, max_coords), "seagrass_zone_layer", output)
-    write_shapefiles(layer, f"{output}/shapefiles", order=["source", "zone_index"], attributes=merged.columns)
-    return layer
+    return _export_simplified(layer, output, order=["source", "zone_index"], attributes=merged.columns)
 
 
 def export_large_countries(
     drawn: DataFrame, countries: Collection[str], output: str, tolerance: float = 1.0
 ) -> DataFrame:
-    """Give each country a Shapefile layer of its own, indexed, with every shape simplified; saves ``zones``."""
+    """Give each country a Shapefile layer of its own, indexed, with every shape simplified.
+
+    Saves ``zones``, and as ``unsimplified_zones`` those that could not be simplified.
+    """
     chosen = of_countries(drawn, countries).drop(*_EDITOR_LEFTOVERS)
     indexed = index_within(chosen, ["iso3"], ["zone_id"], "zone_index")
     zones = save(layers.simplify(indexed, tolerance), f"{output}/zones")
-    write_shapefiles(zones, f"{output}/shapefiles", by="iso3", order=["zone_index"], attributes=["zone_index", "iso3"])
-    return zones
+    return _export_simplified(zones, output, by="iso3", order=["zone_index"], attributes=["zone_index", "iso3"])
+
+
+def _export_simplified(zones: DataFrame, output: str, **layout: str | list[str]) -> DataFrame:
+    together(
+        zones.sparkSession,
+        lambda: write_shapefiles(zones, f"{output}/shapefiles", **layout),
+        lambda: save(zones.where("resisted").drop("geometry"), f"{output}/unsimplified_zones"),
+    )
+    return zones.drop("resisted")
 
 
 def vertex_census(drawn: DataFrame, max_coords: int = MAX_COORDS) -> DataFrame:
@@ -87,7 +98,8 @@ def zones_from_beds(
 ) -> DataFrame:
     """Publish ``habitat_zones`` without hand work: a country's polygons whose centres share a map cell unite.
 
-    In ``as_is`` countries every polygon is a zone, and repeats stay. Also saves ``countries_without_zones``.
+    In ``as_is`` countries every polygon is a zone, and repeats stay. Also saves
+    ``countries_without_zones``, and returns ``habitat_zone_totals``.
     """
     spark, beds = beds.sparkSession, of_countries(beds, panel).select("fid", "iso3", "gis_area_k", "geometry")
     unmerged = F.col("iso3").isin(list(as_is))
@@ -107,11 +119,11 @@ def zones_from_beds(
         lambda: index_within(sizes, ["iso3"], ["major", "minor"], "zone_index"),
         lambda: layers.dissolve(polygons, zone),
     )
-    described = ["iso3", "zone_index", "n_polygons"]
-    zones = publish(indexed.join(shapes, zone).select(*described, "geometry"), "habitat_zones", output)
+    key = ["iso3", "zone_index"]
+    zones = publish(indexed.join(shapes, zone).select(*key, "part_no", "geometry"), "habitat_zones", output)
+    totals = indexed.select(*key, "n_polygons").join(layers.feature_areas(zones, key), key)
     missing = from_values(spark, "iso3", panel).join(zones.select("iso3").distinct(), "iso3", "left_anti")
-    save(missing, f"{output}/countries_without_zones")
-    return layers.feature_areas(zones, described)
+    return save_all(output, habitat_zone_totals=totals, countries_without_zones=missing)[0]
 
 
 def polygons_with_centres(beds: DataFrame) -> DataFrame:

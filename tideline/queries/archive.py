@@ -8,12 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.plans import archive, ingest
+from tideline.plans import archive, imagery, ingest
 from tideline.plans.products import FORECAST, HINDCAST
 from tideline.runtime import new_folder
 from tideline.sinks.collection import RasterCollection
+from tideline.sources.files import list_files
 from tideline.sources.tables import Tables
 
+# Every chunk scans the archive table, and copying from it is quick, so it pays to commit seldom.
+_TABLE_CHUNK_FILES = 100_000
+
 
 def tsm_manifest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name in the suspended-matter manifests, with the archive path and the month that it stands for."""
@@ -25,11 +29,32 @@ def tsm_download(
 ) -> DataFrame:
     """Land every file that the manifests name, from a URL or the archive table, surviving failures and restarts."""
     tables = Tables(spark, data_dir)
-    if base_url:
-        fetch = partial(archive.fetch_archive, base_url=base_url)
-    else:
-        fetch = partial(archive.look_up_archive, archive=tables["raster_files"])
-    return archive.download_tsm(_manifests(tables), fetch, output or new_folder(spark))
+    transfer = _transfer(tables["raster_files"], base_url)
+    return archive.download_tsm(_manifests(tables), output=output or new_folder(spark), **transfer)
+
+
+def nutrient_download(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sources: Sequence[str] | None = None,
+    years: Sequence[int] | None = None,
+    base_url: str | None = None,
+) -> DataFrame:
+    """List the nutrient folders of a file or FTP URL, or of the archive table, and land every file in them."""
+    files = Tables(spark, data_dir)["raster_files"]
+    return archive.download_nutrients(
+        list_files(spark, base_url) if base_url else files,
+        output=output or new_folder(spark),
+        sources=sources or (HINDCAST, FORECAST),
+        years=years,
+        **_transfer(files, base_url),
+    )
+
+
+def raster_geotiff_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Convert the archive into single-band GeoTIFFs, and describe what reads back."""
+    return imagery.export_geotiffs(Tables(spark, data_dir).spread("raster_files"), output or new_folder(spark))
 
 
 def tsm_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,6 +122,12 @@ def archive_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.gap_report(_manifests(tables), tables.spread("raster_files"))
 
 
+def _transfer(files: DataFrame, base_url: str | None) -> dict:
+    if base_url:
+        return {"fetch": partial(archive.fetch_archive, base_url=base_url)}
+    return {"fetch": partial(archive.look_up_archive, archive=files), "chunk_files": _TABLE_CHUNK_FILES}
+
+
 def _manifests(tables: Tables) -> DataFrame:
     return tables["source_files"].where(F.col("file_path").like("/manifests/tsm/%.csv"))
 

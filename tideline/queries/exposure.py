@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.functions.dates import Period
 from tideline.operators import rasters, series
 from tideline.operators.zonal import pixels_inside
-from tideline.plans import exposure, models
+from tideline.plans import exposure, ingest, models, studies
 from tideline.plans.exposure import STUDY_PERIOD, Measurements
 from tideline.runtime import new_folder
+from tideline.sinks.collection import RasterCollection
 from tideline.sources.tables import Tables
 
 
@@ -28,6 +29,34 @@ def pollution_exposure(
     return exposure.pollution_priorities(*_inputs(spark, data_dir), output, period, list_length)
 
 
+def pollution_study_from_collection(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    collection: str | None = None,
+    first_month: date | None = None,
+    last_month: date | None = None,
+) -> DataFrame:
+    """Every zone's monthly series and trend from a stored collection; without one, the archive is loaded first."""
+    if (first_month is None) != (last_month is None):
+        raise ValueError("give both the first and the last month, or neither")
+    tables, output = Tables(spark, data_dir), output or new_folder(spark)
+    stored = RasterCollection(spark, collection or f"{output}/collection")
+    if not collection:
+        ingest.ingest_archive(tables.spread("raster_files"), stored)
+    period = Period(first_month, last_month) if first_month else None
+    return exposure.trends_from_collection(tables.spread("seagrass_zones"), stored, output, period)
+
+
+def zone_study_from_gis_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, zone_folder: str | None = None
+) -> DataFrame:
+    """From GeoPackages to one published zone layer and each zone's ten-year trend of suspended matter and nitrate."""
+    tables = Tables(spark, data_dir)
+    files = zone_folder or tables["source_files"]
+    return studies.zone_study(spark, files, Measurements.from_tables(tables), output or new_folder(spark))
+
+
 def zone_pixel_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pixels of all grids that belong to each seagrass zone."""
     zones, measurements = _inputs(spark, data_dir)

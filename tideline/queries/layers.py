@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions import geometry as geo
-from tideline.operators.layers import dissolve
 from tideline.operators.tables import union_layers
 from tideline.plans import exchange, upkeep
 from tideline.plans.protection import protection
@@ -27,10 +26,9 @@ def stacked_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_layers(*[tables[name].select(F.lit(name).alias("layer_name"), "*") for name in LAYERS])
 
 
-def ebsa_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dissolve the significant areas into one shape per sea region, with its size in square kilometres."""
-    regions = dissolve(Tables(spark, data_dir)["ebsa"].dropna(subset=["workshop", "geometry"]), ["workshop"])
-    return regions.select("workshop", geo.area_km2("geometry").alias("area_km2"), "geometry")
+def ebsa_by_region(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Dissolve the significant areas into a layer of sea regions, and give each one's size in square kilometres."""
+    return upkeep.dissolve_regions(Tables(spark, data_dir)["ebsa"], "workshop", output or new_folder(spark))
 
 
 def mpa_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,9 +57,15 @@ def oversized_zone_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.split_oversized(Tables(spark, data_dir).spread("seagrass_zones"))
 
 
-def geopackage_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read all GeoPackages into one layer with a zone index, whatever columns each file has."""
-    features = exchange.ingest_geopackages(Tables(spark, data_dir)["source_files"], output or new_folder(spark))
+def geopackage_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, mounted_folder: str | None = None
+) -> DataFrame:
+    """Read all GeoPackages, or the large ones in a mounted folder, into one layer with a zone index."""
+    tables, output = Tables(spark, data_dir), output or new_folder(spark)
+    if mounted_folder:
+        features = exchange.ingest_large_geopackages(spark, mounted_folder, output)
+    else:
+        features = exchange.ingest_geopackages(tables["source_files"], output)
     return features.select(
         "file_path",
         "table_name",

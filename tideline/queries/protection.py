@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators import layers
 from tideline.operators.proximity import nearest
-from tideline.plans import coverage, protection, territories
+from tideline.plans import coverage, protection, studies, territories
 from tideline.plans.protection import ProtectionLedger, ProtectionStudy
 from tideline.runtime import new_folder
 from tideline.sources.tables import Tables
@@ -28,6 +28,21 @@ def protection_overlay(
     return protection.protection_overlay(*_layers(tables), tables.settings(), output, resume, hide_patched)
 
 
+def protection_study_from_gis_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    eez_folder: str | None = None,
+    ebsa_folder: str | None = None,
+    mpa_folder: str | None = None,
+) -> DataFrame:
+    """The protection study on significant areas that come as Shapefiles. Any layer may be a folder of GIS files."""
+    tables = Tables(spark, data_dir)
+    shapefiles = tables["source_files"].where(~F.col("file_path").endswith(".gpkg"))
+    sources = eez_folder or tables["eez"], ebsa_folder or shapefiles, mpa_folder or tables["mpa"]
+    return studies.protection_study(spark, *sources, tables.settings(), output or new_folder(spark))
+
+
 def mpa_zone_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each protected area's class, and whether it meets the significant waters of its own territory."""
     tables = Tables(spark, data_dir)

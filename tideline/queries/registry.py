@@ -15,10 +15,13 @@ from tideline.sources.tables import Tables
 HOST = "https://registry.example"
 
 
-def area_catalog_ingest(spark: SparkSession, data_dir: str, output: str | None = None, host: str = HOST) -> DataFrame:
-    """Build and publish the merged layer of significant areas, from manifests through pages to features."""
+def area_catalog_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, host: str = HOST, live: bool = False
+) -> DataFrame:
+    """Build and publish the merged layer of significant areas, from captured responses or a live crawl."""
     tables = Tables(spark, data_dir)
-    features = registry.ingest_catalog(_manifests(tables), tables["web_responses"], host, output or new_folder(spark))
+    responses = registry.crawl(_manifests(tables), host) if live else tables["web_responses"]
+    features = registry.ingest_catalog(_manifests(tables), responses, host, output or new_folder(spark))
     return registry.summarize_features(features)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tideline.paths import exists
-from tideline.runtime import together
+from tideline.runtime import checkpoint, together
 from tideline.sinks.tables import balance, load, replace_partitions
 from tideline.sources import netcdf
 
@@ -38,14 +38,18 @@ class RasterCollection:
         self.folder = folder
         self._spark = spark
 
+    def place(self, strips: DataFrame) -> DataFrame:
+        """Bring strips to the tasks that will write them, in the one shuffle of a load, and store them so."""
+        return checkpoint(balance(strips, PARTITIONS))
+
     def write(self, strips: DataFrame, assets: DataFrame, overviews: bool = False) -> None:
-        """Store single-band strips as pixels, with their asset records and perhaps their overviews.
+        """Store single-band strips from :meth:`place` as pixels, with their asset records and perhaps overviews.
 
-        A collection that has overviews always keeps them current. Strips are brought to their writers
-        first and exploded there, so no pixel row is shuffled.
+        A collection that has overviews always keeps them current. Strips are exploded by their writers,
+        so no pixel row is shuffled.
         """
-        placed = balance(strips, PARTITIONS).sortWithinPartitions(*PARTITIONS, "file_path", "first_row")
-        tables = {"pixels": netcdf.pixels(placed), "assets": balance(assets, PARTITIONS)}
+        placed = strips.sortWithinPartitions(*PARTITIONS, "file_path", "first_row")
+        tables = {"pixels": netcdf.pixels(placed), "assets": assets}
         if overviews or exists(self._spark, f"{self.folder}/overviews"):
             tables["overviews"] = netcdf.overviews(placed)
         together(self._spark, *[partial(self._write, name, rows) for name, rows in tables.items()])

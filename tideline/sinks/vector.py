@@ -1,16 +1,16 @@
 """Layers as Shapefiles and GeoPackages, encoded and written by the tasks that hold the rows.
 
-An export is a folder. Each run writes its files to a new ``version-*`` folder in it and then replaces
-``files``, the table that lists the current ones. A reader therefore never sees old and new files
-mixed, a failed run leaves the last export intact, and nothing that a user put there is deleted.
+An export is a folder, and its files are in the subfolder ``layer``. Spark writes that as it writes a
+table, so a rerun replaces it whole, and whatever a user keeps beside it stays. All files are encoded
+first, so a run that fails on its data leaves the last export intact.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
-from datetime import UTC, datetime
 from functools import partial
+from itertools import batched
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,15 +20,14 @@ from pyspark.sql import types as T
 
 from tideline.formats import geopackage, shapefile
 from tideline.functions import geometry as geo
-from tideline.functions.jvm import call
-from tideline.paths import qualified
-from tideline.runtime import checkpoint, column, spread
-from tideline.sinks.tables import balance, save
+from tideline.runtime import checkpoint, column
+from tideline.sinks.files import save_files
+from tideline.sinks.tables import balance
+from tideline.sources.files import read_files
 
 MAX_FILE_BYTES = 64 << 20
 
 _ENCODED = "part string, name string, n_features long, content binary"
-_LISTING = "part string, file_path string, n_features long, n_bytes long"
 
 Encode = Callable[[list[tuple]], dict[str, bytes]]
 
@@ -44,16 +43,25 @@ def write_shapefiles(
     """Export a polygon layer in UTF-8, with a subfolder per value of ``by``, and return the list of files.
 
     The format cuts names to 10 bytes and text to 254. Shapes without coordinates become null shapes.
-    All columns are written unless ``attributes`` names some.
+    All columns are written unless ``attributes`` names some. A set holds only 255, so any others go to
+    further sets ``*-more-N`` with the same shapes in the same order, and the ``order`` columns as key.
     """
     chosen = [field for field in _attributes(layer) if attributes is None or field.name in attributes]
-    if not 0 < len(chosen) <= shapefile.MAX_FIELDS:
-        raise ValueError(f"a Shapefile holds 1 to {shapefile.MAX_FIELDS} attributes")
+    if not chosen:
+        raise ValueError("a Shapefile needs at least one attribute")
     kinds, decimals, values = zip(*map(_dbase_field, chosen))
     fields = list(zip([field.name for field in chosen], kinds, decimals))
+    keys = [place for place, field in enumerate(chosen) if field.name in order]
+    others = batched((place for place in range(len(chosen)) if place not in keys), shapefile.MAX_FIELDS - len(keys))
+    sets = [sorted([*keys, *places]) for places in others] or [keys]
 
     def encode(rows: list[tuple]) -> dict[str, bytes]:
-        return shapefile.write_set(fields, rows)
+        files = {}
+        for number, places in enumerate(sets):
+            members = shapefile.write_set([fields[at] for at in places], list(map(itemgetter(*places, -2, -1), rows)))
+            suffix = f"-more-{number}" if number else ""
+            files |= {f"{suffix}.{extension}": content for extension, content in members.items()}
+        return files
 
     return _export(layer, [*values, geo.flatten_rings("geometry")], encode, folder, by, order, max_bytes)
 
@@ -77,21 +85,15 @@ def write_geopackages(
     }
 
     def encode(rows: list[tuple]) -> dict[str, bytes]:
-        return {"gpkg": geopackage.write_file(table, columns, rows)}
+        return {".gpkg": geopackage.write_file(table, columns, rows)}
 
     values = [*[value for _, value in stored], F.col("geometry")]
     return _export(layer, values, encode, folder, by, [key] if key else [], max_bytes)
 
 
 def exported_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The current files of an export, as a file table for :mod:`tideline.sources.vector`."""
-    listing = spread(spark.read.schema(_LISTING).parquet(f"{folder}/files"))
-    return listing.select("file_path", call("file_read", _location(spark, folder)).alias("content"))
-
-
-def _location(spark: SparkSession, folder: str) -> Column:
-    """Listed paths are relative to the export, so that it can be moved or copied."""
-    return F.concat(F.lit(f"{qualified(spark, folder)}/"), "file_path")
+    """The files of an export, as a file table for :mod:`tideline.sources.vector`."""
+    return read_files(spark, f"{folder}/layer").drop("modified_at")
 
 
 def _export(
@@ -111,13 +113,10 @@ def _export(
     rows = ordered.select(*[field.alias(f"_{position}") for position, field in enumerate(fields)])
     files = rows.mapInArrow(partial(_encode_files, encode=encode, max_bytes=max_bytes), _ENCODED)
 
-    version = f"version-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     subfolder = F.concat(F.lit(f"{by}="), F.url_encode("part"))
-    named = files.withColumn("file_path", F.concat_ws("/", F.lit(version), subfolder, "name"))
-    size = call("file_write", _location(layer.sparkSession, folder), "content")
-    # The checkpoint writes all files before the old list is touched.
-    written = checkpoint(named.select("part", "file_path", "n_features", size.alias("n_bytes")))
-    return save(written, f"{folder}/files")
+    encoded = checkpoint(files.withColumn("file_path", F.concat_ws("/", subfolder, "name")))
+    save_files(encoded, f"{folder}/layer")
+    return encoded.select("part", "file_path", "n_features", F.length("content").cast("long").alias("n_bytes"))
 
 
 def _encode_files(batches: Iterator[pa.RecordBatch], encode: Encode, max_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -127,7 +126,7 @@ def _encode_files(batches: Iterator[pa.RecordBatch], encode: Encode, max_bytes:
         yield pa.record_batch(
             {
                 "part": pa.array([part] * len(files), pa.string()),
-                "name": [f"{stem}.{extension}" for extension in files],
+                "name": [stem + ending for ending in files],
                 "n_features": [len(rows)] * len(files),
                 "content": pa.array(files.values(), pa.binary()),
             }

@@ -24,6 +24,11 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return _scan(spark, folder, pattern).select("file_path", "modified_at", "content")
 
 
+def as_file_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+    """A file table as it is, or that of a folder."""
+    return read_files(spark, source) if isinstance(source, str) else source
+
+
 def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     relative = F.substr("path", F.lit(len(qualified(spark, folder)) + 1))
     files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)

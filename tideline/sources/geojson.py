@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tideline.functions import geometry as geo
 from tideline.functions import names
 from tideline.functions.jvm import call
-from tideline.runtime import other_columns, with_costly
+from tideline.runtime import collect_bounded, other_columns, with_costly
 
 POLYGON_TYPES = ("Polygon", "MultiPolygon")
-MAX_PROPERTY_COLUMNS = 240
+MAX_PROPERTY_NAMES = 100_000
 
 # The column type for each type that Spark gives a JSON scalar; all else becomes text.
 _KINDS = {"BOOLEAN": "boolean", "BIGINT": "double", "DECIMAL": "double", "DOUBLE": "double"}
@@ -78,15 +78,14 @@ def describe_properties(features: DataFrame) -> DataFrame:
     )
 
 
-def spread_properties(features: DataFrame, described: DataFrame, max_columns: int = MAX_PROPERTY_COLUMNS) -> DataFrame:
-    """Replace ``properties`` by a typed column for each row of :func:`describe_properties`. Gaps are null.
+def spread_properties(features: DataFrame, described: DataFrame) -> DataFrame:
+    """Replace ``properties`` by a typed column for every row of :func:`describe_properties`. Gaps are null.
 
-    A name that the table already has gets the prefix ``property_``. If there are more names than a
-    table can sensibly hold, the rarest stay together in the map ``other_properties``.
+    A name that the table already has gets the prefix ``property_``. No table can have more than
+    ``MAX_PROPERTY_NAMES`` columns in practice, so that is an error.
     """
-    found = described.orderBy(F.desc("n_filled"), "column_name").limit(max_columns + 1).collect()
-    types = dict(sorted((row.column_name, row.merged_type) for row in found[:max_columns]))
-    taken = {"", "other_properties", *features.columns}
+    found = collect_bounded(described.select("column_name", "merged_type"), MAX_PROPERTY_NAMES, "property names")
+    types, taken = dict(sorted(found)), {"", *features.columns}
     columns = []
     for name, merged_type in types.items():
         label = name
@@ -94,9 +93,6 @@ def spread_properties(features: DataFrame, described: DataFrame, max_columns: in
             label = f"property_{label}"
         taken.add(label)
         columns.append(F.try_element_at("_values", F.lit(name)).cast(merged_type).alias(label))
-    if len(found) > max_columns:
-        rare = F.map_filter("_values", lambda name, _: ~name.isin(list(types)))
-        columns.append(rare.alias("other_properties"))
     return with_costly(features, _values=property_values()).select(*other_columns(features, "properties"), *columns)
 
 

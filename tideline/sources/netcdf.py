@@ -1,13 +1,14 @@
 """Classic NetCDF files as pixel rows.
 
 Python only finds and unpacks the arrays in a file, and hands them over in *strips* of whole pixel
-rows, with NaN for no-data. Strips are compact to shuffle and to store. Band means and georeferencing
-are Spark expressions on them.
+rows, with NaN for no-data. Strips are compact to shuffle and to store, and Spark expressions turn them
+into georeferenced pixels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,18 +17,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.formats.netcdf import HDF5_SIGNATURE, Variable, read_variables
-from tideline.runtime import other_columns, with_costly
+from tideline.runtime import other_columns
 from tideline.sources.files import expand_rows
 
 READABLE_FORMATS = ("cdf1", "cdf2")
 STRIP_PIXELS = 4096
-STRIP_COLUMNS = ("first_row", "lons", "lats", "by_band", "values")
+STRIP_COLUMNS = ("first_row", "lons", "lats", "by_band", "values", "sums")
 
 ALIGNED_LEVELS = 4
 """Strips start at multiples of 2^4 rows, so no block of that many overview levels spans two of them."""
 
 _GRID = "width int, height int, n_bands int, x0 double, y0 double, dx double, dy double"
-_STRIP = "first_row int, lons array<double>, lats array<double>, by_band array<array<double>>"
+_STRIP = f"format string, variable string, {_GRID}, first_row int, lons array<double>, lats array<double>"
+
+
+@dataclass(frozen=True)
+class Raster:
+    """A gridded variable of a file, and the cell centres along its axes."""
+
+    variable: Variable
+    lons: np.ndarray
+    lats: np.ndarray
+
+    @property
+    def n_bands(self) -> int:
+        """The number of depth levels."""
+        return len(_bands(self.variable))
+
+    def values(self, max_bands: int, rows: slice = slice(None)) -> np.ndarray:
+        """Unpacked values by band, row and column, with NaN for no-data."""
+        return _unpack(_bands(self.variable)[:max_bands, rows], self.variable)
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -42,13 +61,39 @@ def read_strips(files: DataFrame, variables: Column, max_bands: int, strip_pixel
     """Replace ``content`` by strips of the first ``max_bands`` bands of each variable in an array of names.
 
     Every file and variable has exactly one row for which :func:`is_first_strip` holds. If the file is
-    unreadable or lacks the variable, that is its only row, and its grid is null.
+    unreadable or lacks the variable, that is its only row, and its grid is null. A file stands for one
+    month, so a variable with several time records is refused, with the format ``time_series``.
+    """
+    cut = partial(_strips, max_bands=max_bands, strip_pixels=strip_pixels, pack=_all_bands)
+    schema = f"{_STRIP}, by_band array<array<double>>"
+    return expand_rows(files.withColumn("_wanted", variables), ["content", "_wanted"], cut, schema, batch_rows=512)
+
+
+def read_mean_strips(
+    files: DataFrame, variables: Column, max_bands: int, strip_pixels: int = STRIP_PIXELS
+) -> DataFrame:
+    """Like :func:`read_strips`, with one band of ``values``: the mean of the bands, and no-data where any is.
+
+    Averaging while decoding keeps the single bands out of the JVM. ``sums`` has the number of a strip's
+    valid pixels, and the totals of their values and coordinates.
     """
-    cut = partial(_strips, max_bands=max_bands, strip_pixels=strip_pixels)
-    schema = f"format string, variable string, {_GRID}, {_STRIP}"
+    cut = partial(_strips, max_bands=max_bands, strip_pixels=strip_pixels, pack=_band_mean)
+    schema = f"{_STRIP}, values array<double>, sums struct<n_valid:bigint,value:double,lon:double,lat:double>"
     return expand_rows(files.withColumn("_wanted", variables), ["content", "_wanted"], cut, schema, batch_rows=512)
 
 
+def open_rasters(content: bytes | None, wanted: Sequence[str]) -> Iterator[tuple[str, str, Raster | None]]:
+    """For use in a task: per wanted variable the format, its name, and the raster unless it is absent or refused."""
+    file_format, variables = _open(content)
+    for name in wanted:
+        if name not in variables or not _is_raster(variables[name]):
+            yield file_format, name, None
+        elif _bands(variables[name]).size < variables[name].values.size:
+            yield "time_series", name, None
+        else:
+            yield file_format, name, Raster(variables[name], *_axes(variables[name], variables))
+
+
 def is_readable() -> Column:
     """Whether a described file or a strip is complete classic NetCDF."""
     return F.col("format").isin(*READABLE_FORMATS)
@@ -65,6 +110,7 @@ def refusal() -> Column:
         F.when(F.col("format") == "missing", "the transfer failed")
         .when(F.col("format") == "hdf5", "NetCDF-4/HDF5 is not supported; convert the file to classic NetCDF")
         .when(F.col("format") == "damaged", "not a complete classic NetCDF file")
+        .when(F.col("format") == "time_series", "several time records; split the file into one per month")
     )
 
 
@@ -74,14 +120,6 @@ def each_band(strips: DataFrame) -> DataFrame:
     return bands.withColumn("band", F.col("band") + 1)
 
 
-def band_mean(strips: DataFrame) -> DataFrame:
-    """Strips whose ``values`` are the mean of their bands, and no-data where any band is."""
-    first, count = F.get("by_band", 0), F.size("by_band")
-    total = F.aggregate(F.slice("by_band", 2, count), first, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
-    mean = F.when(count > 1, F.transform(total, lambda value: value / count)).otherwise(first)
-    return with_costly(strips, values=mean).drop("by_band")
-
-
 def pixels(strips: DataFrame) -> DataFrame:
     """One row per pixel of single-band strips: ``px``, ``py``, ``lon``, ``lat`` and ``value``, null for no-data."""
     px, row = F.col("_place") % F.col("width"), F.floor(F.col("_place") / F.col("width")).cast("int")
@@ -146,19 +184,29 @@ def _describe(content: bytes | None) -> list[tuple]:
     return [(file_format, gridded, *_grid(_bands(main), *_axes(main, variables)))]
 
 
-def _strips(content: bytes | None, wanted: Sequence[str], max_bands: int, strip_pixels: int) -> Iterator[tuple]:
-    file_format, variables = _open(content)
-    for name in wanted:
-        if name not in variables or not _is_raster(variables[name]):
+def _strips(
+    content: bytes | None, wanted: Sequence[str], max_bands: int, strip_pixels: int, pack: Callable[..., tuple]
+) -> Iterator[tuple]:
+    for file_format, name, raster in open_rasters(content, wanted):
+        if raster is None:
             yield file_format, name
             continue
-        raster = variables[name]
-        bands, (lons, lats) = _bands(raster), _axes(raster, variables)
-        grid = _grid(bands, lons, lats)
+        lons, grid = raster.lons, _grid(_bands(raster.variable), raster.lons, raster.lats)
         n_rows = max(1, strip_pixels // len(lons) >> ALIGNED_LEVELS) << ALIGNED_LEVELS
-        for first in range(0, len(lats), n_rows):
-            values = _unpack(bands[:max_bands, first : first + n_rows], raster)
-            yield file_format, name, *grid, first, lons, lats[first : first + n_rows], [band.ravel() for band in values]
+        for first in range(0, len(raster.lats), n_rows):
+            rows = slice(first, first + n_rows)
+            lats = raster.lats[rows]
+            yield file_format, name, *grid, first, lons, lats, *pack(raster.values(max_bands, rows), lons, lats)
+
+
+def _all_bands(values: np.ndarray, *_: np.ndarray) -> tuple:
+    return ([band.ravel() for band in values],)
+
+
+def _band_mean(values: np.ndarray, lons: np.ndarray, lats: np.ndarray) -> tuple:
+    mean = values.mean(axis=0)
+    rows, columns = np.nonzero(~np.isnan(mean))
+    return mean.ravel(), (len(rows), mean[rows, columns].sum(), lons[columns].sum(), lats[rows].sum())
 
 
 def _unpack(stored: np.ndarray, raster: Variable) -> np.ndarray:
@@ -173,7 +221,7 @@ def _is_raster(variable: Variable) -> bool:
 
 
 def _bands(raster: Variable) -> np.ndarray:
-    """The values by band, row and column. Of a leading time axis, the first record is taken."""
+    """The values by band, row and column. If there is a time axis, those of one record."""
     timed = raster.values.ndim > 3 or (raster.values.ndim == 3 and raster.dimensions[0] == "time")
     return (raster.values[0] if timed else raster.values).reshape(-1, *raster.values.shape[-2:])
 

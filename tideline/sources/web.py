@@ -17,6 +17,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +64,9 @@ def _href(attributes: Column) -> Column:
 
 
 def _decode_entities(hrefs: pa.Array) -> pa.Array:
-    return pa.array([page and [html.unescape(href) for href in page] for page in hrefs.to_pylist()], hrefs.type)
+    escaped = pc.match_substring(hrefs.values, "&")
+    decoded = pa.array(map(html.unescape, hrefs.values.filter(escaped).to_pylist()), hrefs.values.type)
+    return pa.ListArray.from_arrays(hrefs.offsets, pc.replace_with_mask(hrefs.values, escaped, decoded))
 
 
 def download(urls: DataFrame, connections: int = 8, attempts: int = 3, timeout: float = 60.0) -> DataFrame:

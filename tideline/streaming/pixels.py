@@ -1,13 +1,14 @@
 """Tables kept current from streams of late, repeated and revised pixel deliveries.
 
 A month may be revised years later, so no watermark could ever release state. The state therefore
-lives in tables partitioned by month rather than in executor memory, and a batch reads and rewrites
-only the months that it has rows for.
+lives in tables partitioned by month and map tile rather than in executor memory, and a batch reads and
+rewrites only the tiles of the months that it has rows for.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,25 +20,31 @@ from tideline.operators.rasters import PIXEL_MONTH, SURFACE_BANDS
 from tideline.operators.zonal import ZoneIndex, pixels_inside
 from tideline.plans.pixels import TURBID
 from tideline.plans.products import NUTRIENTS, TSM
-from tideline.sinks.tables import balance, load, replace_partitions, upsert
+from tideline.sinks.tables import balance, in_partitions_of, load, replace_partitions, upsert
 from tideline.sources.tables import SCHEMAS
 from tideline.streaming.batches import start_batches
 
-_TILE_BITS = 9
+TILE_PIXELS = 1024
+GRIDS_PER_TILE = 16
+
+_PARTITIONS = ("month_start", "tile")
 
 
 class _DeliveryJob(ABC):
     """A job that keeps tables under ``folder`` current, batch by batch.
 
-    With ``shards`` above 1, each month is divided by map tile, and a regional revision rewrites only
-    its shards. The number must stay the same for one folder.
+    A tile is a square of ``tile_pixels`` pixels a side. Regional grids are far smaller than that, so
+    ``grids_per_tile`` grids with consecutive ids share their tiles, which keeps files from being tiny.
+    The size of a tile is thus bounded, and their number grows with the map. Both settings must stay
+    the same for one folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int = 1) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, tile_pixels: int = TILE_PIXELS, grids_per_tile: int = GRIDS_PER_TILE
+    ) -> None:
         self._spark = spark
         self._folder = folder
-        self._shards = shards
-        self._partitions = ["month_start", "shard"] if shards > 1 else ["month_start"]
+        self._tile_sizes = {"grid_id": grids_per_tile, "px": tile_pixels, "py": tile_pixels}
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume a stream of deliveries; see :func:`start_batches`."""
@@ -48,22 +55,23 @@ class _DeliveryJob(ABC):
         """Take in one batch. Doing so twice changes nothing."""
 
     def _upsert(self, table: str, deliveries: DataFrame, keys: list[str]) -> Column:
-        return upsert(self._sharded(deliveries), f"{self._folder}/{table}", keys, ["delivered_at"], self._partitions)
+        path = f"{self._folder}/{table}"
+        return upsert(self._tiled(deliveries), path, [*keys, "tile"], ["delivered_at"], _PARTITIONS)
 
     def _revise(self, table: str, deliveries: DataFrame, keys: list[str]) -> DataFrame:
         """Upsert deliveries, and return all that the table now holds in the partitions that they touched."""
         touched = self._upsert(table, deliveries, keys)
-        return self._read(table, self._sharded(deliveries).schema).where(touched)
+        return self._read(table, self._tiled(deliveries).schema).where(touched)
 
-    def _replace(self, table: str, rows: DataFrame) -> None:
-        replace_partitions(balance(self._sharded(rows), self._partitions), f"{self._folder}/{table}", self._partitions)
+    def _replace(self, table: str, rows: DataFrame, partitions: Sequence[str] = _PARTITIONS) -> None:
+        replace_partitions(balance(rows, partitions), f"{self._folder}/{table}", partitions)
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
         return load(self._spark, f"{self._folder}/{table}", schema)
 
-    def _sharded(self, pixels: DataFrame) -> DataFrame:
-        tile = F.xxhash64("grid_id", F.shiftright("px", _TILE_BITS), F.shiftright("py", _TILE_BITS))
-        return pixels.withColumn("shard", F.pmod(tile, F.lit(self._shards))) if self._shards > 1 else pixels
+    def _tiled(self, pixels: DataFrame) -> DataFrame:
+        places = [F.expr(f"{name} div {size}") for name, size in self._tile_sizes.items()]
+        return pixels.withColumn("tile", F.concat_ws("_", *places))
 
 
 class CurrentTsm(_DeliveryJob):
@@ -97,12 +105,12 @@ class SurfaceNutrients(_DeliveryJob):
     _SCHEMA = "grid_id long, month_start date, px int, py int, no3 double, po4 double, o2 double, complete_at timestamp"
 
     def apply(self, deliveries: DataFrame) -> None:
-        """Upsert one batch of bands, and recompute the surface values of its months."""
+        """Upsert one batch of bands, and recompute the surface values of its tiles."""
         wanted = deliveries.where(F.col("band").isin(*SURFACE_BANDS))
         bands = self._revise("bands", wanted, [*PIXEL_MONTH, "band"])
         complete = rasters.band_means(bands, NUTRIENTS).where(F.col("n_arrived") == len(SURFACE_BANDS))
         surface = complete.select(*PIXEL_MONTH, *NUTRIENTS, F.col("delivered_at").alias("complete_at"))
-        self._replace("surface", surface)
+        self._replace("surface", self._tiled(surface))
 
     def surface(self) -> DataFrame:
         """The complete pixels. A nutrient is null unless all its bands are valid."""
@@ -110,31 +118,42 @@ class SurfaceNutrients(_DeliveryJob):
 
 
 class TurbidityAlerts(_DeliveryJob):
-    """The table ``zone_months``, in which ``alert`` marks each zone and month with a mean above a threshold."""
+    """The table ``zone_months``, in which ``alert`` marks each zone and month with a mean above a threshold.
+
+    The table ``zone_tiles`` holds each zone's sums per tile, so that a revision reads no other tile's pixels.
+    """
 
     _SCHEMA = (
         "zone_id long, month_start date, iso3 string, mean_tsm double, n_pixels long, peak_tsm double, alert boolean"
     )
+    _SUMS = "zone_id long, iso3 string, total double, n_pixels long, peak_tsm double, month_start date, tile string"
 
-    def __init__(self, zones: DataFrame, grids: DataFrame, folder: str, threshold: float = TURBID) -> None:
-        super().__init__(zones.sparkSession, folder)
+    def __init__(
+        self, zones: DataFrame, grids: DataFrame, folder: str, threshold: float = TURBID, **tiling: int
+    ) -> None:
+        super().__init__(zones.sparkSession, folder, **tiling)
         self._index = ZoneIndex(pixels_inside(zones.select("zone_id", "iso3", "geometry"), grids))
         self._threshold = threshold
 
     def apply(self, deliveries: DataFrame) -> None:
-        """Upsert the pixels of one batch that lie in zones, and judge its months anew.
+        """Upsert the pixels of one batch that lie in zones, and judge the zones anew from their sums.
 
         Withdrawn pixels still give their zone a row, so a month whose last alert is lifted is rewritten too.
         """
         pixels = self._revise("pixels", self._index.narrow(deliveries), PIXEL_MONTH)
         value = rasters.mask_no_data(TSM)
-        zone_months = self._index.attach(pixels).groupBy("zone_id", "month_start", "iso3").agg(
-            F.avg(value).alias("mean_tsm"),
-            F.count(value).alias("n_pixels"),
-            F.max(value).alias("peak_tsm"),
-            (F.avg(value) > self._threshold).eqNullSafe(True).alias("alert"),
+        sums = self._index.attach(pixels).groupBy("zone_id", "iso3", *_PARTITIONS)
+        figures = F.sum(value).alias("total"), F.count(value).alias("n_pixels"), F.max(value).alias("peak_tsm")
+        self._replace("zone_tiles", sums.agg(*figures))
+        tiles = self._read("zone_tiles", self._SUMS).where(in_partitions_of(deliveries, ["month_start"]))
+        mean = F.try_divide(F.sum("total"), F.sum("n_pixels"))
+        zone_months = tiles.groupBy("zone_id", "month_start", "iso3").agg(
+            mean.alias("mean_tsm"),
+            F.sum("n_pixels").alias("n_pixels"),
+            F.max("peak_tsm").alias("peak_tsm"),
+            (mean > self._threshold).eqNullSafe(True).alias("alert"),
         )
-        self._replace("zone_months", zone_months)
+        self._replace("zone_months", zone_months, ["month_start"])
 
     def alerts(self) -> DataFrame:
         """The alerts that stand now."""
