@@ -4,11 +4,13 @@ import csv
 import hashlib
 import io
 import re
+import statistics
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import groupby
+from itertools import groupby, product
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from tests.support.compare import assert_rows, rows_of
@@ -52,10 +54,10 @@ def files(data):
 def rasters(files):
     found = []
     for file in files:
-        _, product, source, *_, name = file.file_path.split("/")
-        month = month_of(name[4:10] if product == "tsm" else name[-9:-3])
-        for variable in ["tsm"] if product == "tsm" else NUTRIENTS:
-            status, pixels = surface(file.content, month, *(("TSM_mean", 1) if product == "tsm" else (variable, 5)))
+        _, folder, source, *_, name = file.file_path.split("/")
+        month = month_of(name[4:10] if folder == "tsm" else name[-9:-3])
+        for variable in ["tsm"] if folder == "tsm" else NUTRIENTS:
+            status, pixels = surface(file.content, month, *(("TSM_mean", 1) if folder == "tsm" else (variable, 5)))
             valid = [pixel for pixel in pixels if pixel[2] is not None]
             facts = {"n_pixels": len(pixels), "valid": valid, "values": [pixel[2] for pixel in valid]}
             found.append(
@@ -246,3 +248,48 @@ def test_zonal_series_from_files(spark, data_dir, data, loaded):
                 values[zone_id, raster.source, raster.variable, raster.month].append(value)
     expected = [(*key, len(members), mean(members)) for key, members in values.items()]
     assert_rows(exposure.zonal_series_from_files(spark, data_dir), expected)
+
+
+def test_nutrient_download_lands_each_file_once(spark, data_dir, data, output):
+    contents, expected, landed = {file.file_path: file.content for file in data["raster_files"]}, [], {}
+    for path in contents:
+        if match := re.fullmatch(r"/nutrients/(hindcast|forecast)/(\d{4})/([^/]+)", path):
+            source, year, name = match.groups()
+            content = contents.get(remote := f"/nutrients/{source}/{name[-9:-5]}/{name}")
+            digests = (None, None) if content is None else (len(content), hashlib.sha256(content).hexdigest())
+            expected.append((path, source, int(year), name, remote, content is not None, *digests))
+            landed |= {} if content is None else {remote: (source, name, content)}
+    for _ in range(2):
+        assert_rows(archive.nutrient_download(spark, data_dir, output), expected)
+    assert_rows(spark.read.parquet(f"{output}/landed").select("source", "file_name", "content"), landed.values())
+
+
+def test_raster_geotiff_export(spark, data_dir, files):
+    expected = []
+    for file, (variable, n_bands) in product(files, [("TSM_mean", 1), *((name, 5) for name in NUTRIENTS)]):
+        pixels, name = surface(file.content, "any month", variable, n_bands)[1], file.file_path.rpartition("/")[2]
+        lons, lats = (sorted({pixel[axis] for pixel in pixels}) for axis in (0, 1))
+        if min(len(lons), len(lats)) > 1:
+            tif_name = f"TSM_{name[4:12]}.tif" if n_bands == 1 else f"{name[:-3]}_{variable}_edit.tif"
+            edges = [1.5 * axis[end] - 0.5 * axis[inner] for end, inner in ((0, 1), (-1, -2)) for axis in (lons, lats)]
+            valid = [(lat, float(np.float32(value))) for _, lat, value in pixels if value is not None]
+            means = mean(value for _, value in valid), mean(value for lat, value in valid if lat == lats[-1])
+            expected.append((file.file_path, variable, tif_name, len(lons), len(lats), *edges, len(valid), *means))
+    assert_rows(archive.raster_geotiff_export(spark, data_dir), expected)
+
+
+def test_pollution_study_from_collection(spark, data_dir, data, loaded):
+    readings = [(r.source, (r.variable, r.month, pixel[:2]), pixel[2]) for r in loaded for pixel in r.valid]
+    hindcasts = {cell for source, cell, _ in readings if source == "hindcast"}
+    counted = [(*cell, value) for source, cell, value in readings if source != "forecast" or cell not in hindcasts]
+    by_centre, expected = grouped(counted, lambda reading: reading[2]), []
+    for zone in (zone for zone in data["seagrass_zones"] if zone.shape.area):
+        west, south, east, north = zone.shape.box
+        near = [(x, y) for x, y in by_centre if west <= x <= east and south <= y <= north]
+        inside = [reading for centre in near if zone.shape.holds(*centre) for reading in by_centre[centre]]
+        for variable, own in grouped(inside, lambda reading: reading[0]).items():
+            months = grouped(own, lambda reading: 12 * reading[1].year + reading[1].month)
+            levels = [mean(reading[3] for reading in month) for month in months.values()]
+            slope = statistics.linear_regression(list(months), levels).slope if len(months) > 1 else None
+            expected.append((zone.zone_id, variable, zone.iso3, len(months), len(own), mean(levels), slope))
+    assert_rows(exposure.pollution_study_from_collection(spark, data_dir), expected)

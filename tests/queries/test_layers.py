@@ -6,6 +6,7 @@ from contextlib import closing
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of
 from tests.support.dataset import grouped
@@ -55,15 +56,18 @@ def test_ebsa_dissolve(spark, data_dir, data, plane, output):
         for number, (first, _, _, area, n_sources, box) in enumerate(polygons)
     ]
     assert_rows(layers.ebsa_dissolve(spark, data_dir, output), expected)
-    for area, wkb in rows_of(spark.read.parquet(f"{output}/mask").select("area", "geometry")):
+    mask, totals = (spark.read.parquet(f"{output}/{name}") for name in ("mask", "mask_totals"))
+    for area, wkb in rows_of(mask.join(totals, ["first_fid", "polygon_no"]).select("area", "geometry")):
         assert [polygon.area for polygon in plane.read(wkb).polygons] == [pytest.approx(area)]
 
 
-def test_ebsa_by_region(spark, data_dir, data):
+def test_ebsa_by_region(spark, data_dir, data, output):
     regions = grouped(
         [site for site in data["ebsa"] if None not in (site.workshop, site.geometry)], lambda site: site.workshop
     )
-    result = layers.ebsa_by_region(spark, data_dir).select("workshop", geo.area("geometry"))
+    sizes, saved = layers.ebsa_by_region(spark, data_dir, output), spark.read.parquet(f"{output}/regions")
+    assert_rows(sizes, saved.select("workshop", F.col("part_no") + 1, geo.area_km2("geometry")))
+    result = saved.select("workshop", geo.area("geometry"))
     assert_rows(result, [(name, data.union(sites).area) for name, sites in regions.items()])
 
 

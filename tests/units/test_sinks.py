@@ -1,5 +1,6 @@
 """Tables and exports: exact round trips, reruns and stops."""
 
+import json
 import sqlite3
 import struct
 from contextlib import closing
@@ -11,13 +12,17 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
-from tests.support.frames import frame, layer
+from tests.support.frames import frame, layer, write_tables
+from tests.support.netcdf import tsm_file
 from tests.support.shapes import BOW_TIE, EMPTY, box, polygon, ring
 from tideline.formats import geopackage, shapefile
 from tideline.functions import geometry as geo
-from tideline.plans import exchange
+from tideline.functions import names
+from tideline.plans import exchange, imagery, registry
+from tideline.queries import layers, seagrass
 from tideline.sinks import tables
 from tideline.sinks.vector import exported_files, write_geopackages, write_shapefiles
+from tideline.sources.files import read_files
 from tideline.sources.vector import read_shapefiles, scan_geopackages
 
 SCHEMA = "fid long, name string, depth double, open boolean, day date, seen timestamp, geometry binary"
@@ -32,7 +37,7 @@ ROWS = [
 
 def test_geopackages_keep_every_value_and_follow_the_standard(spark, output):
     assert_rows(exchange.export_geopackages(frame(spark, SCHEMA, ROWS), output, 'odd "name"', by="name"), ROWS)
-    (path,) = Path(output).glob("version-*/name=a%2Fb/*.gpkg")
+    (path,) = Path(output).glob("layer/name=a%2Fb/*.gpkg")
     with closing(sqlite3.connect(path)) as database:
         assert database.execute("PRAGMA application_id").fetchall() == [(int.from_bytes(b"GPKG"),)]
         assert database.execute("PRAGMA foreign_key_check").fetchall() == []
@@ -49,7 +54,7 @@ def test_a_large_geopackage_is_read_by_many_tasks(spark, tmp_path, output):
     write_geopackages(
         frame(spark, "fid long, name string, geometry binary", rows).coalesce(1), output, "beds", key="fid"
     )
-    (path,) = Path(output).glob("version-*/*.gpkg")
+    (path,) = Path(output).glob("layer/*.gpkg")
     (cut := tmp_path / "cut.gpkg").write_bytes(path.read_bytes()[:5000])
     paths = frame(spark, "file_path string", [(str(file),) for file in (path, cut, tmp_path / "absent.gpkg")])
     features = scan_geopackages(paths, features_per_range=10)
@@ -71,7 +76,7 @@ def test_shapefile_sets_are_complete_with_clockwise_outer_rings_and_distinct_nam
     write_shapefiles(
         frame(spark, "long_name_one int, long_name_two int, geometry binary", [(1, 2, box(0, 0, 2, 1))]), output
     )
-    written = {path.suffix: path.read_bytes() for path in Path(output).glob("version-*/part-*")}
+    written = {path.suffix: path.read_bytes() for path in Path(output).glob("layer/part-*")}
     assert written.keys() == {".shp", ".shx", ".dbf", ".prj", ".cpg"}
     assert list(struct.iter_unpack("<2d", written[".shp"][-80:])) == [(0, 0), (0, 1), (2, 1), (2, 0), (0, 0)]
     assert struct.unpack_from("<11s21x11s", written[".dbf"], 32) == (b"long_name_\0", b"long_nam_1\0")
@@ -83,7 +88,84 @@ def test_a_large_export_is_cut_into_files_and_a_rerun_replaces_it(spark, output)
     assert listing.count() > 3 and read_shapefiles(exported_files(spark, output)).count() == 100
     (notes := Path(output) / "notes.txt").write_text("kept by a user")
     write_shapefiles(many.limit(2), output)
-    assert read_shapefiles(exported_files(spark, output)).count() == 2 and notes.exists()
+    assert read_shapefiles(read_files(spark, output)).count() == 2 and notes.exists()
+
+
+@pytest.mark.parametrize(
+    "export",
+    [
+        layers.shapefile_export,
+        layers.geopackage_export,
+        seagrass.seagrass_country_export,
+        seagrass.large_country_zone_export,
+    ],
+)
+def test_a_plain_listing_finds_only_the_last_run_of_an_export(spark, tmp_path, output, export):
+    lists = [(name, code) for name in ("panel", "large") for code in ("AAA", "BBB")]
+    (notes := Path(output, "notes.txt")).parent.mkdir()
+    notes.write_text("kept by a user")
+    for codes in (["AAA", "BBB"] * 4, ["AAA"] * 3):
+        rows = [
+            {"fid": n, "zone_id": n, "iso3": code, "gis_area_k": n, "geometry": box(n, 0, n + 1, 1)}
+            | {"source_file": "drawn.gpkg", "no_take": "All" if code == "BBB" else None}
+            for n, code in enumerate(codes)
+        ]
+        inputs = dict.fromkeys(["ebsa", "mpa", "seagrass", "seagrass_zones"], rows)
+        export(spark, write_tables(tmp_path, study_lists=lists, **inputs), output)
+    in_shapefiles = sum((path.stat().st_size - 100) // 8 for path in Path(output).rglob("*.shx"))
+    in_geopackages = sum(len(geopackage.read_features(path.read_bytes())) for path in Path(output).rglob("*.gpkg"))
+    assert in_shapefiles + in_geopackages == 3 and notes.read_text() == "kept by a user"
+
+
+def test_three_hundred_properties_become_typed_columns_and_survive_the_export(spark, output):
+    shape = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
+    properties = {f"p{number}": number + 0.5 for number in range(300)}
+    document = json.dumps({"type": "Feature", "geometry": shape, "properties": properties}).encode()
+    responses = [(1, "host/page", MOMENT, 200, b"<a href=/a.geojson>"), (2, "host/a.geojson", MOMENT, 200, document)]
+    manifests = frame(spark, "source_files", [("list.csv", b"Title,CHM Url\nA,host/page")])
+    registry.ingest_catalog(manifests, frame(spark, "web_responses", responses * 2), "host", output)
+    assert spark.table("significant_areas").select(*properties).first().asDict() == properties
+    records = [row.attributes for row in read_shapefiles(exported_files(spark, f"{output}/shapefiles")).collect()]
+    assert [(record["file_name"], record["feature_no"]) for record in records] == [("a.geojson", "0")] * 2
+    assert {name: float((records[0] | records[1])[name]) for name in properties} == properties
+
+
+def test_a_broken_shape_costs_only_its_own_geopackage(spark, tmp_path, output):
+    bounds = dict.fromkeys(["xmin", "ymin", "xmax", "ymax"], 0.0)
+    # The second file's last shape is deliberately cut short.
+    for name, shapes in {"good": [BOW_TIE], "bad": [BOW_TIE, BOW_TIE[:30]]}.items():
+        (tmp_path / f"{name}.gpkg").write_bytes(geopackage.write_file("beds", {}, [(wkb, bounds) for wkb in shapes]))
+    for features in (
+        exchange.ingest_geopackages(read_files(spark, str(tmp_path)), f"{output}/0"),
+        exchange.ingest_large_geopackages(spark, str(tmp_path), f"{output}/1"),
+    ):
+        assert_rows(features.select(names.base_name("file_path"), "geometry"), [("good.gpkg", BOW_TIE)])
+    unreadable = spark.read.parquet(f"{output}/0/unreadable_files", f"{output}/1/unreadable_files")
+    assert_rows(unreadable.select(names.base_name("file_path")), [("bad.gpkg",)] * 2)
+
+
+def test_geotiffs_follow_the_standard_and_a_rerun_overwrites_them(spark, output):
+    def export(values):
+        tile = tsm_file(values, lons=(10.5, 11.5), lats=(0.25, 0.75))
+        contents = {"/tsm/a/MON_20210101.nc": tile, "/tsm/b/MON_20210101.nc": tile, "/tsm/c.nc": tsm_file([1, 2])}
+        files = frame(spark, "file_path string, content binary", [*contents.items(), ("/tsm/d.nc", None)])
+        return imagery.export_geotiffs(files, output).drop("file_path")
+
+    export([9, 9, 9, 9])
+    described = ("TSM_mean", "TSM_20210101.tif", 2, 2, 10.0, 0.0, 12.0, 1.0, 3, 3.0, 6.0)
+    assert_rows(export([1, 2, -999, 6]), [described] * 2)
+    assert_rows(spark.read.parquet(f"{output}/skipped").select("file_path"), [("/tsm/c.nc",), ("/tsm/d.nc",)])
+    content, twin = (path.read_bytes() for path in Path(output).rglob("TSM_20210101.tif"))
+    magic, start = struct.unpack_from("<4sI", content)
+    entries = list(struct.iter_unpack("<HHII", content[start + 2 : start + 2 + 12 * content[start]]))
+    at = {tag: value for tag, _, _, value in entries}
+    assert content == twin and magic == b"II*\0" and entries == sorted(entries)
+    assert [at[tag] for tag in (256, 257, 258, 259, 277, 339)] == [2, 2, 32, 1, 1, 3]
+    assert struct.unpack_from("<3d", content, at[33550]) == (1, 0.5, 0)
+    assert struct.unpack_from("<6d", content, at[33922]) == (0, 0, 0, 10, 1, 0)
+    assert struct.unpack_from("<16H", content, at[34735])[12:] == (2048, 0, 1, 4326)
+    marker = float(content[at[42113] :].rstrip(b"\0"))
+    assert struct.unpack_from("<4f", content, *struct.unpack_from("<I", content, at[273])) == (marker, 6, 1, 2)
 
 
 def test_a_task_that_dies_between_files_is_retried_without_leftovers(spark, output, monkeypatch):
@@ -96,7 +178,7 @@ def test_a_task_that_dies_between_files_is_retried_without_leftovers(spark, outp
 
     monkeypatch.setattr(shapefile, "write_set", die_halfway)
     listing = write_shapefiles(layer(spark, [box(0, 0, 1, 1)] * 100).coalesce(1), output, order=["fid"], max_bytes=2000)
-    on_disk = [(str(path.relative_to(output)),) for path in Path(output).glob("version-*/part-*")]
+    on_disk = [(path.name,) for path in Path(output).glob("layer/part-*")]
     assert_rows(listing.select("file_path"), on_disk)
     read_back = read_shapefiles(exported_files(spark, output)).select(F.col("attributes")["fid"])
     assert_rows(read_back, [(str(fid),) for fid in range(100)])

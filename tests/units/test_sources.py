@@ -142,9 +142,9 @@ def test_properties_merge_by_name_and_type(spark):
             ("gap", "gap", 0, "string"),
         ],
     )
-    spread = geojson.spread_properties(features, described, max_columns=3).where("feature_no < 2")
-    assert spread.columns == ["url", "feature_no", "ok", "site_no", "property_url", "other_properties"]
-    assert_rows(spread, [("d", 0, "true", 1.5, "u", [("élan", "[1]")]), ("d", 1, "yes", 2.0, None, [])])
+    spread = geojson.spread_properties(features, described).where("feature_no < 2")
+    assert spread.columns == ["url", "feature_no", "gap", "ok", "site_no", "property_url", "élan"]
+    assert_rows(spread, [("d", 0, None, "true", 1.5, "u", "[1]"), ("d", 1, None, "yes", 2.0, None, None)])
 
 
 def test_netcdf_packing_records_and_band_means(spark):
@@ -159,14 +159,24 @@ def test_netcdf_packing_records_and_band_means(spark):
     assert_rows(netcdf.describe_files(table), [("f", "cdf2", ["v"], 1, 3, 3, None, 5.5, None, -1.0)])
     strips = netcdf.read_strips(table, F.lit(["v", "absent"]), max_bands=2)
     assert_rows(strips.where(netcdf.is_first_strip()).select("variable", "n_bands"), [("v", 3), ("absent", None)])
-    means = netcdf.pixels(netcdf.band_mean(strips)).select("px", "py", "lon", "lat", "value")
+    averaged = netcdf.read_mean_strips(table, F.lit(["v", "absent"]), max_bands=2)
+    assert_rows(averaged.select("sums.*"), [(2, 24.0, 14.0, 8.0), (None,) * 4])
+    means = netcdf.pixels(averaged).select("px", "py", "lon", "lat", "value")
     assert_rows(means, [(0, 0, 7.0, 5.0, 11.5), (0, 1, 7.0, 4.0, None), (0, 2, 7.0, 3.0, 12.5)])
 
 
+def test_a_file_with_several_time_records_is_refused_with_the_reason(spark):
+    single = netcdf_bytes({"time": 1, "lat": 1, "lon": 2}, {"v": (["time", "lat", "lon"], "f", [1, 2], {})})
+    triple = single[:4] + struct.pack(">i", 3) + single[8:] + struct.pack(">4f", 3, 4, 5, 6)
+    strips = netcdf.read_strips(file_table(spark, {"single": single, "triple": triple}), F.lit(["v"]), 5)
+    outcomes = strips.select("file_path", netcdf.is_readable(), netcdf.refusal().contains("time records"), "by_band")
+    assert_rows(outcomes, [("single", True, None, [[1.0, 2.0]]), ("triple", False, True, None)])
+
+
 def test_overviews_of_strips_equal_the_pyramid_of_their_pixels(spark):
     values = [-999 if n % 7 == 0 or n < 100 else n for n in range(37 * 53)]
     table = file_table(spark, {"large": tsm_file(values, range(37), range(53)), "small": tsm_file([1, 2])})
-    strips = netcdf.band_mean(netcdf.read_strips(table.coalesce(1), F.lit(["TSM_mean"]), 5, strip_pixels=100))
+    strips = netcdf.read_mean_strips(table.coalesce(1), F.lit(["TSM_mean"]), 5, strip_pixels=100)
     pixels = netcdf.pixels(strips)
     assert strips.count() == 5
     assert pixels.where("value = lat * 37 + lon AND px = lon AND py = lat").count() == len(values) - values.count(-999)

@@ -1,5 +1,6 @@
 """Cell-based joins and overlays give what brute force gives, whatever the grid."""
 
+import math
 from itertools import combinations, product
 from random import Random
 
@@ -14,11 +15,12 @@ from tests.support.frames import frame, layer
 from tests.support.graphs import least_connected
 from tests.support.shapes import BOW_TIE, EMPTY, blob, box, multi, polygon, ring
 from tideline.functions import geometry as geo
-from tideline.operators import layers, overlay
+from tideline.operators import cells, layers, overlay
 from tideline.operators.cells import CellGrid, base_position
 from tideline.operators.proximity import link_clusters, nearest
+from tideline.operators.sampling import sample_points
 from tideline.operators.spatial_join import near_pairs, points_in, shared_areas
-from tideline.plans import upkeep
+from tideline.plans import coverage, upkeep
 
 ODD_SHAPES = [
     None,
@@ -46,12 +48,15 @@ def repaired(plane, shapes):
     return {fid: shape for fid, wkb in enumerate(shapes) if (shape := plane.read(wkb).repaired).area}
 
 
-@pytest.fixture(scope="module", params=["coarse", "fine", "quartered"])
+@pytest.fixture(scope="module", params=["coarse", "fine", "quartered", "piled"])
 def grid(request, spark, shapes):
     if request.param == "quartered":
         fitted = CellGrid.fit(layer(spark, shapes), size=4, max_coords=1)
         assert fitted.quartered
         return fitted
+    if request.param == "piled":
+        used = sorted({row.cell for row in CellGrid().cut(layer(spark, shapes)).collect()})
+        return CellGrid(piles={2: used[0::3], 8: used[1::3]})
     return CellGrid(8 if request.param == "coarse" else 0.25)
 
 
@@ -71,7 +76,7 @@ def test_near_pairs(spark, shapes, repaired, grid, distance):
 def test_shared_areas(spark, shapes, repaired, grid):
     met = [(a, b) for a, b in product(repaired, repeat=2) if repaired[a].meets(repaired[b])]
     expected = [(a, b, area) for a, b in met if (area := (repaired[a] & repaired[b]).area)]
-    assert_rows(shared_areas(*sides(spark, shapes, grid), ["fid", "other_fid"]), expected)
+    assert_rows(shared_areas(*sides(spark, shapes, grid), grid, ["fid", "other_fid"]), expected)
 
 
 def test_points_on_boundaries_and_cell_borders(spark, shapes, repaired, grid):
@@ -82,15 +87,16 @@ def test_points_on_boundaries_and_cell_borders(spark, shapes, repaired, grid):
     )
 
 
-def test_dissolved_pieces_assemble_without_seams(spark, plane, shapes, repaired, grid):
+def test_dissolved_pieces_assemble_without_seams(spark, plane, shapes, repaired, grid, monkeypatch):
     united = plane.union(repaired.values())
     pieces = overlay.dissolve(grid.cut(layer(spark, shapes).withColumn("key", F.lit(None).cast("string"))), "key")
     assert_rows(
         overlay.assemble(pieces, ["key"]).select(geo.area("geometry"), geo.measure("geometry").n_polygons),
         [(united.area, len(united.polygons))],
     )
-    in_cells = overlay.assemble(pieces, ["key"], max_bytes=100)
-    assert_rows(in_cells.agg(F.count("*"), F.sum(geo.area("geometry"))), [(pieces.count(), united.area)])
+    monkeypatch.setattr(overlay, "MAX_PART_BYTES", 1)
+    parts = overlay.assemble(pieces, ["key"]).agg(F.sort_array(F.collect_list("part_no")), F.sum(geo.area("geometry")))
+    assert_rows(parts, [(list(range(pieces.count())), united.area)])
 
 
 @pytest.mark.parametrize("max_task_bytes", [10**6, 5000])
@@ -135,6 +141,61 @@ def test_a_crowd_of_small_shapes_is_spread_over_cells(spark):
     assert fullest <= 250
 
 
+def test_a_crowd_of_wide_thin_shapes_is_spread_over_cells(spark):
+    crowd = layer(spark, [box(0.3, n / 2**16, 0.56, (n + 0.5) / 2**16) for n in range(60_000)])
+    pieces = CellGrid.fit(crowd).cut(crowd)
+    loads = pieces.groupBy("cell").agg(F.count("*").alias("pieces"), F.sum("area").alias("area"))
+    n_cells, fullest, area = loads.agg(F.count("*"), F.max("pieces"), F.sum("area")).first()
+    assert n_cells > 200 and fullest <= 3200 and area == pytest.approx(60_000 * 0.26 / 2**17)
+
+
+def test_the_join_of_a_pile_that_quartering_cannot_thin_is_shared(spark):
+    pile = layer(spark, [box(0.1, 0.1, 0.9, 0.5 + n / 1e5) for n in range(10_000)])
+    grid = CellGrid.fit(pile)
+    probe = grid.cut(layer(spark, [box(0.2, 0.2, 0.3, 0.3)]).drop("fid"))
+    tasks = near_pairs(grid.cut(pile), probe, grid).groupBy(F.spark_partition_id()).count().collect()
+    assert not grid.quartered and list(grid.piles) == [8]
+    assert len(tasks) >= 4 and sum(row["count"] for row in tasks) == 10_000
+
+
+def test_too_many_crowded_cells_raise_the_budget_of_all_alike(spark, monkeypatch, caplog):
+    crowd = layer(spark, [box(x / 64, y / 64, (x + 0.1) / 64, (y + 0.1) / 64) for x, y in product(range(64), repeat=2)])
+    assert len(CellGrid.fit(crowd, max_coords=200).quartered) == 85
+    monkeypatch.setattr(cells, "MAX_LISTED_CELLS", 10)
+    assert_rows(CellGrid.fit(crowd, max_coords=200).cut(crowd).groupBy("cell").count().drop("cell"), [(256,)] * 16)
+    assert "doubling" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "shape",
+    [
+        polygon([(0, 0), (1e-5, 0), (3 + 1e-5, 3), (3, 3)]),
+        polygon(ring(0.1, 0.1, 2.9, 2.9), ring(0.10001, 0.10001, 2.89999, 2.89999)),
+        blob(Random(1), 1, 1, 1, corners=3000),
+    ],
+    ids=["diagonal strip", "thin frame", "jagged"],
+)
+def test_no_sample_point_is_wasted_on_any_shape(spark, plane, shape):
+    sites = frame(spark, "ebsa", [{"fid": fid, "workshop": "sea", "geometry": shape} for fid in range(2)])
+    points = sample_points(CellGrid().cut(sites), "workshop", 12_000)
+    n_points, n_inside = points.agg(F.count("*"), F.count_if(geo.holds(F.lit(shape), "x", "y"))).first()
+    assert n_points == n_inside == pytest.approx(12_000, abs=10)
+    reserve = box(-1, -1, 1.3, 0.9)
+    share = (plane.read(shape) & plane.read(reserve)).area / plane.read(shape).area
+    estimates = coverage.estimate_by_region(sites, frame(spark, "mpa", [{"fid": 1, "geometry": reserve}]))
+    assert_rows(estimates.select("any_frac"), [(share,)] * 2, tolerance=0.005)
+
+
+def test_a_region_beyond_the_size_of_a_part_still_has_one_size(spark, output):
+    circle = [(math.cos(step * math.tau / 40_000), math.sin(step * math.tau / 40_000)) for step in range(40_000)]
+    rows = [(n, "large" if n else "small", polygon([(3 * n + x, y) for x, y in circle])) for n in range(16)]
+    sites = frame(spark, "fid long, workshop string, geometry binary", rows)
+    areas = dict(sites.groupBy("workshop").agg(F.sum(geo.area_km2("geometry"))).collect())
+    expected = [("large", 2, areas["large"]), ("small", 1, areas["small"])]
+    assert_rows(upkeep.dissolve_regions(sites, "workshop", output), expected)
+    assert_rows(spark.read.parquet(f"{output}/regions").drop("geometry"), [("large", 0), ("large", 1), ("small", 0)])
+
+
 def test_cell_sizes_must_be_exact():
     with pytest.raises(ValueError, match="power of two"):
         CellGrid(0.1)
