@@ -6,7 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -17,32 +17,32 @@ from tideline.runtime import session_builder
 _MODULES = (protection, layers, seagrass, registry, archive, pixels, exposure, streams)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All entry points by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run one job of the modules, and save its result or show the first rows."""
+    options = vars(_parser(modules).parse_args(arguments))
     name, result_path = options.pop("job"), options.pop("result")
     spark = session_builder().appName(f"tideline {name}").getOrCreate()
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if result_path:
         result.write.parquet(result_path)
     else:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tideline", description="Marine protection and coastal pollution jobs.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tideline", description="Spark jobs on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--result", help="a new folder for the result, as Parquet")
