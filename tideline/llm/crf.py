@@ -72,7 +72,8 @@ def fit(
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, transitions = unpack(point)
-        loss, by_score, by_transition = negative_log_likelihood(_scores(weights, features), states, lengths, transitions)
+        scores = _scores(weights, features)
+        loss, by_score, by_transition = negative_log_likelihood(scores, states, lengths, transitions)
         by_weight = [np.bincount(features.ravel(), np.tile(row, len(features)), n_features) for row in by_score.T]
         table = np.vstack([weights, transitions])
         gradient = np.vstack([np.column_stack(by_weight), by_transition]) + penalties * table

@@ -33,7 +33,13 @@ _BASE_PATTERNS = {
 }
 _OPENING, _CLOSING = "\"'`<[{*", "\"'`>]}).,;:!?*"
 # For each attribute of a token, the tokens that see it: their distances from it.
-_WINDOWS = {"word": (-3, -2, -1, 0, 1, 2), "start": (0,), "shape": (0,), "outline": (-2, -1, 0, 1, 2), "make": (-1, 0, 1)}
+_WINDOWS = {
+    "word": (-3, -2, -1, 0, 1, 2),
+    "start": (0,),
+    "shape": (0,),
+    "outline": (-2, -1, 0, 1, 2),
+    "make": (-1, 0, 1),
+}
 _LEAST_USES = 3
 
 
@@ -80,8 +86,11 @@ class Tagger:
             for _, start, end in base:
                 taken[start:end] = b"\1" * (end - start)
             trimmed = (_trimmed(text, span) for span in learnt.get(number, ()))
-            added = [(kind, start, end) for kind, start, end in trimmed if start < end and 1 not in taken[start:end]]
-            found[number] = base + sorted(added)
+            found[number] = base + sorted(
+                (kind, start, end)
+                for kind, start, end in trimmed
+                if start < end and 1 not in taken[start:end] and passes_check(kind, text[start:end])
+            )
         return found
 
     def _learnt_spans(self, texts: pa.Array) -> dict[int, list[Span]]:
@@ -129,6 +138,19 @@ def as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def passes_check(kind: str, match: str) -> bool:
+    """The exact check of a kind, if it has one. The CRF finds a ``card_number`` that digits nearby hide."""
+    if kind == "ip":
+        return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in match.split("."))
+    digits = [int(character) for character in match if "0" <= character <= "9"]
+    if kind in ("card", "card_number"):
+        luhn = sum(digits[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])
+        return 13 <= len(digits) <= 19 and luhn % 10 == 0
+    if kind == "phone":
+        return 9 <= len(digits) <= 15
+    return kind != "address" or bool(digits)
+
+
 def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """Words, also cut after "=" and ":" so that a key parts from its value, and the number on each line."""
     words = Words.of(texts)
@@ -188,7 +210,8 @@ def _in_code_points(tokens: Words, starts: np.ndarray, ends: np.ndarray) -> tupl
     """For byte spans in a slice: the number of their text, and their start and end in its code points."""
     numbers = np.searchsorted(tokens.text_offsets, starts, "right") - 1
     continuations = np.flatnonzero(~starts_character(tokens.data))
-    origins, starts, ends = (at - np.searchsorted(continuations, at) for at in (tokens.text_offsets[numbers], starts, ends))
+    places = np.stack([tokens.text_offsets[numbers], starts, ends])
+    origins, starts, ends = places - np.searchsorted(continuations, places)
     return numbers, starts - origins, ends - origins
 
 
@@ -200,18 +223,9 @@ def _trimmed(text: str, span: Span) -> Span:
 
 def _base_spans(text: str) -> Iterator[Span]:
     for kind, pattern in _BASE_PATTERNS.items():
-        if kind != "email" or "@" in text:
-            yield from ((kind, *match.span()) for match in pattern.finditer(text) if match[1] and _passes(kind, match[0]))
-
-
-def _passes(kind: str, match: str) -> bool:
-    if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in match.split("."))
-    digits = [int(character) for character in match if character.isdigit()]
-    if kind == "card":
-        luhn = sum(digits[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])
-        return 13 <= len(digits) <= 19 and luhn % 10 == 0
-    return kind == "email" or 9 <= len(digits) <= 15
+        for match in pattern.finditer(text) if kind != "email" or "@" in text else ():
+            if match[1] and passes_check(kind, match[0]):
+                yield kind, *match.span()
 
 
 def _redacted(text: str, spans: list[Span]) -> str:

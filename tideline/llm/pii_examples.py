@@ -12,6 +12,8 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.llm.pii import passes_check
+
 # Phrases around each kind. Text in braces is filled in, and labelled if it names a kind.
 _PHRASES = {
     "name": (
@@ -20,13 +22,14 @@ _PHRASES = {
         "signed by {name}|written by {name}|please contact {name}|Regards, {name}|Patient: {name}|"
         "ich heiße {name}|je m'appelle {name}|me llamo {name}"
     ),
-    "address": "{address}|lives at {address}|Address: {address}|send it to {address}|wohnt in {address}|vive en {address}",
+    "address": "{address}|lives at {address}|Address: {address}|send it to {address}|Adresse: {address}",
     "secret": (
         'password={secret}|password: {secret}|Password: {secret}|password = "{secret}"|my password is {secret}|'
         'token = "{secret}"|token={secret}|token: {secret}|api_key={secret}|api_key = "{secret}"|secret: {secret}|'
         "secret = '{secret}'|secret={secret}|Bearer {secret}|pwd={secret}|Passwort: {secret}"
     ),
     "access_key": "{access_key}|{access_key}|key {access_key}",
+    "card_number": "{card_number}|{card_number}|card {card_number}|##.#.###.## {card_number}|{card_number} ###.##.#.##",
     "id_number": "{id_number}|SSN {id_number}|SSN: {id_number}|IBAN {id_number}|account {id_number}",
     "local_phone": "{local_phone}|call {local_phone}|Tel: {local_phone}|Phone: {local_phone}|call me at {local_phone}",
     "birth_date": "born on {birth_date}|DOB: {birth_date}|date of birth: {birth_date}|geboren am {birth_date}",
@@ -34,7 +37,7 @@ _PHRASES = {
 _HARMLESS = (
     "on {date}|published {date}|Updated: {date}|{date}|version #.#|Version #.#.|v#.##.#|in 19##|in 20##,|page ###|"
     "## {word}|### {Word}|#### {Word} {Word}|Chapter ##|$##.##|##%|#,### {word}|at ##:##|###-###|19##-20##|"
-    "ISBN 978-#-###-#####-#|order ########|################|#### #### #### ####|###.##.#.###|##.###.###.##|"
+    "ISBN 978-#-###-#####-#|order ########|#### ####|###.##.#.###|##.###.###.##|"
     "+# ### #######|{word}.##@{word}#.example.org|https://example.org/{word}/####|{Word} {Word}|{Word} {Word} {Word}|"
     "the {Word} {Word} {Word}, {word} #.|{WORD} {WORD} {WORD}|{WORD} {WORD}-{WORD} #.#.|(c) 20## {Word} {Word}.|"
     "the password {word}|a token {word}|the secret of {word}|the name of {Word}|{word} = {word}|{word}: {Word}|"
@@ -53,6 +56,7 @@ _FORMS = {
     ],
     "secret": [*(letter * length for letter in "~¤" for length in (8, 12, 16, 18, 24, 32, 40)), "{Word}##", "{word}#"],
     "access_key": ["AKIA" + "^" * 16, "AKIA" + "^" * 16, "ghp_" + "¤" * 36, "sk_live_" + "¤" * 24, "xoxb-" + "¤" * 30],
+    "card_number": ["#" * 16, "#" * 16, "#" * 15, "####-####-####-####"],
     "id_number": ["###-##-####", "###-##-####", "DE" + "#" * 20, "FR" + "#" * 25, "ES" + "#" * 22],
     "local_phone": ["(###) ###-####", "###-###-####", "###.###.####"],
     "birth_date": ["19##-0#-1#", "0#/1#/19##", "1#.0#.19##"],
@@ -72,7 +76,7 @@ _COMMON_WORDS = (
 
 
 def starter_table(spark: SparkSession, n_rows: int = 2500, seed: int = 0) -> DataFrame:
-    """Rows of ``text`` and ``spans``, with seven kinds of personal data among harmless look-alikes."""
+    """Rows of ``text`` and ``spans``, with eight kinds of personal data among harmless look-alikes."""
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     random = Random(seed)
     rows = [dict(zip(("text", "spans"), example(random))) for _ in range(n_rows)]
@@ -88,9 +92,11 @@ def example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
         line = " ".join(filter(None, harmless))
         return line[0].upper() + line[1:], []
     kind = random.choices(list(_PHRASES), [3 + phrases.count("|") for phrases in _PHRASES.values()])[0]
-    cue, _, tail = random.choice(_PHRASES[kind].split("|")).partition(f"{{{kind}}}")
+    cue, tail = (_fill(part, random) for part in random.choice(_PHRASES[kind].split("|")).split(f"{{{kind}}}"))
     before, after = random.sample([harmless, [_filler(random)]], 2)
     head, value = " ".join([*filter(None, before), cue]), _fill(f"{{{kind}}}", random)
+    while not passes_check(kind, value):
+        value = _fill(f"{{{kind}}}", random)
     rest = " ".join([tail or random.choice(["", "", ",", "."]), *filter(None, after)])
     return head + value + rest, [(kind, len(head), len(head) + len(value))]
 
