@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from tideline.llm.batches import (
     SLICE_BYTES,
@@ -57,11 +58,8 @@ class Criterion:
 
     def sketch(self, texts: pa.Array) -> dict:
         """The ``n_shingles`` and ``signature`` of every text. Without shingles the signature is empty."""
-        words = Words.of(texts).lowered()
-        hashes, counts = words.shingle_hashes(self.shingle_words), words.shingle_counts(self.shingle_words)
-        is_new = ~pd.Index(hashes ^ mix(owners(counts).view(np.uint64))).duplicated()
-        values, counts = hashes[is_new].astype(np.uint32) | np.uint32(1), sum_per_text(is_new, counts)
-        offsets = offsets_of(counts[counts > 0])
+        hashes, counts = self._hashed_sets(texts)
+        values, offsets = hashes.astype(np.uint32) | np.uint32(1), offsets_of(counts[counts > 0])
         minima = np.empty((len(self._multipliers), len(offsets) - 1), np.uint32)
         for first, last in runs(offsets[:-1] // _SHINGLES_AT_ONCE):
             block, starts = values[offsets[first] : offsets[last]], offsets[first:last] - offsets[first]
@@ -71,6 +69,15 @@ class Criterion:
         signatures = mix(minima.astype(np.uint64)).astype(np.uint8).T
         return {"n_shingles": counts, "signature": binary_array(signatures, offsets_of(counts > 0) * len(minima))}
 
+    def shingles(self, texts: pa.Array) -> dict:
+        """The hashes of every text's distinct ``shingles``."""
+        hashes, counts = self._hashed_sets(texts)
+        return {"shingles": list_array(hashes.view(np.int64), counts)}
+
+    def reached_by(self, intersection: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether sets of these sizes are similar enough, without rounding."""
+        return self.threshold.denominator * intersection >= self.threshold.numerator * union
+
     def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare signatures within each tile, and give every ``node`` in a surviving pair with its ``partners``.
 
@@ -116,11 +123,17 @@ class Criterion:
             left, right, matches = left[alive], right[alive], matches[alive]
         return left, right
 
+    def _hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts).lowered()
+        hashes, counts = words.shingle_hashes(self.shingle_words), words.shingle_counts(self.shingle_words)
+        is_new = ~pd.Index(hashes ^ mix(owners(counts).view(np.uint64))).duplicated()
+        return hashes[is_new], sum_per_text(is_new, counts)
+
     def _survivors(self, rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order, sizes, bands = (rows[name].to_numpy() for name in ("order", "n_shingles", "band"))
         signatures = bytes_of(rows["signature"])[0].reshape(len(rows), -1)
         smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-        possible = (order[left] < order[right]) & self._reaches(smaller, larger)
+        possible = (order[left] < order[right]) & self.reached_by(smaller, larger)
         left, right = self.plausible(signatures, left[possible], right[possible])
         band_keys = signatures[:, : self.bands * self.band_hashes].view(f"S{self.band_hashes}")
         counted_here = (bands[left] < 0) | ((band_keys[left] == band_keys[right]).argmax(axis=1) == bands[left])
@@ -141,13 +154,10 @@ class Criterion:
             in_left[own] = True
             common = sum_per_text(in_left[shingles[ranges(offsets[right], sizes[right])]], sizes[right])
             in_left[own] = False
-            linked = right[self._reaches(common, sizes[left] + sizes[right] - common)]
+            linked = right[self.reached_by(common, sizes[left] + sizes[right] - common)]
             links.append(np.column_stack([np.full_like(linked, left), linked]))
         return np.concatenate(links)
 
-    def _reaches(self, intersection: np.ndarray, union: np.ndarray) -> np.ndarray:
-        return self.threshold.denominator * intersection >= self.threshold.numerator * union
-
 
 def least_plausible_matches(compared: int, agreement: float, probability: float) -> int:
     """The fewest matches that leave a pair a posterior ``probability`` of an ``agreement`` or more.

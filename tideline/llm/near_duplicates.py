@@ -2,8 +2,9 @@
 
 No step lists the pairs of a bucket. Exact copies become one node. Every node is then compared with
 the most central member of each of its buckets, which connects most groups with linear work. Only
-pairs that share a bucket and are still in different groups remain, and all of those are compared,
-in tiles of a bounded size. The result is as if every pair in every bucket had been compared.
+pairs that share a bucket and are still in different groups remain. A bucket that a common passage
+has crowded is thinned by an exact bound, and all other pairs are compared in tiles of a bounded
+size. The result is as if every pair in every bucket had been compared.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ BLOCK_NODES = 256
 
 # A text counts as one more node of its block for every so many shingles.
 _SHINGLES_PER_NODE = 1024
+# From so many blocks on, counting the shingles of a bucket moves less data than its tiles would.
+_CROWD_BLOCKS = 16
 _BAND_BITS = 12
 _LAST = (1 << 63) - 1
 
@@ -33,7 +36,7 @@ def group(docs: DataFrame, criterion: Criterion | None = None, block_nodes: int
     results. Rows that share an id are still judged by their own texts. A null id is never the least,
     so it is kept only in a group that has no other. Other columns are ignored.
     """
-    return _grouped(docs, criterion or Criterion(), block_nodes).drop("digest")
+    return _grouped(docs, criterion or Criterion(), block_nodes).drop("digest", "is_first")
 
 
 def keep_one_of_each(docs: DataFrame, criterion: Criterion | None = None) -> DataFrame:
@@ -42,17 +45,17 @@ def keep_one_of_each(docs: DataFrame, criterion: Criterion | None = None) -> Dat
     Of repeated rows one stays, and where ids tie or are null, a hash of the text decides. Texts
     without words are linked with nothing, so each id keeps its own.
     """
-    doc_id, digest, rank = unused_name(), unused_name(), unused_name()
-    grouped = _grouped(docs, criterion or Criterion(), BLOCK_NODES, "is_first")
-    firsts = grouped.where(F.col("kept") & F.col("is_first")).select("doc_id", "digest").distinct().toDF(doc_id, digest)
-    # One key for the join and the window, so that the rows are shuffled once.
-    keyed = docs.withColumn(digest, _row_key(F.col("doc_id"), _digest()))
-    kept = keyed.join(firsts.select(_row_key(F.col(doc_id), F.col(digest)).alias(digest)), digest, "left_semi")
-    ranked = kept.withColumn(rank, F.row_number().over(Window.partitionBy(digest).orderBy(digest)))
-    return ranked.where(F.col(rank) == 1).drop(digest, rank)
+    key, rank = unused_name(), unused_name()
+    firsts = _grouped(docs, criterion or Criterion(), BLOCK_NODES).where(F.col("kept") & F.col("is_first"))
+    wanted = firsts.select(_row_key(F.col("digest")).alias(key)).distinct()
+    # The join and the window have one key, so the rows are shuffled once.
+    kept = docs.withColumn(key, _row_key(_digest())).join(wanted, key, "left_semi")
+    ranked = kept.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return ranked.where(F.col(rank) == 1).drop(key, rank)
 
 
-def _grouped(docs: DataFrame, criterion: Criterion, block_nodes: int, *more: str) -> DataFrame:
+def _grouped(docs: DataFrame, criterion: Criterion, block_nodes: int) -> DataFrame:
+    """The result of ``group``, with each text's ``digest`` and whether it ``is_first`` in its component."""
     docs = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"), _digest().alias("digest"))
     sketched = with_computed(docs, F.col("text"), criterion.sketch, "n_shingles long, signature binary")
     rows = checkpoint(sketched.drop("text"))
@@ -70,7 +73,7 @@ def _grouped(docs: DataFrame, criterion: Criterion, block_nodes: int, *more: str
     component = F.coalesce("least_id", "doc_id")
     joined = join_null_safe(rows, components, ["digest"], "left").fillna({"is_first": True})
     kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), kept, "digest", *more)
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), kept, "digest", "is_first")
 
 
 def _label_candidates(docs: DataFrame, nodes: DataFrame, criterion: Criterion, block_nodes: int) -> DataFrame:
@@ -83,15 +86,16 @@ def _label_candidates(docs: DataFrame, nodes: DataFrame, criterion: Criterion, b
     texts = checkpoint(found.select("node", "text").dropDuplicates(["node"]))
 
     def links(sides: DataFrame) -> DataFrame:
-        tiled = _tiles(checkpoint(sides), candidates.select("node", "signature"), block_nodes)
+        tiled = _tiles(sides, candidates.select("node", "signature"), block_nodes)
         ordered = tiled.repartition("tile").sortWithinPartitions("tile", "is_left")
         survivors = ordered.mapInArrow(criterion.screen, "tile long, node long, label long, partners array<long>")
         with_texts = survivors.join(texts, "node").repartition("tile").sortWithinPartitions("tile", "node")
         return with_texts.mapInArrow(criterion.confirm, "a long, b long")
 
-    starred = checkpoint(with_component(keys, "node", links(_stars(members)), "star"))
-    unsettled = _unsettled(members.join(starred.select("node", F.col("star").alias("label")), "node"))
-    return checkpoint(with_component(starred, "star", links(unsettled), "label").select("digest", "doc_id", "label"))
+    starred = checkpoint(with_component(keys, "node", links(checkpoint(_stars(members))), "star"))
+    unsettled = checkpoint(_unsettled(members.join(starred.select("node", F.col("star").alias("label")), "node")))
+    remaining = _thin_crowds(unsettled, texts, criterion, _CROWD_BLOCKS * block_nodes)
+    return checkpoint(with_component(starred, "star", links(remaining), "label").select("digest", "doc_id", "label"))
 
 
 def _shared_buckets(nodes: DataFrame, criterion: Criterion) -> DataFrame:
@@ -129,12 +133,31 @@ def _unsettled(members: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("n_labels"))
         .where(F.col("n_labels") > 1)
     )
-    is_outside = F.col("label") != F.col("largest")
-    sides = {"on_left": is_outside, "on_right": F.lit(True), "order": F.when(is_outside, F.col("label")).otherwise(_LAST)}
+    label, is_outside = F.col("label"), F.col("label") != F.col("largest")
+    sides = {"on_left": is_outside, "on_right": F.lit(True), "order": F.when(is_outside, label).otherwise(_LAST)}
     band = F.col("bucket").bitwiseAND((1 << _BAND_BITS) - 1).cast("int")
     return join_null_safe(members, largest, ["bucket"]).withColumns({"band": band, **sides})
 
 
+def _thin_crowds(sides: DataFrame, texts: DataFrame, criterion: Criterion, crowd_nodes: int) -> DataFrame:
+    """Take out of crowded buckets the nodes that cannot be linked with any other group there.
+
+    A text has no more in common with one of another group than with all of them together. Texts that
+    share just a passage fail that bound, which takes linear work where their pairs would take quadratic.
+    """
+    crowds = checkpoint(sides.where("on_left").groupBy("bucket").count().where(F.col("count") > crowd_nodes))
+    if crowds.isEmpty():
+        return sides
+    crowded, calm = (sides.join(crowds, "bucket", how) for how in ("left_semi", "left_anti"))
+    nodes = crowded.select("node", "label", "n_shingles").distinct().join(texts, "node")
+    sets = checkpoint(with_computed(nodes, F.col("text"), criterion.shingles, "shingles array<long>").drop("text"))
+    held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    holders = held.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("is_common"))
+    in_common = join_null_safe(held, holders.where("is_common"), ["shingle"]).groupBy("node", "n_shingles").count()
+    possible = in_common.where(criterion.reached_by(F.col("count"), F.col("n_shingles")))
+    return checkpoint(calm.unionByName(crowded.join(possible, "node", "left_semi")))
+
+
 def _tiles(sides: DataFrame, signatures: DataFrame, block_nodes: int) -> DataFrame:
     """Cut both sides of each bucket into blocks, and send every pair of a left and a right block to one ``tile``."""
     load = F.least(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_NODE), F.lit(block_nodes))
@@ -157,5 +180,5 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(text_of("text"), 256), 1, 32))
 
 
-def _row_key(doc_id: Column, digest: Column) -> Column:
-    return F.concat(digest, F.coalesce(doc_id.cast("long").cast("string"), F.lit("")).cast("binary"))
+def _row_key(digest: Column) -> Column:
+    return F.concat(digest, F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")).cast("binary"))
