@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import by_id, prose
 from tests.support.frames import frame
 from tideline.llm import boosting, extraction, page_examples, queries
+from tideline.llm.batches import read_table
 from tideline.llm.dom import Forest
 
 # All pages here are made up, and written apart from the layouts that the extractor is trained on.
@@ -72,7 +73,7 @@ def test_the_query_gives_the_article_of_every_page(spark, data_dir):
         inside = re.search("<article>(.*?)(</article>|$)", page or "", re.DOTALL)
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside[1])).split()) if inside else ""
 
-    pages = by_id(queries.read_table(spark, data_dir, "pages"), "page_id")
+    pages = by_id(read_table(spark, data_dir, "pages"), "page_id")
     expected = [(page.page_id, page.url, article(page.html), len(article(page.html))) for page in pages]
     assert list(map(tuple, by_id(queries.main_text(spark, data_dir), "page_id"))) == expected
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import DOCUMENTS, by_id, words_of
 from tests.support.frames import frame
 from tideline.llm import mixing, queries
+from tideline.llm.batches import read_table
 
 
 def test_the_excess_of_a_full_source_is_reshared_until_none_is_above():
@@ -18,7 +19,7 @@ def test_the_excess_of_a_full_source_is_reshared_until_none_is_above():
 
 
 def test_every_source_comes_within_one_document_of_its_target(spark, data_dir):
-    texts = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
     rows = queries.source_mix(spark, data_dir).collect()
     assert sorted((row.doc_id, row.size) for row in rows) == sorted((key, len(words_of(texts[key]))) for key in texts)
     targets = {row.source: row.target for row in rows}

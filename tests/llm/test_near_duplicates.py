@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, shingles
 from tests.support.frames import frame
 from tideline.llm import near_duplicates, queries
-from tideline.llm.batches import bytes_of
+from tideline.llm.batches import bytes_of, read_table
 from tideline.llm.minhash import Criterion, least_plausible_matches
 
 
@@ -36,7 +36,7 @@ def edited(text, random, n_edits):
 
 
 def test_the_query_equals_comparing_all_pairs(spark, data_dir):
-    texts = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
     assert list(map(tuple, by_id(queries.near_duplicate_groups(spark, data_dir)))) == exact_groups(texts, 3, "0.85")
 
 
@@ -55,6 +55,17 @@ def test_crowds_chains_and_shared_passages_in_many_tiles(spark, configure):
     assert list(map(tuple, by_id(found))) == exact_groups(dict(enumerate(texts)), 5, "0.8")
 
 
+def test_a_common_passage_does_not_make_all_pairs_meet(spark, monkeypatch):
+    random, tiles, tiled = Random(3), near_duplicates._tiles, []
+    passage = prose(random, 150)
+    texts = [f"{passage} {prose(random, random.randint(40, 60))}" for _ in range(1000)]
+    texts += [edited(text, random, random.randint(2, 6)) for text in texts[:60]]
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda sides, *rest: tiled.append(sides) or tiles(sides, *rest))
+    found = near_duplicates.group(documents(spark, texts), block_nodes=2)
+    assert list(map(tuple, by_id(found))) == exact_groups(dict(enumerate(texts)), 5, "0.8")
+    assert tiled[1].groupBy("bucket").count().agg(F.max("count")).first()[0] < 60
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark):
     lengths = {"a": (22, 19), "b": (102, 86)}
     texts = [" ".join(f"{name}{number}" for number in range(length)) for name in lengths for length in lengths[name]]
@@ -84,8 +95,8 @@ def test_pruning_drops_distant_pairs_and_keeps_close_ones():
 def test_nulls_repeats_ties_and_clashing_columns(spark):
     random = Random(2)
     a, b, c, d = prose(random, 40_000), prose(random, 80), prose(random, 80), prose(random, 80)
-    rows = [(5, a), (5, a), (3, f"{a} more"), (None, a), (7, b), (7, b), (7, c), (None, d), (None, f"{d} more"), (8, None)]
-    docs = frame(spark, DOCUMENTS, [(*row, None) for row in [*rows, (9, None)]])
+    rows = [(5, a), (5, a), (3, f"{a} more"), (None, a), (7, b), (7, b), (7, c), (None, d), (None, f"{d} more")]
+    docs = frame(spark, DOCUMENTS, [(*row, None) for row in [*rows, (8, None), (9, None)]])
     docs = docs.withColumns({name: F.lit("mine") for name in ("digest", "kept", "node")})
     found = Counter((row.doc_id, row.component_id, row.kept) for row in near_duplicates.group(docs).collect())
     alone = {(3, 3, True): 1, (7, 7, True): 3, (8, 8, True): 1, (9, 9, True): 1}

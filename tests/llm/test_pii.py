@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support.frames import frame
 from tideline.llm import crf, pii, pii_examples, queries
+from tideline.llm.batches import read_table
 
 # Every name, number, address and credential in this file is made up for the tests.
 PATTERNS = {
@@ -29,7 +30,9 @@ def base_spans(text):
         luhn = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text or "")]
     return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
@@ -81,9 +84,10 @@ def test_base_spans_follow_their_patterns(tagger, pieces):
         ("Zoë said that Dr. Ada Quill will join us later.", "name", "Ada Quill"),
         ("Hello, my name is Émile Brandt and I like boats.", "name", "Émile Brandt"),
         ("The parcel went to 221 Harbour Street last week.", "address", "221 Harbour Street"),
-        ('first line\nset token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0" here', "secret", "9f8e7d6c5b4a39281706f5e4d3c2b1a0"),
+        ('a line\nset token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0" here', "secret", "9f8e7d6c5b4a39281706f5e4d3c2b1a0"),
         ("log in with password=k3Jd92mZq1 today", "secret", "k3Jd92mZq1"),
         ("her number is 000-12-3456, she said", "id_number", "000-12-3456"),
+        ("pay with 4111111111111111 12345 times", "card_number", "4111111111111111"),
         ("or ring (202) 555-0143 after noon", "local_phone", "(202) 555-0143"),
     ],
 )
@@ -94,14 +98,16 @@ def test_the_tagger_adds_spans(tagger, text, kind, value):
 def test_held_out_lines_and_clean_prose(tagger):
     random = Random(99)
     texts, expected = zip(*[pii_examples.example(random) for _ in range(1000)])
-    learnt = [[span for span in spans if span[0] not in PATTERNS] for spans in tagger.spans(pa.array(texts))]
-    assert np.mean([found == spans for found, spans in zip(learnt, expected)]) > 0.97
+    # A card number that its pattern finds keeps that kind.
+    kinds = {"card": "card_number"} | {kind: kind for kind in tagger.kinds}
+    found = [[(kinds[kind], *at) for kind, *at in spans if kind in kinds] for spans in tagger.spans(pa.array(texts))]
+    assert np.mean([spans == wanted for spans, wanted in zip(found, expected)]) > 0.97
     clean = [prose(random, 500) for _ in range(100)] + ["Licensed under the Apache License, Version 2.0, in 2004."]
     assert not any(tagger.spans(pa.array(clean)))
 
 
 def test_the_query_on_the_corpus(spark, data_dir):
-    docs = by_id(queries.read_table(spark, data_dir, "documents"))
+    docs = by_id(read_table(spark, data_dir, "documents"))
     for doc, row in zip(docs, by_id(queries.personal_data(spark, data_dir)), strict=True):
         spans = base_spans(doc.text)
         joined = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)

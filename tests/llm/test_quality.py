@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support.frames import frame
 from tideline.llm import quality, queries
+from tideline.llm.batches import read_table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -37,10 +38,8 @@ def test_the_signals_behind_the_votes(spark):
 def test_accuracies_are_recovered_without_labels(spark):
     random, truth = np.random.default_rng(0), {"a": (0.9, 0.95), "b": (0.6, 0.99), "c": (0.8, 0.7), "d": (0.7, 0.9)}
     is_good = random.random(30_000) < 0.7
-    votes = [
-        np.where((random.random(30_000) < np.where(is_good, on_good, on_bad)) == is_good, 1, -1) * (random.random(30_000) < 0.8)
-        for on_bad, on_good in truth.values()
-    ]
+    is_right = [random.random(30_000) < np.where(is_good, on_good, on_bad) for on_bad, on_good in truth.values()]
+    votes = np.where(is_right == is_good, 1, -1) * (random.random((4, 30_000)) < 0.8)
     table = frame(spark, "a int, b int, c int, d int", np.transpose(votes).tolist())
     model = quality.fit(table, {name: F.col(name) for name in truth})
     assert model.good_share == pytest.approx(0.7, abs=0.02)
@@ -60,12 +59,13 @@ def test_one_failed_rule_is_outvoted_and_junk_is_not(spark):
 
 def test_the_query_agrees_with_the_labels(spark, data_dir):
     rows = by_id(queries.quality_verdicts(spark, data_dir))
-    docs = by_id(queries.read_table(spark, data_dir, "documents"))
+    docs = by_id(read_table(spark, data_dir, "documents"))
     assert [tuple(row[name] for name in COUNTS) for row in rows] == [counted(doc.text) for doc in docs]
     assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in rows)
     assert not any(row.kept and row.base_failed for row in rows)
-    labels = dict(queries.read_table(spark, data_dir, "labels").select("doc_id", "quality").dropna().collect())
-    assert np.mean([row.kept == labels[row.doc_id] for row in rows if row.doc_id in labels and not row.base_failed]) > 0.97
+    labels = dict(read_table(spark, data_dir, "labels").select("doc_id", "quality").dropna().collect())
+    voted_on = [row for row in rows if row.doc_id in labels and not row.base_failed]
+    assert np.mean([row.kept == labels[row.doc_id] for row in voted_on]) > 0.97
 
 
 def test_odd_texts_repeats_and_clashing_columns(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose
 from tests.support.frames import frame
 from tideline.llm import queries, toxicity
+from tideline.llm.batches import read_table
 
 LABELS = "doc_id long, grade int"
 # Made-up words that stand in for mild, strong and severe abuse.
@@ -38,7 +39,7 @@ def test_thresholds_without_features_are_the_log_odds_of_the_grades():
 
 
 def test_held_out_flags_of_the_corpus(spark, data_dir):
-    docs, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     examples = toxicity.gather_examples(docs, labels.where("doc_id % 5 > 0"), grade="toxic")
     held_out = docs.join(labels.where("doc_id % 5 = 0").selectExpr("doc_id", "toxic = 1 as label").dropna(), "doc_id")
     rows = toxicity.fit(toxicity.refine_grades(examples, 3)).score(held_out).collect()
@@ -48,7 +49,7 @@ def test_held_out_flags_of_the_corpus(spark, data_dir):
 
 def test_the_query_scores_every_document(spark, data_dir):
     rows = queries.toxicity_severity(spark, data_dir).collect()
-    assert len(rows) == queries.read_table(spark, data_dir, "documents").count()
+    assert len(rows) == read_table(spark, data_dir, "documents").count()
     assert {row.severity_grade for row in rows} == {0, 1, 2, 3}
     assert all(row.toxic == (row.severity_grade > 0) and 0 <= row.expected_severity <= 3 for row in rows)
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tests.llm.support import by_id, prose
 from tests.support.frames import frame
 from tideline.llm import queries, warc
+from tideline.llm.batches import read_table
 
 PAGES = "page_id long, url string, html string"
-ROWS = [(number, f"https://example.org/{number}", prose(Random(number % 90 * (number % 3)), 150)) for number in range(300)]
+ROWS = [(n, f"https://example.org/{n}", prose(Random(n % 90 * (n % 3)), 150)) for n in range(300)]
 SMALL = {"file_bytes": 9_000, "shard_bytes": 60_000}
 
 
@@ -41,7 +42,7 @@ def records_in(content):
 
 def test_the_query_reads_back_every_page(spark, data_dir):
     firsts, expected = {}, []
-    for page in by_id(queries.read_table(spark, data_dir, "pages"), "page_id"):
+    for page in by_id(read_table(spark, data_dir, "pages"), "page_id"):
         payload = (page.html or "").encode()
         kind = "revisit" if payload in firsts else "response"
         expected.append((page.page_id, len(payload), digest(payload), kind, firsts.get(payload)))
@@ -54,7 +55,8 @@ def test_files_are_sorted_rolled_listed_and_standard(spark, output):
     files, manifest = files_in(output), warc.read_manifest(spark, output).collect()
     assert len({name[:12] for name in files}) > 5 and any(name.endswith("2.warc.gz") for name in files)
     assert max(map(len, files.values())) <= 9_000 and not list(Path(output).glob(".*.open"))
-    assert {row.file: row.sha256 for row in manifest} == {name: hashlib.sha256(files[name]).hexdigest() for name in files}
+    checksums = {name: hashlib.sha256(content).hexdigest() for name, content in files.items()}
+    assert {row.file: row.sha256 for row in manifest} == checksums
     records, payloads = [record for content in files.values() for record in records_in(content)], {}
     for (headers, block), (_, url, html) in zip(records, ROWS, strict=True):
         payloads[headers["WARC-Record-ID"]] = block.partition(b"\r\n\r\n")[2]

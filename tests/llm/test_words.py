@@ -55,7 +55,8 @@ def test_computed_columns_replace_namesakes_and_are_evaluated_once(spark):
 def test_running_totals_cross_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [("hot" if number % 3 else None, number, number % 7) for number in range(600)]
-    table = with_total_before(frame(spark, "key string, place int, value long", rows), ["key"], ["place"], "value", "sum")
+    values = frame(spark, "key string, place int, value long", rows)
+    table = with_total_before(values, ["key"], ["place"], "value", "sum")
     expected = [(key, place, value, sum(v for k, p, v in rows if k == key and p < place)) for key, place, value in rows]
     assert [tuple(row) for row in table.orderBy("place").collect()] == expected
 

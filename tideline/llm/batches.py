@@ -1,4 +1,4 @@
-"""How the operators hand columns to NumPy: in Arrow slices of a bounded size, with all else left in the JVM."""
+"""How the operators read columns and hand them to NumPy: in Arrow slices of a bounded size."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,6 +22,11 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``documents``, ``labels`` and ``pages``."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def text_of(name: str) -> Column:
     """A text column with null read as empty, and with broken UTF-8 replaced by U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))

@@ -55,6 +55,12 @@ def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     return with_computed(docs, text_of("text"), compute, "packed_ids binary, decoded string", cut=encoder)
 
 
+def with_checksums(coded: DataFrame) -> DataFrame:
+    """Add ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` to the result of ``round_trip``."""
+    checksums = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    return coded.withColumns({"n_tokens": F.expr("length(packed_ids) div 4"), **checksums})
+
+
 class Merges:
     """The ranked merges of a vocabulary. Calling it turns pieces into ids."""
 

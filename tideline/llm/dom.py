@@ -79,7 +79,9 @@ class Forest:
         """Read a page in linear time. Unclosed, stray and misnested tags are no error."""
         _PageReader(self).read(html)
 
-    def add_node(self, parent: int, tag: str, hints: int, is_main: bool, text: str | None = None, links: int = 0) -> int:
+    def add_node(
+        self, parent: int, tag: str, hints: int, is_main: bool, text: str | None = None, links: int = 0
+    ) -> int:
         """Append a node without descendants, and return its number."""
         self.parents.append(parent)
         self.ends.append(len(self.parents))

@@ -70,7 +70,8 @@ def fit(labelled: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> Extractor:
     """
     sample = bounded_sample(labelled.select(text_of("html").alias("html")), max_pages).collect()
     forest = _parsed(row["html"] for row in sample)
-    main_before = offsets_of(np.array([bool(text) and main for text, main in zip(forest.texts, forest.labelled_main)], bool))
+    is_main_text = [bool(text) and is_main for text, is_main in zip(forest.texts, forest.labelled_main)]
+    main_before = offsets_of(np.array(is_main_text, bool))
     if not main_before[-1]:
         raise ValueError('no page has text that is marked with data-label="main"')
     return Extractor(boosting.fit(node_features(forest), main_before[forest.ends] > main_before[:-1]))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -89,6 +90,17 @@ def draw(
     return summed.select(*measured.columns, "source_size", "target", copies.alias("copies"))
 
 
+def draw_in_turns(
+    docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_repeats: float = 2.0
+) -> DataFrame:
+    """``draw`` a mix in which the sources, by code point and with null last, take the ``weights`` in turn."""
+    measured = measure(docs)
+    sizes = source_sizes(measured)
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    targets = share_out(sizes, dict(zip(in_order, cycle(weights))), share * sum(sizes.values()), max_repeats)
+    return draw(measured, sizes, targets)
+
+
 def emit(docs: DataFrame, drawn: DataFrame) -> DataFrame:
     """Every row of ``docs``, unchanged and with all its columns, as many times as it was drawn."""
     doc_id, unit, copies = unused_name(), unused_name(), unused_name()

@@ -50,5 +50,8 @@ def range_number(key: Column, starts: Sequence[int]) -> Column:
     """The number of the range that holds a key, by binary search. Null is in the last range."""
     known = F.from_json(F.lit(json.dumps(list(starts))), "array<long>")
     steps = F.lit([1 << bit for bit in range(len(starts).bit_length(), -1, -1)])
-    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step) <= key, at + step).otherwise(at))
-    return F.when(key.isNull(), max(len(starts) - 1, 0)).otherwise(found)
+
+    def advance(number: Column, step: Column) -> Column:
+        return F.when(F.get(known, number + step) <= key, number + step).otherwise(number)
+
+    return F.when(key.isNull(), max(len(starts) - 1, 0)).otherwise(F.aggregate(steps, F.lit(0), advance))

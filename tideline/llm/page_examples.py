@@ -49,9 +49,10 @@ class _Site:
         is_table = self.tag_rate == 0 and self.chance(0.2)
         middle = "<table><tr><td>{}<td>{}</table>".format(*columns) if is_table else self.wrapped("".join(columns))
         top = self.some(self.notice, rate=0.6) + self.some(self.header, self.menu, rate=1.5)
-        body = self.wrapped(top + middle + self.some(self.advert, self.notice, rate=0.3) + self.some(self.footer, rate=2))
+        bottom = self.some(self.advert, self.notice, rate=0.3) + self.some(self.footer, rate=2)
+        body = self.wrapped(top + middle + bottom)
         if self.chance(0.1):
-            body = self.random.choice([f"<form>{body}</form>", f'<div class="{self.pick(_WRAPPER_NAMES)}">{body}</div>'])
+            body = self.pick([f"<form>{body}</form>", f'<div class="{self.pick(_WRAPPER_NAMES)}">{body}</div>'])
         return f"<html><head><title>{self.words(3, 8)}</title></head><body>{body}</body></html>"
 
     def article(self) -> str:
@@ -101,8 +102,10 @@ class _Site:
         return self.part("menu", self.links(), _OTHER)
 
     def header(self) -> str:
-        name = self.pick(["<h1>{}</h1>", "<div>{}</div>", "<div>{}</div>", "{}"]).format(self.pick([self.link, self.words])())
-        return self.part("header", name + f"<p>{self.words(3, 10)}</p>" * self.chance(0.4) + self.some(self.menu), _OTHER)
+        frame = self.pick(["<h1>{}</h1>", "<div>{}</div>", "<div>{}</div>", "{}"])
+        name = frame.format(self.pick([self.link, self.words])())
+        motto = f"<p>{self.words(3, 10)}</p>" * self.chance(0.4)
+        return self.part("header", name + motto + self.some(self.menu), _OTHER)
 
     def footer(self) -> str:
         legal = self.pick(["&copy; ", "Copyright ", "All rights reserved. ", ""]) + self.words(2, 30)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
-from itertools import cycle, pairwise
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,30 +23,15 @@ from tideline.llm import (
     toxicity,
     warc,
 )
-from tideline.llm.batches import offsets_of, with_computed
+from tideline.llm.batches import offsets_of, read_table, with_computed
+from tideline.llm.fingerprints import Fingerprinter
 from tideline.llm.minhash import Criterion
 from tideline.runtime import new_folder
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels`` and ``pages``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def draw_standard_mix(
-    docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_repeats: float = 2
-) -> DataFrame:
-    """Draw a mix in which the sources, by code point and with null last, take the ``weights`` in turn."""
-    measured = mixing.measure(docs)
-    sizes = mixing.source_sizes(measured)
-    in_order = sorted(sizes, key=lambda source: (source is None, source))
-    targets = mixing.share_out(sizes, dict(zip(in_order, cycle(weights))), share * sum(sizes.values()), max_repeats)
-    return mixing.draw(measured, sizes, targets)
-
-
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that is half as large again as the corpus."""
-    drawn = draw_standard_mix(read_table(spark, data_dir, "documents"))
+    drawn = mixing.draw_in_turns(read_table(spark, data_dir, "documents"))
     rows = drawn.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "n_rows")))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
@@ -70,23 +54,18 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """The number of tokens in each document, with checksums of its ids and of the text that they decode to."""
     coded = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file)
-    return with_token_checksums(coded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    return bpe.with_checksums(coded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
-def with_token_checksums(coded: DataFrame) -> DataFrame:
-    """Add ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` to the result of ``bpe.round_trip``."""
-    return coded.withColumns(
-        {
-            "n_tokens": F.expr("length(packed_ids) div 4"),
-            "ids_sha256": F.sha2("packed_ids", 256),
-            "decoded_sha256": F.sha2("decoded", 256),
-        }
-    )
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of 128 bytes for each document, from which the similarity of any two can be estimated."""
+    return Fingerprinter().add(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, and whether it is good enough to keep."""
-    judged = quality.judge(quality.measure(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    judged = quality.judge(quality.measure(docs).drop("text"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
@@ -104,7 +83,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of each document, linking those that share 85% of their three-word shingles."""
+    """The group of each document, linking those that share 85 percent of their three-word shingles."""
     return near_duplicates.group(read_table(spark, data_dir, "documents"), Criterion(shingle_words=3, threshold=0.85))
 
 

@@ -128,7 +128,12 @@ def _page() -> Column:
 
 
 def _write_shards(
-    folder: str, min_revisit_bytes: int, file_bytes: int, date: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    folder: str,
+    min_revisit_bytes: int,
+    file_bytes: int,
+    date: str,
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     parts = (batch[start : start + _BATCH_ROWS] for batch in batches for start in range(0, len(batch), _BATCH_ROWS))
     rows = chain.from_iterable(part.to_pylist() for part in parts)
