@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm import bpe, mixing, near_duplicates, pii, pii_examples, quality
-from tideline.llm.queries import draw_standard_mix, read_table, with_token_checksums
+from tideline.llm.batches import read_table
 from tideline.runtime import new_folder
 
 
@@ -32,12 +32,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document 0, 1 or 2 times, under its own id, so that the sources reach their weights."""
-    return mixing.emit(docs, draw_standard_mix(docs))
+    return mixing.emit(docs, mixing.draw_in_turns(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids as little-endian 32-bit bytes, with checksums of them and of their decoded text."""
-    coded = with_token_checksums(bpe.round_trip(docs.select("doc_id", "source", "text")))
+    coded = bpe.with_checksums(bpe.round_trip(docs.select("doc_id", "source", "text")))
     return coded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "source", "packed_ids")
 
 
