@@ -37,10 +37,10 @@ class Trees:
 def fit(
     cases: np.ndarray,
     labels: np.ndarray,
-    n_trees: int = 60,
+    n_trees: int = 100,
     depth: int = 5,
-    rate: float = 0.3,
-    feature_share: float = 0.5,
+    rate: float = 0.2,
+    feature_share: float = 0.3,
     seed: int = 0,
 ) -> Trees:
     """Grow each tree level by level on histograms of the logistic loss's gradients, over a random share of features."""

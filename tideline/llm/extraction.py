@@ -114,12 +114,14 @@ def node_features(forest: Forest) -> np.ndarray:
     controls, headlines = tree.total(elements("input")), tree.total(elements("h1"))
 
     # Wrappers around a whole page often have names like "has-sidebar", which say nothing of what is in them.
-    is_named = hints & _FURNITURE > 0
-    is_furniture = is_named & ~((headlines > 0) & (leaves > 2) | (chars == chars[tree.roots]))
-    in_furniture, is_article = tree.inside(is_furniture) > 0, hints & HINTS["article"] > 0
+    is_named, is_article = hints & _FURNITURE > 0, hints & HINTS["article"] > 0
+    is_wrapper = (headlines > 0) & (hints & _FURNITURE != HINTS["header"]) | (chars == chars[tree.roots]) & (leaves > 1)
+    is_furniture = is_named & ~is_wrapper
+    in_furniture = tree.inside(is_furniture) > 0
     open_prose = tree.total((own_chars - own_links) * ~in_furniture)
     open_share = open_prose / (open_prose[tree.roots] + 1)
-    paragraphs = np.bincount(parents[parents], np.sqrt(np.maximum(open_prose - 25, 0)) * is_leaf, len(parents))
+    containers = np.where(leaves[parents] > 1, parents, parents[parents])
+    paragraphs = np.bincount(containers, np.sqrt(np.maximum(open_prose - 25, 0)) * is_leaf, len(parents))
     is_densest = tree.is_page_maximum(paragraphs) & (paragraphs > 0)
     holds_story = (headlines > 0) & (open_prose > tree.total(open_prose * elements("h1")))
     is_story = holds_story & (np.bincount(parents, holds_story & ~tree.is_root, len(parents)) == 0)
@@ -132,6 +134,8 @@ def node_features(forest: Forest) -> np.ndarray:
         *(tree.inside(hints & bit > 0) > 0 for bit in HINTS.values()),
         is_named,
         in_furniture,
+        tree.inside((hints & ~_FURNITURE > 0) & ~in_furniture) > 0,
+        np.minimum(tree.total(is_furniture)[tree.roots], 3),
         tree.inside(is_furniture & (hints & _FURNITURE != HINTS["header"])),
         tree.inside(elements("nav")),
         np.where(is_named[named], page_share[named], 2),
@@ -148,6 +152,9 @@ def node_features(forest: Forest) -> np.ndarray:
     for is_landmark in (is_article & ~in_furniture, elements("article") & ~in_furniture, is_densest, is_story):
         below = tree.total(is_landmark)
         place.append(np.where(below[tree.roots] > 0, 2 * (tree.inside(is_landmark) > 0) + (below > 0), 0.5))
+    # Where the paths to a node and to the densest container part, the kind of element tells if they are one text.
+    fork = tree.nearest(tree.total(is_densest) > 0)
+    place += [tree.is_root[fork], families[fork] == _FAMILY_OF_TAG["table"], link_density[fork], hints[fork] > 0]
     siblings = [n_siblings, n_kin[kin] / n_siblings, prose / (prose[parents] + 1)]
     for relative in (parents, parents[parents]):
         siblings += [link_density[relative], open_share[relative], stock_share[relative], controls[relative]]

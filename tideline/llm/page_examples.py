@@ -6,6 +6,7 @@ from semantic tags to meaningless class names, so that the trees learn to go by
 
 from __future__ import annotations
 
+from itertools import batched
 from random import Random
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod
 _MAIN, _OTHER = f' {LABEL_ATTRIBUTE}="main"', f' {LABEL_ATTRIBUTE}="other"'
 
 
-def starter_table(spark: SparkSession, n_pages: int = 600, seed: int = 0) -> DataFrame:
+def starter_table(spark: SparkSession, n_pages: int = 1000, seed: int = 0) -> DataFrame:
     """A table of ``html`` in which the main text is marked."""
     random = Random(seed)
     return spark.createDataFrame(pa.table({"html": [example(random) for _ in range(n_pages)]}))
@@ -37,41 +38,57 @@ class _Site:
         self.tag_rate, self.name_rate = random.choice([(1, 1), (1, 1), (0, 1), (0, 1), (0.5, 0.8), (0, 0.4), (0, 0)])
         self.clutter = random.choice([0, 0.3, 0.3, 0.5, 0.5, 0.7, 0.7, 1])
         self.paragraph_tag = random.choice(["p"] * 8 + ["div", ""])
-        self.longest = random.choice([8, 20, 50, 50, 120, 120])
+        self.longest = random.choice([4, 8, 20, 50, 50, 120, 120])
+        self.link_rate = random.choice([0, 0, 0.02, 0.05, 0.2])
 
     def page(self) -> str:
-        story = self.article() if self.chance(0.94) else ""
+        story = self.article() if self.chance(0.95) else ""
+        body = self.grid(story) if self.tag_rate == 0 and self.clutter and self.chance(0.25) else self.flow(story)
+        if self.chance(0.1):
+            body = self.pick([f"<form>{body}</form>", f'<div class="{self.pick(_WRAPPER_NAMES)}">{body}</div>'])
+        return f"<html><head><title>{self.words(3, 8)}</title></head><body>{body}</body></html>"
+
+    def flow(self, story: str) -> str:
         column = self.some(self.advert, self.menu, rate=0.4) + story + self.some(self.tools, self.comments, self.form)
         if self.chance(0.4):
             column = f"<main>{column}</main>" if self.chance(self.tag_rate) else self.part("content", column)
-        columns = [self.wrapped(column), self.some(self.sidebar)]
-        self.random.shuffle(columns)
-        is_table = self.tag_rate == 0 and self.chance(0.2)
-        middle = "<table><tr><td>{}<td>{}</table>".format(*columns) if is_table else self.wrapped("".join(columns))
+        middle = self.wrapped("".join(self.random.sample([self.wrapped(column), self.some(self.sidebar)], 2)))
         top = self.some(self.notice, rate=0.6) + self.some(self.header, self.menu, rate=1.5)
         bottom = self.some(self.advert, self.notice, rate=0.3) + self.some(self.footer, rate=2)
-        body = self.wrapped(top + middle + bottom)
-        if self.chance(0.1):
-            body = self.pick([f"<form>{body}</form>", f'<div class="{self.pick(_WRAPPER_NAMES)}">{body}</div>'])
-        return f"<html><head><title>{self.words(3, 8)}</title></head><body>{body}</body></html>"
+        return self.wrapped(top + middle + bottom)
+
+    def grid(self, story: str) -> str:
+        """A page that is laid out by a table, in which the parts themselves are the cells."""
+
+        def row(*parts: str) -> str:
+            cells = [f"<td{part[4:-6]}" if part.startswith("<div") else f"<td>{part}" for part in parts if part]
+            return f"<tr>{''.join(cells)}</tr>" if cells else ""
+
+        beside = self.some(self.pick([self.sidebar, self.advert]), rate=1.5)
+        middle = row(self.some(self.menu, rate=1.5), story, beside)
+        header, footer = self.some(self.header, rate=2), self.some(self.footer, rate=2)
+        return f"<table>{row(header)}{middle}{row(self.some(self.comments))}{row(footer)}</table>"
 
     def article(self) -> str:
-        level = self.pick([1] * 7 + [2])
+        level = self.pick([1, 1, 1, 2])
         title = f"<h{level}{_MAIN}>{self.words(1, 12)}</h{level}>" if self.chance(0.85) else ""
         if self.chance(0.2 * self.name_rate):
             title += f'<p class="byline"{_OTHER}>By {self.link()} {self.words(2, 4)}</p>'
-        blocks = [self.block() for _ in range(self.pick([1, 1, 2, 3, 4, 6, 9, 14]))]
+        blocks = [self.block() for _ in range(self.pick([1, 1, 1, 2, 2, 3, 4, 6, 9, 14, 40]))]
         if not self.clutter and self.chance(0.5):
             return f"<font{_MAIN}>{title}{''.join(blocks)}</font>"
-        if self.chance(0.2):
-            title = self.part("header", title)
+        if self.chance(0.12):
+            blocks = [f"<section>{''.join(run)}</section>" for run in batched(blocks, self.random.randint(1, 5))]
+        title = self.part("header", title) if self.chance(0.25) else self.wrapped(title)
         for aside in (self.advert, self.sidebar, self.form, self.notice, self.menu):
-            blocks.insert(self.random.randint(0, len(blocks)), self.some(aside, rate=0.05 + 0.15 * self.name_rate))
+            blocks.insert(self.random.randint(0, len(blocks)), self.some(aside, rate=0.03 + 0.17 * self.name_rate))
         body = "".join(blocks)
         if self.chance(0.3):
             body = self.part("content", body)
         tail = self.some(self.tools, self.footer, self.comments, rate=0.25 * self.name_rate)
         role = "article" if self.chance(0.4 + 0.6 * self.tag_rate) else "content"
+        if self.chance(0.1):
+            return f"<div>{title}{self.part(role, body + tail, _MAIN)}</div>"
         return self.part(role, title + body + tail, _MAIN)
 
     def block(self) -> str:
@@ -94,7 +111,7 @@ class _Site:
         return f"<p>{self.words(1, 4)}</p>" if kind == 8 else self.paragraph()
 
     def paragraph(self) -> str:
-        text = self.sentences() + (f" {self.link()} {self.sentences()}" if self.chance(0.2) else "")
+        text = " ".join(self.link(2) if self.chance(self.link_rate) else word for word in self.sentences().split())
         text += self.pick([" share", " comment", " related", " copyright", " all rights reserved"]) * self.chance(0.05)
         return f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>" if self.paragraph_tag else f"{text}<br><br>"
 
