@@ -24,6 +24,8 @@ BLOCK_NODES = 256
 _SHINGLES_PER_NODE = 1024
 # From so many blocks on, counting the shingles of a bucket moves less data than its tiles would.
 _CROWD_BLOCKS = 16
+# Up to this size, lists of wanted keys are broadcast. A hash table of them takes several times as much.
+_BROADCAST_BYTES = 16 << 20
 _BAND_BITS = 12
 _LAST = (1 << 63) - 1
 
@@ -80,9 +82,9 @@ def _label_candidates(docs: DataFrame, nodes: DataFrame, criterion: Criterion, b
     """The ``digest`` and least ``doc_id`` of every node that shares a bucket, and the ``label`` of its group."""
     members = checkpoint(_shared_buckets(nodes, criterion))
     wanted = members.where("is_once").select("node")
-    candidates = checkpoint(nodes.join(broadcast_if_small(wanted), "node", "left_semi"))
+    candidates = checkpoint(nodes.join(broadcast_if_small(wanted, _BROADCAST_BYTES), "node", "left_semi"))
     keys = candidates.select("node", "doc_id", "digest")
-    found = join_null_safe(docs, broadcast_if_small(keys), ["doc_id", "digest"])
+    found = join_null_safe(docs, broadcast_if_small(keys, _BROADCAST_BYTES), ["doc_id", "digest"])
     texts = checkpoint(found.select("node", "text").dropDuplicates(["node"]))
 
     def links(sides: DataFrame) -> DataFrame:
