@@ -171,10 +171,10 @@ def test_geotiffs_follow_the_standard_and_a_rerun_overwrites_them(spark, output)
 def test_a_task_that_dies_between_files_is_retried_without_leftovers(spark, output, monkeypatch):
     write_set = shapefile.write_set
 
-    def die_halfway(fields, rows):
-        if TaskContext.get().attemptNumber() == 0 and int(rows[0][0]) > 50:
+    def die_halfway(fields, texts, *shapes):
+        if TaskContext.get().attemptNumber() == 0 and int(texts[0][0]) > 50:
             raise InterruptedError
-        return write_set(fields, rows)
+        return write_set(fields, texts, *shapes)
 
     monkeypatch.setattr(shapefile, "write_set", die_halfway)
     listing = write_shapefiles(layer(spark, [box(0, 0, 1, 1)] * 100).coalesce(1), output, order=["fid"], max_bytes=2000)

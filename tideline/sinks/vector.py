@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ MAX_FILE_BYTES = 64 << 20
 
 _ENCODED = "part string, name string, n_features long, content binary"
 
-Encode = Callable[[list[tuple]], dict[str, bytes]]
+Encode = Callable[[list[list]], dict[str, bytes]]
 
 
 def write_shapefiles(
@@ -55,10 +56,10 @@ def write_shapefiles(
     others = batched((place for place in range(len(chosen)) if place not in keys), shapefile.MAX_FIELDS - len(keys))
     sets = [sorted([*keys, *places]) for places in others] or [keys]
 
-    def encode(rows: list[tuple]) -> dict[str, bytes]:
+    def encode(data: list[list]) -> dict[str, bytes]:
         files = {}
         for number, places in enumerate(sets):
-            members = shapefile.write_set([fields[at] for at in places], list(map(itemgetter(*places, -2, -1), rows)))
+            members = shapefile.write_set([fields[at] for at in places], [data[at] for at in places], *data[-2:])
             suffix = f"-more-{number}" if number else ""
             files |= {f"{suffix}.{extension}": content for extension, content in members.items()}
         return files
@@ -84,8 +85,8 @@ def write_geopackages(
         field.name: "INTEGER PRIMARY KEY" if field.name == key else kind for field, (kind, _) in zip(attributes, stored)
     }
 
-    def encode(rows: list[tuple]) -> dict[str, bytes]:
-        return {".gpkg": geopackage.write_file(table, columns, rows)}
+    def encode(data: list[list]) -> dict[str, bytes]:
+        return {".gpkg": geopackage.write_file(table, columns, list(zip(*data)))}
 
     values = [*[value for _, value in stored], F.col("geometry")]
     return _export(layer, values, encode, folder, by, [key] if key else [], max_bytes)
@@ -111,7 +112,9 @@ def _export(
     ordered = (balance(layer, [by]) if by else layer).sortWithinPartitions(part, *order, tie_break)
     fields = [part, *values, geo.measure("geometry").box]
     rows = ordered.select(*[field.alias(f"_{position}") for position, field in enumerate(fields)])
-    files = rows.mapInArrow(partial(_encode_files, encode=encode, max_bytes=max_bytes), _ENCODED)
+    lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes[1:] if kind in ("string", "binary")]
+    sized = rows.withColumn("size", F.aggregate(F.array(*lengths), F.lit(8 * len(fields)), lambda a, b: a + b))
+    files = sized.mapInArrow(partial(_encode_files, encode=encode, max_bytes=max_bytes), _ENCODED)
 
     subfolder = F.concat(F.lit(f"{by}="), F.url_encode("part"))
     encoded = checkpoint(files.withColumn("file_path", F.concat_ws("/", subfolder, "name")))
@@ -120,9 +123,10 @@ def _export(
 
 
 def _encode_files(batches: Iterator[pa.RecordBatch], encode: Encode, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    for number, (part, rows) in enumerate(_file_loads(batches, max_bytes)):
+    for number, ((part, _), runs) in enumerate(groupby(_runs(batches, max_bytes), itemgetter(0))):
         stem = f"part-{TaskContext.get().partitionId():05d}-{number:05d}"
-        files = encode(rows)
+        rows = pa.Table.from_batches([run for _, run in runs])
+        files = encode([values.to_pylist() for values in rows.columns[1:-1]])
         yield pa.record_batch(
             {
                 "part": pa.array([part] * len(files), pa.string()),
@@ -133,19 +137,16 @@ def _encode_files(batches: Iterator[pa.RecordBatch], encode: Encode, max_bytes:
         )
 
 
-def _file_loads(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[str | None, list[tuple]]]:
-    """Cut sorted rows into runs that share their part and are small enough for one file."""
-    current, rows, size = None, [], 0
-    for batch in batches:
-        for part, *row in zip(*[values.to_pylist() for values in batch.columns]):
-            if rows and (part != current or size >= max_bytes):
-                yield current, rows
-                rows, size = [], 0
-            current = part
-            rows.append(tuple(row))
-            size += sum(len(value) if isinstance(value, str | bytes) else 8 for value in row)
-    if rows:
-        yield current, rows
+def _runs(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut sorted rows where their part changes or their running size passes a multiple of ``max_bytes``."""
+    passed = 0
+    for batch in filter(len, batches):
+        ends = passed + np.cumsum(batch["size"].to_numpy(), dtype=np.int64)
+        loads, passed = ends // max_bytes, ends[-1]
+        parts = batch[0].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        cuts = np.flatnonzero(np.diff(parts) | np.diff(loads)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield (batch[0][start].as_py(), loads[start]), batch[start:end]
 
 
 def _attributes(layer: DataFrame) -> list[T.StructField]:
