@@ -103,9 +103,9 @@ class CellGrid:
         found = [F.when(F.expr(f"{cell} IN ({str(cells)[1:-1]})"), count) for count, cells in self.piles.items()]
         return F.coalesce(*found, F.lit(1))
 
-    def cut(self, layer: DataFrame) -> DataFrame:
-        """Repair every shape and cut it into pieces. Shapes without area give none."""
-        pieces = call("geom_cut", "geometry", *self._arguments())
+    def cut(self, layer: DataFrame, valid: bool = False) -> DataFrame:
+        """Cut every shape into pieces, repairing it first unless all are ``valid``. Shapes without area give none."""
+        pieces = call("geom_cut_valid" if valid else "geom_cut", "geometry", *self._arguments())
         return layer.select(*other_columns(layer, "cell", "geometry", "box", "area"), F.inline(pieces))
 
     def cells_under(self, box: Column) -> Column:

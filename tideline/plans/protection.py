@@ -51,9 +51,9 @@ def zone_pieces(waters: DataFrame, ebsa: DataFrame, grid: CellGrid) -> DataFrame
     return overlay.clip(territories, significant).where(F.col("area") >= geo.MIN_AREA)
 
 
-def area_pieces(mpa: DataFrame, grid: CellGrid) -> DataFrame:
+def area_pieces(mpa: DataFrame, grid: CellGrid, valid: bool = False) -> DataFrame:
     """The pieces of the protected areas, with what matching and classifying need."""
-    return grid.cut(mpa.select("fid", "iso3", "no_take", "geometry"))
+    return grid.cut(mpa.select("fid", "iso3", "no_take", "geometry"), valid)
 
 
 @dataclass(frozen=True)
@@ -148,7 +148,7 @@ def protection_overlay(
     shown = checkpoint(zone_pieces(waters.where(~F.col("patched")), ebsa, grid)) if hide_patched else zones
 
     def protected_pieces() -> DataFrame:
-        matched = ProtectionStudy(grid, zones, checkpoint(area_pieces(valid, grid))).matched()
+        matched = ProtectionStudy(grid, zones, checkpoint(area_pieces(valid, grid, valid=True))).matched()
         return overlay.clip(shown, overlay.dissolve(matched.withColumn("protection", protection()), "protection"))
 
     def release(name: str, pieces: DataFrame) -> DataFrame:
