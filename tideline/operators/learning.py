@@ -46,9 +46,10 @@ def k_means(
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     running, settled = [[] for _ in range(trials)], []
     for number in range(max_passes):
-        surveyed, previous, running = _survey(points, id_column, vector, dimensions, running, number), running, []
+        summaries = _summarize(points, id_column, vector, dimensions, running, seed=number)
+        previous, running = running, []
         for trial, centres in enumerate(previous):
-            clusters = sorted((row for row in surveyed if row.trial == trial), key=lambda row: row.mean)
+            clusters = sorted((row for row in summaries if row.trial == trial), key=lambda row: row.mean)
             occupied = [centres[row.cluster] for row in clusters if centres]
             drawn = max(clusters, key=lambda row: row.priority)
             if len(occupied) < k and drawn.priority > 0:
@@ -67,7 +68,7 @@ def k_means(
     raise RuntimeError(f"k-means did not settle in {max_passes} passes")
 
 
-def _survey(points: DataFrame, id_column: str, vector: str, dimensions: int, trials: list, seed: int) -> list[Row]:
+def _summarize(points: DataFrame, id_column: str, vector: str, dimensions: int, trials: list, seed: int) -> list[Row]:
     """Per trial and cluster: its moments, and a point drawn in proportion to its squared distance from the centre."""
     placed = points.select(id_column, vector, F.posexplode(_constant(trials, 3)).alias("trial", "centres"))
     placed = placed.select("*", F.inline_outer(F.array(_nearest(vector, F.col("centres")))))
