@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support.frames import frame
 from tideline.llm import bpe, queries, tokenizer
+from tideline.llm.batches import read_table
 
 TRICKY = ["It's THEY'LL 'tis !'s", "a<|endoftext|>b <|startoftext|><|ENDOFTEXT|>", "J̌ ́ ǅ ﬁ", "12.5½ x\x1cy\x85z"]
 
@@ -30,7 +31,8 @@ def assert_like_the_library(codec, texts):
 
 
 def test_odd_and_tricky_texts(codec):
-    assert_like_the_library(codec, [*ODD_TEXTS[1:], *TRICKY, prose(Random(0), 3000), prose(Random(1), 999).replace(" ", "")])
+    long_words = prose(Random(1), 999).replace(" ", "")
+    assert_like_the_library(codec, [*ODD_TEXTS[1:], *TRICKY, prose(Random(0), 3000), long_words])
 
 
 def test_every_european_character_in_context(codec):
@@ -48,8 +50,9 @@ def test_any_text(codec, texts):
     assert_like_the_library(codec, texts)
 
 
-def test_the_size_of_a_pool_changes_nothing(codec, monkeypatch):
+def test_the_sizes_of_pools_and_memory_change_nothing(codec, monkeypatch):
     monkeypatch.setattr(tokenizer, "POOL_BYTES", 3000)
+    monkeypatch.setattr(tokenizer, "MEMORY_BYTES", 0)
     assert_like_the_library(codec, [prose(Random(seed), 200) for seed in range(9)] + [""] * 30)
 
 
@@ -66,7 +69,7 @@ def test_tables_with_nulls_repeats_and_clashing_columns(spark):
 
 def test_the_query_equals_the_library(spark, data_dir):
     library, expected = tokenizer.load()[0], []
-    for doc in by_id(queries.read_table(spark, data_dir, "documents")):
+    for doc in by_id(read_table(spark, data_dir, "documents")):
         ids = library.encode(doc.text or "", add_special_tokens=False).ids
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False).encode()
         expected.append((doc.doc_id, len(ids), *[hashlib.sha256(content).hexdigest() for content in contents]))

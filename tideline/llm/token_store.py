@@ -53,6 +53,9 @@ class Layout:
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": "false",
             "parquet.enable.dictionary#ids.list.element": str(self.encoding == "dictionary").lower(),
+            # Nobody filters by the least and greatest id of a page, and finding them slows every token.
+            "parquet.column.statistics.enabled#ids.list.element": "false",
+            "parquet.size.statistics.enabled": "false",
             "parquet.dictionary.page.size": str(8 << 20),
             "parquet.block.size": str(self.row_group_bytes),
             "parquet.page.size": str(self.page_bytes),

@@ -21,6 +21,8 @@ from tideline.llm.words import Words
 DEFAULT_FILE = "word_bpe_49k.json"
 # The text whose words are encoded together. More finds more repeats, and takes about four times its size.
 POOL_BYTES = 20 << 20
+# Pieces and their ids are remembered up to this size. The frequent ones come early, so the first are kept.
+MEMORY_BYTES = 32 << 20
 
 # Turns an array of pieces into their ids, end to end, and the number of ids of each.
 Merger = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -68,7 +70,7 @@ def load(path: str | None = None) -> tuple[Tokenizer, dict]:
 
 
 class Encoder:
-    """Encodes a pool of texts, with ``merge`` called once for each distinct piece in it.
+    """Encodes texts pool by pool, with ``merge`` called once for each distinct piece that it does not remember.
 
     Between the steps, the ids of a piece, a word or a text are one binary value, so that Arrow can
     gather and join them.
@@ -87,6 +89,8 @@ class Encoder:
             and settings["pre_tokenizer"].get("pretokenizers") == _WORDWISE_SPLITTERS
             and all(token.split() == [token] and not token.isalpha() for token in self._special_ids)
         )
+        # The empty piece has no ids.
+        self._known_pieces = self._known_ids = pa.array([b""], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of every text, in consecutive slices."""
@@ -108,14 +112,15 @@ class Encoder:
         """Most words are plain letters and then perhaps punctuation: two pieces, which Arrow finds for all at once."""
         letters, marks = pc.ascii_rtrim(words, self._plain_marks), pc.utf8_ltrim(words, _PLAIN_LETTERS)
         is_plain = pc.equal(pc.binary_join_element_wise(letters, marks, ""), words)
-        pieces = pc.utf8_lower(letters.filter(is_plain)), marks.filter(is_plain)
-        plain = pc.binary_join_element_wise(*map(self._encode_pieces, pieces), pa.scalar(b"", pa.large_binary()))
+        count = is_plain.true_count
+        both = self._encode_pieces(pa.concat_arrays([pc.utf8_lower(letters.filter(is_plain)), marks.filter(is_plain)]))
+        plain = pc.binary_join_element_wise(both[:count], both[count:], pa.scalar(b"", pa.large_binary()))
         return _interleaved(is_plain, plain, self._by_library_steps(words.filter(pc.invert(is_plain))))
 
     def _by_library_steps(self, texts: pa.Array) -> pa.Array:
         """Encode any texts, with the library's own normaliser and splitter."""
         encoded = [pa.array([], pa.large_binary())]
-        for part in slices(texts):
+        for part in slices(texts, POOL_BYTES // 2):
             split = list(map(self._pieces, part.to_pylist()))
             pieces = list(chain.from_iterable(split))
             is_special = pa.array([isinstance(piece, bytes) for piece in pieces], pa.bool_())
@@ -138,12 +143,18 @@ class Encoder:
         return pieces
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        # The empty piece, which has no ids, is put first so that it gets the number 0.
-        numbered = pa.concat_arrays([pa.array([""], pieces.type), pieces]).dictionary_encode()
-        nothing = np.zeros(0, np.int32), np.zeros(1, np.int64)
-        ids, counts = zip(nothing, *map(self._merge, slices(numbered.dictionary[1:])))
-        packed = binary_array(np.concatenate(ids, dtype=np.int32), 4 * offsets_of(np.concatenate(counts)))
-        return packed.take(numbered.indices[1:])
+        numbered = pieces.cast(pa.large_binary()).dictionary_encode()
+        # Looking the remembered pieces up among these needs a far smaller hash table than the reverse.
+        found = pc.index_in(self._known_pieces, value_set=numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known_ids) + np.arange(len(new))
+        merged = [binary_array(ids.astype(np.int32), 4 * offsets_of(n)) for ids, n in map(self._merge, slices(new))]
+        packed = pa.concat_arrays([self._known_ids, *merged])
+        if self._known_pieces.nbytes + new.nbytes + packed.nbytes <= MEMORY_BYTES:
+            self._known_pieces, self._known_ids = pa.concat_arrays([self._known_pieces, new]), packed
+        return packed.take(places).take(numbered.indices)
 
 
 def _joined(values: pa.Array, firsts: np.ndarray) -> pa.Array:
