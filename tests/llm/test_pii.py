@@ -83,6 +83,7 @@ def test_base_spans_follow_their_patterns(tagger, pieces):
     [
         ("Zoë said that Dr. Ada Quill will join us later.", "name", "Ada Quill"),
         ("Hello, my name is Émile Brandt and I like boats.", "name", "Émile Brandt"),
+        ("We met Susan Okafor at the harbour.", "name", "Susan Okafor"),
         ("The parcel went to 221 Harbour Street last week.", "address", "221 Harbour Street"),
         ('a line\nset token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0" here', "secret", "9f8e7d6c5b4a39281706f5e4d3c2b1a0"),
         ("log in with password=k3Jd92mZq1 today", "secret", "k3Jd92mZq1"),

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import re
 import string
+from functools import partial
+from itertools import repeat
 from random import Random
 
 import pyarrow as pa
@@ -46,7 +48,12 @@ _HARMLESS = (
 )
 # In a form, "#" is a digit, "^" a capital or digit, "~" a hexadecimal digit and "¤" any letter or digit.
 _FORMS = {
-    "name": ["{Word} {Word}", "{Word} {Word}", "{Word}", "{Word} {Word}-{Word}"],
+    "name": ["{Word} {Word}", "{Word} {Word}", "{Word}", "{Word} {Word}-{Word}", "{given} {Word}"],
+    "given": (
+        "James John Robert Michael William David Richard Thomas Daniel Peter Mary Patricia Jennifer Linda Elizabeth"
+        " Susan Sarah Emily Laura Julia Hans Klaus Wolfgang Ursula Jacques Philippe Nathalie Sophie José Javier Carmen"
+        " María"
+    ).split(),
     "address": [
         *(f"{'#' * digits} {{Word}} {{street}}" for digits in (1, 2, 3, 4)),
         "### {Word} {Word} {street}",
@@ -75,7 +82,7 @@ _COMMON_WORDS = (
 ).split()
 
 
-def starter_table(spark: SparkSession, n_rows: int = 2500, seed: int = 0) -> DataFrame:
+def starter_table(spark: SparkSession, n_rows: int = 3000, seed: int = 0) -> DataFrame:
     """Rows of ``text`` and ``spans``, with eight kinds of personal data among harmless look-alikes."""
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     random = Random(seed)
@@ -94,9 +101,11 @@ def example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
     kind = random.choices(list(_PHRASES), [3 + phrases.count("|") for phrases in _PHRASES.values()])[0]
     cue, tail = (_fill(part, random) for part in random.choice(_PHRASES[kind].split("|")).split(f"{{{kind}}}"))
     before, after = random.sample([harmless, [_filler(random)]], 2)
-    head, value = " ".join([*filter(None, before), cue]), _fill(f"{{{kind}}}", random)
-    while not passes_check(kind, value):
-        value = _fill(f"{{{kind}}}", random)
+    form = f"{{{kind}}}"
+    if kind == "name" and random.random() < 0.5:
+        cue, form = "", "{given} {Word}"
+    head = " ".join([*filter(None, before), cue])
+    value = next(filter(partial(passes_check, kind), map(_fill, repeat(form), repeat(random))))
     rest = " ".join([tail or random.choice(["", "", ",", "."]), *filter(None, after)])
     return head + value + rest, [(kind, len(head), len(head) + len(value))]
 
