@@ -18,7 +18,7 @@ from tideline.operators.components import with_component
 from tideline.operators.tables import join_null_safe
 from tideline.runtime import broadcast_if_small, checkpoint
 
-BLOCK_NODES = 256
+BLOCK_NODES = 128
 
 # A text counts as one more node of its block for every so many shingles.
 _SHINGLES_PER_NODE = 1024
