@@ -22,7 +22,7 @@ DEFAULT_FILE = "word_bpe_49k.json"
 # The text whose words are encoded together. More finds more repeats, and takes about four times its size.
 POOL_BYTES = 20 << 20
 # Pieces and their ids are remembered up to this size. The frequent ones come early, so the first are kept.
-MEMORY_BYTES = 32 << 20
+MEMORY_BYTES = 24 << 20
 
 # Turns an array of pieces into their ids, end to end, and the number of ids of each.
 Merger = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -98,11 +98,13 @@ class Encoder:
             for packed in self._by_words(pool) if self._wordwise else map(self._by_library_steps, slices(pool)):
                 data, offsets = bytes_of(packed)
                 yield list_array(data.view(np.int32), np.diff(offsets) // 4)
+            _release_memory()
 
     def _by_words(self, pool: pa.Array) -> Iterator[pa.Array]:
         # Each slice is numbered on its own first, while its table of words still fits in a cache.
         counts, numbered = zip(*[(w.counts, w.as_array().dictionary_encode()) for w in map(Words.of, slices(pool))])
         distinct = pa.concat_arrays([part.dictionary for part in numbered]).dictionary_encode()
+        _release_memory()
         known = self._encode_words(distinct.dictionary.cast(pa.string())).take(distinct.indices)
         for n_words, part in zip(counts, numbered):
             yield _joined(known.take(part.indices), offsets_of(n_words))
@@ -146,6 +148,7 @@ class Encoder:
         numbered = pieces.cast(pa.large_binary()).dictionary_encode()
         # Looking the remembered pieces up among these needs a far smaller hash table than the reverse.
         found = pc.index_in(self._known_pieces, value_set=numbered.dictionary)
+        _release_memory()
         places = np.full(len(numbered.dictionary), -1)
         places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new = numbered.dictionary.filter(places < 0)
@@ -157,6 +160,11 @@ class Encoder:
         return packed.take(places).take(numbered.indices)
 
 
+def _release_memory() -> None:
+    """Arrow's allocator would keep the pages of a large hash table for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+
+
 def _joined(values: pa.Array, firsts: np.ndarray) -> pa.Array:
     """Join the binary values between consecutive positions."""
     data, offsets = bytes_of(values)
