@@ -135,9 +135,9 @@ def _overloaded(cells: DataFrame) -> list[tuple]:
     """
     loads = cells.columns[1:]
     while True:
-        found = cells.where(F.array_max(F.array(*loads)) > 1).limit(MAX_LISTED_CELLS + 1).toArrow()
+        found = cells.where(F.array_max(F.array(*loads)) > 1).limit(MAX_LISTED_CELLS + 1).collect()
         if len(found) <= MAX_LISTED_CELLS:
-            return sorted(zip(*found.to_pydict().values()))
+            return sorted(found)
         logging.getLogger(__name__).warning("over %d cells are crowded; doubling their budget", MAX_LISTED_CELLS)
         cells = cells.withColumns({name: F.col(name) / 2 for name in loads})
 
