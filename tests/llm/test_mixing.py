@@ -33,7 +33,7 @@ def test_every_source_comes_within_one_document_of_its_target(spark, data_dir):
 
 def test_weights_go_by_code_point_with_null_last(spark):
     rows = [(number, "word " * 100, source) for number, source in enumerate(["a", None, "B", "é"])]
-    drawn = queries.draw_standard_mix(frame(spark, DOCUMENTS, rows), share=0.9)
+    drawn = mixing.draw_in_turns(frame(spark, DOCUMENTS, rows), share=0.9)
     assert {row.source: row.target for row in drawn.collect()} == {"B": 120, "a": 40, "é": 80, None: 120}
 
 
