@@ -25,6 +25,9 @@ from tideline.llm.batches import bytes_of, list_array, offsets_of, text_of
 from tideline.llm.ordering import range_number, range_starts
 from tideline.runtime import broadcast_if_small
 
+# Keeps a task's sort and its file near a gigabyte, for documents of a few kilobytes.
+MAX_SHARD_DOCUMENTS = 250_000
+
 _ROW = "doc_id long, offset long, n_tokens long, ids array<int>"
 _SHARD = "shard int, first_doc_id long, last_doc_id long, n_docs long, shard_tokens long, shard_start long"
 
@@ -73,20 +76,21 @@ def write_tokens(
     tokenizer_file: str | None = None,
     layout: Layout = Layout(),
     shards: int | None = None,
+    shard_documents: int = MAX_SHARD_DOCUMENTS,
 ) -> None:
     """Tokenise every whole text, append ``end_id``, and write a new store. An existing one is an error.
 
     A null or empty text is the end id alone. Rows with equal ids are all kept, in the order of their
     texts, and null ids come last. Other columns are ignored, and an empty table gives an empty store.
     Shards are cut by the ids alone, so the texts are read and shuffled once. There are ``shards`` of
-    them, or as many as the session has shuffle partitions.
+    them, or as many as the session has shuffle partitions, and more if that keeps each to ``shard_documents``.
     """
     library, settings = tokenizer.load(tokenizer_file)
     encoder = tokenizer.Encoder(library, settings, partial(_merge_with, library.model))
     spark, doc_id = docs.sparkSession, F.col("doc_id")
     texts = docs.select(doc_id.cast("long"), text_of("text").alias("text"))
     per_shard = math.ceil(texts.count() / (shards or int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    starts = range_starts(texts.withColumn("one", F.lit(1)), "doc_id", "one", max(per_shard, 1))
+    starts = range_starts(texts.withColumn("one", F.lit(1)), "doc_id", "one", max(min(per_shard, shard_documents), 1))
     ranged = texts.withColumn("shard", range_number(doc_id, starts)).repartitionById(max(len(starts), 1), "shard")
     ordered = ranged.sortWithinPartitions(doc_id.asc_nulls_last(), "text")
     rows = ordered.mapInArrow(partial(_encode_shard, encoder, end_id), _ROW).withColumn("shard", F.spark_partition_id())
