@@ -5,6 +5,8 @@ the most central member of each of its buckets, which connects most groups with
 pairs that share a bucket and are still in different groups remain. A bucket that a common passage
 has crowded is thinned by an exact bound, and all other pairs are compared in tiles of a bounded
 size. The result is as if every pair in every bucket had been compared.
+
+Texts are the bulk of the data, so a Bloom filter keeps those that no step needs out of all shuffles.
 """
 
 from __future__ import annotations
@@ -12,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideline.llm import sieve
 from tideline.llm.batches import text_of, unused_name, with_computed
 from tideline.llm.minhash import Criterion
 from tideline.operators.components import with_component
 from tideline.operators.tables import join_null_safe
-from tideline.runtime import broadcast_if_small, checkpoint
+from tideline.runtime import checkpoint, with_costly
 
 BLOCK_NODES = 128
 
@@ -24,8 +27,6 @@ BLOCK_NODES = 128
 _SHINGLES_PER_NODE = 1024
 # From so many blocks on, counting the shingles of a bucket moves less data than its tiles would.
 _CROWD_BLOCKS = 16
-# Up to this size, lists of wanted keys are broadcast. A hash table of them takes several times as much.
-_BROADCAST_BYTES = 16 << 20
 _BAND_BITS = 12
 _LAST = (1 << 63) - 1
 
@@ -82,10 +83,10 @@ def _label_candidates(docs: DataFrame, nodes: DataFrame, criterion: Criterion, b
     """The ``digest`` and least ``doc_id`` of every node that shares a bucket, and the ``label`` of its group."""
     members = checkpoint(_shared_buckets(nodes, criterion))
     wanted = members.where("is_once").select("node")
-    candidates = checkpoint(nodes.join(broadcast_if_small(wanted, _BROADCAST_BYTES), "node", "left_semi"))
+    likely, _ = sieve.split(nodes, wanted, "node")
+    candidates = checkpoint(likely.join(wanted, "node", "left_semi"))
     keys = candidates.select("node", "doc_id", "digest")
-    found = join_null_safe(docs, broadcast_if_small(keys, _BROADCAST_BYTES), ["doc_id", "digest"])
-    texts = checkpoint(found.select("node", "text").dropDuplicates(["node"]))
+    texts = checkpoint(_texts_of(keys, docs))
 
     def links(sides: DataFrame) -> DataFrame:
         tiled = _tiles(sides, candidates.select("node", "signature"), block_nodes)
@@ -100,6 +101,14 @@ def _label_candidates(docs: DataFrame, nodes: DataFrame, criterion: Criterion, b
     return checkpoint(with_component(starred, "star", links(remaining), "label").select("digest", "doc_id", "label"))
 
 
+def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``text`` of every ``node``, taken from the copy with the least id, so that other copies stay in place."""
+    likely, _ = sieve.split(docs.select("doc_id", "text"), nodes, "doc_id")
+    # The aggregate and the join have one key, so the texts are shuffled once.
+    distinct = with_costly(likely, key=_row_key(_digest())).select("key", "text").dropDuplicates(["key"])
+    return distinct.join(nodes.select(_row_key(F.col("digest")).alias("key"), "node"), "key").select("node", "text")
+
+
 def _shared_buckets(nodes: DataFrame, criterion: Criterion) -> DataFrame:
     """The members of all buckets with two nodes or more.
 
