@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, shingles
 from tests.support.frames import frame
-from tideline.llm import near_duplicates, queries
+from tideline.llm import near_duplicates, queries, sieve
 from tideline.llm.batches import bytes_of, read_table
 from tideline.llm.minhash import Criterion, least_plausible_matches
 
@@ -105,3 +106,15 @@ def test_nulls_repeats_ties_and_clashing_columns(spark):
     assert kept.columns == docs.columns
     assert [(row.doc_id, row.kept) for row in by_id(kept)] == [(key, "mine") for key in (3, 7, 7, 8, 9, None)]
     assert near_duplicates.keep_one_of_each(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("max_words", [1, sieve.MAX_WORDS])
+def test_the_same_rows_stay_whether_the_filter_is_overfull_or_not(spark, monkeypatch, max_words):
+    random = Random(4)
+    texts = [prose(random, 120) for _ in range(150)]
+    texts += [edited(text, random, random.randint(0, 5)) for text in texts[:80]] + [texts[0]] * 100
+    monkeypatch.setattr(sieve, "split", partial(sieve.split, max_words=max_words))
+    docs = documents(spark, texts).withColumn("a.b", F.create_map(F.lit("count"), "doc_id"))
+    kept = near_duplicates.keep_one_of_each(docs.union(docs.where("doc_id % 7 = 0")))
+    firsts = [key for key, _, _, is_kept in exact_groups(dict(enumerate(texts)), 5, "0.8") if is_kept]
+    assert list(map(tuple, by_id(kept))) == [(key, texts[key], "web", {"count": key}) for key in firsts]

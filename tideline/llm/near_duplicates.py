@@ -46,15 +46,21 @@ def keep_one_of_each(docs: DataFrame, criterion: Criterion | None = None) -> Dat
     """One row of every group of near copies, with all its columns: that with the least id.
 
     Of repeated rows one stays, and where ids tie or are null, a hash of the text decides. Texts
-    without words are linked with nothing, so each id keeps its own.
+    without words are linked with nothing, so each id keeps its own. Only rows that may have to go
+    are shuffled to drop them.
     """
-    key, rank = unused_name(), unused_name()
-    firsts = _grouped(docs, criterion or Criterion(), BLOCK_NODES).where(F.col("kept") & F.col("is_first"))
-    wanted = firsts.select(_row_key(F.col("digest")).alias(key)).distinct()
-    # The join and the window have one key, so the rows are shuffled once.
-    kept = docs.withColumn(key, _row_key(_digest())).join(wanted, key, "left_semi")
-    ranked = kept.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return ranked.where(F.col(rank) == 1).drop(key, rank)
+    key, rank, stays = unused_name(), unused_name(), unused_name()
+    grouped = _grouped(docs, criterion or Criterion(), BLOCK_NODES)
+    verdicts = grouped.groupBy("doc_id", "digest", (F.col("kept") & F.col("is_first")).alias(stays)).count()
+    surplus = checkpoint(verdicts.where(~F.col(stays) | (F.col("count") > 1)))
+    doubtful, untouched = sieve.split(docs, surplus, "doc_id")
+
+    # Spark drops repeated rows before the window's shuffle too, and the join needs no further one.
+    keyed = with_costly(doubtful, **{key: _row_key(_digest())})
+    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    decided = surplus.select(_row_key(F.col("digest")).alias(key), stays)
+    kept = ranked.where(F.col(rank) == 1).join(decided, key, "left").where(F.coalesce(stays, F.lit(True)))
+    return untouched.union(kept.drop(key, rank, stays))
 
 
 def _grouped(docs: DataFrame, criterion: Criterion, block_nodes: int) -> DataFrame:
