@@ -3,6 +3,8 @@
 import re
 from random import Random
 
+import duckdb
+
 from tests.support.frames import frame
 
 DOCUMENTS = "doc_id long, text string, source string"
@@ -43,3 +45,10 @@ def documents(spark, texts, source="web"):
 
 def by_id(df, key="doc_id") -> list:
     return sorted(df.collect(), key=lambda row: (row[key] is None, row[key]))
+
+
+def run_sql(statement: str, folder: str, *tables: str):
+    database = duckdb.connect()
+    for name in tables:
+        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    return database.sql(statement).to_arrow_table()

@@ -23,7 +23,7 @@ _ROW_BYTES = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

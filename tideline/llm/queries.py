@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from itertools import pairwise
 
@@ -19,13 +20,17 @@ from tideline.llm import (
     pii,
     pii_examples,
     quality,
+    search,
+    substrings,
     token_store,
     toxicity,
     warc,
+    whitening,
 )
-from tideline.llm.batches import offsets_of, read_table, with_computed
+from tideline.llm.batches import list_array, offsets_of, read_table, with_computed
 from tideline.llm.fingerprints import Fingerprinter
 from tideline.llm.minhash import Criterion
+from tideline.llm.words import Words
 from tideline.runtime import new_folder
 
 
@@ -104,6 +109,40 @@ def token_store_round_trip(
     return with_computed(token_store.read_tokens(spark, output), F.col("ids"), _checksums, "ids_crc32 long").drop("ids")
 
 
+def benchmark_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents that match each benchmark item best, by BM25."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Every usable embedding on each of the leading principal components, scaled to unit variance."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    whitener = whitening.fit(embeddings, components)
+    values = whitener.transform(embeddings).select("vec_id", "deviation", F.posexplode("whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitener.centring.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(whitener.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(whitener.identity_error).alias("identity_error"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, window: int = substrings.WINDOW_WORDS) -> DataFrame:
+    """How many words each document loses to passages that an earlier one has, with a checksum of the words kept."""
+    thinned = substrings.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window)
+    summed = with_computed(thinned, F.col("kept_text"), _word_checksums, "kept_sha256 string")
+    return summed.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def _word_checksums(texts: pa.Array) -> dict:
+    words = Words.of(texts)
+    joined = pc.binary_join(list_array(words.as_array(), words.counts), b" ")
+    return {"kept_sha256": [hashlib.sha256(text.as_buffer()).hexdigest() for text in joined]}
+
+
 def _checksums(lists: pa.ListArray) -> dict:
     ids, offsets = lists.flatten().to_numpy().astype("<u4"), offsets_of(pc.list_value_length(lists).to_numpy())
     return {"ids_crc32": [zlib.crc32(ids[start:end]) for start, end in pairwise(offsets.tolist())]}
