@@ -15,6 +15,7 @@ import pytest
 
 from tests.support.compare import assert_rows, rows_of
 from tests.support.dataset import grouped, mean
+from tests.support.files import contents_of
 from tests.support.netcdf import cells, read_netcdf
 from tideline.queries import archive, exposure, streams
 from tideline.sinks.collection import RasterCollection
@@ -98,7 +99,7 @@ def test_tsm_download_lands_each_file_once(spark, data_dir, data, listed, output
     ]
     for _ in range(2):
         assert_rows(archive.tsm_download(spark, data_dir, output), expected)
-    assert_rows(spark.read.parquet(f"{output}/landed").select("file_name", "content"), landed.items())
+    assert contents_of(f"{output}/landed/files") == landed
     assert spark.read.parquet(f"{output}/failed_downloads").count() == len(listed) - len(landed)
 
 
@@ -131,6 +132,14 @@ def test_nutrient_ingest(spark, data_dir, rasters):
     assert_rows(archive.nutrient_ingest(spark, data_dir), expected)
 
 
+def test_archive_folder_ingest(spark, data_dir, rasters, loaded, output):
+    report = archive.archive_folder_ingest(spark, data_dir, output)
+    expected = [(raster.file_path, raster.variable, raster.status) for raster in rasters if raster.content is not None]
+    assert_rows(report.select("file_path", "variable", "status"), expected)
+    stored = RasterCollection(spark, output).pixels().dropna().select("file_path", "variable", "lon", "lat", "value")
+    assert_rows(stored, [(raster.file_path, raster.variable, *pixel) for raster in loaded for pixel in raster.valid])
+
+
 def test_tsm_batch_resume(spark, data_dir, rasters):
     expected = [
         (
@@ -173,7 +182,9 @@ def test_hindcast_forecast_merge(spark, data_dir, loaded):
     assert_rows(archive.hindcast_forecast_merge(spark, data_dir), expected)
 
 
-def test_netcdf_pixel_scan(spark, data_dir, files, output):
+@pytest.mark.parametrize("scan", [archive.netcdf_pixel_scan, archive.netcdf_block_scan])
+def test_netcdf_pixel_scan(spark, data_dir, files, output, scan):
+    files = [file for file in files if file.content is not None or scan is archive.netcdf_pixel_scan]
     opened = {file.file_path: read_netcdf(file.content) for file in files}
     expected = [
         (path, name, *cell)
@@ -182,7 +193,7 @@ def test_netcdf_pixel_scan(spark, data_dir, files, output):
         for cell in cells(variables, name)
         if cell[0] <= 5
     ]
-    assert_rows(archive.netcdf_pixel_scan(spark, data_dir, output), expected)
+    assert_rows(scan(spark, data_dir, output), expected)
     refused = [
         (file.file_path, (file.content or b"")[1:4] == b"HDF") for file in files if opened[file.file_path] is None
     ]
@@ -258,10 +269,10 @@ def test_nutrient_download_lands_each_file_once(spark, data_dir, data, output):
             content = contents.get(remote := f"/nutrients/{source}/{name[-9:-5]}/{name}")
             digests = (None, None) if content is None else (len(content), hashlib.sha256(content).hexdigest())
             expected.append((path, source, int(year), name, remote, content is not None, *digests))
-            landed |= {} if content is None else {remote: (source, name, content)}
+            landed |= {} if content is None else {f"{source}/{name}": content}
     for _ in range(2):
         assert_rows(archive.nutrient_download(spark, data_dir, output), expected)
-    assert_rows(spark.read.parquet(f"{output}/landed").select("source", "file_name", "content"), landed.values())
+    assert contents_of(f"{output}/landed/files") == landed
 
 
 def test_raster_geotiff_export(spark, data_dir, files):

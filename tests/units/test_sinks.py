@@ -23,6 +23,7 @@ from tideline.queries import layers, seagrass
 from tideline.sinks import tables
 from tideline.sinks.vector import exported_files, write_geopackages, write_shapefiles
 from tideline.sources.files import read_files
+from tideline.sources.listing import list_files
 from tideline.sources.vector import read_shapefiles, scan_geopackages
 
 SCHEMA = "fid long, name string, depth double, open boolean, day date, seen timestamp, geometry binary"
@@ -137,7 +138,7 @@ def test_a_broken_shape_costs_only_its_own_geopackage(spark, tmp_path, output):
         (tmp_path / f"{name}.gpkg").write_bytes(geopackage.write_file("beds", {}, [(wkb, bounds) for wkb in shapes]))
     for features in (
         exchange.ingest_geopackages(read_files(spark, str(tmp_path)), f"{output}/0"),
-        exchange.ingest_large_geopackages(spark, str(tmp_path), f"{output}/1"),
+        exchange.ingest_geopackages(list_files(spark, str(tmp_path)), f"{output}/1"),
     ):
         assert_rows(features.select(names.base_name("file_path"), "geometry"), [("good.gpkg", BOW_TIE)])
     unreadable = spark.read.parquet(f"{output}/0/unreadable_files", f"{output}/1/unreadable_files")

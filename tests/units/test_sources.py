@@ -18,6 +18,7 @@ from tideline.functions import names
 from tideline.operators import rasters
 from tideline.plans import products, registry
 from tideline.sources import files, geojson, manifests, netcdf, vector, web
+from tideline.sources.listing import list_files
 
 
 def file_table(spark, contents):
@@ -36,7 +37,9 @@ def test_folders_become_file_tables(spark, tmp_path):
     (tmp_path / "tsm" / "a b").mkdir(parents=True)
     (tmp_path / "tsm" / "a b" / "one.nc").write_bytes(b"123")
     (tmp_path / "notes.txt").write_bytes(b"x")
-    assert_rows(files.list_files(spark, str(tmp_path)).drop("modified_at"), [("/tsm/a b/one.nc", 3), ("/notes.txt", 1)])
+    listed = list_files(spark, str(tmp_path))
+    assert_rows(listed.select("file_path", "n_bytes"), [("/tsm/a b/one.nc", 3), ("/notes.txt", 1)])
+    assert_rows(files.with_content(listed).select("content"), [(b"123",), (b"x",)])
     assert_rows(files.read_files(spark, str(tmp_path), "*.nc").drop("modified_at"), [("/tsm/a b/one.nc", b"123")])
 
 

@@ -3,35 +3,58 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 HDF5_SIGNATURE = b"\x89HDF\r\n\x1a\n"
 
 # The format's type codes: byte, char, short, int, float and double.
 _TYPES = {code: np.dtype(name) for code, name in enumerate(["i1", "S1", ">i2", ">i4", ">f4", ">f8"], start=1)}
+_HEADER_PIECE = 4096
 
 
 class Variable(NamedTuple):
+    """Where a variable's values lie in its file: from byte ``begin``, with ``strides`` bytes per step of each axis."""
+
     dimensions: list[str]
     attributes: dict[str, np.ndarray]
-    values: np.ndarray
+    shape: list[int]
+    dtype: np.dtype
+    begin: int
+    strides: list[int]
+
+    def read(self, file: pa.NativeFile, index: Sequence[int], first: int, count: int) -> np.ndarray:
+        """``count`` steps from ``first`` along the axis that follows ``index``, as one byte range."""
+        shape, strides = [count, *self.shape[len(index) + 1 :]], self.strides[len(index) :]
+        start = self.begin + sum(int(step) * stride for step, stride in zip([*index, first], self.strides))
+        return np.ndarray(shape, self.dtype, file.read_at(_extent(shape, strides, self.dtype), start), 0, strides)
 
 
-def read_variables(content: bytes) -> dict[str, Variable]:
-    """A file's variables as views on its bytes. Raises ``ValueError`` unless the file is complete."""
-    if content[:4] not in (b"CDF\x01", b"CDF\x02"):
+def read_variables(file: pa.NativeFile) -> dict[str, Variable]:
+    """A file's variables, from its header alone. Raises ``ValueError`` unless the file is complete."""
+    header = _Header(file)
+    if header.signature not in (b"CDF\x01", b"CDF\x02"):
         raise ValueError("not a classic NetCDF file")
     try:
-        return _read_variables(content)
+        variables = _read_variables(header)
     except (LookupError, TypeError, OverflowError) as error:
         raise ValueError("damaged NetCDF header") from error
+    for variable in variables.values():
+        size = _extent(variable.shape, variable.strides, variable.dtype)
+        if size and variable.begin + size > file.size():
+            raise ValueError("shorter than its header declares")
+    return variables
+
+
+def _extent(shape: Sequence[int], strides: Sequence[int], dtype: np.dtype) -> int:
+    """The bytes from an array's first value to the end of its last."""
+    return dtype.itemsize + sum((length - 1) * stride for length, stride in zip(shape, strides)) if all(shape) else 0
 
 
-def _read_variables(content: bytes) -> dict[str, Variable]:
-    header = _Header(content)
+def _read_variables(header: _Header) -> dict[str, Variable]:
     n_records = header.number()
     dimensions = header.tagged_list(lambda: (header.name(), header.number()))
     header.attributes()
@@ -39,15 +62,13 @@ def _read_variables(content: bytes) -> dict[str, Variable]:
     per_record = [variable for variable in declared if variable.shape[:1] == [0]]
     record_size = sum(variable.padded_size for variable in per_record)
     variables = {}
-    for variable in declared:
-        shape, dtype = variable.shape, variable.dtype
+    for name, axes, shape, attributes, dtype, _, begin in declared:
         strides = [dtype.itemsize * math.prod(shape[axis + 1 :]) for axis in range(len(shape))]
         if shape[:1] == [0]:
             # Records of several variables are interleaved and padded; those of a lone one are packed.
             shape = [n_records, *shape[1:]]
             strides[0] = record_size if len(per_record) > 1 else strides[0]
-        values = np.ndarray(shape, dtype, content, variable.begin, strides) if all(shape) else np.empty(shape, dtype)
-        variables[variable.name] = Variable(variable.dimensions, variable.attributes, values)
+        variables[name] = Variable(axes, attributes, shape, dtype, begin, strides)
     return variables
 
 
@@ -64,15 +85,19 @@ class _Declaration(NamedTuple):
 class _Header:
     """Reads the header's fields one after another."""
 
-    def __init__(self, content: bytes) -> None:
-        self._content = content
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size = file, file.size()
+        self._content = file.read_at(_HEADER_PIECE, 0)
         self._position = 4
+        self.signature = self._content[:4]
 
     def take(self, size: int) -> bytes:
         start = self._position
         self._position += size + -size % 4
-        if self._position > len(self._content):
+        if self._position > self._size:
             raise ValueError("truncated NetCDF header")
+        if self._position > len(self._content):
+            self._content = self._file.read_at(2 * self._position, 0)
         return self._content[start : start + size]
 
     def number(self, size: int = 4) -> int:
@@ -102,5 +127,5 @@ class _Header:
             attributes=self.attributes(),
             dtype=_TYPES[self.number()],
             padded_size=self.number(),
-            begin=self.number(4 * self._content[3]),
+            begin=self.number(4 * self.signature[3]),
         )

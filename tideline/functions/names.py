@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LOGIN = r"://[^/\s]*@"
+
 
 def base_name(path: Column | str) -> Column:
     """The text after the last slash."""
@@ -18,7 +22,12 @@ def without_extension(path: Column | str) -> Column:
 
 def without_credentials(text: Column | str) -> Column:
     """The text with the ``user:password@`` part of every URL in it removed."""
-    return F.regexp_replace(text, r"://[^/\s]*@", "://")
+    return F.regexp_replace(text, _LOGIN, "://")
+
+
+def strip_credentials(url: str) -> str:
+    """The same rule as :func:`without_credentials`, for a URL that must not enter a plan as it is."""
+    return re.sub(_LOGIN, "://", url)
 
 
 def normalized(name: Column | str) -> Column:

@@ -1,7 +1,10 @@
-"""Questions about paths on any file system that Spark can reach."""
+"""Paths and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +37,25 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Let a small file appear whole, by renaming. Returns False, and changes nothing, if the path is taken."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as file:
+        file.write(text.encode())
+    created = not file_system.exists(location) and file_system.rename(draft, location)
+    if not created:
+        file_system.delete(draft, False)
+    return created
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

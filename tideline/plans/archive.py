@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions import names
 from tideline.functions.dates import Period
 from tideline.operators import series
-from tideline.operators.ranking import with_position
 from tideline.operators.rasters import SURFACE_BANDS
-from tideline.operators.tables import keep_latest
 from tideline.plans import products
-from tideline.runtime import broadcast_if_small, checkpoint
-from tideline.sinks.tables import load, save, stage
-from tideline.sources import manifests, netcdf, web
+from tideline.runtime import checkpoint
+from tideline.sinks.landing import Archive, Landing, Server
+from tideline.sinks.tables import save, stage
+from tideline.sources import manifests, netcdf, netcdf_source
+from tideline.sources.listing import list_files
 
-CHUNK_FILES = 256
-
-Fetch = Callable[[DataFrame], DataFrame]
+MEASURED_VARIABLES = (products.TSM_IN_FILES, *products.NUTRIENTS)
 
 
 def listed_tsm_files(manifest_files: DataFrame) -> DataFrame:
@@ -30,95 +28,129 @@ def listed_tsm_files(manifest_files: DataFrame) -> DataFrame:
     return counted.withColumns({"file_path": products.tsm_path(name), "month_start": products.tsm_month(name)})
 
 
-def fetch_archive(paths: DataFrame, base_url: str, connections: int = 8) -> DataFrame:
-    """Download each ``file_path`` from a remote archive into a file table. A failed transfer has null content."""
-    responses = web.download(paths.select(F.concat(F.lit(base_url), "file_path").alias("url")), connections)
-    prefix = F.length(names.without_credentials(F.lit(base_url)))
-    return keep_latest(responses, ["url"], web.ATTEMPT_ORDER).select(
-        F.substr("url", prefix + 1).alias("file_path"),
-        F.col("fetched_at").alias("modified_at"),
-        F.col("body").alias("content"),
-    )
-
-
-def look_up_archive(paths: DataFrame, archive: DataFrame) -> DataFrame:
-    """Like :func:`fetch_archive`, from an archive that is held as a file table."""
-    return archive.join(broadcast_if_small(paths.select("file_path")), "file_path", "left_semi")
+def list_archive(spark: SparkSession, archive: Archive, enter: Column | None = None) -> DataFrame:
+    """The ``file_path`` and ``modified_at`` of an archive's files. Of a server's folders, only those to ``enter``."""
+    if isinstance(archive, Server):
+        archive = list_files(spark, archive.base_url, enter=enter, connections=archive.connections)
+    return archive.select("file_path", "modified_at")
 
 
-def download_tsm(manifest_files: DataFrame, fetch: Fetch, output: str, chunk_files: int = CHUNK_FILES) -> DataFrame:
-    """Download the files that the manifests list, and account for every name; see :func:`land`."""
+def download_tsm(manifest_files: DataFrame, archive: Archive, output: str) -> DataFrame:
+    """Download the files that the manifests list, under their names, and account for every name; see :func:`land`."""
     listed = listed_tsm_files(manifest_files).select("file_name", "n_listed", F.col("file_path").alias("remote_path"))
-    return land(listed, fetch, output, chunk_files)
+    return land(listed, archive, F.array("file_name"), output)
 
 
 def download_nutrients(
-    listing: DataFrame,
-    fetch: Fetch,
+    spark: SparkSession,
+    archive: Archive,
     output: str,
     sources: Collection[str] = (products.HINDCAST, products.FORECAST),
     years: Collection[int] | None = None,
-    chunk_files: int = CHUNK_FILES,
 ) -> DataFrame:
-    """Download all that a listing shows in the folders ``/nutrients/SOURCE/YYYY/``; see :func:`land`.
+    """List the folders ``/nutrients/SOURCE/YYYY/``, and land all in them under source and name; see :func:`land`.
 
-    The archive serves a file from the year in its name, which is not always that of the listed folder.
+    No other folder is entered. The archive serves a file from the year in its name, which is not always
+    that of the listed folder.
     """
-    path, name, source = F.col("file_path"), F.col("file_name"), F.col("source")
-    steps = F.split(path, "/")
-    listed = listing.where(path.rlike(r"\A/nutrients/[^/]+/[0-9]{4}/[^/]+\z")).select(
-        path, F.get(steps, 2).alias("source"), F.get(steps, 3).try_cast("int").alias("year")
-    )
-    chosen = listed.where(source.isin(list(sources)) & (F.lit(years is None) | F.col("year").isin(list(years or ()))))
+    path, name = F.col("file_path"), F.col("file_name")
+    product, source, year, entry, deeper = (F.get(F.split(path, "/"), step) for step in range(1, 6))
+    is_year = year.rlike(r"\A[0-9]{4}\z") if years is None else year.isin([f"{number:04d}" for number in years])
+    leads_there = [product == "nutrients", source.isin(list(sources)), is_year]
+    enter = ~F.array_contains(F.array(*leads_there), False).eqNullSafe(True)
+    listed = list_archive(spark, archive, enter & entry.isNull()).where(enter & (entry != "") & deeper.isNull())
+    chosen = listed.select(path, source.alias("source"), year.try_cast("int").alias("year"), entry.alias("file_name"))
     ending = F.right(name, F.lit(9))
-    remote_path = F.concat_ws("/", F.lit("/nutrients"), source, F.left(ending, F.length(ending) - 5), name)
-    wanted = chosen.withColumn("file_name", names.base_name(path)).withColumn("remote_path", remote_path)
-    return land(wanted, fetch, output, chunk_files)
+    remote_path = F.concat_ws("/", F.lit("/nutrients"), "source", F.left(ending, F.length(ending) - 5), name)
+    return land(chosen.withColumn("remote_path", remote_path), archive, F.array("source", name), output)
 
 
-def land(wanted: DataFrame, fetch: Fetch, output: str, chunk_files: int = CHUNK_FILES) -> DataFrame:
-    """Add the file at each ``remote_path`` to the table ``landed``, and give each row ``ok``, ``n_bytes``, ``sha256``.
+def land(wanted: DataFrame, archive: Archive, steps: Column, output: str) -> DataFrame:
+    """Fetch each ``remote_path`` into :func:`landing`, and give each row ``ok``, ``n_bytes`` and ``sha256``.
 
-    ``fetch`` turns archive paths into a file table, and is asked only for what has not landed yet. Files
-    are committed in chunks of ``chunk_files``, so a stop loses one chunk at most. What cannot be delivered
-    is saved in ``failed_downloads``. Rows hold paths only, never a URL or a login.
+    Only what has not landed yet is asked for. What cannot be delivered is saved in ``failed_downloads``.
+    Rows hold paths only, never a URL or a login.
     """
-    spark, wanted = wanted.sparkSession, checkpoint(wanted)
-
-    def landed() -> DataFrame:
-        return load(spark, f"{output}/landed", "file_path string, n_bytes long, sha256 string")
-
-    paths = wanted.select(F.col("remote_path").alias("file_path")).distinct()
-    pending = with_position(paths.join(landed(), "file_path", "left_anti"), ["file_path"], "place")
-    for first in range(0, pending.count(), chunk_files):
-        chunk = pending.where(F.col("place").between(first, first + chunk_files - 1)).select("file_path")
-        arrivals = fetch(chunk).where(F.col("content").isNotNull()).select(
-            products.source().alias("source"),
-            names.base_name("file_path").alias("file_name"),
-            "file_path",
-            "content",
-            F.length("content").cast("long").alias("n_bytes"),
-            F.sha2("content", 256).alias("sha256"),
-        )
-        arrivals.write.mode("append").parquet(f"{output}/landed")
-    outcomes = wanted.join(landed().withColumnRenamed("file_path", "remote_path"), "remote_path", "left")
+    wanted, folder = checkpoint(wanted), landing(wanted.sparkSession, output)
+    requests = wanted.select(F.col("remote_path").alias("file_path"), steps.alias("steps"))
+    failures = folder.fetch(requests, archive, F.col("steps")).withColumnRenamed("file_path", "remote_path")
+    outcomes = wanted.join(folder.listing().withColumnRenamed("file_path", "remote_path"), "remote_path", "left")
     report = outcomes.select(*wanted.columns, F.col("sha256").isNotNull().alias("ok"), "n_bytes", "sha256")
-    save(report.where(~F.col("ok")).select("file_name", "remote_path").distinct(), f"{output}/failed_downloads")
+    missed = report.where(~F.col("ok")).select("file_name", "remote_path").distinct()
+    save(missed.join(failures, "remote_path", "left"), f"{output}/failed_downloads")
     return report
 
 
+def landing(spark: SparkSession, output: str) -> Landing:
+    """Where a job keeps its downloads: the folder ``landed``."""
+    return Landing(spark, f"{output}/landed")
+
+
+def mirror(spark: SparkSession, archive: Archive, output: str) -> Landing:
+    """Copy an archive with its folders into :func:`landing`. A rerun takes only new and modified files.
+
+    Saves what the archive offered as ``archive_listing``, and the ``failed_downloads``.
+    """
+    offered, folder = save(list_archive(spark, archive), f"{output}/archive_listing"), landing(spark, output)
+    save(folder.fetch(offered, archive), f"{output}/failed_downloads")
+    return folder
+
+
+def audit_mirror(spark: SparkSession, output: str) -> DataFrame:
+    """Hold a :func:`mirror`'s receipts against the archive's listing and against the files that really are there.
+
+    A file's ``state`` is ``mirrored``, ``failed`` if it has not landed, ``outdated`` if its latest version has not,
+    ``damaged`` if it has since vanished or changed size, ``withdrawn`` if the archive no longer has it, or ``stray``
+    if it did not come from the archive.
+    """
+    folder = landing(spark, output)
+    offered = spark.read.parquet(f"{output}/archive_listing").toDF("file_path", "offered_at")
+    present = list_files(spark, folder.files_folder).select(
+        "location", F.col("file_path").alias("local_path"), F.col("n_bytes").alias("local_bytes")
+    )
+    state = (
+        F.when(F.col("file_path").isNull(), "stray")
+        .when(F.col("sha256").isNull(), "failed")
+        .when(~F.col("local_bytes").eqNullSafe(F.col("n_bytes")), "damaged")
+        .when(F.col("is_offered").isNull(), "withdrawn")
+        .when(F.col("offered_at") > F.col("modified_at"), "outdated")
+        .otherwise("mirrored")
+    )
+    held = folder.listing().join(present, "location", "full")
+    return held.join(offered.withColumn("is_offered", F.lit(True)), "file_path", "full").select(
+        F.coalesce("file_path", "local_path").alias("file_path"), state.alias("state"), "n_bytes", "sha256"
+    )
+
+
 def scan_pixels(archive: DataFrame, output: str) -> DataFrame:
     """Every surface band of both products' variables as georeferenced pixels. Saves ``refused_files``."""
     files = archive.where(products.is_netcdf_file()).select("file_path", "content")
-    variables = F.lit([products.TSM_IN_FILES, *products.NUTRIENTS])
-    strips = stage(netcdf.read_strips(files, variables, len(SURFACE_BANDS)))
-    refused = strips.where(~netcdf.is_readable()).select("file_path", "format", netcdf.refusal().alias("reason"))
-    save(refused.distinct(), f"{output}/refused_files")
+    strips = stage(netcdf.read_strips(files, F.lit(list(MEASURED_VARIABLES)), len(SURFACE_BANDS)))
+    _save_refusals(strips, output)
     return netcdf.pixels(netcdf.each_band(strips)).select(
         "file_path", "variable", "band", "px", "py", "lon", "lat", "value"
     )
 
 
+def scan_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    variables: Sequence[str] = MEASURED_VARIABLES,
+    bands: Sequence[int] = SURFACE_BANDS,
+    box: Sequence[float] = (),
+    block_bytes: int = netcdf.BLOCK_BYTES,
+) -> DataFrame:
+    """Like :func:`scan_pixels`, for files of any size in a folder. Only the wanted byte ranges are read."""
+    _save_refusals(netcdf.check_files(list_files(spark, folder, "*.nc"), variables), output)
+    return netcdf_source.read_pixels(spark, folder, variables, bands, box, block_bytes)
+
+
+def _save_refusals(opened: DataFrame, output: str) -> None:
+    refused = opened.where(~netcdf.is_readable()).select("file_path", "format", netcdf.refusal().alias("reason"))
+    save(refused.distinct(), f"{output}/refused_files")
+
+
 def grid_catalog(archive: DataFrame) -> DataFrame:
     """The size, format, variables and grid of every NetCDF file."""
     sized = archive.where(products.is_netcdf_file()).select(

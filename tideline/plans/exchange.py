@@ -14,39 +14,40 @@ from tideline.functions import geometry as geo
 from tideline.operators.ranking import with_position
 from tideline.runtime import broadcast_if_small, checkpoint, with_costly
 from tideline.sinks.tables import save
-from tideline.sinks.vector import exported_files, write_geopackages, write_shapefiles
-from tideline.sources.files import as_file_table, list_files, typed_attributes
-from tideline.sources.vector import read_geopackages, read_shapefiles, scan_geopackages
+from tideline.sinks.vector import exported_files, layer_folder, write_geopackages, write_shapefiles
+from tideline.sources.files import typed_attributes
+from tideline.sources.listing import as_files
+from tideline.sources.vector import RANGE_BYTES, read_geojson_files, read_geopackages, read_shapefiles
 
 
 def ingest_geopackages(files: DataFrame, output: str) -> DataFrame:
     """Save the features of all GeoPackages as ``features`` and the ``unreadable_files``; return the former."""
-    return _ingest(read_geopackages(files.select("file_path", "content")), output)
+    return _ingest(read_geopackages(files), output)
 
 
-def ingest_shapefiles(files: DataFrame, output: str) -> DataFrame:
+def ingest_shapefiles(files: DataFrame, output: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Save the records of all Shapefile sets as ``features`` and the ``unreadable_files``; return the former."""
-    return _ingest(read_shapefiles(files), output)
+    return _ingest(read_shapefiles(files, range_bytes), output)
 
 
-def ingest_large_geopackages(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Like :func:`ingest_geopackages`, for files of any size in a folder that all executors have mounted."""
-    paths = list_files(spark, folder, "*.gpkg").select(F.concat(F.lit(folder), "file_path").alias("file_path"))
-    return _ingest(scan_geopackages(paths), output)
+def ingest_geojson_files(files: DataFrame, output: str) -> DataFrame:
+    """Save the features of all GeoJSON files as ``features`` and the ``unreadable_files``; return the former."""
+    return _ingest(read_geojson_files(files), output)
 
 
 def open_layer(spark: SparkSession, source: DataFrame | str, output: str, attributes: Sequence[str] = ()) -> DataFrame:
-    """A layer from a folder or a file table of Shapefiles and GeoPackages. A layer table is taken as it is.
+    """A layer from a folder, listing or file table of Shapefiles, GeoPackages and GeoJSON files.
 
     Features get an ``fid`` in the order of their files, and the named ``attributes`` as text. They are
-    saved under ``output`` with the ``unreadable_files``.
+    saved under ``output`` with the ``unreadable_files``. A layer table is taken as it is.
     """
     if isinstance(source, DataFrame) and "geometry" in source.columns:
         return source
-    files = as_file_table(spark, source).select("file_path", "content")
-    records = read_shapefiles(files).withColumnRenamed("record_no", "position")
-    features = _ingest(read_geopackages(files).drop("fid").unionByName(records, allowMissingColumns=True), output)
-    numbered = with_position(features, ["file_path", "table_name", "position"], "fid")
+    files = as_files(spark, source)
+    decoded = read_geopackages(files).drop("fid")
+    for others in (read_shapefiles(files).withColumnRenamed("record_no", "position"), read_geojson_files(files)):
+        decoded = decoded.unionByName(others, allowMissingColumns=True)
+    numbered = with_position(_ingest(decoded, output), ["file_path", "table_name", "position"], "fid")
     return numbered.select("fid", *typed_attributes(dict.fromkeys(attributes, "string")), "geometry")
 
 
@@ -81,7 +82,7 @@ def export_shapefiles(layer: DataFrame, folder: str) -> DataFrame:
         }
     )
     write_shapefiles(fitted, folder)
-    records = _proven(read_shapefiles(exported_files(layer.sparkSession, folder)))
+    records = _proven(read_shapefiles(as_files(layer.sparkSession, layer_folder(folder))))
     return records.select(*typed_attributes(dict(fitted.drop("geometry").dtypes)), "geometry")
 
 

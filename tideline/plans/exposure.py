@@ -235,17 +235,24 @@ def series_from_files(zones: DataFrame, archive: DataFrame) -> DataFrame:
 def series_from_collection(zones: DataFrame, collection: RasterCollection, period: Period | None = None) -> DataFrame:
     """The monthly mean ``value`` and ``n_values`` per zone and variable, from a collection however it was filled.
 
-    Only the partitions of the period are read. A forecast value counts unless the hindcast has one for
-    the same variable, month and cell centre.
+    Only the partitions of the period are read: once for the cell centres, and once for the values. A forecast
+    value counts unless the hindcast has one for the same variable, month and cell centre.
     """
     pixels = collection.pixels().where(F.col("value").isNotNull() & (period.holds() if period else F.lit(True)))
     held = _zones_of_centres(pixels.select("lon", "lat").distinct(), zones)
     inside, is_nutrient = pixels.join(held, ["lon", "lat"]), F.col("variable") != TSM
     is_forecast, is_hindcast = (is_nutrient & (products.source() == name) for name in (FORECAST, HINDCAST))
     month = ["zone_id", "variable", "month_start"]
-    forecasts = inside.where(is_forecast).join(inside.where(is_hindcast), [*month, "lon", "lat"], "left_anti")
-    counted = inside.where(~is_forecast).unionByName(forecasts)
-    return counted.groupBy(*month).agg(F.count("*").alias("n_values"), F.avg("value").alias("value"))
+    sums = inside.groupBy(*month, *[F.when(is_forecast | is_hindcast, F.col(axis)) for axis in ("lon", "lat")]).agg(
+        F.bool_or(is_hindcast).alias("settled"),
+        *[
+            F.struct(F.count(value).alias("n"), F.sum(value).alias("total")).alias(name)
+            for name, value in {"every": F.col("value"), "final": F.when(~is_forecast, F.col("value"))}.items()
+        ],
+    )
+    counted = F.when(F.col("settled"), F.col("final")).otherwise(F.col("every"))
+    n_values = F.sum(counted.n)
+    return sums.groupBy(*month).agg(n_values.alias("n_values"), (F.sum(counted.total) / n_values).alias("value"))
 
 
 def trends_from_collection(

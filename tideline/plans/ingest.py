@@ -2,6 +2,8 @@
 
 A collection is filled in one of three ways: by whole months, in resumable runs, or by the stream of
 arriving files. They do not know of each other's deliveries, so each needs a folder of its own.
+
+An ``archive`` is a file table or a listing, such as that of a folder or of landed downloads.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from tideline.plans import products
 from tideline.plans.archive import listed_tsm_files
 from tideline.plans.products import FORECAST, HINDCAST, LOADED, TSM
 from tideline.runtime import broadcast_if_small, checkpoint
-from tideline.sinks.collection import RasterCollection
+from tideline.sinks.collection import RasterCollection, Snapshot
 from tideline.sinks.tables import load, save, stage, upsert
 from tideline.sources import netcdf
+from tideline.sources.files import is_listing
 
 WHOLE_MONTHS = "month"
 """The delivery of the jobs that load a month of suspended matter whole, and so replace each other's work."""
@@ -51,7 +54,8 @@ def ingest_archive(archive: DataFrame, collection: RasterCollection) -> DataFram
 def ingest_tsm(manifest_files: DataFrame, archive: DataFrame, collection: RasterCollection) -> DataFrame:
     """Load the suspended-matter files that the manifests name, with overviews, and account for every name."""
     listed = checkpoint(listed_tsm_files(manifest_files))
-    files = archive.join(broadcast_if_small(listed), "file_path").select("file_path", "month_start", "content")
+    held = ["location", "n_bytes"] if is_listing(archive) else ["content"]
+    files = archive.join(broadcast_if_small(listed), "file_path").select("file_path", "month_start", *held)
     report = load_files(files, collection, F.lit(WHOLE_MONTHS), f"{collection.folder}/tsm_files", overviews=True)
     unfound = F.when(F.col("month_start").isNull(), "bad_name").otherwise("missing")
     accounted = listed.join(report.drop("month_start"), "file_path", "left").select(
@@ -131,12 +135,20 @@ class BatchLoader:
         return f"{self._collection.folder}/{table}/run_no={run_no}"
 
 
-def seed_from_readings(deliveries: DataFrame, grids: DataFrame, collection: RasterCollection) -> None:
-    """Start a collection from the valid readings of a table of suspended-matter pixels."""
+def seed_from_readings(deliveries: DataFrame, grids: DataFrame, collection: RasterCollection, **options) -> Snapshot:
+    """Release the valid readings of a table of suspended-matter pixels, with an asset per grid and month.
+
+    Pixels of an unknown grid have no place and are left out. ``options`` go to :meth:`RasterCollection.write_pixels`.
+    """
     placed = rasters.georeference(rasters.valid_readings(deliveries, TSM), grids, "inner")
-    origin = F.format_string("grid:%d", "grid_id")
+    origin = F.concat(F.lit("grid:"), F.col("grid_id").cast("string"))
     labels = {"variable": F.lit(TSM), "delivery": F.lit(WHOLE_MONTHS), "file_path": origin}
-    collection.write_pixels(placed.withColumnRenamed(TSM, "value").withColumns(labels))
+    pixels = collection.place(placed.withColumnRenamed(TSM, "value").withColumns(labels))
+    asset = F.concat(F.lit("TSM_"), F.replace(F.col("month_start").cast("string"), F.lit("-")))
+    records = {"collection": F.lit(products.TSM_COLLECTION), "asset": asset, "bands": products.band_descriptors(asset)}
+    assets = pixels.select("grid_id", "month_start").distinct().join(grids, "grid_id")
+    described = assets.withColumns({**labels, **records, "crs": F.coalesce("crs", F.lit(products.CRS))})
+    return collection.write_pixels(pixels, described, **options)
 
 
 def replace_tsm_months(archive: DataFrame, collection: RasterCollection) -> DataFrame:

@@ -16,6 +16,7 @@ from tideline.sources import netcdf
 
 TSM = "tsm"
 TSM_IN_FILES = "TSM_mean"
+TSM_COLLECTION = "tsm_month"
 NUTRIENTS = ("no3", "po4", "o2")
 HINDCAST, FORECAST = "hindcast", "forecast"
 LOADED = "loaded"
@@ -112,14 +113,19 @@ def asset_columns() -> dict[str, Column]:
     asset = F.when(_is_tsm(), F.concat(F.lit("TSM_"), file_name.substr(5, 8))).otherwise(
         F.format_string("%s_%s_edit", names.without_extension(file_name), variable)
     )
+    collection = F.when(_is_tsm(), TSM_COLLECTION).otherwise(F.concat(variable, F.lit("_concentration")))
+    return {"collection": collection, "asset": asset, "bands": band_descriptors(asset)}
+
+
+def band_descriptors(asset: Column) -> Column:
+    """How a raster catalog describes the one band of an asset."""
     band = F.struct(
         F.lit("b1").alias("id"),
         F.lit(0).alias("tileset_band_index"),
         asset.alias("tileset_id"),
         F.lit("MEAN").alias("pyramiding_policy"),
     )
-    collection = F.when(_is_tsm(), "tsm_month").otherwise(F.concat(variable, F.lit("_concentration")))
-    return {"collection": collection, "asset": asset, "bands": F.array(band)}
+    return F.array(band)
 
 
 def _is_tsm() -> Column:

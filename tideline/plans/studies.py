@@ -15,7 +15,8 @@ from tideline.plans.protection import protection_overlay, published_shares
 from tideline.runtime import together
 from tideline.sinks.tables import publish, save
 from tideline.sinks.vector import write_shapefiles
-from tideline.sources.files import as_file_table, typed_attributes
+from tideline.sources.files import typed_attributes
+from tideline.sources.listing import as_files
 from tideline.sources.tables import StudySettings
 
 Source = DataFrame | str
@@ -47,7 +48,7 @@ def zone_study(
     ``unreadable_files``. Returns a row per zone for suspended matter and for nitrate, with or without values.
     """
     key, variables = ["file_path", "table_name", "zone_index"], [TSM, "no3"]
-    features = ingest_geopackages(as_file_table(spark, files), output).withColumnRenamed("position", "zone_index")
+    features = ingest_geopackages(as_files(spark, files), output).withColumnRenamed("position", "zone_index")
     merged = features.select(*key, *typed_attributes({"iso3": "string"}), "geometry")
     zones = publish(with_position(merged, key, "zone_id"), "study_zones", output)
 

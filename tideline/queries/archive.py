@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.plans import archive, imagery, ingest
+from tideline.operators.rasters import SURFACE_BANDS
+from tideline.plans import archive, imagery, ingest, releases
 from tideline.plans.products import FORECAST, HINDCAST
 from tideline.runtime import new_folder
 from tideline.sinks.collection import RasterCollection
-from tideline.sources.files import list_files
+from tideline.sinks.landing import Archive, Server
+from tideline.sources.listing import list_files
+from tideline.sources.netcdf import BLOCK_BYTES
 from tideline.sources.tables import Tables
+from tideline.sources.web import CONNECTIONS
 
-# Every chunk scans the archive table, and copying from it is quick, so it pays to commit seldom.
-_TABLE_CHUNK_FILES = 100_000
+_RELEASE_CUTS = (datetime(2017, 1, 1, tzinfo=UTC), datetime(2021, 1, 1, tzinfo=UTC))
 
 
 def tsm_manifest_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +28,15 @@ def tsm_manifest_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tsm_download(
-    spark: SparkSession, data_dir: str, output: str | None = None, base_url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    base_url: str | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Land every file that the manifests name, from a URL or the archive table, surviving failures and restarts."""
     tables = Tables(spark, data_dir)
-    transfer = _transfer(tables["raster_files"], base_url)
-    return archive.download_tsm(_manifests(tables), output=output or new_folder(spark), **transfer)
+    return archive.download_tsm(_manifests(tables), _remote(tables, base_url, connections), output or new_folder(spark))
 
 
 def nutrient_download(
@@ -40,16 +46,24 @@ def nutrient_download(
     sources: Sequence[str] | None = None,
     years: Sequence[int] | None = None,
     base_url: str | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """List the nutrient folders of a file or FTP URL, or of the archive table, and land every file in them."""
-    files = Tables(spark, data_dir)["raster_files"]
-    return archive.download_nutrients(
-        list_files(spark, base_url) if base_url else files,
-        output=output or new_folder(spark),
-        sources=sources or (HINDCAST, FORECAST),
-        years=years,
-        **_transfer(files, base_url),
-    )
+    remote, output = _remote(Tables(spark, data_dir), base_url, connections), output or new_folder(spark)
+    return archive.download_nutrients(spark, remote, output, sources or (HINDCAST, FORECAST), years)
+
+
+def archive_mirror(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    base_url: str | None = None,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
+    """Keep a copy of the whole archive in shared storage current, and audit it against the files really there."""
+    output = output or new_folder(spark)
+    archive.mirror(spark, _remote(Tables(spark, data_dir), base_url, connections), output)
+    return archive.audit_mirror(spark, output)
 
 
 def raster_geotiff_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,10 +71,19 @@ def raster_geotiff_export(spark: SparkSession, data_dir: str, output: str | None
     return imagery.export_geotiffs(Tables(spark, data_dir).spread("raster_files"), output or new_folder(spark))
 
 
-def tsm_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tsm_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    base_url: str | None = None,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
     """Load the suspended-matter files that the manifests name into a collection, accounting for every name."""
-    tables = Tables(spark, data_dir)
-    return ingest.ingest_tsm(_manifests(tables), tables.spread("raster_files"), _collection(spark, output))
+    tables, collection = Tables(spark, data_dir), _collection(spark, output)
+    if base_url:
+        tsm_download(spark, data_dir, collection.folder, base_url, connections)
+    files = archive.landing(spark, collection.folder).listing() if base_url else tables.spread("raster_files")
+    return ingest.ingest_tsm(_manifests(tables), files, collection)
 
 
 def nutrient_ingest(
@@ -69,10 +92,44 @@ def nutrient_ingest(
     output: str | None = None,
     sources: Sequence[str] | None = None,
     years: Sequence[int] | None = None,
+    base_url: str | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Load nitrate, phosphate and oxygen, averaged over the surface bands, into a collection."""
-    files = Tables(spark, data_dir).spread("raster_files")
-    return ingest.ingest_nutrients(files, _collection(spark, output), sources, years)
+    tables, collection = Tables(spark, data_dir), _collection(spark, output)
+    if base_url:
+        nutrient_download(spark, data_dir, collection.folder, sources, years, base_url, connections)
+    files = archive.landing(spark, collection.folder).listing() if base_url else tables.spread("raster_files")
+    return ingest.ingest_nutrients(files, collection, sources, years)
+
+
+def archive_folder_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Load both products from a folder of NetCDF files of any size, by default a new mirror of the archive table."""
+    collection = _collection(spark, output)
+    files = list_files(spark, folder or _mirrored(spark, data_dir, collection.folder), "*.nc")
+    return ingest.ingest_archive(files, collection).drop("format", "mean_lon", "mean_lat")
+
+
+def tsm_collection_releases(
+    spark: SparkSession, data_dir: str, output: str | None = None, cuts: Sequence[datetime] | None = None
+) -> DataFrame:
+    """Release what had been delivered before each cut, then everything, and tell what each release changed."""
+    tables, collection = Tables(spark, data_dir), _collection(spark, output)
+    for before in [*sorted(cuts or _RELEASE_CUTS), None]:
+        releases.publish_tsm(tables["tsm_pixels"], tables.optional("grids"), collection, before)
+    return releases.history(collection)
+
+
+def collection_release(
+    spark: SparkSession, data_dir: str, collection: str | None = None, release_no: int | None = None
+) -> DataFrame:
+    """The rasters in the latest or an earlier release of a collection; without one, the pixel table is released."""
+    tables, stored = Tables(spark, data_dir), _collection(spark, collection)
+    if not collection:
+        releases.publish_tsm(tables["tsm_pixels"], tables.optional("grids"), stored)
+    return releases.contents(stored.at(release_no))
 
 
 def tsm_batch_resume(spark: SparkSession, data_dir: str, output: str | None = None, first_batch: int = 24) -> DataFrame:
@@ -106,6 +163,22 @@ def netcdf_pixel_scan(spark: SparkSession, data_dir: str, output: str | None = N
     return archive.scan_pixels(Tables(spark, data_dir).spread("raster_files"), output or new_folder(spark))
 
 
+def netcdf_block_scan(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folder: str | None = None,
+    variables: Sequence[str] | None = None,
+    bands: Sequence[int] | None = None,
+    box: Sequence[float] | None = None,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Read NetCDF files of any size by blocks of rows, from a folder or else from a new mirror of the archive table."""
+    output = output or new_folder(spark)
+    wanted = variables or archive.MEASURED_VARIABLES, bands or SURFACE_BANDS, box or ()
+    return archive.scan_folder(spark, folder or _mirrored(spark, data_dir, output), output, *wanted, block_bytes)
+
+
 def netcdf_grid_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The format, variables and grid of each file in the archive."""
     return archive.grid_catalog(Tables(spark, data_dir).spread("raster_files"))
@@ -122,10 +195,12 @@ def archive_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.gap_report(_manifests(tables), tables.spread("raster_files"))
 
 
-def _transfer(files: DataFrame, base_url: str | None) -> dict:
-    if base_url:
-        return {"fetch": partial(archive.fetch_archive, base_url=base_url)}
-    return {"fetch": partial(archive.look_up_archive, archive=files), "chunk_files": _TABLE_CHUNK_FILES}
+def _remote(tables: Tables, base_url: str | None, connections: int) -> Archive:
+    return Server(base_url, connections) if base_url else tables.spread("raster_files")
+
+
+def _mirrored(spark: SparkSession, data_dir: str, output: str) -> str:
+    return archive.mirror(spark, Tables(spark, data_dir).spread("raster_files"), output).files_folder
 
 
 def _manifests(tables: Tables) -> DataFrame:

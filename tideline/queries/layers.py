@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tideline.functions import geometry as geo
 from tideline.operators.tables import union_layers
 from tideline.plans import exchange, upkeep
+from tideline.plans.archive import landing
 from tideline.plans.protection import protection
 from tideline.runtime import new_folder
 from tideline.sources.files import typed_attributes
+from tideline.sources.listing import as_files
 from tideline.sources.tables import LAYERS, Tables
+from tideline.sources.vector import RANGE_BYTES, is_shapefile_member
 
 
 def layer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +63,9 @@ def oversized_zone_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def geopackage_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, mounted_folder: str | None = None
 ) -> DataFrame:
-    """Read all GeoPackages, or the large ones in a mounted folder, into one layer with a zone index."""
-    tables, output = Tables(spark, data_dir), output or new_folder(spark)
-    if mounted_folder:
-        features = exchange.ingest_large_geopackages(spark, mounted_folder, output)
-    else:
-        features = exchange.ingest_geopackages(tables["source_files"], output)
+    """Read all GeoPackages, or those of any size in a mounted folder, into one layer with a zone index."""
+    files = as_files(spark, mounted_folder or Tables(spark, data_dir)["source_files"], "*.gpkg")
+    features = exchange.ingest_geopackages(files, output or new_folder(spark))
     return features.select(
         "file_path",
         "table_name",
@@ -79,14 +79,26 @@ def geopackage_ingest(
 
 def shapefile_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read all Shapefile sets into one layer with attributes and properly nested polygons."""
-    records = exchange.ingest_shapefiles(Tables(spark, data_dir)["source_files"], output or new_folder(spark))
-    return records.select(
-        "file_path",
-        "record_no",
-        *typed_attributes({"name": "string", "depth_m": "double"}),
-        *_measures("n_polygons", "n_holes"),
-        _area(F.col("geometry")),
-    )
+    files = Tables(spark, data_dir)["source_files"]
+    return _described_records(exchange.ingest_shapefiles(files, output or new_folder(spark)))
+
+
+def shapefile_range_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folder: str | None = None,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """Read Shapefile sets of any size by ranges of records, from a folder or else landed from the file table."""
+    output = output or new_folder(spark)
+    if folder:
+        files = as_files(spark, folder)
+    else:
+        members, landed = Tables(spark, data_dir)["source_files"].where(is_shapefile_member()), landing(spark, output)
+        landed.fetch(members, members)
+        files = landed.listing()
+    return _described_records(exchange.ingest_shapefiles(files, output, range_bytes))
 
 
 def geopackage_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,6 +116,16 @@ def shapefile_export(spark: SparkSession, data_dir: str, output: str | None = No
     return read_back.select("fid", "name", "workshop", "notes", "truncated", _area(F.col("geometry")))
 
 
+def _described_records(records: DataFrame) -> DataFrame:
+    return records.select(
+        "file_path",
+        "record_no",
+        *typed_attributes({"name": "string", "depth_m": "double"}),
+        *_measures("n_polygons", "n_holes"),
+        _area(F.col("geometry")),
+    )
+
+
 def _measures(*names: str) -> list[Column]:
     return [geo.measure("geometry")[name].alias(name) for name in names]
 

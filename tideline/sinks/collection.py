@@ -1,15 +1,16 @@
-"""A collection of monthly rasters, as three Parquet tables under one folder."""
+"""A collection of monthly rasters, as three Parquet tables that are released together."""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tideline.paths import exists
-from tideline.runtime import checkpoint, together
-from tideline.sinks.tables import balance, load, replace_partitions
+from tideline.operators.rasters import mean_pyramid
+from tideline.runtime import checkpoint
+from tideline.sinks.releases import Release, ReleasedTables
+from tideline.sinks.tables import balance
 from tideline.sources import netcdf
 
 PARTITIONS = ["variable", "month_start", "delivery"]
@@ -26,9 +27,30 @@ _SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The three tables as of one release. They agree with each other, whatever is written meanwhile."""
+
+    tables: ReleasedTables
+    release: Release
+
+    def pixels(self) -> DataFrame:
+        """One row per raster and pixel, with its centre and ``value``."""
+        return self.tables.read("pixels", self.release)
+
+    def overviews(self) -> DataFrame:
+        """One row per raster, level and block, with ``n_valid`` and ``mean``."""
+        return self.tables.read("overviews", self.release)
+
+    def assets(self) -> DataFrame:
+        """One row per raster, with its asset name, grid and band descriptor."""
+        return self.tables.read("assets", self.release)
+
+
 class RasterCollection:
     """Pixels, mean overviews and asset records, partitioned by variable, month and delivery.
 
+    Every write is a release (:mod:`tideline.sinks.releases`): after a stop, readers see all of it or none.
     Writing a variable's month again under the same ``delivery`` replaces it whole, which makes
     reruns harmless. Writing it under another one adds tiles beside the earlier ones. No-data pixels
     are stored as null, so that a month of nothing but cloud also replaces its predecessor.
@@ -36,42 +58,55 @@ class RasterCollection:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self._spark = spark
+        self._tables = ReleasedTables(spark, folder, _SCHEMAS, PARTITIONS)
+
+    def at(self, release: int | str | None = None) -> Snapshot:
+        """The release with a number or a label, or else the latest."""
+        return Snapshot(self._tables, self._tables.release(release))
 
     def place(self, strips: DataFrame) -> DataFrame:
         """Bring strips to the tasks that will write them, in the one shuffle of a load, and store them so."""
         return checkpoint(balance(strips, PARTITIONS))
 
-    def write(self, strips: DataFrame, assets: DataFrame, overviews: bool = False) -> None:
-        """Store single-band strips from :meth:`place` as pixels, with their asset records and perhaps overviews.
+    def write(self, strips: DataFrame, assets: DataFrame, overviews: bool = False) -> Snapshot:
+        """Release single-band strips from :meth:`place` as pixels, with their asset records and perhaps overviews.
 
         A collection that has overviews always keeps them current. Strips are exploded by their writers,
         so no pixel row is shuffled.
         """
         placed = strips.sortWithinPartitions(*PARTITIONS, "file_path", "first_row")
         tables = {"pixels": netcdf.pixels(placed), "assets": assets}
-        if overviews or exists(self._spark, f"{self.folder}/overviews"):
+        if overviews or self.at().release.has("overviews"):
             tables["overviews"] = netcdf.overviews(placed)
-        together(self._spark, *[partial(self._write, name, rows) for name, rows in tables.items()])
-
-    def write_pixels(self, pixels: DataFrame) -> None:
-        """Store pixel rows that come from no file."""
-        self._write("pixels", balance(pixels, PARTITIONS))
+        return Snapshot(self._tables, self._tables.publish(tables, self._tables.partitions_of(assets)))
+
+    def write_pixels(
+        self,
+        pixels: DataFrame,
+        assets: DataFrame,
+        overviews: bool = False,
+        replaced: Mapping[str, str | None] | None = None,
+        label: str | None = None,
+    ) -> Snapshot:
+        """Like :meth:`write`, for pixel rows from :meth:`place` that come from no file.
+
+        For ``replaced``, by default the partitions of the assets, and for ``label``, see :meth:`ReleasedTables.publish`.
+        """
+        tables = {"pixels": pixels, "assets": balance(assets, PARTITIONS)}
+        if overviews or self.at().release.has("overviews"):
+            blocks = mean_pyramid(pixels, [*PARTITIONS, "file_path"], "value", netcdf.ALIGNED_LEVELS)
+            tables["overviews"] = balance(blocks, PARTITIONS)
+        partitions = self._tables.partitions_of(assets) if replaced is None else replaced
+        return Snapshot(self._tables, self._tables.publish(tables, partitions, label))
 
     def pixels(self) -> DataFrame:
-        """One row per raster and pixel, with its centre and ``value``."""
-        return self._read("pixels")
+        """The latest pixels. To read several tables as of one release, use :meth:`at`."""
+        return self.at().pixels()
 
     def overviews(self) -> DataFrame:
-        """One row per raster, level and block, with ``n_valid`` and ``mean``."""
-        return self._read("overviews")
+        """The latest overviews."""
+        return self.at().overviews()
 
     def assets(self) -> DataFrame:
-        """One row per raster, with its asset name, grid and band descriptor."""
-        return self._read("assets")
-
-    def _write(self, name: str, rows: DataFrame) -> None:
-        replace_partitions(rows.select(*StructType.fromDDL(_SCHEMAS[name]).names), f"{self.folder}/{name}", PARTITIONS)
-
-    def _read(self, name: str) -> DataFrame:
-        return load(self._spark, f"{self.folder}/{name}", _SCHEMAS[name])
+        """The latest asset records."""
+        return self.at().assets()

@@ -47,10 +47,15 @@ def load(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table, or no rows if it has not been written yet."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not exists(spark, path):
-        return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
+        return no_rows(spark, fields)
     return spark.read.schema(fields).parquet(path).select(*fields.names)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 def balance(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows for a partitioned write: a small partition goes to one task, a large one to many."""
     return df.hint("rebalance", *partition_by)

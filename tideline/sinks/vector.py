@@ -92,9 +92,14 @@ def write_geopackages(
     return _export(layer, values, encode, folder, by, [key] if key else [], max_bytes)
 
 
+def layer_folder(folder: str) -> str:
+    """The subfolder that holds the files of an export."""
+    return f"{folder}/layer"
+
+
 def exported_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of an export, as a file table for :mod:`tideline.sources.vector`."""
-    return read_files(spark, f"{folder}/layer").drop("modified_at")
+    return read_files(spark, layer_folder(folder)).drop("modified_at")
 
 
 def _export(
@@ -118,7 +123,7 @@ def _export(
 
     subfolder = F.concat(F.lit(f"{by}="), F.url_encode("part"))
     encoded = checkpoint(files.withColumn("file_path", F.concat_ws("/", subfolder, "name")))
-    save_files(encoded, f"{folder}/layer")
+    save_files(encoded, layer_folder(folder))
     return encoded.select("part", "file_path", "n_features", F.length("content").cast("long").alias("n_bytes"))
 
 

@@ -1,7 +1,13 @@
-"""File tables: rows of ``file_path``, ``modified_at`` and ``content``, which every decoder starts from."""
+"""Tables of files, which every decoder starts from.
+
+A *file table* has each file's ``file_path`` and ``content``. A *listing* has its ``file_path``, ``location`` and
+``n_bytes`` instead, so that tasks can read parts of it from shared storage. Paths run from a root folder
+down, such as ``/tsm/a.nc``. Both may have ``modified_at``.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -12,36 +18,75 @@ from pyspark.sql.types import StructType
 
 from tideline.paths import qualified
 from tideline.runtime import other_columns
+from tideline.storage import open_file
 
+TASK_BYTES = 64 << 20
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files under a folder on any Hadoop file system, with their ``n_bytes``. No file is opened."""
-    return _scan(spark, folder, pattern).select("file_path", "modified_at", F.col("length").alias("n_bytes"))
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 64 << 10
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files under a folder as a file table, with paths from that folder down, such as ``/tsm/a.nc``."""
-    return _scan(spark, folder, pattern).select("file_path", "modified_at", "content")
+    """The files that Spark wrote under a folder, as a file table. Like Spark, it skips empty and hidden ones."""
+    relative = F.substr("path", F.lit(len(qualified(spark, folder)) + 1))
+    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+    return files.select(relative.alias("file_path"), F.col("modificationTime").alias("modified_at"), "content")
 
 
-def as_file_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """A file table as it is, or that of a folder."""
-    return read_files(spark, source) if isinstance(source, str) else source
+def is_listing(files: DataFrame) -> bool:
+    """Whether the files are in storage rather than in the table."""
+    return "location" in files.columns
 
 
-def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    relative = F.substr("path", F.lit(len(qualified(spark, folder)) + 1))
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    return files.withColumns({"file_path": relative, "modified_at": F.col("modificationTime")})
+def file_column(files: DataFrame) -> str:
+    """The name of the column that :func:`tideline.storage.open_file` can open."""
+    return "location" if is_listing(files) else "content"
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """A listing as a file table, for formats that can only be read whole. A file table stays as it is."""
+    if not is_listing(files):
+        return files
+
+    def weigh(row: tuple) -> float:
+        return 1 + len(row[0]) / _OPENING_BYTES
+
+    return expand_rows(deal(files, F.col("n_bytes")), ["location"], _read_whole, "content binary", 256, weigh)
+
+
+def _read_whole(location: str) -> list[tuple]:
+    with open_file(location) as file:
+        return [(file.read(),)]
+
+
+def in_shares(files: DataFrame, share_bytes: int) -> DataFrame:
+    """Repeat each listed file for ``n_shares`` tasks, numbered by ``share``. A content is one share."""
+    if not is_listing(files):
+        return files.withColumns({"share": F.lit(0), "n_shares": F.lit(1)})
+    counted = files.withColumn("n_shares", F.greatest(F.ceil(F.col("n_bytes") / share_bytes), F.lit(1)))
+    shares = counted.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+    return deal(shares, F.col("n_bytes") / F.col("n_shares"), share_bytes)
+
+
+def deal(work: DataFrame, n_bytes: Column, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Deal a stored table of reads to tasks of about ``task_bytes``. Spark cannot see what such rows cost."""
+    count, total = work.agg(F.count("*"), F.zeroifnull(F.sum(n_bytes + _OPENING_BYTES))).first()
+    tasks = max(work.sparkSession.sparkContext.defaultParallelism, math.ceil(total / task_bytes))
+    return work.repartition(max(1, min(count, tasks)))
 
 
 def expand_rows(
-    df: DataFrame, inputs: Sequence[str], expand: Callable[..., Iterable[tuple]], schema: str, batch_rows: int = 4096
+    df: DataFrame,
+    inputs: Sequence[str],
+    expand: Callable[..., Iterable[tuple]],
+    schema: str,
+    batch_rows: int = 4096,
+    weigh: Callable[[tuple], float] | None = None,
 ) -> DataFrame:
     """Replace the ``inputs`` of each row by the rows of ``schema`` that ``expand`` makes of them.
 
     The other columns are carried along, and short tuples are padded with nulls. Data moves in Arrow
-    batches of at most ``batch_rows``.
+    batches of at most ``batch_rows``, in which a large row counts as many as ``weigh`` says.
     """
     added = StructType.fromDDL(schema)
     carried = df.select(*other_columns(df, *inputs)).schema
@@ -54,14 +99,15 @@ def expand_rows(
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origins, rows = [], []
+            origins, rows, weight = [], [], 0
             for origin, arguments in enumerate(zip(*[batch[name].to_pylist() for name in inputs])):
                 for row in expand(*arguments):
                     origins.append(origin)
                     rows.append(row + (None,) * (len(added_arrow) - len(row)))
-                    if len(rows) == batch_rows:
+                    weight += weigh(row) if weigh else 1
+                    if weight >= batch_rows:
                         yield combine(batch, origins, rows)
-                        origins, rows = [], []
+                        origins, rows, weight = [], [], 0
             if rows:
                 yield combine(batch, origins, rows)
 

@@ -3,11 +3,16 @@
 Python only finds and unpacks the arrays in a file, and hands them over in *strips* of whole pixel
 rows, with NaN for no-data. Strips are compact to shuffle and to store, and Spark expressions turn them
 into georeferenced pixels.
+
+The functions take a file table or a listing (:mod:`tideline.sources.files`). A listed file may have any
+size: tasks share its rows, and each reads only the byte ranges of the wanted variables and bands.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,10 +23,13 @@ from pyspark.sql import functions as F
 
 from tideline.formats.netcdf import HDF5_SIGNATURE, Variable, read_variables
 from tideline.runtime import other_columns
-from tideline.sources.files import expand_rows
+from tideline.sources.files import expand_rows, file_column, in_shares
+from tideline.storage import open_file
 
 READABLE_FORMATS = ("cdf1", "cdf2")
 STRIP_PIXELS = 4096
+BLOCK_BYTES = 16 << 20
+PIXELS_PER_READ = 1 << 19
 STRIP_COLUMNS = ("first_row", "lons", "lats", "by_band", "values", "sums")
 
 ALIGNED_LEVELS = 4
@@ -33,44 +41,84 @@ _STRIP = f"format string, variable string, {_GRID}, first_row int, lons array<do
 
 @dataclass(frozen=True)
 class Raster:
-    """A gridded variable of a file, and the cell centres along its axes."""
+    """A gridded variable of an open file, and the cell centres along its axes."""
 
+    file: pa.NativeFile
     variable: Variable
     lons: np.ndarray
     lats: np.ndarray
 
+    @property
+    def n_records(self) -> int:
+        """The number of time steps."""
+        shape = self.variable.shape
+        return shape[0] if len(shape) > 3 or (len(shape) == 3 and self.variable.dimensions[0] == "time") else 1
+
     @property
     def n_bands(self) -> int:
         """The number of depth levels."""
-        return len(_bands(self.variable))
+        return math.prod(self.variable.shape[:-2]) // self.n_records
+
+    @property
+    def grid(self) -> tuple:
+        """Width, height, bands, the outer corner of the first cell, and the steps. One cell gives no step."""
+        axes = (self.lons, self.lats)
+        steps = [float(axis[1] - axis[0]) if len(axis) > 1 else None for axis in axes]
+        origin = [None if step is None else float(axis[0]) - step / 2 for axis, step in zip(axes, steps)]
+        return len(self.lons), len(self.lats), self.n_bands, *origin, *steps
+
+    def band(self, number: int, rows: slice = slice(None)) -> np.ndarray:
+        """The unpacked values of a band, counted from 1, by row and column, with NaN for no-data."""
+        first, end, _ = rows.indices(len(self.lats))
+        index = np.unravel_index(number - 1, self.variable.shape[:-2])
+        return _unpack(self.variable.read(self.file, index, first, end - first), self.variable)
 
     def values(self, max_bands: int, rows: slice = slice(None)) -> np.ndarray:
-        """Unpacked values by band, row and column, with NaN for no-data."""
-        return _unpack(_bands(self.variable)[:max_bands, rows], self.variable)
+        """The first bands, stacked."""
+        return np.stack([self.band(number + 1, rows) for number in range(min(max_bands, self.n_bands))])
 
 
 def describe_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by the file's ``format``, its gridded ``variables`` and its grid.
+    """Replace ``content`` or ``location`` by the file's ``format``, its gridded ``variables`` and its grid.
 
-    The format is ``cdf1``, ``cdf2``, ``hdf5``, ``damaged`` or ``missing``.
+    The format is ``cdf1``, ``cdf2``, ``hdf5``, ``damaged`` or ``missing``. No pixel is read.
     """
-    return expand_rows(files, ["content"], _describe, f"format string, variables array<string>, {_GRID}")
+    return expand_rows(files, [file_column(files)], _describe, f"format string, variables array<string>, {_GRID}")
+
 
+def check_files(files: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Replace each file by the ``format`` that :func:`read_strips` would give each ``variable``. No pixel is read."""
 
-def read_strips(files: DataFrame, variables: Column, max_bands: int, strip_pixels: int = STRIP_PIXELS) -> DataFrame:
-    """Replace ``content`` by strips of the first ``max_bands`` bands of each variable in an array of names.
+    def check(file: bytes | str | None) -> list[tuple]:
+        return [(file_format, name) for file_format, name, _ in open_rasters(file, variables)]
+
+    return expand_rows(files, [file_column(files)], check, "format string, variable string")
+
+
+def read_strips(
+    files: DataFrame,
+    variables: Column,
+    max_bands: int,
+    strip_pixels: int = STRIP_PIXELS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Replace each file by strips of the first ``max_bands`` bands of each variable in an array of names.
 
     Every file and variable has exactly one row for which :func:`is_first_strip` holds. If the file is
     unreadable or lacks the variable, that is its only row, and its grid is null. A file stands for one
-    month, so a variable with several time records is refused, with the format ``time_series``.
+    month, so a variable with several time records is refused, with the format ``time_series``. A listed
+    file is shared by a task for every ``block_bytes``.
     """
     cut = partial(_strips, max_bands=max_bands, strip_pixels=strip_pixels, pack=_all_bands)
-    schema = f"{_STRIP}, by_band array<array<double>>"
-    return expand_rows(files.withColumn("_wanted", variables), ["content", "_wanted"], cut, schema, batch_rows=512)
+    return _expand_shares(files, variables, block_bytes, cut, "by_band array<array<double>>")
 
 
 def read_mean_strips(
-    files: DataFrame, variables: Column, max_bands: int, strip_pixels: int = STRIP_PIXELS
+    files: DataFrame,
+    variables: Column,
+    max_bands: int,
+    strip_pixels: int = STRIP_PIXELS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Like :func:`read_strips`, with one band of ``values``: the mean of the bands, and no-data where any is.
 
@@ -78,20 +126,24 @@ def read_mean_strips(
     valid pixels, and the totals of their values and coordinates.
     """
     cut = partial(_strips, max_bands=max_bands, strip_pixels=strip_pixels, pack=_band_mean)
-    schema = f"{_STRIP}, values array<double>, sums struct<n_valid:bigint,value:double,lon:double,lat:double>"
-    return expand_rows(files.withColumn("_wanted", variables), ["content", "_wanted"], cut, schema, batch_rows=512)
+    packed = "values array<double>, sums struct<n_valid:bigint,value:double,lon:double,lat:double>"
+    return _expand_shares(files, variables, block_bytes, cut, packed)
 
 
-def open_rasters(content: bytes | None, wanted: Sequence[str]) -> Iterator[tuple[str, str, Raster | None]]:
-    """For use in a task: per wanted variable the format, its name, and the raster unless it is absent or refused."""
-    file_format, variables = _open(content)
-    for name in wanted:
-        if name not in variables or not _is_raster(variables[name]):
-            yield file_format, name, None
-        elif _bands(variables[name]).size < variables[name].values.size:
-            yield "time_series", name, None
-        else:
-            yield file_format, name, Raster(variables[name], *_axes(variables[name], variables))
+def open_rasters(file: bytes | str | None, wanted: Sequence[str] | None) -> Iterator[tuple[str, str, Raster | None]]:
+    """For use in a task: per wanted variable the format, its name, and the raster unless it is absent or refused.
+
+    ``file`` is a content or a location. Without ``wanted``, all gridded variables are given. A raster can be
+    read until the iteration ends.
+    """
+    with _opened(file) as (file_format, source, variables):
+        gridded = [name for name, variable in variables.items() if _is_raster(variable)]
+        for name in gridded if wanted is None else wanted:
+            raster = _raster(source, variables[name], variables) if name in gridded else None
+            if raster and raster.n_records > 1:
+                yield "time_series", name, None
+            else:
+                yield file_format, name, raster
 
 
 def is_readable() -> Column:
@@ -160,43 +212,67 @@ def _block_sums(widths: pa.Array, first_rows: pa.Array, values: pa.Array) -> pa.
     return pa.ListArray.from_arrays(starts[:: len(levels)].astype(np.int32), blocks)
 
 
-def _open(content: bytes | None) -> tuple[str, dict[str, Variable]]:
-    if content is None:
-        return "missing", {}
-    if content.startswith(HDF5_SIGNATURE):
-        return "hdf5", {}
-    try:
-        variables = read_variables(content)
-    except ValueError:
-        return "damaged", {}
-    return f"cdf{content[3]}", variables
+@contextmanager
+def _opened(file: bytes | str | None) -> Iterator[tuple[str, pa.NativeFile | None, dict[str, Variable]]]:
+    if file is None:
+        yield "missing", None, {}
+        return
+    with open_file(file) as source:
+        signature = source.read_at(len(HDF5_SIGNATURE), 0)
+        try:
+            variables, file_format = read_variables(source), f"cdf{signature[3]}"
+        except ValueError:
+            variables, file_format = {}, "hdf5" if signature == HDF5_SIGNATURE else "damaged"
+        yield file_format, source, variables
+
+
+def _describe(file: bytes | str | None) -> list[tuple]:
+    with _opened(file) as (file_format, source, variables):
+        if file_format not in READABLE_FORMATS:
+            return [(file_format,)]
+        gridded = sorted(name for name, variable in variables.items() if len(variable.shape) >= 2)
+        rasters = [variables[name] for name in gridded if _is_raster(variables[name])]
+        if not rasters:
+            return [(file_format, gridded)]
+        main = max(rasters, key=lambda raster: (raster.dimensions[-1] in variables, math.prod(raster.shape)))
+        return [(file_format, gridded, *_raster(source, main, variables).grid)]
+
+
+def _expand_shares(files: DataFrame, variables: Column, block_bytes: int, cut: Callable, packed: str) -> DataFrame:
+    shares = in_shares(files, block_bytes).withColumn("_wanted", variables)
+    inputs = [file_column(files), "_wanted", "share", "n_shares"]
+    return expand_rows(shares, inputs, cut, f"{_STRIP}, {packed}", batch_rows=512, weigh=_strip_weight)
 
 
-def _describe(content: bytes | None) -> list[tuple]:
-    file_format, variables = _open(content)
-    if file_format not in READABLE_FORMATS:
-        return [(file_format,)]
-    gridded = sorted(name for name, variable in variables.items() if variable.values.ndim >= 2)
-    rasters = [variables[name] for name in gridded if _is_raster(variables[name])]
-    if not rasters:
-        return [(file_format, gridded)]
-    main = max(rasters, key=lambda raster: (raster.dimensions[-1] in variables, raster.values.size))
-    return [(file_format, gridded, *_grid(_bands(main), *_axes(main, variables)))]
+def _strip_weight(strip: tuple) -> float:
+    """A strip of a wide grid still has 16 rows, and so counts as many in a batch."""
+    axes = [len(part) for part in strip if isinstance(part, np.ndarray)][:2]
+    return max(1.0, math.prod(axes) / STRIP_PIXELS)
 
 
 def _strips(
-    content: bytes | None, wanted: Sequence[str], max_bands: int, strip_pixels: int, pack: Callable[..., tuple]
+    file: bytes | str | None,
+    wanted: Sequence[str],
+    share: int,
+    n_shares: int,
+    max_bands: int,
+    strip_pixels: int,
+    pack: Callable[..., tuple],
 ) -> Iterator[tuple]:
-    for file_format, name, raster in open_rasters(content, wanted):
+    for file_format, name, raster in open_rasters(file, wanted):
         if raster is None:
-            yield file_format, name
+            yield from [(file_format, name)] if share == 0 else []
             continue
-        lons, grid = raster.lons, _grid(_bands(raster.variable), raster.lons, raster.lats)
+        lons, grid = raster.lons, raster.grid
         n_rows = max(1, strip_pixels // len(lons) >> ALIGNED_LEVELS) << ALIGNED_LEVELS
-        for first in range(0, len(raster.lats), n_rows):
-            rows = slice(first, first + n_rows)
-            lats = raster.lats[rows]
-            yield file_format, name, *grid, first, lons, lats, *pack(raster.values(max_bands, rows), lons, lats)
+        firsts = range(0, len(raster.lats), n_rows)
+        own = firsts[len(firsts) * share // n_shares : len(firsts) * (share + 1) // n_shares]
+        per_read = max(1, PIXELS_PER_READ // (n_rows * len(lons)))
+        for block in (own[start : start + per_read] for start in range(0, len(own), per_read)):
+            values = raster.values(max_bands, slice(block[0], block[-1] + n_rows))
+            for first in block:
+                lats, strip = raster.lats[first : first + n_rows], values[:, first - block[0] :][:, :n_rows]
+                yield file_format, name, *grid, first, lons, lats, *pack(strip, lons, lats)
 
 
 def _all_bands(values: np.ndarray, *_: np.ndarray) -> tuple:
@@ -217,29 +293,18 @@ def _unpack(stored: np.ndarray, raster: Variable) -> np.ndarray:
 
 
 def _is_raster(variable: Variable) -> bool:
-    return variable.values.ndim >= 2 and variable.values.size > 0 and variable.values.dtype.kind != "S"
+    return len(variable.shape) >= 2 and all(variable.shape) and variable.dtype.kind != "S"
 
 
-def _bands(raster: Variable) -> np.ndarray:
-    """The values by band, row and column. If there is a time axis, those of one record."""
-    timed = raster.values.ndim > 3 or (raster.values.ndim == 3 and raster.dimensions[0] == "time")
-    return (raster.values[0] if timed else raster.values).reshape(-1, *raster.values.shape[-2:])
-
-
-def _axes(raster: Variable, variables: dict[str, Variable]) -> list[np.ndarray]:
-    """The cell centres along longitude and latitude; NaN where the file does not give them."""
-    return [
-        variables[name].values.astype(float)
+def _raster(file: pa.NativeFile, variable: Variable, variables: dict[str, Variable]) -> Raster:
+    """The cell centres are NaN where the file does not give them."""
+    lons, lats = (
+        variables[name].read(file, (), 0, length).astype(float)
         if name in variables and variables[name].dimensions == [name]
         else np.full(length, np.nan)
-        for name, length in zip(raster.dimensions[:-3:-1], raster.values.shape[:-3:-1])
-    ]
-
-
-def _grid(bands: np.ndarray, lons: np.ndarray, lats: np.ndarray) -> tuple:
-    steps = [float(axis[1] - axis[0]) if len(axis) > 1 else None for axis in (lons, lats)]
-    origin = [None if step is None else float(axis[0]) - step / 2 for axis, step in zip((lons, lats), steps)]
-    return len(lons), len(lats), len(bands), *origin, *steps
+        for name, length in zip(variable.dimensions[:-3:-1], variable.shape[:-3:-1])
+    )
+    return Raster(file, variable, lons, lats)
 
 
 def _number(raster: Variable, attribute: str, default: float) -> float:

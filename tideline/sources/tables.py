@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideline.functions.jvm import install
 from tideline.runtime import collect_bounded, spread
+from tideline.sinks.tables import load
 
 LAYERS = ("eez", "ebsa", "mpa", "seagrass", "seagrass_zones")
 MAX_SETTINGS = 100_000
@@ -89,6 +90,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
 
+    def optional(self, name: str) -> DataFrame:
+        """A table that a job can do without: it has no rows if it does not exist."""
+        return load(self._spark, f"{self._folder}/{name}.parquet", SCHEMAS[name])
+
     def spread(self, name: str) -> DataFrame:
         """A table whose rows are costly to process, shared among the cores."""
         return spread(self[name])

@@ -1,16 +1,18 @@
-"""GeoPackages and Shapefiles as layers.
+"""GeoPackages, Shapefiles and GeoJSON files as layers, from a file table or a listing.
 
-Each file is decoded in a task. Attributes come as a map of text by lower-case name, because every
-file may have other columns; :func:`tideline.sources.files.typed_attributes` picks from it. A file
-that cannot be read gives one row with a ``problem`` and stops nothing.
+A content in a table is decoded by one task, and a listed file by as many as its size calls for.
+Attributes come as a map of text by lower-case name, because every file may have other columns;
+:func:`tideline.sources.files.typed_attributes` picks from it. A file that cannot be read gives a
+row with a ``problem`` and stops nothing. Its other rows, if any, are not to be trusted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,57 +20,125 @@ from tideline.formats import geopackage, shapefile
 from tideline.functions import geometry as geo
 from tideline.functions import names
 from tideline.runtime import checkpoint
-from tideline.sources.files import expand_rows
+from tideline.sources import geojson
+from tideline.sources.files import deal, expand_rows, file_column, is_listing, with_content
+from tideline.storage import locate, open_file
+
+RANGE_BYTES = 16 << 20
 
 _FEATURE = "problem string, table_name string, fid long, position long, attributes map<string,string>, geometry binary"
 _KEY_RANGE = "table_name string, shape_column string, first_key long, last_key long, first_position long"
+_RECORD = "problem string, record_no int, attributes map<string,string>, geometry binary"
 _SET_MEMBERS = ("shp", "shx", "dbf", "cpg")
 
 
 def read_geopackages(files: DataFrame) -> DataFrame:
-    """The features of all ``.gpkg`` files, with their ``table_name``, ``fid`` and ``position`` by fid."""
-    packages = files.where(F.col("file_path").endswith(".gpkg"))
-    return expand_rows(packages, ["content"], partial(_or_problem, _geopackage_features), _FEATURE)
+    """The features of all ``.gpkg`` files, with their ``table_name``, ``fid`` and ``position`` by fid.
+
+    Listed files on a mounted volume are read by key range. Others are fetched whole, as SQLite needs a real file.
+    """
+    packages = files.where(F.col("file_path").endswith(".gpkg")).select("file_path", file_column(files))
+    if not is_listing(files):
+        return expand_rows(packages, ["content"], partial(_or_problem, _geopackage_features), _FEATURE)
+    is_mounted = F.col("location").rlike("^(file:|/)")
+    remote = files.where(F.col("file_path").endswith(".gpkg") & ~is_mounted)
+    return scan_geopackages(packages.where(is_mounted)).unionByName(read_geopackages(with_content(remote)))
 
 
 def scan_geopackages(paths: DataFrame, features_per_range: int = 5000) -> DataFrame:
-    """Like :func:`read_geopackages`, for files too large for a row, which many tasks then read by key range.
+    """Like :func:`read_geopackages`, with a task for every range of keys.
 
-    Each ``file_path`` must be on a volume that all executors have mounted, as SQLite needs a real file.
+    Each ``location``, or without one each ``file_path``, must be on a volume that all executors have mounted.
     """
-    fields, path = StructType.fromDDL(_KEY_RANGE).names, {"_path": F.col("file_path")}
-    divide = partial(_or_problem, partial(geopackage.key_ranges, size=features_per_range))
-    ranges = checkpoint(expand_rows(paths.withColumns(path), ["_path"], divide, f"problem string, {_KEY_RANGE}"))
+    fields, location = StructType.fromDDL(_KEY_RANGE).names, F.col("location" if is_listing(paths) else "file_path")
+    located = paths.select("file_path", location.alias("location"), location.alias("_planned"))
+    divide = partial(_or_problem, partial(_on_disk, partial(geopackage.key_ranges, size=features_per_range)))
+    ranges = checkpoint(expand_rows(located, ["_planned"], divide, f"problem string, {_KEY_RANGE}"))
     failed = F.col("problem").isNotNull()
-    work = ranges.where(~failed).drop("problem").repartition(max(1, ranges.count())).withColumns(path)
-    features = expand_rows(work, ["_path", *fields], partial(_or_problem, geopackage.read_range), _FEATURE)
-    return features.unionByName(ranges.where(failed).drop(*fields), allowMissingColumns=True)
+    work = ranges.where(~failed).drop("problem").repartition(max(1, ranges.count()))
+    read = partial(_or_problem, partial(_on_disk, geopackage.read_range))
+    features = expand_rows(work, ["location", *fields], read, _FEATURE)
+    return features.unionByName(ranges.where(failed).select("file_path", "problem"), allowMissingColumns=True)
+
+
+def is_shapefile_member() -> Column:
+    """Whether a ``file_path`` is that of a file which reading a Shapefile set needs."""
+    return _extension().isin(*_SET_MEMBERS)
 
 
-def read_shapefiles(files: DataFrame) -> DataFrame:
-    """The live records of all polygon Shapefile sets, by the path of the ``.shp`` and ``record_no``."""
-    extension = F.substring_index("file_path", ".", -1)
+def read_shapefiles(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The live records of all polygon Shapefile sets, by the path of the ``.shp`` and ``record_no``.
+
+    A listed set is cut by its ``.shx`` index into ranges of about ``range_bytes``. Each task then reads its own
+    stretch of the three files, so only paths are shuffled.
+    """
+    file = F.col(file_column(files))
     sets = (
-        files.where(extension.isin(*_SET_MEMBERS))
+        files.where(is_shapefile_member())
         .groupBy(F.concat(names.without_extension("file_path"), F.lit(".shp")).alias("file_path"))
-        .agg(*[F.first(F.when(extension == member, F.col("content")), True).alias(member) for member in _SET_MEMBERS])
-        .where(F.col("shp").isNotNull())
+        .agg(F.struct(*[F.first(F.when(_extension() == name, file), True).alias(name) for name in _SET_MEMBERS]))
+        .toDF("file_path", "members")
+        .where(F.col("members.shp").isNotNull())
     )
-    schema = "problem string, record_no int, attributes map<string,string>, geometry binary"
-    records = expand_rows(sets, _SET_MEMBERS, partial(_or_problem, _shapefile_records), schema)
+    read = partial(_or_problem, _shapefile_records)
+    if is_listing(files):
+        divide = partial(_or_problem, partial(_shapefile_ranges, range_bytes))
+        planned = "problem string, first_record int, n_records int, n_bytes long"
+        ranges = checkpoint(expand_rows(sets.withColumn("_planned", F.col("members")), ["_planned"], divide, planned))
+        failed, inputs = F.col("problem").isNotNull(), ["members", "first_record", "n_records"]
+        work = deal(ranges.where(~failed), F.col("n_bytes"), range_bytes).select("file_path", *inputs)
+        problems = ranges.where(failed).select("file_path", "problem")
+        records = expand_rows(work, inputs, read, _RECORD).unionByName(problems, allowMissingColumns=True)
+    else:
+        records = expand_rows(sets, ["members"], read, _RECORD)
     return records.withColumn("geometry", geo.nest_rings("geometry"))
 
 
+def read_geojson_files(files: DataFrame) -> DataFrame:
+    """The features of all files whose name ends in ``geojson``, by ``position``. Only polygons have a geometry."""
+    named = with_content(files.where(F.col("file_path").endswith("geojson")))
+    documents = geojson.parse_documents(named.select("file_path", F.coalesce("content", F.lit(b"")).alias("body")))
+    rows = geojson.explode_features(documents, keep_empty=True).select(
+        "file_path",
+        F.nullif("verdict", F.lit("ok")).alias("problem"),
+        F.col("feature_no").cast("long").alias("position"),
+        geojson.property_values().alias("attributes"),
+        F.when(F.col("geometry_type").isin(*geojson.POLYGON_TYPES), F.col("geometry")).alias("geometry"),
+    )
+    return rows.where(F.col("problem").isNotNull() | F.col("position").isNotNull())
+
+
+def _extension() -> Column:
+    return F.substring_index("file_path", ".", -1)
+
+
 def _geopackage_features(content: bytes | None) -> list[tuple]:
     return geopackage.read_features(content or b"")
 
 
-def _shapefile_records(*contents: bytes | None) -> list[tuple]:
-    return shapefile.read_records(dict(zip(_SET_MEMBERS, contents)))
+def _on_disk(read: Callable[..., list[tuple]], location: str, *arguments: object) -> list[tuple]:
+    return read(locate(location)[1], *arguments)
+
+
+@contextmanager
+def _opened_set(members: dict[str, bytes | str | None]) -> Iterator[shapefile.Records]:
+    with ExitStack() as stack:
+        present = {name: file for name, file in members.items() if file is not None}
+        yield shapefile.Records({name: stack.enter_context(open_file(file)) for name, file in present.items()})
+
+
+def _shapefile_ranges(range_bytes: int, members: dict) -> list[tuple]:
+    with _opened_set(members) as records:
+        return list(records.ranges(range_bytes))
+
+
+def _shapefile_records(members: dict, *record_range: int) -> Iterator[tuple]:
+    with _opened_set(members) as records:
+        yield from records.read(*record_range)
 
 
-def _or_problem(decode: Callable[..., list[tuple]], *arguments: object) -> list[tuple]:
+def _or_problem(decode: Callable[..., Iterable[tuple]], *arguments: object) -> Iterator[tuple]:
     try:
-        return [(None, *row) for row in decode(*arguments)]
+        yield from ((None, *row) for row in decode(*arguments))
     except ValueError as error:
-        return [(str(error),)]
+        yield (str(error),)

@@ -5,6 +5,7 @@ A table of responses has one row per attempt: ``response_id``, ``url``, ``fetche
 
 from __future__ import annotations
 
+import ftplib
 import html
 import http.client
 import netrc
@@ -25,10 +26,15 @@ from tideline.functions import names
 from tideline.operators.tables import keep_latest
 from tideline.runtime import checkpoint, other_columns
 from tideline.sources.files import expand_rows
+from tideline.storage import Entry
 
 OK = 200
 GONE = (404, 410)
 ATTEMPT_ORDER = ["fetched_at", "response_id"]
+CONNECTIONS = 8
+PIECE_BYTES = 1 << 20
+
+_ABSENCES = (FileNotFoundError, NotADirectoryError, IsADirectoryError, ftplib.error_perm)
 
 # One pass over a page matches comments and raw-text elements whole, so that anchors inside them are
 # skipped, and every other tag whole, so that markup inside its attribute values is skipped too.
@@ -69,14 +75,28 @@ def _decode_entities(hrefs: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(hrefs.offsets, pc.replace_with_mask(hrefs.values, escaped, decoded))
 
 
-def download(urls: DataFrame, connections: int = 8, attempts: int = 3, timeout: float = 60.0) -> DataFrame:
+class TransferError(Exception):
+    """A download that failed. It is named by its ``kind`` alone, as other messages may quote a password."""
+
+    def __init__(self, status: int | None, kind: str) -> None:
+        super().__init__(status, kind)
+        self.status, self.kind = status, kind
+
+    @property
+    def is_final(self) -> bool:
+        """Whether another attempt would get the same answer."""
+        return self.status is not None and self.status < 500 and self.status != http.client.TOO_MANY_REQUESTS
+
+
+def download(urls: DataFrame, connections: int = CONNECTIONS, attempts: int = 3, timeout: float = 60.0) -> DataFrame:
     """Fetch each distinct ``url`` (http, https, ftp or file) and return the responses, with any ``error``.
 
-    A failure is a row and stops nothing. At most ``connections`` downloads run at once, and the result
+    A failure is a row and stops nothing. At most ``connections`` downloads per host run at once, and the result
     is checkpointed so that nothing is fetched twice. FTP logins come from each executor's ``~/.netrc``,
-    and credentials inside URLs are removed from the result.
+    and credentials inside URLs are removed from the result. Bodies too large for a row belong in a
+    :class:`tideline.sinks.landing.Landing`.
     """
-    targets = urls.select(F.col("url").alias("target")).distinct().repartition(connections)
+    targets = in_lanes(urls.select(F.col("url").alias("target")).distinct(), "target", connections)
     fetch = partial(_fetch, attempts=attempts, timeout=timeout)
     responses = expand_rows(
         targets.withColumn("url", names.without_credentials("target")),
@@ -88,25 +108,80 @@ def download(urls: DataFrame, connections: int = 8, attempts: int = 3, timeout:
     return checkpoint(responses.select(F.xxhash64("url", "fetched_at").alias("response_id"), "*"))
 
 
-def _fetch(url: str | None, attempts: int, timeout: float) -> Iterator[tuple]:
-    for attempt in range(attempts):
-        time.sleep(2**attempt - 1)
-        status, body, error = _request(url or "", timeout)
-        yield datetime.now(UTC), status, body, error
-        if status is not None and status < 500 and status != http.client.TOO_MANY_REQUESTS:
-            return
+def in_lanes(requests: DataFrame, url: str, connections: int) -> DataFrame:
+    """Partition requests so that those to one host are in ``connections`` tasks at most, whatever the other hosts."""
+    host = F.lower(F.regexp_extract(names.without_credentials(url), "://([^/]*)", 1))
+    tasks = max(connections, requests.sparkSession.sparkContext.defaultParallelism)
+    lane = F.pmod(F.hash(host), tasks) + F.pmod(F.hash(url), connections)
+    return requests.repartitionById(tasks, F.pmod(lane, tasks))
 
 
-def _request(url: str, timeout: float) -> tuple[int | None, bytes | None, str | None]:
-    """Errors are named by their type alone, because their messages may quote the URL and its password."""
+def stream(url: str, timeout: float) -> Iterator[bytes]:
+    """For use in a task: a body in pieces. Raises :class:`TransferError`, also if it is shorter than declared."""
     try:
         with urllib.request.urlopen(_with_ftp_login(url), timeout=timeout) as response:
-            return response.status or OK, response.read(), None
+            missing = int(response.headers.get("Content-Length") or 0)
+            while piece := response.read(PIECE_BYTES):
+                missing -= len(piece)
+                yield piece
     except urllib.error.HTTPError as error:
-        return error.code, None, type(error).__name__
-    except (OSError, ValueError, http.client.HTTPException, netrc.NetrcParseError) as error:
-        missing = isinstance(getattr(error, "reason", None), FileNotFoundError)
-        return int(http.client.NOT_FOUND) if missing else None, None, type(error).__name__
+        raise TransferError(error.code, type(error).__name__) from None
+    except (ValueError, http.client.HTTPException, netrc.NetrcParseError, *ftplib.all_errors) as error:
+        causes = (getattr(error, "reason", None), error.__cause__)
+        absent = any(isinstance(cause, _ABSENCES) for cause in causes)
+        raise TransferError(int(http.client.NOT_FOUND) if absent else None, type(error).__name__) from None
+    if missing > 0:
+        raise TransferError(None, http.client.IncompleteRead.__name__)
+
+
+def pauses(attempts: int) -> Iterator[int]:
+    """Count attempts, and wait ever longer before each further one."""
+    for attempt in range(attempts):
+        time.sleep(2**attempt - 1)
+        yield attempt
+
+
+def list_ftp_folder(root: str, path: str, timeout: float = 60.0) -> list[Entry]:
+    """For use in a task: all that is directly in a folder below an FTP URL."""
+    parts = urllib.parse.urlsplit(_with_ftp_login(root))
+    with ftplib.FTP(timeout=timeout) as server:
+        server.connect(parts.hostname, parts.port or ftplib.FTP_PORT)
+        server.login(*[urllib.parse.unquote(part or "") for part in (parts.username, parts.password)])
+        server.cwd("." + urllib.parse.unquote(parts.path) + path)
+        try:
+            described = [(name, facts) for name, facts in server.mlsd() if facts["type"].lower() in ("file", "dir")]
+        except ftplib.error_perm:
+            described = [(name, _probe(server, name)) for name in server.nlst() if name not in (".", "..")]
+    return [_ftp_entry(name, facts) for name, facts in described]
+
+
+def _probe(server: ftplib.FTP, name: str) -> dict[str, str]:
+    """Older servers list names only. What can be entered is a folder."""
+    here = server.pwd()
+    try:
+        server.cwd(name)
+    except ftplib.error_perm:
+        return {"type": "file"}
+    server.cwd(here)
+    return {"type": "dir"}
+
+
+def _ftp_entry(name: str, facts: dict[str, str]) -> Entry:
+    modified = datetime.strptime(facts["modify"][:14] + "Z", "%Y%m%d%H%M%S%z") if "modify" in facts else None
+    return Entry(name, facts["type"].lower() == "dir", int(facts["size"]) if "size" in facts else None, modified)
+
+
+def _fetch(url: str | None, attempts: int, timeout: float) -> Iterator[tuple]:
+    for _ in pauses(attempts):
+        try:
+            body = b"".join(stream(url or "", timeout))
+        except TransferError as error:
+            yield datetime.now(UTC), error.status, None, error.kind
+            if error.is_final:
+                return
+        else:
+            yield datetime.now(UTC), OK, body, None
+            return
 
 
 def _with_ftp_login(url: str) -> str:
