@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.queries.test_registry import judge
+from tests.support.borders import contacts
 from tests.support.compare import assert_rows, rows_of
 from tests.support.dataset import grouped
-from tests.support.shapes import rings_of
+from tests.support.shapes import multi, polygon, rings_of
 from tideline.functions import geometry as geo
 from tideline.queries import protection
 from tideline.sinks.vector import exported_files
@@ -248,3 +250,43 @@ def test_nearest_no_take_area(spark, data_dir, data):
         gap, area = min(gaps, key=lambda pair: round(pair[0], 9))
         expected.append((zone.zone_id, area.fid, area.iso3, gap))
     assert_rows(protection.nearest_no_take_area(spark, data_dir), expected)
+
+
+def test_eez_ebsa_shared_borders(spark, data_dir, data, plane, masks, output):
+    expected = []
+    for zone in (row for row in data["eez"] if row.pol_type == "200NM"):
+        met = [site.shape.wkb for site in data["ebsa"] if site.shape.meets(zone.shape)]
+        border, points = contacts(zone.shape.wkb, met) if met else ([], [])
+        if len(spots := np.array([*points, *(end for stretch in border for end in stretch)], float)):
+            figures = float(sum(math.dist(*stretch) for stretch in border)), len(points), *spots.min(0), *spots.max(0)
+            expected.append((zone.fid, zone.geoname, zone.iso_ter1, *figures, not (zone.shape & masks.ebsa).area))
+    assert expected
+    assert_rows(protection.eez_ebsa_shared_borders(spark, data_dir, output), expected)
+    saved = spark.read.parquet(f"{output}/shared_borders").collect()
+    assert sum(plane.read(row.geometry).java.getLength() for row in saved) == pytest.approx(sum(r[3] for r in expected))
+
+
+def test_significant_area_change(spark, data_dir, data, plane, waters, masks, output):
+    def edition(before):
+        attempts = sorted(data["web_responses"], key=lambda row: (row.fetched_at, row.response_id))
+        latest = {row.url: row for row in attempts if row.status in (200, 404, 410) and row.fetched_at.year < before}
+        served = [row for url, row in latest.items() if row.status == 200 and url.endswith("geojson")]
+        judged = [judge(row.body or b"") for row in served]
+        shapes = [feature["geometry"] for _, features in judged for feature in features if feature.get("geometry")]
+        nested = [[shape["coordinates"]] for shape in shapes if shape["type"] == "Polygon"]
+        nested += [shape["coordinates"] for shape in shapes if shape["type"] == "MultiPolygon"]
+        flat = [[[[point[:2] for point in ring[:-1]] for ring in part] for part in parts] for parts in nested]
+        cover = plane.union(plane.read(multi(*[polygon(*part) for part in parts])).repaired for parts in flat)
+        return cover, sum(verdict != "ok" for verdict, _ in judged)
+
+    (old, _), (new, n_unreadable) = edition(2024), edition(9999)
+    expected = []
+    for code, rows in waters.items():
+        was, now = data.union(rows) & old, data.union(rows) & new
+        if code is not None and (was.area or now.area):
+            expected.append((code, *[shape.area for shape in (was, now, now - was, was - now, now - was - masks.any)]))
+    assert_rows(protection.significant_area_change(spark, data_dir, output), expected)
+    assert spark.read.parquet(f"{output}/inputs/new/unreadable_files").count() == n_unreadable
+    for name, place in (("gained", 3), ("lost", 4)):
+        published = spark.table(f"{name}_significant_areas").select("iso_ter1", geo.area("geometry"))
+        assert_rows(published, [(row[0], row[place]) for row in expected if row[place]])

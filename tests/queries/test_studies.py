@@ -1,5 +1,6 @@
 """The studies that start from GIS files, and the layout of the layers that jobs save."""
 
+import json
 import sqlite3
 from contextlib import closing, suppress
 
@@ -53,11 +54,27 @@ def test_protection_study_equals_that_on_the_ingested_sites(spark, data_dir, out
     assert_rows(*[spark.read.parquet(f"{output}/{name}/unreadable_files") for name in ("inputs/ebsa", "sites")])
 
 
+def test_shapefiles_read_by_record_range_equal_those_read_whole(spark, data_dir, output):
+    whole = layers.shapefile_ingest(spark, data_dir, f"{output}/whole")
+    assert_rows(layers.shapefile_range_ingest(spark, data_dir, f"{output}/ranges", range_bytes=20_000), whole)
+    assert_rows(*[spark.read.parquet(f"{output}/{name}/unreadable_files") for name in ("whole", "ranges")])
+
+
+def test_protection_study_from_the_catalog_equals_that_on_its_published_layer(spark, data_dir, output):
+    shares = protection.protection_study_from_catalog(spark, data_dir, output)
+    tables, sites = Tables(spark, data_dir), spark.table("significant_areas").where("geometry_type LIKE '%Polygon'")
+    expected = ProtectionStudy.prepare(tables["eez"], sites, tables["mpa"], tables.settings()).fractions()
+    assert_rows(shares, expected.where("iso_ter1 != 'TOTAL'"))
+    assert spark.table("fully_protected_zones").columns == ["iso_ter1", "geometry"] and shares.count() > 0
+
+
 def test_every_layer_may_be_a_folder_of_gis_files(spark, tmp_path, output):
     waters = frame(spark, "POL_TYPE string, ISO_TER1 string, geometry binary", [("200NM", "AAA", box(0, 0, 4, 4))])
     rows = [("AAA", "All", box(0, 0, 2, 1)), ("AAA", None, box(1, 0, 4, 1))]
     write_shapefiles(waters, f"{tmp_path}/eez")
-    write_shapefiles(layer(spark, [box(0, 0, 9, 2)]), f"{tmp_path}/ebsa")
+    write_shapefiles(layer(spark, [box(0, 0, 9, 1)]), f"{tmp_path}/ebsa")
+    shape = {"type": "Polygon", "coordinates": [[[0, 1], [9, 1], [9, 2], [0, 2], [0, 1]]]}
+    (tmp_path / "ebsa/_more.geojson").write_text(json.dumps({"type": "Feature", "geometry": shape}))
     write_geopackages(frame(spark, "iso3 string, no_take string, geometry binary", rows), f"{tmp_path}/mpa", "sites")
     folders = [f"{tmp_path}/{name}" for name in ("eez", "ebsa", "mpa")]
     assert_rows(studies.protection_study(spark, *folders, StudySettings(), output), [("AAA", 8.0, 2.0, 3.0, 4.0, 0.5)])
@@ -67,7 +84,7 @@ def test_nutrients_are_listed_and_fetched_from_a_url(spark, tmp_path, output):
     for path in ("hindcast/2022/a_202201.nc", "hindcast/2022/a_latest.nc", "hindcast/2022/ab.txt", "hindcast/2021/b"):
         (file := tmp_path / "remote/nutrients" / path).parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(b"abc")
-    report = archive.nutrient_download(spark, write_tables(tmp_path), output, None, [2022], f"file://{tmp_path}/remote")
+    report = archive.nutrient_download(spark, str(tmp_path), output, None, [2022], f"file://{tmp_path}/remote")
     expected = {"2022/a_202201.nc": 3, "late/a_latest.nc": None, "a/ab.txt": None}
     sizes = dict(report.select("remote_path", "n_bytes").collect())
     assert sizes == {f"/nutrients/hindcast/{path}": size for path, size in expected.items()}

@@ -26,6 +26,11 @@ def from_wkt(text: Col) -> Column:
     return call("geom_from_wkt", text)
 
 
+def empty() -> Column:
+    """The shape that covers nothing."""
+    return from_wkt(F.lit("MULTIPOLYGON EMPTY"))
+
+
 def to_wkt(shape: Col) -> Column:
     """Well-known text, for reading shapes by eye."""
     return call("geom_to_wkt", shape)
@@ -36,6 +41,11 @@ def from_geojson(text: Col) -> Column:
     return call("geom_from_geojson", text)
 
 
+def from_stretches(ends: Col) -> Column:
+    """From an array of x, y, end x and end y in turn: a merged MultiLineString, or a MultiPoint if none has length."""
+    return call("geom_from_stretches", ends)
+
+
 def is_readable(shape: Col) -> Column:
     """Whether the bytes are well-formed WKB. Every other function fails on those that are not."""
     return call("geom_is_readable", shape)
@@ -150,6 +160,11 @@ def holds(shape: Col, x: Col, y: Col) -> Column:
     return call("geom_holds", shape, x, y)
 
 
+def encloses(shape: Col, x: Col, y: Col) -> Column:
+    """Whether the point lies in the shape and not on its boundary, judged exactly."""
+    return call("geom_encloses", shape, x, y)
+
+
 def share_edge(a: Col, b: Col) -> Column:
     """Whether the shapes have more in common than single points."""
     return call("geom_share_edge", a, b)

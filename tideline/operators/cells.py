@@ -38,7 +38,7 @@ _AXIS_OFFSET = 1 << (_AXIS_BITS - 1)
 class CellGrid:
     """Square cells of ``size`` degrees, of which the ``quartered`` ones are split into four.
 
-    ``piles`` lists the cells that quartering cannot thin, by the number of tasks that share their joins.
+    ``piles`` lists the cells that quartering cannot thin, by the number of shares that their shapes fill.
     """
 
     size: float = 1.0
@@ -99,7 +99,7 @@ class CellGrid:
         return spark.range(1, numPartitions=1).select(*self._arguments(), piles).toDF("size", "quartered", "piles")
 
     def shares(self, cell: str) -> Column:
-        """The number of tasks that should share the join of the cell in a column."""
+        """The number of shares of the cell in a column, which is 1 unless it is a pile."""
         found = [F.when(F.expr(f"{cell} IN ({str(cells)[1:-1]})"), count) for count, cells in self.piles.items()]
         return F.coalesce(*found, F.lit(1))
 
@@ -108,6 +108,11 @@ class CellGrid:
         pieces = call("geom_cut_valid" if valid else "geom_cut", "geometry", *self._arguments())
         return layer.select(*other_columns(layer, "cell", "geometry", "box", "area"), F.inline(pieces))
 
+    def outlines(self, layer: DataFrame) -> DataFrame:
+        """Per repaired shape and cell, the uncut edges there, packed as ``geometry``, and their ``box``."""
+        outlines = call("geom_outlines", "geometry", *self._arguments())
+        return layer.select(*other_columns(layer, "cell", "geometry", "box"), F.inline(outlines))
+
     def cells_under(self, box: Column) -> Column:
         """An array of the cells that hold a point of the box."""
         return call("geom_cells_under", box, *self._arguments())

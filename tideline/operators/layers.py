@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions import geometry as geo
-from tideline.operators import overlay
+from tideline.operators import borders, overlay
 from tideline.operators.cells import CellGrid
 from tideline.operators.spatial_join import near_pairs
 from tideline.operators.tables import join_null_safe
@@ -85,13 +85,35 @@ def dissolve(layer: DataFrame, by: Sequence[str], max_task_bytes: int = MAX_TASK
     if heavy.isEmpty():
         return in_one_part(shapes)
     large, small = (join_null_safe(shapes, heavy, by, how) for how in ("left_semi", "left_anti"))
-    pieces = checkpoint(overlay.dissolve(CellGrid.fit(large).cut(large), *by))
-    return in_one_part(small).unionByName(overlay.assemble(pieces, by))
+    grid = CellGrid.fit(large)
+    parts = overlay.assemble(checkpoint(overlay.dissolve(grid.cut(large), *by, grid=grid)), by)
+    # A key whose shapes have no area has no pieces, but is a feature all the same.
+    every_key = join_null_safe(heavy.select(*by), parts, by, "left").fillna({"part_no": 0})
+    return in_one_part(small).unionByName(every_key.withColumn("geometry", F.coalesce("geometry", geo.empty())))
 
 
-def dissolved_patches(pieces: DataFrame, *keys: str) -> DataFrame:
+def clip(
+    layer: DataFrame, id_column: str, mask: DataFrame, polygons_only: bool = False, grid: CellGrid | None = None
+) -> DataFrame:
+    """What each shape has in common with the union of a mask, as pieces by ``dimension``.
+
+    Pieces of dimension 2 have an ``area``. Unless ``polygons_only``, there are also the borders, with their
+    ``length``, and the touch points, with ``n_points``, of :mod:`tideline.operators.borders`. No two pieces overlap.
+    """
+    distinct, grid = mask.select("geometry").distinct(), grid or CellGrid.fit(layer, mask)
+    sites = checkpoint(distinct.select(shape_key().alias("site"), geo.repair("geometry").alias("geometry")))
+    mask_pieces = checkpoint(grid.cut(sites, valid=True))
+    inside = overlay.clip(grid.cut(layer.select(id_column, "geometry")), overlay.dissolve(mask_pieces, grid=grid))
+    areas = inside.withColumn("dimension", F.lit(2))
+    if polygons_only:
+        return areas
+    stretches = borders.contacts(layer, id_column, sites, mask_pieces, grid)
+    return areas.unionByName(borders.as_pieces(stretches, id_column, grid), allowMissingColumns=True)
+
+
+def dissolved_patches(pieces: DataFrame, grid: CellGrid, *keys: str) -> DataFrame:
     """The separate polygons of the union in each key and cell, as pieces with boxes of their own."""
-    return overlay.measured(explode_polygons(overlay.dissolve(pieces, *keys))).drop("polygon_no")
+    return overlay.measured(explode_polygons(overlay.dissolve(pieces, *keys, grid=grid))).drop("polygon_no")
 
 
 def feature_areas(layer: DataFrame, by: Sequence[str], name: str = "area") -> DataFrame:
@@ -102,6 +124,6 @@ def feature_areas(layer: DataFrame, by: Sequence[str], name: str = "area") -> Da
 def spatial_semi_join(layer: DataFrame, id_column: str, others: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """The rows, whole and unchanged, that overlap or touch a row of ``others`` with equal ``on`` keys."""
     grid = CellGrid.fit(layer, others)
-    patches = checkpoint(dissolved_patches(grid.cut(others.select(*on, "geometry")), *on))
+    patches = checkpoint(dissolved_patches(grid.cut(others.select(*on, "geometry")), grid, *on))
     met = near_pairs(grid.cut(layer.select(id_column, *on, "geometry")), patches, grid, on)
     return layer.join(met.select(id_column), id_column, "left_semi")

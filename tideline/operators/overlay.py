@@ -2,27 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions import geometry as geo
+from tideline.operators.cells import CellGrid
 from tideline.operators.tables import join_null_safe
-from tideline.runtime import with_costly
+from tideline.runtime import checkpoint, spread_by, with_costly
 
 MAX_PART_BYTES = 8 << 20
+FAN_IN = 4
 
 
-def dissolve(pieces: DataFrame, *keys: str) -> DataFrame:
-    """Unite the pieces of each key and cell, so that overlaps count once."""
-    return measured(pieces.groupBy(*keys, "cell").agg(geo.union_agg("geometry").alias("geometry")))
+def dissolve(pieces: DataFrame, *keys: str, grid: CellGrid = CellGrid()) -> DataFrame:
+    """Unite the pieces of each key and cell, so that overlaps count once. The ``grid``'s piles are united in levels."""
+    return measured(_unite(pieces.select(*keys, "cell", "geometry"), [*keys, "cell"], grid))
 
 
-def masks(pieces: DataFrame, **members: Column) -> DataFrame:
+def masks(pieces: DataFrame, grid: CellGrid, **members: Column) -> DataFrame:
     """One row per cell, with a column per keyword: the union of the pieces that meet its condition."""
-    unions = [geo.union_agg(F.when(member, F.col("geometry"))).alias(name) for name, member in members.items()]
-    return pieces.groupBy("cell").agg(*unions)
+    shapes = [F.when(member, F.col("geometry")).alias(name) for name, member in members.items()]
+    return _unite(pieces.select("cell", *shapes), ["cell"], grid)
+
+
+def union_levels(piled: DataFrame, keys: Sequence[str], grid: CellGrid) -> Iterator[DataFrame]:
+    """The partial unions of piles, level by level, per ``keys`` and ``share``. The last level has one share.
+
+    All other columns are shapes. Copies go first, and the rest is dealt to the pile's shares by hash. Every
+    further level unites ``FAN_IN`` shares, so no union takes more, as ``n_inputs`` shows.
+    """
+    shapes = [name for name in piled.columns if name not in keys]
+    unions = [F.count("*").alias("n_inputs"), *[geo.union_agg(name).alias(name) for name in shapes]]
+    level = piled.distinct().withColumn("share", F.pmod(F.hash(*shapes), grid.shares("cell")))
+    n_shares = max(grid.piles)
+    while True:
+        yield (level := spread_by(level, *keys, "share").groupBy(*keys, "share").agg(*unions))
+        if n_shares == 1:
+            return
+        level, n_shares = level.withColumn("share", F.expr(f"share div {FAN_IN}")), math.ceil(n_shares / FAN_IN)
+
+
+def _unite(shapes: DataFrame, keys: Sequence[str], grid: CellGrid) -> DataFrame:
+    unions = [geo.union_agg(name).alias(name) for name in shapes.columns if name not in keys]
+    if not grid.piles:
+        return shapes.groupBy(*keys).agg(*unions)
+    stored, is_piled = checkpoint(shapes), grid.shares("cell") > 1
+    *_, united = union_levels(stored.where(is_piled), keys, grid)
+    return stored.where(~is_piled).groupBy(*keys).agg(*unions).unionByName(checkpoint(united.select(*shapes.columns)))
 
 
 def with_masks(pieces: DataFrame, cell_masks: DataFrame, how: str = "left", on: Sequence[str] = ()) -> DataFrame:

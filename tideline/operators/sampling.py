@@ -11,25 +11,30 @@ from pyspark.sql import functions as F
 
 from tideline.functions import geometry as geo
 from tideline.operators import overlay
+from tideline.operators.cells import CellGrid
 from tideline.operators.tables import join_null_safe
 from tideline.runtime import checkpoint
 from tideline.sources.files import expand_rows
 
 _GOLDEN_RATIO = (5**0.5 - 1) / 2
 _CROSSINGS_AT_ONCE = 1 << 21
+_SHARD_COORDS = 256
 
 
-def sample_points(pieces: DataFrame, key: str, points: int) -> DataFrame:
+def sample_points(pieces: DataFrame, key: str, points: int, grid: CellGrid = CellGrid()) -> DataFrame:
     """About ``points`` points ``x``, ``y`` per key, spread evenly over the union of its pieces.
 
-    Each cell gets its share by area, and its points are placed inside the shape directly. None is
-    drawn and then thrown away, so a thin or winding shape costs no more than a square.
+    The union is cut into shards of few vertices, because placing points is quadratic in those. Each shard
+    gets its share by area, and its points are placed inside it directly. None is drawn and then thrown
+    away, so a thin or winding shape costs no more than a square.
     """
-    united = checkpoint(overlay.dissolve(pieces, key).where(F.col("area") > 0))
+    shards = F.posexplode(geo.subdivide("geometry", _SHARD_COORDS)).alias("shard", "geometry")
+    cut = overlay.dissolve(pieces, key, grid=grid).select(key, "cell", shards)
+    united = checkpoint(overlay.measured(cut).where(F.col("area") > 0))
     shared = join_null_safe(united, united.groupBy(key).agg(F.sum("area").alias("total")), [key])
 
     def luck(purpose: str) -> Column:
-        return F.xxhash64(F.lit(purpose), key, "cell") / 2.0**64 + 0.5
+        return F.xxhash64(F.lit(purpose), key, "cell", "shard") / 2.0**64 + 0.5
 
     count = F.floor(points * F.col("area") / F.col("total") + luck("count"))
     orders = shared.where(count > 0).select(key, geo.flatten_rings("geometry"), count, luck("x"), luck("y"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tideline.functions import boxes
 from tideline.functions import geometry as geo
 from tideline.operators.cells import CellGrid
-from tideline.runtime import column, spread_by
+from tideline.operators.sweep import sweep_join
+from tideline.runtime import checkpoint_all
 
 
 def candidate_pairs(
@@ -26,8 +27,9 @@ def candidate_pairs(
     ``cell`` is the left piece's and ``other_cell`` the right one's.
     """
     reach = distance + geo.CONTACT
-    probes = left.withColumn("other_cell", F.explode(grid.cells_under(boxes.grow(F.col("box"), reach))))
-    joined = _join_in_cells(probes, right.withColumnRenamed("cell", "other_cell"), grid, on, "other_cell")
+    grown = boxes.grow(F.col("box"), reach)
+    probes = left.withColumn("other_cell", F.explode(grid.cells_under(grown)))
+    joined = _join_in_cells(probes, right.withColumnRenamed("cell", "other_cell"), grid, grown, on, "other_cell")
     return joined.where(boxes.near(F.col("box"), F.col("other_box"), reach))
 
 
@@ -44,11 +46,15 @@ def total_overlap() -> Column:
     return geo.area_or_zero(F.sum(F.when(same_cell, geo.shared_area("geometry", "other_geometry"))))
 
 
+def pairs_in_cells(left: DataFrame, right: DataFrame, grid: CellGrid) -> DataFrame:
+    """Pairs of pieces of one cell whose boxes meet."""
+    return _join_in_cells(left, right, grid, F.col("box")).where(boxes.near(F.col("box"), F.col("other_box")))
+
+
 def shared_areas(left: DataFrame, right: DataFrame, grid: CellGrid, keys: Sequence[str]) -> DataFrame:
     """The ``shared_area`` per combination of ``keys`` from both sides. Shapes that only touch give no row."""
     return (
-        _join_in_cells(left, right, grid)
-        .where(boxes.near(F.col("box"), F.col("other_box")))
+        pairs_in_cells(left, right, grid)
         .groupBy(*keys)
         .agg(F.sum(geo.shared_area("geometry", "other_geometry")).alias("shared_area"))
         .where(F.col("shared_area") >= geo.MIN_AREA)
@@ -60,23 +66,27 @@ def points_in(
 ) -> DataFrame:
     """Each point with the attributes of every piece that holds it, boundary included."""
     spot = boxes.of(F.col(x), F.col(y), F.col(x), F.col(y))
-    placed = points.withColumn("cell", F.explode(grid.cells_under(boxes.grow(spot, geo.CONTACT))))
+    reach = boxes.grow(spot, geo.CONTACT)
+    placed = points.withColumn("cell", F.explode(grid.cells_under(reach)))
     return (
-        _join_in_cells(placed, pieces, grid, on)
+        _join_in_cells(placed, pieces, grid, reach, on)
         .where(boxes.near(spot, F.col("other_box"), geo.CONTACT) & geo.holds("other_geometry", x, y))
         .drop("cell", "other_geometry", "other_box", "other_area")
     )
 
 
 def _join_in_cells(
-    left: DataFrame, right: DataFrame, grid: CellGrid, on: Sequence[str] = (), cell: str = "cell"
+    left: DataFrame, right: DataFrame, grid: CellGrid, reach: Column, on: Sequence[str] = (), cell: str = "cell"
 ) -> DataFrame:
-    """An equi-join in which the left rows of a pile are dealt to several tasks, and each gets all its right rows."""
+    """At least the pairs of a cell in which the left row's ``reach`` meets the right one's box.
+
+    An ordinary cell has few enough rows to pair them all. Those of a pile are paired by a sweep.
+    """
     others = right.withColumnsRenamed({name: f"other_{name}" for name in ("geometry", "box", "area")})
+    keys = [*on, cell]
     if not grid.piles:
-        return left.join(others, [*on, cell])
-    content = [column(name) for name, kind in left.dtypes if "map<" not in kind]
-    dealt = left.withColumn("_share", F.pmod(F.hash(*content), grid.shares(cell)))
-    copied = others.withColumn("_share", F.explode(F.sequence(F.lit(0), grid.shares(cell) - 1)))
-    keys = [*on, cell, "_share"]
-    return spread_by(dealt, *keys).join(copied, keys).drop("_share")
+        return left.join(others, keys)
+    (left, others), is_piled = checkpoint_all(left, others), grid.shares(cell) > 1
+    margins = boxes.grow(reach, geo.CONTACT), F.col("other_box")
+    piled = sweep_join(left.where(is_piled), others.where(is_piled), keys, *margins)
+    return left.where(~is_piled).join(others.where(~is_piled), keys).unionByName(piled)

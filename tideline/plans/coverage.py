@@ -31,7 +31,8 @@ def site_protection(ebsa: DataFrame, eez: DataFrame, mpa: DataFrame) -> DataFram
     grid = CellGrid.fit(ebsa, waters, mpa)
     reserves = layers.distinct_shapes(mpa.withColumnRenamed("fid", "reserve"), "reserve", ["no_take"])
     sites, reserves = checkpoint_all(grid.cut(ebsa.select("fid", "name", "geometry")), grid.cut(reserves))
-    cover = overlay.masks(grid.cut(waters), national_area=F.lit(True)).join(_protection_masks(reserves), "cell", "full")
+    national = overlay.masks(grid.cut(waters), grid, national_area=F.lit(True))
+    cover = national.join(_protection_masks(reserves, grid), "cell", "full")
     counts = (
         shared_areas(sites, reserves, grid, ["fid", "reserve", "n_copies"])
         .groupBy("fid")
@@ -57,9 +58,9 @@ def site_protection(ebsa: DataFrame, eez: DataFrame, mpa: DataFrame) -> DataFram
 def km2_by_region(ebsa: DataFrame, mpa: DataFrame) -> DataFrame:
     """Significant and protected square kilometres per sea region and in total, true at every latitude."""
     grid = CellGrid.fit(ebsa, mpa)
-    regions = overlay.dissolve(grid.cut(ebsa.select(_region(), "geometry")), "region")
+    regions = overlay.dissolve(grid.cut(ebsa.select(_region(), "geometry")), "region", grid=grid)
     everything = overlay.dissolve(regions).withColumn("region", F.lit(TOTAL))
-    cover = _protection_masks(grid.cut(mpa))
+    cover = _protection_masks(grid.cut(mpa), grid)
     return (
         overlay.covered_areas(regions.unionByName(everything), cover, ["region"], geo.area_km2)
         .toDF("region", "ebsa_km2", "full_km2", "any_km2")
@@ -76,7 +77,7 @@ def estimate_by_region(ebsa: DataFrame, mpa: DataFrame, points: int = 12_000) ->
     grid = CellGrid.fit(ebsa, mpa)
     sites = with_total(checkpoint(grid.cut(ebsa.select("fid", _region(), "geometry"))), "region")
     sample, reserves = checkpoint_all(
-        sample_points(sites, "region", points), grid.cut(layers.distinct_shapes(mpa, "fid", ["no_take"]))
+        sample_points(sites, "region", points, grid), grid.cut(layers.distinct_shapes(mpa, "fid", ["no_take"]))
     )
     protected = points_in(sample, reserves, grid).groupBy(*sample.columns).agg(F.bool_or(is_full()).alias("full"))
     shares = (
@@ -96,8 +97,8 @@ def unprotected_gaps(eez: DataFrame, ebsa: DataFrame, mpa: DataFrame, output: st
     waters = territory_waters(eez).select("iso_ter1", "geometry")
     grid = CellGrid.fit(waters, ebsa, mpa)
     sites = grid.cut(ebsa.select(F.col("fid").alias("ebsa_fid"), "geometry"))
-    shared = overlay.clip(sites, overlay.dissolve(grid.cut(waters), "iso_ter1"))
-    covered = overlay.with_masks(shared, overlay.masks(grid.cut(mpa), protected=F.lit(True)))
+    shared = overlay.clip(sites, overlay.dissolve(grid.cut(waters), "iso_ter1", grid=grid))
+    covered = overlay.with_masks(shared, overlay.masks(grid.cut(mpa), grid, protected=F.lit(True)))
     remainders = with_costly(covered, gap=geo.difference("geometry", "protected"))
     pieces = checkpoint(
         remainders.select(*keys, "cell", "area", F.col("gap").alias("geometry"), geo.area("gap").alias("gap_area"))
@@ -125,10 +126,10 @@ def growth_by_year(mpa: DataFrame, ebsa: DataFrame) -> DataFrame:
         "iso3", F.greatest("status_yr", F.lit(0)).alias("status_yr"), "geometry"
     )
     grid = CellGrid.fit(dated, ebsa)
-    significant = overlay.dissolve(grid.cut(ebsa.select("geometry")))
+    significant = overlay.dissolve(grid.cut(ebsa), grid=grid)
     in_cell = Window.partitionBy("iso3", "cell").orderBy("status_yr")
     gains = (
-        overlay.clip(overlay.dissolve(grid.cut(dated), *keys), significant)
+        overlay.clip(overlay.dissolve(grid.cut(dated), *keys, grid=grid), significant)
         .withColumn("covered", geo.area(geo.union_agg("geometry").over(in_cell)))
         .withColumn("gain", F.greatest(F.col("covered") - F.lag("covered", 1, 0.0).over(in_cell), F.lit(0.0)))
         .groupBy(*keys)
@@ -149,9 +150,9 @@ def map_cells(ebsa: DataFrame, mpa: DataFrame, size: float = 0.25) -> DataFrame:
     """Significant and protected area per map cell of ``size`` degrees, which must be a power of two."""
     grid = CellGrid.fit(ebsa, mpa, size=size)
     x, y = base_position(F.col("cell"))
-    significant = overlay.dissolve(grid.cut(ebsa.select("geometry"))).withColumns({"cell_x": x, "cell_y": y})
+    significant = overlay.dissolve(grid.cut(ebsa), grid=grid).withColumns({"cell_x": x, "cell_y": y})
     return (
-        overlay.covered_areas(significant, _protection_masks(grid.cut(mpa)), ["cell_x", "cell_y"])
+        overlay.covered_areas(significant, _protection_masks(grid.cut(mpa), grid), ["cell_x", "cell_y"])
         .withColumnRenamed("area", "ebsa_area")
         .where(F.col("ebsa_area") > 0)
         .withColumn("any_frac", F.col("any_area") / F.col("ebsa_area"))
@@ -162,8 +163,9 @@ def habitat_protection(beds: DataFrame, mpa: DataFrame, ebsa: DataFrame, countri
     """Per country, the area of its seagrass and how much of it is protected and is significant."""
     beds = beds.where(F.col("iso3").isin(list(countries))).select("iso3", "geometry")
     grid = CellGrid.fit(beds, mpa, ebsa)
-    cover = _protection_masks(grid.cut(mpa)).join(overlay.masks(grid.cut(ebsa), ebsa_area=F.lit(True)), "cell", "full")
-    areas = overlay.covered_areas(overlay.dissolve(grid.cut(beds), "iso3"), cover, ["iso3"])
+    significant = overlay.masks(grid.cut(ebsa), grid, ebsa_area=F.lit(True))
+    cover = _protection_masks(grid.cut(mpa), grid).join(significant, "cell", "full")
+    areas = overlay.covered_areas(overlay.dissolve(grid.cut(beds), "iso3", grid=grid), cover, ["iso3"])
     return (
         from_values(beds.sparkSession, "iso3", countries)
         .join(areas.withColumnRenamed("area", "bed_area"), "iso3", "left")
@@ -175,15 +177,15 @@ def habitat_protection(beds: DataFrame, mpa: DataFrame, ebsa: DataFrame, countri
 def zone_shares(zones: DataFrame, mpa: DataFrame, ebsa: DataFrame) -> DataFrame:
     """Per zone with area, its ``protected_frac`` and its ``ebsa_frac``."""
     grid = CellGrid.fit(zones, mpa, ebsa)
-    protected = overlay.masks(grid.cut(mpa), protected=F.lit(True))
-    cover = protected.join(overlay.masks(grid.cut(ebsa), ebsa=F.lit(True)), "cell", "full")
+    protected = overlay.masks(grid.cut(mpa), grid, protected=F.lit(True))
+    cover = protected.join(overlay.masks(grid.cut(ebsa), grid, ebsa=F.lit(True)), "cell", "full")
     return overlay.covered_areas(grid.cut(zones), cover, ["zone_id"]).select(
         "zone_id", *[F.try_divide(name, "area").alias(f"{name}_frac") for name in ("protected", "ebsa")]
     )
 
 
-def _protection_masks(reserves: DataFrame) -> DataFrame:
-    return overlay.masks(reserves, full_area=is_full(), any_area=F.lit(True))
+def _protection_masks(reserves: DataFrame, grid: CellGrid) -> DataFrame:
+    return overlay.masks(reserves, grid, full_area=is_full(), any_area=F.lit(True))
 
 
 def _region() -> Column:

@@ -46,8 +46,8 @@ def protection_class() -> Column:
 
 def zone_pieces(waters: DataFrame, ebsa: DataFrame, grid: CellGrid) -> DataFrame:
     """Every territory's zone, as one piece per ``iso_ter1`` and cell."""
-    territories = overlay.dissolve(grid.cut(waters.select("iso_ter1", "geometry")), "iso_ter1")
-    significant = overlay.dissolve(grid.cut(ebsa.select("geometry")))
+    territories = overlay.dissolve(grid.cut(waters.select("iso_ter1", "geometry")), "iso_ter1", grid=grid)
+    significant = overlay.dissolve(grid.cut(ebsa.select("geometry")), grid=grid)
     return overlay.clip(territories, significant).where(F.col("area") >= geo.MIN_AREA)
 
 
@@ -98,7 +98,8 @@ class ProtectionStudy:
     def fractions(self) -> DataFrame:
         """Per territory, and as ``TOTAL`` for the union of all zones, the area and how much of it is protected."""
         everything = overlay.dissolve(self.zones).withColumn("iso_ter1", F.lit(TOTAL))
-        cover = overlay.masks(self.matched(), full_area=is_full(), part_area=~is_full(), any_area=F.lit(True))
+        classes = {"full_area": is_full(), "part_area": ~is_full(), "any_area": F.lit(True)}
+        cover = overlay.masks(self.matched(), self.grid, **classes)
         return (
             overlay.covered_areas(self.zones.unionByName(everything), cover, ["iso_ter1"])
             .withColumnRenamed("area", "ebsa_area")
@@ -112,7 +113,7 @@ class ProtectionStudy:
         """
         keys = ["iso3", "protection_class"]
         matched = checkpoint(self.matched().withColumn("protection_class", protection_class()))
-        national = overlay.dissolve(matched, *keys)
+        national = overlay.dissolve(matched, *keys, grid=self.grid)
         worldwide = overlay.dissolve(national, "protection_class").withColumn("iso3", F.lit(TOTAL))
         shapes = overlay.assemble(checkpoint(national.unionByName(worldwide)), keys)
         counts = (
@@ -138,6 +139,7 @@ def protection_overlay(
     Returns the area per territory and protection. The repaired protected areas and the zones are
     saved on the way, and ``resume`` continues from them after a stop. With ``hide_patched``,
     waters whose code was patched still match protected areas, but are left out of the results.
+    The two protected layers have ``iso_ter1`` and ``geometry`` alone, and several rows for a very large territory.
     """
     spark = eez.sparkSession
     steps = Steps(spark, output, resume)
@@ -149,10 +151,12 @@ def protection_overlay(
 
     def protected_pieces() -> DataFrame:
         matched = ProtectionStudy(grid, zones, checkpoint(area_pieces(valid, grid, valid=True))).matched()
-        return overlay.clip(shown, overlay.dissolve(matched.withColumn("protection", protection()), "protection"))
+        classified = matched.withColumn("protection", protection())
+        return overlay.clip(shown, overlay.dissolve(classified, "protection", grid=grid))
 
-    def release(name: str, pieces: DataFrame) -> DataFrame:
-        layer = publish(overlay.assemble(pieces, ["iso_ter1"]), name, output)
+    def release(name: str, pieces: DataFrame, *attributes: str) -> DataFrame:
+        parts = overlay.assemble(pieces, ["iso_ter1"])
+        layer = publish(parts.select("iso_ter1", *attributes, "geometry"), name, output)
         write_geopackages(layer, f"{output}/{name}_geopackage", name)
         return layer
 
@@ -161,7 +165,7 @@ def protection_overlay(
         spark,
         partial(release, "fully_protected_zones", protected.where(F.col("protection") == FULL)),
         partial(release, "partly_protected_zones", protected.where(F.col("protection") == PARTIAL)),
-        partial(release, "territory_zones", shown),
+        partial(release, "territory_zones", shown, "part_no"),
         partial(save, uncoded_waters(eez, settings), f"{output}/uncoded_zones"),
     )
     both = full.withColumn("protection", F.lit(FULL)).unionByName(part.withColumn("protection", F.lit(PARTIAL)))
@@ -220,7 +224,7 @@ class ProtectionLedger:
         study = ProtectionStudy(self._grid, self._zones, checkpoint(area_pieces(unseen, self._grid)))
         matched = checkpoint(study.matched())
         earlier = self._read("gains", self._GAINS).where(F.col("batch") != batch).join(matched, "cell", "left_semi")
-        covered = overlay.clip(self._zones, overlay.dissolve(matched))
+        covered = overlay.clip(self._zones, overlay.dissolve(matched, grid=self._grid))
         gained = overlay.erase(covered, overlay.dissolve(earlier, "iso_ter1"), ["iso_ter1"])
         save(gained, f"{self._folder}/gains/batch={batch}")
         save(matched.select("fid", "iso3").distinct(), matches_path)

@@ -7,12 +7,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions import boxes
 from tideline.functions import geometry as geo
 from tideline.operators import layers, overlay
 from tideline.operators.cells import CellGrid
 from tideline.operators.spatial_join import near_pairs, shared_areas, total_overlap
 from tideline.operators.tables import exclude, fill_from_lookup, first_non_null, from_values, join_null_safe
-from tideline.runtime import checkpoint_all
+from tideline.runtime import checkpoint, checkpoint_all
 from tideline.sinks.tables import save, save_all
 from tideline.sources.tables import StudySettings
 
@@ -76,13 +77,14 @@ def clip_to_significant_areas(eez: DataFrame, ebsa: DataFrame, output: str) -> D
     )
     met = near_pairs(zones, sites, grid).select("fid", "site", "n_copies").distinct()
     counts, inside = checkpoint_all(
-        met.groupBy("fid").agg(F.sum("n_copies").alias("n_ebsa")), overlay.clip(zones, overlay.dissolve(sites))
+        met.groupBy("fid").agg(F.sum("n_copies").alias("n_ebsa")),
+        overlay.clip(zones, overlay.dissolve(sites, grid=grid)),
     )
     selected = eez.drop("geometry").join(counts, "fid")
     clipped = (
         _labels(selected)
         .join(overlay.assemble(inside, ["fid"]), "fid", "left")
-        .withColumn("geometry", F.coalesce("geometry", geo.from_wkt(F.lit("MULTIPOLYGON EMPTY"))))
+        .withColumn("geometry", F.coalesce("geometry", geo.empty()))
         .fillna({"part_no": 0})
     )
     areas = layers.feature_areas(save(clipped, f"{output}/clipped_zones"), ["fid"], "clipped_area")
@@ -90,6 +92,30 @@ def clip_to_significant_areas(eez: DataFrame, ebsa: DataFrame, output: str) -> D
     return save(totals, f"{output}/clipped_zone_totals")
 
 
+def shared_borders(eez: DataFrame, ebsa: DataFrame, output: str) -> DataFrame:
+    """The lines and points at which significant areas only border a 200-mile zone, saved as ``shared_borders``.
+
+    Returns ``shared_border_totals``: per zone that has any, their length, number and bounds, and whether
+    it is ``border_only``, so shares no area at all.
+    """
+    zones = exclusive_zones(eez)
+    labels, pieces = zones.select("fid", "geoname", "iso_ter1"), checkpoint(layers.clip(zones, "fid", ebsa))
+    is_contact = F.col("dimension") < 2
+    figures = pieces.groupBy("fid").agg(
+        F.zeroifnull(F.sum("length")).alias("border_length"),
+        F.sum("n_points").alias("n_points"),
+        boxes.enclosing(F.when(is_contact, F.col("box"))).alias("box"),
+        (geo.area_or_zero(F.sum("area")) == 0).alias("border_only"),
+    )
+    bordered = labels.join(figures.where(F.col("n_points").isNotNull()), "fid")
+    kind = F.when(F.col("dimension") == 1, "border").otherwise("touch_points").alias("kind")
+    return save_all(
+        output,
+        shared_borders=labels.join(pieces.where(is_contact).select("fid", kind, "cell", "geometry"), "fid"),
+        shared_border_totals=bordered.select(*labels.columns, "border_length", "n_points", "box.*", "border_only"),
+    )[1]
+
+
 def audit_exclusions(eez: DataFrame, ebsa: DataFrame, excluded: Collection[str]) -> DataFrame:
     """Check the hand-kept list of 200-mile zones that are left out for only bordering a significant area.
 
@@ -98,9 +124,9 @@ def audit_exclusions(eez: DataFrame, ebsa: DataFrame, excluded: Collection[str])
     """
     zones = exclusive_zones(eez).where(F.col("geoname").isNotNull()).select("geoname", "geometry")
     grid = CellGrid.fit(zones, ebsa)
-    significant = overlay.dissolve(grid.cut(ebsa.select("geometry")))
+    significant = overlay.dissolve(grid.cut(ebsa.select("geometry")), grid=grid)
     met = (
-        near_pairs(overlay.dissolve(grid.cut(zones), "geoname"), significant, grid)
+        near_pairs(overlay.dissolve(grid.cut(zones), "geoname", grid=grid), significant, grid)
         .groupBy("geoname")
         .agg(total_overlap().alias("ebsa_area"))
     )

@@ -71,7 +71,7 @@ def dissolve_to_polygons(layer: DataFrame, output: str) -> DataFrame:
     """
     grid = CellGrid.fit(layer)
     pieces = checkpoint(grid.cut(layers.distinct_shapes(layer, "fid").drop("shape_key")))
-    patches = checkpoint(layers.dissolved_patches(pieces).withColumn("patch", F.monotonically_increasing_id()))
+    patches = checkpoint(layers.dissolved_patches(pieces, grid).withColumn("patch", F.monotonically_increasing_id()))
     patches, members = checkpoint_all(_join_at_seams(patches, grid), _members(pieces, patches, grid))
     sources = (
         members.join(patches.select("patch", "polygon"), "patch")

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import layers
 from tideline.operators.proximity import nearest
-from tideline.plans import coverage, protection, studies, territories
+from tideline.plans import coverage, editions, protection, studies, territories
 from tideline.plans.protection import ProtectionLedger, ProtectionStudy
-from tideline.runtime import new_folder
+from tideline.queries.registry import area_catalog_ingest
+from tideline.runtime import new_folder, together
+from tideline.sinks.vector import layer_folder
 from tideline.sources.tables import Tables
+from tideline.sources.vector import is_shapefile_member
 
 
 def protected_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +42,42 @@ def protection_study_from_gis_files(
 ) -> DataFrame:
     """The protection study on significant areas that come as Shapefiles. Any layer may be a folder of GIS files."""
     tables = Tables(spark, data_dir)
-    shapefiles = tables["source_files"].where(~F.col("file_path").endswith(".gpkg"))
+    shapefiles = tables["source_files"].where(is_shapefile_member())
     sources = eez_folder or tables["eez"], ebsa_folder or shapefiles, mpa_folder or tables["mpa"]
     return studies.protection_study(spark, *sources, tables.settings(), output or new_folder(spark))
 
 
+def protection_study_from_catalog(
+    spark: SparkSession, data_dir: str, output: str | None = None, live: bool = False
+) -> DataFrame:
+    """From the registry to protected shares: merge its documents into Shapefiles, and run the study on those."""
+    output = output or new_folder(spark)
+    area_catalog_ingest(spark, data_dir, f"{output}/catalog", live=live)
+    merged = layer_folder(f"{output}/catalog/shapefiles")
+    return protection_study_from_gis_files(spark, data_dir, output, ebsa_folder=merged)
+
+
+def significant_area_change(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    old_edition: str | None = None,
+    new_edition: str | None = None,
+    since: datetime = datetime(2024, 1, 1, tzinfo=UTC),
+) -> DataFrame:
+    """What each territory gained and lost between two folders of GeoJSON files, by default those of two crawls."""
+    tables, output = Tables(spark, data_dir), output or new_folder(spark)
+
+    def edition(given: str | None, name: str, before: datetime | None) -> str:
+        if not given:
+            editions.land_edition(tables["web_responses"], f"{output}/editions/{name}", before)
+        return given or f"{output}/editions/{name}"
+
+    folders = together(spark, partial(edition, old_edition, "old", since), partial(edition, new_edition, "new", None))
+    others = tables.spread("eez"), tables.spread("mpa"), tables.settings()
+    return editions.compare_editions(spark, *folders, *others, output)
+
+
 def mpa_zone_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each protected area's class, and whether it meets the significant waters of its own territory."""
     tables = Tables(spark, data_dir)
@@ -96,6 +131,12 @@ def eez_ebsa_clip(spark: SparkSession, data_dir: str, output: str | None = None)
     return clipped.select("fid", "geoname", "pol_type", "iso_ter1", "n_ebsa", "clipped_area", "border_only")
 
 
+def eez_ebsa_shared_borders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Map and measure the lines and points at which significant areas only border a maritime zone."""
+    tables = Tables(spark, data_dir)
+    return territories.shared_borders(tables.spread("eez"), tables["ebsa"], output or new_folder(spark))
+
+
 def ebsa_site_protection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each significant area is national waters, high seas and protected."""
     eez, ebsa, mpa = _layers(Tables(spark, data_dir))
