@@ -1,6 +1,10 @@
+import math
+import re
+from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,10 +36,47 @@ def test_held_out_grades_are_predicted(graded):
     assert np.mean([abs(row.expected_severity - grade) for row, grade in zip(rows, grades[600:])]) < 0.1
 
 
-def test_thresholds_without_features_are_the_log_odds_of_the_grades():
-    none, grades = np.zeros(0, np.int64), np.repeat([0, 1, 2], [50, 30, 20])
-    model = toxicity.fit(toxicity.Examples(none, none, none, none, np.ones(100), grades))
-    assert model.thresholds == pytest.approx([0, np.log(4)], abs=0.01)
+def test_thresholds_without_features_are_the_log_odds_of_the_grades(spark):
+    docs = documents(spark, [str(number) for number in range(100)])
+    labels = frame(spark, LABELS, list(enumerate(np.repeat([0, 1, 2], [50, 30, 20]).tolist())))
+    assert toxicity.fit(toxicity.gather_examples(docs, labels)).thresholds == pytest.approx([0, np.log(4)], abs=0.01)
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark, graded):
+    model, random = graded[2], Random(4)
+    weights = dict(zip(model.features.tolist(), model.weights))
+
+    def expected_severity(text):
+        words = re.findall(r"[^\W\d_]+", text.lower())
+        count, odds = math.ceil(len(words) / toxicity.PASSAGE_WORDS), []
+        for number in range(count):
+            own = [word for place, word in enumerate(words) if place * count // len(words) == number]
+            uses = Counter(toxicity.word_features(pa.array(own))[0].ravel().tolist())
+            score = sum(weights.get(feature, 0) * math.sqrt(n) for feature, n in uses.items())
+            odds.append(math.exp(score / (1 + len(own) / 200) ** 0.25))
+        return sum(1 / (1 + math.exp(threshold) / np.mean(odds)) for threshold in model.thresholds)
+
+    texts = [f"{prose(random, size)} Été—{word.upper()}!" for size in (5, 599, 2000) for word in ("wuff", "zorv", "ok")]
+    found = [row.expected_severity for row in by_id(model.score(documents(spark, texts)))]
+    assert found == pytest.approx(list(map(expected_severity, texts)), rel=1e-5)
+
+
+def test_typography_and_length_change_no_verdict(spark, graded):
+    book, insult = prose(Random(5), 100_000), "ba qqex ko quvv qqex"
+    quoted = " ".join(f"“{word}”" for word in insult.split())
+    texts = [insult, quoted, insult.replace(" ", "\N{NO-BREAK SPACE}"), f"{book} {insult} {book}", book]
+    assert [row.toxic for row in by_id(graded[2].score(documents(spark, texts)))] == [True] * 4 + [False]
+
+
+def test_a_large_vocabulary_of_abuse_is_learnt_whole(spark):
+    # Made-up abuse again, here 1,500 unrelated words.
+    random = Random(6)
+    abuse = ["".join(random.choices("cfhjqvwxyz", k=8)) for _ in range(1500)]
+    texts = [" ".join([prose(random, 12), *random.choices(abuse, k=3 * (number % 2))]) for number in range(9000)]
+    docs, labels = documents(spark, texts), frame(spark, LABELS, [(number, number % 2) for number in range(8000)])
+    model = toxicity.fit(toxicity.gather_examples(docs, labels))
+    flags = [row.toxic for row in by_id(model.score(docs.where("doc_id >= 8000")))]
+    assert np.mean(flags[1::2]) > 0.95 and np.mean(flags[0::2]) < 0.01
 
 
 def test_held_out_flags_of_the_corpus(spark, data_dir):
@@ -67,8 +108,8 @@ def test_odd_texts_repeats_and_clashing_columns(spark, graded):
 def test_odd_labels_and_the_bound_on_examples(spark, graded):
     docs = frame(spark, DOCUMENTS, [(1, "a", None), (1, "b", None), (2, "b", None), (3, None, None), (None, "c", None)])
     labels = frame(spark, LABELS, [(1, 0), (1, 2), (2, 1), (3, 0), (4, 1), (None, 1), (5, None)])
-    assert sorted(toxicity.gather_examples(docs, labels).grades) == [0, 2]
+    assert sorted(row.grade for row in toxicity.gather_examples(docs, labels).collect()) == [0, 2]
     harmless = toxicity.fit(toxicity.refine_grades(toxicity.gather_examples(docs, labels.limit(0)), 3))
     assert not any(row.toxic for row in harmless.score(docs).collect())
-    bounded = toxicity.gather_examples(graded[0], frame(spark, LABELS, list(enumerate(graded[1]))), "grade", 50, 5)
-    assert (len(bounded.grades), len(bounded.features)) == (50, 5)
+    bounded = toxicity.gather_examples(graded[0], frame(spark, LABELS, list(enumerate(graded[1]))), "grade", 50)
+    assert bounded.count() == 50

@@ -2,11 +2,19 @@
 
 One weight vector gives a text a score, and P(grade > k) = sigmoid(score - threshold[k]) for rising
 thresholds. The features are hashed words and word beginnings, which also catch unseen inflections.
+
+A text is cut into passages of a bounded length, and its odds are the mean of theirs. So length alone
+adds nothing, and one abusive passage still stands out in a book.
+
+Every feature may get a weight, but the penalty leaves most at 0. Training therefore alternates: the
+executors sum the gradient of all features, and the driver fits those that repay their penalty.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,36 +22,80 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.batches import list_array, owners, text_of, with_computed
+from tideline.llm.batches import list_array, offsets_of, owners, ranges, text_of, with_computed
 from tideline.llm.optimize import bounded_sample, minimize, sigmoid
-from tideline.llm.words import Words, distinct_per_text, hash_spans, is_letter, mix
+from tideline.llm.words import Words, hash_spans, is_letter, mix
 from tideline.runtime import checkpoint
 
 MAX_LABELLED_ROWS = 20_000
-MAX_FEATURES = 2048
+PASSAGE_WORDS = 600
 
 _FEATURE_BITS = 24
 _PREFIX_BYTES = (4, 6)
-_LEAST_FLAGGED = 2
-_STEPS = 300
+_STEPS = 150
+_FIRST_ENTRANTS = 256
+_TEXTS_AT_ONCE = 1000
+_NOT_A_LETTER = r"[^\x00-\x7F\pL\pM]"
 _SCORES = "toxic boolean, toxic_probability double, expected_severity double, severity_grade int"
+_MATRIX = "n_passages int, passages array<int>, features array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
-class Examples:
-    """Labelled texts as a sparse matrix: text ``rows[i]`` has ``features[columns[i]]`` ``counts[i]`` times."""
+class Matrix:
+    """Texts as sparse rows: passage ``rows[i]`` has ``values[i]`` of ``features[i]``. Every text has a passage."""
 
-    features: np.ndarray
+    n_passages: np.ndarray
     rows: np.ndarray
-    columns: np.ndarray
-    counts: np.ndarray
-    n_words: np.ndarray
-    grades: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of_texts(cls, texts: pa.Array) -> Matrix:
+        """Cut every text into passages of equal length, and count the features of each."""
+        features, n_words = word_features(texts)
+        n_passages, text = np.maximum(-(-n_words // PASSAGE_WORDS), 1), owners(n_words)
+        places = ranges(np.zeros_like(n_words), n_words)
+        passage = offsets_of(n_passages)[text] + places * n_passages[text] // n_words[text]
+        cells, counts = np.unique(passage[:, None] << 32 | features, return_counts=True)
+        # Between presence and density: length weakens a hit, but only slowly.
+        values = np.sqrt(counts) * ((1 + np.bincount(passage) / 200) ** -0.25)[cells >> 32]
+        return cls(n_passages, cells >> 32, (cells & 0xFFFFFFFF).astype(np.int32), values.astype(np.float32))
+
+    @classmethod
+    def of_columns(cls, table: pa.Table | pa.RecordBatch) -> Matrix:
+        """The reverse of :meth:`columns`."""
+        passages, *entries = (pc.list_flatten(table[name]).to_numpy() for name in ("passages", "features", "values"))
+        n_passages, sizes = table["n_passages"].to_numpy(), pc.list_value_length(table["values"]).to_numpy()
+        return cls(n_passages, passages + np.repeat(offsets_of(n_passages)[:-1], sizes), *entries)
+
+    def columns(self) -> dict:
+        """A row per text."""
+        text = owners(self.n_passages)[self.rows]
+        passages = (self.rows - offsets_of(self.n_passages)[text]).astype(np.int32)
+        sizes = np.bincount(text, minlength=len(self.n_passages))
+        lists = {"passages": passages, "features": self.features, "values": self.values}
+        return {"n_passages": self.n_passages.astype(np.int32)} | {n: list_array(v, sizes) for n, v in lists.items()}
+
+    def narrowed(self, wanted: np.ndarray) -> Matrix:
+        """Only the wanted features, each named by its place among them."""
+        places = pc.index_in(self.features, value_set=pa.array(wanted, pa.int32())).fill_null(-1).to_numpy()
+        return Matrix(self.n_passages, *[entries[places >= 0] for entries in (self.rows, places, self.values)])
+
+    def scores(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of a narrowed matrix: each text's score, and the share that each passage has in its text's odds."""
+        text, firsts = owners(self.n_passages), offsets_of(self.n_passages)[:-1]
+        own = np.bincount(self.rows, weights[self.features] * self.values, len(text)).astype(float)
+        totals = np.logaddexp.reduceat(own, firsts)
+        return totals - np.log(self.n_passages), np.exp(own - totals[text])
+
+    def slopes(self, by_score: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """What each entry adds to the gradient of its feature's weight."""
+        return (np.repeat(by_score, self.n_passages) * shares)[self.rows] * self.values
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashed features that count, a weight for each, and the thresholds between the grades."""
+    """The hashed features whose weight is not 0, those weights, and the thresholds between the grades."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -53,15 +105,16 @@ class SeverityModel:
         """Add ``toxic``, ``toxic_probability``, ``expected_severity`` and the median ``severity_grade``.
 
         A text is toxic if a grade above 0 is likelier than not. One without letters, as null and empty
-        ones are, scores 0. Whole texts are read, without a shuffle. Every row stays, with its other
-        columns; those of the same names are replaced.
+        ones are, scores 0. Whole texts are read, in some twenty times their size and without a shuffle. Every
+        row stays, with its other columns; those of the same names are replaced. An empty table stays empty.
         """
         return with_computed(docs, text_of("text"), self._scores, _SCORES)
 
     def _scores(self, texts: pa.Array) -> dict:
-        rows, columns, counts, n_words = _counted(texts, self.features)
-        scores = np.bincount(rows, self.weights[columns] * _values(counts, n_words[rows]), len(texts))
-        above = sigmoid(scores[:, None] - self.thresholds) * (n_words > 0)[:, None]
+        matrix = Matrix.of_texts(texts)
+        has_letters = np.bincount(owners(matrix.n_passages)[matrix.rows], minlength=len(texts)) > 0
+        scores, _ = matrix.narrowed(self.features).scores(self.weights)
+        above = sigmoid(scores[:, None] - self.thresholds) * has_letters[:, None]
         return {
             "toxic": above[:, 0] > 0.5,
             "toxic_probability": above[:, 0],
@@ -71,17 +124,12 @@ class SeverityModel:
 
 
 def gather_examples(
-    docs: DataFrame,
-    labels: DataFrame,
-    grade: str = "grade",
-    max_rows: int = MAX_LABELLED_ROWS,
-    max_features: int = MAX_FEATURES,
-) -> Examples:
-    """Collect a training matrix of at most ``max_rows`` labelled texts by ``max_features`` features.
+    docs: DataFrame, labels: DataFrame, grade: str = "grade", max_rows: int = MAX_LABELLED_ROWS
+) -> DataFrame:
+    """Store at most ``max_rows`` labelled texts, as their ``grade`` and all their features.
 
     Grades count from 0, which is harmless. Labels with a null id, a null or negative grade or no
-    document are ignored. Equal texts are one example, with the highest of their grades. The features
-    are those that go most clearly with grades above 0, as counted by Spark over the sample.
+    document are ignored. Equal texts are one example, with the highest of their grades.
     """
     usable = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).where("doc_id is not null and grade >= 0")
     sampled = docs.select("doc_id", text_of("text").alias("text")).join(
@@ -89,95 +137,52 @@ def gather_examples(
     )
     # Where rows share an id, one stands for it. That keeps the bound whatever the ids are.
     one_each = sampled.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("grade").alias("grade"))
-    texts = checkpoint(one_each.groupBy("text").agg(F.max("grade").alias("grade")))
-    features = _telling_features(texts, max_features)
-
-    def compute(part: pa.Array) -> dict:
-        rows, columns, counts, n_words = _counted(part, features)
-        lengths = np.bincount(rows, minlength=len(part))
-        return {"columns": list_array(columns, lengths), "counts": list_array(counts, lengths), "n_words": n_words}
+    texts = one_each.groupBy("text").agg(F.max("grade").alias("grade"), F.xxhash64("text").alias("key"))
+    counted = with_computed(texts, F.col("text"), lambda part: Matrix.of_texts(part).columns(), _MATRIX)
+    return checkpoint(counted.drop("text"))
 
-    counted = with_computed(texts, F.col("text"), compute, "columns array<int>, counts array<int>, n_words long")
-    table = counted.withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
-    columns, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "counts"))
-    rows = owners(pc.list_value_length(table["columns"]).to_numpy())
-    return Examples(features, rows, columns, counts, table["n_words"].to_numpy(), table["grade"].to_numpy())
 
+def fit(examples: DataFrame, penalty: float = 0.3) -> SeverityModel:
+    """Maximise the likelihood of the grades, less ``penalty`` times the sum of the weights' scaled sizes.
 
-def fit(examples: Examples, penalty: float = 0.3) -> SeverityModel:
-    """Maximise the likelihood of the grades, less ``penalty`` times the sum of the weights' sizes.
-
-    Without an example above grade 0, the model finds nothing toxic.
+    Features enter in growing batches, until no other would repay its penalty. Without an example above
+    grade 0, the model finds nothing toxic.
     """
-    grades, rows, columns, size = examples.grades, examples.rows, examples.columns, len(examples.features)
-    top = int(grades.max(initial=0))
-    if top == 0:
-        return SeverityModel(examples.features, np.zeros(size), np.array([np.inf]))
-    values = _values(examples.counts, examples.n_words[rows])
-    # In these units the loss curves about alike in all weights, whether a feature is rare or common.
-    units = (1 + np.bincount(columns, values**2, size) / 100) ** -0.5
-
-    def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return units * point[:size], np.cumsum(np.append(point[size], np.logaddexp(0, point[size + 1 :])))
-
-    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, thresholds = unpack(point)
-        bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        scores = np.bincount(rows, weights[columns] * values, len(grades))
-        # P(grade) = sigmoid(score - lower) * sigmoid(upper - score) * (1 - exp(lower - upper))
-        short, over = bounds[grades] - scores, scores - bounds[grades + 1]
-        widths = np.maximum(np.diff(bounds), 1e-12)[grades]
-        rounded_sizes = np.hypot(weights, 0.05)
-        loss = (np.logaddexp(0, short) + np.logaddexp(0, over) - np.log(-np.expm1(-widths))).sum()
-        squeeze = np.exp(-widths) / -np.expm1(-widths)
-        by_lower, by_upper = sigmoid(short) + squeeze, -sigmoid(over) - squeeze
-        by_bound = np.bincount(grades, by_lower, top + 2) + np.bincount(grades + 1, by_upper, top + 2)
-        by_step = np.cumsum(by_bound[-2:0:-1])[::-1] * np.append(1, sigmoid(point[size + 1 :]))
-        by_weight = np.bincount(columns, -(by_lower + by_upper)[rows] * values, size)
-        by_weight = by_weight + penalty * weights / rounded_sizes
-        return loss + penalty * rounded_sizes.sum(), np.append(units * by_weight, by_step)
-
-    return SeverityModel(examples.features, *unpack(minimize(loss_and_gradient, np.zeros(size + top), _STEPS)))
-
-
-def refine_grades(examples: Examples, levels: int) -> Examples:
+    features, scales = np.zeros(0, np.int32), np.zeros(0)
+    matrix, grades, _ = _collect(examples, features)
+    if not grades.any():
+        return SeverityModel(features, np.zeros(0), np.array([np.inf]))
+    weights, steps, batch = np.zeros(0), np.zeros(grades.max()), _FIRST_ENTRANTS
+    while True:
+        weights, steps = _fit_weights(matrix, grades, scales, penalty, weights, steps)
+        model = SeverityModel(features, weights, _thresholds(steps))
+        entrants = _entrants(examples, model, penalty).limit(batch).toArrow()
+        if not len(entrants):
+            return model
+        features, scales = np.append(features, entrants["feature"]), np.append(scales, entrants["scale"])
+        weights, batch = np.append(weights, np.zeros(len(entrants))), 4 * batch
+        matrix, *_ = _collect(examples, features)
+
+
+def refine_grades(examples: DataFrame, levels: int) -> DataFrame:
     """For labels that only flag texts: split the flagged ones into grades 1 to ``levels`` of equal size.
 
     The grade rises with the amount of abuse that a model of the flags alone finds in a text. Where
     annotators have graded severity themselves, their grades are better.
     """
-    flagged = examples.grades > 0
-    if not flagged.any():
+    model = fit(examples)
+    matrix, grades, keys = _collect(examples.where(F.col("grade") > 0), model.features)
+    if not len(grades):
         return examples
-    amounts = fit(examples).weights[examples.columns] * _values(examples.counts, examples.n_words[examples.rows])
-    scores = np.bincount(examples.rows, amounts, len(flagged))
-    cuts = np.quantile(scores[flagged], np.arange(1, levels) / levels)
-    return replace(examples, grades=flagged * (1 + np.searchsorted(cuts, scores)))
-
-
-def _telling_features(texts: DataFrame, count: int) -> np.ndarray:
-    """The features whose texts are flagged more often than chance allows, by the most standard deviations."""
-
-    def compute(part: pa.Array) -> dict:
-        features, n_words = _features(part)
-        return {"features": list_array(*distinct_per_text(features.ravel(), n_words * features.shape[1]))}
-
-    is_flagged = F.col("grade") > 0
-    rate = texts.agg(F.avg(is_flagged.cast("int"))).first()[0] or 0.0
-    found = with_computed(texts, F.col("text"), compute, "features array<int>")
-    tallies = (
-        found.select(F.explode("features").alias("feature"), "grade")
-        .groupBy("feature")
-        .agg(F.count("*").alias("n_texts"), F.count_if(is_flagged).alias("n_flagged"))
-    )
-    excess = (F.col("n_flagged") - rate * F.col("n_texts")) / F.sqrt("n_texts")
-    best = tallies.where((F.col("n_flagged") >= _LEAST_FLAGGED) & (excess > 0)).orderBy(excess.desc(), "feature")
-    return np.array(sorted(row["feature"] for row in best.limit(count).collect()), np.int64)
+    scores, _ = matrix.scores(model.weights)
+    refined = 1 + np.searchsorted(np.quantile(scores, np.arange(1, levels) / levels), scores).astype(np.int32)
+    table = F.broadcast(examples.sparkSession.createDataFrame(pa.table({"key": keys, "grade": refined})))
+    return examples.drop("grade").join(table, "key", "left").fillna({"grade": 0})
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of hashed features for every run of letters, and the number of such words in each text."""
-    words = Words.of(texts, in_word=is_letter).lowered()
+def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row of hashed features for every run of letters, in any script, and the number of such words in each text."""
+    words = Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, _NOT_A_LETTER, " ")), in_word=is_letter)
     hashes = [words.hashes()]
     for length in _PREFIX_BYTES:
         beginnings = hash_spans(words.data, words.starts, np.minimum(words.ends, words.starts + length))
@@ -185,15 +190,74 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.column_stack(hashes) >> 64 - _FEATURE_BITS).view(np.int64), words.counts
 
 
-def _counted(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and counts of the wanted features in the texts, and each text's number of words."""
-    features, n_words = _features(texts)
-    columns = pc.index_in(features.ravel(), value_set=pa.array(wanted)).fill_null(-1).to_numpy()
-    found = np.flatnonzero(columns >= 0)
-    cells, counts = np.unique(owners(n_words)[found // features.shape[1]] << 32 | columns[found], return_counts=True)
-    return cells >> 32, cells & 0xFFFFFFFF, counts, n_words
+def _thresholds(steps: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.append(steps[0], np.logaddexp(0, steps[1:])))
 
 
-def _values(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Between presence and density: length weakens a hit, but too slowly to hide abuse in a long text."""
-    return np.sqrt(counts) * (1 + n_words / 200) ** -0.25
+def _likelihood(scores: np.ndarray, grades: np.ndarray, thresholds: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The negative log-likelihood, and per text its slopes in the thresholds below and above its grade."""
+    bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    # P(grade) = sigmoid(score - lower) * sigmoid(upper - score) * (1 - exp(lower - upper))
+    short, over = bounds[grades] - scores, scores - bounds[grades + 1]
+    widths = np.maximum(np.diff(bounds), 1e-12)[grades]
+    squeeze = np.exp(-widths) / -np.expm1(-widths)
+    loss = (np.logaddexp(0, short) + np.logaddexp(0, over) - np.log(-np.expm1(-widths))).sum()
+    return loss, sigmoid(short) + squeeze, -sigmoid(over) - squeeze
+
+
+def _fit_weights(
+    matrix: Matrix, grades: np.ndarray, scales: np.ndarray, penalty: float, weights: np.ndarray, steps: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Go on from the given weights and steps between thresholds. Scaled weights make the loss curve alike in all."""
+    size, n_bounds = len(weights), len(steps) + 2
+
+    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
+        scaled, steps = point[:size], point[size:]
+        scores, shares = matrix.scores(scaled / scales)
+        loss, by_lower, by_upper = _likelihood(scores, grades, _thresholds(steps))
+        by_bound = np.bincount(grades, by_lower, n_bounds) + np.bincount(grades + 1, by_upper, n_bounds)
+        by_step = np.cumsum(by_bound[-2:0:-1])[::-1] * np.append(1, sigmoid(steps[1:]))
+        by_scaled = np.bincount(matrix.features, matrix.slopes(-by_lower - by_upper, shares), size) / scales
+        rounded_sizes = np.hypot(scaled, 0.05)
+        return loss + penalty * rounded_sizes.sum(), np.append(by_scaled + penalty * scaled / rounded_sizes, by_step)
+
+    point = minimize(loss_and_gradient, np.append(weights * scales, steps), _STEPS)
+    return point[:size] / scales, point[size:]
+
+
+def _entrants(examples: DataFrame, model: SeverityModel, penalty: float) -> DataFrame:
+    """The features outside the model whose gradient exceeds their penalty, the steepest first.
+
+    A feature's ``scale`` grows with how common it is, so that chance alone lets no common word in.
+    """
+    shares = examples.mapInArrow(partial(_gradients, model), "feature int, slope double, square double")
+    scale = F.sqrt(1 + F.round(F.sum("square"), 6) / 16)
+    steepness = F.round(F.abs(F.sum("slope")) / scale, 9)
+    summed = shares.groupBy("feature").agg(scale.alias("scale"), steepness.alias("steepness"))
+    # The margin keeps a feature that would get next to no weight from costing another pass.
+    return summed.where(F.col("steepness") > 1.25 * penalty).orderBy(F.desc("steepness"), "feature")
+
+
+def _gradients(model: SeverityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names, totals = ["feature", "slope", "square"], []
+    for part in (batch[at : at + _TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE)):
+        matrix = Matrix.of_columns(part)
+        scores, shares = matrix.narrowed(model.features).scores(model.weights)
+        _, by_lower, by_upper = _likelihood(scores, part["grade"].to_numpy(), model.thresholds)
+        entries = [matrix.features, matrix.slopes(-by_lower - by_upper, shares), matrix.values.astype(float) ** 2]
+        grouped = pa.concat_tables([*totals, pa.table(entries, names)]).group_by("feature", use_threads=False)
+        totals = [grouped.aggregate([("slope", "sum"), ("square", "sum")]).rename_columns(names)]
+    for total in totals:
+        yield from total.filter(~np.isin(total["feature"], model.features)).to_batches()
+
+
+def _collect(examples: DataFrame, features: np.ndarray) -> tuple[Matrix, np.ndarray, np.ndarray]:
+    """The sample narrowed to some features, in the same order in every run, with its grades and keys."""
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = Matrix.of_columns(batch).narrowed(features).columns()
+            yield pa.record_batch({"key": batch["key"], "grade": batch["grade"], **columns})
+
+    table = examples.mapInArrow(narrow, f"key long, grade int, {_MATRIX}").toArrow().sort_by("key")
+    return Matrix.of_columns(table), table["grade"].to_numpy(), table["key"].to_numpy()
