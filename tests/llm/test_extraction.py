@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.llm import unseen_pages
 from tests.llm.support import by_id, prose
 from tests.support.frames import frame
 from tideline.llm import boosting, extraction, page_examples, queries
@@ -54,18 +55,45 @@ def test_hand_written_layouts(extractor, layout):
     assert extractor.texts([LAYOUTS[layout]]) == [f"Title {A} {B} {C}"]
 
 
+@pytest.mark.parametrize("around", ["{}", f"<nav><ul>{LINKS}</ul></nav>{{}}<footer>{NOISE}</footer>"])
+@pytest.mark.parametrize(
+    "article",
+    [
+        f'<article class="post category-social-media"><h2>Title</h2><p>{A}<p>{B}</article>',
+        f'<article><h1>Title</h1><p>{A}<section id="discussion"><h2>Discussion</h2><p>{B}</section></article>',
+        f'<article><h1>Title</h1><p>{A}<section id="side-effects"><h2>Side effects</h2><p>{B}</section></article>',
+        f'<article><h1>Title</h1><p>{A}<h2 id="binary-search">Binary search</h2><p>{B}</article>',
+        f'<article><h1>Title</h1><p>{A}<p class="paywall">{B}<p class="paywall">{C}</article>',
+        f'<article><h1>Title</h1><p>{A} See <a class="popup" href=x>the map</a> here. {B}</article>',
+        f'<article><h1>Title</h1><p>{A}<pre><code>x <span class="hljs-comment"># one</span> y</code></pre></article>',
+    ],
+)
+def test_misleading_names_cost_no_text_and_unknown_ones_keep_no_comments(extractor, around, article):
+    comments = f'<div class="kommentare"><div><p>{NOISE}</div><div><p>{NOISE}</div></div>'
+    assert extractor.texts([around.format(article), around.format(article + comments)]) == [all_text(article)] * 2
+
+
 def test_a_page_of_furniture_has_no_text(extractor):
     assert extractor.texts([f"<nav><ul>{LINKS}</ul></nav><div class=ad>{NOISE}</div><footer>{A}</footer>"]) == [""]
 
 
-def test_held_out_pages(extractor):
-    random, forest = Random(99), Forest()
-    for _ in range(200):
-        forest.add_page(page_examples.example(random))
+def precision_and_recall(extractor, pages):
+    forest = Forest()
+    for page in pages:
+        forest.add_page(page)
     scores = extractor.trees.log_odds(extraction.node_features(forest)).tolist()
     kept, main = np.array(extraction.best_subtrees(forest.parents, scores)), np.array(forest.labelled_main)
     chars = np.array([len(text or "") for text in forest.texts])
-    assert chars[kept & main].sum() > 0.97 * max(chars[kept].sum(), chars[main].sum())
+    return chars[kept & main].sum() / chars[kept].sum(), chars[kept & main].sum() / chars[main].sum()
+
+
+def test_held_out_pages(extractor):
+    random = Random(99)
+    assert min(precision_and_recall(extractor, [page_examples.example(random) for _ in range(200)])) > 0.97
+
+
+def test_pages_that_guided_neither_features_nor_training(extractor):
+    assert min(precision_and_recall(extractor, unseen_pages.PAGES)) > 0.85
 
 
 def test_the_query_gives_the_article_of_every_page(spark, data_dir):
@@ -87,6 +115,8 @@ def test_the_query_gives_the_article_of_every_page(spark, data_dir):
         ("<p title='a > b'>x</p></div></p>y<script>never closed", "x y"),
         ('<div hidden><p>no</div><p style="display: none">no<p>yes<select><option>no</select>', "yes"),
         ("x<span class=share>y<span>z</span>z</span> w<svg/>v<a href='cut", "xyzz wv"),
+        ('a<script src=/js/>var b=1;</script>c<script src="d"/>e<script>f</script>', "ace"),
+        ("a<template>b<template>c</template>d</template>e", "ae"),
         ("&#" + "0" * 5000 + "65; &#" + "9" * 5000 + ";", "A �"),
     ],
 )

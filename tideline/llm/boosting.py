@@ -9,6 +9,7 @@ import numpy as np
 from tideline.llm.optimize import sigmoid
 
 _BINS = 32
+_DRAWN_SHARE = 0.3
 
 
 @dataclass(frozen=True)
@@ -53,10 +54,14 @@ def fit(
         chance = sigmoid(scores)
         slopes, curvatures = labels - chance, chance * (1 - chance)
         tried = random.permutation(len(cuts))[: max(1, round(feature_share * len(cuts)))]
+        # Splits are chosen on a weighted draw that favours the cases still badly fitted (Ke et al., 2017).
+        odds = np.minimum(1, _DRAWN_SHARE * (np.abs(slopes) + 1e-12) / (np.abs(slopes).mean() + 1e-12))
+        drawn = np.flatnonzero(random.random(len(cases)) < odds)
+        bins, weighted = binned[np.ix_(tried, drawn)], [values[drawn] / odds[drawn] for values in (slopes, curvatures)]
         nodes = np.zeros(len(cases), np.int64)
         for level in range(depth):
-            width = 1 << level
-            gains = np.hstack([_gains(nodes * _BINS + binned[feature], slopes, curvatures, width) for feature in tried])
+            width, cells = 1 << level, nodes[drawn] * _BINS
+            gains = np.hstack([_gains(cells + feature, *weighted, width) for feature in bins])
             place, cut = np.divmod(gains.argmax(axis=1), _BINS)
             trees.features[tree, width : 2 * width] = tried[place]
             trees.thresholds[tree, width : 2 * width] = cuts[tried[place], cut]

@@ -24,14 +24,30 @@ HINT_WORDS = {
     "content": "content post entry story text body prose",
 }
 HINTS = {name: 1 << place for place, name in enumerate(HINT_WORDS)}
+FURNITURE = sum(HINTS.values()) - HINTS["article"] - HINTS["content"]
+
+# Hint words that just as often name a topic or a state of the text itself.
+EVERYDAY_WORDS = frozenset(
+    "skip logo foot legal copyright side rail popular trending recommended notice consent alert modal popup overlay"
+    " paywall advertising promotion form search login discussion responses feedback sharing social tags".split()
+)
+# Words that only say where or how something is laid out, and so leave the sense of a name alone.
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box col column container global inner item items js left links list mobile module outer page"
+    " panel primary right row secondary section site slot top unit wrap wrapper".split()
+)
+# How a hint of furniture came about: in a name with no other meaning, by a word that is not an everyday one,
+# and from a tag, class or role, as an id is often made from a heading.
+ORIGINS = {name: 1 << place for place, name in enumerate(("plain", "telling", "styled"), len(HINTS))}
 
 _HINT_OF_WORD = {word: HINTS[name] for name, words in HINT_WORDS.items() for word in words.split()}
-_INLINE = frozenset(
+INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rt ruby s samp small span"
     " strike strong sub sup time tt u var".split()
 )
 _EMPTY = frozenset("area base col embed img link meta param source track wbr html head body".split())
 _NOT_TEXT = "script style title template noscript iframe svg canvas video audio object".split()
+_NESTING = ("template", "svg", "object")
 _CONTROLS = ("input", "button", "select", "textarea")
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # A tag ends the open ones in its first list, unless one in its second list was opened later.
@@ -50,7 +66,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_END_OF = {tag: re.compile(rf"</{tag}(?![\w-])[^>]*+>?", re.IGNORECASE) for tag in (*_NOT_TEXT, *_CONTROLS[1:])}
+_EDGE_OF = {tag: re.compile(rf"<(/?){tag}(?![\w-])([^<>]*+)>?", re.IGNORECASE) for tag in (*_NOT_TEXT, *_CONTROLS[1:])}
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. Eight are already past the last code point.
@@ -117,7 +133,7 @@ class _PageReader:
                 self.pieces.append(" ")
             elif is_end:
                 self.end_element(tag)
-            elif tag in _END_OF or tag in ("input", "hr"):
+            elif tag in _EDGE_OF or tag in ("input", "hr"):
                 position = self.skip_element(tag, attributes, html, position)
             else:
                 self.start_element(tag, attributes)
@@ -139,7 +155,7 @@ class _PageReader:
         self.pieces, self.link_chars = [" "] if text or ends_block else [], 0
 
     def start_element(self, tag: str, attributes: str) -> None:
-        is_block = tag not in _INLINE
+        is_block = tag not in INLINE
         if is_block and self.depths["p"]:
             self.close_down_to(self.depths["p"][-1])
         if tag in _IMPLIED_ENDS:
@@ -151,14 +167,14 @@ class _PageReader:
         if is_block or hints or label:
             self.end_run(is_block)
             is_main = label == "main" if label else self.forest.labelled_main[node]
-            node = self.forest.add_node(node, tag, hints | _HINT_OF_WORD.get(tag, 0), is_main)
+            node = self.forest.add_node(node, tag, hints | _read_name([tag], True), is_main)
         self.depths[tag].append(len(self.stack))
         self.stack.append((tag, node, is_hidden or is_inside_hidden))
 
     def end_element(self, tag: str) -> None:
         if self.depths[tag]:
             self.close_down_to(self.depths[tag][-1])
-        elif tag not in _INLINE:
+        elif tag not in INLINE:
             self.end_run(True)
 
     def skip_element(self, tag: str, attributes: str, html: str, position: int) -> int:
@@ -166,12 +182,17 @@ class _PageReader:
         if tag in _CONTROLS or tag == "hr":
             self.end_run(True)
             self.forest.add_node(self.stack[-1][1], "hr" if tag == "hr" else "input", 0, False)
-        if tag not in _END_OF or tag in self.never_closed or attributes.endswith("/"):
+        if tag not in _EDGE_OF or tag in self.never_closed:
             return position
-        if end := _END_OF[tag].search(html, position):
-            return end.end()
+        depth, may_be_empty = 1, attributes.endswith("/")
+        for edge in _EDGE_OF[tag].finditer(html, position):
+            if may_be_empty and not edge[1]:
+                return position
+            depth += -1 if edge[1] else tag in _NESTING and not edge[2].endswith("/")
+            if not depth:
+                return edge.end()
         self.never_closed.add(tag)
-        return len(html) if tag in ("script", "style") else position
+        return len(html) if tag in ("script", "style") and not may_be_empty else position
 
     def innermost(self, tags: tuple[str, ...]) -> int:
         return max([depths[-1] for tag in tags if (depths := self.depths.get(tag))], default=0)
@@ -181,7 +202,7 @@ class _PageReader:
         while len(stack) > depth:
             tag, node, _ = stack[-1]
             if len(stack) == 1 or stack[-2][1] != node:
-                self.end_run(tag not in _INLINE)
+                self.end_run(tag not in INLINE)
                 self.forest.ends[node] = len(self.forest.parents)
             del stack[-1], self.depths[tag][-1:]
 
@@ -192,10 +213,22 @@ def _read_attributes(attributes: str) -> tuple[int, bool, str | None]:
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(quoted)
         if name in ("class", "id", "role", "itemprop"):
-            for token in _TOKEN.findall(value):
-                hints |= _HINT_OF_WORD.get(token.lower(), 0)
+            for part in value.split():
+                hints |= _read_name([token.lower() for token in _TOKEN.findall(part)], name != "id")
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             is_hidden = True
         elif name == LABEL_ATTRIBUTE:
             label = value
     return hints, is_hidden, label
+
+
+def _read_name(words: list[str], is_styled: bool) -> int:
+    """The hints in the words of one name, with their origins."""
+    hints, origins = 0, ORIGINS["plain"] | ORIGINS["styled"] * is_styled
+    for word in words:
+        hints |= (hint := _HINT_OF_WORD.get(word, 0))
+        if hint & FURNITURE and word not in EVERYDAY_WORDS:
+            origins |= ORIGINS["telling"]
+        elif not hint and word not in LAYOUT_WORDS:
+            origins &= ~ORIGINS["plain"]
+    return hints | origins if hints & FURNITURE else hints

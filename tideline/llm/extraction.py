@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tideline.llm import boosting
 from tideline.llm.batches import offsets_of, owners, text_of, with_computed
-from tideline.llm.dom import HINTS, Forest
+from tideline.llm.dom import FURNITURE, HINTS, INLINE, ORIGINS, Forest
 from tideline.llm.optimize import bounded_sample
 
 MAX_LABELLED_PAGES = 2_000
@@ -30,9 +30,9 @@ _TAG_FAMILIES = (
     "nav aside footer",
     "input",
     "body",
+    " ".join(INLINE),
 )
 _FAMILY_OF_TAG = {tag: number for number, tags in enumerate(_TAG_FAMILIES) for tag in tags.split()}
-_FURNITURE = sum(HINTS.values()) - HINTS["article"] - HINTS["content"]
 _STOCK_PHRASES = (
     "©|copyright|rights reserved|cookies|privacy|advertisement|sponsored|subscribe|newsletter|sign up|sign in|log in"
     "|read more|related|share|comment|reply|wrote:|says:"
@@ -50,7 +50,8 @@ class Extractor:
 
         Character references are decoded, and blocks are joined in page order with single spaces for all
         white space. It is empty for a null page and for one without an article. Every row stays, with
-        its other columns; one called ``text`` is replaced.
+        its other columns; one called ``text`` is replaced. An empty table stays empty. A page is read whole,
+        in about a kilobyte for each of its elements.
         """
         return with_computed(pages, text_of("html"), lambda part: {"text": self.texts(part.to_pylist())}, "text string")
 
@@ -114,9 +115,11 @@ def node_features(forest: Forest) -> np.ndarray:
     controls, headlines = tree.total(elements("input")), tree.total(elements("h1"))
 
     # Wrappers around a whole page often have names like "has-sidebar", which say nothing of what is in them.
-    is_named, is_article = hints & _FURNITURE > 0, hints & HINTS["article"] > 0
-    is_wrapper = (headlines > 0) & (hints & _FURNITURE != HINTS["header"]) | (chars == chars[tree.roots]) & (leaves > 1)
-    is_furniture = is_named & ~is_wrapper
+    is_named, is_article = hints & FURNITURE > 0, hints & HINTS["article"] > 0
+    is_wrapper = (headlines > 0) & (hints & FURNITURE != HINTS["header"]) | (chars == chars[tree.roots]) & (leaves > 1)
+    origins = [hints & bit > 0 for bit in ORIGINS.values()]
+    # Other names may be about the text instead, as "binary-search" is, and leave the verdict to its structure.
+    is_furniture = origins[0] & origins[1] & ~is_wrapper & ~elements("span")
     in_furniture = tree.inside(is_furniture) > 0
     open_prose = tree.total((own_chars - own_links) * ~in_furniture)
     open_share = open_prose / (open_prose[tree.roots] + 1)
@@ -134,9 +137,9 @@ def node_features(forest: Forest) -> np.ndarray:
         *(tree.inside(hints & bit > 0) > 0 for bit in HINTS.values()),
         is_named,
         in_furniture,
-        tree.inside((hints & ~_FURNITURE > 0) & ~in_furniture) > 0,
+        tree.inside((hints & ~FURNITURE > 0) & ~in_furniture) > 0,
         np.minimum(tree.total(is_furniture)[tree.roots], 3),
-        tree.inside(is_furniture & (hints & _FURNITURE != HINTS["header"])),
+        tree.inside(is_furniture & (hints & FURNITURE != HINTS["header"])),
         tree.inside(elements("nav")),
         np.where(is_named[named], page_share[named], 2),
         np.where(is_named[named], headlines[named], 2),
@@ -160,7 +163,15 @@ def node_features(forest: Forest) -> np.ndarray:
         siblings += [link_density[relative], open_share[relative], stock_share[relative], controls[relative]]
     for relative in (previous, following):
         siblings += [np.where(relative < 0, -1, values[relative]) for values in (open_prose, link_density)]
-    return np.ascontiguousarray(np.array(tags + tokens + density + place + siblings, np.float32).T)
+    # What the element that bears the nearest name is like, and whether its siblings are text of the same make.
+    _, twins = np.unique(parents * len(parents) + np.unique(forest.tags, return_inverse=True)[1], return_inverse=True)
+    twin_prose = np.bincount(twins, open_prose)[twins] - open_prose
+    beside = np.bincount(parents, own_chars, len(parents))[parents]
+    has_heading = np.bincount(parents, elements("h2"), len(parents)) > 0
+    make = [*origins, is_furniture, hints & ~FURNITURE & sum(HINTS.values()) > 0, has_heading, twin_prose, beside]
+    make += [*map(elements, ("p", "h2", "div", "article", "span")), link_density, chars / np.maximum(leaves, 1)]
+    bearer = [np.where(is_named[named], values[named], -1) for values in (*make, stock_share, controls, following < 0)]
+    return np.ascontiguousarray(np.array(tags + tokens + density + place + siblings + bearer, np.float32).T)
 
 
 class _Tree:

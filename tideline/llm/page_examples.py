@@ -1,7 +1,8 @@
 """Labelled pages to train the text extractor on, for teams that have no annotations yet.
 
 They are made up at random from the usual parts of a page. Each is written in one of several styles,
-from semantic tags to meaningless class names, so that the trees learn to go by structure too.
+from semantic tags to meaningless class names, and some have misleading names in their main text, so
+that the trees learn to go by structure too.
 """
 
 from __future__ import annotations
@@ -12,16 +13,17 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.llm.dom import HINT_WORDS, LABEL_ATTRIBUTE
+from tideline.llm.dom import EVERYDAY_WORDS, FURNITURE, HINT_WORDS, HINTS, LABEL_ATTRIBUTE
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "article": "article"}
 _NEUTRAL_NAMES = "box row col inner wrap container block item x1 c7".split()
 _WRAPPER_NAMES = "has-sidebar content-sidebar-wrap with-ads nav-open page-with-comments".split()
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore et magna".split()
+_FURNITURE_WORDS = [word for role, words in HINT_WORDS.items() if HINTS[role] & FURNITURE for word in words.split()]
 _MAIN, _OTHER = f' {LABEL_ATTRIBUTE}="main"', f' {LABEL_ATTRIBUTE}="other"'
 
 
-def starter_table(spark: SparkSession, n_pages: int = 1000, seed: int = 0) -> DataFrame:
+def starter_table(spark: SparkSession, n_pages: int = 1400, seed: int = 0) -> DataFrame:
     """A table of ``html`` in which the main text is marked."""
     random = Random(seed)
     return spark.createDataFrame(pa.table({"html": [example(random) for _ in range(n_pages)]}))
@@ -35,7 +37,9 @@ def example(random: Random) -> str:
 class _Site:
     def __init__(self, random: Random):
         self.random = random
-        self.tag_rate, self.name_rate = random.choice([(1, 1), (1, 1), (0, 1), (0, 1), (0.5, 0.8), (0, 0.4), (0, 0)])
+        styles = [(1, 1), (1, 1), (1, 0), (0, 1), (0, 1), (0.5, 0.8), (0, 0.4), (0, 0)]
+        self.tag_rate, self.name_rate = random.choice(styles)
+        self.mislead_rate = random.choice([0, 0, 0.1, 0.4])
         self.clutter = random.choice([0, 0.3, 0.3, 0.5, 0.5, 0.7, 0.7, 1])
         self.paragraph_tag = random.choice(["p"] * 8 + ["div", ""])
         self.longest = random.choice([4, 8, 20, 50, 50, 120, 120])
@@ -77,8 +81,8 @@ class _Site:
         blocks = [self.block() for _ in range(self.pick([1, 1, 1, 2, 2, 3, 4, 6, 9, 14, 40]))]
         if not self.clutter and self.chance(0.5):
             return f"<font{_MAIN}>{title}{''.join(blocks)}</font>"
-        if self.chance(0.12):
-            blocks = [f"<section>{''.join(run)}</section>" for run in batched(blocks, self.random.randint(1, 5))]
+        if self.chance(0.2):
+            blocks = [self.section("section", "".join(run)) for run in batched(blocks, self.random.randint(1, 3))]
         title = self.part("header", title) if self.chance(0.25) else self.wrapped(title)
         for aside in (self.advert, self.sidebar, self.form, self.notice, self.menu):
             blocks.insert(self.random.randint(0, len(blocks)), self.some(aside, rate=0.03 + 0.17 * self.name_rate))
@@ -94,26 +98,45 @@ class _Site:
     def block(self) -> str:
         kind = self.random.choices(range(9), [30, 3, 2, 2, 1, 1, 1, 2, 1])[0]
         if kind == 1:
-            return "<h{0}>{1}</h{0}>".format(self.pick([2, 3]), self.words(1, 8)) + self.paragraph()
+            heading = "<h{0}{1}>{2}</h{0}>".format(self.pick([2, 3]), self.misnamed(2), self.words(1, 8))
+            return heading + self.paragraph()
         if kind == 2:
             return "<{0}>{1}</{0}>".format(self.pick(["ul", "ol"]), self.several(lambda: f"<li>{self.words(1, 20)}"))
         if kind == 3:
             return f"<blockquote>{self.pick([self.paragraph, self.sentences])()}</blockquote>"
         if kind == 4:
-            return f"<pre><code>{self.words(3, 30)}</code></pre>"
+            return f"<pre><code>{self.words(0, 15)} {self.phrase(3) or self.words()} {self.words(0, 15)}</code></pre>"
         if kind == 5:
             return f"<table>{self.several(lambda: f'<tr><td>{self.words(1, 4)}<td>{self.words(1, 9)}')}</table>"
         if kind == 6:
             return f"<figure><img src=x><figcaption>{self.words(3, 14)}</figcaption></figure>"
         if kind == 7:
-            inner = f"<h2>{self.words(1, 6)}</h2>" * self.chance(0.6) + self.several(self.paragraph, 1, 4)
-            return "<{0}>{1}</{0}>".format(self.pick(["section", "div"]), inner)
+            return self.section(self.pick(["section", "div"]), self.several(self.paragraph, 1, 4))
         return f"<p>{self.words(1, 4)}</p>" if kind == 8 else self.paragraph()
 
+    def section(self, tag: str, inner: str) -> str:
+        heading = f"<h2>{self.words(1, 6)}</h2>" * self.chance(0.7)
+        return f"<{tag}{self.misnamed(2 * (tag == 'section' or bool(heading)))}>{heading}{inner}</{tag}>"
+
+    def phrase(self, rate: float) -> str:
+        """Perhaps a few words inside a sentence that are styled by a name of any kind."""
+        name = self.pick(["{}", "x-{}"]).format(self.pick(_FURNITURE_WORDS))
+        marked = '<{0} class="{1}">{2}</{0}>'.format(self.pick(["a", "span", "em"]), name, self.words(1, 6))
+        return marked * self.chance(rate * self.mislead_rate)
+
+    def misnamed(self, rate: float) -> str:
+        """Perhaps an attribute for main text that has a word of the furniture in it."""
+        compound = self.pick(["{}-topic", "topic-{}", "category-{}-topic"]).format(self.pick(_FURNITURE_WORDS))
+        name = self.pick([compound, self.pick(["{}", "{}", "topic-{}"]).format(self.pick(sorted(EVERYDAY_WORDS)))])
+        return f' {self.pick(["id", "class"])}="{name}"' * self.chance(rate * self.mislead_rate)
+
     def paragraph(self) -> str:
         text = " ".join(self.link(2) if self.chance(self.link_rate) else word for word in self.sentences().split())
         text += self.pick([" share", " comment", " related", " copyright", " all rights reserved"]) * self.chance(0.05)
-        return f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>" if self.paragraph_tag else f"{text}<br><br>"
+        if marked := self.phrase(0.5):
+            text = f"{self.words(0, 9)} {marked} {text}"
+        tag = self.paragraph_tag
+        return f"<{tag}{self.misnamed(0.6 * (tag == 'p'))}>{text}</{tag}>" if tag else f"{text}<br><br>"
 
     def menu(self) -> str:
         return self.part("menu", self.links(), _OTHER)
@@ -167,12 +190,12 @@ class _Site:
 
     def part(self, role: str, inner: str, label: str = "") -> str:
         if role in _SEMANTIC_TAGS and self.chance(self.tag_rate):
-            return "<{0}{1}>{2}</{0}>".format(_SEMANTIC_TAGS[role], label, inner)
+            return "<{0}{1}>{2}</{0}>".format(_SEMANTIC_TAGS[role], label + self.misnamed(label == _MAIN), inner)
         name = self.pick(HINT_WORDS[role].split() if self.chance(self.name_rate) else _NEUTRAL_NAMES)
-        if label == _OTHER and self.chance(0.15 * self.name_rate):
-            name = self.pick(["main-{}", "post-{}", "article-{}", "{}-content", "{}-text"]).format(name)
+        if label == _OTHER and self.chance(0.3 * self.name_rate):
+            name = self.pick(["main-{}", "post-{}", "article-{}", "{}-content", "{}-text", *["x-{}"] * 5]).format(name)
         tag = "section" if self.chance(0.3 * self.tag_rate) else "div"
-        return f'<{tag} class="{name}"{label}>{self.wrapped(inner)}</{tag}>'
+        return f'<{tag} class="{name}"{label}{self.misnamed(label == _MAIN)}>{self.wrapped(inner)}</{tag}>'
 
     def wrapped(self, inner: str) -> str:
         return self.wrapped(f'<div class="{self.pick(_NEUTRAL_NAMES)}">{inner}</div>') if self.chance(0.2) else inner
