@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -53,3 +54,18 @@ def test_nulls_repeats_and_clashing_columns(spark):
     mixed = mixing.mix(docs, {None: 1, "s": 1, "wordless": 1}, share=2)
     assert Counter(map(tuple, mixed.collect())) == Counter([(*row, "size", "copies", "unit") for row in rows[:4]] * 2)
     assert mixing.mix(docs.limit(0), {"s": 1}).collect() == []
+
+
+def test_repeated_rows_reach_the_target_one_by_one(spark, tmp_path):
+    docs = frame(spark, f"{DOCUMENTS}, row int", [(1, "word " * 100, "s", number) for number in range(1000)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert Counter(row.taken for row in queries.source_mix(spark, str(tmp_path)).collect()) == {100: 500, 200: 500}
+    times = Counter(row.row for row in mixing.mix(docs, {"s": 1}, share=1.25).collect())
+    assert Counter(times.values()) == {1: 750, 2: 250}
+
+
+def test_copies_are_the_whole_numbers_that_a_plain_running_sum_crosses(spark):
+    docs = frame(spark, DOCUMENTS, [(size, "w " * size, "s") for size in range(1, 200)])
+    copies = [row.copies for row in by_id(mixing.draw_in_turns(docs, share=1.3125))]
+    sums = [[(offset + 21 * count) // 16 for count in range(200)] for offset in range(16)]
+    assert copies in [[after - before for before, after in pairwise(whole)] for whole in sums]

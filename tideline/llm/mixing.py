@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tideline.llm.batches import text_of, unused_name
 from tideline.llm.ordering import with_total_before
 from tideline.llm.words import WORD
+from tideline.operators.ranking import index_within
 from tideline.runtime import checkpoint, collect_bounded
 
 MAX_SOURCES = 1_000_000
@@ -20,14 +21,14 @@ MAX_SOURCES = 1_000_000
 Source = str | None
 
 # Copies are counted in exact decimals, so that no total depends on the order of additions.
-_COPIES, _STEPS = "decimal(18,12)", 10**12
+_COPIES, _UNIT_COPIES, _STEPS = "decimal(18,12)", "decimal(25,12)", 10**12
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """A stored table of ``doc_id``, ``source``, ``size`` in words, a hash ``unit`` and ``n_rows``.
 
     A null text has size 0, and a null source is a source like any other. Rows that are equal in id,
-    source and text are one unit of ``n_rows`` rows, and are all taken equally often.
+    source and text are one unit of ``n_rows`` rows.
     """
     size = F.regexp_count(text_of("text"), F.lit(WORD)).cast("long")
     rows = docs.select("doc_id", _source().alias("source"), size.alias("size"), _unit().alias("unit"))
@@ -62,12 +63,12 @@ def share_out(
 def draw(
     measured: DataFrame, sizes: Mapping[Source, int], targets: Mapping[Source, float], seed: int = 0
 ) -> DataFrame:
-    """Add ``source_size``, ``target`` and the number of ``copies`` that the mix takes of each document.
+    """Add ``source_size``, ``target`` and the number of ``copies`` that the mix takes of each unit's rows together.
 
     Every document of a source expects target / size copies. The expectations are summed along the
     source, starting from one random offset, and a document is taken once for each whole number that
     its stretch crosses. It thus gets its expectation rounded up or down. Documents are in order of
-    size, with ties broken by a hash, so a source misses its target by less than its largest unit.
+    size, with ties broken by a hash, so a source misses its target by less than its largest document.
     """
     rates = pa.table(
         {
@@ -77,16 +78,17 @@ def draw(
         }
     )
     rates = F.broadcast(measured.sparkSession.createDataFrame(rates))
+    rate = F.zeroifnull(F.try_divide("target", "source_size")).cast(_COPIES)
     rated = measured.join(rates, F.col("source").eqNullSafe(F.col("_source"))).withColumns(
         {
-            "_expected": F.zeroifnull(F.try_divide("target", "source_size")).cast(_COPIES),
+            "_expected": (rate * F.col("n_rows").cast("decimal(14,0)")).cast(_UNIT_COPIES),
             "_shuffled": F.xxhash64(F.lit(seed), "unit"),
         }
     )
     summed = with_total_before(rated, ["source"], ["size", "_shuffled", "doc_id"], "_expected", "_before")
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), _STEPS).cast("decimal(12,0)") / _STEPS
-    start = F.col("_before") + offset.cast(_COPIES)
-    copies = (F.floor(start + F.col("_expected")) - F.floor(start)).cast("int")
+    start = F.col("_before").cast("decimal(30,12)") + offset.cast(_COPIES)
+    copies = (F.floor(start + F.col("_expected")) - F.floor(start)).cast("long")
     return summed.select(*measured.columns, "source_size", "target", copies.alias("copies"))
 
 
@@ -101,12 +103,31 @@ def draw_in_turns(
     return draw(measured, sizes, targets)
 
 
+def row_copies(copies: Column, n_rows: Column, row: Column) -> Column:
+    """The even share of a unit's copies that its row with a number from 0 gets."""
+    return F.call_function("div", copies + row, n_rows)
+
+
 def emit(docs: DataFrame, drawn: DataFrame) -> DataFrame:
-    """Every row of ``docs``, unchanged and with all its columns, as many times as it was drawn."""
-    doc_id, unit, copies = unused_name(), unused_name(), unused_name()
-    taken = drawn.where(F.col("copies") > 0).select("doc_id", "unit", "copies").toDF(doc_id, unit, copies)
-    joined = docs.join(taken, [F.col("doc_id").eqNullSafe(F.col(doc_id)), _unit() == F.col(unit)])
-    return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(doc_id, unit, copies)
+    """Every row of ``docs``, unchanged and with all its columns, as many times as it was drawn.
+
+    Nulls are values like any other, no column name clashes, and repeated rows share their unit's copies.
+    """
+    doc_id, unit, copies, n_rows, row = (unused_name() for _ in range(5))
+    taken = drawn.where(F.col("copies") > 0).select("doc_id", "unit", "copies", "n_rows")
+    taken, is_even = checkpoint(taken.toDF(doc_id, unit, copies, n_rows)), F.col(copies) % F.col(n_rows) == 0
+
+    def rows_of(units: DataFrame) -> DataFrame:
+        return docs.join(units, [F.col("doc_id").eqNullSafe(F.col(doc_id)), _unit() == F.col(unit)])
+
+    numbered = rows_of(taken.where(is_even)).withColumn(row, F.lit(0))
+    if not taken.where(~is_even).isEmpty():
+        # Only their places tell equal rows apart, and those hold only once they are stored.
+        placed = checkpoint(rows_of(taken.where(~is_even)).select(unit, F.struct("*"), F.monotonically_increasing_id()))
+        uneven = index_within(placed.toDF("unit", "row", "place"), ["unit"], ["place"], "number")
+        numbered = numbered.union(uneven.select("row.*", "number"))
+    times = row_copies(F.col(copies), F.col(n_rows), F.col(row)).cast("int")
+    return numbered.withColumn(row, F.explode(F.array_repeat(F.lit(0), times))).drop(doc_id, unit, copies, n_rows, row)
 
 
 def mix(

@@ -37,9 +37,10 @@ from tideline.runtime import new_folder
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that is half as large again as the corpus."""
     drawn = mixing.draw_in_turns(read_table(spark, data_dir, "documents"))
-    rows = drawn.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "n_rows")))
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    rows = drawn.withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_rows") - 1)))
+    copies = mixing.row_copies(F.col("copies"), F.col("n_rows"), F.col("row"))
+    taken = (F.col("size") * copies).alias("taken")
+    return rows.select("doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies"))
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str, levels: int = 3) -> DataFrame:
