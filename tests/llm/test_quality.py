@@ -1,7 +1,10 @@
+import math
 from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +77,31 @@ def test_odd_texts_repeats_and_clashing_columns(spark):
     docs = docs.withColumn("doc_id", F.nullif("doc_id", F.lit(0)))
     assert list(map(tuple, quality.keep_good(docs.union(docs)).collect())) == [(None, good, "web", "mine", None)] * 2
     assert quality.keep_good(docs.limit(0)).collect() == []
+
+
+def test_junk_of_several_kinds_goes_when_it_is_the_majority(spark, data_dir):
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    rows = quality.measure(docs.join(labels, "doc_id")).where("n_words >= 50").drop("text").toArrow()
+    junk, good = (rows.filter(pc.field("quality") == label) for label in (0, 1))
+    corpus = pa.concat_tables([junk, good[: len(junk) * 3 // 7]] * 20)
+    kept = dict(quality.judge(spark.createDataFrame(corpus)).groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    assert kept[0] < 0.05 and kept[1] > 0.95
+
+
+def test_the_model_is_a_fixed_point_of_a_plain_step_and_gives_its_probabilities(spark):
+    votes = [(1, 1, 1)] * 900 + [(-1, -1, 1)] * 60 + [(-1, -1, -1)] * 90 + [(0, 1, -1)] * 30 + [(0, 0, 0)] * 5
+    table, rules = frame(spark, "a int, b int, c int", votes), {name: F.col(name) for name in "abc"}
+    model = quality.fit(table, rules)
+
+    def good(row):
+        joint = [
+            share * math.prod({-1: rate, 0: 1, 1: 1 - rate}[vote] for vote, rate in zip(row, rates))
+            for share, rates in zip(model.shares, model.fails)
+        ]
+        return joint[0] / sum(joint)
+
+    found = [probability for (probability,) in table.select(model.posterior(rules)).collect()]
+    assert found == pytest.approx(list(map(good, votes)))
+    assert model.good_share == pytest.approx((sum(found) + 20 * 0.8) / (len(votes) + 20), abs=1e-6)
+    failing, voting = (sum(good(row) for row in votes if row[2] in among) for among in ([-1], [-1, 1]))
+    assert model.fails[0, 2] == pytest.approx((failing + 20 * 0.02) / (voting + 20), abs=1e-6)

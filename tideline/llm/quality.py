@@ -1,11 +1,14 @@
 """Quality filtering by weak supervision: rules vote, and their accuracies are learnt without any labels.
 
-The label model is that of Dawid and Skene (1979), with a rule for an annotator.
+The label model is that of Dawid and Skene (1979), with a rule for an annotator. Bad documents may be of several
+kinds, each of which fails other rules. With one kind, the commonest junk would push all other junk among the good.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.batches import offsets_of, owners, ranges, text_of, with_computed
-from tideline.llm.optimize import sigmoid
 from tideline.llm.words import (
     Words,
     between,
@@ -50,7 +52,7 @@ SIGNALS = {
 # documents, and the share of good ones, each with the weight of so many documents. A rule sees
 # only one kind of defect, so it passes most bad documents.
 _PRIOR_ON_BAD, _PRIOR_ON_GOOD, _PRIOR_GOOD_SHARE, _PRIOR_DOCUMENTS = 0.4, 0.98, 0.8, 20
-_MAX_STEPS, _TOLERANCE = 100_000, 1e-9
+_MAX_DEFECTS, _TOLERANCE = 12, 1e-10
 
 
 def vote(good: Column, bad: Column) -> Column:
@@ -82,18 +84,30 @@ def standard_rules() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and by rule the chance that a vote is right on a bad and on a good one."""
+    """The ``shares`` of the good class and of each kind of bad document, and how often each rule ``fails`` them."""
 
-    good_share: float
-    accuracies: Mapping[str, tuple[float, float]]
+    rules: Sequence[str]
+    shares: np.ndarray
+    fails: np.ndarray
+
+    @property
+    def good_share(self) -> float:
+        """The share of good documents."""
+        return float(self.shares[0])
+
+    @property
+    def accuracies(self) -> dict[str, tuple[float, float]]:
+        """By rule, the chance that a vote is right on a bad and on a good document."""
+        on_bad = np.average(self.fails[1:], axis=0, weights=self.shares[1:])
+        return dict(zip(self.rules, zip(on_bad.tolist(), (1 - self.fails[0]).tolist())))
 
     def posterior(self, rules: Mapping[str, Column]) -> Column:
         """The probability that a document is good, given the votes. An abstention says nothing."""
-        log_odds = F.lit(float(np.log(self.good_share / (1 - self.good_share))))
-        for name, (on_bad, on_good) in self.accuracies.items():
-            evidence = np.log([(1 - on_good) / on_bad, 1, on_good / (1 - on_bad)]).tolist()
-            log_odds += F.get(F.lit(evidence), rules[name] + 1)
-        return 1 / (1 + F.exp(-log_odds))
+        chances = np.stack([self.fails, np.ones_like(self.fails), 1 - self.fails])
+        joint = _literal(self.shares)
+        for place, name in enumerate(self.rules):
+            joint = F.zip_with(joint, F.get(_literal(chances[:, :, place]), rules[name] + 1), lambda a, b: a * b)
+        return F.transform(F.array(joint), lambda p: p[0] / F.aggregate(p, F.lit(0.0), lambda a, b: a + b))[0]
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -105,29 +119,42 @@ def fit(measured: DataFrame, rules: Mapping[str, Column]) -> LabelModel:
     """Estimate the rules' accuracies by expectation-maximisation over the votes on all documents.
 
     Documents with equal votes are interchangeable, so one aggregate counts each pattern of votes,
-    and the iterations run on those counts. There are at most 3 ** len(rules) of them.
+    and the iterations run on those counts. There are at most 3 ** len(rules) of them. A second start adds a
+    kind of bad document for each common set of rules that fail together, and wins if it earns its parameters.
     """
     patterns = measured.groupBy(*[rule.alias(f"_{place}") for place, rule in enumerate(rules.values())]).count()
     rows = sorted(collect_bounded(patterns, MAX_VOTE_PATTERNS, "patterns of votes"))
     table = np.array(rows, float).reshape(-1, len(rules) + 1)
-    says_good, says_bad, counts = table[:, :-1] > 0, table[:, :-1] < 0, table[:, -1]
-
-    def smoothed(hits, trials, prior):
-        return (hits + prior * _PRIOR_DOCUMENTS) / (trials + _PRIOR_DOCUMENTS)
-
-    share, on_bad, on_good = _PRIOR_GOOD_SHARE, np.full(len(rules), _PRIOR_ON_BAD), np.full(len(rules), _PRIOR_ON_GOOD)
-    posterior = np.full(len(counts), np.inf)
-    for _ in range(_MAX_STEPS):
-        evidence = says_good @ np.log(on_good / (1 - on_bad)) + says_bad @ np.log((1 - on_good) / on_bad)
-        previous, posterior = posterior, sigmoid(np.log(share / (1 - share)) + evidence)
-        if np.all(np.abs(posterior - previous) < _TOLERANCE):
-            return LabelModel(float(share), dict(zip(rules, zip(on_bad.tolist(), on_good.tolist()))))
-        good, bad = counts * posterior, counts * (1 - posterior)
-        share = smoothed(good.sum(), counts.sum(), _PRIOR_GOOD_SHARE)
-        on_good = smoothed(good @ says_good, good @ (says_good | says_bad), _PRIOR_ON_GOOD)
-        # A rule is no worse than chance. Without this the two classes could trade places.
-        on_bad = np.maximum(smoothed(bad @ says_bad, bad @ (says_good | says_bad), _PRIOR_ON_BAD), 1 - on_good)
-    raise RuntimeError(f"the rules' accuracies did not settle in {_MAX_STEPS} steps")
+    votes, counts = table[:, :-1], table[:, -1]
+    together = Counter()
+    for failed, count in zip(votes < 0, counts):
+        together[tuple(failed)] += count * (failed.sum() > 1)
+    plain = [np.full(len(rules), 1 - _PRIOR_ON_GOOD), np.full(len(rules), _PRIOR_ON_BAD)]
+    defects = [np.where(failed, 0.9, 0.1) for failed, _ in (+together).most_common(_MAX_DEFECTS)]
+    fitted = [_maximise(votes, counts, np.array(beliefs)) for beliefs in (plain, plain + defects)]
+    _, shares, fails = max(fitted, key=lambda candidate: candidate[0])
+    return LabelModel(list(rules), shares, fails)
+
+
+def _maximise(votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Iterate from the classes' believed failure rates. Returns Schwarz's criterion, the shares and the rates."""
+    passed, failed, n_bad = votes > 0, votes < 0, len(beliefs) - 1
+    believed_shares = np.array([_PRIOR_GOOD_SHARE, *[(1 - _PRIOR_GOOD_SHARE) / n_bad] * n_bad])
+    shares, fails, last = believed_shares, beliefs, -np.inf
+    while True:
+        joint = np.log(shares) + failed @ np.log(fails.T) + passed @ np.log1p(-fails.T)
+        totals = np.logaddexp.reduce(joint, axis=1)
+        if abs((likelihood := counts @ totals) - last) <= _TOLERANCE * counts.sum():
+            return likelihood - (fails.size + n_bad) / 2 * np.log1p(counts.sum()), shares, fails
+        members, last = (counts[:, None] * np.exp(joint - totals[:, None])).T, likelihood
+        shares = (members.sum(axis=1) + _PRIOR_DOCUMENTS * believed_shares) / (counts.sum() + _PRIOR_DOCUMENTS)
+        fails = (members @ failed + _PRIOR_DOCUMENTS * beliefs) / (members @ (failed | passed) + _PRIOR_DOCUMENTS)
+        # A rule is no worse than chance. Without this the classes could trade places.
+        fails = np.maximum(fails, fails[0])
+
+
+def _literal(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
 
 
 def judge(measured: DataFrame, rules: Mapping[str, Column] | None = None, min_probability: float = 0.5) -> DataFrame:
@@ -136,8 +163,8 @@ def judge(measured: DataFrame, rules: Mapping[str, Column] | None = None, min_pr
     Two checks are not put to the vote: a document fails outright with fewer than ``MIN_WORDS`` words,
     as null and empty ones do, or with over ``MAX_REPEAT_PERCENT`` of them in repeated phrases. Any other
     is kept if its probability reaches ``min_probability``. Every row stays, repeated rows each count
-    and get equal verdicts, and columns of the same names are replaced. The table is stored once for
-    fitting and judging, so drop the text first where it is not needed.
+    and get equal verdicts, and columns of the same names are replaced. An empty table stays empty. The table
+    is stored once for fitting and judging, so drop the text first where it is not needed.
     """
     rules = standard_rules() if rules is None else rules
     stored = checkpoint(measured)
