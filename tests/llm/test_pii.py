@@ -1,6 +1,7 @@
 import hashlib
 import re
 from itertools import pairwise, product
+from pydoc_data.topics import topics
 from random import Random
 
 import numpy as np
@@ -84,6 +85,8 @@ def test_base_spans_follow_their_patterns(tagger, pieces):
         ("Zoë said that Dr. Ada Quill will join us later.", "name", "Ada Quill"),
         ("Hello, my name is Émile Brandt and I like boats.", "name", "Émile Brandt"),
         ("We met Susan Okafor at the harbour.", "name", "Susan Okafor"),
+        ("Then Tobias Lindqvist said that it was late.", "name", "Tobias Lindqvist"),
+        ("I spoke to Ifeoma Adeyemi about it.", "name", "Ifeoma Adeyemi"),
         ("The parcel went to 221 Harbour Street last week.", "address", "221 Harbour Street"),
         ('a line\nset token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0" here', "secret", "9f8e7d6c5b4a39281706f5e4d3c2b1a0"),
         ("log in with password=k3Jd92mZq1 today", "secret", "k3Jd92mZq1"),
@@ -107,6 +110,12 @@ def test_held_out_lines_and_clean_prose(tagger):
     assert not any(tagger.spans(pa.array(clean)))
 
 
+def test_technical_prose_and_code_are_left_alone(tagger):
+    texts = [*topics.values(), 'title = "Annual report"', "1 + 2"]
+    added = [[kind for kind, *_ in spans if kind not in PATTERNS] for spans in tagger.spans(pa.array(texts))]
+    assert sum(map(len, added)) < sum(len(text.split()) for text in texts) / 10_000 and added[-2:] == [[], []]
+
+
 def test_the_query_on_the_corpus(spark, data_dir):
     docs = by_id(read_table(spark, data_dir, "documents"))
     for doc, row in zip(docs, by_id(queries.personal_data(spark, data_dir)), strict=True):

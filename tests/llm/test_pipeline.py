@@ -2,6 +2,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -40,3 +41,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert run(spark, tmp_path, []) == [[]] * 5
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_each_later_stage_takes_odd_rows_by_itself(spark, name, stage):
+    texts = [*ODD_TEXTS, prose(Random(1), 100_000)]
+    rows = [(number or None, text, None) for number, text in enumerate(texts)] * 2
+    docs = frame(spark, f"{DOCUMENTS}, unit int, spans int, n_tokens int", rows)
+    result = stage(spark, docs, "")
+    times = {"near_duplicates": 1, "source_mix": 3}.get(name, 2)
+    assert Counter(row.doc_id for row in result.collect()) == {doc_id: times for doc_id, *_ in rows}
+    assert name == "bpe_encoding" or set(result.collect()) == set(docs.collect())

@@ -22,6 +22,18 @@ SPANS = "array<struct<kind: string, start: int, end: int>>"
 BASE_KINDS = ("email", "ip", "card", "phone")
 MAX_LABELLED_ROWS = 5_000
 
+# Common given names of many countries. Being one is a feature, which the tagger weighs against the context.
+GIVEN_NAMES = (
+    "James John Robert Michael William David Richard Thomas Daniel Peter Mary Patricia Jennifer Linda Elizabeth Susan"
+    " Sarah Emily Laura Julia Hans Klaus Wolfgang Ursula Jacques Philippe Nathalie Sophie José Javier Carmen María"
+    " Kevin Brian Jason Andrew Paul George Charles Joseph Matthew Anthony Steven Eric Henry Oliver Jack Anna Emma"
+    " Olivia Karen Lisa Jessica Barbara Margaret Alice Helen Rachel Stefan Andreas Jürgen Sabine Katrin Pierre Jean"
+    " François Marie Camille Carlos Juan Luis Miguel Ana Lucía João Marco Giuseppe Giulia Francesca Ivan Sergei Dmitri"
+    " Olga Natalia Elena Piotr Agnieszka Lars Ingrid Mohammed Ahmed Ali Omar Hassan Fatima Aisha Leila Mehmet Ayşe Raj"
+    " Amit Rahul Sanjay Priya Anjali Deepa Wei Jing Ming Xin Yan Hiroshi Takashi Yuki Keiko Minh Linh Kwame Chinedu"
+    " Amara Ngozi Thabo"
+).split()
+
 Span = tuple[str, int, int]
 
 # A match counts if its group took part. Consuming a run that leads nowhere keeps the search linear.
@@ -41,6 +53,7 @@ _WINDOWS = {
     "make": (-1, 0, 1),
 }
 _LEAST_USES = 3
+_GIVEN_HASHES = pa.array(Words.of(pa.array(GIVEN_NAMES)).lowered().hashes())
 
 
 @dataclass(frozen=True)
@@ -57,7 +70,8 @@ class Tagger:
         The ``BASE_KINDS`` come first, by their patterns and checks. The CRF adds spans that overlap none
         of those, by kind in alphabetical order. Within a kind, spans are in text order. Whole texts are
         read, without a shuffle, and a null or empty one has no spans. Every row stays, with its other
-        columns; one called ``spans`` is replaced.
+        columns; one called ``spans`` is replaced. An empty table stays empty, and a text takes some twenty
+        times its size.
         """
         return with_computed(docs, text_of("text"), lambda texts: {"spans": self.spans(texts)}, f"spans {SPANS}")
 
@@ -148,7 +162,7 @@ def passes_check(kind: str, match: str) -> bool:
         return 13 <= len(digits) <= 19 and luhn % 10 == 0
     if kind == "phone":
         return 9 <= len(digits) <= 15
-    return kind != "address" or bool(digits)
+    return kind != "address" or (bool(digits) and any(map(str.isalpha, match)))
 
 
 def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -165,7 +179,8 @@ def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
 def _attributes(tokens: Words) -> dict[str, np.ndarray]:
     """For "Ab-12": the word "ab-12", its first bytes, the shape "Aa-00", the outline "Aa-0", and its make.
 
-    The make is the classes of characters in the token, how often they change, and its rough length.
+    The make is the classes of characters in the token, how often they change, its rough length, and whether
+    it is a given name.
     """
     data, starts, ends = tokens.data, tokens.starts, tokens.ends
     every_byte = np.arange(256, dtype=np.uint8)
@@ -181,12 +196,14 @@ def _attributes(tokens: Words) -> dict[str, np.ndarray]:
     present = np.bitwise_or.reduceat(np.select(kinds, [1, 2, 4], 0).take(outlines), outline_starts)
     rough = np.searchsorted([1, 2, 3, 4, 6, 9, 13, 19, 27], np.arange(29))
     length, n_changes = rough.take(ends - starts, mode="clip"), rough.take(outline_ends - outline_starts, mode="clip")
+    words = tokens.lowered().hashes()
+    is_given = pc.is_in(words, value_set=_GIVEN_HASHES).to_numpy(zero_copy_only=False) & (present == 3)
     return {
-        "word": tokens.lowered().hashes(),
+        "word": words,
         "start": hash_spans(data, starts, np.minimum(ends, starts + 4)),
         "shape": hash_spans(classes, starts, ends),
         "outline": hash_spans(outlines, outline_starts, outline_ends),
-        "make": present << 8 | length << 4 | n_changes // 2,
+        "make": np.where(is_given, -1, present << 8 | length << 4 | n_changes // 2),
     }
 
 

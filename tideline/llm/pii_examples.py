@@ -14,7 +14,7 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.llm.pii import passes_check
+from tideline.llm.pii import GIVEN_NAMES, passes_check
 
 # Phrases around each kind. Text in braces is filled in, and labelled if it names a kind.
 _PHRASES = {
@@ -46,14 +46,23 @@ _HARMLESS = (
     "{word}={word}|{word}=##|{Word}: {word}|{word}?? {word}!!|{word}*** {word}$$$|{WORD}!! {WORD}!!|{word}_{word}|"
     '"{word}"|the street {word}|{word}{word}{word}{word}|{WORD}{WORD}{WORD}{WORD}|by {Word}|is {Word}'
 )
+# A full name needs no title if a phrase treats it as a person.
+_ABOUT_PEOPLE = (
+    "{name} said|{name} told|{name} wrote|{name} asked|{name} who|{name} was born|said {name}|met {name}|"
+    "spoke to {name}|interview with {name}|my colleague {name}|her husband {name}|his wife {name}"
+)
+# Program text and technical prose are full of quotes, signs and numbers that are nobody's data.
+_TECHNICAL = (
+    '{word} = "{Word} {word}"|{word} = "{word}"|{word} = \'{Word}\'|{word}="{term}"|{word} = "{term}"|{word}: {term}|'
+    '{word} = {term}|{word}={term}|"{term}"|"{term}",|\'{term}\'|is {term}|is "{term}"|# {sign} #|## {sign} {term}|'
+    "{term} {sign} {term}|{term} {term} {term}|# {term} {term}|{sign} {term} {sign} #|password = {word}.{word}()|"
+    "token = None|token {sign} {term}|name = {term}|name {term}|name is {word}|key {term}|#### {Word} {Word} {Word}|"
+    "# {Word} {word}|#. {Word} {Word}|{WORD} {WORD} {WORD} {WORD},|{WORD}_{WORD} = ##|call {term}|by {term}"
+)
 # In a form, "#" is a digit, "^" a capital or digit, "~" a hexadecimal digit and "¤" any letter or digit.
 _FORMS = {
     "name": ["{Word} {Word}", "{Word} {Word}", "{Word}", "{Word} {Word}-{Word}", "{given} {Word}"],
-    "given": (
-        "James John Robert Michael William David Richard Thomas Daniel Peter Mary Patricia Jennifer Linda Elizabeth"
-        " Susan Sarah Emily Laura Julia Hans Klaus Wolfgang Ursula Jacques Philippe Nathalie Sophie José Javier Carmen"
-        " María"
-    ).split(),
+    "given": GIVEN_NAMES,
     "address": [
         *(f"{'#' * digits} {{Word}} {{street}}" for digits in (1, 2, 3, 4)),
         "### {Word} {Word} {street}",
@@ -68,6 +77,13 @@ _FORMS = {
     "local_phone": ["(###) ###-####", "###-###-####", "###.###.####"],
     "birth_date": ["19##-0#-1#", "0#/1#/19##", "1#.0#.19##"],
     "date": ["20##-0#-1#", "0#/1#/20##", "1#.0#.20##"],
+    "sign": "+ - * / = == != < > <= -> | & % ** += ... >>> ::= -- : ( ) [ ]".split(),
+    "term": (
+        "{word}() {word}({word}) {word}({word}, {word}): {word}.{word} {word}.{word}() {word}_{word} __{word}__ _{word}"
+        " {word}[#] {word}[{word}] {Word}{Word} {word}{Word} {Word}.{word} {WORD} {WORD}_{WORD} ({word}) [{word}]"
+        " <{word}> *{word}* `{word}` --{word} {word}-{word} {word}/{word} {word}; “{word}” {word}'s x i n # ## #.# -#"
+        " #, #) #.#e-# 0x~~ utf-# True False None ---------- ========== ********** +------+------+"
+    ).split(),
     "street": ["Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard"],
 }
 _CHARACTERS = {
@@ -82,7 +98,7 @@ _COMMON_WORDS = (
 ).split()
 
 
-def starter_table(spark: SparkSession, n_rows: int = 3000, seed: int = 0) -> DataFrame:
+def starter_table(spark: SparkSession, n_rows: int = 4000, seed: int = 0) -> DataFrame:
     """Rows of ``text`` and ``spans``, with eight kinds of personal data among harmless look-alikes."""
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     random = Random(seed)
@@ -91,8 +107,9 @@ def starter_table(spark: SparkSession, n_rows: int = 3000, seed: int = 0) -> Dat
 
 
 def example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
-    """A line of filler with a harmless phrase in it and, mostly, one piece of personal data."""
-    harmless = [_filler(random), _fill(random.choice(_HARMLESS.split("|")), random), _filler(random)]
+    """A line of filler with harmless phrases in it and, mostly, one piece of personal data."""
+    phrases = [_fill(random.choice(forms.split("|")), random) for forms in (_HARMLESS, _TECHNICAL)]
+    harmless = random.sample([_filler(random), *phrases, _filler(random)], 4)
     if random.random() < 0.35:
         # Headlines and lists show that capitals alone make no name.
         harmless.append(_filler(random, most=14, capitalised=random.choice([0.05, 0.6, 1])))
@@ -102,7 +119,9 @@ def example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
     cue, tail = (_fill(part, random) for part in random.choice(_PHRASES[kind].split("|")).split(f"{{{kind}}}"))
     before, after = random.sample([harmless, [_filler(random)]], 2)
     form = f"{{{kind}}}"
-    if kind == "name" and random.random() < 0.5:
+    if kind == "name" and random.random() < 0.3:
+        (cue, tail), form = random.choice(_ABOUT_PEOPLE.split("|")).split("{name}"), "{Word} {Word}"
+    elif kind == "name" and random.random() < 0.4:
         cue, form = "", "{given} {Word}"
     head = " ".join([*filter(None, before), cue])
     value = next(filter(partial(passes_check, kind), map(_fill, repeat(form), repeat(random))))
