@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, shingles
 from tests.support.frames import frame
-from tideline.llm import near_duplicates, queries, sieve
+from tideline.llm import crowds, near_duplicates, queries, sieve
 from tideline.llm.batches import bytes_of, read_table
 from tideline.llm.minhash import Criterion, least_plausible_matches
 
@@ -36,6 +36,18 @@ def edited(text, random, n_edits):
     return " ".join(words)
 
 
+def filled(template, values):
+    """A form letter, with a value in place of every sixteenth word."""
+    words = template.split()
+    words[8::16] = [f"slot{slot}value{value}" for slot, value in enumerate(values)]
+    return " ".join(words)
+
+
+def variant(values, random, n_changes):
+    changed = random.sample(range(len(values)), n_changes)
+    return [(value + random.randint(1, 7)) % 8 if slot in changed else value for slot, value in enumerate(values)]
+
+
 def test_the_query_equals_comparing_all_pairs(spark, data_dir):
     texts = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
     assert list(map(tuple, by_id(queries.near_duplicate_groups(spark, data_dir)))) == exact_groups(texts, 3, "0.85")
@@ -67,6 +79,38 @@ def test_a_common_passage_does_not_make_all_pairs_meet(spark, monkeypatch):
     assert tiled[1].groupBy("bucket").count().agg(F.max("count")).first()[0] < 60
 
 
+def test_form_letters_lose_no_link_within_their_crowd_or_out_of_it(spark):
+    random, texts = Random(5), []
+    for template, weights in ((prose(random, 240), [1] * 8), (prose(random, 240), [9] + [1] * 7)):
+        forms = [random.choices(range(8), weights, k=15) for _ in range(110)]
+        # Six changed slots are just a link, and seven are just none.
+        forms += [variant(values, random, random.randint(5, 7)) for values in forms[:60]]
+        forms += [variant(values, random, 6) for values in forms[-20:]]
+        letters = [filled(template, values) for values in forms]
+        texts += letters + [" ".join(text.split()[random.randint(25, 45) :]) for text in letters[:20]]
+    found = near_duplicates.group(documents(spark, texts), Criterion(3, 0.85), block_nodes=8)
+    expected = exact_groups(dict(enumerate(texts)), 3, "0.85")
+    assert list(map(tuple, by_id(found))) == expected
+    assert 100 < sum(is_kept for *_, is_kept in expected) < 300
+
+
+def test_the_work_on_form_letters_grows_with_their_number_and_not_with_their_pairs(spark, monkeypatch):
+    random, tiled = Random(6), []
+    for module, name in ((near_duplicates, "_tiles"), (crowds, "tiles")):
+        tiles = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, tiles=tiles: tiled.append(tiles(*args)) or tiled[-1])
+
+    def tile_rows(n_texts):
+        template, forms = prose(random, 400), [random.choices(range(8), k=25) for _ in range(n_texts - 50)]
+        forms += [variant(values, random, 10) for values in forms[:50]]
+        tiled.clear()
+        found = near_duplicates.group(documents(spark, [filled(template, form) for form in forms]), Criterion(3, 0.85))
+        assert [row.component_id for row in by_id(found)] == [*range(n_texts - 50), *range(50)]
+        return sum(table.count() for table in tiled)
+
+    assert tile_rows(4000) < 2.5**2 * tile_rows(1000)
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark):
     lengths = {"a": (22, 19), "b": (102, 86)}
     texts = [" ".join(f"{name}{number}" for number in range(length)) for name in lengths for length in lengths[name]]

@@ -45,6 +45,7 @@ class Criterion:
         if shingle_words < 1 or not 0.5 <= threshold < 1 or not 0 < miss_probability < 1:
             raise ValueError("expected a word or more, a threshold from 0.5 up to 1, and a probability above 0")
         self.shingle_words, self.threshold = shingle_words, Fraction(threshold).limit_denominator(10**6)
+        self.miss_probability = miss_probability
         # A hash is one byte. Six of them keep unrelated texts apart even among billions.
         self.band_hashes = min(max(6, int(math.log(0.25, threshold))), 16)
         self.bands = math.ceil(math.log(miss_probability, 1 - threshold**self.band_hashes))

@@ -3,8 +3,8 @@
 No step lists the pairs of a bucket. Exact copies become one node. Every node is then compared with
 the most central member of each of its buckets, which connects most groups with linear work. Only
 pairs that share a bucket and are still in different groups remain. A bucket that a common passage
-has crowded is thinned by an exact bound, and all other pairs are compared in tiles of a bounded
-size. The result is as if every pair in every bucket had been compared.
+has crowded is thinned by an exact bound, and the texts of one template are banded anew without it
+(:mod:`tideline.llm.crowds`). All other pairs are compared in tiles of a bounded size. No bucket is capped.
 
 Texts are the bulk of the data, so a Bloom filter keeps those that no step needs out of all shuffles.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.llm import sieve
+from tideline.llm import crowds, sieve
 from tideline.llm.batches import text_of, unused_name, with_computed
 from tideline.llm.minhash import Criterion
 from tideline.operators.components import with_component
@@ -27,6 +27,9 @@ BLOCK_NODES = 128
 _SHINGLES_PER_NODE = 1024
 # From so many blocks on, counting the shingles of a bucket moves less data than its tiles would.
 _CROWD_BLOCKS = 16
+# A template fills many buckets, so it pays to strip it as soon as one of them outgrows a tile.
+_TEMPLATE_BLOCKS = 2
+_RESIDUALS_PER_NODE = 4
 _BAND_BITS = 12
 _LAST = (1 << 63) - 1
 
@@ -37,7 +40,8 @@ def group(docs: DataFrame, criterion: Criterion | None = None, block_nodes: int
     The component is the least id that a chain of links reaches, and the document with that id is kept.
     A null, empty or blank text has no shingles and is linked with nothing. Repeated rows get equal
     results. Rows that share an id are still judged by their own texts. A null id is never the least,
-    so it is kept only in a group that has no other. Other columns are ignored.
+    so it is kept only in a group that has no other. Other columns are ignored. An empty table gives an
+    empty one. A text is handled whole, in some twenty times its size.
     """
     return _grouped(docs, criterion or Criterion(), block_nodes).drop("digest", "is_first")
 
@@ -103,7 +107,8 @@ def _label_candidates(docs: DataFrame, nodes: DataFrame, criterion: Criterion, b
 
     starred = checkpoint(with_component(keys, "node", links(checkpoint(_stars(members))), "star"))
     unsettled = checkpoint(_unsettled(members.join(starred.select("node", F.col("star").alias("label")), "node")))
-    remaining = _thin_crowds(unsettled, texts, criterion, _CROWD_BLOCKS * block_nodes)
+    thinned = _thin_crowds(unsettled, texts, criterion, _CROWD_BLOCKS * block_nodes)
+    remaining = _strip_templates(thinned, texts, criterion, block_nodes)
     return checkpoint(with_component(starred, "star", links(remaining), "label").select("digest", "doc_id", "label"))
 
 
@@ -136,9 +141,13 @@ def _stars(members: DataFrame) -> DataFrame:
     centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "n_shingles")).alias("centre"))
     spokes = join_null_safe(members, centres, ["bucket"])
     stars = spokes.select(F.col("centre.node").alias("bucket"), "node", "n_shingles").distinct()
+    return _around_centres(stars.withColumn("label", F.col("node")))
+
+
+def _around_centres(stars: DataFrame) -> DataFrame:
     is_centre = F.col("node") == F.col("bucket")
     sides = {"on_left": is_centre, "on_right": ~is_centre, "order": (~is_centre).cast("long")}
-    return stars.withColumns({"band": F.lit(-1), "label": F.col("node"), **sides})
+    return stars.withColumns({"band": F.lit(-1), **sides})
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -162,10 +171,10 @@ def _thin_crowds(sides: DataFrame, texts: DataFrame, criterion: Criterion, crowd
     A text has no more in common with one of another group than with all of them together. Texts that
     share just a passage fail that bound, which takes linear work where their pairs would take quadratic.
     """
-    crowds = checkpoint(sides.where("on_left").groupBy("bucket").count().where(F.col("count") > crowd_nodes))
-    if crowds.isEmpty():
+    buckets = _crowded_buckets(sides, crowd_nodes)
+    if buckets.isEmpty():
         return sides
-    crowded, calm = (sides.join(crowds, "bucket", how) for how in ("left_semi", "left_anti"))
+    crowded, calm = (sides.join(buckets, "bucket", how) for how in ("left_semi", "left_anti"))
     nodes = crowded.select("node", "label", "n_shingles").distinct().join(texts, "node")
     sets = checkpoint(with_computed(nodes, F.col("text"), criterion.shingles, "shingles array<long>").drop("text"))
     held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
@@ -175,6 +184,31 @@ def _thin_crowds(sides: DataFrame, texts: DataFrame, criterion: Criterion, crowd
     return checkpoint(calm.unionByName(crowded.join(possible, "node", "left_semi")))
 
 
+def _strip_templates(sides: DataFrame, texts: DataFrame, criterion: Criterion, block_nodes: int) -> DataFrame:
+    """Replace all pairs within a crowd by stars of its few close pairs.
+
+    In the old buckets a crowd then stands as one group, so it still meets every node from outside.
+    """
+    buckets = _crowded_buckets(sides, _TEMPLATE_BLOCKS * block_nodes)
+    if buckets.isEmpty():
+        return sides
+    stripped = crowds.residuals(sides.where("on_left").join(buckets, "bucket", "left_semi"), texts, criterion)
+    if stripped.isEmpty():
+        return sides
+    pairs = crowds.close_pairs(stripped, criterion, _RESIDUALS_PER_NODE * block_nodes)
+    ends = pairs.select(F.col("a").alias("bucket"), F.explode(F.array("a", "b")).alias("node")).distinct()
+    within = _around_centres(ends.join(stripped.select("node", "label", "n_shingles"), "node"))
+
+    members = sides.select("bucket", "node", "n_shingles", F.col("label").alias("star"))
+    marked = members.join(stripped.select("node", "crowd"), "node", "left")
+    across = _unsettled(marked.withColumn("label", F.coalesce(-1 - F.col("crowd"), "star")))
+    return checkpoint(across.withColumn("label", F.col("star")).select(*within.columns).union(within))
+
+
+def _crowded_buckets(sides: DataFrame, n_left: int) -> DataFrame:
+    return checkpoint(sides.where("on_left").groupBy("bucket").count().where(F.col("count") > n_left))
+
+
 def _tiles(sides: DataFrame, signatures: DataFrame, block_nodes: int) -> DataFrame:
     """Cut both sides of each bucket into blocks, and send every pair of a left and a right block to one ``tile``."""
     load = F.least(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_NODE), F.lit(block_nodes))
