@@ -28,7 +28,8 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add ``ids``: what the tokenizers library gives for the whole ``text``, with no tokens added or cut.
 
     A null or empty text has no ids. Every row stays, with its other columns; one called ``ids`` is
-    replaced. There is no shuffle.
+    replaced. An empty table gives an empty one. There is no shuffle, and a text is handled whole, in
+    some twenty times its size.
     """
     encoder, _ = _codec(tokenizer_file)
     return with_computed(docs, text_of("text"), lambda ids: {"ids": ids}, "ids array<int>", cut=encoder)
@@ -45,7 +46,10 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """``encode`` and ``decode`` in one pass. Adds ``packed_ids``, as little-endian 32-bit bytes, and ``decoded``."""
+    """``encode`` and ``decode`` in one pass. Adds ``packed_ids``, as little-endian 32-bit bytes, and ``decoded``.
+
+    Both are empty for a null or empty text. Every row stays, and columns with those two names are replaced.
+    """
     encoder, decoder = _codec(tokenizer_file)
 
     def compute(ids: pa.ListArray) -> dict:

@@ -37,7 +37,8 @@ class Fingerprinter:
 
         It depends only on the set of word shingles, with A to Z in lower case. A text with fewer
         words is one shingle. Null, empty and blank texts share one fingerprint, unlike all others.
-        Every row stays, with its other columns; one called ``name`` is replaced.
+        Every row stays, with its other columns; one called ``name`` is replaced. An empty table gives
+        an empty one. A text is handled whole, in some twenty times its size.
         """
 
         def compute(texts: pa.Array) -> dict:
