@@ -31,12 +31,18 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document 0, 1 or 2 times, under its own id, so that the sources reach their weights."""
+    """Take each document 0, 1 or 2 times, under its own id, so that the sources reach their weights.
+
+    A null source is a source of its own, a null text has no words, and extra columns of any name are kept.
+    """
     return mixing.emit(docs, mixing.draw_in_turns(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids as little-endian 32-bit bytes, with checksums of them and of their decoded text."""
+    """Every row's token ids as little-endian 32-bit bytes, with checksums of them and of their decoded text.
+
+    A null or empty text has no ids. Columns other than ``doc_id``, ``source`` and ``text`` are ignored.
+    """
     coded = bpe.with_checksums(bpe.round_trip(docs.select("doc_id", "source", "text")))
     return coded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "source", "packed_ids")
 
