@@ -22,6 +22,8 @@ _SHARED = (
     "zone_tsm",
     "zone_trends",
     "kept_beds",
+    "netcdf_cells",
+    "shapefile_records",
 )
 
 
