@@ -247,7 +247,8 @@ def test_stream_raster_file_ingest(spark, data_dir, loaded):
     assert_rows(streams.stream_raster_file_ingest(spark, data_dir), expected)
 
 
-def test_zonal_series_from_files(spark, data_dir, data, loaded):
+@pytest.mark.parametrize("job", [exposure.zonal_series_from_files, exposure.zonal_series_from_blocks])
+def test_zonal_series_from_files(job, spark, data_dir, data, loaded):
     centres = {pixel[:2] for raster in loaded for pixel in raster.valid}
     holders = {
         centre: [zone.zone_id for zone in data["seagrass_zones"] if zone.shape.holds(*centre)] for centre in centres
@@ -258,7 +259,7 @@ def test_zonal_series_from_files(spark, data_dir, data, loaded):
             for zone_id in holders[lon, lat]:
                 values[zone_id, raster.source, raster.variable, raster.month].append(value)
     expected = [(*key, len(members), mean(members)) for key, members in values.items()]
-    assert_rows(exposure.zonal_series_from_files(spark, data_dir), expected)
+    assert_rows(job(spark, data_dir), expected)
 
 
 def test_nutrient_download_lands_each_file_once(spark, data_dir, data, output):

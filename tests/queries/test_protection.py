@@ -15,7 +15,7 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.dataset import grouped
 from tests.support.shapes import multi, polygon, rings_of
 from tideline.functions import geometry as geo
-from tideline.queries import protection
+from tideline.queries import layers, protection
 from tideline.sinks.vector import exported_files
 from tideline.sources.vector import read_geopackages
 
@@ -266,6 +266,16 @@ def test_eez_ebsa_shared_borders(spark, data_dir, data, plane, masks, output):
     assert sum(plane.read(row.geometry).java.getLength() for row in saved) == pytest.approx(sum(r[3] for r in expected))
 
 
+def test_eez_ebsa_clip_export(spark, data_dir, data, masks, output):
+    expected = []
+    for zone in (row for row in data["eez"] if row.pol_type == "200NM"):
+        met = [site.shape.wkb for site in data["ebsa"] if site.shape.meets(zone.shape)]
+        border, points = contacts(zone.shape.wkb, met) if met else ([], [])
+        sizes = len(points), float(sum(math.dist(*ends) for ends in border)), float((zone.shape & masks.ebsa).area)
+        expected += [(zone.fid, zone.geoname, zone.iso_ter1, *sizes)] if any(sizes) else []
+    assert_rows(layers.eez_ebsa_clip_export(spark, data_dir, output), expected)
+
+
 def test_significant_area_change(spark, data_dir, data, plane, waters, masks, output):
     def edition(before):
         attempts = sorted(data["web_responses"], key=lambda row: (row.fetched_at, row.response_id))

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.files import write_files
-from tests.support.frames import frame
+from tests.support.frames import frame, layer
 from tests.support.netcdf import cells, netcdf_bytes, read_netcdf
-from tests.support.shapes import polygon
+from tests.support.shapes import EMPTY, box, polygon
 from tideline.formats import shapefile
 from tideline.functions import geometry as geo
+from tideline.operators.raster_windows import values_in_zones
 from tideline.plans import exchange
+from tideline.sinks.vector import layer_folder, write_shapefiles
 from tideline.sources import netcdf, vector
 from tideline.sources.listing import list_files
 from tideline.sources.netcdf_source import BlockReader, read_pixels
@@ -102,6 +104,28 @@ def test_strips_of_a_listed_file_equal_those_of_its_content(spark, tmp_path, oce
     assert tasks_of(shared.where("first_row IS NOT NULL")) >= 4
 
 
+def test_zones_are_measured_on_only_the_rows_that_they_cover(spark, tmp_path, ocean, monkeypatch):
+    bounds = [(3, 40, 6.5, 47), (5, 44.5, 9, 46), (38.5, -60, 70, -48), (10.1, 0, 10.9, 30)]
+    zones = layer(spark, [*(box(*sides) for sides in bounds), None, EMPTY])
+    listing = list_files(spark, write_files(tmp_path, {"a.nc": ocean, "b.nc": ocean, "cut.nc": ocean[:-9]}))
+    planned, read_cells = [], netcdf.read_cells
+    monkeypatch.setattr(netcdf, "read_cells", lambda reads, bands: planned.append(reads) or read_cells(reads, bands))
+    found = values_in_zones(netcdf.read_axes(listing, F.lit(["o2", "absent"])), zones, 2, window_pixels=4 * WIDTH)
+
+    top, below = ([cell for cell in cells(read_netcdf(ocean), "o2") if cell[0] == band] for band in (1, 2))
+    means = [(*a[3:5], (a[5] + b[5]) / 2) for a, b in zip(top, below) if None not in (a[5], b[5])]
+    expected = [
+        (path, fid, mean)
+        for path in ("/a.nc", "/b.nc")
+        for fid, (west, south, east, north) in enumerate(bounds)
+        for lon, lat, mean in means
+        if west <= lon <= east and south <= lat <= north
+    ]
+    assert_rows(found.select("file_path", "fid", "value"), expected)
+    spans = [(row.places[0] // WIDTH, row.places[-1] // WIDTH) for row in planned[0].collect()]
+    assert_rows(spans, 2 * [(3, 3), (4, 7), (8, 10), (98, 99)])
+
+
 def test_many_tasks_read_one_shapefile_without_shuffling_it(spark, tmp_path, squares, capsys):
     listing = list_files(spark, write_files(tmp_path, {f"_merged.{name}": data for name, data in squares.items()}))
     records = vector.read_shapefiles(listing, range_bytes=30_000)
@@ -137,3 +161,56 @@ def test_damage_in_one_range_withdraws_its_whole_set_and_no_other(spark, tmp_pat
     features = exchange.ingest_shapefiles(list_files(spark, folder), output, range_bytes=200_000)
     assert_rows(features.groupBy("file_path").count(), [("/good.shp", 3000)])
     assert_rows(spark.read.parquet(f"{output}/unreadable_files").select("file_path"), [("/bad.shp",), ("/blank.shp",)])
+
+
+def set_of(kind, record):
+    """A set with one record, laid out by hand."""
+
+    def with_header(body):
+        return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<ii64x", 1000, kind) + body
+
+    shape, table = struct.pack("<i", kind) + record, shapefile.write_set([("a", "C", 0)], [["x"]], [None], [None])
+    shp, shx = struct.pack(">ii", 1, len(shape) // 2) + shape, struct.pack(">ii", 50, len(shape) // 2)
+    return {f"/{kind}.shp": with_header(shp), f"/{kind}.shx": with_header(shx), f"/{kind}.dbf": table["dbf"]}
+
+
+def test_points_and_lines_are_read_without_their_heights_and_measures(spark):
+    files = (
+        set_of(11, struct.pack("<4d", 1, 2, 30, 40))
+        | set_of(8, struct.pack("<32xi4d", 2, 1, 2, 3, 4))
+        | set_of(23, struct.pack("<32x4i8d48x", 2, 4, 0, 2, 0, 0, 1, 1, 5, 5, 6, 7))
+        | set_of(28, struct.pack("<32xi2d", 2**31 - 1, 1, 2))
+        | set_of(31, bytes(40))
+    )
+    records = vector.read_shapefiles(frame(spark, "source_files", list(files.items())))
+    expected = [
+        ("/11.shp", False, "POINT (1 2)"),
+        ("/8.shp", False, "MULTIPOINT ((1 2), (3 4))"),
+        ("/23.shp", False, "MULTILINESTRING ((0 0, 1 1), (5 5, 6 7))"),
+        ("/28.shp", True, None),
+        ("/31.shp", True, None),
+    ]
+    assert_rows(records.select("file_path", F.isnotnull("problem"), geo.to_wkt("geometry")), expected)
+
+
+@pytest.mark.parametrize(
+    ("dimension", "big_endian", "shapes"),
+    [
+        (0, struct.pack(">BI2d", 0, 1, 1, 2), ["MULTIPOINT ((1 2))", "MULTIPOINT ((0 0), (3 -4))", "POINT EMPTY"]),
+        (
+            1,
+            struct.pack(">BII4d", 0, 2, 2, 1, 2, 3, 4),
+            ["MULTILINESTRING ((1 2, 3 4))", "MULTILINESTRING ((0 0, 1 1, 2 0), (5 5, 6 7))", "LINESTRING EMPTY"],
+        ),
+    ],
+    ids=["points", "lines"],
+)
+def test_points_and_lines_survive_an_export(spark, output, dimension, big_endian, shapes):
+    texts = frame(spark, "fid long, text string", list(enumerate([*shapes[1:], None], start=1)))
+    rows = layer(spark, [big_endian]).union(texts.select("fid", geo.from_wkt("text")))
+    write_shapefiles(rows, output, dimension=dimension)
+    records = vector.read_shapefiles(list_files(spark, layer_folder(output)))
+    found = records.select(F.col("attributes")["fid"].cast("int"), geo.to_wkt("geometry"))
+    assert_rows(found, list(enumerate([*shapes[:2], None, None])))
+    with pytest.raises(ValueError, match="only points, only lines"):
+        shapefile.write_set([("a", "C", 0)], [["x"]], [big_endian], [dict.fromkeys("wsen", 0)], 1 - dimension)

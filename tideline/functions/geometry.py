@@ -79,6 +79,11 @@ def area(shape: Col) -> Column:
     return call("geom_area", shape)
 
 
+def length(shape: Col) -> Column:
+    """Planar length in degrees of all lines and rings."""
+    return call("geom_length", shape)
+
+
 def area_km2(shape: Col) -> Column:
     """Area on the sphere in square kilometres, for edges straight in longitude and latitude."""
     return call("geom_area_km2", shape)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from tideline.formats.shapefile import MAX_TEXT_BYTES
 from tideline.functions import geometry as geo
+from tideline.operators import layers, overlay
 from tideline.operators.ranking import with_position
-from tideline.runtime import broadcast_if_small, checkpoint, with_costly
+from tideline.runtime import broadcast_if_small, checkpoint, together, with_costly
 from tideline.sinks.tables import save
 from tideline.sinks.vector import exported_files, layer_folder, write_geopackages, write_shapefiles
 from tideline.sources.files import typed_attributes
-from tideline.sources.listing import as_files
+from tideline.sources.listing import as_files, list_files
 from tideline.sources.vector import RANGE_BYTES, read_geojson_files, read_geopackages, read_shapefiles
 
+_CLIP_EXPORTS = ("touch_points", "borders", "areas")
+
 
 def ingest_geopackages(files: DataFrame, output: str) -> DataFrame:
     """Save the features of all GeoPackages as ``features`` and the ``unreadable_files``; return the former."""
@@ -86,6 +89,29 @@ def export_shapefiles(layer: DataFrame, folder: str) -> DataFrame:
     return records.select(*typed_attributes(dict(fitted.drop("geometry").dtypes)), "geometry")
 
 
+def export_clip(layer: DataFrame, mask: DataFrame, folder: str) -> DataFrame:
+    """Export all that each feature has in common with a mask, and return what reading the files gives.
+
+    A Shapefile holds one kind of shape, so there are three exports: ``touch_points``, ``borders`` and ``areas``.
+    A feature, which ``fid`` names, has a record in each per ``part``, and its ``dimension`` tells which that is.
+    """
+    pieces, attributes = checkpoint(layers.clip(layer, "fid", mask)), layer.drop("geometry")
+    areas = overlay.assemble(pieces.where("dimension = 2"), ["fid"]).where(geo.area("geometry") >= geo.MIN_AREA)
+
+    def export(dimension: int, name: str) -> None:
+        shapes = areas if dimension == 2 else pieces.where(F.col("dimension") == dimension)
+        part = F.col("part_no" if dimension == 2 else "cell").alias("part")
+        records = attributes.join(shapes.select("fid", F.lit(dimension).alias("dimension"), part, "geometry"), "fid")
+        write_shapefiles(records, f"{folder}/{name}", order=["fid", "part"], dimension=dimension)
+
+    spark = layer.sparkSession
+    together(spark, *[partial(export, *entry) for entry in enumerate(_CLIP_EXPORTS)])
+    own_folders = [path for name in _CLIP_EXPORTS for path in (f"/{name}", layer_folder(f"/{name}"))]
+    files = list_files(spark, folder, enter=F.col("file_path").isin(own_folders))
+    records = _proven(read_shapefiles(files.where(F.col("file_path").contains(f"{layer_folder('')}/"))))
+    return records.select(*typed_attributes({**dict(attributes.dtypes), "dimension": "int"}), "geometry")
+
+
 def _proven(decoded: DataFrame) -> DataFrame:
     """An export that cannot be read back is an error, not a row to report."""
     return decoded.where(F.assert_true(F.col("problem").isNull(), F.concat_ws(": ", "file_path", "problem")).isNull())

@@ -18,6 +18,7 @@ from tideline.functions.dates import Period, month_number
 from tideline.operators import layers, rasters, series
 from tideline.operators.cells import CellGrid
 from tideline.operators.ranking import index_within, top_k
+from tideline.operators.raster_windows import values_in_zones
 from tideline.operators.spatial_join import points_in
 from tideline.operators.zonal import ZoneIndex, pixel_weights, pixels_inside
 from tideline.plans import products
@@ -26,6 +27,7 @@ from tideline.plans.products import FORECAST, HINDCAST, NUTRIENTS, TSM
 from tideline.runtime import broadcast_if_small, checkpoint, together
 from tideline.sinks.collection import RasterCollection
 from tideline.sinks.tables import save, save_all, stage
+from tideline.sources import netcdf
 from tideline.sources.tables import Tables
 
 STUDY_PERIOD = Period(date(2012, 1, 1), date(2021, 12, 1))
@@ -232,6 +234,20 @@ def series_from_files(zones: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def series_from_blocks(zones: DataFrame, listing: DataFrame) -> DataFrame:
+    """Like :func:`series_from_files`, for listed files of any size. Only the pixel rows under the zones are read."""
+    files = products.product_files(listing).where(F.col("month_start").isNotNull())
+    is_tsm, n_bands = F.col("variable") == products.TSM_IN_FILES, len(rasters.SURFACE_BANDS)
+    wanted = products.variables_of_file(products.TSM_IN_FILES)
+    complete = netcdf.read_axes(files, wanted).where(is_tsm | (F.col("n_bands") >= n_bands))
+    described = complete.select("location", "source", "variable", "month_start", "lons", "lats")
+    return (
+        values_in_zones(described, zones.select("zone_id", "geometry"), n_bands)
+        .groupBy("zone_id", "source", F.when(is_tsm, TSM).otherwise(F.col("variable")).alias("variable"), "month_start")
+        .agg(F.count("*").alias("n_pixels"), F.avg("value").alias("mean_value"))
+    )
+
+
 def series_from_collection(zones: DataFrame, collection: RasterCollection, period: Period | None = None) -> DataFrame:
     """The monthly mean ``value`` and ``n_values`` per zone and variable, from a collection however it was filled.
 

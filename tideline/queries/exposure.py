@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.functions.dates import Period
 from tideline.operators import rasters, series
 from tideline.operators.zonal import pixels_inside
-from tideline.plans import exposure, ingest, models, studies
+from tideline.plans import archive, exposure, ingest, models, studies
 from tideline.plans.exposure import STUDY_PERIOD, Measurements
 from tideline.runtime import new_folder
 from tideline.sinks.collection import RasterCollection
+from tideline.sources.listing import list_files
 from tideline.sources.tables import Tables
 
 
@@ -91,6 +92,15 @@ def zonal_series_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.series_from_files(tables.spread("seagrass_zones"), tables.spread("raster_files"))
 
 
+def zonal_series_from_blocks(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Monthly zone means from only the pixel rows under the zones, in a folder or else a new mirror of the archive."""
+    tables = Tables(spark, data_dir)
+    folder = folder or archive.mirror(spark, tables.spread("raster_files"), output or new_folder(spark)).files_folder
+    return exposure.series_from_blocks(tables.spread("seagrass_zones"), list_files(spark, folder, "*.nc"))
+
+
 def country_annual_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly pollution level over each country's seagrass, and its change from the year before."""
     return exposure.country_years(*_inputs(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions import geometry as geo
 from tideline.operators.tables import union_layers
-from tideline.plans import exchange, upkeep
+from tideline.plans import exchange, territories, upkeep
 from tideline.plans.archive import landing
 from tideline.plans.protection import protection
 from tideline.runtime import new_folder
@@ -116,6 +116,20 @@ def shapefile_export(spark: SparkSession, data_dir: str, output: str | None = No
     return read_back.select("fid", "name", "workshop", "notes", "truncated", _area(F.col("geometry")))
 
 
+def eez_ebsa_clip_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the areas, lines and points that 200-mile zones share with significant areas, and measure the files."""
+    tables = Tables(spark, data_dir)
+    zones = territories.exclusive_zones(tables.spread("eez")).select("fid", "geoname", "iso_ter1", "geometry")
+    read_back = exchange.export_clip(zones, tables["ebsa"], output or new_folder(spark))
+    sizes = {"n_points": geo.measure("geometry").n_coords, "border_length": geo.length("geometry")}
+    sizes |= {"shared_area": geo.area("geometry")}
+    totals = [
+        F.zeroifnull(F.sum(F.when(F.col("dimension") == dimension, size))).alias(name)
+        for dimension, (name, size) in enumerate(sizes.items())
+    ]
+    return read_back.groupBy("fid", "geoname", "iso_ter1").agg(*totals)
+
+
 def _described_records(records: DataFrame) -> DataFrame:
     return records.select(
         "file_path",

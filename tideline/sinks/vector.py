@@ -40,9 +40,11 @@ def write_shapefiles(
     order: Sequence[str] = (),
     attributes: Sequence[str] | None = None,
     max_bytes: int = MAX_FILE_BYTES,
+    dimension: int = 2,
 ) -> DataFrame:
-    """Export a polygon layer in UTF-8, with a subfolder per value of ``by``, and return the list of files.
+    """Export a layer in UTF-8, with a subfolder per value of ``by``, and return the list of files.
 
+    The shapes are areas, or else all lines or all points, for a ``dimension`` of 1 or 0.
     The format cuts names to 10 bytes and text to 254. Shapes without coordinates become null shapes.
     All columns are written unless ``attributes`` names some. A set holds only 255, so any others go to
     further sets ``*-more-N`` with the same shapes in the same order, and the ``order`` columns as key.
@@ -59,12 +61,14 @@ def write_shapefiles(
     def encode(data: list[list]) -> dict[str, bytes]:
         files = {}
         for number, places in enumerate(sets):
-            members = shapefile.write_set([fields[at] for at in places], [data[at] for at in places], *data[-2:])
+            own_fields, texts = [fields[at] for at in places], [data[at] for at in places]
+            members = shapefile.write_set(own_fields, texts, *data[-2:], dimension)
             suffix = f"-more-{number}" if number else ""
             files |= {f"{suffix}.{extension}": content for extension, content in members.items()}
         return files
 
-    return _export(layer, [*values, geo.flatten_rings("geometry")], encode, folder, by, order, max_bytes)
+    shape = geo.flatten_rings("geometry") if dimension == 2 else F.col("geometry")
+    return _export(layer, [*values, shape], encode, folder, by, order, max_bytes)
 
 
 def write_geopackages(

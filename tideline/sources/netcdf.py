@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tideline.formats.netcdf import HDF5_SIGNATURE, Variable, read_variables
 from tideline.runtime import other_columns
-from tideline.sources.files import expand_rows, file_column, in_shares
+from tideline.sources.files import deal, expand_rows, file_column, in_shares
 from tideline.storage import open_file
 
 READABLE_FORMATS = ("cdf1", "cdf2")
@@ -130,6 +130,42 @@ def read_mean_strips(
     return _expand_shares(files, variables, block_bytes, cut, packed)
 
 
+def read_axes(listing: DataFrame, variables: Column) -> DataFrame:
+    """Each listed file once per readable ``variable`` in an array of names, with ``n_bands``, ``lons`` and ``lats``.
+
+    No pixel is read.
+    """
+
+    def axes(location: str, wanted: Sequence[str]) -> Iterator[tuple]:
+        opened = open_rasters(location, wanted)
+        return ((location, name, raster.n_bands, raster.lons, raster.lats) for _, name, raster in opened if raster)
+
+    files = deal(listing, F.lit(0)).withColumn("_wanted", variables)
+    schema = "location string, variable string, n_bands int, lons array<double>, lats array<double>"
+    return expand_rows(files, ["location", "_wanted"], axes, schema, batch_rows=256)
+
+
+def read_cells(reads: DataFrame, max_bands: int) -> DataFrame:
+    """Replace each ``location`` and sorted array of row-major ``places`` by a ``place`` and ``value`` per valid cell.
+
+    The value is the mean of the first ``max_bands`` bands of the row's ``variable``. Only the pixel rows from the
+    first place to the last are read.
+    """
+
+    def pick(location: str, variable: str, places: list[int]) -> Iterator[tuple]:
+        for _, _, raster in open_rasters(location, [variable]):
+            if raster is None:
+                raise RuntimeError(f"{location} changed while it was being read")
+            rows, columns = np.divmod(places, len(raster.lons))
+            means = raster.values(max_bands, slice(rows[0], rows[-1] + 1))[:, rows - rows[0], columns].mean(axis=0)
+            yield np.array(places)[~np.isnan(means)], means[~np.isnan(means)]
+
+    inputs, schema = ["location", "_variable", "places"], "place array<long>, value array<double>"
+    named = reads.withColumn("_variable", F.col("variable"))
+    picked = expand_rows(named, inputs, pick, schema, weigh=lambda row: 1 + len(row[0]) / 256)
+    return picked.select(*other_columns(picked, "place", "value"), F.inline(F.arrays_zip("place", "value")))
+
+
 def open_rasters(file: bytes | str | None, wanted: Sequence[str] | None) -> Iterator[tuple[str, str, Raster | None]]:
     """For use in a task: per wanted variable the format, its name, and the raster unless it is absent or refused.
 

@@ -67,7 +67,7 @@ def is_shapefile_member() -> Column:
 
 
 def read_shapefiles(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The live records of all polygon Shapefile sets, by the path of the ``.shp`` and ``record_no``.
+    """The live records of all Shapefile sets of areas, lines or points, by the ``.shp`` path and ``record_no``.
 
     A listed set is cut by its ``.shx`` index into ranges of about ``range_bytes``. Each task then reads its own
     stretch of the three files, so only paths are shuffled.
@@ -91,7 +91,9 @@ def read_shapefiles(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
         records = expand_rows(work, inputs, read, _RECORD).unionByName(problems, allowMissingColumns=True)
     else:
         records = expand_rows(sets, ["members"], read, _RECORD)
-    return records.withColumn("geometry", geo.nest_rings("geometry"))
+    shape = F.col("geometry")
+    is_area = F.substring(shape, 1, len(shapefile.RING_LIST_PREFIX)) == F.lit(shapefile.RING_LIST_PREFIX)
+    return records.withColumn("geometry", F.when(is_area, geo.nest_rings(shape)).otherwise(shape))
 
 
 def read_geojson_files(files: DataFrame) -> DataFrame:
