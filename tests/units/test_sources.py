@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import math
 import struct
 from datetime import date
@@ -150,6 +151,14 @@ def test_properties_merge_by_name_and_type(spark):
     assert_rows(spread, [("d", 0, None, "true", 1.5, "u", "[1]"), ("d", 1, None, "yes", 2.0, None, None)])
 
 
+def test_the_first_value_of_a_name_wins_among_thousands_of_properties(spark):
+    spellings = [(f"k {n}", None if n % 2 else "a") for n in range(4000)] + [(f"K_{n}", "b") for n in range(4000)]
+    body = json.dumps({"type": "Feature", "geometry": None, "properties": dict(spellings)}).encode()
+    features = geojson.explode_features(geojson.parse_documents(frame(spark, "body binary", [(body,)])))
+    expected = spellings[:4000] + [(f"K_{n}", "b" if n % 2 else None) for n in range(4000)]
+    assert [(entry.key, entry.value) for entry in features.first().properties] == expected
+
+
 def test_netcdf_packing_records_and_band_means(spark):
     packing = {"_FillValue": -32768, "scale_factor": 0.5, "add_offset": 10.0}
     variables = {

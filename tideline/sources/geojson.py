@@ -52,13 +52,14 @@ def explode_features(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     members = F.from_json("_text", "geometry struct<type:string>, properties string")
     features = with_costly(parsed.select(*carried, explode("features").alias("feature_no", "_text")), _feature=members)
     entries = F.map_entries(F.from_json("_feature.properties", "map<string,variant>"))
-    return features.select(
+    described = features.select(
         *carried,
         "feature_no",
         F.col("_feature.geometry.type").alias("geometry_type"),
         geo.from_geojson("_text").alias("geometry"),
         F.transform(entries, _property).alias("properties"),
-    ).withColumn("properties", F.transform("properties", _unless_shadowed))
+    )
+    return _blank_shadowed(described)
 
 
 def property_values() -> Column:
@@ -111,7 +112,18 @@ def _property(entry: Column) -> Column:
     )
 
 
-def _unless_shadowed(entry: Column, place: Column) -> Column:
-    earlier = F.slice("properties", 1, place)
-    shadowed = F.exists(earlier, lambda other: (other["name"] == entry["name"]) & other.value.isNotNull())
-    return entry.withField("value", F.when(~shadowed, entry.value))
+def _blank_shadowed(features: DataFrame) -> DataFrame:
+    """Sorted by name, with values first, a property keeps its value unless the one before it has the same name."""
+
+    def sortable(entry: Column, place: Column) -> Column:
+        return F.struct(entry["name"].alias("label"), entry.value.isNull().alias("is_blank"), place.alias("place"))
+
+    def judged(own: Column, rank: Column) -> Column:
+        return F.struct(own.place.alias("place"), F.get("_by_name", rank - 1).label.eqNullSafe(own.label).alias("late"))
+
+    def blanked(entry: Column, verdict: Column) -> Column:
+        return entry.withField("value", F.when(~verdict.late, entry.value))
+
+    ordered = features.withColumn("_by_name", F.sort_array(F.transform("properties", sortable)))
+    verdicts = F.sort_array(F.transform("_by_name", judged))
+    return ordered.withColumn("properties", F.zip_with("properties", verdicts, blanked)).drop("_by_name")
