@@ -2,6 +2,26 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+
+
+class Metered:
+    """A file that counts the bytes read from it."""
+
+    def __init__(self, content):
+        self._file, self.n_bytes = pa.BufferReader(content), 0
+        self.size, self.read = self._file.size, self._file.read
+
+    def read_at(self, size, offset):
+        self.n_bytes += size
+        return self._file.read_at(size, offset)
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *error):
+        return False
+
 
 def write_files(folder, contents):
     """Write each content under its path below the folder, and return the folder."""

@@ -8,8 +8,8 @@ from types import SimpleNamespace
 _CODES = dict(enumerate("bchifd", start=1))
 
 
-def netcdf_bytes(dimensions, variables, version=1):
-    """``variables`` maps a name to (dimensions, struct code, flat values, attributes). ``time`` is one record."""
+def netcdf_bytes(dimensions, variables, version=1, n_records=1):
+    """``variables`` maps a name to (dimensions, struct code, flat values, attributes). ``time`` has the records."""
 
     def padded(raw):
         return raw + bytes(-len(raw) % 4)
@@ -21,23 +21,32 @@ def netcdf_bytes(dimensions, variables, version=1):
         return struct.pack(">i", "bchifd".index(code) + 1)
 
     ordered = sorted(variables.items(), key=lambda item: "time" in item[1][0])
-    bodies = [padded(struct.pack(f">{len(values)}{code}", *values)) for _, (_, code, values, _) in ordered]
+
+    def slab(axes, code, values, record):
+        size = len(values) // n_records if "time" in axes else len(values)
+        return padded(struct.pack(f">{size}{code}", *values[record * size : (record + 1) * size]))
+
+    bodies = [slab(*variable[:3], 0) for _, variable in ordered]
+    later = [slab(*variable[:3], n) for n in range(1, n_records) for _, variable in ordered if "time" in variable[0]]
 
     def header(start):
-        out = b"CDF" + bytes([version]) + struct.pack(">iii", "time" in dimensions, 10, len(dimensions))
+        out = b"CDF" + bytes([version]) + struct.pack(">iii", n_records * ("time" in dimensions), 10, len(dimensions))
         out += b"".join(name(axis) + struct.pack(">i", 0 if axis == "time" else n) for axis, n in dimensions.items())
         out += struct.pack(">iiii", 0, 0, 11, len(ordered))
         for (label, (axes, code, _, attributes)), body in zip(ordered, bodies):
             out += name(label) + struct.pack(f">i{len(axes)}i", len(axes), *map(list(dimensions).index, axes))
             out += struct.pack(">ii", 12 if attributes else 0, len(attributes))
             for key, value in attributes.items():
+                if isinstance(value, str):
+                    out += name(key) + type_code("c") + name(value)
+                    continue
                 kind = code if key == "_FillValue" else "f"
                 out += name(key) + type_code(kind) + struct.pack(">i", 1) + padded(struct.pack(f">{kind}", value))
             out += type_code(code) + struct.pack(">i" + "iq"[version - 1], len(body), start)
             start += len(body)
         return out
 
-    return header(len(header(0))) + b"".join(bodies)
+    return header(len(header(0))) + b"".join(bodies + later)
 
 
 def tsm_file(values, lons=(0.5, 1.5), lats=(0.5,)):

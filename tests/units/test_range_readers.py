@@ -3,12 +3,11 @@
 import struct
 from random import Random
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
-from tests.support.files import write_files
+from tests.support.files import Metered, write_files
 from tests.support.frames import frame, layer
 from tests.support.netcdf import cells, netcdf_bytes, read_netcdf
 from tests.support.shapes import EMPTY, box, polygon
@@ -24,24 +23,6 @@ from tideline.sources.netcdf_source import BlockReader, read_pixels
 WIDTH, HEIGHT, DEPTH = 40, 100, 6
 
 
-class Metered:
-    """A file that counts the bytes read from it."""
-
-    def __init__(self, content):
-        self._file, self.n_bytes = pa.BufferReader(content), 0
-        self.size, self.read = self._file.size, self._file.read
-
-    def read_at(self, size, offset):
-        self.n_bytes += size
-        return self._file.read_at(size, offset)
-
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *error):
-        return False
-
-
 @pytest.fixture(scope="module")
 def ocean():
     random, axes = Random(1), ["time", "depth", "lat", "lon"]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators.rasters import SURFACE_BANDS
-from tideline.plans import archive, imagery, ingest, releases
+from tideline.plans import archive, imagery, ingest, releases, slices
 from tideline.plans.products import FORECAST, HINDCAST
 from tideline.runtime import new_folder
 from tideline.sinks.collection import RasterCollection
@@ -112,6 +112,33 @@ def archive_folder_ingest(
     return ingest.ingest_archive(files, collection).drop("format", "mean_lon", "mean_lat")
 
 
+def netcdf_series_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folder: str | None = None,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Load files with any number of time steps as monthly rasters, from a folder or a new mirror of the archive."""
+    collection = _collection(spark, output)
+    files = list_files(spark, folder or _mirrored(spark, data_dir, collection.folder), "*.nc")
+    return slices.ingest_series(files, collection, block_bytes)
+
+
+def nutrient_depth_profile(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folder: str | None = None,
+    max_depth: float | None = None,
+    box: Sequence[float] | None = None,
+) -> DataFrame:
+    """Each nutrient's level by tile, month and depth, from a folder or else from a new mirror of the archive table."""
+    folder = folder or _mirrored(spark, data_dir, output or new_folder(spark))
+    files = list_files(spark, folder, "*.nc", enter=F.col("file_path").startswith("/nutrients"))
+    return slices.depth_profiles(files, max_depth, box or ())
+
+
 def tsm_collection_releases(
     spark: SparkSession, data_dir: str, output: str | None = None, cuts: Sequence[datetime] | None = None
 ) -> DataFrame:

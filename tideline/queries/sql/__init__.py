@@ -22,6 +22,7 @@ _SHARED = (
     "zone_tsm",
     "zone_trends",
     "kept_beds",
+    "netcdf_entries",
     "netcdf_cells",
     "shapefile_records",
 )

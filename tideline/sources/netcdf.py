@@ -182,6 +182,14 @@ def open_rasters(file: bytes | str | None, wanted: Sequence[str] | None) -> Iter
                 yield file_format, name, raster
 
 
+def open_series(location: str, wanted: Sequence[str]) -> Iterator[tuple[str, Raster, dict[str, Variable]]]:
+    """For use in a task: the wanted rasters, or else all, with any number of time records, and the file's variables."""
+    with _opened(location) as (_, source, variables):
+        for name, variable in variables.items():
+            if _is_raster(variable) and (not wanted or name in wanted):
+                yield name, _raster(source, variable, variables), variables
+
+
 def is_readable() -> Column:
     """Whether a described file or a strip is complete classic NetCDF."""
     return F.col("format").isin(*READABLE_FORMATS)
@@ -198,7 +206,7 @@ def refusal() -> Column:
         F.when(F.col("format") == "missing", "the transfer failed")
         .when(F.col("format") == "hdf5", "NetCDF-4/HDF5 is not supported; convert the file to classic NetCDF")
         .when(F.col("format") == "damaged", "not a complete classic NetCDF file")
-        .when(F.col("format") == "time_series", "several time records; split the file into one per month")
+        .when(F.col("format") == "time_series", "several time records; load the file with netcdf_series_ingest")
     )
 
 
