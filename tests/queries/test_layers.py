@@ -182,6 +182,18 @@ def test_shapefile_ingest(spark, data_dir, data, output):
     assert_rows(spark.read.parquet(f"{output}/unreadable_files").select("file_path"), incomplete)
 
 
+def test_shapefile_region_extract(spark, data_dir, data, plane, tmp_path):
+    whole = layers.shapefile_ingest(spark, data_dir, str(tmp_path)).collect()
+    features = spark.read.parquet(f"{tmp_path}/features").collect()
+    shapes = {(row.file_path, row.record_no): plane.read(row.geometry).repaired for row in features}
+    zones = [zone for zone in data["eez"] if zone.pol_type == "200NM" and zone.iso_ter1]
+    codes = sorted({zone.iso_ter1 for zone in zones})[::2]
+    region = data.union(zone for zone in zones if zone.iso_ter1 in codes)
+    expected = [tuple(row) for row in whole if shapes[row.file_path, row.record_no].meets(region)]
+    assert 0 < len(expected) < len(whole)
+    assert_rows(layers.shapefile_region_extract(spark, data_dir, codes=codes), expected)
+
+
 def test_geopackage_export_loses_nothing(spark, data_dir, data):
     expected = []
     for row in data["mpa"]:

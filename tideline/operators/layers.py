@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from tideline.runtime import checkpoint, other_columns, with_costly
 
 MAX_TASK_BYTES = 2 << 20
 
+# How WKB starts, in either byte order, for a point, a line, and several of either.
+_POINT_AND_LINE_PREFIXES = [struct.pack(f"{order}BI", order == "<", kind) for order in "<>" for kind in (1, 2, 4, 5)]
+
 
 def repair(layer: DataFrame) -> DataFrame:
     """Repair the invalid shapes and leave the others byte for byte. ``state`` says what each was."""
@@ -121,9 +125,20 @@ def feature_areas(layer: DataFrame, by: Sequence[str], name: str = "area") -> Da
     return layer.groupBy(*by).agg(geo.area_or_zero(F.sum(geo.area("geometry"))).alias(name))
 
 
-def spatial_semi_join(layer: DataFrame, id_column: str, others: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """The rows, whole and unchanged, that overlap or touch a row of ``others`` with equal ``on`` keys."""
-    grid = CellGrid.fit(layer, others)
+def spatial_semi_join(
+    layer: DataFrame, id_column: str, others: DataFrame, on: Sequence[str] = (), polygons_only: bool = True
+) -> DataFrame:
+    """The rows, whole and unchanged, that overlap or touch an area of ``others`` with equal ``on`` keys.
+
+    Unless ``polygons_only``, the layer's lines and points can meet an area too.
+    """
+    shapes = layer.select(id_column, *on, "geometry")
+    is_flat = F.substring("geometry", 1, 5).isin(*_POINT_AND_LINE_PREFIXES)
+    areas = shapes if polygons_only else shapes.where(~is_flat)
+    grid = CellGrid.fit(areas, others)
     patches = checkpoint(dissolved_patches(grid.cut(others.select(*on, "geometry")), grid, *on))
-    met = near_pairs(grid.cut(layer.select(id_column, *on, "geometry")), patches, grid, on)
-    return layer.join(met.select(id_column), id_column, "left_semi")
+    pieces = grid.cut(areas)
+    if not polygons_only:
+        flat = with_costly(shapes.where(is_flat), box=geo.measure("geometry").box).where(F.col("box").isNotNull())
+        pieces = pieces.unionByName(flat, allowMissingColumns=True)
+    return layer.join(near_pairs(pieces, patches, grid, on).select(id_column), id_column, "left_semi")

@@ -13,6 +13,7 @@ from tideline.formats.shapefile import MAX_TEXT_BYTES
 from tideline.functions import geometry as geo
 from tideline.operators import layers, overlay
 from tideline.operators.ranking import with_position
+from tideline.operators.record_windows import records_near
 from tideline.runtime import broadcast_if_small, checkpoint, together, with_costly
 from tideline.sinks.tables import save
 from tideline.sinks.vector import exported_files, layer_folder, write_geopackages, write_shapefiles
@@ -33,6 +34,17 @@ def ingest_shapefiles(files: DataFrame, output: str, range_bytes: int = RANGE_BY
     return _ingest(read_shapefiles(files, range_bytes), output)
 
 
+def extract_shapefiles(listing: DataFrame, region: DataFrame, output: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Save as ``features`` the whole areas, lines and points that meet a region, having read only those near it.
+
+    What was read, and the ``unreadable_files``, are saved under ``nearby``.
+    """
+    nearby = _ingest(records_near(listing, region, range_bytes), f"{output}/nearby")
+    keyed = nearby.withColumn("record", F.struct("file_path", "record_no"))
+    met = layers.spatial_semi_join(keyed, "record", region, polygons_only=False)
+    return save(met.drop("record"), f"{output}/features")
+
+
 def ingest_geojson_files(files: DataFrame, output: str) -> DataFrame:
     """Save the features of all GeoJSON files as ``features`` and the ``unreadable_files``; return the former."""
     return _ingest(read_geojson_files(files), output)

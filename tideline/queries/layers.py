@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,15 +94,25 @@ def shapefile_range_ingest(
 ) -> DataFrame:
     """Read Shapefile sets of any size by ranges of records, from a folder or else landed from the file table."""
     output = output or new_folder(spark)
-    if folder:
-        files = as_files(spark, folder)
-    else:
-        members, landed = Tables(spark, data_dir)["source_files"].where(is_shapefile_member()), landing(spark, output)
-        landed.fetch(members, members)
-        files = landed.listing()
+    files = _shapefile_listing(spark, data_dir, folder, output)
     return _described_records(exchange.ingest_shapefiles(files, output, range_bytes))
 
 
+def shapefile_region_extract(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folder: str | None = None,
+    codes: Sequence[str] | None = None,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """Take from Shapefile sets the records that meet the 200-mile zones of some or all territories."""
+    output, zones = output or new_folder(spark), territories.exclusive_zones(Tables(spark, data_dir).spread("eez"))
+    region = zones.where(F.col("iso_ter1").isin(*codes)) if codes else zones
+    files = _shapefile_listing(spark, data_dir, folder, output)
+    return _described_records(exchange.extract_shapefiles(files, region, output, range_bytes))
+
+
 def geopackage_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the protected areas as GeoPackages per protection class, and describe what reads back."""
     classified = Tables(spark, data_dir)["mpa"].withColumn("protection", protection())
@@ -130,6 +142,14 @@ def eez_ebsa_clip_export(spark: SparkSession, data_dir: str, output: str | None
     return read_back.groupBy("fid", "geoname", "iso_ter1").agg(*totals)
 
 
+def _shapefile_listing(spark: SparkSession, data_dir: str, folder: str | None, output: str) -> DataFrame:
+    if folder:
+        return as_files(spark, folder)
+    members, landed = Tables(spark, data_dir)["source_files"].where(is_shapefile_member()), landing(spark, output)
+    landed.fetch(members, members)
+    return landed.listing()
+
+
 def _described_records(records: DataFrame) -> DataFrame:
     return records.select(
         "file_path",

@@ -30,6 +30,8 @@ _FEATURE = "problem string, table_name string, fid long, position long, attribut
 _KEY_RANGE = "table_name string, shape_column string, first_key long, last_key long, first_position long"
 _RECORD = "problem string, record_no int, attributes map<string,string>, geometry binary"
 _SET_MEMBERS = ("shp", "shx", "dbf", "cpg")
+_RANGE_KEY = ("file_path", "first_record")
+_SIDES = ("xmin", "ymin", "xmax", "ymax")
 
 
 def read_geopackages(files: DataFrame) -> DataFrame:
@@ -72,28 +74,38 @@ def read_shapefiles(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
     A listed set is cut by its ``.shx`` index into ranges of about ``range_bytes``. Each task then reads its own
     stretch of the three files, so only paths are shuffled.
     """
-    file = F.col(file_column(files))
-    sets = (
-        files.where(is_shapefile_member())
-        .groupBy(F.concat(names.without_extension("file_path"), F.lit(".shp")).alias("file_path"))
-        .agg(F.struct(*[F.first(F.when(_extension() == name, file), True).alias(name) for name in _SET_MEMBERS]))
-        .toDF("file_path", "members")
-        .where(F.col("members.shp").isNotNull())
-    )
-    read = partial(_or_problem, _shapefile_records)
-    if is_listing(files):
-        divide = partial(_or_problem, partial(_shapefile_ranges, range_bytes))
-        planned = "problem string, first_record int, n_records int, n_bytes long"
-        ranges = checkpoint(expand_rows(sets.withColumn("_planned", F.col("members")), ["_planned"], divide, planned))
-        failed, inputs = F.col("problem").isNotNull(), ["members", "first_record", "n_records"]
-        work = deal(ranges.where(~failed), F.col("n_bytes"), range_bytes).select("file_path", *inputs)
-        problems = ranges.where(failed).select("file_path", "problem")
-        records = expand_rows(work, inputs, read, _RECORD).unionByName(problems, allowMissingColumns=True)
-    else:
-        records = expand_rows(sets, ["members"], read, _RECORD)
-    shape = F.col("geometry")
-    is_area = F.substring(shape, 1, len(shapefile.RING_LIST_PREFIX)) == F.lit(shapefile.RING_LIST_PREFIX)
-    return records.withColumn("geometry", F.when(is_area, geo.nest_rings(shape)).otherwise(shape))
+    if not is_listing(files):
+        return _decoded(_shapefile_sets(files), [], shapefile.Records.read)
+    ranges = shapefile_ranges(files, range_bytes)
+    records = _decoded(_dealt(ranges, range_bytes), ["first_record", "n_records"], shapefile.Records.read)
+    return _with_problems(records, ranges)
+
+
+def shapefile_ranges(listing: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The stored plan of a read: per set its ``problem``, or ranges of ``n_records`` from ``first_record``."""
+    sets = _shapefile_sets(listing).withColumn("_planned", F.col("members"))
+    divide = partial(_or_problem, _from_set, partial(shapefile.Records.ranges, range_bytes=range_bytes))
+    planned = "problem string, first_record int, n_records int, n_bytes long"
+    return checkpoint(expand_rows(sets, ["_planned"], divide, planned))
+
+
+def read_record_boxes(ranges: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Each shape's range, ``record_no``, ``n_bytes`` and stored ``box``. No shape is decoded and no attribute read."""
+    work = _dealt(ranges, range_bytes).withColumn("_first", F.col("first_record"))
+    arrays = {"record_no": "int", "n_bytes": "long"} | dict.fromkeys(_SIDES, "double")
+    schema = ", ".join(["problem string", *[f"{name} array<{kind}>" for name, kind in arrays.items()]])
+    read = partial(_or_problem, _from_set, shapefile.Records.boxes)
+    packed, key = expand_rows(work, ["members", "_first", "n_records"], read, schema, 8), [*_RANGE_KEY, "problem"]
+    rows = packed.select(*key, F.inline_outer(F.arrays_zip(*arrays))).dropna("all", subset=["problem", "record_no"])
+    return _with_problems(rows.select(*key, "record_no", "n_bytes", F.struct(*_SIDES).alias("box")), ranges)
+
+
+def read_chosen_records(ranges: DataFrame, chosen: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Like :func:`read_shapefiles`, for some rows of :func:`read_record_boxes`. Repeated ones are read once."""
+    in_range = chosen.select(*_RANGE_KEY, "record_no", "n_bytes").distinct().groupBy(*_RANGE_KEY)
+    lists = in_range.agg(F.sort_array(F.collect_list("record_no")).alias("numbers"), F.sum("n_bytes").alias("n_bytes"))
+    work = checkpoint(ranges.drop("n_bytes").join(lists, list(_RANGE_KEY)))
+    return _decoded(_dealt(work, range_bytes), ["numbers"], shapefile.Records.pick)
 
 
 def read_geojson_files(files: DataFrame) -> DataFrame:
@@ -129,14 +141,36 @@ def _opened_set(members: dict[str, bytes | str | None]) -> Iterator[shapefile.Re
         yield shapefile.Records({name: stack.enter_context(open_file(file)) for name, file in present.items()})
 
 
-def _shapefile_ranges(range_bytes: int, members: dict) -> list[tuple]:
+def _from_set(read: Callable[..., Iterable[tuple]], members: dict, *arguments: object) -> Iterator[tuple]:
     with _opened_set(members) as records:
-        return list(records.ranges(range_bytes))
+        yield from read(records, *arguments)
 
 
-def _shapefile_records(members: dict, *record_range: int) -> Iterator[tuple]:
-    with _opened_set(members) as records:
-        yield from records.read(*record_range)
+def _shapefile_sets(files: DataFrame) -> DataFrame:
+    file = F.col(file_column(files))
+    return (
+        files.where(is_shapefile_member())
+        .groupBy(F.concat(names.without_extension("file_path"), F.lit(".shp")).alias("file_path"))
+        .agg(F.struct(*[F.first(F.when(_extension() == name, file), True).alias(name) for name in _SET_MEMBERS]))
+        .toDF("file_path", "members")
+        .where(F.col("members.shp").isNotNull())
+    )
+
+
+def _dealt(ranges: DataFrame, range_bytes: int) -> DataFrame:
+    return deal(ranges.where(F.col("problem").isNull()), F.col("n_bytes"), range_bytes).drop("problem", "n_bytes")
+
+
+def _with_problems(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    problems = ranges.where(F.col("problem").isNotNull()).select("file_path", "problem")
+    return rows.unionByName(problems, allowMissingColumns=True)
+
+
+def _decoded(work: DataFrame, arguments: list[str], read: Callable[..., Iterable[tuple]]) -> DataFrame:
+    inputs, shape = ["members", *arguments], F.col("geometry")
+    records = expand_rows(work.select("file_path", *inputs), inputs, partial(_or_problem, _from_set, read), _RECORD)
+    is_area = F.substring(shape, 1, len(shapefile.RING_LIST_PREFIX)) == F.lit(shapefile.RING_LIST_PREFIX)
+    return records.withColumn("geometry", F.when(is_area, geo.nest_rings(shape)).otherwise(shape))
 
 
 def _or_problem(decode: Callable[..., Iterable[tuple]], *arguments: object) -> Iterator[tuple]:
