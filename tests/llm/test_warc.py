@@ -112,3 +112,12 @@ def test_empty_existing_missing_and_damaged_archives(spark, tmp_path):
     path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"true", b"fake")))
     with pytest.raises(PythonException, match="damaged"):
         warc.read_warc(spark, f"{tmp_path}/one page").collect()
+
+
+def test_null_ids_and_one_repeated_id_are_spread_without_changing_a_byte(spark, tmp_path):
+    rows = [([n, 7, None][n % 3], f"https://example.org/{n}", prose(Random(n % 200), 150)) for n in range(300)]
+    pages = frame(spark, PAGES, rows + rows[:9])
+    warc.write_warc(pages, f"{tmp_path}/whole")
+    warc.write_warc(pages, f"{tmp_path}/spread", shard_bytes=25_000)
+    assert max(row.n_records for row in warc.read_manifest(spark, f"{tmp_path}/spread").collect()) < 35
+    assert b"".join(files_in(tmp_path / "spread").values()) == b"".join(files_in(tmp_path / "whole").values())

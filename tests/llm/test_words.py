@@ -68,3 +68,13 @@ def test_key_ranges_have_equal_weights(spark):
     found = frame(spark, "id long", [(key,) for key in keys]).select("id", range_number(F.col("id"), starts))
     assert dict(found.collect()) == dict(zip(keys, [0, 0, 0, 1, 3, 4, 4, 4]))
     assert np.array_equal(range_starts(spark.range(0).withColumn("weight", F.lit(1)), "id", "weight", 5), [])
+
+
+def test_crowded_keys_fill_several_ranges_in_the_order_of_their_digests(spark):
+    key = F.when(F.col("id") < 200, F.col("id")).when(F.col("id") < 599, 50)
+    rows = spark.range(899).select(key.alias("key"), F.sha1(F.bin("id")).alias("digest"), F.lit(1).alias("one"))
+    starts = range_starts(rows, "key", "one", 100)
+    assert starts == [0, 50, 50, 50, 50, 51, 101, None, None, None]
+    ordered = rows.orderBy(F.asc_nulls_last("key"), "digest")
+    numbers = [number for (number,) in ordered.select(range_number(F.col("key"), starts, F.col("digest"))).collect()]
+    assert numbers == sorted(numbers) and len(set(numbers)) == 10 and np.bincount(numbers).max() < 130

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,23 +36,43 @@ def with_total_before(df: DataFrame, by: Sequence[str], order: Sequence[str], va
     return joined.withColumn(name, total).drop("_stretch", "_inside", "_carried")
 
 
-def range_starts(df: DataFrame, key: str, weight: str, range_weight: int) -> list[int]:
-    """Cut an integer key into ranges of about ``range_weight`` each, and return their least keys in order.
+def range_starts(df: DataFrame, key: str, weight: str, range_weight: int) -> list[int | None]:
+    """Cut an integer key, with null last, into ranges of about ``range_weight`` each, and return their least keys.
 
-    The ranges follow from exact running totals, so equal rows give equal ranges on any cluster.
+    A key whose rows outweigh a range is listed once for every range that they fill. The ranges follow from
+    exact running totals, so equal rows give equal ranges on any cluster.
     """
-    keyed = df.select(key, weight).where(F.col(key).isNotNull())
-    totals = with_total_before(keyed, [], [key], weight, "_before")
-    firsts = totals.groupBy(F.expr(f"_before div {int(range_weight)}")).agg(F.min(key).alias(key))
-    return sorted({row[key] for row in collect_bounded(firsts, MAX_RANGES, "key ranges")})
+    n_filled = F.greatest(F.least(F.ceil(F.sum(weight) / range_weight), F.count("*")), F.lit(1))
+    keys = df.groupBy(key).agg(F.sum(weight).alias(weight), n_filled.alias("_filled"), F.isnull(key).alias("_is_null"))
+    totals = with_total_before(keys, [], ["_is_null", key], weight, "_before")
+    firsts = totals.groupBy(F.expr(f"_before div {int(range_weight)}"), "_filled").agg(F.min(key).alias(key))
+    listed = firsts.select(F.explode(F.array_repeat(key, F.col("_filled").cast("int"))))
+    starts = [start for (start,) in collect_bounded(listed, MAX_RANGES, "key ranges")]
+    return sorted(starts, key=lambda start: (start is None, start or 0))
 
 
-def range_number(key: Column, starts: Sequence[int]) -> Column:
-    """The number of the range that holds a key, by binary search. Null is in the last range."""
-    known = F.from_json(F.lit(json.dumps(list(starts))), "array<long>")
+def range_number(key: Column, starts: Sequence[int | None], digest: Column | None = None) -> Column:
+    """The number of the range that holds a row, by binary search. Null is in the last range.
+
+    The ranges of a key that starts several share its rows in the order of a hexadecimal ``digest``, which
+    is not evaluated for any other row. Only rows with equal keys and equal digests must stay together.
+    """
+    known, n_filled = longs(starts), Counter(starts)
     steps = F.lit([1 << bit for bit in range(len(starts).bit_length(), -1, -1)])
 
     def advance(number: Column, step: Column) -> Column:
         return F.when(F.get(known, number + step) <= key, number + step).otherwise(number)
 
-    return F.when(key.isNull(), max(len(starts) - 1, 0)).otherwise(F.aggregate(steps, F.lit(0), advance))
+    def share_out(last: Column) -> Column:
+        width = F.get(longs([n_filled[start] for start in starts]), last)
+        share = F.shiftright(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") * width, 32)
+        is_crowded = (width > 1) & F.get(known, last).eqNullSafe(key)
+        return F.when(is_crowded, (last - width + 1 + share).cast("int")).otherwise(last)
+
+    number = F.when(key.isNull(), max(len(starts) - 1, 0)).otherwise(F.aggregate(steps, F.lit(0), advance))
+    return number if digest is None or len(n_filled) == len(starts) else F.transform(F.array(number), share_out)[0]
+
+
+def longs(values: Sequence[int | None]) -> Column:
+    """A constant array that is one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<long>")

@@ -81,9 +81,10 @@ def write_tokens(
     """Tokenise every whole text, append ``end_id``, and write a new store. An existing one is an error.
 
     A null or empty text is the end id alone. Rows with equal ids are all kept, in the order of their
-    texts, and null ids come last. Other columns are ignored, and an empty table gives an empty store.
-    Shards are cut by the ids alone, so the texts are read and shuffled once. There are ``shards`` of
+    texts' SHA-1, and null ids come last. Other columns are ignored, and an empty table gives an empty store.
+    Shards are planned from the ids alone, so the texts are read and shuffled once. There are ``shards`` of
     them, or as many as the session has shuffle partitions, and more if that keeps each to ``shard_documents``.
+    An id with more rows than a shard holds, null included, is spread over several.
     """
     library, settings = tokenizer.load(tokenizer_file)
     encoder = tokenizer.Encoder(library, settings, partial(_merge_with, library.model))
@@ -91,8 +92,9 @@ def write_tokens(
     texts = docs.select(doc_id.cast("long"), text_of("text").alias("text"))
     per_shard = math.ceil(texts.count() / (shards or int(spark.conf.get("spark.sql.shuffle.partitions"))))
     starts = range_starts(texts.withColumn("one", F.lit(1)), "doc_id", "one", max(min(per_shard, shard_documents), 1))
-    ranged = texts.withColumn("shard", range_number(doc_id, starts)).repartitionById(max(len(starts), 1), "shard")
-    ordered = ranged.sortWithinPartitions(doc_id.asc_nulls_last(), "text")
+    sharded = texts.withColumn("shard", range_number(doc_id, starts, F.sha1("text")))
+    ranged = sharded.repartitionById(max(len(starts), 1), "shard")
+    ordered = ranged.sortWithinPartitions(doc_id.asc_nulls_last(), F.sha1("text"), "text")
     rows = ordered.mapInArrow(partial(_encode_shard, encoder, end_id), _ROW).withColumn("shard", F.spark_partition_id())
     rows.write.options(**layout.options()).parquet(f"{path}/tokens")
 

@@ -60,7 +60,8 @@ def write_warc(
     Of equal payloads with at least ``min_revisit_bytes`` bytes, the first is a response and the others
     revisit it; that includes repeated rows. A task writes a range of ids with about ``shard_bytes`` of
     payload at most, and starts a new file before one would pass ``file_bytes`` compressed bytes. Only
-    a single record can make a file larger. All records carry ``date``.
+    a single record can make a file larger. An id with more payload than that, null included, is spread over
+    several tasks by its payloads' digests. All records carry ``date``.
 
     Null html is an empty payload, null ids come last, and a null url is written as "about:blank".
     Other columns are ignored. An empty table gives an empty archive; an existing archive is an error.
@@ -79,7 +80,8 @@ def write_warc(
     # Notes on the revisits travel with the pages, so that payloads are shuffled only once.
     noted = rows.unionByName(_revisits(keys, min_revisit_bytes), allowMissingColumns=True)
     # Catalyst fails on a higher-order function that it has pushed into a union, and a generator prevents that.
-    sharded = with_costly(noted, shard=range_number(F.col("page_id"), starts), no_id=F.isnull("page_id"))
+    shard = range_number(F.col("page_id"), starts, F.hex("digest"))
+    sharded = with_costly(noted, shard=shard, no_id=F.isnull("page_id"))
     page = ["shard", "no_id", "page_id", "digest"]
     note_first = Window.partitionBy(*page).orderBy("url").rowsBetween(Window.unboundedPreceding, 0)
     records = (
