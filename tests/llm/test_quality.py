@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support.frames import frame
-from tideline.llm import quality, queries
+from tideline.llm import quality, queries, sieve
 from tideline.llm.batches import read_table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -105,3 +106,14 @@ def test_the_model_is_a_fixed_point_of_a_plain_step_and_gives_its_probabilities(
     assert model.good_share == pytest.approx((sum(found) + 20 * 0.8) / (len(votes) + 20), abs=1e-6)
     failing, voting = (sum(good(row) for row in votes if row[2] in among) for among in ([-1], [-1, 1]))
     assert model.fails[0, 2] == pytest.approx((failing + 20 * 0.02) / (voting + 20), abs=1e-6)
+
+
+def test_filtering_stores_no_text_and_is_exact_with_a_full_bloom_filter(spark, monkeypatch):
+    clean = [prose(Random(seed), 100) for seed in range(200)]
+    # Deliberately corrupted texts.
+    docs = documents(spark, clean + [text.replace(" ", " | ") for text in clean[:50]])
+    stored, checkpoint = set(), quality.checkpoint
+    monkeypatch.setattr(quality, "checkpoint", lambda df: stored.update(dict(df.dtypes).values()) or checkpoint(df))
+    monkeypatch.setattr(sieve, "split", partial(sieve.split, max_words=1))
+    assert [row.text for row in by_id(quality.keep_good(docs))] == clean
+    assert stored == {"bigint"}

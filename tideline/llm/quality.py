@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.llm import sieve
 from tideline.llm.batches import offsets_of, owners, ranges, text_of, with_computed
 from tideline.llm.words import (
     Words,
@@ -168,21 +169,35 @@ def judge(measured: DataFrame, rules: Mapping[str, Column] | None = None, min_pr
     """
     rules = standard_rules() if rules is None else rules
     stored = checkpoint(measured)
+    return _with_verdicts(stored, fit(stored, rules).posterior(rules), min_probability)
+
+
+def _with_verdicts(measured: DataFrame, probability: Column, min_probability: float) -> DataFrame:
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    scored = stored.withColumns(
+    scored = measured.withColumns(
         {
             "base_failed": (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words),
-            "quality_probability": fit(stored, rules).posterior(rules),
+            "quality_probability": probability,
         }
     )
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= min_probability))
 
 
 def keep_good(docs: DataFrame, rules: Mapping[str, Column] | None = None, min_probability: float = 0.5) -> DataFrame:
-    """The rows that ``judge`` keeps, with exactly the columns that they came with, whatever their names."""
+    """The rows that ``judge`` keeps, with exactly the columns that they came with, whatever their names.
+
+    No text is stored or shuffled, so ``docs`` is read again and must give the same rows. Only the signals are
+    stored. A Bloom filter of the rejected texts lets most others pass, and what it holds back is measured anew.
+    """
+    rules = standard_rules() if rules is None else rules
     aliases = [name if name.lower() == "text" else f"_{place}" for place, name in enumerate(docs.columns)]
-    judged = judge(measure(docs.toDF(*aliases)), rules, min_probability)
-    return judged.where("kept").select(*aliases).toDF(*docs.columns)
+    hashed = docs.toDF(*aliases).withColumn("hash", F.xxhash64("text"))
+    signals = checkpoint(measure(hashed).select("hash", *SIGNALS))
+    probability = fit(signals, rules).posterior(rules)
+    rejected = checkpoint(_with_verdicts(signals, probability, min_probability).where("NOT kept").select("hash"))
+    doubtful, passed = sieve.split(hashed, rejected, "hash")
+    cleared = _with_verdicts(measure(doubtful), probability, min_probability).where("kept")
+    return passed.select(*aliases).union(cleared.select(*aliases)).toDF(*docs.columns)
 
 
 def _signals(texts: pa.Array) -> dict[str, np.ndarray]:
