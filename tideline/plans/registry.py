@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideline.functions import boxes, names
 from tideline.functions import geometry as geo
 from tideline.operators.tables import join_null_safe, keep_latest
-from tideline.runtime import broadcast_if_small, checkpoint, checkpoint_all, together, with_costly
+from tideline.runtime import broadcast_if_small, checkpoint, checkpoint_all, narrow_if_small, together, with_costly
 from tideline.sinks.tables import load, publish, save, upsert
 from tideline.sinks.vector import write_shapefiles
 from tideline.sources import geojson, manifests, web
@@ -73,7 +73,7 @@ def ingest_catalog(manifest_files: DataFrame, responses: DataFrame, host: str, o
     """
     spark = responses.sparkSession
     pages, answers = checkpoint_all(_fetched_pages(manifest_files, responses), _latest_answers(responses))
-    linked = checkpoint(_linked_documents(pages, answers, host))
+    linked = checkpoint(_with_problems(checkpoint(_linked_documents(pages, answers, host)), responses))
     documents = save(_winning_bodies(linked, responses), f"{output}/documents")
     rows = checkpoint(geojson.explode_features(geojson.parse_documents(documents), keep_empty=True))
     features = rows.where(F.col("feature_no").isNotNull()).drop("verdict")
@@ -102,18 +102,26 @@ def _fetched_pages(manifest_files: DataFrame, responses: DataFrame) -> DataFrame
 
 
 def _latest_answers(responses: DataFrame) -> DataFrame:
-    """Per document ``url``, the ``response_id`` of its last answer and whether that ``is_json``. No body moves."""
+    """Per document ``url``, the ``response_id`` of its last answer. No body is read."""
     answers = _document_responses(responses).where(F.col("status") == web.OK)
-    judged = answers.select("url", *web.ATTEMPT_ORDER, geojson.is_json().eqNullSafe(True).alias("is_json"))
-    return keep_latest(judged, ["url"], web.ATTEMPT_ORDER)
+    return keep_latest(answers.select("url", *web.ATTEMPT_ORDER), ["url"], web.ATTEMPT_ORDER)
 
 
 def _linked_documents(pages: DataFrame, answers: DataFrame, host: str) -> DataFrame:
-    """Each linked document with the ``position`` of its last link, its ``response_id``, and any ``problem``."""
+    """Each linked document with the ``position`` of its last link, and its ``response_id`` if it was fetched."""
     last_link = F.max(F.struct("position", "link_no")).alias("position")
     links = document_links(pages, host).groupBy("url", "file_name").agg(last_link)
-    problem = F.when(F.col("is_json").isNull(), "not_fetched").when(~F.col("is_json"), "bad_json")
-    return links.join(answers, "url", "left").withColumn("problem", problem)
+    return links.join(answers, "url", "left")
+
+
+def _with_problems(linked: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add each document's ``problem``. Bodies are checked where they lie, after dropping those that nothing needs."""
+    key = ["url", "response_id"]
+    bodies = narrow_if_small(_document_responses(responses), linked.select("response_id"))
+    checked = with_costly(bodies, is_json=geojson.is_json().eqNullSafe(True))
+    broken = checked.where(~F.col("is_json")).select(*key, "is_json").distinct()
+    problem = F.when(F.col("response_id").isNull(), "not_fetched").when(~F.col("is_json"), "bad_json")
+    return linked.join(broken, key, "left").withColumn("problem", problem)
 
 
 def _winning_bodies(linked: DataFrame, responses: DataFrame) -> DataFrame:

@@ -89,6 +89,11 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     return F.broadcast(df) if size_in_bytes(df) <= max_bytes else df
 
 
+def narrow_if_small(df: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Drop, without a shuffle, the rows that match none of some stored keys. If those are too large, drop nothing."""
+    return df.join(F.broadcast(keys), keys.columns, "left_semi") if size_in_bytes(keys) <= max_bytes else df
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that is small by its nature. More than ``max_rows`` is an error."""
     rows = df.limit(max_rows + 1).collect()
