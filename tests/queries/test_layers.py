@@ -194,6 +194,19 @@ def test_shapefile_region_extract(spark, data_dir, data, plane, tmp_path):
     assert_rows(layers.shapefile_region_extract(spark, data_dir, codes=codes), expected)
 
 
+def test_shapefile_index_refresh(spark, data_dir, tmp_path, output):
+    layers.shapefile_ingest(spark, data_dir, str(tmp_path))
+    first, second = (sorted(layers.shapefile_index_refresh(spark, data_dir, output).collect()) for _ in range(2))
+    assert all(row.reindexed for row in first)
+    assert list(map(tuple, second)) == [(path, False, *rest) for path, _, *rest in first]
+    unreadable = spark.read.parquet(f"{tmp_path}/unreadable_files").select("file_path")
+    assert_rows(unreadable, [(row.file_path,) for row in first if row.problem])
+    sets = {row.file_path: row for row in first}
+    for feature in spark.read.parquet(f"{tmp_path}/features").dropna(subset="geometry").collect():
+        bounds, points = sets[feature.file_path], [xy for rings in rings_of(feature.geometry) for xy in rings[0]]
+        assert all(bounds.xmin <= x <= bounds.xmax and bounds.ymin <= y <= bounds.ymax for x, y in points)
+
+
 def test_geopackage_export_loses_nothing(spark, data_dir, data):
     expected = []
     for row in data["mpa"]:

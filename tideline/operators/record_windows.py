@@ -1,7 +1,7 @@
 """The records of large Shapefiles near a region, found without decoding the others.
 
-Every record starts with its bounding box. A first pass reads only those, and joins them to the cells
-that the region reaches. A second pass reads the shapes and attributes of the records that are left.
+Every record starts with its bounding box. An index of those (:mod:`tideline.sinks.record_index`) is joined
+to the cells that the region reaches. Only then are the shapes and attributes of the remaining records read.
 """
 
 from __future__ import annotations
@@ -13,34 +13,33 @@ from tideline.functions import boxes
 from tideline.functions import geometry as geo
 from tideline.operators.cells import CellGrid
 from tideline.runtime import broadcast_if_small, checkpoint
+from tideline.sinks.record_index import IndexedSets
 from tideline.sources import vector
 
 # A box over more cells than this is cheaper to read than to look up.
 _MAX_CELLS_PER_BOX = 1024
 
 
-def records_near(listing: DataFrame, region: DataFrame, range_bytes: int = vector.RANGE_BYTES) -> DataFrame:
+def records_near(index: IndexedSets, region: DataFrame, range_bytes: int = vector.RANGE_BYTES) -> DataFrame:
     """Like :func:`tideline.sources.vector.read_shapefiles`, for at least the records that meet a layer's shapes.
 
     The boxes in the files are trusted unless they are inverted or not on the globe. Null shapes give no
     row, and damage in a record that is not read goes unnoticed.
     """
-    ranges = vector.shapefile_ranges(listing, range_bytes)
-    failed = F.col("problem").isNotNull()
-    index = checkpoint(vector.read_record_boxes(ranges, range_bytes))
-    records = vector.read_chosen_records(ranges, _near(index.where(~failed), region), range_bytes)
-    return records.unionByName(index.where(failed).select("file_path", "problem"), allowMissingColumns=True)
+    records = vector.read_chosen_records(index.ranges, _near(index, region), range_bytes)
+    return records.unionByName(index.problems(), allowMissingColumns=True)
 
 
-def _near(index: DataFrame, region: DataFrame) -> DataFrame:
+def _near(index: IndexedSets, region: DataFrame) -> DataFrame:
     """The region is one box per cell, so a record gives a row per cell at most, however crowded that is."""
     grid, box = CellGrid.fit(region), F.col("box")
     pieces = grid.cut(region.select("geometry"))
     reached = checkpoint(pieces.groupBy("cell").agg(boxes.enclosing(box).alias("reached")))
-    width, height = box.xmax - box.xmin, box.ymax - box.ymin
-    is_plain = (F.abs(box.xmin) <= 360) & (F.abs(box.ymin) <= 90) & (F.least(width, height) >= 0)
-    is_plain &= (width / grid.size + 1) * (height / grid.size + 1) <= _MAX_CELLS_PER_BOX
+    (bounds,) = reached.agg(boxes.enclosing(boxes.grow(F.col("reached"), geo.CONTACT))).first()
+    records = index.within(*bounds)
+    n_cells = ((box.xmax - box.xmin) / grid.size + 1) * ((box.ymax - box.ymin) / grid.size + 1)
+    is_plain = F.col("tile").isNotNull() & (n_cells <= _MAX_CELLS_PER_BOX)
     cells = F.when(is_plain, grid.cells_under(boxes.grow(box, geo.CONTACT)))
-    probes = index.withColumn("cell", F.explode(cells)).join(broadcast_if_small(reached), "cell")
+    probes = records.withColumn("cell", F.explode(cells)).join(broadcast_if_small(reached), "cell")
     near = probes.where(boxes.near(box, F.col("reached"), geo.CONTACT))
-    return near.select(*index.columns).union(index.where(~is_plain))
+    return near.select(*records.columns).union(records.where(~is_plain))

@@ -15,6 +15,7 @@ from tideline.operators import layers, overlay
 from tideline.operators.ranking import with_position
 from tideline.operators.record_windows import records_near
 from tideline.runtime import broadcast_if_small, checkpoint, together, with_costly
+from tideline.sinks.record_index import RecordIndex
 from tideline.sinks.tables import save
 from tideline.sinks.vector import exported_files, layer_folder, write_geopackages, write_shapefiles
 from tideline.sources.files import typed_attributes
@@ -34,12 +35,16 @@ def ingest_shapefiles(files: DataFrame, output: str, range_bytes: int = RANGE_BY
     return _ingest(read_shapefiles(files, range_bytes), output)
 
 
-def extract_shapefiles(listing: DataFrame, region: DataFrame, output: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def extract_shapefiles(
+    listing: DataFrame, region: DataFrame, output: str, range_bytes: int = RANGE_BYTES, index: str | None = None
+) -> DataFrame:
     """Save as ``features`` the whole areas, lines and points that meet a region, having read only those near it.
 
-    What was read, and the ``unreadable_files``, are saved under ``nearby``.
+    What was read, and the ``unreadable_files``, are saved under ``nearby``. The records' boxes are kept for later
+    extracts in the folder ``index``, by default under ``output``, and are read again only from sets that have changed.
     """
-    nearby = _ingest(records_near(listing, region, range_bytes), f"{output}/nearby")
+    indexed = RecordIndex(listing.sparkSession, index or f"{output}/index").refresh(listing, range_bytes)
+    nearby = _ingest(records_near(indexed, region, range_bytes), f"{output}/nearby")
     keyed = nearby.withColumn("record", F.struct("file_path", "record_no"))
     met = layers.spatial_semi_join(keyed, "record", region, polygons_only=False)
     return save(met.drop("record"), f"{output}/features")

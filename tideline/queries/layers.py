@@ -13,6 +13,7 @@ from tideline.plans import exchange, territories, upkeep
 from tideline.plans.archive import landing
 from tideline.plans.protection import protection
 from tideline.runtime import new_folder
+from tideline.sinks.record_index import RecordIndex
 from tideline.sources.files import typed_attributes
 from tideline.sources.listing import as_files
 from tideline.sources.tables import LAYERS, Tables
@@ -105,12 +106,22 @@ def shapefile_region_extract(
     folder: str | None = None,
     codes: Sequence[str] | None = None,
     range_bytes: int = RANGE_BYTES,
+    index: str | None = None,
 ) -> DataFrame:
     """Take from Shapefile sets the records that meet the 200-mile zones of some or all territories."""
     output, zones = output or new_folder(spark), territories.exclusive_zones(Tables(spark, data_dir).spread("eez"))
     region = zones.where(F.col("iso_ter1").isin(*codes)) if codes else zones
     files = _shapefile_listing(spark, data_dir, folder, output)
-    return _described_records(exchange.extract_shapefiles(files, region, output, range_bytes))
+    return _described_records(exchange.extract_shapefiles(files, region, output, range_bytes, index))
+
+
+def shapefile_index_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Bring the spatial index of Shapefile sets up to date, and list each set's shapes, bounds and problem."""
+    output = output or new_folder(spark)
+    files = _shapefile_listing(spark, data_dir, folder, output)
+    return RecordIndex(spark, f"{output}/index").refresh(files).catalog()
 
 
 def geopackage_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

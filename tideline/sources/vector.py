@@ -68,6 +68,11 @@ def is_shapefile_member() -> Column:
     return _extension().isin(*_SET_MEMBERS)
 
 
+def shapefile_path() -> Column:
+    """The ``.shp`` path that names the set which a ``file_path`` belongs to."""
+    return F.concat(names.without_extension("file_path"), F.lit(".shp"))
+
+
 def read_shapefiles(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The live records of all Shapefile sets of areas, lines or points, by the ``.shp`` path and ``record_no``.
 
@@ -150,7 +155,7 @@ def _shapefile_sets(files: DataFrame) -> DataFrame:
     file = F.col(file_column(files))
     return (
         files.where(is_shapefile_member())
-        .groupBy(F.concat(names.without_extension("file_path"), F.lit(".shp")).alias("file_path"))
+        .groupBy(shapefile_path().alias("file_path"))
         .agg(F.struct(*[F.first(F.when(_extension() == name, file), True).alias(name) for name in _SET_MEMBERS]))
         .toDF("file_path", "members")
         .where(F.col("members.shp").isNotNull())
