@@ -8,8 +8,10 @@ import pytest
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
 from tests.support.netcdf import tsm_file
+from tests.support.shapes import box
 from tideline import paths
 from tideline.plans import ingest, releases
+from tideline.plans.monitoring import ZoneSeries
 from tideline.sinks.collection import RasterCollection
 from tideline.sinks.releases import ReleasedTables
 
@@ -80,3 +82,40 @@ def test_a_writer_that_loses_the_race_for_a_number_publishes_on_top(spark, outpu
     release = publish("a/slow=1")
     assert release.number == 2
     assert_rows(tables.read("rows", release), [("quick", 1), ("a/slow=1", 1)])
+
+
+def test_restoring_copies_nothing_and_can_itself_be_undone(spark, output):
+    tables = ReleasedTables(spark, output, {"rows": "key string, value int"}, ["key"])
+    first = tables.publish({"rows": frame(spark, "key string, value int", [("a", 1)])}, {"a": "old"})
+    later = [("a", 2), ("b", 2)]
+    tables.publish({"rows": frame(spark, "key string, value int", later)}, {"a": "new", "b": "new"}, "bad")
+    files = set(Path(output, "data").rglob("*"))
+    restored = tables.restore(1)
+    assert (restored.number, restored.stamps) == (3, first.stamps) and tables.restore(1) == restored
+    assert_rows(tables.read("rows", tables.release()), [("a", 1)])
+    assert_rows(tables.read("rows", tables.restore("bad")), later)
+    assert set(Path(output, "data").rglob("*")) == files
+    with pytest.raises(LookupError):
+        tables.restore(9)
+
+
+def test_zone_series_follow_releases_rollbacks_and_zones_and_read_only_changed_months(spark, tmp_path):
+    rows = [(1, month, px, 0, 2.0 + px, day(1)) for month in (JANUARY, FEBRUARY) for px in (0, 1)]
+    deliveries = frame(spark, "tsm_pixels", [*rows, (1, FEBRUARY, 0, 0, 7.0, day(5)), (1, MARCH, 0, 0, 1.0, day(5))])
+    grids, collection = frame(spark, "grids", [(1, "tsm", None, 0, 0, 1, 1, 2, 1)]), RasterCollection(spark, tmp_path)
+    first, second = (releases.publish_tsm(deliveries, grids, collection, cut) for cut in (day(5), None))
+
+    def refreshed(snapshot, east=2):
+        zones = frame(spark, "zone_id long, geometry binary", [(1, box(0, 0, east, 1)), (2, None)])
+        series = ZoneSeries(spark, f"{tmp_path}/series").refresh(zones, snapshot)
+        return series.select("month_start", "value", "release_no")
+
+    assert_rows(refreshed(first, east=1), [(JANUARY, 2.0, 1), (FEBRUARY, 2.0, 1)])
+    assert_rows(refreshed(first), [(JANUARY, 2.5, 1), (FEBRUARY, 2.5, 1)])
+    # January's pixels are deliberately corrupted, so reading them again would fail.
+    (january,) = tmp_path.glob(f"data/pixels/*/*/month_start={JANUARY}/*/*.parquet")
+    january.write_bytes(b"unreadable")
+    for _ in range(2):
+        assert_rows(refreshed(second), [(JANUARY, 2.5, 1), (FEBRUARY, 5.0, 2), (MARCH, 1.0, 2)])
+    assert_rows(refreshed(collection.restore(1)), [(JANUARY, 2.5, 1), (FEBRUARY, 2.5, 3)])
+    assert len(list(tmp_path.glob("series/releases/*.json"))) == 4

@@ -251,10 +251,17 @@ def series_from_blocks(zones: DataFrame, listing: DataFrame) -> DataFrame:
 def series_from_collection(zones: DataFrame, collection: RasterCollection, period: Period | None = None) -> DataFrame:
     """The monthly mean ``value`` and ``n_values`` per zone and variable, from a collection however it was filled.
 
-    Only the partitions of the period are read: once for the cell centres, and once for the values. A forecast
-    value counts unless the hindcast has one for the same variable, month and cell centre.
+    Only the partitions of the period are read: once for the cell centres, and once for the values.
     """
-    pixels = collection.pixels().where(F.col("value").isNotNull() & (period.holds() if period else F.lit(True)))
+    return series_from_pixels(zones, collection.pixels().where(period.holds() if period else F.lit(True)))
+
+
+def series_from_pixels(zones: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like :func:`series_from_collection`, for any whole months of a collection's pixels.
+
+    A forecast value counts unless the hindcast has one for the same variable, month and cell centre.
+    """
+    pixels = stored.where(F.col("value").isNotNull())
     held = _zones_of_centres(pixels.select("lon", "lat").distinct(), zones)
     inside, is_nutrient = pixels.join(held, ["lon", "lat"]), F.col("variable") != TSM
     is_forecast, is_hindcast = (is_nutrient & (products.source() == name) for name in (FORECAST, HINDCAST))

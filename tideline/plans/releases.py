@@ -38,8 +38,7 @@ def publish_tsm(
     summed = partitioned.groupBy(*PARTITIONS).agg(checksum.alias("stamp"))
     named = summed.select(partition_name(PARTITIONS), "stamp", "month_start")
     months = collect_bounded(named, MAX_PARTITIONS, "months")
-    stamps = {name: stamp for name, stamp, _ in months}
-    changed = {name: stamps.get(name) for name in {*stamps, *last.stamps} if stamps.get(name) != last.stamps.get(name)}
+    changed = last.outdated({name: stamp for name, stamp, _ in months})
     if label is None and not changed and last.number not in last.labels.values():
         return collection.at()
     due = known.where(F.col("month_start").isin([month for name, _, month in months if name in changed]))
@@ -56,15 +55,15 @@ def contents(snapshot: Snapshot) -> DataFrame:
     return described.select("variable", "month_start", "file_path", "asset", "n_valid", "mean", "n_blocks")
 
 
-def history(collection: RasterCollection, variable: str = TSM) -> DataFrame:
-    """Per release and month: its pixels, assets and blocks, and the pixels added, revised and withdrawn.
+def history(collection: RasterCollection, variable: str = TSM, first: int = 1) -> DataFrame:
+    """Per release from the ``first`` and month: pixels, assets, blocks, and the pixels added, revised and withdrawn.
 
     A month has a row if that release or the one before has readings in it. Pixels are compared only where the
     manifests show that a partition was replaced.
     """
-    snapshots = [collection.at(number) for number in range(collection.at().release.number + 1)]
+    snapshots = [collection.at(number) for number in range(first - 1, collection.at().release.number + 1)]
     steps = [_monthly_sums(old, new, variable) for old, new in pairwise(snapshots)]
-    stacked = _stack(steps or [_monthly_sums(snapshots[0], snapshots[0], variable)])
+    stacked = _stack(steps or [_monthly_sums(snapshots[0], snapshots[0], variable).limit(0)])
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in (*_COUNTS, "pixel_sum", "block_sum")]
     return (
         stacked.groupBy("release_no", "month_start")
@@ -85,7 +84,7 @@ def _monthly_sums(old: Snapshot, new: Snapshot, variable: str) -> DataFrame:
     """Partial sums of a release's figures, several rows to a month."""
     before, after = old.release.partitions, new.release.partitions
     is_added = is_among(PARTITIONS, after.keys() - before.keys())
-    is_replaced = is_among(PARTITIONS, [name for name in before if before[name] != after[name]])
+    is_replaced = is_among(PARTITIONS, [name for name in before if before[name] != after.get(name)])
 
     def monthly(table: DataFrame, **sums: Column) -> DataFrame:
         grouped = table.where(F.col("variable") == variable).groupBy(*PARTITIONS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators.rasters import SURFACE_BANDS
 from tideline.plans import archive, imagery, ingest, releases, slices
-from tideline.plans.products import FORECAST, HINDCAST
+from tideline.plans.products import FORECAST, HINDCAST, TSM
 from tideline.runtime import new_folder
 from tideline.sinks.collection import RasterCollection
 from tideline.sinks.landing import Archive, Server
@@ -159,6 +159,26 @@ def collection_release(
     return releases.contents(stored.at(release_no))
 
 
+def collection_rollback(
+    spark: SparkSession, data_dir: str, collection: str | None = None, release_no: int | None = None, variable: str = TSM
+) -> DataFrame:
+    """Take a collection back to an earlier release, and tell per month what that changes for a variable.
+
+    Without a collection, the pixel table is released as of the start of 2021 and in full, and the latter is undone.
+    """
+    if (collection is None) != (release_no is None):
+        raise ValueError("give both the collection and the release to go back to, or neither")
+    tables, stored = Tables(spark, data_dir), _collection(spark, collection)
+    if not collection:
+        release_no, _ = (
+            releases.publish_tsm(tables["tsm_pixels"], tables.optional("grids"), stored, before).release.number
+            for before in (_RELEASE_CUTS[-1], None)
+        )
+    undone = stored.at().release.number
+    stored.restore(release_no)
+    return releases.history(stored, variable, first=undone + 1).drop("release_no", "n_blocks", "block_mean")
+
+
 def tsm_batch_resume(spark: SparkSession, data_dir: str, output: str | None = None, first_batch: int = 24) -> DataFrame:
     """Load a first batch of the suspended-matter archive, then resume until nothing is left."""
     files = Tables(spark, data_dir).spread("raster_files")

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.functions.dates import Period
 from tideline.operators import rasters, series
 from tideline.operators.zonal import pixels_inside
-from tideline.plans import archive, exposure, ingest, models, studies
+from tideline.plans import archive, exposure, ingest, models, releases, studies
 from tideline.plans.exposure import STUDY_PERIOD, Measurements
+from tideline.plans.monitoring import ZoneSeries
 from tideline.runtime import new_folder
 from tideline.sinks.collection import RasterCollection
 from tideline.sources.listing import list_files
 from tideline.sources.tables import Tables
 
+_RELEASE_CUT = datetime(2021, 1, 1, tzinfo=UTC)
+
 
 def pollution_exposure(
     spark: SparkSession,
@@ -49,6 +52,22 @@ def pollution_study_from_collection(
     return exposure.trends_from_collection(tables.spread("seagrass_zones"), stored, output, period)
 
 
+def zonal_series_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, collection: str | None = None
+) -> DataFrame:
+    """Bring every zone's stored monthly series up to a collection's latest release, reading only changed months.
+
+    Without a collection, the series follows the pixel table as released at the start of 2021, and then in full.
+    """
+    tables, output = Tables(spark, data_dir), output or new_folder(spark)
+    stored, means = RasterCollection(spark, collection or f"{output}/collection"), ZoneSeries(spark, f"{output}/series")
+    zones = tables.spread("seagrass_zones")
+    if not collection:
+        means.refresh(zones, releases.publish_tsm(tables["tsm_pixels"], tables["grids"], stored, _RELEASE_CUT))
+        releases.publish_tsm(tables["tsm_pixels"], tables["grids"], stored)
+    return means.refresh(zones, stored.at())
+
+
 def zone_study_from_gis_files(
     spark: SparkSession, data_dir: str, output: str | None = None, zone_folder: str | None = None
 ) -> DataFrame:

@@ -64,6 +64,10 @@ class RasterCollection:
         """The release with a number or a label, or else the latest."""
         return Snapshot(self._tables, self._tables.release(release))
 
+    def restore(self, release: int | str) -> Snapshot:
+        """Undo all that followed a release, in the three tables at once. What is undone stays readable."""
+        return Snapshot(self._tables, self._tables.restore(release))
+
     def place(self, strips: DataFrame) -> DataFrame:
         """Bring strips to the tasks that will write them, in the one shuffle of a load, and store them so."""
         return checkpoint(balance(strips, PARTITIONS))

@@ -11,7 +11,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,10 @@ class Release:
         """Whether any current write includes a table."""
         return any(table in names for names in self.tables.values())
 
+    def outdated(self, stamps: Mapping[str, str]) -> dict[str, str | None]:
+        """The partitions whose input now has another stamp or none, as :meth:`ReleasedTables.publish` takes them."""
+        return {name: stamps.get(name) for name in {*stamps, *self.stamps} if stamps.get(name) != self.stamps.get(name)}
+
 
 def partition_name(partition_by: Sequence[str]) -> Column:
     """How a manifest names a row's partition."""
@@ -113,10 +117,21 @@ class ReleasedTables:
                 stamps={name: stamp for name, stamp in {**last.stamps, **replaced}.items() if stamp is not None},
             )
             # If another writer has taken the number, this release goes on top of that one.
-            if paths.create_once(self._spark, self._manifest(release.number), json.dumps(asdict(release))):
+            if self._commit(release):
                 return release
         return self.release(label)
 
+    def restore(self, which: int | str) -> Release:
+        """Release the content of an earlier release again, unless the latest already has it. No data is copied."""
+        earlier = self.release(which)
+        while (last := self.release()).partitions != earlier.partitions:
+            if self._commit(release := replace(earlier, number=last.number + 1, labels=last.labels)):
+                return release
+        return last
+
+    def _commit(self, release: Release) -> bool:
+        return paths.create_once(self._spark, self._manifest(release.number), json.dumps(asdict(release)))
+
     def _write(self, table: str, rows: DataFrame, write: str) -> None:
         writer = rows.select(*StructType.fromDDL(self._schemas[table]).names).write.partitionBy(*self._partition_by)
         writer.parquet(f"{self._folder}/data/{table}/write_id={write}")
