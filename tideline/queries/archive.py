@@ -160,7 +160,11 @@ def collection_release(
 
 
 def collection_rollback(
-    spark: SparkSession, data_dir: str, collection: str | None = None, release_no: int | None = None, variable: str = TSM
+    spark: SparkSession,
+    data_dir: str,
+    collection: str | None = None,
+    release_no: int | None = None,
+    variable: str = TSM,
 ) -> DataFrame:
     """Take a collection back to an earlier release, and tell per month what that changes for a variable.
 
