@@ -169,6 +169,16 @@ def test_geotiffs_follow_the_standard_and_a_rerun_overwrites_them(spark, output)
     assert struct.unpack_from("<4f", content, *struct.unpack_from("<I", content, at[273])) == (marker, 6, 1, 2)
 
 
+def test_many_geotiffs_are_committed_as_few_folders_without_side_files(spark, output):
+    tiles = [(f"/tsm/{n}/MON_20210101.nc", tsm_file([n] * 4, lons=(0.5, 1.5), lats=(0.5, 1.5))) for n in range(400)]
+    described = imagery.export_geotiffs(frame(spark, "file_path string, content binary", tiles), output)
+    assert_rows(described.select("file_path", "mean_value"), [(path, float(n)) for n, (path, _) in enumerate(tiles)])
+    shelves = [path for path in Path(output, "geotiffs").iterdir() if path.is_dir()]
+    written = [path.name for shelf in shelves for path in shelf.rglob("*") if path.is_file()]
+    assert len(shelves) <= 256 and written == ["TSM_20210101.tif"] * 400
+    assert not any(path.endswith(".tif") for path in described.inputFiles())
+
+
 def test_a_task_that_dies_between_files_is_retried_without_leftovers(spark, output, monkeypatch):
     write_set = shapefile.write_set
 

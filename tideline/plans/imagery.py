@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tideline.formats import geotiff
 from tideline.functions import names
 from tideline.operators.rasters import SURFACE_BANDS
+from tideline.paths import qualified
 from tideline.plans.products import NUTRIENTS, TSM_IN_FILES, is_netcdf_file, variables_of_file
 from tideline.runtime import checkpoint
 from tideline.sinks.files import path_step, save_files
-from tideline.sinks.tables import save_all
+from tideline.sinks.tables import balance, save_all
 from tideline.sources import netcdf
-from tideline.sources.files import expand_rows, read_files
+from tideline.sources.files import deal, expand_rows
+from tideline.storage import open_file
 
 _CONVERTED = "format string, variable string, flaw string, content binary"
 _FIGURES = (
@@ -30,7 +32,10 @@ def export_geotiffs(archive: DataFrame, output: str) -> DataFrame:
 
     The files replace those of the last run in the folder ``geotiffs``. Tiles of one month share a name,
     so each source has a subfolder, and the table ``rasters`` tells whose it is. Files and variables that
-    give no raster are in ``skipped``. No pixel is shuffled: the task that decodes a file also encodes it.
+    give no raster are in ``skipped``.
+
+    The subfolders stand on 256 shelves, and a task fills whole shelves, so the commit moves those rather than
+    every file. Tasks open the files by their paths in ``rasters``, and the folder is never listed.
     """
     files = archive.where(is_netcdf_file()).select("file_path", "content")
     converted = expand_rows(files, ["content"], _convert, _CONVERTED, batch_rows=32)
@@ -38,20 +43,23 @@ def export_geotiffs(archive: DataFrame, output: str) -> DataFrame:
     tif_name = F.when(variable == TSM_IN_FILES, F.format_string("TSM_%s.tif", name.substr(5, 8))).otherwise(
         F.format_string("%s_%s_edit.tif", names.without_extension(name), variable)
     )
-    tif_path = F.format_string("/%s/%s", F.sha2("file_path", 256).substr(1, 24), path_step(tif_name))
-    rasters = checkpoint(converted.withColumns({"tif_name": tif_name, "tif_path": tif_path}))
+    digest = F.sha2("file_path", 256)
+    shelf = digest.substr(1, 2)
+    tif_path = F.format_string("/%s/%s/%s", shelf, digest.substr(1, 24), path_step(tif_name))
+    named = converted.withColumns({"tif_name": tif_name, "tif_path": tif_path, "shelf": shelf})
+    rasters = checkpoint(balance(named, ["shelf"])).withColumn("n_bytes", F.length("content").cast("long"))
     save_files(rasters.where(written).select(F.col("tif_path").alias("file_path"), "content"), f"{output}/geotiffs")
 
     expected = F.array_contains(variables_of_file(TSM_IN_FILES), variable) | F.col("flaw").isNotNull()
     reason = F.coalesce(netcdf.refusal(), "flaw", F.lit("the file lacks the variable")).alias("reason")
     index, _ = save_all(
         output,
-        rasters=rasters.where(written).select("tif_path", "file_path", "variable", "tif_name"),
+        rasters=rasters.where(written).select("tif_path", "file_path", "variable", "tif_name", "n_bytes"),
         skipped=rasters.where(~written & expected).select("file_path", "variable", reason),
     )
-    stored = read_files(archive.sparkSession, f"{output}/geotiffs").select("file_path", "content")
-    described = expand_rows(stored.withColumnRenamed("file_path", "tif_path"), ["content"], _describe, _FIGURES)
-    return index.join(described, "tif_path").drop("tif_path")
+    location = F.concat(F.lit(qualified(archive.sparkSession, f"{output}/geotiffs")), "tif_path").alias("location")
+    stored = deal(index, F.col("n_bytes")).select("file_path", "variable", "tif_name", location)
+    return expand_rows(stored, ["location"], _describe, _FIGURES)
 
 
 def _convert(content: bytes | None) -> Iterator[tuple]:
@@ -70,8 +78,9 @@ def _convert(content: bytes | None) -> Iterator[tuple]:
             yield file_format, name, None, geotiff.write_file(values, lons.min() - dx / 2, lats.max() + dy / 2, dx, dy)
 
 
-def _describe(content: bytes) -> Iterator[tuple]:
-    values, west, north, dx, dy = geotiff.read_file(content)
+def _describe(location: str) -> Iterator[tuple]:
+    with open_file(location) as file:
+        values, west, north, dx, dy = geotiff.read_file(file.read())
     (height, width), valid = values.shape, [cells[~np.isnan(cells)] for cells in (values, values[0])]
     means = [cells.mean() if cells.size else None for cells in valid]
     yield width, height, west, north - height * dy, west + width * dx, north, valid[0].size, *means
