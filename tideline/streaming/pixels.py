@@ -7,6 +7,8 @@ rewrites only the tiles of the months that it has rows for.
 
 from __future__ import annotations
 
+import json
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tideline import paths
 from tideline.operators import rasters
 from tideline.operators.rasters import PIXEL_MONTH, SURFACE_BANDS
 from tideline.operators.zonal import ZoneIndex, pixels_inside
@@ -28,15 +31,17 @@ TILE_PIXELS = 1024
 GRIDS_PER_TILE = 16
 
 _PARTITIONS = ("month_start", "tile")
+_LEAST_GRID_PERIOD, _LEAST_SQUARE_PERIOD = 4, 2
 
 
 class _DeliveryJob(ABC):
     """A job that keeps tables under ``folder`` current, batch by batch.
 
-    A tile is a square of ``tile_pixels`` pixels a side. Regional grids are far smaller than that, so
-    ``grids_per_tile`` grids with consecutive ids share their tiles, which keeps files from being tiny.
-    The size of a tile is thus bounded, and their number grows with the map. Both settings must stay
-    the same for one folder.
+    The map is cut into squares of ``tile_pixels`` pixels a side, which ``grids_per_tile`` grids with
+    consecutive ids share. Regional grids and coasts fill little of a square, so the numbers of the squares
+    wrap around, and all squares with the same numbers are stored as one tile. The periods are fitted to the
+    first batch and kept in ``tiling.json``: the number of tiles follows the rows of a month, not how many
+    grids they are scattered over. Both settings must stay the same for one folder.
     """
 
     def __init__(
@@ -45,6 +50,7 @@ class _DeliveryJob(ABC):
         self._spark = spark
         self._folder = folder
         self._tile_sizes = {"grid_id": grids_per_tile, "px": tile_pixels, "py": tile_pixels}
+        self._tiling = f"{folder}/tiling.json"
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume a stream of deliveries; see :func:`start_batches`."""
@@ -56,6 +62,10 @@ class _DeliveryJob(ABC):
 
     def _upsert(self, table: str, deliveries: DataFrame, keys: list[str]) -> Column:
         path = f"{self._folder}/{table}"
+        if not paths.exists(self._spark, self._tiling):
+            # A pixel must never change its tile, so a table that was begun without periods goes on without.
+            periods = {} if paths.exists(self._spark, path) else self._fit_periods(deliveries)
+            paths.create_once(self._spark, self._tiling, json.dumps(periods))
         return upsert(self._tiled(deliveries), path, [*keys, "tile"], ["delivered_at"], _PARTITIONS)
 
     def _revise(self, table: str, deliveries: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,9 +79,20 @@ class _DeliveryJob(ABC):
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
         return load(self._spark, f"{self._folder}/{table}", schema)
 
+    def _fit_periods(self, deliveries: DataFrame) -> dict[str, int]:
+        """Periods that give a tile of the fullest month about as many rows as one full square has."""
+        side = self._tile_sizes["px"]
+        is_near = F.greatest("px", "py") < side
+        months = deliveries.groupBy("month_start").agg(F.count_if(is_near), F.count_if(~is_near))
+        near, far = months.toDF("month_start", "near", "far").agg(F.max("near"), F.max("far")).fillna(0).first()
+        across = max(_LEAST_SQUARE_PERIOD, math.ceil(math.sqrt(far) / side))
+        return {"grid_id": max(_LEAST_GRID_PERIOD, math.ceil(near / side**2)), "px": across, "py": across}
+
     def _tiled(self, pixels: DataFrame) -> DataFrame:
-        places = [F.expr(f"{name} div {size}") for name, size in self._tile_sizes.items()]
-        return pixels.withColumn("tile", F.concat_ws("_", *places))
+        places = {name: F.expr(f"{name} div {size}") for name, size in self._tile_sizes.items()}
+        for name, period in json.loads(paths.read_text(self._spark, self._tiling)).items():
+            places[name] = F.pmod(places[name], period)
+        return pixels.withColumn("tile", F.concat_ws("_", *places.values()))
 
 
 class CurrentTsm(_DeliveryJob):
