@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
@@ -14,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 << 20
+TASK_ROWS = 1 << 19
 
+_LEAST_SHARE_ROWS = 1 << 10
 _LEAST_SHARE_BYTES = 64 << 10
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -122,6 +125,23 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to occupy the cores, and for none to get much more than ``TASK_ROWS`` narrow rows.
+
+    Spark sizes tasks by compressed bytes, which for pixels are a small part of what they take in memory.
+    """
+    shares = min(spark.sparkContext.defaultParallelism, n_rows // _LEAST_SHARE_ROWS)
+    return max(1, shares, math.ceil(n_rows / TASK_ROWS))
+
+
+def in_ranges(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition about ``n_rows`` rows into even ranges of the keys, as many as :func:`tasks_for` says.
+
+    No further shuffle is needed to group by the keys, or to write a table partitioned by the first of them.
+    """
+    return df.repartitionByRange(tasks_for(df.sparkSession, n_rows), *dict.fromkeys(keys))
+
+
 def with_costly(df: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but each expression is evaluated once.
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tideline.functions import names
 from tideline.operators.tables import keep_latest
 from tideline.paths import completed_at, exists, is_complete, qualified, touch
-from tideline.runtime import collect_bounded, new_folder, together
+from tideline.runtime import collect_bounded, in_ranges, new_folder, together
 
 MAX_PARTITIONS = 1_000_000
 
@@ -74,7 +74,12 @@ def in_partitions_of(df: DataFrame, partition_by: Sequence[str]) -> Column:
 
 
 def upsert(
-    changes: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str]
+    changes: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    partition_by: Sequence[str],
+    few_repeats: bool = False,
 ) -> Column:
     """Merge rows into a table that keeps, per key, the row with the greatest ``order``.
 
@@ -83,20 +88,29 @@ def upsert(
 
     Swapping a partition is not atomic, so merged rows are first saved to a journal beside the table.
     If a stop interrupts the swap, the next call completes it from there.
+
+    With ``few_repeats``, merging before the shuffle would only fill memory. The rows are then counted and
+    shuffled as they are, to tasks of a bounded size. That reads ``changes`` three times, so pass a scan.
     """
     spark, journal = changes.sparkSession, f"{path}_journal"
 
+    def arranged(rows: DataFrame) -> DataFrame:
+        return in_ranges(rows, [*partition_by, *keys], rows.count()) if few_repeats else balance(rows, partition_by)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return keep_latest(arranged(rows) if few_repeats else rows, keys, order)
+
     def apply_journal() -> None:
-        replace_partitions(balance(spark.read.parquet(journal), partition_by), path, partition_by)
+        replace_partitions(arranged(spark.read.parquet(journal)), path, partition_by)
         touch(spark, f"{journal}/_APPLIED")
 
     if not exists(spark, path):
-        replace_partitions(balance(keep_latest(changes, keys, order), partition_by), path, partition_by)
+        replace_partitions(merged(changes) if few_repeats else arranged(merged(changes)), path, partition_by)
         return F.lit(True)
     if is_complete(spark, journal) and not exists(spark, f"{journal}/_APPLIED"):
         apply_journal()
     touched = in_partitions_of(changes, partition_by)
-    save(keep_latest(load(spark, path, changes.schema).where(touched).unionByName(changes), keys, order), journal)
+    save(merged(load(spark, path, changes.schema).where(touched).unionByName(changes)), journal)
     apply_journal()
     return touched
 

@@ -66,7 +66,7 @@ class _DeliveryJob(ABC):
             # A pixel must never change its tile, so a table that was begun without periods goes on without.
             periods = {} if paths.exists(self._spark, path) else self._fit_periods(deliveries)
             paths.create_once(self._spark, self._tiling, json.dumps(periods))
-        return upsert(self._tiled(deliveries), path, [*keys, "tile"], ["delivered_at"], _PARTITIONS)
+        return upsert(self._tiled(deliveries), path, [*keys, "tile"], ["delivered_at"], _PARTITIONS, few_repeats=True)
 
     def _revise(self, table: str, deliveries: DataFrame, keys: list[str]) -> DataFrame:
         """Upsert deliveries, and return all that the table now holds in the partitions that they touched."""
