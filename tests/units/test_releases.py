@@ -9,7 +9,8 @@ from tests.support.compare import assert_rows
 from tests.support.frames import frame
 from tests.support.netcdf import tsm_file
 from tests.support.shapes import box
-from tideline import paths
+from tests.support.stages import shuffles
+from tideline import paths, runtime
 from tideline.plans import ingest, releases
 from tideline.plans.monitoring import ZoneSeries
 from tideline.sinks.collection import RasterCollection
@@ -119,3 +120,17 @@ def test_zone_series_follow_releases_rollbacks_and_zones_and_read_only_changed_m
         assert_rows(refreshed(second), [(JANUARY, 2.5, 1), (FEBRUARY, 5.0, 2), (MARCH, 1.0, 2)])
     assert_rows(refreshed(collection.restore(1)), [(JANUARY, 2.5, 1), (FEBRUARY, 2.5, 3)])
     assert len(list(tmp_path.glob("series/releases/*.json"))) == 4
+
+
+def test_publishing_and_comparing_give_a_task_a_bounded_number_of_pixels(spark, output, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 512, raising=False)
+    rows = [(1, JANUARY, px, py, float(n), day(n)) for px in range(64) for py in range(32) for n in (1, 3)]
+    deliveries, collection = frame(spark, "tsm_pixels", rows), RasterCollection(spark, output)
+    with shuffles(spark) as stages:
+        for before in (day(2), None):
+            releases.publish_tsm(deliveries, frame(spark, "grids", []), collection, before)
+        assert_rows(
+            releases.history(collection),
+            [(1, JANUARY, 2048, 1, 680, 1.0, 1.0, 2048, 0, 0), (2, JANUARY, 2048, 1, 680, 3.0, 3.0, 0, 2048, 0)],
+        )
+    assert 0 < max(stage.rows_read / stage.tasks for stage in stages) <= 512

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions import boxes
+from tideline.runtime import in_ranges
 
 PIXEL = ["grid_id", "px", "py"]
 PIXEL_MONTH = ["grid_id", "month_start", "px", "py"]
@@ -114,20 +115,22 @@ def locate_on_grids(points: DataFrame, grids: DataFrame, block_size: float = 2.0
     )
 
 
-def mean_pyramid(pixels: DataFrame, raster: Sequence[str], value: str, levels: int) -> DataFrame:
+def mean_pyramid(
+    pixels: DataFrame, raster: Sequence[str], value: str, levels: int, n_rows: int | None = None
+) -> DataFrame:
     """Overview ``level`` 1 and up: per ``block_x``, ``block_y`` of 2^level pixels, ``n_valid`` and the ``mean``.
 
     Every mean is over the non-null base pixels. Rows are shuffled once, by their top-level block, within which
-    all levels are then aggregated in place.
+    all levels are then aggregated in place. Each task takes a bounded range of those blocks, in the order of the
+    rasters. ``n_rows`` is about how many pixels there are; without it they are counted.
     """
     if levels < 1:
         raise ValueError("a pyramid needs at least one level")
     top = {"_top_x": F.shiftright("px", levels), "_top_y": F.shiftright("py", levels)}
     block = [F.call_function("shiftright", f"p{axis}", "level").alias(f"block_{axis}") for axis in "xy"]
+    base = pixels.select(*raster, "px", "py", value).withColumns(top)
     return (
-        pixels.select(*raster, "px", "py", value)
-        .withColumns(top)
-        .repartition(*raster, *top)
+        in_ranges(base, [*raster, *top], pixels.count() if n_rows is None else n_rows)
         .withColumn("level", F.explode(F.lit(list(range(1, levels + 1)))))
         .groupBy(*raster, *top, "level", *block)
         .agg(F.count(value).alias("n_valid"), F.avg(value).alias("mean"))

@@ -140,10 +140,12 @@ def seed_from_readings(deliveries: DataFrame, grids: DataFrame, collection: Rast
 
     Pixels of an unknown grid have no place and are left out. ``options`` go to :meth:`RasterCollection.write_pixels`.
     """
+    # Shuffling by grid would bring all pixels of a global grid to one task.
+    grids = broadcast_if_small(checkpoint(grids))
     placed = rasters.georeference(rasters.valid_readings(deliveries, TSM), grids, "inner")
     origin = F.concat(F.lit("grid:"), F.col("grid_id").cast("string"))
     labels = {"variable": F.lit(TSM), "delivery": F.lit(WHOLE_MONTHS), "file_path": origin}
-    pixels = collection.place(placed.withColumnRenamed(TSM, "value").withColumns(labels))
+    pixels = collection.place_pixels(placed.withColumnRenamed(TSM, "value").withColumns(labels), deliveries.count())
     asset = F.concat(F.lit("TSM_"), F.replace(F.col("month_start").cast("string"), F.lit("-")))
     records = {"collection": F.lit(products.TSM_COLLECTION), "asset": asset, "bands": products.band_descriptors(asset)}
     assets = pixels.select("grid_id", "month_start").distinct().join(grids, "grid_id")

@@ -37,7 +37,8 @@ def surface_nutrients(deliveries: DataFrame, grids: DataFrame) -> DataFrame:
 def tsm_pyramid(deliveries: DataFrame, levels: int = 4) -> DataFrame:
     """Mean overviews of every monthly suspended-matter raster."""
     readings = rasters.valid_readings(deliveries, TSM)
-    return rasters.mean_pyramid(readings, ["grid_id", "month_start"], TSM, levels).withColumnRenamed("mean", "mean_tsm")
+    blocks = rasters.mean_pyramid(readings, ["grid_id", "month_start"], TSM, levels, deliveries.count())
+    return blocks.withColumnRenamed("mean", "mean_tsm")
 
 
 def delivery_audit(deliveries: DataFrame, grids: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tideline.plans.ingest import WHOLE_MONTHS, seed_from_readings
 from tideline.plans.products import TSM
-from tideline.runtime import collect_bounded
+from tideline.runtime import collect_bounded, tasks_for
 from tideline.sinks.collection import PARTITIONS, RasterCollection, Snapshot
 from tideline.sinks.releases import is_among, partition_name
 from tideline.sinks.tables import MAX_PARTITIONS
@@ -95,12 +95,14 @@ def _monthly_sums(old: Snapshot, new: Snapshot, variable: str) -> DataFrame:
 
     pixel, was, now = [*PARTITIONS, "file_path", "px", "py"], F.col("was"), F.col("now")
     held = monthly(new.pixels(), n_pixels=F.count("value"), pixel_sum=F.sum("value"))
+    earlier, later = values(old, "was"), values(new, "now")
+    tasks = tasks_for(later.sparkSession, earlier.union(later).count())
     parts = [
         held.withColumn("n_added", F.when(is_added, F.col("n_pixels"))),
         monthly(new.assets(), n_assets=F.count("*")),
         monthly(new.overviews(), n_blocks=F.count("mean"), block_sum=F.sum("mean")),
         monthly(
-            values(old, "was").join(values(new, "now"), pixel, "full"),
+            earlier.repartition(tasks, *pixel).join(later.repartition(tasks, *pixel), pixel, "full"),
             n_added=F.count_if(was.isNull() & now.isNotNull()),
             n_revised=F.count_if(was != now),
             n_withdrawn=F.count_if(was.isNotNull() & now.isNull()),

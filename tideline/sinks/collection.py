@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.operators.rasters import mean_pyramid
-from tideline.runtime import checkpoint
+from tideline.runtime import checkpoint, in_ranges
 from tideline.sinks.releases import Release, ReleasedTables
 from tideline.sinks.tables import balance
 from tideline.sources import netcdf
@@ -72,6 +72,10 @@ class RasterCollection:
         """Bring strips to the tasks that will write them, in the one shuffle of a load, and store them so."""
         return checkpoint(balance(strips, PARTITIONS))
 
+    def place_pixels(self, pixels: DataFrame, n_rows: int) -> DataFrame:
+        """Like :meth:`place`, for about ``n_rows`` pixel rows, of which each task gets a bounded number."""
+        return checkpoint(in_ranges(pixels, [*PARTITIONS, "file_path", "py"], n_rows))
+
     def write(self, strips: DataFrame, assets: DataFrame, overviews: bool = False) -> Snapshot:
         """Release single-band strips from :meth:`place` as pixels, with their asset records and perhaps overviews.
 
@@ -92,14 +96,13 @@ class RasterCollection:
         replaced: Mapping[str, str | None] | None = None,
         label: str | None = None,
     ) -> Snapshot:
-        """Like :meth:`write`, for pixel rows from :meth:`place` that come from no file.
+        """Like :meth:`write`, for pixel rows from :meth:`place_pixels` that come from no file.
 
         For ``replaced``, by default the partitions of the assets, and for ``label``, see :meth:`ReleasedTables.publish`.
         """
         tables = {"pixels": pixels, "assets": balance(assets, PARTITIONS)}
         if overviews or self.at().release.has("overviews"):
-            blocks = mean_pyramid(pixels, [*PARTITIONS, "file_path"], "value", netcdf.ALIGNED_LEVELS)
-            tables["overviews"] = balance(blocks, PARTITIONS)
+            tables["overviews"] = mean_pyramid(pixels, [*PARTITIONS, "file_path"], "value", netcdf.ALIGNED_LEVELS)
         partitions = self._tables.partitions_of(assets) if replaced is None else replaced
         return Snapshot(self._tables, self._tables.publish(tables, partitions, label))
 
