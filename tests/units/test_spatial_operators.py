@@ -14,6 +14,7 @@ from tests.support.dataset import grouped
 from tests.support.frames import frame, layer
 from tests.support.graphs import least_connected
 from tests.support.shapes import BOW_TIE, EMPTY, blob, box, multi, polygon, ring
+from tests.support.stages import shuffles
 from tideline.functions import geometry as geo
 from tideline.operators import cells, layers, overlay
 from tideline.operators.cells import CellGrid, base_position
@@ -248,6 +249,19 @@ def test_nearest_at_any_distance(spark, plane, shapes, repaired, crowd):
     assert_rows(result, [(fid, goal, repaired[fid].distance(goals[goal])) for fid, goal in best.items()])
 
 
+def test_nearest_does_not_shuffle_a_shape_for_every_source_around_it(spark, plane, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    random, turns = Random(8), [2 * math.pi * (step % 3000) / 3000 for step in range(3001)]
+    discs = [polygon([(n + 0.5 + math.cos(t) / 9, 0.5 + math.sin(t) / 9) for t in turns]) for n in range(8)]
+    places = [(n % 8 + random.uniform(0.4, 0.6), random.uniform(0.7, 0.9)) for n in range(64)]
+    squares = [box(x, y, x + 0.01, y + 0.01) for x, y in places]
+    expected = [(n, n % 8, plane.read(square).distance(plane.read(discs[n % 8]))) for n, square in enumerate(squares)]
+    with shuffles(spark) as stages:
+        result = nearest(layer(spark, squares), "fid", layer(spark, discs).toDF("target", "geometry"), "target")
+        assert_rows(result, expected)
+    assert 0 < sum(stage.bytes_written for stage in stages) < 3 * sum(map(len, discs))
+
+
 def test_nearest_without_targets(spark):
     result = nearest(layer(spark, [BOW_TIE, None]), "fid", layer(spark, [EMPTY]).toDF("target", "geometry"), "target")
     assert_rows(result, [(0, None, None)])

@@ -14,7 +14,7 @@ from tideline.functions import geometry as geo
 from tideline.operators.cells import CellGrid
 from tideline.operators.components import with_component
 from tideline.operators.spatial_join import candidate_pairs
-from tideline.runtime import broadcast_if_small, checkpoint, checkpoint_all, with_costly
+from tideline.runtime import broadcast_if_small, checkpoint, checkpoint_all, spread_by, with_costly
 
 MAX_CELL_PIECES = 512
 
@@ -22,6 +22,8 @@ MAX_CELL_PIECES = 512
 _BLOCK_SIZES = tuple(512 / 8**level for level in range(9))
 _MAX_BLOCK_PIECES = 32
 _DISTANCE_DECIMALS = 9
+_TIE_MARGIN = 2 * 10.0**-_DISTANCE_DECIMALS
+_SKETCH = ("piece", "box", "anchor")
 
 
 def link_clusters(
@@ -75,12 +77,13 @@ def nearest(sources: DataFrame, source_id: str, targets: DataFrame, target_id: s
 
     Targets are summarised in nested blocks. Going down, a source keeps only the blocks whose box is
     no farther than some point known to lie on a target, so few exact distances are left to compute.
+    The search moves only boxes and points; shapes are fetched for the pairs that are left.
     Distances tie at nine decimals, and then the least id wins. Without targets both are null.
     """
     origins, goals = checkpoint_all(_anchored(sources, source_id), _anchored(targets, target_id))
-    goals = goals.select(target_id, *[F.col(name).alias(f"other_{name}") for name in ("geometry", "box", "anchor")])
+    goals = goals.select(target_id, *[F.col(name).alias(f"other_{name}") for name in ("geometry", *_SKETCH)])
     world = F.array(*[_block(F.lit(x), F.lit(y), _BLOCK_SIZES[0]) for x, y in product((-1.0, 1.0), repeat=2)])
-    frontier = origins.select(source_id, "cell", "box", "anchor", F.explode(world).alias("block"))
+    frontier = spread_by(origins.select(source_id, *_SKETCH), source_id).withColumn("block", F.explode(world))
     x, y = boxes.centre(F.col("other_box"))
     sizes = _useful_sizes(goals, x, y)
     for outer, inner in pairwise(sizes):
@@ -88,20 +91,25 @@ def nearest(sources: DataFrame, source_id: str, targets: DataFrame, target_id: s
             boxes.enclosing(F.col("other_box")).alias("other_box"), F.min("other_anchor").alias("other_anchor")
         )
         # The globe has only 64,800 blocks of one degree, whatever the number of targets.
-        reached = frontier.join(F.broadcast(blocks) if inner >= 1 else blocks, "block")
-        frontier = _prune(reached, source_id).select(source_id, "cell", "box", "anchor", F.col("child").alias("block"))
-    finalists = _prune(frontier.join(goals.withColumn("block", _block(x, y, sizes[-1])), "block"), source_id)
-    measured = with_costly(
-        finalists.join(origins.select(source_id, "cell", "geometry"), [source_id, "cell"]),
-        distance=geo.distance("geometry", "other_geometry"),
+        reached = frontier.join(F.broadcast(blocks), "block") if inner >= 1 else _near_children(frontier, blocks)
+        frontier = _prune(reached, source_id).select(source_id, *_SKETCH, F.col("child").alias("block"))
+    leaves = goals.select(*[f"other_{name}" for name in _SKETCH], _block(x, y, sizes[-1]).alias("block"))
+    finalists = (
+        _prune(frontier.join(leaves, "block"), source_id)
+        .select("piece", "other_piece")
+        .join(origins.select(source_id, "piece", "geometry"), "piece")
+        .join(goals.select(target_id, "other_piece", "other_geometry"), "other_piece")
     )
+    measured = with_costly(finalists, distance=geo.distance("geometry", "other_geometry"))
     best = F.min(F.struct(F.round("distance", _DISTANCE_DECIMALS), target_id, "distance")).alias("best")
     found = measured.groupBy(source_id).agg(best).select(source_id, f"best.{target_id}", "best.distance")
     return origins.select(source_id).distinct().join(found, source_id, "left")
 
 
 def _anchored(layer: DataFrame, id_column: str) -> DataFrame:
-    return CellGrid().cut(layer.select(id_column, "geometry")).withColumn("anchor", geo.inner_point("geometry"))
+    """Pieces with a point on each. Their numbers hold only once they are stored."""
+    pieces = CellGrid().cut(layer.select(id_column, "geometry"))
+    return pieces.withColumns({"anchor": geo.inner_point("geometry"), "piece": F.monotonically_increasing_id()})
 
 
 def _useful_sizes(goals: DataFrame, x: Column, y: Column) -> tuple[float, ...]:
@@ -116,8 +124,21 @@ def _block(x: Column, y: Column, size: float) -> Column:
     return F.shiftleft(F.floor(x / size), 32) + F.floor(y / size)
 
 
+def _near_children(frontier: DataFrame, blocks: DataFrame) -> DataFrame:
+    """A block has at most 64 children, so they come as one row, and those that a sibling rules out never leave it."""
+    packed = blocks.groupBy("block").agg(F.collect_list(F.struct("child", "other_box", "other_anchor")).alias("_all"))
+    known = F.array_min(F.transform("_all", lambda child: _from_anchor(child.other_anchor)))
+    near = F.filter("_all", lambda child: boxes.distance(F.col("box"), child.other_box) <= F.col("_bound"))
+    bounded = with_costly(frontier.join(packed, "block"), _bound=known + _TIE_MARGIN)
+    return bounded.select(*frontier.columns, F.inline(near))
+
+
+def _from_anchor(there: Column) -> Column:
+    here = F.col("anchor")
+    return F.hypot(here.x - there.x, here.y - there.y)
+
+
 def _prune(reached: DataFrame, source_id: str) -> DataFrame:
-    here, there = F.col("anchor"), F.col("other_anchor")
-    known = F.min(F.hypot(here.x - there.x, here.y - there.y)).over(Window.partitionBy(source_id))
-    bounded = reached.withColumn("_bound", known + 2 * 10.0**-_DISTANCE_DECIMALS)
+    known = F.min(_from_anchor(F.col("other_anchor"))).over(Window.partitionBy(source_id))
+    bounded = reached.withColumn("_bound", known + _TIE_MARGIN)
     return bounded.where(boxes.distance(F.col("box"), F.col("other_box")) <= F.col("_bound"))
