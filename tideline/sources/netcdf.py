@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -78,6 +78,23 @@ class Raster:
         return np.stack([self.band(number + 1, rows) for number in range(min(max_bands, self.n_bands))])
 
 
+class LastFile:
+    """For use in a task: keeps the file that was last asked for open, so that its header is read once."""
+
+    def __init__(self) -> None:
+        self._closing, self._location = ExitStack(), None
+
+    def raster(self, location: str, name: str) -> Raster | None:
+        """A raster with any number of time records, if the file has it. It can be read until another file is opened."""
+        if location != self._location:
+            self._closing.close()
+            _, self._source, self._variables = self._closing.enter_context(_opened(location))
+            self._location, self._rasters = location, {}
+        if name not in self._rasters and name in self._variables and _is_raster(self._variables[name]):
+            self._rasters[name] = _raster(self._source, self._variables[name], self._variables)
+        return self._rasters.get(name)
+
+
 def describe_files(files: DataFrame) -> DataFrame:
     """Replace ``content`` or ``location`` by the file's ``format``, its gridded ``variables`` and its grid.
 

@@ -34,6 +34,7 @@ _TIME_UNITS = (
 )
 
 _STRIP_ROWS = 1 << netcdf.ALIGNED_LEVELS
+_MAX_VISIT_SLICES = 256
 _HEADER = (
     "location string, variable string, width int, height int, n_bands int, x0 double, y0 double, dx double, dy double,"
     " n_records int, row_bytes long, times array<double>, time_units string, calendar string, depths array<double>"
@@ -82,7 +83,8 @@ def read_stacks(stacks: DataFrame, box: Sequence[float] = (), block_bytes: int =
     """Average each stored :func:`stack` into single-band strips, as :mod:`tideline.sources.netcdf` makes them.
 
     A cell is the mean over the records in which all its bands are valid. A task reads one block of rows from
-    every slice of a stack and holds only running sums, so single records are never shuffled.
+    every slice of a stack and holds only running sums, so single records are never shuffled. Small stacks that
+    are neighbours in a file go to the same task, which opens the file once for them.
     """
     if len(box) not in (0, 4):
         raise ValueError("a box is four numbers: west, south, east and north")
@@ -90,29 +92,40 @@ def read_stacks(stacks: DataFrame, box: Sequence[float] = (), block_bytes: int =
     step = _STRIP_ROWS * F.greatest(F.floor(block_bytes / _STRIP_ROWS / row_bytes), F.lit(1))
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("height").cast("long") - 1, step))
     blocks = stacks.withColumn("_start", starts).withColumn("_end", F.least(F.col("_start") + step, "height"))
-    dealt = deal(blocks, (F.col("_end") - F.col("_start")) * row_bytes, block_bytes)
+    dealt = _deal_by_file(blocks, (F.col("_end") - F.col("_start")) * row_bytes, block_bytes)
     reads = dealt.withColumn("_stack", F.struct("variable", "records", "bands"))
-    inputs, read = ["location", "_stack", "_start", "_end"], partial(block_strips, tuple(box))
+    inputs, read = ["location", "_stack", "_start", "_end"], partial(block_strips, tuple(box), file=netcdf.LastFile())
     return expand_rows(reads.drop("records", "bands", "width", "row_bytes"), inputs, read, _STRIP, 512, _strip_weight)
 
 
-def block_strips(box: Sequence[float], location: str, wanted: dict, start: int, end: int) -> Iterator[tuple]:
+def block_strips(
+    box: Sequence[float], location: str, wanted: dict, start: int, end: int, file: netcdf.LastFile | None = None
+) -> Iterator[tuple]:
     """For use in a task: the strips of the rows from ``start`` to before ``end`` of a ``wanted`` stack."""
-    for _, raster, _ in netcdf.open_series(location, [wanted["variable"]]):
-        if wanted["records"][-1] >= raster.n_records or wanted["bands"][-1] > raster.n_bands or end > len(raster.lats):
-            break
-        rows, columns = range(start, end)[_span(raster.lats[start:end], box[1::2])], _span(raster.lons, box[0::2])
-        lons, width = raster.lons[columns], len(raster.lons)
-        per_strip = _STRIP_ROWS * max(1, netcdf.STRIP_PIXELS // (_STRIP_ROWS * width))
-        per_read = per_strip * max(1, netcdf.PIXELS_PER_READ // (per_strip * width))
-        for first in rows[::per_read] if len(lons) else ():
-            run = slice(first, min(first + per_read, rows.stop))
-            values = _mean(raster, wanted["records"], wanted["bands"], run)[:, columns]
-            for top in range(0, len(values), per_strip):
-                own = slice(top, top + per_strip)
-                yield first + top, columns.start, len(lons), lons, raster.lats[run][own], values[own].ravel()
-        return
-    raise RuntimeError(f"{location} changed while it was being read")
+    raster = (file or netcdf.LastFile()).raster(location, wanted["variable"])
+    records, bands = wanted["records"], wanted["bands"]
+    if raster is None or records[-1] >= raster.n_records or bands[-1] > raster.n_bands or end > len(raster.lats):
+        raise RuntimeError(f"{location} changed while it was being read")
+    rows, columns = range(start, end)[_span(raster.lats[start:end], box[1::2])], _span(raster.lons, box[0::2])
+    lons, width = raster.lons[columns], len(raster.lons)
+    per_strip = _STRIP_ROWS * max(1, netcdf.STRIP_PIXELS // (_STRIP_ROWS * width))
+    per_read = per_strip * max(1, netcdf.PIXELS_PER_READ // (per_strip * width))
+    for first in rows[::per_read] if len(lons) else ():
+        run = slice(first, min(first + per_read, rows.stop))
+        values = _mean(raster, records, bands, run)[:, columns]
+        for top in range(0, len(values), per_strip):
+            own = slice(top, top + per_strip)
+            yield first + top, columns.start, len(lons), lons, raster.lats[run][own], values[own].ravel()
+
+
+def _deal_by_file(blocks: DataFrame, n_bytes: Column, block_bytes: int) -> DataFrame:
+    """Deal blocks in visits to their file. A visit reads at most about ``block_bytes`` of each variable."""
+    place = F.col("records")[0].cast("long") * F.col("n_bands") + F.col("bands")[0] - 1
+    visit = F.floor(place * F.greatest(n_bytes / block_bytes, F.lit(1 / _MAX_VISIT_SLICES))).alias("_visit")
+    visits = blocks.groupBy("location", "_start", visit).agg(
+        F.collect_list(F.struct(*other_columns(blocks, "location"))).alias("_blocks"), F.sum(n_bytes).alias("_bytes")
+    )
+    return deal(visits, F.col("_bytes"), block_bytes).select("location", F.inline("_blocks"))
 
 
 def _moment() -> Column:
