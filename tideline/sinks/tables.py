@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +15,7 @@ from pyspark.sql.types import StructType
 from tideline.functions import names
 from tideline.operators.tables import keep_latest
 from tideline.paths import completed_at, exists, is_complete, qualified, touch
-from tideline.runtime import collect_bounded, in_ranges, new_folder, together
+from tideline.runtime import collect_bounded, new_folder, tasks_for, together
 
 MAX_PARTITIONS = 1_000_000
 
@@ -61,6 +64,24 @@ def balance(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
+def in_even_tasks(df: DataFrame, partition_by: Sequence[str], split_by: Sequence[str]) -> DataFrame:
+    """Like :func:`balance`, but by counted rows: as many equal tasks as :func:`tasks_for` says, numbered by ``_task``.
+
+    The partitions are laid end to end, so a task writes few of them. One that falls to several tasks is shared
+    out by a hash of ``split_by``. Grouping by ``_task`` and any other columns needs no further shuffle.
+    """
+    keyed = df.withColumn("_partition", F.xxhash64(*partition_by))
+    sizes = dict(sorted(collect_bounded(keyed.groupBy("_partition").count(), MAX_PARTITIONS, "partitions")))
+    *starts, n_rows = accumulate(sizes.values(), initial=0)
+    spans = pa.table({"_partition": list(sizes), "_start": starts, "_size": list(sizes.values())})
+    lookup = df.sparkSession.createDataFrame(spans, "_partition long, _start long, _size long")
+    n_tasks = tasks_for(df.sparkSession, n_rows)
+    place = F.col("_start") + F.pmod(F.xxhash64(*split_by), F.col("_size"))
+    task = (place / max(1, math.ceil(n_rows / n_tasks))).cast("int")
+    placed = keyed.join(F.broadcast(lookup), "_partition", "left").withColumn("_task", task)
+    return placed.drop(*lookup.columns).repartitionById(n_tasks, "_task")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions that ``df`` has rows for."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
@@ -80,6 +101,7 @@ def upsert(
     order: Sequence[str],
     partition_by: Sequence[str],
     few_repeats: bool = False,
+    split_by: Sequence[str] = (),
 ) -> Column:
     """Merge rows into a table that keeps, per key, the row with the greatest ``order``.
 
@@ -90,18 +112,21 @@ def upsert(
     If a stop interrupts the swap, the next call completes it from there.
 
     With ``few_repeats``, merging before the shuffle would only fill memory. The rows are then counted and
-    shuffled as they are, to tasks of a bounded size. That reads ``changes`` three times, so pass a scan.
+    shuffled as they are, to tasks of a bounded size. That reads ``changes`` once more, so pass a scan.
+    Rows of a partition that agree in ``split_by``, which are some of the keys, end up in the same file.
     """
     spark, journal = changes.sparkSession, f"{path}_journal"
 
     def arranged(rows: DataFrame) -> DataFrame:
-        return in_ranges(rows, [*partition_by, *keys], rows.count()) if few_repeats else balance(rows, partition_by)
+        return in_even_tasks(rows, partition_by, split_by or keys) if few_repeats else balance(rows, partition_by)
 
     def merged(rows: DataFrame) -> DataFrame:
-        return keep_latest(arranged(rows) if few_repeats else rows, keys, order)
+        if few_repeats:
+            return keep_latest(arranged(rows), [*keys, "_task"], order).drop("_task")
+        return keep_latest(rows, keys, order)
 
     def apply_journal() -> None:
-        replace_partitions(arranged(spark.read.parquet(journal)), path, partition_by)
+        replace_partitions(arranged(spark.read.parquet(journal)).drop("_task"), path, partition_by)
         touch(spark, f"{journal}/_APPLIED")
 
     if not exists(spark, path):

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tideline import paths
 from tideline.operators import rasters
-from tideline.operators.rasters import PIXEL_MONTH, SURFACE_BANDS
+from tideline.operators.rasters import PIXEL, PIXEL_MONTH, SURFACE_BANDS
 from tideline.operators.zonal import ZoneIndex, pixels_inside
 from tideline.plans.pixels import TURBID
 from tideline.plans.products import NUTRIENTS, TSM
@@ -66,7 +66,8 @@ class _DeliveryJob(ABC):
             # A pixel must never change its tile, so a table that was begun without periods goes on without.
             periods = {} if paths.exists(self._spark, path) else self._fit_periods(deliveries)
             paths.create_once(self._spark, self._tiling, json.dumps(periods))
-        return upsert(self._tiled(deliveries), path, [*keys, "tile"], ["delivered_at"], _PARTITIONS, few_repeats=True)
+        tiled = self._tiled(deliveries)
+        return upsert(tiled, path, [*keys, "tile"], ["delivered_at"], _PARTITIONS, few_repeats=True, split_by=PIXEL)
 
     def _revise(self, table: str, deliveries: DataFrame, keys: list[str]) -> DataFrame:
         """Upsert deliveries, and return all that the table now holds in the partitions that they touched."""
