@@ -1,10 +1,22 @@
 """Editions of the registry as folders of files. The URLs and bodies here are made up for the test."""
 
+import json
+import time
 from datetime import UTC, datetime
+from pathlib import Path
 
-from tests.support.files import contents_of
-from tests.support.frames import frame
+from pyspark.sql import functions as F
+
+from tests.support.compare import assert_rows
+from tests.support.files import contents_of, write_files
+from tests.support.frames import frame, layer
+from tests.support.shapes import box, rings_of
+from tideline.functions import geometry as geo
+from tideline.operators import overlay
+from tideline.plans import editions
 from tideline.plans.editions import land_edition
+from tideline.runtime import checkpoint
+from tideline.sources.tables import StudySettings
 
 
 def test_an_edition_takes_exactly_one_file_per_url_and_replaces_the_last(spark, output):
@@ -16,3 +28,52 @@ def test_an_edition_takes_exactly_one_file_per_url_and_replaces_the_last(spark,
         land_edition(frame(spark, "web_responses", rows), output)
         landed = [content for name, content in contents_of(output).items() if "_SUCCESS" not in name]
         assert sorted(landed) == [body for *_, body in rows]
+
+
+def test_a_task_puts_its_files_in_place_without_waiting_for_the_others(spark, output, monkeypatch):
+    @F.udf("binary")
+    def first_landed(_):
+        deadline = time.monotonic() + 20
+        while not (landed := list(Path(output).glob("*.geojson"))) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        return landed[0].read_bytes() if landed else b""
+
+    last_task = spark.range(1, numPartitions=1).select(F.lit("seen"), first_landed("id"))
+    monkeypatch.setattr(editions, "checkpoint", lambda files: checkpoint(files).union(last_task))
+    response = 1, "https://registry.example/a.geojson", datetime(2021, 1, 1, tzinfo=UTC), 200, b"body"
+    land_edition(frame(spark, "web_responses", [response]), output)
+    assert contents_of(output)["seen"] == b"body"
+
+
+def test_shapes_of_both_editions_are_united_once_and_overlaps_count_once(spark, tmp_path, output, monkeypatch):
+    def edition(name, *spans):
+        shapes = [{"type": "MultiPolygon", "coordinates": rings_of(box(west, 0, east, 1))} for west, east in spans]
+        bodies = [json.dumps({"type": "Feature", "geometry": shape}).encode() for shape in shapes]
+        return write_files(tmp_path / name, {f"{n}.geojson": body for n, body in enumerate(bodies)})
+
+    def recorded(*arguments, **members):
+        united.append(masks(*arguments, **members))
+        return united[-1]
+
+    masks, united = overlay.masks, []
+    monkeypatch.setattr(overlay, "masks", recorded)
+    kept = (0, 0.25), (1, 2)
+    old = edition("old", *kept, (0.125, 0.5), (1.25, 1.5), (2, 2.5), (4, 4.5))
+    new = edition("new", *kept, (0.375, 0.75), (1.5, 1.75), (3, 3.25), (4, 4.25), (4.25, 4.5))
+    waters = {"AAA": (0, 1), "BBB": (1, 2), "CCC": (2, 3), "DDD": (3, 4), "EEE": (4, 4.75), "FFF": (4.75, 6)}
+    zones = [{"iso_ter1": code, "pol_type": "200NM", "geometry": box(w, 0, e, 1)} for code, (w, e) in waters.items()]
+    others = frame(spark, "eez", zones), layer(spark, [box(0.625, 0, 1, 1)]), StudySettings()
+    assert_rows(
+        editions.compare_editions(spark, old, new, *others, output),
+        [
+            ("AAA", 0.5, 0.625, 0.25, 0.125, 0.125),
+            ("BBB", 1.0, 1.0, 0.0, 0.0, 0.0),
+            ("CCC", 0.5, 0.0, 0.0, 0.5, 0.0),
+            ("DDD", 0.0, 0.25, 0.25, 0.0, 0.25),
+            ("EEE", 0.5, 0.5, 0.0, 0.0, 0.0),
+        ],
+    )
+    covers = united[0].drop("cell")
+    areas = covers.agg(*[F.sum(geo.area(name)) for name in covers.columns]).first()
+    # The shapes of both editions, those of the old one alone, and those of the new one alone.
+    assert sum(areas) == 1.25 + 1.625 + 1.375

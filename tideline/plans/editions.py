@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions import geometry as geo
@@ -36,7 +36,7 @@ def land_edition(responses: DataFrame, folder: str, before: datetime | None = No
     served = keep_latest(answers, ["url"], web.ATTEMPT_ORDER).where(status == web.OK)
     name = F.concat_ws("-", F.sha2(url, 256).substr(1, 32), F.right(path_step(names.base_name(url)), F.lit(100)))
     files = served.select(name.alias("file_path"), F.coalesce("body", F.lit(b"")).alias("content"))
-    save_files(checkpoint(files), folder)
+    save_files(checkpoint(files), folder, by_task=True)
 
 
 def compare_editions(
@@ -59,18 +59,18 @@ def compare_editions(
         return features.select("geometry", F.lit(name == "new").alias("is_new"))
 
     old, new = together(spark, partial(read, "old", old_folder), partial(read, "new", new_folder))
-    # Most shapes are in both editions, and are cut only once.
+    # Most shapes are in both editions, and are cut, united and measured only once.
     editions = [F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new")]
     sites, waters = checkpoint(old.union(new).groupBy("geometry").agg(*editions)), territory_waters(eez, settings)
     grid = CellGrid.fit(waters, sites, mpa)
-    covers = overlay.masks(grid.cut(sites), grid, old=F.col("in_old"), new=F.col("in_new"))
-    changes = with_costly(covers, gained=_beyond("new", "old"), lost=_beyond("old", "new"))
+    # Spark cannot tell how large cut shapes are, and would pass a whole layer through its driver to broadcast it.
+    changes = _changes(grid.cut(sites), grid).hint("merge")
     territories = overlay.dissolve(grid.cut(waters.select("iso_ter1", "geometry")), "iso_ter1", grid=grid)
     pieces = checkpoint(
         overlay.with_masks(territories, changes, "inner").select(
             "iso_ter1",
             "cell",
-            *[geo.shared_area("geometry", name).alias(f"{name}_area") for name in ("old", "new")],
+            *[geo.shared_area("geometry", name).alias(f"{name}_area") for name in ("kept", "removed", "added")],
             *[geo.intersection("geometry", name).alias(name) for name in ("gained", "lost")],
         )
     )
@@ -86,15 +86,23 @@ def compare_editions(
     return together(spark, totals, partial(release, "gained"), partial(release, "lost"))[0]
 
 
-def _beyond(cover: str, other: str) -> Column:
-    """What only one edition covers of a cell. In most cells they are the same, and need no overlay."""
-    return F.when(~F.col(cover).eqNullSafe(F.col(other)), geo.difference(cover, other))
+def _changes(pieces: DataFrame, grid: CellGrid) -> DataFrame:
+    """Per cell, what the shapes ``kept`` in both editions cover, and the ``removed`` and ``added`` ones beyond that.
+
+    Of the latter two, ``lost`` and ``gained`` are the parts that the other edition does not cover at all.
+    Only shapes that changed are subtracted from, so most cells need no difference.
+    """
+    in_old, in_new = F.col("in_old"), F.col("in_new")
+    covers = overlay.masks(pieces, grid, kept=in_old & in_new, old=~in_new, new=~in_old)
+    beyond = with_costly(covers, removed=geo.difference("old", "kept"), added=geo.difference("new", "kept"))
+    changes = with_costly(beyond, gained=geo.difference("added", "old"), lost=geo.difference("removed", "new"))
+    return changes.drop("old", "new")
 
 
 def _totals(pieces: DataFrame, protected: DataFrame) -> DataFrame:
     areas = {
-        "old_area": F.col("old_area"),
-        "new_area": F.col("new_area"),
+        "old_area": F.zeroifnull("kept_area") + F.zeroifnull("removed_area"),
+        "new_area": F.zeroifnull("kept_area") + F.zeroifnull("added_area"),
         "gained_area": geo.area("gained"),
         "lost_area": geo.area("lost"),
         "gained_unprotected": geo.area(geo.difference("gained", "protected")),

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from tideline.functions.jvm import add_jar
 
 
-def save_files(files: DataFrame, folder: str) -> None:
+def save_files(files: DataFrame, folder: str, by_task: bool = False) -> None:
     """Write each ``content`` under its relative ``file_path``, in place of the folder's earlier version.
 
     Like a table's, the folder belongs to its job. Pass a stored table, so that the earlier version
     stays if encoding fails.
+
+    At the end of a write, Spark's driver moves all that lies directly in the folder into place, one by one.
+    With ``by_task``, each task moves its own files, which suits a flat folder of very many. A retry
+    replaces them by name, but a job that fails leaves those of its finished tasks behind.
     """
     add_jar(files.sparkSession)
-    files.select("file_path", "content").write.mode("overwrite").format("tideline.WholeFiles").save(folder)
+    options = {"mapreduce.fileoutputcommitter.algorithm.version": "2"} if by_task else {}
+    files.select("file_path", "content").write.mode("overwrite").format("tideline.WholeFiles").save(folder, **options)
 
 
 def path_step(name: Column | str) -> Column:
