Size a collection's writer tasks by pixels, not compressed bytes

Symptom: collection_month_replace spills to disk while it writes the delivered months of a large archive.
Evidence: Tasks were sized by the compressed bytes of their strips, but Spark sorts the exploded pixel rows before a partitioned write; one task held 252 MB on only 0.03 GB of input.
Fix: Store the decoded strips, count their pixels per month, and shuffle them once to as many tasks as give each about half a million pixels. Loads with overviews store the shuffled strips too, so that both writes share that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1378 -> 1360 s, shuffle 3.37 -> 3.37 GB, spill 0.08 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 973 -> 336 MB; at 6 GB of input CPU 6083 -> 5875 s, shuffle 20.28 -> 20.24 GB, spill 3.96 -> 0.00 GB, read 3.89 -> 3.89 GB, longest task 62 -> 72 s, peak JVM execution memory of a task 1150 -> 1150 MB; with hot keys, at 1 GB of input CPU 1322 -> 1153 s, shuffle 3.37 -> 3.37 GB, spill 0.08 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 973 -> 336 MB.

@@ -6,11 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideline.operators.rasters import mean_pyramid
 from tideline.runtime import checkpoint, in_ranges
 from tideline.sinks.releases import Release, ReleasedTables
-from tideline.sinks.tables import balance
+from tideline.sinks.tables import balance, in_even_tasks
 from tideline.sources import netcdf
 
 PARTITIONS = ["variable", "month_start", "delivery"]
@@ -69,8 +70,8 @@ class RasterCollection:
         return Snapshot(self._tables, self._tables.restore(release))
 
     def place(self, strips: DataFrame) -> DataFrame:
-        """Bring strips to the tasks that will write them, in the one shuffle of a load, and store them so."""
-        return checkpoint(balance(strips, PARTITIONS))
+        """Put strips in shared storage, so that they are decoded once for counting, writing and reporting."""
+        return checkpoint(strips)
 
     def place_pixels(self, pixels: DataFrame, n_rows: int) -> DataFrame:
         """Like :meth:`place`, for about ``n_rows`` pixel rows, of which each task gets a bounded number."""
@@ -80,12 +81,18 @@ class RasterCollection:
         """Release single-band strips from :meth:`place` as pixels, with their asset records and perhaps overviews.
 
         A collection that has overviews always keeps them current. Strips are exploded by their writers,
-        so no pixel row is shuffled.
+        so no pixel row is shuffled. Spark sorts those rows before it writes them, so tasks are sized by
+        their pixels, which take far more memory than the strips did.
         """
-        placed = strips.sortWithinPartitions(*PARTITIONS, "file_path", "first_row")
-        tables = {"pixels": netcdf.pixels(placed), "assets": assets}
+        strip = ["file_path", "first_row"]
+        shared_out = in_even_tasks(strips, PARTITIONS, strip, weight=F.size("values"))
+        placed = shared_out.sortWithinPartitions(*PARTITIONS, *strip)
+        tables = {"assets": balance(assets, PARTITIONS)}
         if overviews or self.at().release.has("overviews"):
+            # Pixels and overviews are written by separate jobs, each of which would shuffle the strips anew.
+            placed = checkpoint(placed)
             tables["overviews"] = netcdf.overviews(placed)
+        tables["pixels"] = netcdf.pixels(placed)
         return Snapshot(self._tables, self._tables.publish(tables, self._tables.partitions_of(assets)))
 
     def write_pixels(

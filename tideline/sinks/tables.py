@@ -64,14 +64,18 @@ def balance(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
-def in_even_tasks(df: DataFrame, partition_by: Sequence[str], split_by: Sequence[str]) -> DataFrame:
+def in_even_tasks(
+    df: DataFrame, partition_by: Sequence[str], split_by: Sequence[str], weight: Column | None = None
+) -> DataFrame:
     """Like :func:`balance`, but by counted rows: as many equal tasks as :func:`tasks_for` says, numbered by ``_task``.
 
     The partitions are laid end to end, so a task writes few of them. One that falls to several tasks is shared
     out by a hash of ``split_by``. Grouping by ``_task`` and any other columns needs no further shuffle.
+    A row that its task will expand counts as ``weight`` rows, which must be at least one.
     """
     keyed = df.withColumn("_partition", F.xxhash64(*partition_by))
-    sizes = dict(sorted(collect_bounded(keyed.groupBy("_partition").count(), MAX_PARTITIONS, "partitions")))
+    counted = keyed.groupBy("_partition").agg(F.count("*") if weight is None else F.sum(weight))
+    sizes = dict(sorted(collect_bounded(counted, MAX_PARTITIONS, "partitions")))
     *starts, n_rows = accumulate(sizes.values(), initial=0)
     spans = pa.table({"_partition": list(sizes), "_start": starts, "_size": list(sizes.values())})
     lookup = df.sparkSession.createDataFrame(spans, "_partition long, _start long, _size long")
