@@ -1,5 +1,6 @@
-"""However large a collection is, each task that writes or studies it holds a bounded number of pixels."""
+"""What a task holds while a collection is written and studied."""
 
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -10,11 +11,13 @@ import pytest
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
 from tests.support.netcdf import tsm_file
+from tests.support.shapes import box
 from tideline import runtime
-from tideline.plans import ingest
+from tideline.plans import exposure, ingest
 from tideline.sinks.collection import RasterCollection
 
 JANUARY, FEBRUARY, MARCH = (date(2021, month, 1) for month in (1, 2, 3))
+PIXELS = "variable string, month_start date, file_path string, lon double, lat double, value double"
 
 
 def tsm_row(month, tile, content):
@@ -52,3 +55,35 @@ def test_repeated_files_count_twice_and_unusable_ones_replace_nothing(spark, out
     assert_rows(replace([*unusable, *twice, cloud]), [(JANUARY, "added", 0, 4, 1.5)])
     assert_rows(replace(unusable), [(JANUARY, "kept", 4, 4, 1.5)])
     assert_rows(collection.assets().select("month_start"), [(JANUARY,), (JANUARY,), (FEBRUARY,)])
+
+
+@pytest.fixture
+def without_broadcasts(configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(runtime, "size_in_bytes", lambda df: runtime.MAX_BROADCAST_BYTES + 1)
+
+
+def test_pixels_are_shuffled_and_sorted_for_their_zones_without_their_paths(spark, without_broadcasts, capsys):
+    pixels = frame(spark, PIXELS, [("no3", JANUARY, "/nutrients/forecast/a.nc", 0.5, 0.5, 1.0)])
+    zones = frame(spark, "zone_id long, geometry binary", [(1, box(0, 0, 1, 1))])
+    exposure.series_from_pixels(zones, runtime.checkpoint(pixels)).explain("formatted")
+    held = re.findall(r"^\(\d+\) (?:Exchange|Sort)\n(.*)", capsys.readouterr().out, re.MULTILINE)
+    assert any("value#" in columns for columns in held) and not any("file_path#" in columns for columns in held)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_only_a_valid_hindcast_value_supersedes_and_only_a_forecast_value_drops_out(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("without_broadcasts")
+    hindcast, forecast, other = (f"/nutrients/{source}/a.nc" for source in ("hindcast", "forecast", "other"))
+    superseded = [(hindcast, 0.5, 1.0)] * 2 + [(forecast, 0.5, 90.0), (other, 0.5, 2.0), (None, 0.5, 3.0)]
+    standing = [(hindcast, 1.5, None), (forecast, 1.5, 4.0), (forecast, 1.5, 4.0), ("", 1.5, 6.0)]
+    nowhere = [(hindcast, None, 90.0), (forecast, float("nan"), 90.0), (forecast, 5.5, 90.0)]
+    rows = [("no3", JANUARY, path, lon, 0.5, value) for path, lon, value in superseded + standing + nowhere]
+    for variable in ("tsm", None):
+        rows += [(variable, JANUARY, hindcast, 0.5, 0.5, 1.0), (variable, JANUARY, forecast, 0.5, 0.5, 3.0)]
+    rows.append(("no3", None, forecast, 0.5, 0.5, 7.0))
+    zones = frame(spark, "zone_id long, geometry binary", [(1, box(0, 0, 2, 1))] * 2 + [(2, None)])
+    expected = [("no3", JANUARY, 7, 3.0), ("tsm", JANUARY, 2, 2.0), (None, JANUARY, 2, 2.0), ("no3", None, 1, 7.0)]
+    assert_rows(exposure.series_from_pixels(zones, frame(spark, PIXELS, rows)), [(1, *row) for row in expected])
+    assert_rows(exposure.series_from_pixels(zones, frame(spark, PIXELS, [])), [])

Join pixels to their zones without carrying file paths

Symptom: pollution_study_from_collection spills on a large archive, and its zone join fills a task's memory once the zones' cells are too many to broadcast.
Evidence: The spill was in the sort before the pixel write (252 MB in a task on 0.02 GB), which the previous commit bounds. Next largest is the sort-merge join, which shuffled and sorted every pixel with its file path only to tell hindcast from forecast.
Fix: Reduce the path to one flag before the join, so that it is neither shuffled nor sorted, nor parsed again for each aggregate.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1030 -> 966 s, shuffle 1.17 -> 1.16 GB, spill 0.08 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 973 -> 352 MB; at 6 GB of input CPU 4464 -> 4013 s, shuffle 12.52 -> 11.43 GB, spill 4.33 -> 0.00 GB, read 3.69 -> 2.92 GB, longest task 121 -> 99 s, peak JVM execution memory of a task 1143 -> 713 MB; with hot keys, at 1 GB of input CPU 976 -> 1000 s, shuffle 1.17 -> 1.16 GB, spill 0.08 -> 0.00 GB, read 0.47 -> 0.48 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 973 -> 352 MB.

@@ -263,14 +263,17 @@ def series_from_pixels(zones: DataFrame, stored: DataFrame) -> DataFrame:
     """
     pixels = stored.where(F.col("value").isNotNull())
     held = _zones_of_centres(pixels.select("lon", "lat").distinct(), zones)
-    inside, is_nutrient = pixels.join(held, ["lon", "lat"]), F.col("variable") != TSM
-    is_forecast, is_hindcast = (is_nutrient & (products.source() == name) for name in (FORECAST, HINDCAST))
+    # A join too large for a broadcast sorts the pixels, so their paths are first reduced to a flag:
+    # true for the hindcast, false for the forecast, and null for values that belong to neither.
+    is_modelled = (F.col("variable") != TSM) & products.source().isin(HINDCAST, FORECAST)
+    flagged = pixels.withColumn("is_hindcast", F.when(is_modelled, products.source() == HINDCAST))
+    inside, is_hindcast = flagged.join(held, ["lon", "lat"]), F.col("is_hindcast")
     month = ["zone_id", "variable", "month_start"]
-    sums = inside.groupBy(*month, *[F.when(is_forecast | is_hindcast, F.col(axis)) for axis in ("lon", "lat")]).agg(
+    sums = inside.groupBy(*month, *[F.when(is_hindcast.isNotNull(), F.col(axis)) for axis in ("lon", "lat")]).agg(
         F.bool_or(is_hindcast).alias("settled"),
         *[
             F.struct(F.count(value).alias("n"), F.sum(value).alias("total")).alias(name)
-            for name, value in {"every": F.col("value"), "final": F.when(~is_forecast, F.col("value"))}.items()
+            for name, value in {"every": F.col("value"), "final": F.when(is_hindcast, F.col("value"))}.items()
         ],
     )
     counted = F.when(F.col("settled"), F.col("final")).otherwise(F.col("every"))
