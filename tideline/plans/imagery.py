@@ -35,7 +35,7 @@ def export_geotiffs(archive: DataFrame, output: str) -> DataFrame:
     give no raster are in ``skipped``.
 
     The subfolders stand on 256 shelves, and a task fills whole shelves, so the commit moves those rather than
-    every file. Tasks open the files by their paths in ``rasters``, and the folder is never listed.
+    every file. Tasks open the files that ``rasters`` lists, and the folder is never listed.
     """
     files = archive.where(is_netcdf_file()).select("file_path", "content")
     converted = expand_rows(files, ["content"], _convert, _CONVERTED, batch_rows=32)
@@ -46,19 +46,21 @@ def export_geotiffs(archive: DataFrame, output: str) -> DataFrame:
     digest = F.sha2("file_path", 256)
     shelf = digest.substr(1, 2)
     tif_path = F.format_string("/%s/%s/%s", shelf, digest.substr(1, 24), path_step(tif_name))
-    named = converted.withColumns({"tif_name": tif_name, "tif_path": tif_path, "shelf": shelf})
-    rasters = checkpoint(balance(named, ["shelf"])).withColumn("n_bytes", F.length("content").cast("long"))
+    expected = F.array_contains(variables_of_file(TSM_IN_FILES), variable) | F.col("flaw").isNotNull()
+    # Names and paths follow from the source and the variable, so both shuffles leave them behind.
+    named = {"tif_name": tif_name, "tif_path": tif_path}
+    shelved = balance(converted.where(written | expected).withColumn("shelf", shelf), ["shelf"])
+    rasters = checkpoint(shelved.withColumns(named)).withColumn("n_bytes", F.length("content").cast("long"))
     save_files(rasters.where(written).select(F.col("tif_path").alias("file_path"), "content"), f"{output}/geotiffs")
 
-    expected = F.array_contains(variables_of_file(TSM_IN_FILES), variable) | F.col("flaw").isNotNull()
     reason = F.coalesce(netcdf.refusal(), "flaw", F.lit("the file lacks the variable")).alias("reason")
     index, _ = save_all(
         output,
         rasters=rasters.where(written).select("tif_path", "file_path", "variable", "tif_name", "n_bytes"),
-        skipped=rasters.where(~written & expected).select("file_path", "variable", reason),
+        skipped=rasters.where(~written).select("file_path", "variable", reason),
     )
     location = F.concat(F.lit(qualified(archive.sparkSession, f"{output}/geotiffs")), "tif_path").alias("location")
-    stored = deal(index, F.col("n_bytes")).select("file_path", "variable", "tif_name", location)
+    stored = deal(index, F.col("n_bytes")).withColumns(named).select("file_path", "variable", "tif_name", location)
     return expand_rows(stored, ["location"], _describe, _FIGURES)
 
 
