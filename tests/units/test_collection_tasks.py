@@ -15,6 +15,7 @@ from tests.support.shapes import box
 from tideline import runtime
 from tideline.plans import exposure, ingest
 from tideline.sinks.collection import RasterCollection
+from tideline.sinks.tables import MAX_OPEN_FILES, unsorted_writes
 
 JANUARY, FEBRUARY, MARCH = (date(2021, month, 1) for month in (1, 2, 3))
 PIXELS = "variable string, month_start date, file_path string, lon double, lat double, value double"
@@ -57,6 +58,37 @@ def test_repeated_files_count_twice_and_unusable_ones_replace_nothing(spark, out
     assert_rows(collection.assets().select("month_start"), [(JANUARY,), (JANUARY,), (FEBRUARY,)])
 
 
+def sorts_pixels(spark, collection):
+    """Whether the plan of the one write to a collection's pixel table sorts pixel rows."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executions.apply(n).physicalPlanDescription() for n in range(executions.size()))
+    (plan,) = (plan for plan in plans if "WriteFiles" in plan and f"{collection.folder}/data/pixels" in plan)
+    return any("px#" in columns for columns in re.findall(r"^\(\d+\) Sort\b.*\n(.*)", plan, re.MULTILINE))
+
+
+def test_the_pixels_of_strips_are_written_without_a_sort(spark, output):
+    files = frame(spark, "raster_files", [tsm_row(month, "A", tsm_file([1, 2])) for month in (JANUARY, MARCH)])
+    collection = RasterCollection(spark, output)
+    ingest.ingest_archive(files, collection)
+    assert not sorts_pixels(spark, collection)
+
+
+def test_a_task_with_more_months_than_open_files_writes_them_all(spark, output):
+    months = [date(2000 + n, 1, 1) for n in range(MAX_OPEN_FILES + 4)]
+    files = frame(spark, "raster_files", [tsm_row(month, tile, tsm_file([1, 2])) for tile in "AB" for month in months])
+    added = ingest.replace_tsm_months(files, RasterCollection(spark, output))
+    assert_rows(added, [(month, "added", 0, 4, 1.5) for month in months])
+    assert len(list(Path(output, "data/pixels").rglob("*.parquet"))) == len(months)
+
+
+def test_a_failed_write_leaves_the_session_as_it_was(spark, configure):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": 3})
+    with pytest.raises(InterruptedError), unsorted_writes(spark):
+        raise InterruptedError
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "3"
+
+
 @pytest.fixture
 def without_broadcasts(configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})

Write the pixels of strips without sorting them

Symptom: pollution_study_from_collection buffers all pixel rows of a task while it loads the archive, which spills when memory is short.
Evidence: On 0.02 GB the pixel write held 118 MB in a task, twice as much as any other stage. Spark sorted 4.9 million exploded rows by partition, although their strips were already in that order.
Fix: Let this write keep a file open per partition, so that pixels go straight to Parquet. A task that has opened 16 files sorts its remaining rows as before, and the session's setting is restored afterwards.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1030 -> 966 s, shuffle 1.17 -> 1.16 GB, spill 0.08 -> 0.00 GB, read 0.47 -> 0.49 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 973 -> 352 MB; at 6 GB of input CPU 4464 -> 4013 s, shuffle 12.52 -> 11.43 GB, spill 4.33 -> 0.00 GB, read 3.69 -> 2.92 GB, longest task 121 -> 99 s, peak JVM execution memory of a task 1143 -> 713 MB; with hot keys, at 1 GB of input CPU 976 -> 1000 s, shuffle 1.17 -> 1.16 GB, spill 0.08 -> 0.00 GB, read 0.47 -> 0.48 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 973 -> 352 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tideline.operators.rasters import mean_pyramid
 from tideline.runtime import checkpoint, in_ranges
 from tideline.sinks.releases import Release, ReleasedTables
-from tideline.sinks.tables import balance, in_even_tasks
+from tideline.sinks.tables import balance, in_even_tasks, unsorted_writes
 from tideline.sources import netcdf
 
 PARTITIONS = ["variable", "month_start", "delivery"]
@@ -81,8 +81,8 @@ class RasterCollection:
         """Release single-band strips from :meth:`place` as pixels, with their asset records and perhaps overviews.
 
         A collection that has overviews always keeps them current. Strips are exploded by their writers,
-        so no pixel row is shuffled. Spark sorts those rows before it writes them, so tasks are sized by
-        their pixels, which take far more memory than the strips did.
+        so no pixel row is shuffled. Tasks are sized by their pixels, which take far more memory than the
+        strips did, and so go straight to their files without another sort.
         """
         strip = ["file_path", "first_row"]
         shared_out = in_even_tasks(strips, PARTITIONS, strip, weight=F.size("values"))
@@ -93,7 +93,8 @@ class RasterCollection:
             placed = checkpoint(placed)
             tables["overviews"] = netcdf.overviews(placed)
         tables["pixels"] = netcdf.pixels(placed)
-        return Snapshot(self._tables, self._tables.publish(tables, self._tables.partitions_of(assets)))
+        with unsorted_writes(strips.sparkSession):
+            return Snapshot(self._tables, self._tables.publish(tables, self._tables.partitions_of(assets)))
 
     def write_pixels(
         self,

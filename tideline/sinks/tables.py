@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import accumulate
 
@@ -18,6 +19,9 @@ from tideline.paths import completed_at, exists, is_complete, qualified, touch
 from tideline.runtime import collect_bounded, new_folder, tasks_for, together
 
 MAX_PARTITIONS = 1_000_000
+MAX_OPEN_FILES = 16
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def save(df: DataFrame, path: str) -> DataFrame:
@@ -86,6 +90,21 @@ def in_even_tasks(
     return placed.drop(*lookup.columns).repartitionById(n_tasks, "_task")
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, the session's partitioned writes keep a file open per partition instead of sorting a task's rows.
+
+    This suits tasks with a bounded number of rows in few partitions. A task that has opened ``MAX_OPEN_FILES``
+    sorts its remaining rows as usual.
+    """
+    earlier = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, earlier)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions that ``df`` has rows for."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
