@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -74,6 +74,19 @@ def test_the_pixels_of_strips_are_written_without_a_sort(spark, output):
     assert not sorts_pixels(spark, collection)
 
 
+def test_the_latest_valid_readings_are_written_without_a_sort(spark, output):
+    early, late = datetime(2021, 4, 1), datetime(2021, 5, 1)
+    repeated = [(1, month, px, 0, 2.0, early) for px in (0, 1) for month in (MARCH, JANUARY)] * 2
+    revised = [(1, MARCH, 0, 0, 5.0, late), (1, JANUARY, 1, 0, None, late)]
+    unplaced = [(grid, MARCH, 0, 0, 9.0, late) for grid in (None, 2)]
+    readings = frame(spark, "tsm_pixels", repeated + revised + unplaced)
+    collection = RasterCollection(spark, output)
+    ingest.seed_from_readings(readings, frame(spark, "grids", [(1, "tsm", None, 0, 0, 1, 1, 2, 1)]), collection)
+    expected = [(JANUARY, 0.5, 2.0), (MARCH, 0.5, 5.0), (MARCH, 1.5, 2.0)]
+    assert_rows(collection.pixels().select("month_start", "lon", "value"), expected)
+    assert not sorts_pixels(spark, collection)
+
+
 def test_a_task_with_more_months_than_open_files_writes_them_all(spark, output):
     months = [date(2000 + n, 1, 1) for n in range(MAX_OPEN_FILES + 4)]
     files = frame(spark, "raster_files", [tsm_row(month, tile, tsm_file([1, 2])) for tile in "AB" for month in months])

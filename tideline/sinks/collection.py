Write a collection's pixel readings without sorting them

Symptom: collection_month_replace buffers all pixel rows of a task while it starts a collection from readings, which spills when memory is short.
Evidence: On 0.03 GB that write sorted 8.7 million rows and held 84 MB in a task, although each task's range covers only a few months.
Fix: Write these pixels with a file open per partition too, as those of strips are. The notes record the figures and remaining limits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1378 -> 1360 s, shuffle 3.37 -> 3.37 GB, spill 0.08 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 973 -> 336 MB; at 6 GB of input CPU 6083 -> 5875 s, shuffle 20.28 -> 20.24 GB, spill 3.96 -> 0.00 GB, read 3.89 -> 3.89 GB, longest task 62 -> 72 s, peak JVM execution memory of a task 1150 -> 1150 MB; with hot keys, at 1 GB of input CPU 1322 -> 1153 s, shuffle 3.37 -> 3.37 GB, spill 0.08 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 973 -> 336 MB.

@@ -112,7 +112,8 @@ class RasterCollection:
         if overviews or self.at().release.has("overviews"):
             tables["overviews"] = mean_pyramid(pixels, [*PARTITIONS, "file_path"], "value", netcdf.ALIGNED_LEVELS)
         partitions = self._tables.partitions_of(assets) if replaced is None else replaced
-        return Snapshot(self._tables, self._tables.publish(tables, partitions, label))
+        with unsorted_writes(pixels.sparkSession):
+            return Snapshot(self._tables, self._tables.publish(tables, partitions, label))
 
     def pixels(self) -> DataFrame:
         """The latest pixels. To read several tables as of one release, use :meth:`at`."""
